@@ -30,10 +30,14 @@ def without_comments(text: Column) -> Column:
 
 
 def assigned_text(text: Column, variable: str) -> Column:
-    """What follows ``variable=`` on each line that assigns it, joined by line feeds; else null."""
-    code = r"[^#\n]*"
-    assigning_line = rf"(?md)^(?={code}?(?<![A-Za-z0-9_]){variable}=)"
-    values = matches(text, rf"{assigning_line}{code}?{variable}=({code})", 1)
+    """What follows the first ``variable=`` of each line that assigns it, joined by line feeds; else null.
+
+    A line assigns it if that occurrence or a later one starts a word. The pattern opens with plain
+    text, which lets the regex engine skip ahead instead of trying every position.
+    """
+    assignment = f"{variable}="
+    starts_word = rf"(?<!\w{assignment})|(?=[^\n]*?(?<!\w){assignment})"
+    values = matches(without_comments(text), rf"{assignment}(?:{starts_word})([^\n]*)", 1)
     return non_empty(F.array_join(F.array_remove(values, ""), "\n"))
 
 
@@ -42,17 +46,16 @@ def literal_value(assigned: Column) -> Column:
     return capture(assigned, r"""\A[ \t\r]*(["']?)([A-Za-z0-9@._+~-]+)\1[ \t\r]*\z""", 2)
 
 
-def full_version(epoch: Column, pkgver: Column, pkgrel: Column) -> Column:
-    """``[epoch:]pkgver-pkgrel``; null unless both of the latter are known."""
-    prefix = F.coalesce(F.concat(epoch, F.lit(":")), F.lit(""))
+def full_version(has_epoch: Column, epoch: Column, pkgver: Column, pkgrel: Column) -> Column:
+    """``[epoch:]pkgver-pkgrel``; null if a part that belongs in it is null."""
+    prefix = F.when(~has_epoch, "").otherwise(F.concat(epoch, F.lit(":")))
     return F.concat(prefix, pkgver, F.lit("-"), pkgrel)
 
 
 def static_version(text: Column) -> Column:
     """The version that a recipe spells out, or null if any part of it is computed."""
     epoch, pkgver, pkgrel = (assigned_text(text, variable) for variable in ("epoch", "pkgver", "pkgrel"))
-    version = full_version(literal_value(epoch), literal_value(pkgver), literal_value(pkgrel))
-    return F.when(epoch.isNull() | literal_value(epoch).isNotNull(), version)
+    return full_version(epoch.isNotNull(), *(literal_value(part) for part in (epoch, pkgver, pkgrel)))
 
 
 def download_hosts(text: Column) -> Column:

@@ -6,7 +6,7 @@ list of one. Assignments, ``+=``, arrays, parameter expansion, string tests, ``&
 everything computed from it or assigned under a condition on it. The fold never guesses.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,7 +23,8 @@ KEYWORD = r"(?:if|elif|then|else|do)(?=\s)"
 COMMAND = rf"(?:{NESTED}|{PARENTHESES}|\[\[.*?\]\]|(?!&&|\|\||\s#)[^;\n])++"
 STATEMENT = rf"(?s){COMMENT}|(&&|\|\||{KEYWORD}|(?=\S){COMMAND})"
 FUNCTION_HEAD = r"^[ \t]*(?:function[ \t]+{name}(?:[ \t]*\(\))?|{name}[ \t]*\(\))\s*\{{"
-FUNCTION = r"(?msd)" + FUNCTION_HEAD.format(name=r"[\w@.+-]+") + r"(?:[^\n]*[;\s]\}[ \t]*$|.*?^\})"
+ANY_FUNCTION_HEAD = FUNCTION_HEAD.format(name=r"[\w@.+-]++")
+FUNCTION = r"(?msd)" + ANY_FUNCTION_HEAD + r"(?:[^\n]*[;\s]\}[ \t]*$|.*?^\})"
 
 ASSIGNMENT = rf"(?s)\A(?:(?:export|readonly|declare(?: -[agrx]+)?)\s+)?({NAME})(\+?)=({WORD})?\s*\z"
 PARAMETER = rf"(?s)\A\$\{{?({NAME})(?:\[([@*]|[0-9]{{1,9}})\])?(:-|:\+|##?|%%?|//?|\^\^|,,)?([^}}]*)\}}?\z"
@@ -31,6 +32,7 @@ STRING_TEST = rf"(?s)\A(?:\[\[?|test)\s+(?:(-[nz])|({WORD})\s+(==?|!=))\s+({WORD
 OPENS_LOOP = r"\A(?:(?:for|while|until|case)\s|\{(?:\s|\z))"
 CLOSES_BLOCK = r"\A(?:fi|done|esac|\})(?:\s|\z)"
 RUNS_UNSEEN_CODE = r"\A(?:eval|source|\.|read|mapfile|readarray|let|return|exit)(?:\s|\z)|\A\(\(|<<"
+CONNECTIVES = ("&&", "||", "then")
 
 # The key under which the map keeps the value of names that were never assigned.
 UNSET = ""
@@ -174,7 +176,7 @@ def _execute(state: Column, statement: Column, words: Column, values: Column) ->
     """The state after a plain statement, which may or may not be reached."""
     variables = state["variables"]
     reached = state["gate"] & F.forall(state["blocks"], lambda block: block["active"])
-    touched = F.when(statement.startswith("unset "), matches(statement, rf"\s({NAME})", 1)).otherwise(
+    touched = F.when(statement.rlike(r"\A(?:unset|for)\s"), matches(statement, rf"\s({NAME})", 1)).otherwise(
         matches(statement, rf"({NAME})(?:\[[^\]]*\])?[+:]?=", 1)
     )
     assigned = F.when(reached, _assigned(variables, statement, words, values))
@@ -225,14 +227,44 @@ def _step(state: Column, statement: Column) -> Column:
     ).otherwise(_let(entered, lambda current: _let(_operands(statement), lambda words: execute(current, words))))
 
 
+def _first_word(code: Column) -> Column:
+    return F.regexp_extract(code, r"\A\s*(?:function\s+)?([^\s(){]+)", 1)
+
+
+def _relevant_statements(facts: Column) -> Column:
+    """The statements that can matter. A call of the recipe's own function counts as unseen code."""
+    statements = facts["statements"]
+
+    def matters(statement: Column, place: Column) -> Column:
+        target = F.regexp_extract(statement, ASSIGNMENT, 1)
+        is_chained = F.get(statements, place - 1).isin(*CONNECTIVES) | F.get(statements, place + 1).isin(*CONNECTIVES)
+        return (target == "") | F.array_contains(facts["read"], target) | is_chained
+
+    return F.transform(
+        F.filter(statements, matters),
+        lambda statement: F.when(F.array_contains(facts["functions"], _first_word(statement)), "eval").otherwise(statement),
+    )
+
+
 def defines_function(text: Column, name: str) -> Column:
     """Whether a recipe defines the named shell function."""
     return text.rlike("(?md)" + FUNCTION_HEAD.format(name=name))
 
 
-def final_variables(text: Column) -> Column:
-    """The variables after a recipe's top level, to be read with :func:`scalar` and :func:`elements`."""
-    top_level = F.regexp_replace(F.regexp_replace(text, r"\r|\\\r?\n", ""), FUNCTION, "")
-    statements = F.array_remove(matches(top_level, STATEMENT, 1), "")
-    start = _state(F.create_map(F.lit(UNSET), F.array()), F.array(), F.lit(True))
-    return F.aggregate(statements, start, _step)["variables"]
+def final_variables(text: Column, wanted: Sequence[str]) -> Column:
+    """The ``wanted`` variables after a recipe's top level, for :func:`scalar` and :func:`elements`.
+
+    Most of a recipe assigns variables that nothing reads, such as its checksums. Those statements
+    are left out before the fold.
+    """
+
+    def fold(script: Column, top_level: Column) -> Column:
+        statements = F.array_remove(matches(top_level, STATEMENT, 1), "")
+        read = F.concat(matches(top_level, rf"\$\{{?({NAME})", 1), F.lit(list(wanted)))
+        functions = F.transform(matches(script, "(?md)" + ANY_FUNCTION_HEAD), lambda head: _first_word(head))
+        start = _state(F.create_map(F.lit(UNSET), F.array()), F.array(), F.lit(True))
+        facts = F.struct(statements.alias("statements"), read.alias("read"), functions.alias("functions"))
+        return F.aggregate(_let(facts, _relevant_statements), start, _step)["variables"]
+
+    unwrapped = F.regexp_replace(text, r"\r|\\\r?\n", "")
+    return _let(unwrapped, lambda script: _let(F.regexp_replace(script, FUNCTION, ""), lambda top: fold(script, top)))

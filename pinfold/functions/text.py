@@ -11,8 +11,8 @@ FIELD = r"[^ \t\r\n]+"
 
 
 def non_empty(text: Column) -> Column:
-    """The text, or null if it is empty."""
-    return F.nullif(text, F.lit(""))
+    """The text, or null if it is empty. Inside a condition, ``nullif`` would evaluate it twice."""
+    return F.get(F.array_remove(F.array(text), ""), 0)
 
 
 def capture(text: Column, pattern: str, group: int = 1) -> Column:

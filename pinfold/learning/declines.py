@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from pinfold.functions.recipes import download_hosts
 from pinfold.functions.text import matches
-from pinfold.learning.models import TOKEN_SLOTS, classify
+from pinfold.learning.models import classify
 from pinfold.operators.journal import with_lock_in_force
 from pinfold.operators.upstream import SCOPE, Comparison
 
 # Whole words only, so that checksums and version numbers add no noise.
 WORD = r"\b[A-Za-z_]{2,}\b"
+TRAIT_BUCKETS = 65_536
 
 
 def _traits(old_text: Column, new_text: Column, change: Column) -> Column:
@@ -36,7 +37,7 @@ def predict_declines(requests: DataFrame, journal: DataFrame, tree_files: DataFr
         *SCOPE, F.explode(_traits(F.col("old_text"), F.col("new_text"), F.col("change"))).alias("trait")
     )
     # Hashing first bounds the set, however large a change is.
-    bucket = F.pmod(F.xxhash64("trait"), F.lit(16 * TOKEN_SLOTS)).cast("string")
+    bucket = F.pmod(F.xxhash64("trait"), F.lit(TRAIT_BUCKETS)).cast("string")
     tokens = traits.groupBy(*SCOPE).agg(F.collect_set(bucket).alias("tokens"))
     examples = comparison.per_target(tokens, "left").select(
         "seq",

@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +12,7 @@ from pinfold.scale.checkpoints import materialize, measure
 from pinfold.scale.joins import lookup
 
 MAX_GROUPS = 12
-TERM_SLOTS = 16_384
+VOCABULARY_SIZE = 4_096
 MAX_ITERATIONS = 20
 SEED = 17
 
@@ -31,18 +31,23 @@ def group_failures(results: DataFrame, max_groups: int = MAX_GROUPS) -> DataFram
         *STEP, "name", logs.needs_key(F.col("log")).alias("needs_key"), logs.terms(F.col("log")).alias("terms")
     )
     failures = measure(described.distinct())
+    columns = [*STEP, "name", "needs_key", "cluster_id", "look"]
+    single_group = failures.frame.withColumns({"cluster_id": F.lit(0), "look": F.lit(0)}).select(columns)
     if failures.rows < 2:
-        return failures.frame.drop("terms").withColumns({"cluster_id": F.lit(0), "look": F.lit(0)})
-    clustering = Pipeline(
-        stages=[
-            HashingTF(inputCol="terms", outputCol="present", numFeatures=TERM_SLOTS, binary=True),
-            IDF(inputCol="present", outputCol="weighted", minDocFreq=max(int(MIN_TERM_SHARE * failures.rows), 2)),
-            Normalizer(inputCol="weighted", outputCol="features"),
-            KMeans(k=max_groups, maxIter=MAX_ITERATIONS, seed=SEED, predictionCol="cluster_id"),
-        ]
+        return single_group
+    vocabulary = CountVectorizer(
+        inputCol="terms", outputCol="present", vocabSize=VOCABULARY_SIZE, minDF=max(MIN_TERM_SHARE * failures.rows, 2)
     )
-    grouped = clustering.fit(failures.frame).transform(failures.frame)
-    return materialize(grouped.select(*STEP, "name", "needs_key", "cluster_id", F.xxhash64("weighted").alias("look")))
+    vectors = vocabulary.fit(failures.frame).transform(failures.frame).withColumn("look", F.xxhash64("present"))
+    n_groups = vectors.select("look").distinct().limit(max_groups).count()
+    if n_groups < 2:
+        return single_group
+    stages = [
+        IDF(inputCol="present", outputCol="weighted"),
+        Normalizer(inputCol="weighted", outputCol="features"),
+        KMeans(k=n_groups, maxIter=MAX_ITERATIONS, seed=SEED, predictionCol="cluster_id"),
+    ]
+    return materialize(Pipeline(stages=stages).fit(vectors).transform(vectors).select(columns))
 
 
 def describe_groups(grouped: DataFrame, results: DataFrame) -> DataFrame:

@@ -4,59 +4,51 @@ Examples have numeric features, a ``tokens`` array for everything categorical, a
 ``is_training``. Whatever is fitted, vocabulary included, sees the training rows only.
 """
 
-from collections.abc import Sequence
-
-from pyspark.ml import Estimator
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pinfold.scale.checkpoints import Measured, measure
+from pinfold.scale.checkpoints import measure
 
-TOKEN_SLOTS = 1_024
-MAX_ITERATIONS = 25
+VOCABULARY_SIZE = 256
+MIN_ROWS_PER_TOKEN = 3
+MAX_ITERATIONS = 15
+TOLERANCE = 1e-3
 
 # The weight of the ridge penalty, in training rows; it fades as the history grows.
-PRIOR_ROWS = 3.0
+PRIOR_ROWS = 10.0
 
 
-def _measured(examples: DataFrame) -> Measured:
+def _fit_and_score(
+    examples: DataFrame, numeric: Sequence[str], family: str, base_rate: Callable[[int, float], float]
+) -> DataFrame:
+    """A history that is empty or all alike teaches nothing, and gives ``base_rate(count, sum)``."""
     label = F.when(F.col("is_training"), F.col("label"))
-    return measure(examples, n=F.count(label), mean=F.avg(label), varies=F.min(label) < F.max(label))
-
-
-def _fit_and_apply(estimator: Estimator, examples: DataFrame, numeric: Sequence[str], score: Column) -> DataFrame:
-    hashed = HashingTF(inputCol="tokens", outputCol="slots", numFeatures=TOKEN_SLOTS, binary=True).transform(examples)
-    vectors = VectorAssembler(inputCols=[*numeric, "slots"], outputCol="features").transform(hashed)
-    model = estimator.fit(vectors.where("is_training"))
-    return model.transform(vectors.where(~F.col("is_training"))).select(*examples.columns, score.alias("score"))
-
-
-def _constant(examples: DataFrame, score: float) -> DataFrame:
-    return examples.where(~F.col("is_training")).withColumn("score", F.lit(score))
+    measured = measure(examples, n=F.count(label), sum=F.sum(label), varies=F.min(label) < F.max(label))
+    training, later = measured.frame.where("is_training"), measured.frame.where(~F.col("is_training"))
+    n = measured.figures["n"]
+    if not measured.figures["varies"]:
+        return later.withColumn("score", F.lit(base_rate(n, measured.figures["sum"] or 0.0)))
+    vocabulary = CountVectorizer(vocabSize=VOCABULARY_SIZE, minDF=min(MIN_ROWS_PER_TOKEN, n), binary=True)
+    stages = [
+        vocabulary.setInputCol("tokens").setOutputCol("present"),
+        VectorAssembler(inputCols=[*numeric, "present"], outputCol="features"),
+        GeneralizedLinearRegression(
+            family=family, regParam=PRIOR_ROWS / n, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="score"
+        ),
+    ]
+    return Pipeline(stages=stages).fit(training).transform(later).drop("present", "features")
 
 
 def classify(examples: DataFrame, numeric: Sequence[str]) -> DataFrame:
-    """The rows outside training, with the probability of label 1 as ``score``.
-
-    A history that is empty or all of one kind teaches nothing, and gives its smoothed base rate.
-    """
-    examples = _measured(examples)
-    n, mean = examples.figures["n"], examples.figures["mean"] or 0.0
-    if not examples.figures["varies"]:
-        return _constant(examples.frame, (n * mean + 1) / (n + 2))
-    regression = LogisticRegression(maxIter=MAX_ITERATIONS, regParam=PRIOR_ROWS / n, standardization=False)
-    return _fit_and_apply(regression, examples.frame, numeric, vector_to_array(F.col("probability"))[1])
+    """The rows outside training, with the probability of label 1 as ``score``."""
+    return _fit_and_score(examples, numeric, "binomial", lambda n, positives: (positives + 1) / (n + 2))
 
 
 def regress(examples: DataFrame, numeric: Sequence[str], default: float) -> DataFrame:
     """The rows outside training, with the expected label as ``score``; ``default`` without a history."""
-    examples = _measured(examples)
-    n = examples.figures["n"]
-    if not examples.figures["varies"]:
-        return _constant(examples.frame, examples.figures["mean"] if n else default)
-    regression = LinearRegression(solver="normal", regParam=PRIOR_ROWS / n, standardization=False)
-    return _fit_and_apply(regression, examples.frame, numeric, F.col("prediction"))
+    return _fit_and_score(examples, numeric, "gaussian", lambda n, total: total / n if n else default)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pinfold.scale.checkpoints import materialize
-from pinfold.scale.joins import lookup
+from pinfold.scale.joins import across_all_tasks, lookup
 from pinfold.scale.ordering import numbered
 
 SUGGESTIONS = 10
@@ -53,7 +53,7 @@ def _popular_fallbacks(hosts: DataFrame, held: DataFrame, packages: DataFrame, c
         "host", (F.zeroifnull("count") + count).alias("last")
     )
     blocks = needs.selectExpr("host", "last", f"explode(sequence(1, last, {PLACES_PER_BLOCK})) AS first")
-    places = blocks.repartition("host", "first").selectExpr(
+    places = across_all_tasks(blocks, "host", "first").selectExpr(
         "host", f"explode(sequence(first, least(last, first + {PLACES_PER_BLOCK - 1}))) AS popularity"
     )
     return lookup(places, charts, "popularity", "inner")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinfold.functions import shell
@@ -18,7 +18,7 @@ from pinfold.functions.recipes import (
 from pinfold.functions.text import as_text, digest, non_empty, once
 from pinfold.operators.common import first_match, latest
 from pinfold.operators.trees import FILE, PINNED_FILE, pinned_files, with_pinned_file
-from pinfold.scale.joins import lookup
+from pinfold.scale.joins import across_all_tasks, lookup
 
 
 def recipe_files(tree_files: DataFrame) -> DataFrame:
@@ -79,20 +79,21 @@ def resolve_computed(packages: DataFrame, tree_files: DataFrame) -> DataFrame:
     took expansion, ``dynamic`` if a ``pkgver`` function replaces it at build time, ``unresolved``
     if it depends on running a command, or ``recipe_missing``. A shared recipe is resolved once.
     """
-    recipes = pinned_files(packages, recipe_files(tree_files)).withColumn("text", as_text(F.col("content")))
-    evaluated = recipes.withColumn("variables", once(shell.final_variables(F.col("text"))))
+    recipes = across_all_tasks(pinned_files(packages, recipe_files(tree_files)).dropDuplicates(FILE), *FILE)
+    variables = shell.final_variables(as_text(F.col("content")), IDENTITY_VARIABLES)
+    evaluated = recipes.withColumn("variables", once(variables))
 
-    def value(variable: str):
+    def value(variable: str) -> Column:
         return shell.scalar(F.col("variables"), F.lit(variable))
 
     outputs = shell.elements(F.col("variables"), F.lit("pkgname"))
-    version = full_version(non_empty(value("epoch")), non_empty(value("pkgver")), non_empty(value("pkgrel")))
+    epoch, pkgver, pkgrel = (value(part) for part in ("epoch", "pkgver", "pkgrel"))
     resolved = with_pinned_file(
         packages,
         evaluated,
         pkgbase=F.when(value("pkgbase") == "", F.get(outputs, 0)).otherwise(value("pkgbase")),
         outputs=outputs,
-        version=F.when(value("epoch").isNotNull(), version),
+        version=full_version(epoch != "", epoch, non_empty(pkgver), non_empty(pkgrel)),
         static_version=static_version(F.col("text")),
         is_dynamic=shell.defines_function(F.col("text"), "pkgver"),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pinfold.operators import admission, builds, fetches, inventories, listings, recipes, registry, updates, upstream
 from pinfold.scale.checkpoints import materialize
 from pinfold.settings import Settings
-from pinfold.sources.store import Snapshot
+from pinfold.sources.store import Snapshot, Store
 from pinfold.sources.tables import read_table
 
 
@@ -18,12 +18,14 @@ class Estate:
         spark: The session, whose configuration also holds the :class:`Settings`.
         folder: Where the input tables lie, each as ``NAME.parquet``.
         state: A version of a store. Its catalog, index and fleet then take the place of the
-            ``packages`` table, the listing and the dumps.
+            ``packages`` table, the listing and the dumps. By default the configured store, if any.
     """
 
     def __init__(self, spark: SparkSession, folder: str, state: Snapshot | None = None):
         self.spark, self.folder, self.state = spark, folder, state
         self.settings = Settings.of(spark)
+        if state is None and self.settings.store:
+            self.state = Store(spark, self.settings.store).latest()
         self._tables: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:

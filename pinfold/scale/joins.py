@@ -25,14 +25,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     return routed.drop("_route")
 
 
+def across_all_tasks(frame: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are small but cause much work, which Spark would otherwise merge into few tasks."""
+    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def _join_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Deal the right rows of a key into ``_tiles`` tiles, and send each left row to all of them."""
     copied = left.withColumn("_tile", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_tiles") - 1)))
     dealt = right.withColumn("_tile", F.pmod(F.xxhash64(*right.columns), F.col("_tiles")))
-    # A stated partition count keeps Spark from merging inputs that are small but expand a lot.
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     on = [*keys, "_tile"]
-    copied, dealt = (side.drop("_tiles").repartition(tasks, *on) for side in (copied, dealt))
+    copied, dealt = (across_all_tasks(side.drop("_tiles"), *on) for side in (copied, dealt))
     return copied.join(dealt, on).drop("_tile")
 
 

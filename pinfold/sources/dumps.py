@@ -1,16 +1,27 @@
 """Raw dumps as the machines write them, read into the shape of the input tables."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import os
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pinfold.scale.joins import lookup
+from pinfold.scale.joins import across_all_tasks
 from pinfold.scale.ordering import numbered
-from pinfold.sources.files import Files
-from pinfold.sources.schemas import TEXT, TEXTS, table
+from pinfold.sources.schemas import INPUTS, TEXT, TEXTS, table
+
+# Ship this module with its tasks, so that executors need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DUMP_NAME_FORMAT = "yyyyMMdd'T'HHmmssX"
 EXPLICIT_DUMP_ENDING = ".explicit.txt"
 MANIFEST = table(snapshot=TEXT, git_url=TEXT, rev=TEXT)
+SNAPSHOT_FILES = table(snapshot=TEXT, git_url=TEXT, rev=TEXT, path=TEXT)
+FILES_PER_BATCH = 64
 
 
 def read_listing(spark: SparkSession, path: str) -> DataFrame:
@@ -28,7 +39,8 @@ def read_listing(spark: SparkSession, path: str) -> DataFrame:
 def read_inventories(spark: SparkSession, root: str) -> DataFrame:
     """Files ``host=HOST/20250601T120000Z.txt`` of ``name version`` lines as ``inventory_lines``.
 
-    A file of the same time ending in ``.explicit.txt`` lists the packages installed on purpose.
+    A file of the same time ending in ``.explicit.txt`` lists the packages installed on purpose. A
+    dump exists only through its lines, so a machine with nothing to report sends one blank line.
     """
     file_name = F.col("_metadata.file_name")
     dumps = spark.read.schema(table(value=TEXT, host=TEXT)).text(root, lineSep="\n", pathGlobFilter="*.txt")
@@ -41,23 +53,37 @@ def read_inventories(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _below(root: str, location: Column) -> Column:
-    from_file_system_root = F.regexp_replace(location, r"\A[^:/]+:(?://[^/]*)?", "")
-    return F.substr(from_file_system_root, F.lit(len(root.rstrip("/")) + 2))
-
-
 def read_snapshots(spark: SparkSession, root: str, manifest: str) -> DataFrame:
-    """Checked-out revisions ``root/SNAPSHOT/...`` as ``tree_files``.
+    """Checked-out revisions ``root/SNAPSHOT/...`` as ``tree_files``, without their ``.git`` folders.
 
     ``manifest`` is a CSV file with the header ``snapshot,git_url,rev``; folders that it does not
-    list are ignored. Spark's file source skips empty files and names that start with a dot or an
-    underscore, so trees in which those matter have to be exported as a table.
+    list are ignored. Spark's own file source skips empty files and names that start with a dot or
+    an underscore, and a change to those needs approval like any other. So tasks list the folders
+    and, after a shuffle that spreads out a large repository, read the files.
     """
+    uri = root if "://" in root else os.path.abspath(root)
+
+    def list_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        system, base = FileSystem.from_uri(uri)
+        for snapshot in (row for batch in batches for row in batch.to_dict("records")):
+            folder = f"{base.rstrip('/')}/{snapshot['snapshot']}"
+            found = system.get_file_info(FileSelector(folder, recursive=True))
+            paths = [entry.path[len(folder) + 1 :] for entry in found if entry.type == FileType.File]
+            yield pd.DataFrame({"path": paths}, dtype=object).assign(**snapshot)
+
+    def read_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        system, base = FileSystem.from_uri(uri)
+
+        def content(snapshot: str, path: str) -> bytes:
+            with system.open_input_file(f"{base.rstrip('/')}/{snapshot}/{path}") as file:
+                return file.read()
+
+        for batch in batches:
+            for first in range(0, len(batch), FILES_PER_BATCH):
+                files = batch[first : first + FILES_PER_BATCH]
+                yield files.drop(columns="snapshot").assign(content=list(map(content, files.snapshot, files.path)))
+
     listed = spark.read.csv(manifest, MANIFEST, header=True, enforceSchema=False, mode="FAILFAST")
-    relative = _below(Files(spark).absolute(root), F.col("path"))
-    files = spark.read.load(root, format="binaryFile", recursiveFileLookup=True).select(
-        F.substring_index(relative, "/", 1).alias("snapshot"),
-        F.regexp_replace(relative, r"\A[^/]*/", "").alias("path"),
-        "content",
-    )
-    return lookup(files, listed, "snapshot", "inner").select("git_url", "rev", "path", "content")
+    paths = across_all_tasks(listed, "snapshot").mapInPandas(list_files, SNAPSHOT_FILES)
+    tracked = paths.where(~F.col("path").rlike(r"\A\.git(?:/|\z)"))
+    return across_all_tasks(tracked, "snapshot", "path").mapInPandas(read_files, INPUTS["tree_files"])

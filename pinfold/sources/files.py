@@ -21,11 +21,6 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
-    def absolute(self, path: str) -> str:
-        """The path from its file system's root, without scheme or host."""
-        system, location = self._locate(path)
-        return system.makeQualified(location).toUri().getPath()
-
     def modified_at(self, path: str) -> int:
         """When the path was last changed, in epoch milliseconds."""
         system, location = self._locate(path)

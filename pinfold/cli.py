@@ -4,7 +4,7 @@ import argparse
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from pinfold import __version__
 from pinfold.commands import add, build, init, install, merge, publish, queue, remove, restore, update, upgrade
@@ -74,6 +74,14 @@ def _add(run: Run, args: Arguments) -> Snapshot:
     return add.add(run, locators, args.approve or None, args.install)
 
 
+def _build(run: Run, args: Arguments) -> Snapshot:
+    return build.build(run, _selection(run, args), args.install)
+
+
+def _restore(run: Run, args: Arguments) -> Snapshot:
+    return restore.restore(run, args.point)
+
+
 def _print_tables(state: Snapshot, unless_as_in: Snapshot | None = None) -> None:
     print(f"version {state.version}")
     for name, table in sorted(state.tables.items()):
@@ -137,7 +145,7 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 def _follow(spark: SparkSession, args: Arguments) -> None:
     follow, feeds, needs_estate = STREAMS[args.table]
     store = Store(spark, args.store)
-    streams: list[DataFrame] = [watch(spark, table_path(args.input, feed), feed, args.files_per_batch) for feed in feeds]
+    streams = [watch(spark, table_path(args.input, feed), feed, args.files_per_batch) for feed in feeds]
     context = [Estate(spark, args.input, store.latest())] if needs_estate else []
     writer = follow(*streams, store, *context)
     if args.every:
@@ -178,21 +186,17 @@ def make_parser() -> argparse.ArgumentParser:
     adding.add_argument("--approve", action="store_true", help="the recipes have been read and are accepted")
     command("update", "move the pins whose changes were approved", _on_selection(update.update), *on_packages)
     building = command(
-        "build",
-        "plan builds, collect their outcomes and publish them",
-        _on_store(lambda run, args: build.build(run, _selection(run, args), args.install)),
-        *("--queued", "--force", "--install", *on_packages),
+        "build", "plan, collect and publish builds", _on_store(_build), "--queued", "--force", "--install", *on_packages
     )
     building.add_argument("--since", type=parse_instant, help="count build results from this time on (default: now)")
     command("install", "roll packages out", _on_selection(install.install), "--queued", "--force", *on_packages)
     command("upgrade", "update, rebuild and install", _on_selection(upgrade.upgrade), *on_packages)
     command("remove", "remove packages everywhere", _on_selection(remove.remove), "--queued", *on_packages)
     command("drop", "take packages out of the catalog and the index only", _on_selection(remove.drop), *on_packages)
-    restoring = command(
-        "restore", "go back to an earlier lock", _on_store(lambda run, args: restore.restore(run, args.point)), *on_store
-    ).add_mutually_exclusive_group(required=True)
-    restoring.add_argument("--before", dest="point", type=parse_instant, metavar="TIME")
-    restoring.add_argument("--seq", dest="point", type=int, metavar="SEQ")
+    restoring = command("restore", "go back to an earlier lock", _on_store(_restore), *on_store)
+    point = restoring.add_mutually_exclusive_group(required=True)
+    point.add_argument("--before", dest="point", type=parse_instant, metavar="TIME", help="the lock just before then")
+    point.add_argument("--seq", dest="point", type=int, metavar="SEQ", help="the lock after this entry of the feed")
     for name, purpose, action in (
         ("publish", "publish new build results to the index", publish.publish),
         ("refresh", "reload the fleet's state from the newest dumps", install.refresh_fleet),

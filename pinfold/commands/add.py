@@ -72,7 +72,7 @@ def add_and_install(spark: SparkSession, folder: str) -> DataFrame:
     """How each package from the queued add requests built, and what each fleet host does about it."""
     run = rehearsal(spark, folder, catalog=True, index=True)
     state = add(run, run.estate()["requests"], install=True)
-    outcomes = state.read("build_outcomes").select("name", "call_id", "outcome").replace("skipped", "up_to_date", "outcome")
-    return lookup(state.read("install_plan"), outcomes, "name").selectExpr(
+    outcomes = state.read("build_outcomes").replace("skipped", "up_to_date", "outcome")
+    return lookup(state.read("install_plan"), outcomes.select("name", "call_id", "outcome"), "name").selectExpr(
         "host", "name", "call_id", "outcome", "built_version AS version", "installed_version", "action"
     )

@@ -43,7 +43,8 @@ def init(
 def scratch_store(spark: SparkSession, folder: str, catalog: bool = False, index: bool = False) -> Store:
     """A new store in the shared scratch space, with its catalog and index taken from the inputs if asked."""
     estate = Estate(spark, folder)
-    return init(spark, scratch_path(spark, "store"), estate.packages if catalog else None, estate.built if index else None)
+    packages, built = estate.packages if catalog else None, estate.built if index else None
+    return init(spark, scratch_path(spark, "store"), packages, built)
 
 
 def rehearsal(spark: SparkSession, folder: str, catalog: bool = False, index: bool = False) -> Run:

@@ -42,7 +42,8 @@ def _merging(estate: Estate, days: Sequence[date]) -> Changes:
     entries = _news(estate).where((F.col("pushed_at") >= F.lit(start)) & (F.col("pushed_at") < F.lit(end)))
     last = last_entries(entries)
     known = estate.state.read("merged_seqs", like=MERGED_SEQS)
-    winners = materialize(last.join(known, "name", "left").where(F.isnull("last_seq") | (F.col("seq") > F.col("last_seq"))))
+    is_newer = F.isnull("last_seq") | (F.col("seq") > F.col("last_seq"))
+    winners = materialize(last.join(known, "name", "left").where(is_newer))
     live = live_entries(winners).select(*ENTRY)
     return {
         "catalog": Upsert(live, ["name"], deleted=winners.where(F.col("op") == "remove")),

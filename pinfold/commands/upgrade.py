@@ -44,7 +44,8 @@ def upgrade(run: Run, selection: Selection) -> Snapshot:
     built = run.phase("rebuild", lambda estate: _collect(estate, updated.read("update_plan")))
 
     def forced_plan(estate: Estate) -> DataFrame:
-        targets = installs.with_built_version(built.read("upgrade_plan").select("name", "update_kind", "action"), estate.built)
+        decided = built.read("upgrade_plan").select("name", "update_kind", "action")
+        targets = installs.with_built_version(decided, estate.built)
         return installs.on_every_host(targets, estate["fleet_hosts"], estate.installed)
 
     return roll_out(run, forced_plan)

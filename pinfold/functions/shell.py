@@ -80,7 +80,9 @@ def _modified(value: Column, operator: Column, operand: Column) -> Column:
         .when(sought.rlike(r"\A(?:[#%]|\**\z)"), None)
         .when(operator == "//", F.regexp_replace(value, pattern(sought, "", ".*", ""), substitute))
         .otherwise(
-            F.regexp_replace(value, pattern(sought, r"\A(?<kept>.*?)", ".*", ""), F.concat(F.lit("${kept}"), substitute))
+            F.regexp_replace(
+                value, pattern(sought, r"\A(?<kept>.*?)", ".*", ""), F.concat(F.lit("${kept}"), substitute)
+            )
         )
     )
 
@@ -242,7 +244,9 @@ def _relevant_statements(facts: Column) -> Column:
 
     return F.transform(
         F.filter(statements, matters),
-        lambda statement: F.when(F.array_contains(facts["functions"], _first_word(statement)), "eval").otherwise(statement),
+        lambda statement: F.when(
+            F.array_contains(facts["functions"], _first_word(statement)), "eval"
+        ).otherwise(statement),
     )
 
 

@@ -51,7 +51,9 @@ def _with_track_record(steps: DataFrame, value: Column) -> DataFrame:
     return recorded.withColumn("last", F.zeroifnull("last.value"))
 
 
-def predict_failures(results: DataFrame, packages: DataFrame, tree_files: DataFrame, train_until: datetime) -> DataFrame:
+def predict_failures(
+    results: DataFrame, packages: DataFrame, tree_files: DataFrame, train_until: datetime
+) -> DataFrame:
     """``p_fail`` for every build step from ``train_until`` on, learned from those before."""
     steps = build_steps(results).select(*STEP, "name", "command", "host", "started_at", "failed").distinct()
     steps = materialize(steps.withColumn("label", F.col("failed").cast("double")))
@@ -69,7 +71,9 @@ def predict_failures(results: DataFrame, packages: DataFrame, tree_files: DataFr
     return classify(examples, list(features)).select(*STEP, "name", "failed", F.col("score").alias("p_fail"))
 
 
-def predict_durations(results: DataFrame, packages: DataFrame, tree_files: DataFrame, train_until: datetime) -> DataFrame:
+def predict_durations(
+    results: DataFrame, packages: DataFrame, tree_files: DataFrame, train_until: datetime
+) -> DataFrame:
     """``predicted_ms`` for every compiling step from ``train_until`` on, learned from those before.
 
     Durations are modelled as logarithms, in which a package's size and a builder's pace add up. A
@@ -79,9 +83,8 @@ def predict_durations(results: DataFrame, packages: DataFrame, tree_files: DataF
     timed = timed.withColumns({"label": F.log("duration_ms"), "is_training": F.col("started_at") < F.lit(train_until)})
     steps = measure(timed, usual=F.avg(F.when(F.col("is_training"), F.col("label"))))
     usual = steps.figures["usual"] or math.log(DEFAULT_DURATION_MS)
-    paces = (
-        steps.frame.where("is_training").groupBy("host").agg((F.sum(F.col("label") - usual) / (F.count("*") + 1)).alias("pace"))
-    )
+    pace = F.sum(F.col("label") - usual) / (F.count("*") + 1)
+    paces = steps.frame.where("is_training").groupBy("host").agg(pace.alias("pace"))
     paced = materialize(lookup(steps.frame, paces, "host").fillna({"pace": 0.0}))
     features = {"typical_size": F.col("sum_before") / (F.col("n_before") + 0.25), "last_size": F.col("last")}
     recorded = _with_track_record(paced, F.col("label") - usual - F.col("pace")).withColumns(features)

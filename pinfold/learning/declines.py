@@ -24,7 +24,9 @@ def _traits(old_text: Column, new_text: Column, change: Column) -> Column:
     return F.concat(F.array_compact(facts), F.coalesce(new_words, F.array(F.lit("binary file"))))
 
 
-def predict_declines(requests: DataFrame, journal: DataFrame, tree_files: DataFrame, train_until: datetime) -> DataFrame:
+def predict_declines(
+    requests: DataFrame, journal: DataFrame, tree_files: DataFrame, train_until: datetime
+) -> DataFrame:
     """``p_decline`` for every answered recipe offer from ``train_until`` on, learned from those before.
 
     Each offer is compared with the pin that was in force when it was made.

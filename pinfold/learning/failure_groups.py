@@ -53,6 +53,8 @@ def group_failures(results: DataFrame, max_groups: int = MAX_GROUPS) -> DataFram
 def describe_groups(grouped: DataFrame, results: DataFrame) -> DataFrame:
     """Each group's ``size`` and a ``typical_log``: the first of those with its most common look."""
     looks = grouped.groupBy("cluster_id", "look").agg(F.count("*").alias("n"), F.min(F.struct(*STEP)).alias("step"))
-    groups = looks.groupBy("cluster_id").agg(F.sum("n").alias("size"), F.max(F.struct("n", "step"))["step"].alias("step"))
+    groups = looks.groupBy("cluster_id").agg(
+        F.sum("n").alias("size"), F.max(F.struct("n", "step"))["step"].alias("step")
+    )
     examples = measure(groups.select("cluster_id", "size", "step.*")).join_side
     return lookup(results, examples, STEP, "inner").selectExpr("cluster_id", "size", "log AS typical_log").distinct()

@@ -4,7 +4,7 @@ Hosts are never compared pair by pair. MinHash sorts each into a few cohorts of
 overlapping choices, each cohort is summed up in one profile, and a host's cohorts vote.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pinfold.scale.checkpoints import materialize
@@ -29,7 +29,7 @@ def choices_of(installed: DataFrame, packages: DataFrame) -> DataFrame:
 
 
 def _cohort_votes(choices: DataFrame) -> DataFrame:
-    def signature(band: int, width: int):
+    def signature(band: int, width: int) -> Column:
         minima = (F.min(F.xxhash64(F.lit(band), F.lit(row), "name")) for row in range(width))
         return F.xxhash64(*minima)
 

@@ -57,4 +57,6 @@ def match_builds(approvals: DataFrame, steps: DataFrame) -> DataFrame:
     matched = counted.groupBy(*APPROVAL).agg(
         (F.max("n_later") - F.min("n_later")).alias("n_attempts"), F.min(in_time).alias("built_at")
     )
-    return matched.withColumn("status", first_match("missed", built=F.isnotnull("built_at"), failed=F.col("n_attempts") > 0))
+    return matched.withColumn(
+        "status", first_match("missed", built=F.isnotnull("built_at"), failed=F.col("n_attempts") > 0)
+    )

@@ -58,5 +58,7 @@ def frequent_messages(results: DataFrame, min_share: float = 0.005) -> DataFrame
     Counts combine inside each task, so the exact answer costs no more than a sketch would.
     """
     occurrences = failure_logs(results).select(F.explode("messages").alias("message"))
-    counts = measure(occurrences.groupBy("message").agg(F.count("*").alias("approx_count")), lines=F.sum("approx_count"))
+    counts = measure(
+        occurrences.groupBy("message").agg(F.count("*").alias("approx_count")), lines=F.sum("approx_count")
+    )
     return counts.frame.where(F.col("approx_count") / (counts.figures["lines"] or 1) >= min_share)

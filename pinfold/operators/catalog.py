@@ -1,12 +1,11 @@
 """The catalog of approved packages: lookups, audits and set operations."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinfold.functions.locators import folder_name
 from pinfold.operators.common import first_match
 from pinfold.operators.trees import with_exported, with_pinned_file
-from pinfold.scale.joins import lookup
 
 LOCK = ["git_url", "pkgbuild_path", "pinned_rev"]
 ENTRY = ["name", *LOCK]
@@ -64,7 +63,7 @@ def snapshot_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return differing.select("name", op.alias("op"), "new.*")
 
 
-def _broken_rules(staged: DataFrame, **further_rules) -> DataFrame:
+def _broken_rules(staged: DataFrame, **further_rules: Column) -> DataFrame:
     rules = {
         "duplicate_name": F.when(F.count("*") > 1, F.count("*")),
         **{f"null_{column}": F.count_if(F.isnull(column)) for column in ENTRY},

@@ -97,7 +97,9 @@ def installed_edges(installed: DataFrame, requirements: DataFrame) -> DataFrame:
 def orphans(installed: DataFrame, requirements: DataFrame) -> DataFrame:
     """Installed packages that nothing explicit needs at any depth; a leaf is required by nothing at all."""
     installed = materialize(installed.select("host", "name", "version", "is_explicit"))
-    edges = _needs_on_hosts(installed, materialize(requirements)).selectExpr("host", "name AS src", "requirement AS dst")
+    edges = _needs_on_hosts(installed, materialize(requirements)).selectExpr(
+        "host", "name AS src", "requirement AS dst"
+    )
     needed = spread(installed.where("is_explicit"), edges, Needs.ANY)
     required = edges.selectExpr("host", "dst AS name", "false AS is_leaf").distinct()
     unneeded = installed.drop("is_explicit").join(needed, ["host", "name"], "left_anti")

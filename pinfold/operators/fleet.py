@@ -22,15 +22,12 @@ def _hosts_per_release(installed: DataFrame) -> DataFrame:
 
 def reconcile(comparison: Comparison, build_plan: DataFrame, installed: DataFrame) -> DataFrame:
     """Per package, the first of approval, build and install that is ``lagging`` behind the one before."""
+    build_plan = materialize(build_plan.select("name", "wanted", "built_version", "action"))
+    current_hosts = F.when(F.col("version") == F.col("built_version"), F.col("hosts"))
     adoption = (
-        lookup(_hosts_per_release(installed), build_plan.select("name", "wanted", "built_version", "action"), "name", "right")
-        .groupBy("name", "wanted", "built_version", "action")
-        .agg(
-            F.zeroifnull(F.sum("hosts")).alias("n_hosts"),
-            F.zeroifnull(F.sum(F.when(F.col("version") == F.col("built_version"), F.col("hosts")))).alias(
-                "n_hosts_current"
-            ),
-        )
+        lookup(_hosts_per_release(installed), build_plan.select("name", "built_version"), "name", "inner")
+        .groupBy("name")
+        .agg(F.sum("hosts").alias("n_hosts"), F.sum(current_hosts).alias("n_hosts_current"))
     )
     lagging = first_match(
         "none",
@@ -40,7 +37,8 @@ def reconcile(comparison: Comparison, build_plan: DataFrame, installed: DataFram
         unknown=F.isnull("n_changed_files") | F.isnull("wanted"),
     )
     changes = comparison.file_counts().selectExpr("name", "n_files AS n_changed_files")
-    return changes.join(adoption, "name").withColumn("lagging", lagging).drop("action")
+    states = changes.join(build_plan, "name").join(adoption, "name", "left").fillna(0, ["n_hosts", "n_hosts_current"])
+    return states.withColumn("lagging", lagging).drop("action")
 
 
 def unapproved_installs(
@@ -66,7 +64,9 @@ def shadowed(approved: DataFrame, outside_offers: DataFrame, installed: DataFram
     offered = lookup(lookup(outside_offers, approved, "name", "inner"), _hosts_per_release(installed), RELEASE)
     on_other = F.when(F.col("version") == F.col("built_version"), 0).otherwise(F.zeroifnull("hosts"))
     return offered.select(
-        "name", "repository", F.col("version").alias("other_version"), "built_version", on_other.alias("n_hosts_on_other")
+        "name", "repository", F.col("version").alias("other_version"), "built_version", on_other.alias(
+            "n_hosts_on_other"
+        )
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pinfold.functions.text import fields, once
 from pinfold.functions.times import utc_month
 from pinfold.operators.common import first_match
+from pinfold.scale.checkpoints import measure
 from pinfold.scale.joins import lookup
 from pinfold.scale.ordering import highest, running
 
@@ -46,7 +47,8 @@ def merge_entries(entries: DataFrame) -> DataFrame:
 
 def installed_now(lines: DataFrame) -> DataFrame:
     """The packages in each host's newest dump. Older dumps are dropped before any line is parsed."""
-    return merge_entries(dump_entries(lookup(lines, newest_dumps(lines), DUMP, "left_semi")))
+    newest = measure(newest_dumps(lines))
+    return merge_entries(dump_entries(lookup(lines, newest.join_side, DUMP, "left_semi")))
 
 
 def with_host_counts(frame: DataFrame, installed: DataFrame) -> DataFrame:
@@ -78,7 +80,7 @@ def inventory_changes(lines: DataFrame) -> DataFrame:
     )
     entries = dump_entries(lines).select("host", F.col("captured_at").alias("seen_at"), "name", "version")
     compared = (
-        lookup(entries, ends, ["host", "seen_at"], "inner")
+        lookup(entries, measure(ends).join_side, ["host", "seen_at"], "inner")
         .groupBy("host", "captured_at", "name", "previous_at")
         .agg(
             F.max(F.when(F.col("seen_at") == F.col("previous_at"), F.col("version"))).alias("old_version"),

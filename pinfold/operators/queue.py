@@ -63,7 +63,9 @@ def catalog_history(requests: DataFrame, comparison: Comparison, probes: DataFra
     answers = requests.where(_is("recipe") & F.col("approved")).selectExpr("name", "offered AS offer", "seq")
     first_answers = answers.groupBy("name", "offer").agg(F.min("seq").alias("seq"))
     moves = first_answers.join(start.drop("seq"), ["name", "offer"]).select(
-        "name", "seq", F.lit("recipe").alias("kind"), F.col("lock").withField("pinned_rev", F.col("offer")).alias("lock")
+        "name", "seq", F.lit("recipe").alias("kind"), F.col("lock").withField(
+            "pinned_rev", F.col("offer")
+        ).alias("lock")
     )
     is_acceptable = _is("add") & F.col("approved") & F.isnull("error")
     others = requests.where(is_acceptable | _is("remove")).selectExpr("name", "seq", "kind", "proposal AS lock")
@@ -81,7 +83,9 @@ def catalog_history(requests: DataFrame, comparison: Comparison, probes: DataFra
 
 def attempted_builds(requests: DataFrame, results: DataFrame) -> DataFrame:
     """The build requests for approved packages, each with the builders' first ``step`` after it."""
-    wanted = requests.where(_is("build") & F.isnotnull("lock")).select("name", "seq", "forced", "wanted", "requested_at")
+    wanted = requests.where(_is("build") & F.isnotnull("lock")).select(
+        "name", "seq", "forced", "wanted", "requested_at"
+    )
     steps = results.where(F.col("command") == "build")
     step = lowest(F.struct("started_at", *STEP, "exit_code", "files"))
     return materialize(as_of(wanted, steps, ["name"], ("started_at", ">=", "requested_at"), step=step))
@@ -154,7 +158,9 @@ def _outcome() -> Column:
         .when(_is("add"), answered("added", duplicate=~is_unknown, recipe_missing=F.isnotnull("error")))
         .when(
             _is("recipe"),
-            answered("recipe_update", not_found=is_unknown, lapsed=~(F.col("offered") == F.col("offer")).eqNullSafe(True)),
+            answered(
+                "recipe_update", not_found=is_unknown, lapsed=~(F.col("offered") == F.col("offer")).eqNullSafe(True)
+            ),
         )
         .when(_is("vcs"), answered("vcs_update", not_found=is_unknown, lapsed=~offers_version.eqNullSafe(True)))
         .when(
@@ -221,7 +227,9 @@ def replay(
         counted.join(attempts.select("seq", "step.exit_code"), "seq", "left")
         .withColumn("n_hosts", n_reached)
         .withColumn("outcome", _outcome())
-        .selectExpr("seq", "call_id", "kind", "name", "outcome", "lock.pinned_rev", "version AS built_version", "n_hosts")
+        .selectExpr(
+            "seq", "call_id", "kind", "name", "outcome", "lock.pinned_rev", "version AS built_version", "n_hosts"
+        )
     )
     return Replay(
         outcomes,

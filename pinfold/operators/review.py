@@ -1,6 +1,6 @@
 """What a person reads before approving an upstream change."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinfold.functions.diffs import unified_diff
@@ -23,7 +23,7 @@ def line_changes(comparison: Comparison) -> DataFrame:
     same_lines = (F.col("change") == "modified") & (F.sort_array("old") == F.sort_array("new"))
     remark = F.when(F.isnull("old") | F.isnull("new"), "binary").when(same_lines, "reordered")
 
-    def weighted(side, weight: int):
+    def weighted(side: Column | str, weight: int) -> Column:
         return F.transform(side, lambda line: F.struct(line.alias("line"), F.lit(weight).alias("weight")))
 
     entries = F.when(F.isnull("remark"), F.concat(weighted("old", -1), weighted("new", 1))).otherwise(
@@ -57,7 +57,9 @@ def review_queue(update_plan: DataFrame, comparison: Comparison, installed: Data
     sizes = (
         line_changes(comparison)
         .groupBy(*SCOPE)
-        .agg(*(F.sum(F.when(F.col("side") == side, F.col("n"))).alias(f"lines_{side}") for side in ("added", "removed")))
+        .agg(
+            *(F.sum(F.when(F.col("side") == side, F.col("n"))).alias(f"lines_{side}") for side in ("added", "removed"))
+        )
     )
     pending = comparison.file_counts().join(update_plan.where(F.col("action") == "pending"), "name", "left_semi")
     sized = lookup(pending, sizes, SCOPE).select("name", "n_files", "lines_added", "lines_removed").fillna(0)

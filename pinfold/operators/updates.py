@@ -1,6 +1,6 @@
 """Deciding which pins move and which VCS packages are rebuilt."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinfold.operators.catalog import ENTRY
@@ -51,8 +51,9 @@ def plan_updates(comparison: Comparison, build_plan: DataFrame, requests: DataFr
         unknown_version=F.col("is_vcs") & F.isnull("wanted"),
     )
 
-    def of_accepted(part: str):
-        return F.when(F.col("recipe_approved"), F.col(f"recipe_{part}")).when(F.col("vcs_approved"), F.col(f"vcs_{part}"))
+    def of_accepted(part: str) -> Column:
+        of_recipe = F.when(F.col("recipe_approved"), F.col(f"recipe_{part}"))
+        return of_recipe.when(F.col("vcs_approved"), F.col(f"vcs_{part}"))
 
     return answered.withColumn("open_offers", F.array_compact(F.array(*unanswered))).select(
         "name",
@@ -74,7 +75,8 @@ def accepted(update_plan: DataFrame) -> DataFrame:
 def advance_pins(packages: DataFrame, update_plan: DataFrame) -> DataFrame:
     """The catalog with each approved recipe update's pin moved. Pins are per package, never shared."""
     moves = update_plan.where(F.col("action") == "recipe_update").select("name", "target")
-    return packages.join(moves, "name", "left").withColumn("pinned_rev", F.coalesce("target", "pinned_rev")).drop("target")
+    moved = packages.join(moves, "name", "left")
+    return moved.withColumn("pinned_rev", F.coalesce("target", "pinned_rev")).drop("target")
 
 
 def open_offers(update_plan: DataFrame, changes: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinfold.functions.locators import enclosing_prefixes, folder_prefix
@@ -85,7 +85,7 @@ class Comparison:
         ends = self._changed.join_side.withColumn("rev", F.explode(F.array("pinned_rev", "head_rev")))
         contents = lookup(self.tree_files, ends, FILE, "inner").withColumn("text", as_text(F.col("content")))
 
-        def text_at(revision: str, absent_if: str):
+        def text_at(revision: str, absent_if: str) -> Column:
             stored = F.max(F.when(F.col("rev") == F.col(revision), F.col("text")))
             return F.when(F.col("change") == absent_if, "").otherwise(stored)
 

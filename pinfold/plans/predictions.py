@@ -10,13 +10,17 @@ from pinfold.sources.outputs import export
 def predict_build_failure(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each recent build was to fail, to keep risky ones out of all-or-nothing calls."""
     estate = Estate(spark, folder)
-    return builds.predict_failures(estate["run_results"], estate.packages, estate["tree_files"], estate.settings.train_until)
+    return builds.predict_failures(
+        estate["run_results"], estate.packages, estate["tree_files"], estate.settings.train_until
+    )
 
 
 def predict_build_duration(spark: SparkSession, folder: str) -> DataFrame:
     """How long each recent build was expected to take, to spread work over the builders."""
     estate = Estate(spark, folder)
-    return builds.predict_durations(estate["run_results"], estate.packages, estate["tree_files"], estate.settings.train_until)
+    return builds.predict_durations(
+        estate["run_results"], estate.packages, estate["tree_files"], estate.settings.train_until
+    )
 
 
 def predict_update_decline(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,8 +8,9 @@ WITH asked AS (
     SELECT git_url, rev, path, variable, unnest(code) AS line, generate_subscripts(code, 1) AS place FROM asked
 ), assigned AS (
     SELECT git_url, rev, path, variable,
-        string_agg(nullif(substr(line, instr(line, variable || '=') + length(variable) + 1), ''), chr(10) ORDER BY place)
-            AS raw
+        string_agg(
+            nullif(substr(line, instr(line, variable || '=') + length(variable) + 1), ''), chr(10) ORDER BY place
+        ) AS raw
     FROM code_lines
     WHERE contains(line, variable || '=')
         AND list_contains(regexp_extract_all(line, '[A-Za-z0-9_]+='), variable || '=')

@@ -11,7 +11,9 @@ WITH steps AS (
     FROM steps s JOIN dump_contents d ON d.host = s.host AND d.captured_at = s.captured_at
 )
 SELECT host, captured_at, name, previous_at,
-    CASE WHEN old_version IS NULL THEN 'installed' WHEN new_version IS NULL THEN 'uninstalled' ELSE 'changed' END AS change,
+    CASE WHEN old_version IS NULL THEN 'installed'
+        WHEN new_version IS NULL THEN 'uninstalled'
+        ELSE 'changed' END AS change,
     old_version, new_version
 FROM earlier FULL JOIN later USING (host, captured_at, previous_at, name)
 WHERE old_version IS DISTINCT FROM new_version

@@ -4,7 +4,8 @@ WITH counted AS (
         CASE WHEN name IN (SELECT name FROM comparable_packages)
             THEN (SELECT count(*) FROM upstream_changes c WHERE c.name = b.name) END AS n_changed_files,
         (SELECT count(*) FROM ingest_installed i WHERE i.name = b.name) AS n_hosts,
-        (SELECT count(*) FROM ingest_installed i WHERE i.name = b.name AND i.version = b.built_version) AS n_hosts_current
+        (SELECT count(*) FROM ingest_installed i WHERE i.name = b.name AND i.version = b.built_version)
+            AS n_hosts_current
     FROM plan_builds b
 )
 SELECT name, n_changed_files, wanted, built_version, n_hosts, n_hosts_current,

@@ -9,7 +9,8 @@ WITH RECURSIVE broken AS (
 ), reaches AS (
     SELECT host, name, requirement FROM installed_edges SEMI JOIN remaining USING (host, name)
     UNION
-    SELECT r.host, r.name, e.requirement FROM reaches r JOIN installed_edges e ON e.host = r.host AND e.name = r.requirement
+    SELECT r.host, r.name, e.requirement
+    FROM reaches r JOIN installed_edges e ON e.host = r.host AND e.name = r.requirement
 ), anchors AS (
     SELECT host, name
     FROM remaining r

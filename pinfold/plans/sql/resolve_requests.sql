@@ -17,6 +17,7 @@ WITH addressed AS (
     LEFT JOIN recipe_facts f ON f.git_url = a.git_url AND f.rev = h.head_rev AND f.path = a.pkgbuild_path
 )
 SELECT seq,
-    lower(CASE WHEN is_aur AND status = 'ok' THEN source WHEN error IS NULL THEN coalesce(name_hint, pkgname) END) AS name,
+    lower(CASE WHEN is_aur AND status = 'ok' THEN source
+        WHEN error IS NULL THEN coalesce(name_hint, pkgname) END) AS name,
     git_url, pkgbuild_path, rev, error
 FROM judged

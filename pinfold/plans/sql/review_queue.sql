@@ -2,7 +2,8 @@
 WITH sized AS (
     SELECT name,
         (SELECT count(*) FROM upstream_changes c WHERE c.name = u.name) AS n_files,
-        (SELECT coalesce(sum(n), 0) FROM review_lines l WHERE l.name = u.name AND side = 'added')::BIGINT AS lines_added,
+        (SELECT coalesce(sum(n), 0) FROM review_lines l WHERE l.name = u.name AND side = 'added')::BIGINT
+            AS lines_added,
         (SELECT coalesce(sum(n), 0) FROM review_lines l WHERE l.name = u.name AND side = 'removed')::BIGINT
             AS lines_removed,
         (SELECT count(*) FROM ingest_installed i WHERE i.name = u.name) AS n_hosts

@@ -2,7 +2,8 @@
 WITH mentions AS (
     SELECT DISTINCT git_url, rev, path, lower(host) AS host
     FROM (
-        SELECT git_url, rev, path, unnest(regexp_extract_all(split_part(line, '#', 1), '://([A-Za-z0-9.-]+)', 1)) AS host
+        SELECT git_url, rev, path,
+            unnest(regexp_extract_all(split_part(line, '#', 1), '://([A-Za-z0-9.-]+)', 1)) AS host
         FROM (SELECT git_url, rev, path, unnest(lines) AS line FROM file_texts)
     )
 ), approved AS (

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-MAX_BROADCAST_BYTES = 16 * 1024 * 1024
+BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 BYTES_PER_FIELD = 16
 
 
@@ -58,8 +58,17 @@ class Measured:
 
     @property
     def join_side(self) -> DataFrame:
-        """The frame, marked for broadcast only if it has proved small."""
-        return F.broadcast(self.frame) if self.size_bytes <= MAX_BROADCAST_BYTES else self.frame
+        """The frame, marked for broadcast only if it has proved to be within the session's limit.
+
+        Adaptive execution would come to the same decision, but only after shuffling the other side.
+        """
+        is_small = self.size_bytes <= _broadcast_limit(self.frame.sparkSession)
+        return F.broadcast(self.frame) if is_small else self.frame
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(BROADCAST_SETTING).strip().lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 
 
 def _field_bytes(field: StructField) -> str:

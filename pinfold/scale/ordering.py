@@ -8,7 +8,7 @@ crosses a boundary gets the totals of its earlier slices carried in.
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pinfold.scale.checkpoints import measure
@@ -39,7 +39,7 @@ def lowest(value: Column) -> Tally:
     return Tally(value, F.min, F.least)
 
 
-def _rows_before(partition: Order, order: Order):
+def _rows_before(partition: Order, order: Order) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 

@@ -17,6 +17,7 @@ STARTUP_SETTINGS = {
 
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
     # No stream drops late rows, so state only grows and belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

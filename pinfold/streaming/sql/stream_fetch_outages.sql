@@ -4,7 +4,8 @@ WITH gaps AS (
     FROM head_fetches
     WHERE head_rev IS NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (gap > 30 * 60 * 1000000) OVER (PARTITION BY git_url ORDER BY fetched_at) AS outage FROM gaps
+    SELECT *, count(*) FILTER (gap > 30 * 60 * 1000000) OVER (PARTITION BY git_url ORDER BY fetched_at) AS outage
+    FROM gaps
 )
 SELECT git_url, min(fetched_at) AS began_at, max(fetched_at) AS last_failed_at, count(*) AS n_failures
 FROM numbered

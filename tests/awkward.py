@@ -19,7 +19,9 @@ URLS = ["https://registry.test/ant.git", "https://registry.test/newt.git", "http
 URLS += ["https://FORGE.test/zoo/one.git", "ssh://h/r.git"]
 RECIPE_PATHS = ["PKGBUILD", "pkgs/a/PKGBUILD", "pkgs/a2/PKGBUILD", "my é/PKGBUILD"]
 OTHER_PATHS = ["pkgs/a/fix.patch", "pkgs/a/deep/x", "pkgs/a2/icon", "oldPKGBUILD", "README"]
-OTHER_CONTENTS = [b"", b"\n", b"a\nb", b"a\nb\n", b"b\na\n", b"a\r\nb\r\n", b"a\na\n\nb\n", b"\x00\x01", b"\xff\xfe", b"\xed\xa0\x80"]
+OTHER_CONTENTS = [
+    b"", b"\n", b"a\nb", b"a\nb\n", b"b\na\n", b"a\r\nb\r\n", b"a\na\n\nb\n", b"\x00\x01", b"\xff\xfe", b"\xed\xa0\x80"
+]
 SIGNATURE_FAILURE = "One or more PGP signatures could not be verified"
 LOG_LINES = [
     SIGNATURE_FAILURE,
@@ -32,7 +34,9 @@ LOG_LINES = [
     " \t",
     " out of space ",
 ]
-REPLY_BODIES = [None, "", "<html>", '{"results":[{"Pack', "[]", "null", '{"results":[]}', '{"results":[{"PackageBase":7}]}']
+REPLY_BODIES = [
+    None, "", "<html>", '{"results":[{"Pack', "[]", "null", '{"results":[]}', '{"results":[{"PackageBase":7}]}'
+]
 REPLY_BODIES += ['{"results":[{"PackageBase":"ant"}]} junk', '{"results":[{"packagebase":"ant"}]}', '{"results":[3]}']
 
 
@@ -56,11 +60,14 @@ class Draw(random.Random):
         if self.random() < 0.1:
             return self.choice(["junk", "/p/-1-1-any.pkg.tar.zst", "/a-b/c-1-any", "/p/ant--1-any", "/p/ant-1-1-"])
         tail = self.choice(["any.pkg.tar.zst"] * 4 + ["any.pkg.tar.xz", "any.pkg.tar.zst.sig"])
-        return f"{self.choice(['/p/', '/p/', '/p/', '/old-p/', ''])}{name or self.name()}-{self.choice(VERSIONS)}-{tail}"
+        folder = self.choice(["/p/", "/p/", "/p/", "/old-p/", ""])
+        return f"{folder}{name or self.name()}-{self.choice(VERSIONS)}-{tail}"
 
     def spaced(self, *fields):
         fields = self.choice([fields] * 8 + [fields[:-1], (), (*fields, "[installed]")])
-        return self.maybe(self.choice(["", " "]) + self.choice([" ", "\t", "  "]).join(fields) + self.choice(["", "\r"]), 0.04)
+        return self.maybe(
+            self.choice(["", " "]) + self.choice([" ", "\t", "  "]).join(fields) + self.choice(["", "\r"]), 0.04
+        )
 
     def recipe(self):
         name = self.choice(NAMES + ["newt", "owl", "Pika"])
@@ -75,7 +82,9 @@ class Draw(random.Random):
         return "\n".join(lines).encode() if self.random() < 0.95 else b"pkgname=\x00"
 
     def locator(self):
-        source = self.choice([self.name(), self.choice(STRANGERS), self.choice(URLS), self.choice(URLS)[:-4], "http://x"])
+        source = self.choice(
+            [self.name(), self.choice(STRANGERS), self.choice(URLS), self.choice(URLS)[:-4], "http://x"]
+        )
         folder = self.choice(["", "", "", "#", "#/", "#pkgs/a", "#/pkgs/a2/PKGBUILD", "#my é/", "#oldPKGBUILD"])
         return source + folder + self.choice(["", "", "", "!", "!Owl", "!a!b", "!n#d"])
 
@@ -147,17 +156,36 @@ def awkward_tables(seed):
         ],
         "tree_files": draw.with_copies(
             [(*tree, path, draw.recipe()) for tree in trees for path in RECIPE_PATHS if draw.random() < 0.9]
-            + [(*tree, path, draw.choice(OTHER_CONTENTS)) for tree in trees for path in OTHER_PATHS if draw.random() < 0.7]
+            + [
+                (*tree, path, draw.choice(OTHER_CONTENTS))
+                for tree in trees
+                for path in OTHER_PATHS
+                if draw.random() < 0.7
+            ]
         ),
         "head_fetches": [
-            (fetch_id, draw.choice([*URLS, "git://gone"]), draw.maybe(draw.choice(REVS), 0.6 if fetch_id < 120 else 0.1), draw.instant())
+            (
+                fetch_id,
+                draw.choice([*URLS, "git://gone"]),
+                draw.maybe(draw.choice(REVS), 0.6 if fetch_id < 120 else 0.1),
+                draw.instant(),
+            )
             for fetch_id in range(140)
         ],
         "recipe_probes": [
-            (probe_id, draw.name(), draw.choice(REVS), draw.maybe(draw.choice([*VERSIONS, ""])), draw.some(draw.package_file, 4), draw.instant())
+            (
+                probe_id,
+                draw.name(),
+                draw.choice(REVS),
+                draw.maybe(draw.choice([*VERSIONS, ""])),
+                draw.some(draw.package_file, 4),
+                draw.instant(),
+            )
             for probe_id in range(70)
         ],
-        "run_results": draw.with_copies([_result(draw, run, pos) for run in range(60) for pos in range(draw.randint(1, 5))]),
+        "run_results": draw.with_copies(
+            [_result(draw, run, pos) for run in range(60) for pos in range(draw.randint(1, 5))]
+        ),
         "artifacts": [
             (path, draw.maybe(draw.choice([0, 5_000_000_000])), None)
             for path in sorted({draw.package_file() for _ in range(150)})

@@ -152,10 +152,14 @@ def test_updating_moves_only_selected_approved_pins_and_only_once(start, later):
 
 
 def test_a_call_installs_only_once_all_of_it_has_built(start, later):
-    results = [step(1, "build", "bee", "1-1"), step(2, "build", "cat", log="One or more PGP signatures could not be verified")]
+    results = [
+        step(1, "build", "bee", "1-1"), step(2, "build", "cat", log="One or more PGP signatures could not be verified")
+    ]
     run = start(run_results=results)
     state = build(run, ALL, install=True)
-    assert bag(state.read("build_outcomes"), "name", "outcome") == bag([("ant", "skipped"), ("bee", "built"), ("cat", "failed")])
+    assert bag(state.read("build_outcomes"), "name", "outcome") == bag(
+        [("ant", "skipped"), ("bee", "built"), ("cat", "failed")]
+    )
     assert bag(state.read("blocked_calls"), "name") == bag(state.read("signature_failures"), "name") == bag([("cat",)])
     assert bag(state.read("index"), "name", "version") == bag([("ant", "1-1"), ("bee", "1-1")])
     assert state.read("install_list").isEmpty()
@@ -164,7 +168,9 @@ def test_a_call_installs_only_once_all_of_it_has_built(start, later):
     stop_after(1, lambda: build(retry, ALL, install=True))
     state = build(retry, ALL, install=True)
     assert bag(state.read("published_steps"), "run_id") == bag([(1,), (3,)])
-    assert bag(state.read("install_list").where("host = 'one'"), "name", "action") == bag([("bee", "replace"), ("cat", "install")])
+    assert bag(state.read("install_list").where("host = 'one'"), "name", "action") == bag(
+        [("bee", "replace"), ("cat", "install")]
+    )
 
 
 def test_installing_upserts_the_fleet_and_then_has_nothing_to_do(start, later):
@@ -200,7 +206,9 @@ def test_removing_lists_files_and_cascades_and_is_journaled_once(start, later):
     run = start()
     install(run, Selection(["ant"]))
     state = remove(run, Selection(["bee", "bee", "nobody"]))
-    assert bag(state.read("removals"), "name", "status", "n_hosts") == bag([("bee", "removed", 2), ("nobody", "not_found", 0)])
+    assert bag(state.read("removals"), "name", "status", "n_hosts") == bag(
+        [("bee", "removed", 2), ("nobody", "not_found", 0)]
+    )
     assert bag(state.read("purge_list"), "path") == bag([(package_file("bee", "0-0"),)])
     assert bag(state.read("uninstall_list")) == bag(
         [("one", "bee", "target"), ("one", "ant", "dependent"), ("one", "lib", "orphan"), ("guest", "bee", "target")]
@@ -227,7 +235,9 @@ def feed_entry(seq, name, op, day, rev="r2"):
 
 
 def test_restoring_and_syncing_journal_only_differences(start, later):
-    feed = [feed_entry(1, "ant", "add", 1, "r1"), feed_entry(2, "owl", "add", 1, "lost"), feed_entry(3, "owl", "remove", 5)]
+    feed = [
+        feed_entry(1, "ant", "add", 1, "r1"), feed_entry(2, "owl", "add", 1, "lost"), feed_entry(3, "owl", "remove", 5)
+    ]
     run = start(catalog_journal=feed)
     state = restore(run, june(3))
     assert bag(state.read("restore_rebuilds")) == bag([entry("ant")])

@@ -1,13 +1,12 @@
 """Following a recipe's shell variables without running it."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from pinfold.functions import shell
 from pinfold.plans.recipes import resolve_computed_recipes
 from tests.support import bag, evaluate, records, stated
 
-from pyspark.sql import functions as F
-
 # Each script, with the words that a shell leaves in x.
 KNOWN = {
     "": [],
@@ -63,7 +62,12 @@ UNKNOWABLE = [
 @pytest.fixture(scope="module")
 def words_of_x(spark):
     scripts = [*KNOWN, *UNKNOWABLE]
-    return dict(zip(scripts, evaluate(spark, lambda text: shell.elements(shell.final_variables(text, ["x"]), F.lit("x")), scripts)))
+    return dict(
+        zip(
+            scripts,
+            evaluate(spark, lambda text: shell.elements(shell.final_variables(text, ["x"]), F.lit("x")), scripts),
+        )
+    )
 
 
 @pytest.mark.parametrize("script", KNOWN)

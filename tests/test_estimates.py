@@ -74,7 +74,9 @@ def test_failures_are_predicted_better_than_chance_and_calibrated(spark, sample_
 
 def test_durations_are_predicted_better_than_by_the_median(spark, sample_folder):
     scored = records(predictions.predict_build_duration(spark, sample_folder))
-    median = statistics.median(s["duration_ms"] for s in compiled(sample_folder) if s["started_at"] < MAY and s["duration_ms"])
+    median = statistics.median(
+        s["duration_ms"] for s in compiled(sample_folder) if s["started_at"] < MAY and s["duration_ms"]
+    )
     error = sum(abs(math.log(row["predicted_ms"] / row["duration_ms"])) for row in scored)
     assert len(scored) >= 200 and error <= 0.7 * sum(abs(math.log(median / row["duration_ms"])) for row in scored)
 

@@ -40,9 +40,15 @@ def either_budget(request, monkeypatch):
 
 def test_shortest_walks_pick_the_nearest_and_then_the_smallest_start(spark, either_budget):
     edges, starts = random_edges(1, 30, 55), ["n1", "n2", "n3", "alone"]
-    result = walks.shortest_walks(frame(spark, "node string, cause string", [*zip(starts, starts)]), frame(spark, EDGES, edges))
-    ways = sorted(((depth, start, node) for start in starts for node, depth in distances(edges, [start]).items()), reverse=True)
-    assert bag(result, "node", "depth", "cause") == bag([*{node: (node, depth, start) for depth, start, node in ways}.values()])
+    result = walks.shortest_walks(
+        frame(spark, "node string, cause string", [*zip(starts, starts)]), frame(spark, EDGES, edges)
+    )
+    ways = sorted(
+        ((depth, start, node) for start in starts for node, depth in distances(edges, [start]).items()), reverse=True
+    )
+    assert bag(result, "node", "depth", "cause") == bag(
+        [*{node: (node, depth, start) for depth, start, node in ways}.values()]
+    )
 
 
 def test_searches_stop_at_their_own_barriers(spark):
@@ -54,7 +60,9 @@ def test_searches_stop_at_their_own_barriers(spark):
         per=["host"],
         barriers=frame(spark, "host string, node string", [(host, node) for host in barred for node in barred[host]]),
     )
-    assert bag(result) == bag([(host, *item) for host in barred for item in distances(edges, ["c0"], barred[host]).items()])
+    assert bag(result) == bag(
+        [(host, *item) for host in barred for item in distances(edges, ["c0"], barred[host]).items()]
+    )
 
 
 def test_a_deep_chain_is_followed_to_its_end(spark):

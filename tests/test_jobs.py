@@ -24,7 +24,9 @@ def outcome(request, spark, cluster_like, sample_folder, awkward_folder, empty_f
     specs = [item.callspec for item in request.session.items if "outcome" in item.fixturenames]
     cases = [(spec.params["name"], spec.params["tables"]) for spec in specs]
     pool = ThreadPoolExecutor(CONCURRENT_JOBS)
-    results = {case: pool.submit(lambda name, tables: all_jobs()[name](*settings[tables]).toArrow(), *case) for case in cases}
+    results = {
+        case: pool.submit(lambda name, tables: all_jobs()[name](*settings[tables]).toArrow(), *case) for case in cases
+    }
     yield lambda name, tables: (results[name, tables].result(), settings[tables][1])
     pool.shutdown(cancel_futures=True)
 

@@ -91,11 +91,13 @@ def test_every_row_reaches_every_host_without_a_cross_join(spark, monkeypatch, p
     assert not re.search("Cartesian|NestedLoop", plan_of(result))
 
 
-def test_only_a_frame_that_proved_small_is_broadcast(cluster_like, monkeypatch, plan_of):
-    monkeypatch.setattr(checkpoints, "MAX_BROADCAST_BYTES", 1_000)
+def test_only_a_frame_that_proved_small_is_broadcast(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1KB")
+    one_row = session.range(10_000).where("id = 0")
     for length, is_broadcast in ((10, True), (2_000, False)):
-        measured = checkpoints.measure(cluster_like.range(1).withColumn("texts", F.array(F.lit("x" * length))))
-        assert ("Broadcast" in plan_of(cluster_like.range(9).join(measured.join_side, "id"))) == is_broadcast
+        measured = checkpoints.measure(one_row.withColumn("texts", F.array(F.lit("x" * length))))
+        assert ("Broadcast" in plan_of(session.range(10_000).join(measured.join_side, "id"))) == is_broadcast
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2,1,1024]"])
@@ -124,11 +126,15 @@ def memberships(cluster_like, monkeypatch, host_sets):
 
 def test_similar_hosts_misses_no_pair_when_sets_are_sharded_and_tiled(memberships, host_sets):
     pairs = itertools.combinations(sorted(host_sets.items()), 2)
-    expected = [(a, b, len(one & other)) for (a, one), (b, other) in pairs if 5 * len(one & other) >= 4 * len(one | other)]
+    expected = [
+        (a, b, len(one & other)) for (a, one), (b, other) in pairs if 5 * len(one & other) >= 4 * len(one | other)
+    ]
     assert bag(similarity.similar_hosts(memberships), "host_a", "host_b", "n_shared") == bag(expected)
 
 
 def test_frequent_pairs_count_the_huge_hosts_that_form_no_pairs(memberships, host_sets):
-    counts = Counter(pair for names in host_sets.values() for pair in itertools.combinations(sorted(map(str, names)), 2))
+    counts = Counter(
+        pair for names in host_sets.values() for pair in itertools.combinations(sorted(map(str, names)), 2)
+    )
     expected = [(*pair, count) for pair, count in counts.items() if count >= 3]
     assert bag(similarity.frequent_pairs(memberships), "name_a", "name_b", "n_both") == bag(expected)

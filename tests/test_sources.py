@@ -85,7 +85,12 @@ def test_the_report_has_a_sorted_folder_per_host_and_is_never_overwritten(spark,
 
 def test_packages_that_cannot_be_compared_are_reported_with_the_reason(spark, inputs, tmp_path):
     folder = inputs(
-        packages=[("a", "u", "PKGBUILD", None), ("b", "dead", "PKGBUILD", "r"), ("c", "u", "PKGBUILD", "x"), ("d", "u", "PKGBUILD", "r")],
+        packages=[
+            ("a", "u", "PKGBUILD", None),
+            ("b", "dead", "PKGBUILD", "r"),
+            ("c", "u", "PKGBUILD", "x"),
+            ("d", "u", "PKGBUILD", "r"),
+        ],
         head_fetches=[(1, "u", "head", june())],
         tree_files=[("u", "r", "PKGBUILD", b"")],
     )

@@ -6,7 +6,7 @@ from pinfold.commands.init import rehearsal
 from pinfold.commands.run import Run
 from pinfold.operators import builds
 from pinfold.scale.checkpoints import materialize
-from pinfold.scale.joins import lookup
+from pinfold.scale.joins import probe
 from pinfold.sources.store import Append, Changes, Replace, Snapshot, Upsert
 
 
@@ -17,8 +17,9 @@ def publishing(state: Snapshot, results: DataFrame) -> Changes:
     its old builds. The index keeps each entry's rank, so that a late result cannot displace a newer one.
     """
     steps = builds.successful_steps(results)
-    seen = state.read("published_steps", like=steps.select(*builds.STEP))
-    fresh = materialize(lookup(steps, seen, builds.STEP, "left_anti"))
+    if "published_steps" in state.tables:
+        steps = probe(steps, state.read("published_steps"), builds.STEP, "left_anti")
+    fresh = materialize(steps)
     updates = materialize(builds.index_updates(state.read("index"), builds.publications(fresh)))
     return {
         "index": Upsert(updates.drop("replaced_version"), ["name"]),

@@ -17,13 +17,12 @@ WITH outcomes AS (
 ), gated AS (
     SELECT *, bool_and(outcome IN ('up_to_date', 'built')) OVER (PARTITION BY call_id) AS is_cleared FROM outcomes
 )
-SELECT h.host, g.name, g.call_id, g.outcome, b.version, i.version AS installed_version,
+SELECT g.host, g.name, g.call_id, g.outcome, b.version, i.version AS installed_version,
     CASE WHEN NOT g.is_cleared THEN 'blocked'
         WHEN b.version IS NULL THEN 'unavailable'
         WHEN i.version IS NULL THEN 'install'
         WHEN i.version <> b.version THEN 'replace'
         ELSE 'skip' END AS action
-FROM fleet_hosts h
-JOIN gated g ON true
+FROM (SELECT *, unnest((SELECT list(host) FROM fleet_hosts)) AS host FROM gated) g
 LEFT JOIN publish_builds b ON b.name = g.name
-LEFT JOIN ingest_installed i ON i.host = h.host AND i.name = g.name
+LEFT JOIN ingest_installed i ON i.host = g.host AND i.name = g.name

@@ -4,14 +4,13 @@ WITH targets AS (
     FROM build_packages JOIN requests USING (seq)
     GROUP BY name
 )
-SELECT h.host, t.name, b.version, i.version AS installed_version,
+SELECT t.host, t.name, b.version, i.version AS installed_version,
     CASE WHEN NOT t.is_cleared THEN 'blocked'
         WHEN b.version IS NULL THEN 'unavailable'
         WHEN i.version IS NULL THEN 'install'
         WHEN i.version <> b.version THEN 'replace'
         WHEN t.is_forced THEN 'reinstall'
         ELSE 'skip' END AS action
-FROM fleet_hosts h
-JOIN targets t ON true
+FROM (SELECT *, unnest((SELECT list(host) FROM fleet_hosts)) AS host FROM targets) t
 LEFT JOIN publish_builds b ON b.name = t.name
-LEFT JOIN ingest_installed i ON i.host = h.host AND i.name = t.name
+LEFT JOIN ingest_installed i ON i.host = t.host AND i.name = t.name

@@ -13,7 +13,8 @@ from pinfold.functions.recipes import is_vcs
 from pinfold.functions.text import matches
 from pinfold.learning.models import classify, regress
 from pinfold.operators.builds import STEP, build_steps, compiled_steps
-from pinfold.operators.trees import pinned_files, with_pinned_file
+from pinfold.operators.recipes import recipe_files
+from pinfold.operators.trees import with_pinned_file
 from pinfold.scale.checkpoints import materialize, measure
 from pinfold.scale.joins import lookup
 from pinfold.scale.ordering import as_of, highest, total
@@ -27,7 +28,7 @@ LEADING_WORD = r"(?md)^[ \t]*([A-Za-z./][A-Za-z0-9./-]*)"
 def _with_tokens(steps: DataFrame, packages: DataFrame, tree_files: DataFrame) -> DataFrame:
     """Add ``tokens``: the step's builder and command, and the tools and settings of its recipe."""
     words = F.array_distinct(matches(F.col("text"), LEADING_WORD, 1))
-    recipes = with_pinned_file(packages, pinned_files(packages, tree_files), words=words).select("name", "words")
+    recipes = with_pinned_file(packages, recipe_files(tree_files), words=words).select("name", "words")
     circumstances = F.array(
         F.concat_ws("=", F.lit("host"), "host"),
         F.concat_ws("=", F.lit("command"), "command"),

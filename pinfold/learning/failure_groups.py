@@ -2,11 +2,12 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
+from pyspark.ml.feature import IDF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pinfold.functions import logs
+from pinfold.learning.models import token_encoder
 from pinfold.operators.builds import STEP, build_steps
 from pinfold.scale.checkpoints import materialize, measure
 from pinfold.scale.joins import lookup
@@ -28,20 +29,15 @@ def group_failures(results: DataFrame, max_groups: int = MAX_GROUPS) -> DataFram
     """
     failed = build_steps(results).where(F.col("failed") & F.isnotnull("log"))
     described = failed.select(
-        *STEP, "name", logs.needs_key(F.col("log")).alias("needs_key"), logs.terms(F.col("log")).alias("terms")
+        *STEP, "name", logs.needs_key(F.col("log")).alias("needs_key"), logs.terms(F.col("log")).alias("tokens")
     )
     failures = measure(described.distinct())
     columns = [*STEP, "name", "needs_key", "cluster_id", "look"]
-    single_group = failures.frame.withColumns({"cluster_id": F.lit(0), "look": F.lit(0)}).select(columns)
-    if failures.rows < 2:
-        return single_group
-    vocabulary = CountVectorizer(
-        inputCol="terms", outputCol="present", vocabSize=VOCABULARY_SIZE, minDF=max(MIN_TERM_SHARE * failures.rows, 2)
-    )
-    vectors = vocabulary.fit(failures.frame).transform(failures.frame).withColumn("look", F.xxhash64("present"))
+    encoder = token_encoder(failures.frame, VOCABULARY_SIZE, max(MIN_TERM_SHARE * failures.rows, 2))
+    vectors = encoder.transform(failures.frame).withColumn("look", F.xxhash64("present"))
     n_groups = vectors.select("look").distinct().limit(max_groups).count()
     if n_groups < 2:
-        return single_group
+        return vectors.withColumn("cluster_id", F.lit(0)).select(columns)
     stages = [
         IDF(inputCol="present", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),

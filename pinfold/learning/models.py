@@ -7,7 +7,7 @@ Examples have numeric features, a ``tokens`` array for everything categorical, a
 from collections.abc import Callable, Sequence
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,17 @@ TOLERANCE = 1e-3
 PRIOR_ROWS = 10.0
 
 
+def token_encoder(rows: DataFrame, size: int, min_rows: float) -> CountVectorizerModel:
+    """Turns ``tokens`` into a vector ``present`` over the commonest tokens of the given rows.
+
+    Ties are broken by the token, so the same rows give the same model however they are partitioned.
+    """
+    counts = rows.select(F.explode(F.array_distinct("tokens")).alias("token")).groupBy("token").count()
+    commonest = counts.where(F.col("count") >= min_rows).orderBy(F.desc("count"), "token").take(size)
+    vocabulary = [row.token for row in commonest] or [""]
+    return CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="present", binary=True)
+
+
 def _fit_and_score(
     examples: DataFrame, numeric: Sequence[str], family: str, base_rate: Callable[[int, float], float]
 ) -> DataFrame:
@@ -33,9 +44,8 @@ def _fit_and_score(
     n = measured.figures["n"]
     if not measured.figures["varies"]:
         return later.withColumn("score", F.lit(base_rate(n, measured.figures["sum"] or 0.0)))
-    vocabulary = CountVectorizer(vocabSize=VOCABULARY_SIZE, minDF=min(MIN_ROWS_PER_TOKEN, n), binary=True)
     stages = [
-        vocabulary.setInputCol("tokens").setOutputCol("present"),
+        token_encoder(training, VOCABULARY_SIZE, MIN_ROWS_PER_TOKEN),
         VectorAssembler(inputCols=[*numeric, "present"], outputCol="features"),
         GeneralizedLinearRegression(
             family=family, regParam=PRIOR_ROWS / n, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="score"

@@ -12,7 +12,7 @@ from pinfold.functions.times import utc_month
 from pinfold.operators.common import first_match, latest
 from pinfold.operators.updates import accepted
 from pinfold.scale.checkpoints import materialize
-from pinfold.scale.joins import lookup
+from pinfold.scale.joins import lookup, probe
 from pinfold.scale.ordering import as_of, highest, lowest, running
 
 STEP = ["run_id", "pos"]
@@ -105,7 +105,7 @@ def last_published(published: DataFrame) -> DataFrame:
 def index_updates(index: DataFrame, published: DataFrame) -> DataFrame:
     """The publications that outrank what the index holds, with the ``replaced_version``."""
     held = index.select("name", F.col("version").alias("replaced_version"), F.struct(*PUBLICATION_RANK).alias("held"))
-    contested = last_published(published).join(held, "name", "left")
+    contested = probe(last_published(published), held, "name")
     return contested.where(F.isnull("held") | (F.struct(*PUBLICATION_RANK) > F.col("held"))).drop("held")
 
 

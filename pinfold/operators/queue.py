@@ -16,7 +16,7 @@ from pinfold.operators.catalog import LOCK
 from pinfold.operators.common import first_match, latest
 from pinfold.operators.recipes import with_wanted_version
 from pinfold.operators.upstream import Comparison
-from pinfold.scale.checkpoints import materialize, measure
+from pinfold.scale.checkpoints import materialize, measure, stage
 from pinfold.scale.joins import for_each_host, lookup
 from pinfold.scale.ordering import as_of, highest, lowest, running
 
@@ -126,7 +126,7 @@ def index_history(requests: DataFrame, attempts: DataFrame, built: DataFrame) ->
         step = measure(rejudged, n_changed=F.count_if(F.col("runs") != F.col("ran")))
         if not step.figures["n_changed"]:
             return materialize(history)
-        splits = step.frame.drop("version", "ran").withColumnRenamed("runs", "ran")
+        splits = stage(step.frame.drop("version", "ran").withColumnRenamed("runs", "ran"))
 
 
 def _with_fleet_before(requests: DataFrame, history: DataFrame, installed: DataFrame, n_hosts: int) -> DataFrame:

@@ -5,7 +5,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from pinfold.operators import admission, builds, fetches, inventories, listings, recipes, registry, updates, upstream
-from pinfold.scale.checkpoints import materialize
 from pinfold.settings import Settings
 from pinfold.sources.store import Snapshot, Store
 from pinfold.sources.tables import read_table
@@ -82,14 +81,11 @@ class Estate:
         """The registry's newest answer for each name."""
         return registry.registry_lookup(self["registry_replies"])
 
-    @cached_property
-    def _resolution_tables(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        heads = materialize(self.heads)
-        return materialize(self.registry), heads, materialize(admission.head_recipes(heads, self["tree_files"]))
-
     def resolve(self, requests: DataFrame) -> DataFrame:
-        """Resolve the add requests among ``requests``. The lookup tables are computed only once."""
-        return admission.resolve(admission.normalize(requests), *self._resolution_tables, self.settings.registry_host)
+        """Resolve the add requests among ``requests``."""
+        recipes_at_heads = admission.head_recipes(self.heads, self["tree_files"])
+        normalized = admission.normalize(requests)
+        return admission.resolve(normalized, self.registry, self.heads, recipes_at_heads, self.settings.registry_host)
 
     @cached_property
     def comparison(self) -> upstream.Comparison:

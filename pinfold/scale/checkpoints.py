@@ -41,7 +41,11 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def stage(frame: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but through Parquet, so that the optimizer learns the true size."""
+    """Like :func:`materialize`, but through Parquet, so that the optimizer learns the true size.
+
+    A checkpoint keeps its plan's size estimate. A loop that joins a frame with itself squares that
+    number every time, until merely computing it stalls the job, so such a loop has to use this.
+    """
     path = scratch_path(frame.sparkSession, "stage")
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
@@ -56,14 +60,18 @@ class Measured:
     size_bytes: int
     figures: dict[str, Any]
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the frame is within the session's limit for broadcasts."""
+        return self.size_bytes <= _broadcast_limit(self.frame.sparkSession)
+
     @property
     def join_side(self) -> DataFrame:
-        """The frame, marked for broadcast only if it has proved to be within the session's limit.
+        """The frame, marked for broadcast only if it has proved small.
 
         Adaptive execution would come to the same decision, but only after shuffling the other side.
         """
-        is_small = self.size_bytes <= _broadcast_limit(self.frame.sparkSession)
-        return F.broadcast(self.frame) if is_small else self.frame
+        return F.broadcast(self.frame) if self.is_small else self.frame
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

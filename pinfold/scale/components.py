@@ -85,8 +85,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
             break
         labelled, rest = _split_by_colour(shortcuts.where("src != dst"))
         found.append(labelled)
-        # Size estimates multiply with every self-join, and only a written table resets them.
         remaining = stage(remaining.join(rest, ["src", "dst"], "left_semi"))
-    members = materialize(reduce(DataFrame.unionByName, found))
+    members = stage(reduce(DataFrame.unionByName, found))
     groups = members.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(members, groups.where("size > 1"), "label", "inner").drop("label")

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pinfold.scale.checkpoints import Measured, measure
+
 MAX_INLINE_HOSTS = 1_000
 TILE_ROWS = 512
 
@@ -25,6 +27,23 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     return routed.drop("_route")
 
 
+def probe(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
+    """A left or anti :func:`lookup` of what are usually few rows in a table that may be huge.
+
+    Spark cannot broadcast the left side of these joins, and would shuffle the whole table. If the
+    rows prove few, the table is only scanned for their keys.
+    """
+    measured = measure(rows)
+    if measured.is_small:
+        table = lookup(table, measured.join_side, keys, "left_semi")
+    return lookup(measured.frame, table, keys, how)
+
+
+def join_sides(left: Measured, right: Measured) -> tuple[DataFrame, DataFrame]:
+    """Both sides of an inner join, with the smaller one marked for broadcast if it is small enough."""
+    return (left.join_side, right.frame) if left.size_bytes < right.size_bytes else (left.frame, right.join_side)
+
+
 def across_all_tasks(frame: DataFrame, *keys: str) -> DataFrame:
     """Shuffle rows that are small but cause much work, which Spark would otherwise merge into few tasks."""
     return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pinfold.scale.checkpoints import measure
-from pinfold.scale.joins import lookup
+from pinfold.scale.joins import join_sides, lookup
 
 
 def _even_shares(masses: list[float], iterations: int) -> list[float]:
@@ -34,7 +34,7 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         return nodes.withColumn("score", F.lit(0.0))
     while len(layers) <= iterations and layers[-1].rows:
         moved = (
-            lookup(layers[-1].frame, flows.join_side, "node", "inner")
+            lookup(*join_sides(layers[-1], flows), "node", "inner")
             .groupBy(F.col("dst").alias("node"), F.expr("moves + 1 AS moves"))
             .agg(F.expr("sum(mass * fraction) AS mass"))
         )

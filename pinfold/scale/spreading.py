@@ -8,6 +8,7 @@ pass. Only a host too large for that goes through the join loop.
 import math
 import sys
 from enum import Enum
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pinfold.scale.checkpoints import materialize, measure
-from pinfold.scale.joins import lookup
+from pinfold.scale.joins import across_all_tasks, lookup, probe
 
 # Ship this module with its tasks, so that executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -62,26 +63,22 @@ def _spread_by_batches(links: DataFrame, rows: int, needs_all: bool) -> DataFram
         return _spread_in_batch(batch, needs_all)
 
     batched = links.withColumn("batch", F.pmod(F.xxhash64("host"), F.lit(batches)))
-    return batched.groupBy("batch").applyInPandas(finish, "host string, dst string")
+    return across_all_tasks(batched, "batch").groupBy("batch").applyInPandas(finish, "host string, dst string")
 
 
 def _spread_by_joins(links: DataFrame, needs_all: bool) -> DataFrame:
-    edges = materialize(links.where("src IS NOT NULL"))
-    is_seed = F.bool_or(F.isnull("src"))
-    missing = F.when(is_seed, 0).otherwise(F.count("*") if needs_all else F.lit(1))
-    nodes = links.groupBy("host", "dst").agg(missing.alias("missing"), is_seed.alias("is_new"))
-    while True:
-        state = measure(nodes, n_new=F.count_if("is_new"))
-        if not state.figures["n_new"]:
-            return state.frame.where("missing <= 0").select("host", "dst")
-        frontier = state.frame.where("is_new").selectExpr("host", "dst AS src")
-        hits = lookup(edges, frontier, ["host", "src"], "left_semi").selectExpr("host", "dst", "1 AS hits")
-        before, after = F.max("missing"), F.max("missing") - F.count("hits")
-        nodes = (
-            state.frame.unionByName(hits, allowMissingColumns=True)
-            .groupBy("host", "dst")
-            .agg(after.alias("missing"), ((before > 0) & (after <= 0)).alias("is_new"))
-        )
+    """Each pass drops the edges that it has used, so the work shrinks as the mark spreads."""
+    node = ["host", "dst"]
+    frontier = measure(links.where(F.isnull("src")).select(node).distinct())
+    unused, marked = links.where(F.isnotnull("src")), [frontier.frame]
+    while frontier.rows:
+        still_open = lookup(unused, frontier.join_side, node, "left_anti")
+        sources = frontier.join_side.toDF("host", "src")
+        hit = lookup(still_open, sources, ["host", "src"], "left_semi").select(node).distinct()
+        unused = materialize(lookup(still_open, sources, ["host", "src"], "left_anti"))
+        frontier = measure(probe(hit, unused.select(node), node, "left_anti") if needs_all else hit)
+        marked.append(frontier.frame)
+    return reduce(DataFrame.unionByName, marked)
 
 
 def spread(seeds: DataFrame, edges: DataFrame, needs: Needs) -> DataFrame:

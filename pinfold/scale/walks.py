@@ -3,20 +3,23 @@
 Every loop runs until nothing is left to do; none has a depth limit.
 """
 
-import itertools
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinfold.scale.checkpoints import Measured, materialize, measure
-from pinfold.scale.joins import lookup
+from pinfold.scale.joins import join_sides, lookup, probe
 
 # A stride is doubled only while that yields at most so many rows per edge, or so many in all.
 MAX_ROWS_PER_EDGE = 8
 ALWAYS_AFFORDABLE_ROWS = 200_000
 
+# Every step reads all earlier layers, so they are merged when there are more than this.
+MAX_LOOSE_LAYERS = 6
+
 Pick = Callable[[Column | str], Column]
 
 
@@ -36,10 +39,6 @@ def _stride(pairs: DataFrame, reach: int) -> Stride:
     return Stride(measure(pairs, longest=F.max("length")), reach)
 
 
-def _single_steps(edges: DataFrame) -> Stride:
-    return _stride(edges.select(F.col("src").alias("node"), "dst", F.lit(1).alias("length")), 1)
-
-
 def _rows_when_doubled(stride: Stride) -> float:
     """The exact size of the next doubling before duplicates are merged, from degrees alone."""
     arrives = F.struct(F.col("dst").alias("via"), (F.col("length") == stride.reach).alias("inward"))
@@ -58,7 +57,7 @@ def growing_strides(edges: DataFrame, pick: Pick = F.min) -> Iterator[Stride]:
     Long thin chains then take a logarithmic number of jobs, while a graph with hubs, whose closure
     could be quadratic, stays at a short stride.
     """
-    stride = _single_steps(edges)
+    stride = _stride(edges.selectExpr("src AS node", "dst", "1 AS length"), 1)
     budget = max(MAX_ROWS_PER_EDGE * stride.pairs.rows, ALWAYS_AFFORDABLE_ROWS)
     yield stride
     while not stride.is_closure and _rows_when_doubled(stride) <= budget:
@@ -71,35 +70,27 @@ def growing_strides(edges: DataFrame, pick: Pick = F.min) -> Iterator[Stride]:
         yield stride
 
 
-def _walk(
-    starts: DataFrame, strides: Iterator[Stride], per: Sequence[str], pick: Pick, barriers: DataFrame | None = None
-) -> DataFrame:
+def _walk(starts: DataFrame, edges: DataFrame, per: Sequence[str], pick: Pick) -> DataFrame:
     key = [*per, "node"]
     carried = [column for column in starts.columns if column not in key]
-    state = materialize(starts.withColumn("depth", F.lit(0)))
-    stride, horizon = None, 0
-    while True:
+    strides = growing_strides(edges, pick)
+    state, stride, horizon = measure(starts.withColumn("depth", F.lit(0)), deepest=F.max("depth")), None, 0
+    while state.figures["deepest"] == horizon:
         stride = next(strides, stride)
-        frontier = state.where(F.col("depth") == horizon)
-        stepped = lookup(frontier, stride.pairs.join_side, "node", "inner").selectExpr(
+        reached, pairs = join_sides(state, stride.pairs)
+        stepped = lookup(reached.where(F.col("depth") == horizon), pairs, "node", "inner").selectExpr(
             *per, "dst AS node", *carried, "depth + length AS depth"
         )
-        if barriers is not None:
-            stepped = lookup(stepped, barriers, key, "left_anti")
-        known = state.unionByName(stepped).groupBy(*key)
+        known = state.frame.unionByName(stepped).groupBy(*key)
         if carried:
             best = known.agg(pick(F.struct("depth", *carried)).alias("best")).select(*key, "best.*")
         else:
             best = known.agg(pick("depth").alias("depth"))
-        reached = measure(best, deepest=F.max("depth"))
-        state, horizon = reached.frame, horizon + stride.reach
-        if reached.figures["deepest"] != horizon:
-            return state
+        state, horizon = measure(best, deepest=F.max("depth")), horizon + stride.reach
+    return state.frame
 
 
-def shortest_walks(
-    starts: DataFrame, edges: DataFrame, per: Sequence[str] = (), barriers: DataFrame | None = None
-) -> DataFrame:
+def shortest_walks(starts: DataFrame, edges: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Every ``node`` reachable from the starts, with the fewest edges as ``depth`` (0 for a start).
 
     Args:
@@ -107,15 +98,33 @@ def shortest_walks(
             equally short walks its smallest value wins.
         edges: The graph.
         per: Columns of ``starts`` that tell independent searches apart.
-        barriers: ``per`` columns and ``node``: where a search may not step.
     """
-    if barriers is None:
-        return _walk(starts, growing_strides(edges), per, F.min)
-    # A longer stride could jump over a barrier.
-    return _walk(starts, itertools.repeat(_single_steps(edges)), per, F.min, measure(barriers).join_side)
+    return _walk(starts, edges, per, F.min)
 
 
 def longest_walks(edges: DataFrame) -> DataFrame:
     """Each ``node`` of an acyclic graph, with the most edges on any walk that ends there as ``depth``."""
-    starts = edges.select(F.col("src").alias("node")).distinct()
-    return _walk(starts, growing_strides(edges, F.max), (), F.max)
+    return _walk(edges.select(F.col("src").alias("node")).distinct(), edges, (), F.max)
+
+
+def fenced_walks(starts: DataFrame, edges: DataFrame, barriers: DataFrame, per: Sequence[str]) -> DataFrame:
+    """What each search reaches beyond its starts without stepping on one of its barriers, at what ``depth``.
+
+    Both ``starts`` and ``barriers`` have the ``per`` columns and ``node``. A stride could jump over
+    a barrier, so this goes edge by edge; once the frontier is small, a step shuffles nothing large.
+    """
+    key = [*per, "node"]
+    links = measure(edges.selectExpr("src AS node", "dst"))
+    frontier = measure(starts.select(*key, F.lit(0).alias("depth")))
+    closed = measure(barriers.select(key).union(frontier.frame.select(key)))
+    found = [frontier.frame.limit(0)]
+    while frontier.rows:
+        stepped = lookup(*join_sides(frontier, links), "node", "inner")
+        candidates = stepped.selectExpr(*per, "dst AS node", "depth + 1 AS depth").distinct()
+        visited = reduce(DataFrame.union, (layer.select(key) for layer in found), closed.frame)
+        exclude = lookup if closed.is_small else probe
+        frontier = measure(exclude(candidates, visited, key, "left_anti"))
+        found.append(frontier.frame)
+        if len(found) > MAX_LOOSE_LAYERS:
+            found = [materialize(reduce(DataFrame.unionByName, found).hint("rebalance"))]
+    return reduce(DataFrame.unionByName, found)

@@ -9,6 +9,7 @@ from pinfold.operators import admission, journal
 from pinfold.operators.catalog import LOCK
 from pinfold.plans.estate import Estate
 from pinfold.scale.checkpoints import materialize
+from pinfold.scale.joins import probe
 from pinfold.sources.feeds import replay
 from pinfold.sources.store import Append, Changes, Snapshot, Store, Upsert
 from pinfold.streaming.sink import drain, into_store
@@ -36,18 +37,20 @@ def follow_add_requests(requests: DataFrame, store: Store, estate: Estate) -> Da
     Requests that fail to resolve go to ``unresolved_requests``. The catalog, the registry and the
     heads are those of ``estate``, read once.
     """
+    registry, heads = materialize(estate.registry), materialize(estate.heads)
+    recipes = materialize(admission.head_recipes(heads, estate["tree_files"]))
 
     def merge(batch: DataFrame, state: Snapshot) -> Changes:
-        resolved = materialize(estate.resolve(batch))
+        resolved = materialize(admission.resolve(batch, registry, heads, recipes, estate.settings.registry_host))
         contenders = admission.additions(resolved, estate.packages).select("name", "seq", *LOCK)
         held = state.read("admissions", like=ADMISSIONS).selectExpr("name", "seq AS held_seq")
-        winners = contenders.join(held, "name", "left").where(F.isnull("held_seq") | (F.col("seq") < F.col("held_seq")))
+        winners = probe(contenders, held, "name").where(F.isnull("held_seq") | (F.col("seq") < F.col("held_seq")))
         return {
             "admissions": Upsert(winners.drop("held_seq"), ["name"]),
             "unresolved_requests": Append(resolved.where(F.isnotnull("error")).select("seq", "argument", "error")),
         }
 
-    return into_store(requests.where(F.col("kind") == "add"), store, "admissions", merge)
+    return into_store(admission.normalize(requests), store, "admissions", merge)
 
 
 def replicate_catalog(spark: SparkSession, folder: str) -> DataFrame:

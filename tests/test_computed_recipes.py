@@ -1,5 +1,7 @@
 """Following a recipe's shell variables without running it."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,15 +61,14 @@ UNKNOWABLE = [
 ]
 
 
+def words_of(script):
+    return shell.elements(shell.final_variables(script, ["x"]), F.lit("x"))
+
+
 @pytest.fixture(scope="module")
 def words_of_x(spark):
     scripts = [*KNOWN, *UNKNOWABLE]
-    return dict(
-        zip(
-            scripts,
-            evaluate(spark, lambda text: shell.elements(shell.final_variables(text, ["x"]), F.lit("x")), scripts),
-        )
-    )
+    return dict(zip(scripts, evaluate(spark, words_of, scripts)))
 
 
 @pytest.mark.parametrize("script", KNOWN)
@@ -110,3 +111,13 @@ def test_resolved_versions_are_the_ones_that_builders_observed(spark, sample_fol
         claims = [row for row in resolved if row["resolution"] == resolution]
         assert len(claims) >= 10
         assert all(row["version"] == observed[row["name"]] for row in claims)
+
+
+def test_no_text_however_long_or_broken_fails_the_job(spark):
+    # The scripts are deliberately corrupted for the test.
+    draw = random.Random(3)
+    pieces = [*"x=$'\"`\\(){}[]#;&|*?/%, \n", "x=", "x+=(", "${x", "${x//", "if ", "then ", "fi", "[ -n ", "[0]", "é"]
+    scripts = ["".join(draw.choices(pieces, k=draw.randint(1, 30))) for _ in range(1_500)]
+    long_script = "a=(" + "'word' " * 20_000 + ')\nb="' + "\\$" * 20_000 + '"\nx=${a[19999]}'
+    results = evaluate(spark, words_of, [*scripts, long_script])
+    assert results[-1] == ["word"]

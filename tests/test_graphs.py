@@ -51,18 +51,20 @@ def test_shortest_walks_pick_the_nearest_and_then_the_smallest_start(spark, eith
     )
 
 
-def test_searches_stop_at_their_own_barriers(spark):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "250", "-1"])
+def test_searches_stop_at_their_own_barriers(spark, broadcast_limit):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     edges = chain("c", 6) + [("c0", "x"), ("x", "c4"), ("c6", "c0")]
     barred = {"a": ["c2"], "b": ["x"], "c": ["c1", "x"]}
-    result = walks.shortest_walks(
-        frame(spark, "host string, node string", [(host, "c0") for host in barred]),
-        frame(spark, EDGES, edges),
+    result = walks.fenced_walks(
+        frame(session, "host string, node string", [(host, "c0") for host in barred]),
+        frame(session, EDGES, edges),
+        frame(session, "host string, node string", [(host, node) for host in barred for node in barred[host]]),
         per=["host"],
-        barriers=frame(spark, "host string, node string", [(host, node) for host in barred for node in barred[host]]),
-    )
-    assert bag(result) == bag(
-        [(host, *item) for host in barred for item in distances(edges, ["c0"], barred[host]).items()]
     )
+    reached = [(host, *item) for host in barred for item in distances(edges, ["c0"], barred[host]).items()]
+    assert bag(result) == bag([(host, node, depth) for host, node, depth in reached if depth])
 
 
 def test_a_deep_chain_is_followed_to_its_end(spark):

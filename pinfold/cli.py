@@ -71,7 +71,7 @@ def _add(run: Run, args: Arguments) -> Snapshot:
     if args.queued and args.locators:
         raise UsageError("give either locators or --queued")
     locators = run.estate()["requests"] if args.queued else args.locators
-    return add.add(run, locators, args.approve or None, args.install)
+    return add.add(run, locators, args.approve or None, args.install, args.rev)
 
 
 def _build(run: Run, args: Arguments) -> Snapshot:
@@ -184,6 +184,7 @@ def make_parser() -> argparse.ArgumentParser:
     adding = command("add", "admit packages to the catalog", _on_store(_add), "--queued", "--install", *on_store)
     adding.add_argument("locators", nargs="*", metavar="SOURCE[#FOLDER][!NAME]")
     adding.add_argument("--approve", action="store_true", help="the recipes have been read and are accepted")
+    adding.add_argument("--rev", help="the revision that was read; a head that has moved on stays pending")
     command("update", "move the pins whose changes were approved", _on_selection(update.update), *on_packages)
     building = command(
         "build", "plan, collect and publish builds", _on_store(_build), "--queued", "--force", "--install", *on_packages
@@ -199,7 +200,7 @@ def make_parser() -> argparse.ArgumentParser:
     point.add_argument("--seq", dest="point", type=int, metavar="SEQ", help="the lock after this entry of the feed")
     for name, purpose, action in (
         ("publish", "publish new build results to the index", publish.publish),
-        ("refresh", "reload the fleet's state from the newest dumps", install.refresh_fleet),
+        ("refresh", "take new dumps into the fleet's stored state", install.refresh_fleet),
         ("merge", "merge newly arrived changes into the catalog", merge.merge),
         ("sync", "make the catalog what the whole change feed says", restore.sync),
         ("queue", "apply all queued requests in order", queue.work_queue),

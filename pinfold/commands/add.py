@@ -27,8 +27,10 @@ def add_requests(spark: SparkSession, locators: Sequence[str], approved: bool |
     return spark.createDataFrame(rows, INPUTS["requests"])
 
 
-def _admit(estate: Estate, requests: DataFrame) -> Changes:
+def _admit(estate: Estate, requests: DataFrame, revision: str | None) -> Changes:
     resolved = materialize(estate.resolve(requests))
+    if revision:
+        resolved = resolved.withColumn("approved", F.when(F.col("rev") == revision, F.col("approved")))
     judged = materialize(admission.admit(resolved, estate.packages).withColumnRenamed("rev", "pinned_rev"))
     status = F.col("status")
     added = judged.where(status == "added").select("seq", "call_id", "requested_at", *catalog.ENTRY)
@@ -43,7 +45,13 @@ def _admit(estate: Estate, requests: DataFrame) -> Changes:
     }
 
 
-def add(run: Run, locators: Sequence[str] | DataFrame, approved: bool | None = None, install: bool = False) -> Snapshot:
+def add(
+    run: Run,
+    locators: Sequence[str] | DataFrame,
+    approved: bool | None = None,
+    install: bool = False,
+    revision: str | None = None,
+) -> Snapshot:
     """Add packages; with ``install``, also build them and roll out each call of which all have built.
 
     Args:
@@ -52,9 +60,10 @@ def add(run: Run, locators: Sequence[str] | DataFrame, approved: bool | None = N
         approved: The answer for a list of locators. Without one, their recipes are written to
             ``pending_requests`` to be read first.
         install: Go on to build and install. The packages stay in the catalog even if that fails.
+        revision: The revision that was read. If the head has moved on since, the answer lapses.
     """
     requests = locators if isinstance(locators, DataFrame) else add_requests(run.store.spark, locators, approved)
-    admitted = run.phase("add", lambda estate: _admit(estate, requests))
+    admitted = run.phase("add", lambda estate: _admit(estate, requests, revision))
     if not install:
         return admitted
     targets = admitted.read("added").selectExpr("seq", "call_id", "name", "false AS forced", "requested_at")

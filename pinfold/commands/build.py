@@ -37,7 +37,7 @@ def _gated_plan(estate: Estate, outcomes: DataFrame) -> DataFrame:
         F.bool_or("may_install").alias("is_cleared"), F.bool_or(F.col("may_install") & F.col("forced")).alias("forced")
     )
     return installs.plan_installs(
-        targets, estate.built, estate["fleet_hosts"], estate.installed, F.col("forced"), blocked=~F.col("is_cleared")
+        targets, estate.built, estate["fleet_hosts"], estate.fleet, F.col("forced"), blocked=~F.col("is_cleared")
     )
 
 

@@ -9,28 +9,33 @@ from pinfold.commands.init import rehearsal
 from pinfold.commands.run import Run, Selection
 from pinfold.operators import installs, inventories
 from pinfold.operators.catalog import queued_targets
+from pinfold.operators.common import latest
 from pinfold.plans.estate import Estate
-from pinfold.scale.checkpoints import materialize
+from pinfold.scale.checkpoints import materialize, measure
 from pinfold.sources.outputs import by_host
 from pinfold.sources.store import Changes, Replace, Snapshot, Upsert
 
 
-def refresh_fleet(run: Run) -> Snapshot:
-    """Reload the stored ``fleet`` from the machines' newest dumps."""
+def _refreshing(estate: Estate) -> Changes:
+    """A dump that has grown counts as news too, because dumps may arrive in pieces."""
+    lines = estate["inventory_lines"]
+    sizes = lines.groupBy(*inventories.DUMP).agg(F.count("*").alias("n_lines"))
+    newest = latest(sizes, ["host"], ["captured_at"], ["n_lines"])
+    news = measure(newest.join(estate.state.read("fleet_dumps", like=newest), newest.columns, "left_anti"))
+    return {
+        "fleet": Upsert(inventories.contents_of(news, lines).drop("captured_at"), ["host"], deleted=news.frame),
+        "fleet_dumps": Upsert(news.frame, ["host"]),
+    }
 
-    def reload(estate: Estate) -> Changes:
-        return {"fleet": Replace(inventories.installed_now(estate["inventory_lines"]).drop("captured_at"))}
 
-    return run.phase("refresh", reload)
+def refresh_fleet(run: Run) -> Snapshot:
+    """Replace the stored ``fleet`` rows of each machine that has sent a new dump, and keep the others."""
+    return run.phase("refresh", _refreshing)
 
 
 def roll_out(run: Run, make_plan: Callable[[Estate], DataFrame]) -> Snapshot:
-    """Commit an ``install_plan``, its ``install_list`` by host, and the ``fleet`` that results.
-
-    A store that has no fleet yet gets it from the dumps first.
-    """
-    if "fleet" not in run.store.latest().tables:
-        refresh_fleet(run)
+    """Commit an ``install_plan``, its ``install_list`` by host, and the ``fleet`` that results."""
+    refresh_fleet(run)
 
     def record(estate: Estate) -> Changes:
         plan = materialize(make_plan(estate))
@@ -50,7 +55,7 @@ def install(run: Run, selection: Selection) -> Snapshot:
 
     def plan(estate: Estate) -> DataFrame:
         targets = installs.distinct_targets(selection.targets(estate))
-        return installs.plan_installs(targets, estate.built, estate["fleet_hosts"], estate.installed, F.col("forced"))
+        return installs.plan_installs(targets, estate.built, estate["fleet_hosts"], estate.fleet, F.col("forced"))
 
     return roll_out(run, plan)
 

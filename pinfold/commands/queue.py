@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pinfold.commands.init import rehearsal
+from pinfold.commands.install import refresh_fleet
 from pinfold.commands.run import Run, journaled
 from pinfold.operators import queue
 from pinfold.operators.catalog import snapshot_changes
@@ -23,7 +24,7 @@ def _replaying(estate: Estate) -> Changes:
         estate.built,
         estate["run_results"],
         estate["fleet_hosts"],
-        estate.installed,
+        estate.fleet,
     )
     catalog, index = materialize(replay.catalog), materialize(replay.index)
     gone = estate.built.join(index, "name", "left_anti").select("name")
@@ -39,6 +40,7 @@ def _replaying(estate: Estate) -> Changes:
 
 def work_queue(run: Run) -> Snapshot:
     """Apply, in order, every request that has no row in ``queue_outcomes`` yet, as one commit."""
+    refresh_fleet(run)
     return run.phase("queue", _replaying)
 
 

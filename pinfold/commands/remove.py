@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinfold.commands.init import rehearsal
+from pinfold.commands.install import refresh_fleet
 from pinfold.commands.run import Run, Selection, journaled
 from pinfold.operators import removal
 from pinfold.operators.catalog import drop_names, queued_targets
@@ -24,21 +25,19 @@ def _dropping(estate: Estate, names: DataFrame) -> Changes:
 
 
 def _removing(estate: Estate, names: DataFrame) -> Changes:
-    installed = materialize(estate.installed)
+    installed = estate.fleet
     purged = materialize(removal.files_to_purge(names, estate.built, estate["recipe_probes"], estate["artifacts"]))
     file_counts = purged.groupBy("name").agg(F.count("*").alias("n_files"))
     removals = removal.plan_removals(names, estate.packages, estate.built, installed)
     uninstalled = materialize(removal.removal_impact(names, installed, estate.requirements))
-    changes = {
+    return {
         **_dropping(estate, names),
         "removals": Replace(removals.join(file_counts, "name", "left").fillna({"n_files": 0})),
         "purge_list": Replace(purged),
         # Any machine may be on this list, which is too many for a folder each.
         "uninstall_list": Replace(Layout(uninstalled, order=("host", "name"))),
+        "fleet": Upsert(installed.limit(0), ["host", "name"], deleted=uninstalled),
     }
-    if "fleet" in estate.state.tables:
-        changes["fleet"] = Upsert(installed.limit(0), ["host", "name"], deleted=uninstalled)
-    return changes
 
 
 def drop(run: Run, selection: Selection) -> Snapshot:
@@ -48,6 +47,7 @@ def drop(run: Run, selection: Selection) -> Snapshot:
 
 def remove(run: Run, selection: Selection) -> Snapshot:
     """:func:`drop`, together with the ``purge_list`` of files and the cascading ``uninstall_list``."""
+    refresh_fleet(run)
     return run.phase("remove", lambda estate: _removing(estate, selection.distinct_names(estate)))
 
 

@@ -35,7 +35,7 @@ def _collect(estate: Estate, update_plan: DataFrame) -> Changes:
 
 
 def upgrade(run: Run, selection: Selection) -> Snapshot:
-    """Upgrade the selected packages in three commits: pins, then builds, then installs.
+    """Upgrade the selected packages in separate commits: pins, then builds, then installs.
 
     Unlike a build, a failure holds back only its own package; ``failed_upgrades`` lists those in
     build order.
@@ -46,7 +46,7 @@ def upgrade(run: Run, selection: Selection) -> Snapshot:
     def forced_plan(estate: Estate) -> DataFrame:
         decided = built.read("upgrade_plan").select("name", "update_kind", "action")
         targets = installs.with_built_version(decided, estate.built)
-        return installs.on_every_host(targets, estate["fleet_hosts"], estate.installed)
+        return installs.on_every_host(targets, estate["fleet_hosts"], estate.fleet)
 
     return roll_out(run, forced_plan)
 

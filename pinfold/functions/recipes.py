@@ -62,3 +62,9 @@ def download_hosts(text: Column) -> Column:
     """The distinct hosts of the URLs outside comments, in lower case."""
     hosts = matches(without_comments(text), r"://([A-Za-z0-9.-]+)", 1)
     return F.array_distinct(F.transform(hosts, lambda host: F.lower(host)))
+
+
+def signing_keys(text: Column) -> Column:
+    """The ids of the keys that a recipe trusts to sign its sources. A fingerprint ends in its key's id."""
+    declared = F.array_join(matches(without_comments(text), r"(?<!\w)validpgpkeys\+?=\(([^)]*)\)", 1), " ")
+    return F.array_distinct(matches(F.upper(declared), r"[0-9A-F]{16}(?![0-9A-F])"))

@@ -66,6 +66,7 @@ def _modified(value: Column, operator: Column, operand: Column) -> Column:
         return F.concat(F.lit(rf"(?s){before}\Q"), with_stars, F.lit(rf"\E{after}"))
 
     sought, substitute = F.substring_index(operand, "/", 1), F.regexp_extract(operand, r"(?s)/(.*)", 1)
+    up_to_first = pattern(sought, r"\A(?<kept>.*?)", ".*", "")
     return (
         F.when(operand.rlike(r"""[$`'"\\\[&]"""), None)
         .when(operator == "", F.when(operand == "", value))
@@ -79,11 +80,7 @@ def _modified(value: Column, operator: Column, operand: Column) -> Column:
         .when(operator == "%%", F.regexp_replace(value, pattern(operand, r"\A(.*?)", ".*", r"\z"), "$1"))
         .when(sought.rlike(r"\A(?:[#%]|\**\z)"), None)
         .when(operator == "//", F.regexp_replace(value, pattern(sought, "", ".*", ""), substitute))
-        .otherwise(
-            F.regexp_replace(
-                value, pattern(sought, r"\A(?<kept>.*?)", ".*", ""), F.concat(F.lit("${kept}"), substitute)
-            )
-        )
+        .otherwise(F.regexp_replace(value, up_to_first, F.concat(F.lit("${kept}"), substitute)))
     )
 
 
@@ -242,12 +239,10 @@ def _relevant_statements(facts: Column) -> Column:
         is_chained = F.get(statements, place - 1).isin(*CONNECTIVES) | F.get(statements, place + 1).isin(*CONNECTIVES)
         return (target == "") | F.array_contains(facts["read"], target) | is_chained
 
-    return F.transform(
-        F.filter(statements, matters),
-        lambda statement: F.when(
-            F.array_contains(facts["functions"], _first_word(statement)), "eval"
-        ).otherwise(statement),
-    )
+    def with_calls_hidden(statement: Column) -> Column:
+        return F.when(F.array_contains(facts["functions"], _first_word(statement)), "eval").otherwise(statement)
+
+    return F.transform(F.filter(statements, matters), with_calls_hidden)
 
 
 def defines_function(text: Column, name: str) -> Column:

@@ -1,10 +1,13 @@
-"""Mining the builders' logs. Logs are reduced to what a job needs before anything is shuffled."""
+"""Mining the builders' logs, always whole."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pinfold.functions import logs
+from pinfold.functions.recipes import signing_keys
 from pinfold.operators.builds import STEP, build_steps
+from pinfold.operators.recipes import recipe_files
+from pinfold.operators.trees import with_pinned_file
 from pinfold.scale.checkpoints import measure
 from pinfold.scale.joins import lookup
 
@@ -43,13 +46,12 @@ def missing_signing_keys(results: DataFrame) -> DataFrame:
     )
 
 
-def failure_logs(results: DataFrame) -> DataFrame:
-    """The distinct failed build steps that have a log, with ``needs_key`` and their ``messages``."""
-    failures = build_steps(results).where(F.col("failed") & F.isnotnull("log"))
-    described = failures.select(
-        *STEP, "name", logs.needs_key(F.col("log")).alias("needs_key"), logs.messages(F.col("log")).alias("messages")
-    )
-    return described.dropDuplicates(STEP)
+def required_signing_keys(packages: DataFrame, tree_files: DataFrame, results: DataFrame) -> DataFrame:
+    """Each key that a pinned recipe trusts, by how many packages, and when a builder last lacked it."""
+    declared = with_pinned_file(packages, recipe_files(tree_files), keys=signing_keys(F.col("text")))
+    needed = declared.select(F.explode("keys").alias("key_id")).groupBy("key_id").agg(F.count("*").alias("n_packages"))
+    missed = missing_signing_keys(results).selectExpr("key_id", "last_seen AS last_missed_at")
+    return needed.join(missed, "key_id", "left")
 
 
 def frequent_messages(results: DataFrame, min_share: float = 0.005) -> DataFrame:
@@ -57,8 +59,8 @@ def frequent_messages(results: DataFrame, min_share: float = 0.005) -> DataFrame
 
     Counts combine inside each task, so the exact answer costs no more than a sketch would.
     """
-    occurrences = failure_logs(results).select(F.explode("messages").alias("message"))
-    counts = measure(
-        occurrences.groupBy("message").agg(F.count("*").alias("approx_count")), lines=F.sum("approx_count")
-    )
+    failures = build_steps(results).where(F.col("failed") & F.isnotnull("log")).select(*STEP, "log").distinct()
+    occurrences = failures.select(F.explode(logs.messages(F.col("log"))).alias("message"))
+    counted = occurrences.groupBy("message").agg(F.count("*").alias("approx_count"))
+    counts = measure(counted, lines=F.sum("approx_count"))
     return counts.frame.where(F.col("approx_count") / (counts.figures["lines"] or 1) >= min_share)

@@ -63,10 +63,8 @@ def shadowed(approved: DataFrame, outside_offers: DataFrame, installed: DataFram
     """Approved names (with ``built_version``) that another repository offers, and who runs its version."""
     offered = lookup(lookup(outside_offers, approved, "name", "inner"), _hosts_per_release(installed), RELEASE)
     on_other = F.when(F.col("version") == F.col("built_version"), 0).otherwise(F.zeroifnull("hosts"))
-    return offered.select(
-        "name", "repository", F.col("version").alias("other_version"), "built_version", on_other.alias(
-            "n_hosts_on_other"
-        )
+    return offered.withColumns({"other_version": F.col("version"), "n_hosts_on_other": on_other}).select(
+        "name", "repository", "other_version", "built_version", "n_hosts_on_other"
     )
 
 

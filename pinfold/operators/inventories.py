@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pinfold.functions.text import fields, once
 from pinfold.functions.times import utc_month
 from pinfold.operators.common import first_match
-from pinfold.scale.checkpoints import measure
+from pinfold.scale.checkpoints import Measured, measure
 from pinfold.scale.joins import lookup
 from pinfold.scale.ordering import highest, running
 
@@ -45,10 +45,14 @@ def merge_entries(entries: DataFrame) -> DataFrame:
     )
 
 
+def contents_of(dumps: Measured, lines: DataFrame) -> DataFrame:
+    """The packages in the given dumps, one per host. Other dumps are dropped before any line is parsed."""
+    return merge_entries(dump_entries(lookup(lines, dumps.join_side, DUMP, "left_semi")))
+
+
 def installed_now(lines: DataFrame) -> DataFrame:
-    """The packages in each host's newest dump. Older dumps are dropped before any line is parsed."""
-    newest = measure(newest_dumps(lines))
-    return merge_entries(dump_entries(lookup(lines, newest.join_side, DUMP, "left_semi")))
+    """The packages in each host's newest dump."""
+    return contents_of(measure(newest_dumps(lines)), lines)
 
 
 def with_host_counts(frame: DataFrame, installed: DataFrame) -> DataFrame:

@@ -62,10 +62,9 @@ def catalog_history(requests: DataFrame, comparison: Comparison, probes: DataFra
     start = materialize(comparison.file_counts().select("name", _at_beginning(), F.struct(*LOCK).alias("lock"), offer))
     answers = requests.where(_is("recipe") & F.col("approved")).selectExpr("name", "offered AS offer", "seq")
     first_answers = answers.groupBy("name", "offer").agg(F.min("seq").alias("seq"))
+    moved_lock = F.col("lock").withField("pinned_rev", F.col("offer"))
     moves = first_answers.join(start.drop("seq"), ["name", "offer"]).select(
-        "name", "seq", F.lit("recipe").alias("kind"), F.col("lock").withField(
-            "pinned_rev", F.col("offer")
-        ).alias("lock")
+        "name", "seq", F.lit("recipe").alias("kind"), moved_lock.alias("lock")
     )
     is_acceptable = _is("add") & F.col("approved") & F.isnull("error")
     others = requests.where(is_acceptable | _is("remove")).selectExpr("name", "seq", "kind", "proposal AS lock")
@@ -83,9 +82,8 @@ def catalog_history(requests: DataFrame, comparison: Comparison, probes: DataFra
 
 def attempted_builds(requests: DataFrame, results: DataFrame) -> DataFrame:
     """The build requests for approved packages, each with the builders' first ``step`` after it."""
-    wanted = requests.where(_is("build") & F.isnotnull("lock")).select(
-        "name", "seq", "forced", "wanted", "requested_at"
-    )
+    approved = requests.where(_is("build") & F.isnotnull("lock"))
+    wanted = approved.select("name", "seq", "forced", "wanted", "requested_at")
     steps = results.where(F.col("command") == "build")
     step = lowest(F.struct("started_at", *STEP, "exit_code", "files"))
     return materialize(as_of(wanted, steps, ["name"], ("started_at", ">=", "requested_at"), step=step))
@@ -152,16 +150,12 @@ def _outcome() -> Column:
     def answered(accepted: str, **refusals: Column) -> Column:
         return first_match(accepted, **refusals, declined=~answer, pending=answer.isNull())
 
+    offers_revision = F.col("offered") == F.col("offer")
     offers_version = F.col("is_vcs") & (F.col("offered") == F.col("wanted")) & ~F.equal_null("wanted", "version")
     return (
         F.when(_is("add") & F.isnull("name"), F.col("error"))
         .when(_is("add"), answered("added", duplicate=~is_unknown, recipe_missing=F.isnotnull("error")))
-        .when(
-            _is("recipe"),
-            answered(
-                "recipe_update", not_found=is_unknown, lapsed=~(F.col("offered") == F.col("offer")).eqNullSafe(True)
-            ),
-        )
+        .when(_is("recipe"), answered("recipe_update", not_found=is_unknown, lapsed=~offers_revision.eqNullSafe(True)))
         .when(_is("vcs"), answered("vcs_update", not_found=is_unknown, lapsed=~offers_version.eqNullSafe(True)))
         .when(
             _is("build"),
@@ -215,7 +209,7 @@ def replay(
         "name", "seq", F.when(_is("install"), F.col("version")).alias("rolled_out")
     )
     n_hosts = hosts.count()
-    installed = lookup(materialize(installed), hosts.selectExpr("host", "true AS in_fleet"), "host")
+    installed = lookup(installed, hosts.selectExpr("host", "true AS in_fleet"), "host")
     counted = _with_fleet_before(requests, rollouts, installed.where("in_fleet"), n_hosts)
     n_reached = (
         F.when(_is("remove"), F.col("n_holding"))

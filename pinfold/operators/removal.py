@@ -65,9 +65,9 @@ def removal_impact(names: DataFrame, installed: DataFrame, requirements: DataFra
     """Per host, every package that a cascading removal takes, with the ``reason``.
 
     A ``target`` is named. A ``dependent`` requires a target at some depth. An ``orphan`` was not
-    installed on purpose and loses the last package that requires it.
+    installed on purpose and loses the last package that requires it. ``installed`` is read three
+    times, so it should be stored or materialized.
     """
-    installed = materialize(installed.select("host", "name", "is_explicit"))
     edges = materialize(installed_edges(installed, requirements))
     targets = lookup(installed, names.select("name"), "name", "left_semi")
     towards_dependents = edges.selectExpr("host", "requirement AS src", "name AS dst")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pinfold.operators.catalog import ENTRY
 from pinfold.operators.common import first_match, latest
 from pinfold.operators.upstream import Comparison
+from pinfold.scale.joins import lookup
 
 ACCEPTED = ("recipe_update", "vcs_update")
 
@@ -84,3 +85,24 @@ def open_offers(update_plan: DataFrame, changes: DataFrame) -> DataFrame:
     offers = update_plan.select("name", F.inline("open_offers"))
     files = changes.select("name", F.lit("recipe").alias("kind"), "path", "change")
     return offers.join(files, ["name", "kind"], "left")
+
+
+def audit_pin_moves(journal: DataFrame, requests: DataFrame) -> DataFrame:
+    """For each update in the change feed, whether anyone approved exactly that revision, and when first.
+
+    The ``status`` is ``approved``, ``withdrawn`` if the last answer took an approval back,
+    ``declined`` if every answer was no, or ``unanswered``.
+    """
+    answers = (
+        requests.where((F.col("kind") == "recipe") & F.isnotnull("approved"))
+        .groupBy(F.col("argument").alias("name"), F.col("offered").alias("pinned_rev"))
+        .agg(
+            F.min(F.when(F.col("approved"), F.col("requested_at"))).alias("approved_at"),
+            F.max_by("approved", "seq").alias("last_answer"),
+        )
+    )
+    status = first_match(
+        "withdrawn", unanswered=F.isnull("last_answer"), approved=F.col("last_answer"), declined=F.isnull("approved_at")
+    )
+    moves = journal.where(F.col("op") == "update").select("seq", "name", "pinned_rev", "committed_at").distinct()
+    return lookup(moves, answers, ["name", "pinned_rev"]).select(*moves.columns, "approved_at", status.alias("status"))

@@ -28,6 +28,12 @@ def missing_signing_keys(spark: SparkSession, folder: str) -> DataFrame:
     return build_logs.missing_signing_keys(Estate(spark, folder)["run_results"])
 
 
+def required_signing_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The keys that the builders' keyring must hold for the pinned recipes; it need trust no others."""
+    estate = Estate(spark, folder)
+    return build_logs.required_signing_keys(estate.packages, estate["tree_files"], estate["run_results"])
+
+
 def frequent_failure_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The messages that make up at least 0.5% of the lines in the logs of failed builds."""
     return build_logs.frequent_messages(Estate(spark, folder)["run_results"])

@@ -16,8 +16,8 @@ class Estate:
     Args:
         spark: The session, whose configuration also holds the :class:`Settings`.
         folder: Where the input tables lie, each as ``NAME.parquet``.
-        state: A version of a store. Its catalog, index and fleet then take the place of the
-            ``packages`` table, the listing and the dumps. By default the configured store, if any.
+        state: A version of a store, by default the configured one, if any. Its catalog and index
+            then take the place of the ``packages`` table and the listing.
     """
 
     def __init__(self, spark: SparkSession, folder: str, state: Snapshot | None = None):
@@ -66,11 +66,14 @@ class Estate:
 
     @cached_property
     def installed(self) -> DataFrame:
-        """What each machine has now."""
-        if self.state and "fleet" in self.state.tables:
-            return self.state.read("fleet")
+        """What each machine reported last."""
         return inventories.installed_now(self["inventory_lines"])
 
+    @cached_property
+    def fleet(self) -> DataFrame:
+        """What the store expects each machine to have: its last report, plus the orders given since."""
+        return self.state.read("fleet")
+
     @cached_property
     def heads(self) -> DataFrame:
         """The current head of each source repository."""

@@ -10,11 +10,9 @@ from pinfold.sources.outputs import Layout, export
 
 def list_packages(estate: Estate, output: str | None = None) -> DataFrame:
     """Write the ``report``, a folder per host sorted by name, and the raw lines that were rejected."""
-    settings = estate.settings
+    known_hosts = estate.settings.registry_host, estate.settings.forge_host
     report = installs.inventory_report(
-        estate.packages, estate.built, estate[
-            "fleet_hosts"
-        ], estate.installed, settings.registry_host, settings.forge_host
+        estate.packages, estate.built, estate["fleet_hosts"], estate.installed, *known_hosts
     )
     return export(
         estate.spark,

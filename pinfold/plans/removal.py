@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pinfold.operators import removal
 from pinfold.operators.catalog import requested_names
 from pinfold.plans.estate import Estate
+from pinfold.scale.checkpoints import materialize
 from pinfold.sources.outputs import export
 
 
@@ -36,4 +37,5 @@ def removal_collateral(spark: SparkSession, folder: str) -> DataFrame:
 def removal_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Per machine, the targets, dependents and orphans that the removal would uninstall."""
     estate = Estate(spark, folder)
-    return removal.removal_impact(_names(estate), estate.installed, estate.requirements)
+    installed = materialize(estate.installed.select("host", "name", "is_explicit"))
+    return removal.removal_impact(_names(estate), installed, estate.requirements)

@@ -43,7 +43,8 @@ def review_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_patches(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """A minimal unified diff of each changed file. Writes ``patches``, sorted by package."""
-    patches = review.review_patches(Estate(spark, folder).comparison)
+    # Sorting samples its input first, which would otherwise compute every diff twice.
+    patches = materialize(review.review_patches(Estate(spark, folder).comparison))
     return export(spark, output, patches=Layout(patches, order=("name", "path")))
 
 
@@ -63,3 +64,9 @@ def pin_lag(spark: SparkSession, folder: str) -> DataFrame:
     """How many revisions and days each pin trails its source repository."""
     estate = Estate(spark, folder)
     return fetches.pin_lag(estate.packages, estate["head_fetches"])
+
+
+def pin_approvals(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pin move in the change feed with the answer behind it, to find any that bypassed approval."""
+    estate = Estate(spark, folder)
+    return updates.audit_pin_moves(estate["catalog_journal"], estate["requests"])

@@ -25,7 +25,7 @@ class Settings:
         snapshot_at: When the ``packages`` table was exported. Later feed rows are news to it.
         lock_at: The point that the version lock is rebuilt for unless a job is given another.
         train_until: Models learn from rows before this time and score the rest.
-        store: A store whose catalog, index and fleet the jobs read instead of the exported ones.
+        store: A store whose catalog and index the jobs read instead of the exported ones.
     """
 
     local_repository: str = "local"

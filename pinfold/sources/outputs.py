@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pinfold.scale.checkpoints import materialize, scratch_path
+from pinfold.scale.checkpoints import scratch_path
 from pinfold.sources.files import Files
 
 
@@ -31,8 +31,7 @@ class Layout:
         """Write the rows as Parquet; fails if the path exists."""
         rows, order, folders = self.rows, list(self.order), []
         if order:
-            # Range partitioning samples its input first, which would otherwise compute it twice.
-            rows = materialize(rows).repartitionByRange(*order)
+            rows = rows.repartitionByRange(*order)
         if self.folders_by:
             folders = [f"for_{self.folders_by}"]
             rows = rows.withColumn(folders[0], F.url_encode(self.folders_by))

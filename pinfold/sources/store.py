@@ -2,15 +2,14 @@
 
 A commit writes new Parquet folders under ``tables/`` and then publishes one small manifest under
 ``commits/`` that says which folders make up each table. Readers follow manifests only, so they never
-see a half-written table, and every earlier version stays readable. There is one writer at a time; a
-second one finds its manifest's number taken and fails.
+see a half-written table, and every earlier version stays readable. Of two writers, the later one fails
+if the earlier changed a table that it had read or is writing.
 """
 
 import json
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -74,12 +73,11 @@ Changes = Mapping[str, Change]
 
 @dataclass(frozen=True)
 class _Table:
-    """A manifest's entry: the folders of plain rows, then those of later upserts on ``key``."""
+    """A manifest's entry: the folders of plain rows, then those of later upserts, each with its key."""
 
     schema: dict
     folders: list[str] = field(default_factory=list)
-    upserts: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
+    upserts: dict[str, list[str]] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -91,26 +89,30 @@ class Snapshot:
     version: int
     tables: Mapping[str, _Table]
     marks: Mapping[str, int]
+    tables_read: set[str] = field(default_factory=set, compare=False)
 
     def locations(self, name: str) -> list[str]:
         """The folders that hold a table."""
         table = self.tables[name]
-        return [f"{self.root}/{folder}" for folder in table.folders + table.upserts]
+        return [f"{self.root}/{folder}" for folder in (*table.folders, *table.upserts)]
 
     def read(self, name: str, like: DataFrame | str | None = None) -> DataFrame:
         """A table's rows. One that was never written is an error, or empty with the schema of ``like``."""
+        self.tables_read.add(name)
         if name not in self.tables:
             if like is None:
                 raise StoreError(f"{self.root} has no table {name} at version {self.version}")
             return empty_table(self.spark, like if isinstance(like, str) else like.schema)
-        table, paths = self.tables[name], self.locations(name)
+        table = self.tables[name]
         schema = StructType.fromJson(table.schema)
-        if not paths:
+        if not table.folders:
             return empty_table(self.spark, schema)
-        rows = read_written(self.spark, schema, *paths[: len(table.folders)])
-        flagged = StructType([*schema, DELETED])
-        upserts = (read_written(self.spark, flagged, path) for path in paths[len(table.folders) :])
-        return reduce(lambda older, newer: _overlay(older, newer, table.key), upserts, rows)
+        rows = read_written(self.spark, schema, *(f"{self.root}/{folder}" for folder in table.folders))
+        for folder, key in table.upserts.items():
+            rows = _overlay(
+                rows, read_written(self.spark, StructType([*schema, DELETED]), f"{self.root}/{folder}"), key
+            )
+        return rows
 
 
 def _overlay(older: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -132,8 +134,8 @@ def _prepare(snapshot: Snapshot, name: str, change: Change, folder: str) -> tupl
             layout = Layout(snapshot.read(name).unionByName(change.rows))
         else:
             key, flagged = list(change.key), change.with_tombstones()
-            if old.key in ([], key) and len(old.upserts) < MAX_UPSERT_FOLDERS:
-                return Layout(flagged), _Table(old.schema, old.folders, [*old.upserts, folder], key)
+            if len(old.upserts) < MAX_UPSERT_FOLDERS:
+                return Layout(flagged), _Table(old.schema, old.folders, {**old.upserts, folder: key})
             layout = Layout(_overlay(snapshot.read(name), flagged, key))
     return layout, _Table(layout.rows.schema.jsonValue(), [folder])
 
@@ -155,7 +157,8 @@ class Store:
         if files.exists(_manifest_path(root, 0)):
             raise StoreError(f"{root} already holds a store")
         tables = {name: _Table(schema.jsonValue()) for name, schema in STORED.items()}
-        _commit(files, Snapshot(spark, root, -1, tables, {}), changes or {}, {})
+        empty = Snapshot(spark, root, -1, tables, {})
+        _publish(files, empty, _write(empty, changes or {}), {})
         return cls(spark, root)
 
     def check_writable(self) -> None:
@@ -188,23 +191,32 @@ class Store:
         self, base: Snapshot, changes: Changes, marks: Mapping[str, int] | None = None
     ) -> Snapshot:
         """Apply changes that were worked out from ``base``, and record ``marks`` with them."""
-        return _commit(self._files, base, changes, marks or {})
+        written, marks, parent = _write(base, changes), marks or {}, base
+        while True:
+            try:
+                return _publish(self._files, parent, written, marks)
+            except FileExistsError as error:
+                parent, used = self.latest(), base.tables_read | written.keys()
+                if clashes := sorted(name for name in used if parent.tables.get(name) != base.tables.get(name)):
+                    raise StoreError(f"another writer changed {', '.join(clashes)} meanwhile; run again") from error
 
 
 def _manifest_path(root: str, version: int) -> str:
     return f"{root}/commits/{version:08d}.json"
 
 
-def _commit(files: Files, base: Snapshot, changes: Changes, marks: Mapping[str, int]) -> Snapshot:
-    version, layouts, tables = base.version + 1, {}, dict(base.tables)
+def _write(base: Snapshot, changes: Changes) -> dict[str, _Table]:
+    """Write the changes to new folders, which stay invisible until a manifest names them."""
+    layouts, written = {}, {}
     for name, change in changes.items():
-        folder = f"tables/{name}/{version:08d}-{uuid.uuid4().hex[:12]}"
-        layouts[f"{base.root}/{folder}"], tables[name] = _prepare(base, name, change, folder)
+        folder = f"tables/{name}/{uuid.uuid4().hex}"
+        layouts[f"{base.root}/{folder}"], written[name] = _prepare(base, name, change, folder)
     write_together(base.spark, layouts)
-    snapshot = Snapshot(base.spark, base.root, version, tables, {**base.marks, **marks})
-    manifest = {"tables": {name: asdict(table) for name, table in tables.items()}, "marks": snapshot.marks}
-    try:
-        files.publish_text(_manifest_path(base.root, version), json.dumps(manifest))
-    except FileExistsError as error:
-        raise StoreError(f"another writer committed version {version} of {base.root} first") from error
-    return snapshot
+    return written
+
+
+def _publish(files: Files, parent: Snapshot, written: Mapping[str, _Table], marks: Mapping[str, int]) -> Snapshot:
+    tables, marks = {**parent.tables, **written}, {**parent.marks, **marks}
+    manifest = {"tables": {name: asdict(table) for name, table in tables.items()}, "marks": marks}
+    files.publish_text(_manifest_path(parent.root, parent.version + 1), json.dumps(manifest))
+    return Snapshot(parent.spark, parent.root, parent.version + 1, tables, marks)

@@ -44,9 +44,11 @@ def follow_build_health(
             F.sum(F.zeroifnull("duration_ms")).alias("build_ms"),
         )
     )
-    return into_store(
-        windows, store, "build_health", lambda changed, _: {"build_health": Upsert(changed, ["window_start"])}
-    )
+
+    def merge(changed: DataFrame, _: Snapshot) -> Changes:
+        return {"build_health": Upsert(changed, ["window_start"])}
+
+    return into_store(windows, store, "build_health", merge)
 
 
 def _merge_matches(events: DataFrame, state: Snapshot) -> Changes:

@@ -38,9 +38,8 @@ def follow_upstream(fetches: DataFrame, store: Store, estate: Estate) -> DataStr
         # A join runs in the session of its left side, and the batch's own has adaptive execution off.
         targets = lookup(estate.packages, comparable, "git_url", "inner")
         changed = Comparison.of(targets, estate["tree_files"], digests).file_counts().where(F.col("n_files") > 0)
-        return {
-            "upstream_alerts": Upsert(changed.select("name", "head_rev", "n_files", "first_seen"), ["name", "head_rev"])
-        }
+        alerts = changed.select("name", "head_rev", "n_files", "first_seen")
+        return {"upstream_alerts": Upsert(alerts, ["name", "head_rev"])}
 
     return into_store(sightings, store, "upstream_alerts", merge)
 

@@ -19,10 +19,8 @@ INSTALLED = "host string, name string, version string, is_explicit boolean, capt
 def _merge_dumps(lines: DataFrame, state: Snapshot) -> Changes:
     """Rewrite the inventory of the hosts whose newest dump is in this batch, and of no others."""
     held = state.read("newest_dumps", like=NEWEST_DUMPS).withColumnRenamed("captured_at", "held_at")
-    contenders = inventories.newest_dumps(lines).join(held, "host", "left")
-    current = measure(
-        contenders.where(F.isnull("held_at") | (F.col("captured_at") >= F.col("held_at"))).drop("held_at")
-    )
+    is_current = F.isnull("held_at") | (F.col("captured_at") >= F.col("held_at"))
+    current = measure(inventories.newest_dumps(lines).join(held, "host", "left").where(is_current).drop("held_at"))
     stored = state.read("installed", like=INSTALLED)
     entries = stored.unionByName(inventories.dump_entries(lines).select(*stored.columns))
     merged = inventories.merge_entries(lookup(entries, current.join_side, inventories.DUMP, "left_semi"))

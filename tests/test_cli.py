@@ -24,6 +24,7 @@ def where(call, inputs, tmp_path):
         packages=[(name, f"https://registry.test/{name}.git", "PKGBUILD", "r1") for name in ("ant", "bee")],
         repo_lines=[(1, "local ant 1-1")],
         fleet_hosts=[("one",)],
+        inventory_lines=[("one", june(), "ant 0-1", True, june())],
         requests=[(1, 1, "install", "ant", None, None, None, june())],
     )
     options = "--store", tmp_path / "store", "--input", folder
@@ -36,7 +37,8 @@ def test_commands_build_on_each_other(call, where, tmp_path):
     assert status == 0 and "install_list" in printed and "catalog" not in printed
     assert call("drop", "bee", *where)[0] == 0
     assert call("list", *where, "--output", tmp_path / "listed")[0] == 0
-    assert bag(pq.read_table(tmp_path / "listed/report/for_host=one")) == bag([("one", "ant", "AUR", "1-1", "1-1")])
+    assert bag(pq.read_table(tmp_path / "listed/report/for_host=one")) == bag([("one", "ant", "AUR", "1-1", "0-1")])
+    assert "1-1" in call("show", "fleet", *where[:2])[1]
     assert "bee" not in call("show", "catalog", *where[:2])[1]
     assert "bee" in call("show", "catalog", "--at-version", 0, *where[:2])[1]
 

@@ -116,17 +116,22 @@ def test_a_second_setup_changes_nothing(spark, tmp_path):
     assert sorted(tmp_path.rglob("*")) == files
 
 
-def test_adding_waits_for_an_answer_and_then_happens_once(start, later):
+@pytest.mark.parametrize("answer", [{}, {"approved": True, "revision": "r1"}], ids=["none", "lapsed"])
+def test_adding_waits_for_an_answer(start, answer):
     run = start()
     with pytest.raises(UsageError):
         add(run, [])
     locators = [f"{URL}#owl", f"{URL}#ant", "nobody"]
-    unanswered = add(run, locators)
+    unanswered = add(run, locators, **answer)
     assert bag(unanswered.read("pending_requests"), "recipe_text") == bag([("pkgname=owl\npkgver=2\npkgrel=1\n",)])
     assert bag(unanswered.read("refused_requests"), "argument", "reason") == bag(
         [(f"{URL}#ant", "duplicate"), ("nobody", "registry_error")]
     )
     assert not changes_since_init(unanswered)
+
+
+def test_adding_again_adds_nothing(start, later):
+    run, locators = start(), [f"{URL}#owl", f"{URL}#owl!OWL"]
     for _ in range(2):
         assert changes_since_init(add(later(run), locators, approved=True)) == bag([("add", "owl", "r2")])
 
@@ -186,6 +191,17 @@ def test_installing_upserts_the_fleet_and_then_has_nothing_to_do(start, later):
     assert bag(forced.read("fleet")) == bag(fleet)
 
 
+def test_a_new_dump_overrules_what_was_ordered_for_that_host_only(start, later):
+    run = start()
+    install(run, Selection(["bee"]))
+    lines = [
+        *TABLES["inventory_lines"], ("two", june(2), "ant 1-1", True, june(2)), ("guest", june(2), "", None, june(2))
+    ]
+    state = install(later(run, inventory_lines=lines), Selection(["bee"]))
+    assert bag(state.read("install_list"), "host", "action") == bag([("two", "install")])
+    assert state.read("fleet").where("host = 'guest'").isEmpty()
+
+
 def test_upgrading_installs_what_built_and_remembers_what_has_not(start, later):
     requests = [approval(seq, name) for seq, name in enumerate(["ant", "bee", "cat"])]
     results = [step(1, "upgrade", "ant"), step(2, "upgrade", "bee", "2-1")]

@@ -49,6 +49,16 @@ def test_the_second_of_two_writers_fails(store, pairs):
     assert bag(store.latest().read("table")) == bag([("first", 1)])
 
 
+def test_writers_conflict_only_over_tables_that_they_use(store, pairs):
+    unrelated, reader = store.latest(), store.latest()
+    reader.read("table", like="key string")
+    store.commit(store.latest(), {"table": Replace(pairs(("first", 1)))}, {"first": 1})
+    state = store.commit(unrelated, {"other": Replace(pairs(("second", 2)))}, {"second": 1})
+    assert {"table", "other"} <= set(state.tables) and set(state.marks) == {"first", "second"}
+    with pytest.raises(StoreError, match="changed table"):
+        store.commit(reader, {"derived": Replace(pairs())})
+
+
 @pytest.mark.parametrize("max_folders", [8, 1], ids=["merged on read", "compacted"])
 def test_every_version_stays_readable(spark, store, pairs, monkeypatch, max_folders):
     monkeypatch.setattr(store_module, "MAX_UPSERT_FOLDERS", max_folders)

@@ -7,8 +7,8 @@ from pinfold.scale.checkpoints import materialize
 from pinfold.scale.components import strong_components
 from pinfold.scale.joins import lookup
 from pinfold.scale.pagerank import pagerank
-from pinfold.scale.spreading import Needs, spread
-from pinfold.scale.walks import fenced_walks, longest_walks, shortest_walks
+from pinfold.scale.spreading import Needs, spread, spread_up_to
+from pinfold.scale.walks import longest_walks, shortest_walks
 
 CRITICALITY_ITERATIONS = 20
 CRITICALITY_DAMPING = 0.85
@@ -72,9 +72,8 @@ def missing_requirements(targets: DataFrame, installed: DataFrame, requirements:
 
     Whatever the host already has is satisfied at any version and is not followed further.
     """
-    starts, barriers = (frame.selectExpr("host", "name AS node") for frame in (targets, installed))
-    reached = fenced_walks(starts, _towards_requirements(requirements), barriers, per=["host"])
-    return reached.withColumnRenamed("node", "requirement")
+    reached = spread_up_to(targets, _towards_requirements(requirements), barriers=installed)
+    return reached.where("depth > 0").withColumnRenamed("name", "requirement")
 
 
 def _needs_on_hosts(installed: DataFrame, requirements: DataFrame) -> DataFrame:

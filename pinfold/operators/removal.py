@@ -71,7 +71,7 @@ def removal_impact(names: DataFrame, installed: DataFrame, requirements: DataFra
     edges = materialize(installed_edges(installed, requirements))
     targets = lookup(installed, names.select("name"), "name", "left_semi")
     towards_dependents = edges.selectExpr("host", "requirement AS src", "name AS dst")
-    broken = materialize(spread(targets, towards_dependents, Needs.ANY))
+    broken = materialize(spread(targets, towards_dependents, Needs.ANY).drop("depth"))
     towards_orphans = edges.where(~F.col("is_explicit")).selectExpr("host", "name AS src", "requirement AS dst")
     removed = spread(broken, towards_orphans, Needs.ALL)
 

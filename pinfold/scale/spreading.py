@@ -2,11 +2,12 @@
 
 Nearly all of these graphs are tiny, and iterating joins over all of them would shuffle the largest
 table once per level. They are packed into batches instead, each finished by one task in a single
-pass. Only a host too large for that goes through the join loop.
+pass. Only a graph too large for that is walked level by level with joins.
 """
 
 import math
 import sys
+from collections.abc import Callable
 from enum import Enum
 from functools import reduce
 
@@ -16,14 +17,20 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pinfold.scale.checkpoints import materialize, measure
-from pinfold.scale.joins import across_all_tasks, lookup, probe
+from pinfold.scale.checkpoints import Measured, materialize, measure
+from pinfold.scale.joins import across_all_tasks, for_each_host, join_sides, lookup, probe
 
 # Ship this module with its tasks, so that executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The most edges that one host may bring to a task, and about how many a batch holds.
 BATCH_ROWS = 250_000
 
+# Every step reads all earlier levels, so they are merged when there are more than this.
+MAX_LOOSE_LEVELS = 6
+
+NODE = ["host", "name"]
+
 
 class Needs(Enum):
     """How many of the nodes that point to a node must be marked before it is."""
@@ -35,7 +42,7 @@ class Needs(Enum):
 def _spread_in_batch(links: pd.DataFrame, needs_all: bool) -> pd.DataFrame:
     is_seed = links["src"].isna().to_numpy()
     host_codes, _ = pd.factorize(links["host"])
-    name_codes, names = pd.factorize(pd.concat([links["src"], links["dst"]]), use_na_sentinel=False)
+    name_codes, names = pd.factorize(pd.concat([links["src"], links["name"]]), use_na_sentinel=False)
     node_codes, nodes = pd.factorize(np.tile(host_codes, 2) * len(names) + name_codes)
     all_src, all_dst = np.split(node_codes, 2)
     by_src = np.flatnonzero(~is_seed)[np.argsort(all_src[~is_seed])]
@@ -43,59 +50,103 @@ def _spread_in_batch(links: pd.DataFrame, needs_all: bool) -> pd.DataFrame:
     offsets = np.searchsorted(all_src[by_src], np.arange(len(nodes) + 1))
 
     missing = np.bincount(dst, minlength=len(nodes)) if needs_all else np.ones(len(nodes), dtype=np.int64)
-    marked = np.zeros(len(nodes), dtype=bool)
-    frontier = np.unique(all_dst[is_seed])
+    depths = np.full(len(nodes), -1, dtype=np.int32)
+    frontier, depth = np.unique(all_dst[is_seed]), 0
     while frontier.size:
-        marked[frontier] = True
+        depths[frontier] = depth
         degrees = offsets[frontier + 1] - offsets[frontier]
         hit = dst[np.repeat(offsets[frontier + 1] - degrees.cumsum(), degrees) + np.arange(degrees.sum())]
         np.subtract.at(missing, hit, 1)
-        frontier = np.unique(hit[(missing[hit] <= 0) & ~marked[hit]])
+        frontier, depth = np.unique(hit[(missing[hit] <= 0) & (depths[hit] < 0)]), depth + 1
+
+    targets, first_rows = np.unique(all_dst, return_index=True)
+    outcomes = links.iloc[first_rows][NODE].assign(depth=depths[targets])
+    return outcomes[outcomes["depth"] >= 0]
+
 
-    reached, first_rows = np.unique(all_dst, return_index=True)
-    return links.iloc[first_rows[marked[reached]]][["host", "dst"]]
+def _links(seeds: DataFrame, edges: DataFrame) -> DataFrame:
+    """Edges from ``src`` to ``name``, with each seed as an edge from nowhere."""
+    return edges.selectExpr("host", "src", "dst AS name").unionByName(seeds.select(NODE), allowMissingColumns=True)
 
 
-def _spread_by_batches(links: DataFrame, rows: int, needs_all: bool) -> DataFrame:
-    batches = max(math.ceil(rows / BATCH_ROWS), links.sparkSession.sparkContext.defaultParallelism)
+def _spread_by_batches(links: DataFrame, rows: int, needs: Needs) -> DataFrame:
+    batches = max(math.ceil(rows / BATCH_ROWS), 4 * links.sparkSession.sparkContext.defaultParallelism)
+    needs_all = needs is Needs.ALL
 
     def finish(batch: pd.DataFrame) -> pd.DataFrame:
         return _spread_in_batch(batch, needs_all)
 
-    batched = links.withColumn("batch", F.pmod(F.xxhash64("host"), F.lit(batches)))
-    return across_all_tasks(batched, "batch").groupBy("batch").applyInPandas(finish, "host string, dst string")
+    batched = across_all_tasks(links.withColumn("batch", F.pmod(F.xxhash64("host"), F.lit(batches))), "batch")
+    return batched.groupBy("batch").applyInPandas(finish, "host string, name string, depth int")
 
 
-def _spread_by_joins(links: DataFrame, needs_all: bool) -> DataFrame:
-    """Each pass drops the edges that it has used, so the work shrinks as the mark spreads."""
-    node = ["host", "dst"]
-    frontier = measure(links.where(F.isnull("src")).select(node).distinct())
-    unused, marked = links.where(F.isnotnull("src")), [frontier.frame]
+def _level_by_level(seeds: DataFrame, advance: Callable[[Measured, DataFrame], DataFrame]) -> DataFrame:
+    """Gather levels until ``advance(last level, all levels)`` finds nothing new."""
+    frontier = measure(seeds.select(*NODE, F.lit(0).alias("depth")).distinct())
+    first, later = frontier.frame, []
     while frontier.rows:
-        still_open = lookup(unused, frontier.join_side, node, "left_anti")
-        sources = frontier.join_side.toDF("host", "src")
-        hit = lookup(still_open, sources, ["host", "src"], "left_semi").select(node).distinct()
-        unused = materialize(lookup(still_open, sources, ["host", "src"], "left_anti"))
-        frontier = measure(probe(hit, unused.select(node), node, "left_anti") if needs_all else hit)
-        marked.append(frontier.frame)
-    return reduce(DataFrame.unionByName, marked)
+        frontier = measure(advance(frontier, reduce(DataFrame.unionByName, later, first)))
+        later.append(frontier.frame)
+        if len(later) > MAX_LOOSE_LEVELS:
+            later = [materialize(reduce(DataFrame.unionByName, later).hint("rebalance"))]
+    return reduce(DataFrame.unionByName, later, first)
+
+
+def _spread_by_joins(links: DataFrame, needs: Needs) -> DataFrame:
+    """Once the frontier is small, a level only scans the edges and shuffles nothing large."""
+    links = materialize(links)
+    edges = links.where(F.isnotnull("src"))
+
+    def advance(frontier: Measured, marked: DataFrame) -> DataFrame:
+        sources = frontier.join_side.selectExpr("host", "name AS src", "depth + 1 AS depth")
+        hit = lookup(edges, sources, ["host", "src"], "inner").drop("src").distinct()
+        unmarked = probe(hit, marked, NODE, "left_anti")
+        if needs is Needs.ANY:
+            return unmarked
+        candidates = measure(unmarked)
+        holders = lookup(edges, candidates.join_side, NODE, "left_semi")
+        still_held = probe(holders, marked.withColumnRenamed("name", "src"), ["host", "src"], "left_anti")
+        return candidates.frame.join(still_held.select(NODE).distinct(), NODE, "left_anti")
+
+    return _level_by_level(links.where(F.isnull("src")), advance)
 
 
 def spread(seeds: DataFrame, edges: DataFrame, needs: Needs) -> DataFrame:
-    """The ``host`` and ``name`` of the seeds and of every node that the mark reaches, at any depth.
+    """The ``host``, ``name`` and ``depth`` of the seeds and of every node that the mark reaches.
 
     Args:
         seeds: ``host`` and ``name`` of the nodes marked at the start.
         edges: Distinct ``host``, ``src`` and ``dst``.
         needs: When a node gets the mark.
     """
-    needs_all = needs is Needs.ALL
-    seed_links = seeds.selectExpr("host", "string(NULL) AS src", "name AS dst")
-    links = measure(edges.select("host", "src", "dst").unionByName(seed_links))
+    links = measure(_links(seeds, edges))
     if links.rows > BATCH_ROWS:
         large = measure(links.frame.groupBy("host").count().where(F.col("count") > BATCH_ROWS).select("host"))
         if large.rows:
             of_large, of_small = (lookup(links.frame, large.join_side, "host", how) for how in ("semi", "anti"))
-            marked = _spread_by_batches(of_small, links.rows, needs_all)
-            return marked.unionByName(_spread_by_joins(of_large, needs_all)).toDF("host", "name")
-    return _spread_by_batches(links.frame, links.rows, needs_all).toDF("host", "name")
+            return _spread_by_batches(of_small, links.rows, needs).unionByName(_spread_by_joins(of_large, needs))
+    return _spread_by_batches(links.frame, links.rows, needs)
+
+
+def spread_up_to(seeds: DataFrame, shared_edges: DataFrame, barriers: DataFrame) -> DataFrame:
+    """Like :func:`spread` by any edge, where hosts share one graph and differ in what they may not enter.
+
+    Args:
+        seeds: ``host`` and ``name`` of the nodes marked at the start.
+        shared_edges: Distinct ``src`` and ``dst``. They are copied per host only if they prove few.
+        barriers: ``host`` and ``name`` of the nodes that the mark never reaches.
+    """
+    edges = measure(shared_edges)
+    if edges.rows <= BATCH_ROWS:
+        seeds = materialize(seeds.select(NODE))
+        copies = for_each_host(edges.frame, seeds.select("host").distinct())
+        passable = copies.join(barriers.selectExpr("host", "name AS dst"), ["host", "dst"], "left_anti")
+        return spread(seeds, passable, Needs.ANY)
+
+    def advance(frontier: Measured, marked: DataFrame) -> DataFrame:
+        sources, graph = join_sides(frontier, edges)
+        hit = lookup(sources.withColumnRenamed("name", "src"), graph, "src", "inner")
+        candidates = hit.selectExpr("host", "dst AS name", "depth + 1 AS depth").distinct()
+        return probe(candidates, marked.select(NODE).union(barriers.select(NODE)), NODE, "left_anti")
+
+    return _level_by_level(seeds, advance)

@@ -8,7 +8,7 @@ import pytest
 from pinfold.scale import spreading, walks
 from pinfold.scale.components import strong_components
 from pinfold.scale.pagerank import pagerank
-from pinfold.scale.spreading import Needs, spread
+from pinfold.scale.spreading import Needs, spread, spread_up_to
 from tests.support import bag, frame, records
 
 EDGES = "src string, dst string"
@@ -51,22 +51,6 @@ def test_shortest_walks_pick_the_nearest_and_then_the_smallest_start(spark, eith
     )
 
 
-@pytest.mark.parametrize("broadcast_limit", ["10m", "250", "-1"])
-def test_searches_stop_at_their_own_barriers(spark, broadcast_limit):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
-    edges = chain("c", 6) + [("c0", "x"), ("x", "c4"), ("c6", "c0")]
-    barred = {"a": ["c2"], "b": ["x"], "c": ["c1", "x"]}
-    result = walks.fenced_walks(
-        frame(session, "host string, node string", [(host, "c0") for host in barred]),
-        frame(session, EDGES, edges),
-        frame(session, "host string, node string", [(host, node) for host in barred for node in barred[host]]),
-        per=["host"],
-    )
-    reached = [(host, *item) for host in barred for item in distances(edges, ["c0"], barred[host]).items()]
-    assert bag(result) == bag([(host, node, depth) for host, node, depth in reached if depth])
-
-
 def test_a_deep_chain_is_followed_to_its_end(spark):
     result = walks.shortest_walks(frame(spark, "node string", [("c0",)]), frame(spark, EDGES, chain("c", 400)))
     assert bag(result) == bag([(f"c{depth}", depth) for depth in range(401)])
@@ -105,13 +89,27 @@ def test_a_mark_spreads_within_each_host(spark, monkeypatch, needs, batch_rows):
     seeds, rule = ["n0", "n1", "n2"], any if needs is Needs.ANY else all
     expected = []
     for host, edges in graphs.items():
-        marked = set(seeds)
-        while new := {node for _, node in edges if rule(s in marked for s, d in edges if d == node)} - marked:
-            marked |= new
-        expected += [(host, name) for name in marked]
+        marked = dict.fromkeys(seeds, 0)
+        while new := {node for _, node in edges if rule(s in marked for s, d in edges if d == node)} - set(marked):
+            marked |= dict.fromkeys(new, max(marked.values()) + 1)
+        expected += [(host, name, depth) for name, depth in marked.items()]
     result = spread(
         frame(spark, "host string, name string", [(host, seed) for host in graphs for seed in seeds]),
         frame(spark, "host string, " + EDGES, [(host, *edge) for host, edges in graphs.items() for edge in edges]),
         needs,
     )
     assert bag(result) == bag(expected)
+
+
+@pytest.mark.parametrize("batch_rows", [10_000, 3], ids=["the graph is copied", "the graph is shared"])
+def test_each_host_stops_at_its_own_barriers(spark, monkeypatch, batch_rows):
+    monkeypatch.setattr(spreading, "BATCH_ROWS", batch_rows)
+    edges = chain("c", 7) + [("c0", "x"), ("x", "c4"), ("c7", "c0")]
+    barred = {"a": ["c2", "c0"], "b": ["x"], "c": ["c1", "x"]}
+    result = spread_up_to(
+        frame(spark, "host string, name string", [(host, "c0") for host in barred]),
+        frame(spark, EDGES, edges),
+        frame(spark, "host string, name string", [(host, name) for host in barred for name in barred[host]]),
+    )
+    expected = [(host, *item) for host in barred for item in distances(edges, ["c0"], barred[host]).items()]
+    assert bag(result) == bag(expected)

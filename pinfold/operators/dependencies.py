@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pinfold.scale.checkpoints import materialize
+from pinfold.scale.checkpoints import materialize, measure
 from pinfold.scale.components import strong_components
 from pinfold.scale.joins import lookup
 from pinfold.scale.pagerank import pagerank
@@ -76,7 +76,8 @@ def missing_requirements(targets: DataFrame, installed: DataFrame, requirements:
     return reached.where("depth > 0").withColumnRenamed("name", "requirement")
 
 
-def _needs_on_hosts(installed: DataFrame, requirements: DataFrame) -> DataFrame:
+def needs_on_hosts(installed: DataFrame, requirements: DataFrame) -> DataFrame:
+    """Each installed package with each other package that it requires, whether the host has that or not."""
     return lookup(installed.select("host", "name"), requirements.where("name != requirement"), "name", "inner")
 
 
@@ -84,22 +85,19 @@ def unmet_requirements(installed: DataFrame, requirements: DataFrame) -> DataFra
     """Each installed package's direct requirements that its host lacks."""
     installed = materialize(installed.select("host", "name"))
     present = installed.withColumnRenamed("name", "requirement")
-    return lookup(_needs_on_hosts(installed, requirements), present, ["host", "requirement"], "left_anti")
-
-
-def installed_edges(installed: DataFrame, requirements: DataFrame) -> DataFrame:
-    """Per host, the edges between two different installed packages. ``is_explicit`` is the requirement's."""
-    present = installed.selectExpr("host", "name AS requirement", "is_explicit")
-    return lookup(_needs_on_hosts(installed, requirements), present, ["host", "requirement"], "inner")
+    needs = needs_on_hosts(installed, measure(requirements).join_side)
+    return lookup(needs, present, ["host", "requirement"], "left_anti")
 
 
 def orphans(installed: DataFrame, requirements: DataFrame) -> DataFrame:
-    """Installed packages that nothing explicit needs at any depth; a leaf is required by nothing at all."""
+    """Installed packages that nothing explicit needs at any depth; a leaf is required by nothing at all.
+
+    Whatever requires an unneeded package is unneeded itself, so leaves are found among those alone.
+    """
     installed = materialize(installed.select("host", "name", "version", "is_explicit"))
-    edges = _needs_on_hosts(installed, materialize(requirements)).selectExpr(
-        "host", "name AS src", "requirement AS dst"
-    )
+    requirements = measure(requirements).join_side
+    edges = needs_on_hosts(installed, requirements).selectExpr("host", "name AS src", "requirement AS dst")
     needed = spread(installed.where("is_explicit"), edges, Needs.ANY)
-    required = edges.selectExpr("host", "dst AS name", "false AS is_leaf").distinct()
-    unneeded = installed.drop("is_explicit").join(needed, ["host", "name"], "left_anti")
-    return unneeded.join(required, ["host", "name"], "left").fillna({"is_leaf": True})
+    unneeded = materialize(installed.drop("is_explicit").join(needed, ["host", "name"], "left_anti"))
+    required = needs_on_hosts(unneeded, requirements).selectExpr("host", "requirement AS name", "false AS is_leaf")
+    return unneeded.join(required.distinct(), ["host", "name"], "left").fillna({"is_leaf": True})

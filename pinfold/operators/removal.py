@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pinfold.functions import package_files
 from pinfold.operators.artifacts import stored_files
 from pinfold.operators.common import first_match, latest
-from pinfold.operators.dependencies import installed_edges
+from pinfold.operators.dependencies import needs_on_hosts
 from pinfold.operators.inventories import with_host_counts
-from pinfold.scale.checkpoints import materialize
+from pinfold.scale.checkpoints import materialize, measure
 from pinfold.scale.joins import lookup
 from pinfold.scale.spreading import Needs, spread
 
@@ -65,15 +65,17 @@ def removal_impact(names: DataFrame, installed: DataFrame, requirements: DataFra
     """Per host, every package that a cascading removal takes, with the ``reason``.
 
     A ``target`` is named. A ``dependent`` requires a target at some depth. An ``orphan`` was not
-    installed on purpose and loses the last package that requires it. ``installed`` is read three
+    installed on purpose and loses the last package that requires it. ``installed`` is read several
     times, so it should be stored or materialized.
     """
-    edges = materialize(installed_edges(installed, requirements))
-    targets = lookup(installed, names.select("name"), "name", "left_semi")
+    edges = needs_on_hosts(installed, measure(requirements).join_side)
+    names = measure(names.select("name")).join_side
+    targets = lookup(installed, names, "name", "left_semi")
     towards_dependents = edges.selectExpr("host", "requirement AS src", "name AS dst")
     broken = materialize(spread(targets, towards_dependents, Needs.ANY).drop("depth"))
-    towards_orphans = edges.where(~F.col("is_explicit")).selectExpr("host", "name AS src", "requirement AS dst")
-    removed = spread(broken, towards_orphans, Needs.ALL)
+    expendable = installed.where(~F.col("is_explicit")).selectExpr("host", "name AS dst")
+    towards_requirements = edges.selectExpr("host", "name AS src", "requirement AS dst")
+    removed = spread(broken, lookup(towards_requirements, expendable, ["host", "dst"], "left_semi"), Needs.ALL)
 
     explained = removed.join(broken.withColumn("is_broken", F.lit(True)), ["host", "name"], "left")
     explained = lookup(explained, names.select("name", F.lit(True).alias("is_named")), "name")

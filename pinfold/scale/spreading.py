@@ -26,6 +26,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The most edges that one host may bring to a task, and about how many a batch holds.
 BATCH_ROWS = 250_000
 
+# A graph that hosts share is copied for each of them only up to so many edges in all.
+MAX_COPIED_EDGES = 4_000_000
+
 # Every step reads all earlier levels, so they are merged when there are more than this.
 MAX_LOOSE_LEVELS = 6
 
@@ -136,10 +139,10 @@ def spread_up_to(seeds: DataFrame, shared_edges: DataFrame, barriers: DataFrame)
         shared_edges: Distinct ``src`` and ``dst``. They are copied per host only if they prove few.
         barriers: ``host`` and ``name`` of the nodes that the mark never reaches.
     """
-    edges = measure(shared_edges)
-    if edges.rows <= BATCH_ROWS:
-        seeds = materialize(seeds.select(NODE))
-        copies = for_each_host(edges.frame, seeds.select("host").distinct())
+    edges, seeds = measure(shared_edges), materialize(seeds.select(NODE))
+    hosts = measure(seeds.select("host").distinct())
+    if edges.rows <= BATCH_ROWS and edges.rows * hosts.rows <= MAX_COPIED_EDGES:
+        copies = for_each_host(edges.frame, hosts.frame)
         passable = copies.join(barriers.selectExpr("host", "name AS dst"), ["host", "dst"], "left_anti")
         return spread(seeds, passable, Needs.ANY)
 

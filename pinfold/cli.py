@@ -20,7 +20,7 @@ from pinfold.sources import dumps
 from pinfold.sources.feeds import watch
 from pinfold.sources.outputs import export
 from pinfold.sources.store import Snapshot, Store, StoreError
-from pinfold.sources.tables import SchemaMismatch, table_path
+from pinfold.sources.tables import SchemaMismatch, table_path, write_table
 from pinfold.streaming.builds import follow_approvals, follow_build_health, follow_publications
 from pinfold.streaming.catalog import follow_add_requests, follow_journal
 from pinfold.streaming.fetches import follow_outages, follow_upstream
@@ -86,7 +86,8 @@ def _print_tables(state: Snapshot, unless_as_in: Snapshot | None = None) -> None
     print(f"version {state.version}")
     for name, table in sorted(state.tables.items()):
         if unless_as_in is None or unless_as_in.tables.get(name) != table:
-            print(f"  {name}: {' '.join(state.locations(name)[-1:]) or 'empty'}")
+            folders = state.locations(name)
+            print(f"  {name}: {folders[0] if len(folders) == 1 else f'{len(folders)} folders'}")
 
 
 def _on_store(command: Callable[[Run, Arguments], Snapshot]) -> Handler:
@@ -133,11 +134,14 @@ def _report(spark: SparkSession, args: Arguments) -> None:
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     if args.kind == "listing":
-        ingestion.load_listing(dumps.read_listing(spark, args.source), Settings.of(spark).local_repository, args.output)
+        lines = write_table(dumps.read_listing(spark, args.source), args.output, "repo_lines")
+        ingestion.load_listing(lines, Settings.of(spark).local_repository, args.output)
     elif args.kind == "inventories":
-        ingestion.load_inventories(dumps.read_inventories(spark, args.source), args.output)
+        lines = write_table(dumps.read_inventories(spark, args.source), args.output, "inventory_lines")
+        ingestion.load_inventories(lines, args.output)
     elif args.manifest:
-        ingestion.load_trees(dumps.read_snapshots(spark, args.source, args.manifest), args.output)
+        files = write_table(dumps.read_snapshots(spark, args.source, args.manifest), args.output, "tree_files")
+        ingestion.load_trees(files, args.output)
     else:
         raise UsageError("trees need a --manifest")
 

@@ -14,7 +14,7 @@ def utc_date(instant: Column) -> Column:
 
 def utc_month(instant: Column) -> Column:
     """The UTC month of a timestamp, as ``YYYY-MM``."""
-    return F.date_format(utc_date(instant), "yyyy-MM")
+    return F.substring_index(utc_date(instant).cast("string"), "-", 2)
 
 
 def seconds_between(start: Column, end: Column) -> Column:

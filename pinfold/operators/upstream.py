@@ -13,7 +13,7 @@ from pinfold.operators.trees import FILE, file_digests, with_exported
 from pinfold.scale.checkpoints import Measured, materialize, measure
 from pinfold.scale.joins import lookup
 
-SCOPE = ["git_url", "pinned_rev", "head_rev", "folder"]
+SCOPE = ["pinned_rev", "head_rev", "git_url", "folder"]
 CHANGED_FILE = [*SCOPE, "path"]
 
 

@@ -18,12 +18,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     Adaptive execution splits an oversized partition only if both inputs come straight from a
     shuffle and nothing downstream reuses the join's partitioning. Neither holds when ``table`` was
     just grouped by the keys, or when the result is grouped by them next. Joining on the keys' hash
-    as well gives the join a partitioning of its own, so that it can always be split. A small table
-    is still broadcast.
+    as well gives the join a partitioning of its own, so that it can always be split; it also sorts
+    faster than keys that begin alike, as URLs do. A small table is still broadcast.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     route = F.xxhash64(*keys)
-    routed = rows.withColumn("_route", route).join(table.withColumn("_route", route), [*keys, "_route"], how)
+    routed = rows.withColumn("_route", route).join(table.withColumn("_route", route), ["_route", *keys], how)
     return routed.drop("_route")
 
 

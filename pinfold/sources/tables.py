@@ -43,6 +43,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(INPUTS[name]).parquet(path).select(*INPUTS[name].names)
 
 
+def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write a new input table and return it as it is stored."""
+    path = table_path(folder, name)
+    if Files(rows.sparkSession).exists(path):
+        raise FileExistsError(f"refusing to overwrite {path}")
+    rows.write.parquet(path)
+    return read_table(rows.sparkSession, folder, name)
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame without rows, which the optimizer removes from any plan it is part of."""
     return spark.createDataFrame([], schema).limit(0)

@@ -5,9 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from pinfold.scale.checkpoints import materialize
+from pinfold.scale.checkpoints import measure
 from pinfold.sources.store import Changes, Snapshot, Store
 
+MIN_BYTES_PER_TASK = 2 * 1024 * 1024
+
 Merge = Callable[[DataFrame, Snapshot], Changes]
 
 
@@ -17,7 +19,9 @@ def apply_batch(store: Store, name: str, merge: Merge, batch: DataFrame, batch_i
     The batch is computed first in any case: a stateful stream saves its state only when it is
     consumed, and would otherwise be run once per table that it feeds.
     """
-    rows = materialize(batch)
+    measured = measure(batch)
+    # A small batch of a stream with many state partitions would otherwise become as many files.
+    rows = measured.frame.coalesce(measured.size_bytes // MIN_BYTES_PER_TASK + 1)
     state, mark = store.latest(), f"stream/{name}"
     if batch_id > state.marks.get(mark, -1):
         store.commit(state, merge(rows, state), {mark: batch_id})
@@ -28,6 +32,7 @@ def into_store(stream: DataFrame, store: Store, name: str, merge: Merge) -> Data
 
     The stream's progress is kept inside the store, so that neither can outlive the other.
     """
+    store.check_writable()
     return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{store.root}/streams/{name}")

@@ -11,8 +11,9 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
+    """A local session that retries a failed task once, as a cluster would."""
     session = start_session(
-        {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
+        {"spark.master": "local[*,2]", "spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
     )
     session.sparkContext.setLogLevel("ERROR")
     return session

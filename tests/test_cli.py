@@ -55,3 +55,10 @@ def test_any_job_can_be_written_as_a_report(call, where, tmp_path):
     for job, table in (("source_usage", "source_usage"), ("ingest_built", "built")):
         assert call("report", job, *where[2:], "--output", tmp_path / "out")[0] == 0
         assert len(pq.read_table(tmp_path / "out" / table)) > 0
+
+
+def test_an_ingested_listing_serves_as_input(call, tmp_path):
+    (tmp_path / "listing.txt").write_text("local ant 1-1\nlocal ant 2-1\n")
+    assert call("ingest", "listing", tmp_path / "listing.txt", "--output", tmp_path / "in")[0] == 0
+    assert call("report", "ingest_built", "--input", tmp_path / "in", "--output", tmp_path / "out")[0] == 0
+    assert bag(pq.read_table(tmp_path / "out/built")) == bag([("ant", "2-1", 2)])

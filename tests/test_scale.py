@@ -7,12 +7,14 @@ from collections import Counter
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from pinfold.jobs import all_jobs
 from pinfold.operators import similarity
 from pinfold.operators.inventories import installed_now
 from pinfold.scale import checkpoints, joins
+from pinfold.scale.ordering import numbered
 from tests.support import bag, frame
 
 
@@ -100,6 +102,17 @@ def test_only_a_frame_that_proved_small_is_broadcast(spark, plan_of):
         assert ("Broadcast" in plan_of(session.range(10_000).join(measured.join_side, "id"))) == is_broadcast
 
 
+def test_tasks_that_die_halfway_change_no_count_and_no_rank(cluster_like):
+    def dies_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("this executor is gone")
+
+    rows = cluster_like.range(0, 300, 1, 3).mapInArrow(dies_on_first_attempt, "id long")
+    assert checkpoints.measure(rows).rows == 300
+    assert bag(numbered(rows, ["id"], "place")) == bag([(number, number + 1) for number in range(300)])
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -48,7 +48,7 @@ class Run:
         base, mark = self.store.latest(), f"{self.run_id}/{name}"
         if mark in base.marks:
             return self.store.at(base.marks[mark])
-        return self.store.commit(base, work(self.estate(base)), {mark: base.version + 1})
+        return self.store.commit(base, work(self.estate(base)), {mark: None})
 
 
 @dataclass(frozen=True)

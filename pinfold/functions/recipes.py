@@ -33,11 +33,12 @@ def assigned_text(text: Column, variable: str) -> Column:
     """What follows the first ``variable=`` of each line that assigns it, joined by line feeds; else null.
 
     A line assigns it if that occurrence or a later one starts a word. The pattern opens with plain
-    text, which lets the regex engine skip ahead instead of trying every position.
+    text, which lets the regex engine skip ahead, and consumes the line either way, so that none is
+    searched twice.
     """
     assignment = f"{variable}="
     starts_word = rf"(?<!\w{assignment})|(?=[^\n]*?(?<!\w){assignment})"
-    values = matches(without_comments(text), rf"{assignment}(?:{starts_word})([^\n]*)", 1)
+    values = matches(without_comments(text), rf"{assignment}(?:(?:{starts_word})([^\n]*)|[^\n]*)", 1)
     return non_empty(F.array_join(F.array_remove(values, ""), "\n"))
 
 

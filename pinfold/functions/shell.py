@@ -24,7 +24,7 @@ COMMAND = rf"(?:{NESTED}|{PARENTHESES}|\[\[.*?\]\]|(?!&&|\|\||\s#)[^;\n])++"
 STATEMENT = rf"(?s){COMMENT}|(&&|\|\||{KEYWORD}|(?=\S){COMMAND})"
 FUNCTION_HEAD = r"^[ \t]*(?:function[ \t]+{name}(?:[ \t]*\(\))?|{name}[ \t]*\(\))\s*\{{"
 ANY_FUNCTION_HEAD = FUNCTION_HEAD.format(name=r"[\w@.+-]++")
-FUNCTION = r"(?msd)" + ANY_FUNCTION_HEAD + r"(?:[^\n]*[;\s]\}[ \t]*$|.*?^\})"
+FUNCTION = r"(?msd)" + ANY_FUNCTION_HEAD + r"(?:[^\n]*[;\s]\}[ \t]*$|.*?(?:^\}|\z))"
 
 ASSIGNMENT = rf"(?s)\A(?:(?:export|readonly|declare(?: -[agrx]+)?)\s+)?({NAME})(\+?)=({WORD})?\s*\z"
 PARAMETER = rf"(?s)\A\$\{{?({NAME})(?:\[([@*]|[0-9]{{1,9}})\])?(:-|:\+|##?|%%?|//?|\^\^|,,)?([^}}]*)\}}?\z"

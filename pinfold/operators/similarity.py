@@ -15,6 +15,8 @@ from pinfold.scale.ordering import numbered, running, total
 # Sets are intersected in hashed shards of about this many names, so none has to fit in one row.
 SHARD_NAMES = 2_048
 
+NAME_PAIR = ["name_a", "name_b", "n_a", "n_b"]
+
 
 def _distinct_sets(memberships: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Collapse hosts with equal sets, as machines made from one image have.
@@ -90,44 +92,51 @@ def similar_hosts(installed: DataFrame, threshold: Fraction = Fraction(4, 5)) ->
     )
 
 
-def frequent_pairs(choices: DataFrame, min_hosts: int = 3) -> DataFrame:
-    """The pairs of names that at least ``min_hosts`` hosts share, with their counts and lift.
-
-    Pairing up all names of a host would be quadratic in the largest host. Order each name's hosts
-    from largest to smallest, and call the first ``min_hosts - 1`` its leaders. The smallest host
-    that holds a frequent pair leads neither name, so pairs are formed only among the names that a
-    host does not lead. The few leaders of each pair are then checked directly. A huge host thus
-    pairs only the names that it shares with other hosts as huge as itself.
-    """
-    hosts, items = _distinct_sets(choices)
+def _frequent_items(items: DataFrame, min_hosts: int) -> DataFrame:
+    """The items whose name is on enough hosts (``n``), with whether the set ``leads`` that name."""
     ranked = running(items, ["name"], [F.desc("size"), "set_id"], larger=total(F.col("copies")))
     support = items.groupBy("name").agg(F.sum("copies").alias("n")).where(F.col("n") >= min_hosts)
-    items = materialize(
-        lookup(ranked, support, "name", "inner").select(
-            "set_id", "copies", "name", "n", (F.col("larger") + F.col("copies") < min_hosts).alias("leads")
-        )
-    )
+    leads = F.col("larger") + F.col("copies") < min_hosts
+    return lookup(ranked, support, "name", "inner").select("set_id", "copies", "name", "n", leads.alias("leads"))
+
 
+def _pairs_of_followers(items: DataFrame) -> DataFrame:
+    """Each pair of names with ``n_following``, the hosts that have both and lead neither."""
     following = items.where(~F.col("leads"))
-    pair = ["name_a", "name_b", "n_a", "n_b"]
     formed = tiled_join(
         following.selectExpr("set_id", "copies", "name AS name_a", "n AS n_a"),
         following.selectExpr("set_id", "name AS name_b", "n AS n_b"),
         ["set_id"],
     )
-    counted = formed.where("name_a < name_b").groupBy(*pair).agg(F.sum("copies").alias("n_following"))
+    return formed.where("name_a < name_b").groupBy(*NAME_PAIR).agg(F.sum("copies").alias("n_following"))
 
+
+def _with_leaders_counted(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    """Each pair with ``n_both``. A name has fewer leaders than a frequent pair needs hosts."""
     leaders = items.where("leads").groupBy("name").agg(F.collect_list("set_id").alias("leaders"))
     for side in "ab":
-        counted = lookup(counted, leaders.toDF(f"name_{side}", f"leaders_{side}"), f"name_{side}")
+        pairs = lookup(pairs, leaders.toDF(f"name_{side}", f"leaders_{side}"), f"name_{side}")
     either_leader = F.array_union(F.coalesce("leaders_a", F.array()), F.coalesce("leaders_b", F.array()))
-    checked = counted.select(*pair, "n_following", F.explode_outer(either_leader).alias("set_id"))
+    checked = pairs.select(*NAME_PAIR, "n_following", F.explode_outer(either_leader).alias("set_id"))
     for side in "ab":
         held = items.selectExpr("set_id", f"name AS name_{side}", f"copies AS copies_{side}")
         checked = lookup(checked, held, ["set_id", f"name_{side}"])
     n_leading = F.zeroifnull(F.sum(F.when(F.isnotnull("copies_a"), F.col("copies_b"))))
-    totals = checked.groupBy(*pair).agg((F.max("n_following") + n_leading).alias("n_both"))
+    return checked.groupBy(*NAME_PAIR).agg((F.max("n_following") + n_leading).alias("n_both"))
+
+
+def frequent_pairs(choices: DataFrame, min_hosts: int = 3) -> DataFrame:
+    """The pairs of names that at least ``min_hosts`` hosts share, with their counts and lift.
 
+    Pairing up all names of a host would be quadratic in the largest host. Order each name's hosts
+    from largest to smallest, and call the first ``min_hosts - 1`` its leaders. The smallest host
+    that holds a frequent pair leads neither name, so pairs are formed only among the names that a
+    host does not lead. The few leaders of each pair are then checked directly. A huge host thus
+    pairs only the names that it shares with other hosts as huge as itself.
+    """
+    hosts, items = _distinct_sets(choices)
+    items = materialize(_frequent_items(items, min_hosts))
+    totals = _with_leaders_counted(_pairs_of_followers(items), items)
     n_sets = hosts.agg(F.count("*")).scalar()
     lift = F.col("n_both").cast("double") * n_sets / (F.col("n_a").cast("double") * F.col("n_b"))
     frequent = totals.where(F.col("n_both") >= min_hosts)

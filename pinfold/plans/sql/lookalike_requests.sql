@@ -4,6 +4,7 @@ WITH candidates AS (
     SELECT lower(source) AS requested, count(*) AS n_requests
     FROM normalize_requests
     WHERE is_aur AND source <> '' AND lower(source) NOT IN (SELECT name FROM packages)
+        AND length(lower(source)) <= (SELECT max(length(name)) + 1 FROM packages)
     GROUP BY lower(source)
 ), shortened AS (
     SELECT word, place, substr(word, 1, place - 1) || substr(word, place + 1) AS rest

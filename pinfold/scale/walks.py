@@ -1,89 +1,133 @@
 """Shortest and longest walks in a graph of any size, given as ``src`` and ``dst`` columns.
 
-Every loop runs until nothing is left to do; none has a depth limit.
+Going edge by edge takes one job per level. These walks take strides that double in length instead,
+as far as a row budget allows. Every loop runs until nothing is left to do; none has a depth limit.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pinfold.scale.checkpoints import Measured, measure
+from pinfold.scale.checkpoints import Measured, measure, stage
 from pinfold.scale.joins import join_sides, lookup
 
 # A stride is doubled only while that yields at most so many rows per edge, or so many in all.
 MAX_ROWS_PER_EDGE = 8
 ALWAYS_AFFORDABLE_ROWS = 200_000
 
+# Up to this share of the nodes may be set aside as hubs so that the others fit the budget.
+MAX_HUB_SHARE = 0.1
+
 Pick = Callable[[Column | str], Column]
 
 
 class Stride(NamedTuple):
-    """All pairs joined by a walk of at most ``reach`` edges, as ``node``, ``dst`` and ``length``."""
+    """The pairs joined by a walk of at most ``reach`` edges that passes through no hub.
+
+    ``pairs`` has ``node``, ``dst``, the best ``length`` and whether ``dst`` ``is_hub``.
+    """
 
     pairs: Measured
     reach: int
 
-    @property
-    def is_closure(self) -> bool:
-        """Whether no pair needs the full reach, so that a longer stride would add nothing."""
-        return (self.pairs.figures["longest"] or 0) < self.reach
-
-
-def _stride(pairs: DataFrame, reach: int) -> Stride:
-    return Stride(measure(pairs, longest=F.max("length")), reach)
+    @classmethod
+    def of(cls, pairs: DataFrame, reach: int) -> "Stride":
+        """Materialize the pairs."""
+        return cls(measure(pairs, longest=F.max("length"), has_hubs=F.bool_or("is_hub")), reach)
 
+    @property
+    def can_grow(self) -> bool:
+        """Whether any pair needs the full reach."""
+        return self.pairs.figures["longest"] == self.reach
 
-def _rows_when_doubled(stride: Stride) -> float:
-    """The exact size of the next doubling before duplicates are merged, from degrees alone."""
-    arrives = F.struct(F.col("dst").alias("via"), (F.col("length") == stride.reach).alias("inward"))
-    leaves = F.struct(F.col("node").alias("via"), F.lit(None).cast("boolean").alias("inward"))
-    through = (
-        stride.pairs.frame.select(F.inline(F.array(arrives, leaves)))
-        .groupBy("via")
-        .agg((F.count_if("inward").cast("double") * F.count_if(F.isnull("inward"))).alias("walks"))
+    @property
+    def is_closure(self) -> bool:
+        """Whether these are all pairs that any walk joins."""
+        return not self.can_grow and not self.pairs.figures["has_hubs"]
+
+
+def _junction_costs(stride: Stride) -> DataFrame:
+    """For each ``dst`` at which two strides would be joined, exactly how many ``rows`` that makes."""
+    is_first_leg = (F.col("length") == stride.reach) & ~F.col("is_hub")
+    arrives = F.struct("dst", is_first_leg.cast("double").alias("arrivals"), F.lit(0.0).alias("departures"))
+    leaves = F.struct(F.col("node").alias("dst"), F.lit(0.0).alias("arrivals"), F.lit(1.0).alias("departures"))
+    ends = stride.pairs.frame.select(F.inline(F.array(arrives, leaves)))
+    costs = ends.groupBy("dst").agg((F.sum("arrivals") * F.sum("departures")).alias("rows"))
+    return costs.where(F.col("rows") > 0).withColumn("magnitude", F.floor(F.log2("rows")))
+
+
+def _doubled(stride: Stride, pick: Pick, budget: int) -> Stride | None:
+    """A stride of twice the reach, if it fits the budget once the few costliest junctions are hubs."""
+    costs = _junction_costs(stride)
+    classes = sorted(costs.groupBy("magnitude").agg(F.sum("rows").alias("rows"), F.count("*").alias("nodes")).collect())
+    totals = accumulate(group.rows for group in classes)
+    too_costly = [group for group, total in zip(classes, totals) if stride.pairs.rows + total > budget]
+    if sum(group.nodes for group in too_costly) > MAX_HUB_SHARE * sum(group.nodes for group in classes):
+        return None
+    pairs = stride.pairs
+    if too_costly:
+        hubs = stage(costs.where(F.col("magnitude") >= too_costly[0].magnitude).select("dst", "rows"))
+        flagged = lookup(pairs.frame, hubs, "dst").withColumn("is_hub", F.col("is_hub") | F.isnotnull("rows"))
+        pairs = measure(flagged.drop("rows"))
+    first_legs = pairs.frame.where((F.col("length") == stride.reach) & ~F.col("is_hub"))
+    longer = lookup(first_legs.selectExpr("node AS start", "dst AS node"), pairs.join_side, "node", "inner").select(
+        F.col("start").alias("node"), "dst", (F.col("length") + stride.reach).alias("length"), "is_hub"
     )
-    return stride.pairs.rows + through.agg(F.sum("walks")).first()[0]
+    merged = pairs.frame.unionByName(longer).groupBy("node", "dst")
+    return Stride.of(merged.agg(pick("length").alias("length"), F.bool_or("is_hub").alias("is_hub")), 2 * stride.reach)
 
 
 def growing_strides(edges: DataFrame, pick: Pick = F.min) -> Iterator[Stride]:
-    """Strides of reach 1, 2, 4 and so on, until the closure is complete or would grow too large.
+    """Strides of reach 1, 2, 4 and so on, until a longer one would add nothing or too much.
 
-    Long thin chains then take a logarithmic number of jobs, while a graph with hubs, whose closure
-    could be quadratic, stays at a short stride.
+    Long thin chains thus take a logarithmic number of jobs. A hub, through which the pairs would
+    be quadratic, is never jumped over; a walk stops there and goes on in its next step.
     """
-    stride = _stride(edges.selectExpr("src AS node", "dst", "1 AS length"), 1)
+    stride = Stride.of(edges.selectExpr("src AS node", "dst", "1 AS length", "false AS is_hub"), 1)
     budget = max(MAX_ROWS_PER_EDGE * stride.pairs.rows, ALWAYS_AFFORDABLE_ROWS)
-    yield stride
-    while not stride.is_closure and _rows_when_doubled(stride) <= budget:
-        first_legs = stride.pairs.frame.where(F.col("length") == stride.reach).toDF("start", "node", "so_far")
-        longer = lookup(first_legs, stride.pairs.join_side, "node", "inner").selectExpr(
-            "start AS node", "dst", "so_far + length AS length"
-        )
-        pairs = stride.pairs.frame.unionByName(longer).groupBy("node", "dst").agg(pick("length").alias("length"))
-        stride = _stride(pairs, 2 * stride.reach)
+    while stride:
         yield stride
+        stride = _doubled(stride, pick, budget) if stride.can_grow else None
 
 
 def _walk(starts: DataFrame, edges: DataFrame, per: Sequence[str], pick: Pick) -> DataFrame:
+    """Improve each node's ``best`` walk until none ``is_due`` to be continued.
+
+    A stride covers everything short of its end, so a walk is continued only where one used its
+    full reach or met a hub. ``continued`` is the best walk that has been continued from a node.
+    """
     key = [*per, "node"]
     carried = [column for column in starts.columns if column not in key]
-    strides = growing_strides(edges, pick)
-    state, stride, horizon = measure(starts.withColumn("depth", F.lit(0)), deepest=F.max("depth")), None, 0
-    while state.figures["deepest"] == horizon:
+    walk = F.struct("depth", *carried) if carried else F.col("depth")
+    unpacked = ["best.*"] if carried else [F.col("best").alias("depth")]
+    begun = starts.withColumn("depth", F.lit(0)).select(*key, walk.alias("best"), walk.alias("continued"))
+    state = measure(begun.withColumn("is_due", F.lit(True)), n_due=F.count("*"))
+    strides, stride = growing_strides(edges, pick), None
+    while state.figures["n_due"]:
         stride = next(strides, stride)
         reached, pairs = join_sides(state, stride.pairs)
-        stepped = lookup(reached.where(F.col("depth") == horizon), pairs, "node", "inner").selectExpr(
-            *per, "dst AS node", *carried, "depth + length AS depth"
+        is_cut_short = (F.col("length") == stride.reach) | F.col("is_hub")
+        stepped = (
+            lookup(reached.where("is_due").select(*key, *unpacked), pairs, "node", "inner")
+            .withColumns({"node": F.col("dst"), "depth": F.col("depth") + F.col("length")})
+            .select(*key, walk.alias("best"), F.when(is_cut_short, walk).alias("cut_short"))
+        )
+        merged = (
+            state.frame.unionByName(stepped, allowMissingColumns=True)
+            .groupBy(*key)
+            .agg(*(pick(column).alias(column) for column in ("best", "continued", "cut_short")))
+        )
+        is_due = F.equal_null("cut_short", "best") & ~F.equal_null("continued", "best")
+        continued = F.when(is_due, F.col("best")).otherwise(F.col("continued"))
+        state = measure(
+            merged.select(
+                *key, "best", continued.alias("continued"), is_due.alias("is_due")
+            ), n_due=F.count_if("is_due")
         )
-        known = state.frame.unionByName(stepped).groupBy(*key)
-        if carried:
-            best = known.agg(pick(F.struct("depth", *carried)).alias("best")).select(*key, "best.*")
-        else:
-            best = known.agg(pick("depth").alias("depth"))
-        state, horizon = measure(best, deepest=F.max("depth")), horizon + stride.reach
-    return state.frame
+    return state.frame.select(*key, *unpacked)
 
 
 def shortest_walks(starts: DataFrame, edges: DataFrame, per: Sequence[str] = ()) -> DataFrame:

@@ -5,10 +5,12 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from pinfold.scale.checkpoints import scratch_path
+from pinfold.sources.files import Files
 from pinfold.sources.schemas import INPUTS
 from pinfold.sources.tables import read_table, table_path
 
 REPLAY_BATCHES = 3
+BYTES_PER_DELIVERED_FILE = 4 * 1024 * 1024
 
 # The column that best says in which order the rows of each log arrived.
 ARRIVAL = {
@@ -34,11 +36,11 @@ def replay(spark: SparkSession, folder: str, name: str, batches: int = REPLAY_BA
     A log of many files is read where it lies. A file stream cannot take part of a file, so a
     compacted log is first cut into deliveries by arrival.
     """
-    archive = read_table(spark, folder, name)
+    archive, path = read_table(spark, folder, name), table_path(folder, name)
     n_files = len(archive.inputFiles())
     if n_files >= batches:
-        return watch(spark, table_path(folder, name), name, math.ceil(n_files / batches))
-    files_per_batch = max(archive.rdd.getNumPartitions(), 1)
+        return watch(spark, path, name, math.ceil(n_files / batches))
+    files_per_batch = Files(spark).size_bytes(path) // (batches * BYTES_PER_DELIVERED_FILE) + 1
     deliveries = scratch_path(spark, name)
     archive.repartitionByRange(batches * files_per_batch, ARRIVAL[name]).write.parquet(deliveries)
     return watch(spark, deliveries, name, files_per_batch)

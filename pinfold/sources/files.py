@@ -28,6 +28,11 @@ class Files:
             raise FileNotFoundError(path)
         return system.getFileStatus(location).getModificationTime()
 
+    def size_bytes(self, path: str) -> int:
+        """The size of a file, or of all files in a folder."""
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getLength()
+
     def read_text(self, path: str) -> str:
         """The whole of a small UTF-8 file."""
         system, location = self._locate(path)

@@ -70,6 +70,9 @@ class Upsert:
 Change = Replace | Append | Upsert
 Changes = Mapping[str, Change]
 
+# Progress to record with a commit. None stands for the version that the commit turns out to get.
+Marks = Mapping[str, int | None]
+
 
 @dataclass(frozen=True)
 class _Table:
@@ -109,9 +112,8 @@ class Snapshot:
             return empty_table(self.spark, schema)
         rows = read_written(self.spark, schema, *(f"{self.root}/{folder}" for folder in table.folders))
         for folder, key in table.upserts.items():
-            rows = _overlay(
-                rows, read_written(self.spark, StructType([*schema, DELETED]), f"{self.root}/{folder}"), key
-            )
+            upserted = read_written(self.spark, StructType([*schema, DELETED]), f"{self.root}/{folder}")
+            rows = _overlay(rows, upserted, key)
         return rows
 
 
@@ -187,9 +189,7 @@ class Store:
         tables = {name: _Table(**entry) for name, entry in manifest["tables"].items()}
         return Snapshot(self.spark, self.root, version, tables, manifest["marks"])
 
-    def commit(
-        self, base: Snapshot, changes: Changes, marks: Mapping[str, int] | None = None
-    ) -> Snapshot:
+    def commit(self, base: Snapshot, changes: Changes, marks: Marks | None = None) -> Snapshot:
         """Apply changes that were worked out from ``base``, and record ``marks`` with them."""
         written, marks, parent = _write(base, changes), marks or {}, base
         while True:
@@ -215,8 +215,9 @@ def _write(base: Snapshot, changes: Changes) -> dict[str, _Table]:
     return written
 
 
-def _publish(files: Files, parent: Snapshot, written: Mapping[str, _Table], marks: Mapping[str, int]) -> Snapshot:
-    tables, marks = {**parent.tables, **written}, {**parent.marks, **marks}
+def _publish(files: Files, parent: Snapshot, written: Mapping[str, _Table], new_marks: Marks) -> Snapshot:
+    version, tables = parent.version + 1, {**parent.tables, **written}
+    marks = {**parent.marks, **{name: version if value is None else value for name, value in new_marks.items()}}
     manifest = {"tables": {name: asdict(table) for name, table in tables.items()}, "marks": marks}
-    files.publish_text(_manifest_path(parent.root, parent.version + 1), json.dumps(manifest))
-    return Snapshot(parent.spark, parent.root, parent.version + 1, tables, marks)
+    files.publish_text(_manifest_path(parent.root, version), json.dumps(manifest))
+    return Snapshot(parent.spark, parent.root, version, tables, marks)

@@ -15,7 +15,7 @@ from pinfold.commands.update import update
 from pinfold.commands.upgrade import upgrade
 from pinfold.operators.journal import catalog_at
 from pinfold.operators.upstream import package_changes
-from pinfold.sources.store import Store, StoreError
+from pinfold.sources.store import Replace, Store, StoreError
 from tests.support import bag, frame, june
 
 URL = "https://forge.test/zoo/all.git"
@@ -116,6 +116,18 @@ def test_a_second_setup_changes_nothing(spark, tmp_path):
     assert sorted(tmp_path.rglob("*")) == files
 
 
+def test_a_phase_resumes_with_its_own_result_although_a_stream_committed_meanwhile(spark, start):
+    run = start()
+
+    def work(_):
+        run.store.commit(run.store.latest(), {"of_a_stream": Replace(spark.range(1))})
+        return {"of_the_phase": Replace(spark.range(2))}
+
+    assert run.phase("step", work).version == 2
+    assert run.phase("step", work).read("of_the_phase").count() == 2
+    assert run.store.latest().version == 2
+
+
 @pytest.mark.parametrize("answer", [{}, {"approved": True, "revision": "r1"}], ids=["none", "lapsed"])
 def test_adding_waits_for_an_answer(start, answer):
     run = start()

@@ -31,14 +31,17 @@ def distances(edges, starts, barred=()):
     return found
 
 
-@pytest.fixture(params=["strides double", "strides are too costly"])
-def either_budget(request, monkeypatch):
-    if request.param == "strides are too costly":
-        monkeypatch.setattr(walks, "MAX_ROWS_PER_EDGE", 0)
+@pytest.fixture(params=["strides double", "strides are too costly", "strides stop at hubs"])
+def any_budget(request, monkeypatch):
+    if request.param != "strides double":
         monkeypatch.setattr(walks, "ALWAYS_AFFORDABLE_ROWS", 0)
+        monkeypatch.setattr(walks, "MAX_ROWS_PER_EDGE", 0)
+    if request.param == "strides stop at hubs":
+        monkeypatch.setattr(walks, "MAX_ROWS_PER_EDGE", 1.7)
+        monkeypatch.setattr(walks, "MAX_HUB_SHARE", 0.9)
 
 
-def test_shortest_walks_pick_the_nearest_and_then_the_smallest_start(spark, either_budget):
+def test_shortest_walks_pick_the_nearest_and_then_the_smallest_start(spark, any_budget):
     edges, starts = random_edges(1, 30, 55), ["n1", "n2", "n3", "alone"]
     result = walks.shortest_walks(
         frame(spark, "node string, cause string", [*zip(starts, starts)]), frame(spark, EDGES, edges)
@@ -51,17 +54,21 @@ def test_shortest_walks_pick_the_nearest_and_then_the_smallest_start(spark, eith
     )
 
 
-def test_a_deep_chain_is_followed_to_its_end(spark):
-    result = walks.shortest_walks(frame(spark, "node string", [("c0",)]), frame(spark, EDGES, chain("c", 400)))
-    assert bag(result) == bag([(f"c{depth}", depth) for depth in range(401)])
+def test_a_hub_neither_explodes_nor_slows_down_a_deep_chain(spark):
+    spokes = [f"s{number}" for number in range(600)]
+    edges = frame(spark, EDGES, chain("c", 400) + [edge for spoke in spokes for edge in ((spoke, "c9"), ("c9", spoke))])
+    *_, stride = walks.growing_strides(edges)
+    assert stride.reach >= 64 and stride.pairs.rows <= walks.ALWAYS_AFFORDABLE_ROWS
+    result = walks.shortest_walks(frame(spark, "node string", [("c0",)]), edges)
+    assert bag(result) == bag([(f"c{depth}", depth) for depth in range(401)] + [(spoke, 10) for spoke in spokes])
 
 
-def test_longest_walks_ignore_shortcuts(spark, either_budget):
+def test_longest_walks_ignore_shortcuts(spark, any_budget):
     edges = chain("c", 7) + [("c0", "c7"), ("c1", "c5"), ("side", "c3")]
     assert bag(walks.longest_walks(frame(spark, EDGES, edges))) == bag([("side", 0), *((f"c{n}", n) for n in range(8))])
 
 
-def test_components_are_the_mutually_reachable_groups(spark, either_budget):
+def test_components_are_the_mutually_reachable_groups(spark, any_budget):
     rings = chain("a", 2) + [("a2", "a0"), ("a1", "b0")] + chain("b", 1) + [("b1", "b0"), ("b1", "n0"), ("z", "z")]
     edges = random_edges(4, 14, 22) + rings
     reach = {node: distances(edges, [node]) for edge in edges for node in edge}

@@ -1,6 +1,7 @@
 """Every job against its SQL statement, on realistic, awkward and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -22,11 +23,13 @@ def outcome(request, spark, cluster_like, sample_folder, awkward_folder, empty_f
         "empty": (spark, empty_folder),
     }
     specs = [item.callspec for item in request.session.items if "outcome" in item.fixturenames]
-    cases = [(spec.params["name"], spec.params["tables"]) for spec in specs]
+    cases = dict.fromkeys((spec.params["name"], spec.params["tables"]) for spec in specs)
+
+    def run(name, tables):
+        return all_jobs()[name](*settings[tables]).toArrow()
+
     pool = ThreadPoolExecutor(CONCURRENT_JOBS)
-    results = {
-        case: pool.submit(lambda name, tables: all_jobs()[name](*settings[tables]).toArrow(), *case) for case in cases
-    }
+    results = {case: pool.submit(run, *case) for case in cases}
     yield lambda name, tables: (results[name, tables].result(), settings[tables][1])
     pool.shutdown(cancel_futures=True)
 
@@ -48,5 +51,9 @@ def test_job_without_a_statement_has_rows_exactly_when_its_input_has(outcome, na
     assert (len(result) == 0) == (tables == "empty")
 
 
-def test_every_job_says_what_it_is_for():
-    assert all(summary(job).endswith(".") for job in all_jobs().values())
+@pytest.mark.parametrize("name", all_jobs())
+@pytest.mark.parametrize("tables", ["empty"])
+def test_the_list_of_jobs_is_up_to_date(outcome, name, tables):
+    result, _ = outcome(name, tables)
+    entry = f"| `{name}` | {summary(all_jobs()[name])} | {', '.join(result.column_names)} |"
+    assert entry in (Path(__file__).parents[1] / "docs/jobs.md").read_text().splitlines()

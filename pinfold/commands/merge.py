@@ -30,7 +30,10 @@ def _increments(entries: DataFrame) -> DataFrame:
 
 
 def unmerged_days(estate: Estate) -> list[date]:
-    """The days, oldest first, that were never merged or have had more arrivals since."""
+    """The days, oldest first, that were never merged or have had more arrivals since.
+
+    Only one row per calendar day is collected.
+    """
     arrived = _increments(_news(estate))
     merged = estate.state.read("merged_increments", like=arrived)
     return sorted(row.day for row in arrived.join(merged, ["day", "n_rows"], "left_anti").collect())

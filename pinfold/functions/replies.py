@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pinfold.functions.text import non_empty
+from pinfold.functions.text import let, non_empty
 
 # Where a reply names the repository of the package that was asked for.
 BASE_PATH = "$.results[0].PackageBase"
@@ -24,10 +24,11 @@ def is_json(body: Column) -> Column:
 
 def package_base(body: Column) -> Column:
     """The recipe base in a valid body; null unless it is a non-empty JSON string."""
-    reply = F.try_parse_json(body)
-    base = F.try_variant_get(reply, BASE_PATH, "variant")
-    # A variant cannot hold an object that repeats a key, although JSON allows it.
-    found = F.when(reply.isNull(), F.get_json_object(body, BASE_PATH)).when(
-        F.schema_of_variant(base) == "STRING", base.cast("string")
-    )
-    return non_empty(found)
+
+    def base_of(reply: Column) -> Column:
+        base = F.try_variant_get(reply, BASE_PATH, "variant")
+        # A variant cannot hold an object that repeats a key, although JSON allows it.
+        with_repeated_keys = F.when(reply.isNull(), F.get_json_object(body, BASE_PATH))
+        return with_repeated_keys.when(F.schema_of_variant(base) == "STRING", base.cast("string"))
+
+    return non_empty(let(F.try_parse_json(body), base_of))

@@ -6,12 +6,12 @@ list of one. Assignments, ``+=``, arrays, parameter expansion, string tests, ``&
 everything computed from it or assigned under a condition on it. The fold never guesses.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pinfold.functions.text import matches
+from pinfold.functions.text import let, matches
 
 NAME = r"[A-Za-z_][A-Za-z0-9_]*"
 QUOTED = r"""'[^']*+'|"(?:[^"\\]++|\\.)*+\""""
@@ -38,11 +38,6 @@ CONNECTIVES = ("&&", "||", "then")
 UNSET = ""
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once for ``body``; lambdas share no subexpressions otherwise."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def _concatenated(pieces: Column) -> Column:
     return F.aggregate(pieces, F.lit(""), lambda text, piece: F.concat(text, piece))
 
@@ -89,7 +84,7 @@ def _parameter(variables: Column, expansion: Column) -> Column:
     words = elements(variables, name)
     chosen = F.when(index.isin("@", "*"), words).otherwise(F.slice(words, F.zeroifnull(index.try_cast("int")) + 1, 1))
     is_supported = (name != "") & ~(index.isin("@", "*") & (operator != ""))
-    return F.when(is_supported, _let(F.array_join(chosen, " "), lambda value: _modified(value, operator, operand)))
+    return F.when(is_supported, let(F.array_join(chosen, " "), lambda value: _modified(value, operator, operand)))
 
 
 def _expanded(variables: Column, word: Column) -> Column:
@@ -219,11 +214,11 @@ def _step(state: Column, statement: Column) -> Column:
 
     def execute(current: Column, words: Column) -> Column:
         values = F.transform(words, lambda word: _expanded(current["variables"], word))
-        return _let(values, lambda expanded: _execute(current, statement, words, expanded))
+        return let(values, lambda expanded: _execute(current, statement, words, expanded))
 
     return F.when(
         statement.isin("&&", "||"), _state(state["variables"], blocks, status, status == (statement == "&&"))
-    ).otherwise(_let(entered, lambda current: _let(_operands(statement), lambda words: execute(current, words))))
+    ).otherwise(let(entered, lambda current: let(_operands(statement), lambda words: execute(current, words))))
 
 
 def _first_word(code: Column) -> Column:
@@ -263,7 +258,7 @@ def final_variables(text: Column, wanted: Sequence[str]) -> Column:
         functions = F.transform(matches(script, "(?md)" + ANY_FUNCTION_HEAD), lambda head: _first_word(head))
         start = _state(F.create_map(F.lit(UNSET), F.array()), F.array(), F.lit(True))
         facts = F.struct(statements.alias("statements"), read.alias("read"), functions.alias("functions"))
-        return F.aggregate(_let(facts, _relevant_statements), start, _step)["variables"]
+        return F.aggregate(let(facts, _relevant_statements), start, _step)["variables"]
 
     unwrapped = F.regexp_replace(text, r"\r|\\\r?\n", "")
-    return _let(unwrapped, lambda script: _let(F.regexp_replace(script, FUNCTION, ""), lambda top: fold(script, top)))
+    return let(unwrapped, lambda script: let(F.regexp_replace(script, FUNCTION, ""), lambda top: fold(script, top)))

@@ -4,6 +4,8 @@ Patterns in this package anchor with ``\\A`` and ``\\z``, because ``$`` also mat
 line break.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,6 +41,11 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once for ``body``. Spark shares no subexpressions inside conditions or lambdas."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def is_text(content: Column) -> Column:
     """Whether bytes are valid UTF-8 without a zero byte."""
     text = content.cast("string")

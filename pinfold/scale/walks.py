@@ -62,6 +62,7 @@ def _junction_costs(stride: Stride) -> DataFrame:
 def _doubled(stride: Stride, pick: Pick, budget: int) -> Stride | None:
     """A stride of twice the reach, if it fits the budget once the few costliest junctions are hubs."""
     costs = _junction_costs(stride)
+    # There is one class per power of two, so at most some dozens of rows are collected.
     classes = sorted(costs.groupBy("magnitude").agg(F.sum("rows").alias("rows"), F.count("*").alias("nodes")).collect())
     totals = accumulate(group.rows for group in classes)
     too_costly = [group for group, total in zip(classes, totals) if stride.pairs.rows + total > budget]

@@ -1,26 +1,23 @@
 """Raw dumps as the machines write them, read into the shape of the input tables."""
 
 import os
-import sys
+import posixpath
 from collections.abc import Iterator
 
 import pandas as pd
-from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark import cloudpickle
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pinfold.scale.joins import across_all_tasks
 from pinfold.scale.ordering import numbered
-from pinfold.sources.schemas import INPUTS, TEXT, TEXTS, table
-
-# Ship this module with its tasks, so that executors need no copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from pinfold.sources.schemas import INPUTS, LONG, TEXT, TEXTS, table
 
+HOST_FOLDER = "host="
 DUMP_NAME_FORMAT = "yyyyMMdd'T'HHmmssX"
 EXPLICIT_DUMP_ENDING = ".explicit.txt"
 MANIFEST = table(snapshot=TEXT, git_url=TEXT, rev=TEXT)
-SNAPSHOT_FILES = table(snapshot=TEXT, git_url=TEXT, rev=TEXT, path=TEXT)
 FILES_PER_BATCH = 64
 
 
@@ -36,20 +33,51 @@ def read_listing(spark: SparkSession, path: str) -> DataFrame:
     return ordered.select("line_no", "line", F.lit(None).cast(TEXTS).alias("requires"))
 
 
+def _locate(root: str) -> str:
+    return root if "://" in root else os.path.abspath(root)
+
+
+def _with_entries(folders: DataFrame, uri: str, recursive: bool) -> DataFrame:
+    """One row for each entry of each ``folder`` below ``uri``, with its ``path`` and, for a file, ``size``.
+
+    Spark's own file source skips empty files and names that start with a dot or an underscore.
+    """
+
+    def list_folders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        system, base = FileSystem.from_uri(uri)
+        for row in (row for batch in batches for row in batch.to_dict("records")):
+            folder = posixpath.join(base, row["folder"]).rstrip("/")
+            found = system.get_file_info(FileSelector(folder, recursive=recursive))
+            entries = [(entry.path[len(folder) + 1 :], entry.size if entry.is_file else None) for entry in found]
+            yield pd.DataFrame(entries, columns=["path", "size"], dtype=object).assign(**row)
+
+    schema = StructType([*folders.schema, *table(path=TEXT, size=LONG)])
+    return across_all_tasks(folders, "folder").mapInPandas(list_folders, schema)
+
+
+def _empty_dumps(spark: SparkSession, uri: str) -> DataFrame:
+    top = _with_entries(spark.sql("SELECT '' AS folder"), uri, recursive=False)
+    hosts = top.where(F.isnull("size") & F.col("path").startswith(HOST_FOLDER)).selectExpr("path AS folder")
+    files = _with_entries(hosts, uri, recursive=False).where((F.col("size") == 0) & F.col("path").endswith(".txt"))
+    escaped_host = F.replace(F.substr("folder", F.lit(len(HOST_FOLDER) + 1)), F.lit("+"), F.lit("%2B"))
+    return files.select(F.url_decode(escaped_host).alias("host"), F.col("path").alias("file_name"))
+
+
 def read_inventories(spark: SparkSession, root: str) -> DataFrame:
     """Files ``host=HOST/20250601T120000Z.txt`` of ``name version`` lines as ``inventory_lines``.
 
-    A file of the same time ending in ``.explicit.txt`` lists the packages installed on purpose. A
-    dump exists only through its lines, so a machine with nothing to report sends one blank line.
+    A file of the same time ending in ``.explicit.txt`` lists the packages installed on purpose. An
+    empty file gives one null line, so that it still counts as a dump.
     """
-    file_name = F.col("_metadata.file_name")
-    dumps = spark.read.schema(table(value=TEXT, host=TEXT)).text(root, lineSep="\n", pathGlobFilter="*.txt")
-    return dumps.select(
+    texts = spark.read.schema(table(line=TEXT, host=TEXT)).text(root, lineSep="\n", pathGlobFilter="*.txt")
+    lines = texts.select("*", "_metadata.file_name", "_metadata.file_modification_time")
+    captured_at = F.to_timestamp(F.substring_index("file_name", ".", 1), DUMP_NAME_FORMAT)
+    return lines.unionByName(_empty_dumps(spark, _locate(root)), allowMissingColumns=True).select(
         "host",
-        F.to_timestamp(F.substring_index(file_name, ".", 1), DUMP_NAME_FORMAT).alias("captured_at"),
-        F.col("value").alias("line"),
-        file_name.endswith(EXPLICIT_DUMP_ENDING).alias("is_explicit"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
+        captured_at.alias("captured_at"),
+        "line",
+        F.col("file_name").endswith(EXPLICIT_DUMP_ENDING).alias("is_explicit"),
+        F.coalesce("file_modification_time", captured_at).alias("received_at"),
     )
 
 
@@ -57,33 +85,24 @@ def read_snapshots(spark: SparkSession, root: str, manifest: str) -> DataFrame:
     """Checked-out revisions ``root/SNAPSHOT/...`` as ``tree_files``, without their ``.git`` folders.
 
     ``manifest`` is a CSV file with the header ``snapshot,git_url,rev``; folders that it does not
-    list are ignored. Spark's own file source skips empty files and names that start with a dot or
-    an underscore, and a change to those needs approval like any other. So tasks list the folders
-    and, after a shuffle that spreads out a large repository, read the files.
+    list are ignored. Hidden and empty files are included, since a change to them needs approval like
+    any other. Files are read after a shuffle, which spreads out a large repository.
     """
-    uri = root if "://" in root else os.path.abspath(root)
-
-    def list_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        system, base = FileSystem.from_uri(uri)
-        for snapshot in (row for batch in batches for row in batch.to_dict("records")):
-            folder = f"{base.rstrip('/')}/{snapshot['snapshot']}"
-            found = system.get_file_info(FileSelector(folder, recursive=True))
-            paths = [entry.path[len(folder) + 1 :] for entry in found if entry.type == FileType.File]
-            yield pd.DataFrame({"path": paths}, dtype=object).assign(**snapshot)
+    uri = _locate(root)
 
     def read_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         system, base = FileSystem.from_uri(uri)
 
-        def content(snapshot: str, path: str) -> bytes:
-            with system.open_input_file(f"{base.rstrip('/')}/{snapshot}/{path}") as file:
+        def content(folder: str, path: str) -> bytes:
+            with system.open_input_file(posixpath.join(base, folder, path)) as file:
                 return file.read()
 
         for batch in batches:
             for first in range(0, len(batch), FILES_PER_BATCH):
                 files = batch[first : first + FILES_PER_BATCH]
-                yield files.drop(columns="snapshot").assign(content=list(map(content, files.snapshot, files.path)))
+                yield files.drop(columns="folder").assign(content=list(map(content, files.folder, files.path)))
 
     listed = spark.read.csv(manifest, MANIFEST, header=True, enforceSchema=False, mode="FAILFAST")
-    paths = across_all_tasks(listed, "snapshot").mapInPandas(list_files, SNAPSHOT_FILES)
-    tracked = paths.where(~F.col("path").rlike(r"\A\.git(?:/|\z)"))
-    return across_all_tasks(tracked, "snapshot", "path").mapInPandas(read_files, INPUTS["tree_files"])
+    entries = _with_entries(listed.withColumnRenamed("snapshot", "folder"), uri, recursive=True)
+    tracked = entries.where(F.isnotnull("size") & ~F.col("path").rlike(r"\A\.git(?:/|\z)")).drop("size")
+    return across_all_tasks(tracked, "folder", "path").mapInPandas(read_files, INPUTS["tree_files"])

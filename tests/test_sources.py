@@ -47,11 +47,13 @@ def test_text_dumps_are_read_by_host_and_time(cluster_like, tmp_path):
         "host=007/20250602T000000Z.explicit.txt": b"bee 2-1\n",
         "host=8/20250601T000000Z.txt": b"old 1-1\n",
         "host=8/20250603T000000Z.txt": b"\n",
+        "host=a+b%3A9/20250601T000000Z.txt": b"old 1-1\n",
+        "host=a+b%3A9/20250602T000000Z.txt": b"",
     }
     lines = dumps.read_inventories(cluster_like, write_files(tmp_path / "raw", files))
     installed = ingestion.load_inventories(lines, str(tmp_path / "out"))
     assert bag(installed) == bag([("007", "ant", "1-1", False, june(2)), ("007", "bee", "2-1", True, june(2))])
-    assert bag(pq.read_table(tmp_path / "out/rejected_inventory_lines"), "line") == bag([("junk",), ("",)])
+    assert bag(pq.read_table(tmp_path / "out/rejected_inventory_lines"), "line") == bag([("junk",), ("",), (None,)])
 
 
 def test_snapshot_folders_load_like_the_table(spark, tmp_path):

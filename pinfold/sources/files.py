@@ -1,9 +1,13 @@
 """The few file operations that jobs need, on whatever file system a path names."""
 
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
+# Some file systems let a rename overwrite, so threads of one application take turns.
+_PUBLISHING = threading.Lock()
+
 
 class Files:
     """Hadoop's file system API, as configured for a session."""
@@ -55,7 +59,9 @@ class Files:
         """Make a new file appear whole or not at all. Raises ``FileExistsError`` if it is taken."""
         system, location = self._locate(path)
         draft = self._write_draft(location.getParent().toString(), text)
-        if system.exists(location) or not system.rename(draft, location):
+        with _PUBLISHING:
+            is_published = not system.exists(location) and system.rename(draft, location)
+        if not is_published:
             system.delete(draft, False)
             raise FileExistsError(path)
 

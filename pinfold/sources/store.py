@@ -175,13 +175,14 @@ class Store:
 
     def latest(self) -> Snapshot:
         """The newest version. Versions have no gaps, so a galloping search spares a listing."""
-        step = 1
+        version, step = self._version, 1
         while step:
-            if self._has_version(self._version + step):
-                self._version, step = self._version + step, step * 2
+            if self._has_version(version + step):
+                version, step = version + step, step * 2
             else:
                 step //= 2
-        return self.at(self._version)
+        self._version = version
+        return self.at(version)
 
     def at(self, version: int) -> Snapshot:
         """An earlier version."""

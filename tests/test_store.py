@@ -1,5 +1,7 @@
 """Commits are whole, ordered and never destroy an earlier version."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -59,6 +61,12 @@ def test_writers_conflict_only_over_tables_that_they_use(store, pairs):
         store.commit(reader, {"derived": Replace(pairs())})
 
 
+def test_threads_that_race_to_commit_lose_nothing(store):
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(lambda number: store.commit(store.latest(), {}, {f"writer {number}": None}), range(24)))
+    assert sorted(store.latest().marks.values()) == list(range(1, 25))
+
+
 @pytest.mark.parametrize("max_folders", [8, 1], ids=["merged on read", "compacted"])
 def test_every_version_stays_readable(spark, store, pairs, monkeypatch, max_folders):
     monkeypatch.setattr(store_module, "MAX_UPSERT_FOLDERS", max_folders)

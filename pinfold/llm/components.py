@@ -1,0 +1,34 @@
+"""Connected components by alternating large-star and small-star steps (Kiveris and others, 2014)."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pinfold.llm.tasks import store
+from pinfold.scale.joins import lookup
+
+
+def _neighbourhoods(edges: DataFrame) -> DataFrame:
+    """For each node with a smaller neighbour, the ``least`` of them, and whether it ``is_leaf`` of a star."""
+    ends = edges.selectExpr("inline(array(struct(high AS node, low AS other), struct(low AS node, high AS other)))")
+    return (
+        ends.groupBy("node")
+        .agg(F.min("other").alias("least"), (F.min("other") == F.max("other")).alias("is_leaf"))
+        .where("least < node")
+    )
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """The ``root`` (smallest member) of each ``node`` that is not one itself, given links from ``a`` to ``b``.
+
+    The number of steps grows with the logarithm of a component's size, and no neighbourhood is ever gathered.
+    """
+    edges = store(links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low"))
+    while True:
+        nodes = store(_neighbourhoods(edges))
+        if nodes.where("NOT is_leaf").isEmpty():
+            return nodes.selectExpr("node", "least AS root")
+        lowered = lookup(edges, nodes.selectExpr("node AS low", "least"), "low")
+        lowered = lowered.selectExpr("high", "coalesce(least, low) AS low")
+        least = lowered.groupBy("high").agg(F.min("low").alias("least"))
+        moved = lookup(lowered, least, "high", "inner").selectExpr("if(low = least, high, low) AS high", "least AS low")
+        edges = store(moved.distinct())

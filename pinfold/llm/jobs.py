@@ -1,12 +1,63 @@
 """The corpus operators applied to a folder of Parquet tables, with production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pinfold.llm.chat_template import ChatTokenizer
+from pinfold.llm.chat_trees import format_chat_trees, read_chat_trees
+from pinfold.llm.contamination import Matching, find_contamination
 from pinfold.llm.jaccard import similar_groups
+from pinfold.llm.language_model import train_language_model
+from pinfold.llm.mixing import Mixture, mix
+from pinfold.llm.quality import judge_quality
 from pinfold.llm.repeats import remove_repeats
+from pinfold.llm.secret_scan import find_secrets
+from pinfold.llm.toxicity import ToxicityModel, train_toxicity
+from pinfold.llm.url_filter import judge_urls, pattern_rules, site_rules
 from pinfold.sources.tables import table_path
 
+# Action, host and path of the rules for whole sites and their sections.
+SITE_RULES = [
+    ("block", "net", "/"),
+    ("allow", "example.net", "/en/"),
+    ("block", "example.com", "/de/"),
+    ("allow", "org", "/fr/"),
+]
+# Action and pattern of the rules for spam, advertising, log-in pages and programs.
+PATTERN_RULES = [
+    ("block", "||cheap-pills."),
+    ("block", "||casino."),
+    ("block", "||casino-"),
+    ("block", "-casino."),
+    ("block", "||porn."),
+    ("block", "||xxx^"),
+    ("block", "||ads."),
+    ("block", "/adserver/"),
+    ("block", "/wp-login.php^"),
+    ("block", "/checkout/*?session="),
+    ("block", ".exe|"),
+    ("allow", "||ads.*/policy^"),
+]
+
+DOMAIN_WEIGHTS = {"web": 5, "books": 2, "reference": 2, "forums": 1}
+LANGUAGE_WEIGHTS = {"en": 5, "de": 2, "fr": 2, "es": 2}
+DOMAIN_SOURCES = {
+    "books": ["src1", "src2", "src3"],
+    "reference": ["src4", "src5"],
+    "forums": ["src6", "src7", "src8", "src9"],
+}
+MIXTURE = Mixture(
+    weights={
+        **{(domain,): weight for domain, weight in DOMAIN_WEIGHTS.items()},
+        **{(domain, lang): weight for domain in DOMAIN_WEIGHTS for lang, weight in LANGUAGE_WEIGHTS.items()},
+    },
+    domains={source: domain for domain, sources in DOMAIN_SOURCES.items() for source in sources},
+    default_domain="web",
+    share=0.8,
+    max_epochs=2,
+)
+PLAIN_SECRETS = ["assign", "access", "hex"]
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of ``documents``, ``labels``, ``benchmark``, ``pages`` and ``conversations``."""
@@ -14,7 +65,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(documents: DataFrame) -> DataFrame:
-    """Deal out a stored table that has too few splits to occupy half of the cores."""
+    """Deal out a stored table that has too few splits to occupy more than half of the cores."""
     cores = documents.sparkSession.sparkContext.defaultParallelism
     return documents if 2 * documents.rdd.getNumPartitions() > cores else documents.repartition(cores)
 
@@ -24,14 +75,99 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "documents"))
 
 
+def is_held_out(folds: int) -> Column:
+    """Whether a document is in the one of ``folds`` folds that models do not learn from. A null id is."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(True))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a hidden Markov model that has learned from nine tenths of them."""
+    documents = read_documents(spark, folder)
+    scores = train_language_model(documents.where(~is_held_out(10))).score(documents)
+    return scores.select("doc_id", is_held_out(10).alias("held_out"), *scores.columns[1:])
+
+
+def audit_chat_trees(conversations: DataFrame, tokenizer: ChatTokenizer | None = None) -> DataFrame:
+    """Digests of each conversation and of its trained text, as read back from its prefix tree."""
+    tokenizer = tokenizer or ChatTokenizer()
+    return read_chat_trees(format_chat_trees(conversations, tokenizer), tokenizer).selectExpr(
+        "conv_id",
+        "bigint(size(turns)) AS n_turns",
+        r"sha2(array_join(transform(turns, it -> concat(it.role, '\n', it.text, '\n')), ''), 256) AS turns_sha256",
+        "bigint(length(loss_text)) AS loss_chars",
+        "sha2(loss_text, 256) AS loss_sha256",
+        "bigint(length(formatted)) AS formatted_chars",
+    )
+
+
+def toxicity_model(documents: DataFrame, folder: str) -> ToxicityModel:
+    """A model that has learned from four fifths of the labels."""
+    return train_toxicity(documents, read_table(documents.sparkSession, folder, "labels").where(~is_held_out(5)))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be toxic."""
+    documents = read_documents(spark, folder)
+    scores = toxicity_model(documents, folder).score(documents)
+    return scores.select("doc_id", is_held_out(5).alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's measures, and whether it is normal for its language and source."""
+    return judge_quality(read_documents(spark, folder)).withColumn("outliers", F.array_join("outliers", ","))
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """The spans of credentials in each document, with counts and a digest of the common kinds in plain sight."""
+
+    def listed(findings: Column) -> Column:
+        return F.array_join(F.transform(findings, lambda it: F.concat_ws(":", it.kind, it.start, it.end)), ",")
+
+    def plain(*kinds: str) -> Column:
+        return F.filter("findings", lambda it: it.kind.isin(*kinds) & (F.size(it.layers) == 0))
+
+    return find_secrets(read_documents(spark, folder)).select(
+        "doc_id",
+        *(F.size(plain(kind)).cast("long").alias(f"n_{kind}") for kind in PLAIN_SECRETS),
+        F.sha2(listed(plain(*PLAIN_SECRETS)), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+    )
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of each document without the passages of 50 words that an earlier one has."""
     kept_words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return remove_repeats(read_documents(spark, folder), window=50).select(
-        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
+        "doc_id", "n_words", "n_removed", F.sha2(F.coalesce(kept_words, F.lit("")), 256).alias("kept_sha256")
     )
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, and by which site rule or pattern."""
+    sites = site_rules(spark.createDataFrame(SITE_RULES, "action string, host string, path string"))
+    patterns = pattern_rules(spark.createDataFrame(PATTERN_RULES, "action string, pattern string"))
+    judged = judge_urls(read_table(spark, folder, "pages"), sites.union(patterns))
+    return judged.selectExpr("page_id", "host", "path", "site_rule AS rule", "verdict", "pattern_rule")
+
+
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose four-word shingles are at least 85% alike."""
     return similar_groups(read_documents(spark, folder), shingle_words=4, similarity=0.85)
+
+
+def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in ten consecutive words of a benchmark item."""
+    benchmark = read_table(spark, folder, "benchmark")
+    return find_contamination(read_documents(spark, folder), benchmark, Matching(window=10)).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(items)) AS n_items",
+        "sha2(array_join(items, ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )
+
+
+def training_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that fill the target weights, once for each epoch in which they are drawn."""
+    return mix(read_documents(spark, folder), MIXTURE)

@@ -22,8 +22,8 @@ import numpy as np
 # One percent-encoded character, with its UTF-8 continuation bytes.
 PERCENT_ESCAPES = re.compile(r"%[0-9A-Fa-f]{2}(?:%[89ABab][0-9A-Fa-f])*")
 # Characters that are invisible, and the full-width and mathematical forms of ASCII.
-INVISIBLE = "­​‌‍⁠﻿"
-DISGUISED = f"[{INVISIBLE}！-～\U0001d400-\U0001d7ff]"
+INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
+DISGUISED = f"[{INVISIBLE}\uff01-\uff5e\U0001d400-\U0001d7ff]"
 UNICODE_ESCAPES = re.compile(
     r"\\u[0-9A-Fa-f]{4}|\\U000[0-9A-Fa-f]{5}|\\u\{[0-9A-Fa-f]{1,5}\}|\\x[0-9A-Fa-f]{2}|\\[\\/\"']"
     rf"|&#[0-9]{{1,7}};|&#[xX][0-9A-Fa-f]{{1,6}};|&(?:amp|quot|apos|equals|colon|percnt|lowbar);|{DISGUISED}"
@@ -35,6 +35,7 @@ BASE64_RUN = re.compile(rf"(?<!{DIGIT})(?={DIGIT}{{12}})(?:{FULL_LINE})*{DIGIT}+
 PLAIN_WORDS = re.compile(r"[A-Za-z][a-z]*(?:[-_/][a-z]+)*")
 URL_SAFE = str.maketrans("-_", "+/")
 UNREADABLE = re.compile("[\x00-\x08\x0e-\x1f\udc80-\udcff]")
+MIN_READABLE = 9
 # The first bytes of gzip, zlib, bzip2 and xz streams.
 DECOMPRESSORS = {
     (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"): lambda: zlib.decompressobj(32 + zlib.MAX_WBITS),
@@ -110,7 +111,7 @@ def _read_unicode_escape(escape: str) -> str:
 
 
 def _decode_base64(layer: Layer, _: int) -> Iterator[Layer]:
-    """Each run that decodes to mostly readable text or to an archive. Other letters may precede the encoding."""
+    """Each run that decodes to some readable text or to an archive. Other letters may precede the encoding."""
     for run in BASE64_RUN.finditer(layer.text):
         if PLAIN_WORDS.fullmatch(run[0]):
             continue
@@ -120,10 +121,13 @@ def _decode_base64(layer: Layer, _: int) -> Iterator[Layer]:
             used = digits[skipped : len(digits) - ((len(digits) - skipped) % 4 == 1)]
             data = binascii.a2b_base64(letters[used].tobytes() + b"==")
             is_archive = any(data.startswith(magic) for magic in DECOMPRESSORS)
-            if is_archive or max(map(len, UNREADABLE.split(data.decode(errors="surrogateescape")))) >= 9:
+            readable = UNREADABLE.split(data.decode(errors="surrogateescape"))
+            if is_archive or max(map(len, readable)) >= MIN_READABLE:
                 first = np.arange(len(data)) * 4 // 3
                 ends = layer.ends[run.start() + np.append(used[first[:-1] + 1], len(letters) - 1)]
                 yield _from_bytes(data, layer.starts[run.start() + used[first]], ends, (*layer.path, "base64"))
+            if is_archive or len(readable) == 1:
+                break
 
 
 def _decompress(layer: Layer, limit: int) -> Iterator[Layer]:

@@ -98,7 +98,7 @@ def _feature_counts(chunk: pa.RecordBatch) -> Columns:
 def _leanings(sample: DataFrame, share: float) -> classifier.Leanings:
     """The features that toxic texts favour most."""
     toxic, clean = F.col("toxic"), F.col("clean")
-    rate = (toxic + classifier.PRIOR_TEXTS * share) / (toxic + clean + classifier.PRIOR_TEXTS)
+    rate = (toxic + classifier.PRIOR_VOTES * share) / (toxic + clean + classifier.PRIOR_VOTES)
     counts = (
         map_chunks(sample, _feature_counts, "feature long, toxic int, clean int")
         .groupBy("feature")

@@ -15,6 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 
 from pinfold.llm import gru
 from pinfold.llm.arrays import bounds_of, changes, combine, owners_of, ranges
@@ -23,6 +24,8 @@ from pinfold.llm.words import ALPHANUMERIC, LOW_BYTES, Words
 WINDOW_WORDS = 32
 STRIDE_WORDS = 24
 BEST_WINDOWS = 4
+# How soft the maximum over windows is. The higher, the more a second suspicious window adds to the first.
+SOFTNESS = 2.0
 WINDOWS_AT_ONCE = 512
 
 # Character n-grams as (size in bytes, place from the word's start at 0 to its end at 3).
@@ -33,7 +36,10 @@ EMBEDDING = 6
 HIDDEN = 12
 ATTENTION_KEYS = 8
 
-PRIOR_TEXTS = 8
+# One text gives a feature at most so many votes, and every feature starts with so many neutral ones.
+VOTES_PER_TEXT = 5
+PRIOR_VOTES = 24
+
 BATCH_TEXTS = 32
 NETWORK_RATE = 0.02
 EMBEDDING_RATE = 0.002
@@ -76,7 +82,7 @@ def parse(texts: pa.Array) -> Parsed:
     for size, place in GRAMS:
         taken = np.minimum(sizes, size)
         gram = octets[starts + (sizes - taken) * place // 3] & LOW_BYTES[taken]
-        features.append(combine(gram, (place + 1) // 2))
+        features.append(combine(gram, 4 * size + (place + 1) // 2))
     return Parsed(words, spellings, np.column_stack(features))
 
 
@@ -100,20 +106,27 @@ def best_windows(texts: np.ndarray, merit: np.ndarray, n_texts: int) -> np.ndarr
     return order[np.where(ranks < counts[:, None], bounds_of(counts)[:-1, None] + ranks, -1)]
 
 
+def _by_text(parsed: Parsed) -> tuple[Parsed, np.ndarray, np.ndarray]:
+    """Give each text spellings of its own. Also returns each one's text, and how many there have each feature."""
+    spellings, keys = pd.factorize(parsed.words.owners() << 32 | parsed.spellings)
+    features, texts = parsed.features[keys & 0xFFFFFFFF], keys >> 32
+    codes, _ = pd.factorize(combine(features, texts[:, None]).ravel())
+    return Parsed(parsed.words, spellings, features), texts, np.bincount(codes)[codes].reshape(features.shape)
+
+
 def count_features(parsed: Parsed, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each distinct feature, with the numbers of positive and of negative texts that have it."""
+    """Each distinct feature with its positive and negative votes: one for each spelling of a text that has it."""
+    parsed, texts, alike = _by_text(parsed)
     codes, features = pd.factorize(parsed.features.ravel())
-    uses = np.sort(parsed.words.owners() << 32 | parsed.spellings)
-    uses = uses[changes(uses)]
-    uses = np.sort((uses >> 32 << 32)[:, None] | codes.reshape(-1, N_FEATURES)[uses & 0xFFFFFFFF], axis=None)
-    uses = uses[changes(uses)]
-    counts = np.bincount(2 * (uses & 0xFFFFFFFF) + labels[uses >> 32], minlength=2 * len(features))
+    votes = np.minimum(VOTES_PER_TEXT / alike.ravel(), 1)
+    counts = np.bincount(2 * codes + np.repeat(labels[texts], N_FEATURES), votes, 2 * len(features))
+    counts = np.rint(counts).astype(np.int64)
     return features, counts[1::2], counts[::2]
 
 
 @dataclass(frozen=True)
 class Leanings:
-    """How many ``positive`` and ``negative`` texts have each feature, where positive texts are a ``share`` of all."""
+    """The ``positive`` and ``negative`` votes of some features, where positive texts are a ``share`` of all."""
 
     features: np.ndarray
     positive: np.ndarray
@@ -124,17 +137,22 @@ class Leanings:
     def _index(self) -> pd.Index:
         return pd.Index(self.features)
 
-    def of(self, features: np.ndarray, own_label: int | None = None) -> np.ndarray:
+    def of(self, features: np.ndarray, own_positive: ArrayLike = 0, own_negative: ArrayLike = 0) -> np.ndarray:
         """For each spelling, the gain in log odds from the word and from its best n-gram; then a row of zeros.
 
-        A text that was counted gives its ``own_label``, and is taken out of the counts again, so that in training
-        the network sees the leanings as it will see them for a new text.
+        The own votes of a text that was counted are taken out again, so that in training the network sees the
+        leanings as it will see them for a new text.
         """
-        positive = np.maximum(self.positive - (own_label == 1), 0) / (PRIOR_TEXTS * self.share)
-        negative = np.maximum(self.negative - (own_label == 0), 0) / (PRIOR_TEXTS * (1 - self.share))
-        gains = np.append(np.maximum(np.log1p(positive) - np.log1p(negative), 0), 0).astype(np.float32)
-        found = gains[self._index.get_indexer(features.T.ravel())].reshape(N_FEATURES, -1)
-        return np.pad(np.column_stack([found[0], found[1:].max(axis=0)]), [(0, 1), (0, 0)])
+        rows = self._index.get_indexer(features.ravel()).reshape(features.shape)
+        known = rows >= 0
+
+        def support(votes: np.ndarray, own: ArrayLike, share: float) -> np.ndarray:
+            return np.log1p((votes[rows[known]] - np.broadcast_to(own, rows.shape)[known]) / (PRIOR_VOTES * share))
+
+        gains = np.zeros((len(rows) + 1, N_FEATURES), np.float32)
+        gains[:-1][known] = support(self.positive, own_positive, self.share)
+        gains[:-1][known] -= support(self.negative, own_negative, 1 - self.share)
+        return np.maximum(np.column_stack([gains[:, 0], gains[:, 1:].max(axis=1)]), 0)
 
 
 def _buckets(features: np.ndarray) -> np.ndarray:
@@ -144,14 +162,13 @@ def _buckets(features: np.ndarray) -> np.ndarray:
 
 def examples_of(texts: pa.Array, labels: np.ndarray, leanings: Leanings) -> Examples:
     """The most suspicious windows of labelled texts. In a negative text they are the ones to learn most from."""
-    parsed = parse(texts)
-    windows = windows_of(parsed)
-    by_label = np.stack([leanings.of(parsed.features, label) for label in (0, 1)])
-    seen = by_label[labels[windows.texts], windows.spellings]
-    chosen = best_windows(windows.texts, np.exp(seen.sum(axis=2)).sum(axis=0), len(texts))
+    parsed, owners, alike = _by_text(parse(texts))
+    windows, votes, own_label = windows_of(parsed), np.minimum(alike, VOTES_PER_TEXT), labels[owners, None]
+    seen = leanings.of(parsed.features, votes * own_label, votes * (1 - own_label))
+    chosen = best_windows(windows.texts, np.exp(seen.sum(axis=1))[windows.spellings].sum(axis=0), len(texts))
     spellings = np.pad(windows.spellings.T, [(0, 1), (0, 0)], constant_values=-1)[chosen]
     lengths = np.append(windows.lengths, 0)[chosen]
-    return Examples(labels, lengths, _buckets(parsed.features)[spellings], by_label[labels[:, None, None], spellings])
+    return Examples(labels, lengths, _buckets(parsed.features)[spellings], seen[spellings])
 
 
 def _embed(weights: gru.Weights, buckets: np.ndarray, leanings: np.ndarray) -> np.ndarray:
@@ -166,6 +183,10 @@ def _scatter(buckets: np.ndarray, gradients: np.ndarray) -> np.ndarray:
     return np.stack(sums, axis=1, dtype=np.float32)
 
 
+def _soft_maximum(logits: np.ndarray) -> np.ndarray:
+    return SOFTNESS * np.logaddexp.reduce(logits / SOFTNESS, axis=1)
+
+
 def _gradients(weights: gru.Weights, batch: Examples) -> gru.Weights:
     """The gradient of the mean cross-entropy of a batch of texts."""
     exists = batch.lengths > 0
@@ -174,9 +195,9 @@ def _gradients(weights: gru.Weights, batch: Examples) -> gru.Weights:
     vectors = _embed(weights, buckets, batch.leanings[exists]) * inside[..., None]
     logits = np.full(exists.shape, -np.inf, np.float32)
     logits[exists], trace = gru.forward(weights, np.ascontiguousarray(vectors.transpose(1, 2, 0)), lengths)
-    pooled = np.logaddexp.reduce(logits, axis=1, keepdims=True)
+    pooled = _soft_maximum(logits)[:, None]
     errors = (gru.sigmoid(pooled) - batch.labels[:, None]).astype(np.float32) / len(pooled)
-    gradients, d_vectors = gru.backward(weights, trace, (errors * np.exp(logits - pooled))[exists])
+    gradients, d_vectors = gru.backward(weights, trace, (errors * np.exp((logits - pooled) / SOFTNESS))[exists])
     d_words, used = d_vectors.transpose(2, 0, 1)[inside], buckets[inside]
     gradients["words"] = _scatter(used[:, :1], d_words[:, :EMBEDDING])
     gradients["characters"] = _scatter(used[:, 1:], d_words[:, EMBEDDING : 2 * EMBEDDING] / len(GRAMS))
@@ -215,4 +236,4 @@ def classify(texts: pa.Array, weights: gru.Weights, leanings: Leanings) -> tuple
         inputs = np.ascontiguousarray(vectors.take(windows.spellings[:, some], axis=0).swapaxes(1, 2))
         logits[some] = gru.forward(weights, inputs, windows.lengths[some])[0]
     best = best_windows(windows.texts, logits[:-1], len(texts))
-    return gru.sigmoid(np.logaddexp.reduce(logits[best], axis=1)), np.append(windows.starts, -1)[best[:, 0]]
+    return gru.sigmoid(_soft_maximum(logits[best])), np.append(windows.starts, -1)[best[:, 0]]

@@ -1,49 +1,73 @@
 """Grouping failed builds by the look of their logs, without any list of known causes."""
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, Normalizer
+from pyspark.ml.feature import IDF, ElementwiseProduct, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pinfold.functions import logs
-from pinfold.learning.models import token_encoder
+from pinfold.learning.models import hash_tokens
 from pinfold.operators.builds import STEP, build_steps
 from pinfold.scale.checkpoints import materialize, measure
 from pinfold.scale.joins import lookup
+from pinfold.scale.ordering import running, total
 
 MAX_GROUPS = 12
-VOCABULARY_SIZE = 4_096
 MAX_ITERATIONS = 20
 SEED = 17
 
-# A term in a smaller share of the logs names a package or a file rather than a cause.
-MIN_TERM_SHARE = 0.03
+# So many of the groups are held back, to divide one that takes most of the logs.
+SPARE_GROUPS = 2
+
+
+def _term_weights(vectors: DataFrame, n_logs: int) -> ElementwiseProduct:
+    """A cause shows in terms that recur but are not everywhere; a term of one log names a package or a file."""
+    rarity = IDF(inputCol="present").fit(vectors).idf.toArray()
+    recurrence = np.log(n_logs + 1) - rarity
+    return ElementwiseProduct(scalingVec=rarity * recurrence**2, inputCol="present", outputCol="weighted")
+
+
+def _divide_majority(grouped: DataFrame, n_logs: int, first_spare: int) -> DataFrame:
+    """With more causes than groups, k-means lumps the long tail together. Such a lump is cut into even parts.
+
+    Its looks are lined up by their MinHash, which tends to keep similar ones side by side.
+    """
+    largest = grouped.groupBy("cluster_id").count().orderBy(F.desc("count")).first()
+    if 2 * largest["count"] <= n_logs:
+        return grouped
+    looks = grouped.where(F.col("cluster_id") == largest.cluster_id).groupBy("min_hash", "look").count()
+    part = F.expr(f"int(before * {SPARE_GROUPS + 1} div {largest['count']})")
+    lined_up = running(looks, [], ["min_hash", "look"], before=total(F.col("count")))
+    moved = lined_up.where(part > 0).select("look", (part + (first_spare - 1)).alias("spare"))
+    return lookup(grouped, moved, "look").withColumn("cluster_id", F.coalesce("spare", "cluster_id"))
 
 
 def group_failures(results: DataFrame, max_groups: int = MAX_GROUPS) -> DataFrame:
     """Each failed build step that has a log, with its ``cluster_id``.
 
-    A log is the set of word pairs in its normalized lines, so its length, colours and numbers do
-    not matter. The sets are weighted by rarity and clustered with k-means on the unit sphere.
+    A log is the set of all word pairs in its normalized lines, so its length, colours and numbers do
+    not matter. The sets are hashed, weighted and clustered with k-means on the unit sphere.
     """
     failed = build_steps(results).where(F.col("failed") & F.isnotnull("log"))
     described = failed.select(
         *STEP, "name", logs.needs_key(F.col("log")).alias("needs_key"), logs.terms(F.col("log")).alias("tokens")
     )
-    failures = measure(described.distinct())
+    min_hash = F.array_min(F.transform("tokens", lambda token: F.xxhash64(token)))
+    hashed = hash_tokens(described.distinct()).withColumns({"look": F.xxhash64("present"), "min_hash": min_hash})
+    failures = measure(hashed.drop("tokens"))
     columns = [*STEP, "name", "needs_key", "cluster_id", "look"]
-    encoder = token_encoder(failures.frame, VOCABULARY_SIZE, max(MIN_TERM_SHARE * failures.rows, 2))
-    vectors = encoder.transform(failures.frame).withColumn("look", F.xxhash64("present"))
-    n_groups = vectors.select("look").distinct().limit(max_groups).count()
+    n_groups = failures.frame.select("look").distinct().limit(max(max_groups - SPARE_GROUPS, 1)).count()
     if n_groups < 2:
-        return vectors.withColumn("cluster_id", F.lit(0)).select(columns)
+        return failures.frame.withColumn("cluster_id", F.lit(0)).select(columns)
     stages = [
-        IDF(inputCol="present", outputCol="weighted"),
+        _term_weights(failures.frame, failures.rows),
         Normalizer(inputCol="weighted", outputCol="features"),
         KMeans(k=n_groups, maxIter=MAX_ITERATIONS, seed=SEED, predictionCol="cluster_id"),
     ]
-    return materialize(Pipeline(stages=stages).fit(vectors).transform(vectors).select(columns))
+    clustered = Pipeline(stages=stages).fit(failures.frame).transform(failures.frame)
+    return _divide_majority(materialize(clustered.select(*columns, "min_hash")), failures.rows, n_groups).select(columns)
 
 
 def describe_groups(grouped: DataFrame, results: DataFrame) -> DataFrame:

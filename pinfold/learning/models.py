@@ -1,64 +1,73 @@
 """Training on the past and scoring the rest, with Spark ML.
 
 Examples have numeric features, a ``tokens`` array for everything categorical, a ``label`` and
-``is_training``. Whatever is fitted, vocabulary included, sees the training rows only.
+``is_training``. Whatever is fitted sees the training rows only. Tokens are hashed rather than looked
+up in a vocabulary, so the rarest one counts too.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.ml import Estimator, Model
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pinfold.scale.checkpoints import measure
+from pinfold.scale.checkpoints import measure, scratch_path
+from pinfold.settings import Settings
 
-VOCABULARY_SIZE = 256
-MIN_ROWS_PER_TOKEN = 3
-MAX_ITERATIONS = 15
-TOLERANCE = 1e-3
+MAX_ITERATIONS = 30
+TOLERANCE = 1e-4
 
 # The weight of the ridge penalty, in training rows; it fades as the history grows.
-PRIOR_ROWS = 10.0
+PRIOR_ROWS = 3.0
 
 
-def token_encoder(rows: DataFrame, size: int, min_rows: float) -> CountVectorizerModel:
-    """Turns ``tokens`` into a vector ``present`` over the commonest tokens of the given rows.
+def hash_tokens(rows: DataFrame) -> DataFrame:
+    """Add ``present``: a sparse vector with a 1 for each of the row's ``tokens``."""
+    buckets = Settings.of(rows.sparkSession).token_buckets
+    return HashingTF(inputCol="tokens", outputCol="present", numFeatures=buckets, binary=True).transform(rows)
 
-    Ties are broken by the token, so the same rows give the same model however they are partitioned.
-    """
-    counts = rows.select(F.explode(F.array_distinct("tokens")).alias("token")).groupBy("token").count()
-    commonest = counts.where(F.col("count") >= min_rows).orderBy(F.desc("count"), "token").take(size)
-    vocabulary = [row.token for row in commonest] or [""]
-    return CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="present", binary=True)
+
+def _without_summary(model: Model, spark: SparkSession) -> Model:
+    """A training summary holds the session, which cannot be sent to tasks. A model that was stored has none."""
+    path = scratch_path(spark, "model")
+    model.save(path)
+    return type(model).load(path)
 
 
 def _fit_and_score(
-    examples: DataFrame, numeric: Sequence[str], family: str, base_rate: Callable[[int, float], float]
+    examples: DataFrame,
+    numeric: Sequence[str],
+    estimator: Estimator,
+    score: Column,
+    base_rate: Callable[[int, float], float],
 ) -> DataFrame:
     """A history that is empty or all alike teaches nothing, and gives ``base_rate(count, sum)``."""
     label = F.when(F.col("is_training"), F.col("label"))
-    measured = measure(examples, n=F.count(label), sum=F.sum(label), varies=F.min(label) < F.max(label))
-    training, later = measured.frame.where("is_training"), measured.frame.where(~F.col("is_training"))
+    # Every iteration of the solver runs a task per partition, so they should be few and even.
+    balanced = examples.hint("rebalance")
+    measured = measure(balanced, n=F.count(label), sum=F.sum(label), varies=F.min(label) < F.max(label))
     n = measured.figures["n"]
     if not measured.figures["varies"]:
-        return later.withColumn("score", F.lit(base_rate(n, measured.figures["sum"] or 0.0)))
-    stages = [
-        token_encoder(training, VOCABULARY_SIZE, MIN_ROWS_PER_TOKEN),
-        VectorAssembler(inputCols=[*numeric, "present"], outputCol="features"),
-        GeneralizedLinearRegression(
-            family=family, regParam=PRIOR_ROWS / n, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="score"
-        ),
-    ]
-    return Pipeline(stages=stages).fit(training).transform(later).drop("present", "features")
+        usual = base_rate(n, measured.figures["sum"] or 0.0)
+        return measured.frame.where("NOT is_training").withColumn("score", F.lit(usual))
+    rows = VectorAssembler(inputCols=[*numeric, "present"], outputCol="features").transform(hash_tokens(measured.frame))
+    # Standardizing would lift the penalty from the rare tokens, which need it most.
+    estimator.setParams(regParam=PRIOR_ROWS / n, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+    model = _without_summary(estimator.fit(rows.where("is_training")), examples.sparkSession)
+    return model.transform(rows.where("NOT is_training")).select(*examples.columns, score.alias("score"))
 
 
 def classify(examples: DataFrame, numeric: Sequence[str]) -> DataFrame:
     """The rows outside training, with the probability of label 1 as ``score``."""
-    return _fit_and_score(examples, numeric, "binomial", lambda n, positives: (positives + 1) / (n + 2))
+    probability = vector_to_array(F.col("probability"))[1]
+    return _fit_and_score(examples, numeric, LogisticRegression(), probability, lambda n, ones: (ones + 1) / (n + 2))
 
 
 def regress(examples: DataFrame, numeric: Sequence[str], default: float) -> DataFrame:
     """The rows outside training, with the expected label as ``score``; ``default`` without a history."""
-    return _fit_and_score(examples, numeric, "gaussian", lambda n, total: total / n if n else default)
+    estimator, expected = LinearRegression(solver="l-bfgs"), F.col("prediction")
+    return _fit_and_score(examples, numeric, estimator, expected, lambda n, total: total / n if n else default)

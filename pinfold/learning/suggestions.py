@@ -1,7 +1,9 @@
 """Suggesting approved packages to a machine from what similar machines chose.
 
 Hosts are never compared pair by pair. MinHash sorts each into a few cohorts of hosts with
-overlapping choices, each cohort is summed up in one profile, and a host's cohorts vote.
+overlapping choices, and each cohort ranks all that its hosts chose in one chart. A name counts by
+the best vote that any of a host's cohorts gives it. A host that has n packages therefore finds its
+best ten within the first n + 10 places of each chart, and reads no further.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,8 +19,8 @@ MIN_CHOICES = 5
 # Hashes per cohort key: one makes a broad cohort, two a narrow one.
 COHORT_HASHES = (1, 1, 1, 1, 2, 2, 2, 2, 2, 2)
 
-# A cohort votes for what at least this share of its hosts chose.
-MIN_COHORT_SHARE = 0.1
+# The cohort of all hosts. Its chart is the whole catalog, and it only fills places that the others leave open.
+EVERYONE = 0
 
 PLACES_PER_BLOCK = 1_024
 
@@ -28,35 +30,39 @@ def choices_of(installed: DataFrame, packages: DataFrame) -> DataFrame:
     return lookup(installed, packages.select("name"), "name", "left_semi").select("host", "name", "is_explicit")
 
 
-def _cohort_votes(choices: DataFrame) -> DataFrame:
+def _cohorts(choices: DataFrame) -> DataFrame:
     def signature(band: int, width: int) -> Column:
         minima = (F.min(F.xxhash64(F.lit(band), F.lit(row), "name")) for row in range(width))
         return F.xxhash64(*minima)
 
     keys = F.array(*(signature(band, width) for band, width in enumerate(COHORT_HASHES)))
-    cohorts = materialize(choices.groupBy("host").agg(keys.alias("cohorts")))
-    members = cohorts.select("host", F.explode("cohorts").alias("cohort"))
-    sizes = members.groupBy("cohort").agg(F.count("*").alias("size")).where("size > 1")
+    return materialize(choices.groupBy("host").agg(keys.alias("cohorts")))
+
+
+def _charts(choices: DataFrame, cohorts: DataFrame, packages: DataFrame) -> DataFrame:
+    """Each ``cohort``'s names with their ``vote`` and ``rank``."""
+    sizes = cohorts.select(F.explode("cohorts").alias("cohort")).groupBy("cohort").agg(F.count("*").alias("size"))
     chosen = lookup(choices, cohorts, "host").select(F.explode("cohorts").alias("cohort"), "name")
-    profiles = lookup(chosen.groupBy("cohort", "name").count(), sizes, "cohort", "inner").where(
-        (F.col("count") >= MIN_COHORT_SHARE * F.col("size")) & (F.col("count") < F.col("size"))
+    votes = lookup(chosen.groupBy("cohort", "name").count(), sizes, "cohort", "inner").where("count < size")
+    demand = packages.select("name").join(choices.groupBy("name").count(), "name", "left")
+    charts = votes.selectExpr("cohort", "name", "count / (size + 1) AS vote").union(
+        demand.selectExpr(f"{EVERYONE}L", "name", "-1 / (zeroifnull(count) + 1)")
     )
-    return lookup(members, profiles, "cohort", "inner").selectExpr("host", "name", "count / (size + 1) AS vote")
+    return numbered(charts, [F.desc("vote"), "name"], "rank", keys=["cohort"])
 
 
-def _popular_fallbacks(hosts: DataFrame, held: DataFrame, packages: DataFrame, count: int) -> DataFrame:
-    """For a host that has n packages, the n + ``count`` most chosen, of which it must lack ``count``."""
-    demand = held.where("is_explicit").groupBy("name").count()
-    ranked = packages.select("name").join(demand, "name", "left")
-    charts = numbered(ranked, [F.desc_nulls_last("count"), "name"], "popularity").drop("count")
-    needs = hosts.join(held.groupBy("host").count(), "host", "left").select(
-        "host", (F.zeroifnull("count") + count).alias("last")
+def _ranks_to_read(hosts: DataFrame, held: DataFrame, cohorts: DataFrame, count: int) -> DataFrame:
+    """For a host that has n packages, the first n + ``count`` ranks of its cohorts."""
+    needs = hosts.join(held.groupBy("host").count(), "host", "left").join(cohorts, "host", "left")
+    members = needs.selectExpr(
+        "host",
+        f"zeroifnull(count) + {count} AS last",
+        f"explode(array_append(coalesce(cohorts, array()), {EVERYONE}L)) AS cohort",
     )
-    blocks = needs.selectExpr("host", "last", f"explode(sequence(1, last, {PLACES_PER_BLOCK})) AS first")
-    places = across_all_tasks(blocks, "host", "first").selectExpr(
-        "host", f"explode(sequence(first, least(last, first + {PLACES_PER_BLOCK - 1}))) AS popularity"
+    blocks = members.selectExpr("*", f"explode(sequence(1, last, {PLACES_PER_BLOCK})) AS first")
+    return across_all_tasks(blocks, "host", "cohort", "first").selectExpr(
+        "host", "cohort", f"explode(sequence(first, least(last, first + {PLACES_PER_BLOCK - 1}))) AS rank"
     )
-    return lookup(places, charts, "popularity", "inner")
 
 
 def suggest(hosts: DataFrame, held: DataFrame, packages: DataFrame, count: int = SUGGESTIONS) -> DataFrame:
@@ -68,16 +74,17 @@ def suggest(hosts: DataFrame, held: DataFrame, packages: DataFrame, count: int =
         packages: The catalog.
         count: How many to suggest. Overall popularity fills the places that cohorts leave open.
     """
-    hosts = hosts.select("host")
-    votes = lookup(_cohort_votes(held.where("is_explicit")), hosts, "host", "left_semi")
+    choices = held.where("is_explicit")
+    cohorts = _cohorts(choices)
+    ranks = _ranks_to_read(hosts.select("host"), held, cohorts, count)
     candidates = (
-        votes.unionByName(_popular_fallbacks(hosts, held, packages, count), allowMissingColumns=True)
+        lookup(ranks, _charts(choices, cohorts, packages), ["cohort", "rank"], "inner")
         .groupBy("host", "name")
-        .agg(F.sum(F.col("vote").cast("decimal(9, 8)")).alias("votes"), F.min("popularity").alias("popularity"))
+        .agg(F.max("vote").alias("vote"))
         .join(held, ["host", "name"], "left_anti")
     )
     # Spark keeps only each task's best rows per host before it shuffles for this window.
-    best_first = Window.partitionBy("host").orderBy(F.desc_nulls_last("votes"), F.asc_nulls_last("popularity"), "name")
+    best_first = Window.partitionBy("host").orderBy(F.desc("vote"), "name")
     placed = candidates.select("host", F.row_number().over(best_first).alias("place"), "name")
     return placed.where(F.col("place") <= count)
 

@@ -25,6 +25,7 @@ class Settings:
         snapshot_at: When the ``packages`` table was exported. Later feed rows are news to it.
         lock_at: The point that the version lock is rebuilt for unless a job is given another.
         train_until: Models learn from rows before this time and score the rest.
+        token_buckets: How many weights a model has for the tokens, all of which are hashed into them.
         store: A store whose catalog and index the jobs read instead of the exported ones.
     """
 
@@ -34,6 +35,7 @@ class Settings:
     snapshot_at: datetime = datetime(2025, 6, 1, tzinfo=UTC)
     lock_at: datetime = datetime(2025, 4, 1, tzinfo=UTC)
     train_until: datetime = datetime(2025, 5, 1, tzinfo=UTC)
+    token_buckets: int = 2**16
     store: str | None = None
 
     @classmethod
@@ -43,5 +45,5 @@ class Settings:
         for field in fields(cls):
             text = spark.conf.get(PREFIX + field.name, None)
             if text is not None:
-                chosen[field.name] = parse_instant(text) if field.type is datetime else text
+                chosen[field.name] = {datetime: parse_instant, int: int}.get(field.type, str)(text)
         return cls(**chosen)

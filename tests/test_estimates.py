@@ -1,6 +1,7 @@
 """Sketches against exact answers, and models against rows that they have not seen."""
 
 import math
+import random
 import statistics
 from collections import Counter, defaultdict
 from datetime import UTC, datetime
@@ -9,12 +10,14 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from pinfold.learning.models import classify
+from pinfold.learning.suggestions import suggest
 from pinfold.operators.inventories import install_reach
 from pinfold.plans import predictions
 from pinfold.plans.builds import approx_build_durations
 from pinfold.plans.fleet import approx_install_reach
 from tests.awkward import awkward_tables
-from tests.support import bag, june, records, stated
+from tests.support import bag, frame, june, records, stated
 
 MAY = datetime(2025, 5, 1, tzinfo=UTC)
 
@@ -153,3 +156,34 @@ def test_suggestions_are_new_to_the_host_and_find_its_hidden_choice(request, spa
         assert set(rows.name) <= lacking and rows.name.is_unique
         assert sorted(rows.place) == list(range(1, min(len(lacking), 10) + 1))
     assert (suggested.name == suggested.hidden_name).sum() >= min_hit_rate * suggested.host.nunique()
+
+
+def test_a_long_tail_of_rare_causes_is_not_lumped_into_one_group(spark, inputs):
+    def log_of(cause):
+        # The logs are made up for the test.
+        word = "".join(chr(ord("a") + int(digit)) for digit in f"{cause:02d}")
+        return f"starting the build\n{word}lib lacks {word}header near {word}file\nthe build was stopped"
+
+    causes = [0, 1] * 100 + list(range(2, 42)) * 20
+    steps = [(run, 0, "build", f"c{cause}", 1, log_of(cause), None, None, june()) for run, cause in enumerate(causes)]
+    failures = predictions.cluster_build_failures(spark, inputs(run_results=steps)).toPandas()
+    sizes = failures.cluster_id.value_counts()
+    assert len(sizes) >= 5 and sizes.max() <= 0.6 * len(causes) and set(sizes.index) <= set(range(12))
+    assert (failures.groupby("name").cluster_id.nunique() == 1).all()
+
+
+def test_a_rare_token_that_decides_the_label_is_learned_among_many_common_ones(spark):
+    draw, common = random.Random(0), [f"common {number}" for number in range(300)]
+    labels = [float(draw.random() < 0.05) for _ in range(1_500)]
+    rows = [(draw.sample(common, 40) + ["rare"] * int(label), label, at < 1_000) for at, label in enumerate(labels)]
+    scored = classify(frame(spark, "tokens array<string>, label double, is_training boolean", rows), []).toPandas()
+    assert area_under_roc(scored.label == 1, scored.score) >= 0.99
+
+
+def test_a_niche_choice_of_a_large_cohort_beats_what_is_popular_elsewhere(spark):
+    held = [(f"lab{host}", f"tool{tool}", True) for host in range(100) for tool in range(20)]
+    held += [(f"lab{host}", "niche", True) for host in (1, 2, 3)] + [(f"desk{at}", "hit", True) for at in range(500)]
+    packages = frame(spark, "name string", [(name,) for name in {row[1] for row in held}])
+    choices = frame(spark, "host string, name string, is_explicit boolean", held)
+    suggested = suggest(frame(spark, "host string", [("lab0",)]), choices, packages)
+    assert bag(suggested) == bag([("lab0", 1, "niche"), ("lab0", 2, "hit")])

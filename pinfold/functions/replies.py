@@ -24,11 +24,14 @@ def is_json(body: Column) -> Column:
 
 def package_base(body: Column) -> Column:
     """The recipe base in a valid body; null unless it is a non-empty JSON string."""
+    # A path that matches once loses the quotes that tell a string from a number. One that matches twice keeps them.
+    twice = F.concat(F.lit("["), body, F.lit(","), body, F.lit("]"))
+    is_string = F.get_json_object(twice, BASE_PATH.replace("$", "$[*]")).startswith('["')
 
     def base_of(reply: Column) -> Column:
         base = F.try_variant_get(reply, BASE_PATH, "variant")
         # A variant cannot hold an object that repeats a key, although JSON allows it.
-        with_repeated_keys = F.when(reply.isNull(), F.get_json_object(body, BASE_PATH))
+        with_repeated_keys = F.when(reply.isNull(), F.when(is_string, F.get_json_object(body, BASE_PATH)))
         return with_repeated_keys.when(F.schema_of_variant(base) == "STRING", base.cast("string"))
 
     return non_empty(let(F.try_parse_json(body), base_of))

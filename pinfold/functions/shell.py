@@ -3,7 +3,8 @@
 The statements outside functions are folded into a map from name to list of words; a scalar is a
 list of one. Assignments, ``+=``, arrays, parameter expansion, string tests, ``&&``, ``||`` and
 ``if`` are followed. Whatever would take running a command is unknown, which is null, and so is
-everything computed from it or assigned under a condition on it. The fold never guesses.
+everything computed from it or assigned under a condition on it. A recipe in which the end of a
+function cannot be told, or which gives a variable an attribute, is unknown as a whole.
 """
 
 from collections.abc import Sequence
@@ -22,16 +23,35 @@ WORD = rf"(?:{NESTED}|{PARENTHESES}|\S)++"
 KEYWORD = r"(?:if|elif|then|else|do)(?=\s)"
 COMMAND = rf"(?:{NESTED}|{PARENTHESES}|\[\[.*?\]\]|(?!&&|\|\||\s#)[^;\n])++"
 STATEMENT = rf"(?s){COMMENT}|(&&|\|\||{KEYWORD}|(?=\S){COMMAND})"
-FUNCTION_HEAD = r"^[ \t]*(?:function[ \t]+{name}(?:[ \t]*\(\))?|{name}[ \t]*\(\))\s*\{{"
-ANY_FUNCTION_HEAD = FUNCTION_HEAD.format(name=r"[\w@.+-]++")
-FUNCTION = r"(?msd)" + ANY_FUNCTION_HEAD + r"(?:[^\n]*[;\s]\}[ \t]*$|.*?(?:^\}|\z))"
+FUNCTION_HEAD = r"(?:^|(?<=;))[ \t]*(?:function[ \t]+{name}(?:[ \t]*\([ \t]*\)|(?=\s))|{name}[ \t]*\([ \t]*\))"
+ANY_FUNCTION_HEAD = "(?msd)" + FUNCTION_HEAD.format(name=r"[\w@.+-]++")
+HERE_DOCUMENT = r"""(?msd)^([^#\n]*?(?<!<)<<-?[ \t]*['"\\]?(\w++)[^\n]*+)\n.*?^\t*\2$"""
+OPENING_BRACE, CLOSING_BRACE = r"(?<![^\s;&|()])\{(?=\s)", r"[;&\n)][ \t]*+\}(?![^\s;&|<>)])"
+MAX_BRACE_DEPTH = 4
+
+
+def _brace_group(depth: int) -> str:
+    inner = f"{_brace_group(depth - 1)}|" if depth > 1 else ""
+    plain = rf"\w++|(?!{OPENING_BRACE}|{CLOSING_BRACE})[^'\"]"
+    return rf"{OPENING_BRACE}(?:{NESTED}|{COMMENT}|{inner}{plain})*+{CLOSING_BRACE}"
+
+
+# The patterns of a case statement have unmatched parentheses, so a subshell with one has no sure end.
+SUBSHELL = rf"\((?:{NESTED}|{COMMENT}|\([^()]*+\)|(?!\bcase\s)[^()])*+\)"
+FUNCTION = rf"{ANY_FUNCTION_HEAD}\s*+(?:{_brace_group(MAX_BRACE_DEPTH)}|{SUBSHELL})"
+
+# After a function whose end was not found, or an attribute that alters what is assigned, no value is certain.
+SPOILS_EVERYTHING = rf"{ANY_FUNCTION_HEAD}|^[^#\n]*?\b(?:declare|typeset)(?:[ \t]+[-+]\w+)*[ \t]+-\w*[Acilnu]"
 
 ASSIGNMENT = rf"(?s)\A(?:(?:export|readonly|declare(?: -[agrx]+)?)\s+)?({NAME})(\+?)=({WORD})?\s*\z"
 PARAMETER = rf"(?s)\A\$\{{?({NAME})(?:\[([@*]|[0-9]{{1,9}})\])?(:-|:\+|##?|%%?|//?|\^\^|,,)?([^}}]*)\}}?\z"
 STRING_TEST = rf"(?s)\A(?:\[\[?|test)\s+(?:(-[nz])|({WORD})\s+(==?|!=))\s+({WORD})(?:\s+\]\]?)?\s*\z"
 OPENS_LOOP = r"\A(?:(?:for|while|until|case)\s|\{(?:\s|\z))"
 CLOSES_BLOCK = r"\A(?:fi|done|esac|\})(?:\s|\z)"
-RUNS_UNSEEN_CODE = r"\A(?:eval|source|\.|read|mapfile|readarray|let|return|exit)(?:\s|\z)|\A\(\(|<<"
+RUNS_UNSEEN_CODE = (
+    r"\A(?:eval|source|\.|read|mapfile|readarray|getopts|let|builtin|command(?!\s+-[vV])|return|exit)(?:\s|\z)"
+    r"|\Aprintf\s+-v|\A\(\(|<<"
+)
 CONNECTIVES = ("&&", "||", "then")
 
 # The key under which the map keeps the value of names that were never assigned.
@@ -255,10 +275,14 @@ def final_variables(text: Column, wanted: Sequence[str]) -> Column:
     def fold(script: Column, top_level: Column) -> Column:
         statements = F.array_remove(matches(top_level, STATEMENT, 1), "")
         read = F.concat(matches(top_level, rf"\$\{{?({NAME})", 1), F.lit(list(wanted)))
-        functions = F.transform(matches(script, "(?md)" + ANY_FUNCTION_HEAD), lambda head: _first_word(head))
+        functions = F.transform(matches(script, ANY_FUNCTION_HEAD), lambda head: _first_word(head))
         start = _state(F.create_map(F.lit(UNSET), F.array()), F.array(), F.lit(True))
         facts = F.struct(statements.alias("statements"), read.alias("read"), functions.alias("functions"))
         return F.aggregate(let(facts, _relevant_statements), start, _step)["variables"]
 
+    def fold_if_certain(script: Column) -> Column:
+        top_level = F.regexp_replace(script, FUNCTION, "")
+        return let(top_level, lambda top: F.when(~top.rlike(SPOILS_EVERYTHING), fold(script, top)))
+
     unwrapped = F.regexp_replace(text, r"\r|\\\r?\n", "")
-    return let(unwrapped, lambda script: let(F.regexp_replace(script, FUNCTION, ""), lambda top: fold(script, top)))
+    return let(F.regexp_replace(unwrapped, HERE_DOCUMENT, "$1"), fold_if_certain)

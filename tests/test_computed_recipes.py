@@ -35,6 +35,10 @@ KNOWN = {
     "a=k\nif [[ $a == j ]]; then x=1; elif [[ $a != j ]]; then x=2; else x=3; fi": ["2"],
     "if true; then\n if false; then\n  x=1\n else\n  x=2\n fi\nelse\n x=3\nfi": ["2"],
     "x=1\nbuild() {\n  x=2\n}\npackage_a-b() { x=3; }\nfunction f {\n x=4\n}\nx+=5": ["15"],
+    "x=1\nbuild() {\n  make\n  }\nx=2\npackage() {\n  :\n}": ["2"],
+    "x=1\nbuild() {\n  cat <<'END' > conf\nit's {\n}\nx=9\nEND\n}": ["1"],
+    "x=1\nbuild() {\n  make || {\n    echo '\n}' {a,b} # it's }\n}\n  x=9\n}": ["1"],
+    "x=1\nbuild() (\n  x=$(date)\n)\nx+=2": ["12"],
     "y=$(date)\nx=1": ["1"],
     "x=$(date)\nx=1": ["1"],
     "for i in 1 2; do y=$i; done\nx=1": ["1"],
@@ -54,6 +58,10 @@ UNKNOWABLE = [
     "for i in 1 2; do :; done\nx=$i",
     "x=1\ncase $a in\n  b) x=2 ;;\nesac",
     "x=1\nsource ./versions",
+    "x=1\nprintf -v x %s 2",
+    "declare -i n; n=1+1; x=$n",
+    "x=1\nbuild() {\n  make\nx=2",
+    "x=1\nbuild() (\n  case $a in\n    b) y=1 ;;\n  esac\n  x=2\n)",
     "eval y\nx=$y",
     "a=123\nx=${a:1}",
     "x=(a)\nx[1]=b",
@@ -86,6 +94,7 @@ def test_each_package_gets_its_recipes_outputs_and_version(spark, inputs):
         "split": "_v=2\npkgbase=zoo\npkgname=(split $pkgbase-doc)\nepoch=1\npkgver=$_v.0\npkgrel=3",
         "plain": "pkgname=other\npkgver=1\npkgrel=1",
         "moving": "pkgname=moving\npkgver=0\npkgrel=1\npkgver() {\n  describe\n}",
+        "boxed": "pkgname=boxed\npkgver=0\npkgrel=1\npkgver() ( describe )",
         "dated": "pkgname=dated\npkgver=$(date)\npkgrel=1",
     }
     folder = inputs(
@@ -97,6 +106,7 @@ def test_each_package_gets_its_recipes_outputs_and_version(spark, inputs):
             ("split", "zoo", ("split", "zoo-doc"), True, "1:2.0-3", "computed"),
             ("plain", "other", ("other",), False, "1-1", "literal"),
             ("moving", "moving", ("moving",), True, "0-1", "dynamic"),
+            ("boxed", "boxed", ("boxed",), True, "0-1", "dynamic"),
             ("dated", "dated", ("dated",), True, None, "unresolved"),
             ("lost", None, None, None, None, "recipe_missing"),
         ]

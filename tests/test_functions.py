@@ -129,6 +129,10 @@ def test_the_base_is_a_string_in_the_first_result(spark):
         '{"results":[{"PackageBase":5}]}': None,
         '{"results":[{"PackageBase":""}]}': None,
         '{"Results":[{"PackageBase":"b"}]}': None,
+        '{"v":1,"v":2,"results":[{"PackageBase":"12"}]}': "12",
+        '{"v":1,"v":2,"results":[{"PackageBase":12}]}': None,
+        '{"v":1,"v":2,"results":[{"PackageBase":{"b":"c"}}]}': None,
+        '{"v":1,"v":2,"results":[{"PackageBase":["b"]}]}': None,
         '{"results":{"PackageBase":"b"}}': None,
         '[{"results":[{"PackageBase":"b"}]}]': None,
     }

@@ -2,12 +2,11 @@
 
 Nearly all of these graphs are tiny, and iterating joins over all of them would shuffle the largest
 table once per level. They are packed into batches instead, each finished by one task in a single
-pass. Only a graph too large for that is walked level by level with joins.
+pass. Only a graph too large for that is searched with joins.
 """
 
 import math
 import sys
-from collections.abc import Callable
 from enum import Enum
 from functools import reduce
 
@@ -17,8 +16,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pinfold.scale.checkpoints import Measured, materialize, measure
-from pinfold.scale.joins import across_all_tasks, for_each_host, join_sides, lookup, probe
+from pinfold.scale.checkpoints import materialize, measure
+from pinfold.scale.joins import across_all_tasks, for_each_host, join_sides, lookup
+from pinfold.scale.walks import shortest_walks
 
 # Ship this module with its tasks, so that executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -26,12 +26,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The most edges that one host may bring to a task, and about how many a batch holds.
 BATCH_ROWS = 250_000
 
-# A graph that hosts share is copied for each of them only up to so many edges in all.
-MAX_COPIED_EDGES = 4_000_000
-
-# Every step reads all earlier levels, so they are merged when there are more than this.
-MAX_LOOSE_LEVELS = 6
-
 NODE = ["host", "name"]
 
 
@@ -83,35 +77,37 @@ def _spread_by_batches(links: DataFrame, rows: int, needs: Needs) -> DataFrame:
     return batched.groupBy("batch").applyInPandas(finish, "host string, name string, depth int")
 
 
-def _level_by_level(seeds: DataFrame, advance: Callable[[Measured, DataFrame], DataFrame]) -> DataFrame:
-    """Gather levels until ``advance(last level, all levels)`` finds nothing new."""
-    frontier = measure(seeds.select(*NODE, F.lit(0).alias("depth")).distinct())
-    first, later = frontier.frame, []
-    while frontier.rows:
-        frontier = measure(advance(frontier, reduce(DataFrame.unionByName, later, first)))
-        later.append(frontier.frame)
-        if len(later) > MAX_LOOSE_LEVELS:
-            later = [materialize(reduce(DataFrame.unionByName, later).hint("rebalance"))]
-    return reduce(DataFrame.unionByName, later, first)
+def _spread_by_any(links: DataFrame) -> DataFrame:
+    """All large hosts form one graph of (host, name) nodes, which is walked in doubling strides."""
+    src, dst = (F.struct("host", F.col(end).alias("name")) for end in ("src", "name"))
+    starts = links.where(F.isnull("src")).select(dst.alias("node")).distinct()
+    edges = links.where(F.isnotnull("src")).select(src.alias("src"), dst.alias("dst"))
+    return shortest_walks(starts, edges).select("node.*", "depth")
 
 
-def _spread_by_joins(links: DataFrame, needs: Needs) -> DataFrame:
-    """Once the frontier is small, a level only scans the edges and shuffles nothing large."""
-    links = materialize(links)
-    edges = links.where(F.isnotnull("src"))
+def _spread_by_all(links: DataFrame) -> DataFrame:
+    """Count down the unmarked parents of each node that the mark has touched, with one checkpoint per level.
 
-    def advance(frontier: Measured, marked: DataFrame) -> DataFrame:
-        sources = frontier.join_side.selectExpr("host", "name AS src", "depth + 1 AS depth")
-        hit = lookup(edges, sources, ["host", "src"], "inner").drop("src").distinct()
-        unmarked = probe(hit, marked, NODE, "left_anti")
-        if needs is Needs.ANY:
-            return unmarked
-        candidates = measure(unmarked)
-        holders = lookup(edges, candidates.join_side, NODE, "left_semi")
-        still_held = probe(holders, marked.withColumnRenamed("name", "src"), ["host", "src"], "left_anti")
-        return candidates.frame.join(still_held.select(NODE).distinct(), NODE, "left_anti")
-
-    return _level_by_level(links.where(F.isnull("src")), advance)
+    Edges into seeds are dropped first. Every other edge is then used at most once, so no level needs to look
+    back at what is already marked.
+    """
+    parents = links.groupBy(*NODE).agg(F.count("*").alias("parents"), F.bool_or(F.isnull("src")).alias("is_seed"))
+    edges = measure(lookup(links, parents.where("NOT is_seed").drop("is_seed"), NODE, "inner"))
+    seeds = links.where(F.isnull("src")).selectExpr(*NODE, "0L AS parents", "0L AS hits").distinct()
+    is_marked = F.col("hits") == F.col("parents")
+    touched, levels = measure(seeds, n_marked=F.count("*")), []
+    while touched.figures["n_marked"]:
+        levels.append(touched.frame.where(is_marked).select(*NODE, F.lit(len(levels)).alias("depth")))
+        nodes, graph = join_sides(touched, edges)
+        hit = graph.join(nodes.where(is_marked).selectExpr("host", "name AS src"), ["host", "src"])
+        counted = (
+            hit.selectExpr(*NODE, "parents", "1L AS hits")
+            .union(touched.frame.where(~is_marked))
+            .groupBy(*NODE, "parents")
+            .agg(F.sum("hits").alias("hits"))
+        )
+        touched = measure(counted, n_marked=F.count_if(is_marked))
+    return reduce(DataFrame.union, levels, seeds.select(*NODE, F.lit(0).alias("depth")).limit(0))
 
 
 def spread(seeds: DataFrame, edges: DataFrame, needs: Needs) -> DataFrame:
@@ -127,7 +123,8 @@ def spread(seeds: DataFrame, edges: DataFrame, needs: Needs) -> DataFrame:
         large = measure(links.frame.groupBy("host").count().where(F.col("count") > BATCH_ROWS).select("host"))
         if large.rows:
             of_large, of_small = (lookup(links.frame, large.join_side, "host", how) for how in ("semi", "anti"))
-            return _spread_by_batches(of_small, links.rows, needs).unionByName(_spread_by_joins(of_large, needs))
+            by_joins = _spread_by_all if needs is Needs.ALL else _spread_by_any
+            return _spread_by_batches(of_small, links.rows, needs).unionByName(by_joins(materialize(of_large)))
     return _spread_by_batches(links.frame, links.rows, needs)
 
 
@@ -136,20 +133,10 @@ def spread_up_to(seeds: DataFrame, shared_edges: DataFrame, barriers: DataFrame)
 
     Args:
         seeds: ``host`` and ``name`` of the nodes marked at the start.
-        shared_edges: Distinct ``src`` and ``dst``. They are copied per host only if they prove few.
-        barriers: ``host`` and ``name`` of the nodes that the mark never reaches.
+        shared_edges: Distinct ``src`` and ``dst``. Each host gets those that end at none of its barriers.
+        barriers: ``host`` and ``name`` of the nodes that the mark never reaches. They are read once.
     """
-    edges, seeds = measure(shared_edges), materialize(seeds.select(NODE))
-    hosts = measure(seeds.select("host").distinct())
-    if edges.rows <= BATCH_ROWS and edges.rows * hosts.rows <= MAX_COPIED_EDGES:
-        copies = for_each_host(edges.frame, hosts.frame)
-        passable = copies.join(barriers.selectExpr("host", "name AS dst"), ["host", "dst"], "left_anti")
-        return spread(seeds, passable, Needs.ANY)
-
-    def advance(frontier: Measured, marked: DataFrame) -> DataFrame:
-        sources, graph = join_sides(frontier, edges)
-        hit = lookup(sources.withColumnRenamed("name", "src"), graph, "src", "inner")
-        candidates = hit.selectExpr("host", "dst AS name", "depth + 1 AS depth").distinct()
-        return probe(candidates, marked.select(NODE).union(barriers.select(NODE)), NODE, "left_anti")
-
-    return _level_by_level(seeds, advance)
+    seeds = materialize(seeds.select(NODE))
+    copies = for_each_host(shared_edges, seeds.select("host").distinct())
+    passable = copies.join(barriers.selectExpr("host", "name AS dst"), ["host", "dst"], "left_anti")
+    return spread(seeds, passable, Needs.ANY)

@@ -5,6 +5,7 @@ as far as a row budget allows. Every loop runs until nothing is left to do; none
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -98,7 +99,8 @@ def _walk(starts: DataFrame, edges: DataFrame, per: Sequence[str], pick: Pick) -
     """Improve each node's ``best`` walk until none ``is_due`` to be continued.
 
     A stride covers everything short of its end, so a walk is continued only where one used its
-    full reach or met a hub. ``continued`` is the best walk that has been continued from a node.
+    full reach or met a hub. ``continued`` is the best walk that has been continued from a node. A
+    search with nothing due stays behind in the checkpoint where it ended, and is not written again.
     """
     key = [*per, "node"]
     carried = [column for column in starts.columns if column not in key]
@@ -106,7 +108,7 @@ def _walk(starts: DataFrame, edges: DataFrame, per: Sequence[str], pick: Pick) -
     unpacked = ["best.*"] if carried else [F.col("best").alias("depth")]
     begun = starts.withColumn("depth", F.lit(0)).select(*key, walk.alias("best"), walk.alias("continued"))
     state = measure(begun.withColumn("is_due", F.lit(True)), n_due=F.count("*"))
-    strides, stride = growing_strides(edges, pick), None
+    strides, stride, ended = growing_strides(edges, pick), None, []
     while state.figures["n_due"]:
         stride = next(strides, stride)
         reached, pairs = join_sides(state, stride.pairs)
@@ -116,19 +118,21 @@ def _walk(starts: DataFrame, edges: DataFrame, per: Sequence[str], pick: Pick) -
             .withColumns({"node": F.col("dst"), "depth": F.col("depth") + F.col("length")})
             .select(*key, walk.alias("best"), F.when(is_cut_short, walk).alias("cut_short"))
         )
+        going_on = state.frame
+        if per and state.figures["n_due"] < state.rows:
+            searches = measure(state.frame.where("is_due").select(*per).distinct()).join_side
+            going_on = lookup(state.frame, searches, per, "left_semi")
+            ended.append(lookup(state.frame, searches, per, "left_anti"))
         merged = (
-            state.frame.unionByName(stepped, allowMissingColumns=True)
+            going_on.unionByName(stepped, allowMissingColumns=True)
             .groupBy(*key)
             .agg(*(pick(column).alias(column) for column in ("best", "continued", "cut_short")))
         )
         is_due = F.equal_null("cut_short", "best") & ~F.equal_null("continued", "best")
         continued = F.when(is_due, F.col("best")).otherwise(F.col("continued"))
-        state = measure(
-            merged.select(
-                *key, "best", continued.alias("continued"), is_due.alias("is_due")
-            ), n_due=F.count_if("is_due")
-        )
-    return state.frame.select(*key, *unpacked)
+        marked = merged.select(*key, "best", continued.alias("continued"), is_due.alias("is_due"))
+        state = measure(marked, n_due=F.count_if("is_due"))
+    return reduce(DataFrame.unionByName, ended, state.frame).select(*key, *unpacked)
 
 
 def shortest_walks(starts: DataFrame, edges: DataFrame, per: Sequence[str] = ()) -> DataFrame:

@@ -54,6 +54,13 @@ def test_shortest_walks_pick_the_nearest_and_then_the_smallest_start(spark, any_
     )
 
 
+def test_searches_that_end_at_different_depths_are_all_returned(spark, any_budget):
+    edges, starts = chain("c", 9) + [("c9", "c7")], ["c0", "c4", "c8", "alone"]
+    searches = frame(spark, "search string, node string", [*zip(starts, starts)])
+    expected = [(start, *item) for start in starts for item in distances(edges, [start]).items()]
+    assert bag(walks.shortest_walks(searches, frame(spark, EDGES, edges), per=["search"])) == bag(expected)
+
+
 def test_a_hub_neither_explodes_nor_slows_down_a_deep_chain(spark):
     spokes = [f"s{number}" for number in range(600)]
     edges = frame(spark, EDGES, chain("c", 400) + [edge for spoke in spokes for edge in ((spoke, "c9"), ("c9", spoke))])
@@ -108,7 +115,7 @@ def test_a_mark_spreads_within_each_host(spark, monkeypatch, needs, batch_rows):
     assert bag(result) == bag(expected)
 
 
-@pytest.mark.parametrize("batch_rows", [10_000, 3], ids=["the graph is copied", "the graph is shared"])
+@pytest.mark.parametrize("batch_rows", [10_000, 3], ids=["all hosts fit a task", "all hosts are too large"])
 def test_each_host_stops_at_its_own_barriers(spark, monkeypatch, batch_rows):
     monkeypatch.setattr(spreading, "BATCH_ROWS", batch_rows)
     edges = chain("c", 7) + [("c0", "x"), ("x", "c4"), ("c7", "c0")]

@@ -37,15 +37,22 @@ class Comparison:
     digests: DataFrame
 
     @classmethod
-    def of(cls, targets: DataFrame, tree_files: DataFrame, digests: DataFrame | None = None) -> "Comparison":
+    def of(
+        cls,
+        targets: DataFrame,
+        tree_files: DataFrame,
+        digests: DataFrame | None = None,
+        revisions: DataFrame | None = None,
+    ) -> "Comparison":
         """Compare catalog-shaped rows that also have a ``head_rev``.
 
         A revision that was never exported would look as if every file had changed, so it counts
-        as an obstacle.
+        as an obstacle. A caller that compares often may pass the exported ``revisions`` too.
         """
         digests = file_digests(tree_files) if digests is None else digests
-        checked = with_exported(targets, digests, "pinned_rev", "has_pin")
-        checked = with_exported(checked, digests, "head_rev", "has_head")
+        revisions = digests if revisions is None else revisions
+        checked = with_exported(targets, revisions, "pinned_rev", "has_pin")
+        checked = with_exported(checked, revisions, "head_rev", "has_head")
         obstacle = first_match(
             no_pin=F.isnull("pinned_rev"),
             no_head=F.isnull("head_rev"),
@@ -59,10 +66,13 @@ class Comparison:
     @cached_property
     def _changed(self) -> Measured:
         moved = self.targets.where(F.isnull("obstacle") & (F.col("pinned_rev") != F.col("head_rev")))
-        ends = moved.select(*SCOPE).distinct().withColumn("rev", F.explode(F.array("pinned_rev", "head_rev")))
-        files = self.digests.withColumn("folder", F.explode(enclosing_prefixes(F.col("path"))))
+        ends = measure(moved.select(*SCOPE).distinct().withColumn("rev", F.explode(F.array("pinned_rev", "head_rev"))))
+        files = self.digests
+        if ends.is_small:
+            files = files.join(ends.join_side, ["git_url", "rev"], "left_semi")
+        files = files.withColumn("folder", F.explode(enclosing_prefixes(F.col("path"))))
         compared = (
-            lookup(files, ends, ["git_url", "rev", "folder"], "inner")
+            lookup(files, ends.join_side, ["git_url", "rev", "folder"], "inner")
             .groupBy(*CHANGED_FILE)
             .agg(
                 F.max(F.when(F.col("rev") == F.col("pinned_rev"), F.col("digest"))).alias("old"),
@@ -77,12 +87,16 @@ class Comparison:
         """Per scope, each ``path`` that differs and its ``change``: added, deleted or modified."""
         return self._changed.frame
 
-    def changed_texts(self) -> DataFrame:
+    def changed_texts(self, names: DataFrame | None = None) -> DataFrame:
         """:attr:`changed_files` with ``old_text`` and ``new_text``: empty if absent, null if binary.
 
-        Digests found the changes, so only the content of changed files is carried along.
+        Digests found the changes, so only the content of changed files is carried along. With
+        ``names``, that is only the files in the scopes of those targets.
         """
-        ends = self._changed.join_side.withColumn("rev", F.explode(F.array("pinned_rev", "head_rev")))
+        changed = self._changed
+        if names is not None:
+            changed = measure(lookup(changed.frame, self.targets.join(names, "name", "left_semi"), SCOPE, "left_semi"))
+        ends = changed.join_side.withColumn("rev", F.explode(F.array("pinned_rev", "head_rev")))
         contents = lookup(self.tree_files, ends, FILE, "inner").withColumn("text", as_text(F.col("content")))
 
         def text_at(revision: str, absent_if: str) -> Column:

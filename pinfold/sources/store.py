@@ -10,6 +10,7 @@ import json
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import partial, reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from pinfold.sources.outputs import Layout, as_layout, read_written, write_toget
 from pinfold.sources.schemas import STORED
 from pinfold.sources.tables import check_schema, empty_table
 
-# A table is rewritten as one folder once it has this many.
+# Folders of a table are merged once it has this many.
 MAX_UPSERT_FOLDERS = 8
 MAX_APPEND_FOLDERS = 64
 
@@ -118,8 +119,23 @@ class Snapshot:
 
 
 def _overlay(older: DataFrame, newer: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Apply an upsert to plain rows, or to an earlier upsert, in which case its tombstones are still needed."""
     untouched = lookup(older, newer.select(*key).distinct(), key, "left_anti").select(*older.columns)
-    return untouched.unionByName(newer.where(~F.col(DELETED.name)).drop(DELETED.name))
+    kept = newer if DELETED.name in older.columns else newer.where(~F.col(DELETED.name))
+    return untouched.union(kept.select(*older.columns))
+
+
+def _upserts_to_keep(snapshot: Snapshot, name: str, key: list[str]) -> int | None:
+    """How many of a table's first upserts are too large to be worth merging with the later ones.
+
+    A folder is rewritten only once those after it add up to its size, so small changes do not keep rewriting a
+    large table. None means that the time has come for the whole table.
+    """
+    table = snapshot.tables[name]
+    sizes = [Files(snapshot.spark).size_bytes(folder) for folder in snapshot.locations(name)]
+    plain, sizes, keys = sum(sizes[: len(table.folders)]), sizes[len(table.folders) :], list(table.upserts.values())
+    kept = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(sizes) - 1)
+    return kept if plain > sum(sizes) and all(other == key for other in keys[kept:]) else None
 
 
 def _prepare(snapshot: Snapshot, name: str, change: Change, folder: str) -> tuple[Layout, _Table]:
@@ -138,6 +154,12 @@ def _prepare(snapshot: Snapshot, name: str, change: Change, folder: str) -> tupl
             key, flagged = list(change.key), change.with_tombstones()
             if len(old.upserts) < MAX_UPSERT_FOLDERS:
                 return Layout(flagged), _Table(old.schema, old.folders, {**old.upserts, folder: key})
+            if (kept := _upserts_to_keep(snapshot, name, key)) is not None:
+                upserts = list(old.upserts.items())
+                paths = [f"{snapshot.root}/{earlier}" for earlier, _ in upserts[kept:]]
+                layers = [*(read_written(snapshot.spark, flagged.schema, path) for path in paths), flagged]
+                merged = reduce(partial(_overlay, key=key), layers).hint("rebalance")
+                return Layout(merged), _Table(old.schema, old.folders, dict([*upserts[:kept], (folder, key)]))
             layout = Layout(_overlay(snapshot.read(name), flagged, key))
     return layout, _Table(layout.rows.schema.jsonValue(), [folder])
 

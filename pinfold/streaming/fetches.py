@@ -10,7 +10,7 @@ from pinfold.operators.trees import file_digests
 from pinfold.operators.upstream import Comparison
 from pinfold.plans.estate import Estate
 from pinfold.scale.checkpoints import materialize, measure
-from pinfold.scale.joins import lookup
+from pinfold.scale.joins import lookup, tiled_join
 from pinfold.sources.feeds import replay
 from pinfold.sources.store import Changes, Snapshot, Store, Upsert
 from pinfold.streaming.sink import drain, into_store
@@ -23,10 +23,10 @@ def follow_upstream(fetches: DataFrame, store: Store, estate: Estate) -> DataStr
     """Keep ``upstream_alerts``: one per package and fetched revision that changes its recipe folder.
 
     The stream's state folds repeated fetches of a revision into its first sighting. The corpus is
-    hashed once, up front, so that a batch compares digests and reads no content.
+    hashed once, up front, so that a batch compares the digests of its own revisions and reads no content.
     """
     digests = materialize(file_digests(estate["tree_files"]))
-    exported = materialize(digests.selectExpr("git_url", "rev AS head_rev").distinct())
+    revisions = materialize(digests.select("git_url", "rev").distinct())
     sightings = (
         fetches.where(F.isnotnull("head_rev") & (F.col("fetched_at") >= F.lit(estate.settings.snapshot_at)))
         .groupBy("git_url", "head_rev")
@@ -34,11 +34,12 @@ def follow_upstream(fetches: DataFrame, store: Store, estate: Estate) -> DataStr
     )
 
     def merge(seen: DataFrame, _: Snapshot) -> Changes:
-        comparable = seen.join(exported, ["git_url", "head_rev"], "left_semi")
         # A join runs in the session of its left side, and the batch's own has adaptive execution off.
-        targets = lookup(estate.packages, comparable, "git_url", "inner")
-        changed = Comparison.of(targets, estate["tree_files"], digests).file_counts().where(F.col("n_files") > 0)
-        alerts = changed.select("name", "head_rev", "n_files", "first_seen")
+        comparable = materialize(revisions.toDF("git_url", "head_rev").join(seen, ["git_url", "head_rev"]))
+        # The busiest repository has both the most packages and the most new revisions.
+        targets = tiled_join(comparable, estate.packages, ["git_url"])
+        counts = Comparison.of(targets, estate["tree_files"], digests, revisions).file_counts()
+        alerts = counts.where(F.col("n_files") > 0).select("name", "head_rev", "n_files", "first_seen")
         return {"upstream_alerts": Upsert(alerts, ["name", "head_rev"])}
 
     return into_store(sightings, store, "upstream_alerts", merge)

@@ -7,9 +7,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from pinfold.commands.init import scratch_store
 from pinfold.operators import inventories
 from pinfold.scale.checkpoints import measure
-from pinfold.scale.joins import lookup
+from pinfold.scale.joins import lookup, probe
 from pinfold.sources.feeds import replay
 from pinfold.sources.store import Append, Changes, Snapshot, Store, Upsert
+from pinfold.sources.tables import empty_table
 from pinfold.streaming.sink import drain, into_store
 
 NEWEST_DUMPS = "host string, captured_at timestamp"
@@ -17,16 +18,25 @@ INSTALLED = "host string, name string, version string, is_explicit boolean, capt
 
 
 def _merge_dumps(lines: DataFrame, state: Snapshot) -> Changes:
-    """Rewrite the inventory of the hosts whose newest dump is in this batch, and of no others."""
+    """Write the inventory of the hosts whose newest dump is in this batch, and of no others.
+
+    A new dump needs nothing that is stored. Only for one that arrives in pieces are the earlier pieces read, by
+    a filter on their time that lets Parquet skip the rest of the table.
+    """
     held = state.read("newest_dumps", like=NEWEST_DUMPS).withColumnRenamed("captured_at", "held_at")
     is_current = F.isnull("held_at") | (F.col("captured_at") >= F.col("held_at"))
-    current = measure(inventories.newest_dumps(lines).join(held, "host", "left").where(is_current).drop("held_at"))
-    stored = state.read("installed", like=INSTALLED)
+    continued = F.when(F.col("captured_at") == F.col("held_at"), F.unix_micros("held_at"))
+    dumps = probe(inventories.newest_dumps(lines), held, "host").where(is_current)
+    current = measure(dumps, first=F.min(continued), last=F.max(continued))
+    stored = empty_table(state.spark, INSTALLED)
+    if current.figures["first"] is not None:
+        span = (F.timestamp_micros(F.lit(current.figures[end])) for end in ("first", "last"))
+        stored = state.read("installed").where(F.col("captured_at").between(*span))
     entries = stored.unionByName(inventories.dump_entries(lines).select(*stored.columns))
     merged = inventories.merge_entries(lookup(entries, current.join_side, inventories.DUMP, "left_semi"))
     return {
         "installed": Upsert(merged, ["host"], deleted=current.frame),
-        "newest_dumps": Upsert(current.frame, ["host"]),
+        "newest_dumps": Upsert(current.frame.drop("held_at"), ["host"]),
         "rejected_inventory_lines": Append(inventories.rejected_lines(lines)),
     }
 

@@ -9,6 +9,7 @@ import pytest
 from pinfold.cli import STREAMS
 from pinfold.commands.init import init
 from pinfold.plans.estate import Estate
+from pinfold.sources import store as store_module
 from pinfold.sources.feeds import replay, watch
 from pinfold.sources.schemas import INPUTS
 from pinfold.streaming.catalog import follow_journal
@@ -89,6 +90,24 @@ def test_an_empty_dump_clears_a_host_and_outranks_an_older_one(spark, empty_fold
     assert follower.store.latest().read("rejected_inventory_lines").count() == 1
 
 
+def test_batches_of_one_host_neither_read_nor_rewrite_the_other_inventories(spark, empty_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_UPSERT_FOLDERS", 1)
+    follower = Follower("installed", Estate(spark, empty_folder), tmp_path)
+    follower.deliver(inventory_lines=[(f"h{at % 9}", june(), f"p{at} {random.random()}") for at in range(9_000)])
+    (first,) = map(Path, follower.store.latest().locations("installed"))
+    contents = {file: file.read_bytes() for file in first.glob("*.parquet")}
+    # The stored files are deliberately corrupted for a while, so that reading them would fail.
+    for file in contents:
+        file.write_bytes(b"unreadable" * 10_000)
+    for host, line in (("h0", "ant 1-1"), ("h1", None), ("new", "bee 1-1")):
+        follower.deliver(inventory_lines=[(host, june(2), line)])
+    for file, content in contents.items():
+        file.write_bytes(content)
+    state = follower.store.latest()
+    assert state.locations("installed")[0] == str(first) and len(state.locations("installed")) == 2
+    assert state.read("installed").count() == 7_002
+
+
 def test_a_miss_is_corrected_by_a_build_at_the_very_deadline(spark, empty_folder, tmp_path):
     follower = Follower("approval_matches", Estate(spark, empty_folder), tmp_path)
     matches = follower.deliver(requests=[(1, 1, "vcs", "ant", "2-1", True, None, june(hours=5))])

@@ -4,13 +4,29 @@ import argparse
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pinfold import __version__
-from pinfold.commands import add, build, init, install, merge, publish, queue, remove, restore, update, upgrade
+from pinfold.commands import (
+    add,
+    build,
+    bundle,
+    confirm,
+    init,
+    install,
+    merge,
+    publish,
+    queue,
+    remove,
+    restore,
+    review,
+    update,
+    upgrade,
+)
 from pinfold.commands.run import Run, Selection, UsageError
 from pinfold.jobs import all_jobs, summary, writes_own_output
 from pinfold.operators.catalog import queued_targets
+from pinfold.operators.listings import NoRequirements
 from pinfold.plans import ingestion
 from pinfold.plans.estate import Estate
 from pinfold.plans.fleet import list_packages
@@ -28,9 +44,14 @@ from pinfold.streaming.inventories import follow_inventories
 from pinfold.streaming.sink import drain
 
 Arguments = argparse.Namespace
-Handler = Callable[[SparkSession, Arguments], None]
+Handler = Callable[[SparkSession, Arguments], int | None]
 
-EXPECTED_ERRORS = (UsageError, StoreError, SchemaMismatch, init.InvalidCatalog, FileExistsError, FileNotFoundError)
+BAD_INPUT = (SchemaMismatch, NoRequirements, init.InvalidCatalog)
+EXPECTED_ERRORS = (UsageError, StoreError, *BAD_INPUT, FileExistsError, FileNotFoundError)
+
+# Exit statuses other than success. The second is the customary one for "try again later".
+FAILED, WAITING = 1, 75
+ROWS_TO_PRINT = 20
 
 # Each stream by the table that it keeps: its function, its feeds, and whether it needs the other inputs.
 STREAMS = {
@@ -49,11 +70,16 @@ OPTIONS = {
     "--input": {"required": True, "help": "folder of the input tables"},
     "--store": {"required": True, "help": "folder of the store"},
     "--output": {"required": True, "help": "folder to write tables to; nothing in it is overwritten"},
+    "--bundle": {"required": True, "help": "folder of the bundle"},
     "--run": {"help": "id of this call; give it again to resume after a stop"},
     "--all": {"action": "store_true", "help": "every package in the catalog"},
     "--queued": {"action": "store_true", "help": "this command's rows of the requests table"},
     "--force": {"action": "store_true", "help": "also what is up to date"},
     "--install": {"action": "store_true", "help": "go on to install each call of which all packages built"},
+    "--since": {"type": parse_instant, "help": "count build results from this time on (default: now)"},
+    "--approve": {"metavar": "OFFER", "help": "first record a yes to this revision of the named packages"},
+    "--decline": {"metavar": "OFFER", "help": "first record a no to this revision of the named packages"},
+    "--vcs": {"action": "store_true", "help": "the offer is a version of a VCS package, not a revision"},
 }
 
 
@@ -78,6 +104,31 @@ def _build(run: Run, args: Arguments) -> Snapshot:
     return build.build(run, _selection(run, args), args.install)
 
 
+def _install(run: Run, args: Arguments) -> Snapshot:
+    return (install.install_with_requirements if args.requirements else install.install)(run, _selection(run, args))
+
+
+def _answers(args: Arguments) -> list[review.Answer]:
+    if not (offered := args.approve or args.decline):
+        return []
+    if not args.names or args.approve and args.decline:
+        raise UsageError("an answer is either --approve or --decline, for packages given by name")
+    return [review.Answer("vcs" if args.vcs else "recipe", name, offered, bool(args.approve)) for name in args.names]
+
+
+def _review(run: Run, args: Arguments) -> Snapshot:
+    return review.review(run, _selection(run, args), _answers(args))
+
+
+def _after_answers(command: Callable[[Run, Selection], Snapshot]) -> Handler:
+    def answer_and_go_on(run: Run, args: Arguments) -> Snapshot:
+        if _answers(args):
+            _review(run, args)
+        return command(run, _selection(run, args))
+
+    return _on_store(answer_and_go_on)
+
+
 def _restore(run: Run, args: Arguments) -> Snapshot:
     return restore.restore(run, args.point)
 
@@ -90,13 +141,36 @@ def _print_tables(state: Snapshot, unless_as_in: Snapshot | None = None) -> None
             print(f"  {name}: {folders[0] if len(folders) == 1 else f'{len(folders)} folders'}")
 
 
+def _report_verdicts(verdicts: DataFrame) -> int:
+    counts = dict(verdicts.groupBy("verdict").count().collect()) or {"no_updates": 1}
+    for verdict, calls in sorted(counts.items()):
+        print(f"verdict: {verdict}" + f" ({calls} calls)" * (calls > 1))
+    for row in verdicts.selectExpr("explode(failed) AS name").take(ROWS_TO_PRINT):
+        print(f"failed: {row.name}")
+    return FAILED if counts.keys() & {"partial", "none"} else WAITING if "waiting" in counts else 0
+
+
+def _report_blockers(blockers: DataFrame) -> int:
+    lacking = blockers.select("name").distinct().take(ROWS_TO_PRINT)
+    for row in lacking:
+        print(f"blocked by: {row.name}")
+    return FAILED if lacking else 0
+
+
+# The tables that decide a command's exit status, if it writes them.
+REPORTS = {"verdicts": _report_verdicts, "blocked_transactions": _report_blockers}
+
+
 def _on_store(command: Callable[[Run, Arguments], Snapshot]) -> Handler:
-    def handle(spark: SparkSession, args: Arguments) -> None:
+    def handle(spark: SparkSession, args: Arguments) -> int:
         store = Store(spark, args.store)
         run = Run(store, args.input, args.run) if args.run else Run(store, args.input)
-        before = store.latest()
+        before = run.start()
         print(f"run {run.run_id}", flush=True)
-        _print_tables(command(run, args), unless_as_in=before)
+        after = command(run, args)
+        _print_tables(after, unless_as_in=before)
+        written = [table for table in REPORTS if after.tables.get(table) != before.tables.get(table)]
+        return max((REPORTS[table](after.read(table)) for table in written), default=0)
 
     return handle
 
@@ -115,6 +189,17 @@ def _list(spark: SparkSession, args: Arguments) -> None:
     list_packages(Estate(spark, args.input, Store(spark, args.store).latest()), args.output)
 
 
+def _export(spark: SparkSession, args: Arguments) -> None:
+    estate = Estate(spark, args.input, Store(spark, args.store).latest())
+    bundle.write_bundle(estate, Selection(args.names, args.all), args.bundle)
+    for row in Store(spark, args.bundle).latest().read("not_exported").take(ROWS_TO_PRINT):
+        print(f"not exported: {row.name} ({row.status})")
+
+
+def _verify(spark: SparkSession, args: Arguments) -> None:
+    print(f"{bundle.read_bundle(spark, args.bundle).count()} packages are as they were exported")
+
+
 def _show(spark: SparkSession, args: Arguments) -> None:
     store = Store(spark, args.store)
     state = store.latest() if args.at_version is None else store.at(args.at_version)
@@ -189,13 +274,19 @@ def make_parser() -> argparse.ArgumentParser:
     adding.add_argument("locators", nargs="*", metavar="SOURCE[#FOLDER][!NAME]")
     adding.add_argument("--approve", action="store_true", help="the recipes have been read and are accepted")
     adding.add_argument("--rev", help="the revision that was read; a head that has moved on stays pending")
-    command("update", "move the pins whose changes were approved", _on_selection(update.update), *on_packages)
-    building = command(
-        "build", "plan, collect and publish builds", _on_store(_build), "--queued", "--force", "--install", *on_packages
-    )
-    building.add_argument("--since", type=parse_instant, help="count build results from this time on (default: now)")
-    command("install", "roll packages out", _on_selection(install.install), "--queued", "--force", *on_packages)
-    command("upgrade", "update, rebuild and install", _on_selection(upgrade.upgrade), *on_packages)
+    with_answers = ("--approve", "--decline", "--vcs", *on_packages)
+    with_force = ("--queued", "--force", *on_packages)
+    command("review", "write the diffs on offer and record answers", _on_store(_review), *with_answers)
+    command("update", "move the pins whose changes were approved", _after_answers(update.update), *with_answers)
+    command("schedule", "order the due builds into waves", _on_selection(build.schedule), "--since", *on_packages)
+    command("build", "plan, collect and publish builds", _on_store(_build), "--install", "--since", *with_force)
+    installing = command("install", "roll packages out", _on_store(_install), *with_force)
+    installing.add_argument("--requirements", action="store_true", help="with what they need, all or nothing per host")
+    command("upgrade", "update, rebuild and install", _after_answers(upgrade.upgrade), *with_answers)
+    confirming = _on_store(lambda run, args: confirm.confirm(run, args.queued))
+    command("confirm", "close the orders that dumps show as carried out", confirming, "--queued", *on_store)
+    command("export", "bundle pinned recipe folders", _export, "names", "--all", "--store", "--input", "--bundle")
+    command("verify", "check a bundle against its fingerprints", _verify, "--bundle")
     command("remove", "remove packages everywhere", _on_selection(remove.remove), "--queued", *on_packages)
     command("drop", "take packages out of the catalog and the index only", _on_selection(remove.drop), *on_packages)
     restoring = command("restore", "go back to an earlier lock", _on_store(_restore), *on_store)
@@ -236,8 +327,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         print("\n".join(f"{name}: {summary(job)}" for name, job in all_jobs().items()))
         return 0
     try:
-        args.handler(start_session(dict(args.conf)), args)
+        return args.handler(start_session(dict(args.conf)), args) or 0
     except EXPECTED_ERRORS as error:
         print(f"pinfold {args.command}: {type(error).__name__}: {error}", file=sys.stderr)
-        return 1
-    return 0
+        return FAILED

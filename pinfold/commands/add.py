@@ -15,19 +15,19 @@ from pinfold.plans.estate import Estate
 from pinfold.scale.checkpoints import materialize
 from pinfold.scale.joins import lookup
 from pinfold.sources.schemas import INPUTS
-from pinfold.sources.store import Changes, Replace, Snapshot
+from pinfold.sources.store import Append, Changes, Replace, Snapshot
 
 
-def add_requests(spark: SparkSession, locators: Sequence[str], approved: bool | None = None) -> DataFrame:
+def add_requests(spark: SparkSession, locators: Sequence[str], approved: bool | None, call_id: int) -> DataFrame:
     """One call's locators as rows of ``requests``. Without an answer they stay pending."""
     if not locators:
         raise UsageError("add needs at least one locator")
     now = datetime.now(UTC)
-    rows = [(seq, 0, "add", locator, None, approved, None, now) for seq, locator in enumerate(locators)]
+    rows = [(seq, call_id, "add", locator, None, approved, None, now) for seq, locator in enumerate(locators)]
     return spark.createDataFrame(rows, INPUTS["requests"])
 
 
-def _admit(estate: Estate, requests: DataFrame, revision: str | None) -> Changes:
+def _admit(estate: Estate, requests: DataFrame, revision: str | None, install: bool) -> Changes:
     resolved = materialize(estate.resolve(requests))
     if revision:
         resolved = resolved.withColumn("approved", F.when(F.col("rev") == revision, F.col("approved")))
@@ -36,7 +36,9 @@ def _admit(estate: Estate, requests: DataFrame, revision: str | None) -> Changes
     added = judged.where(status == "added").select("seq", "call_id", "requested_at", *catalog.ENTRY)
     pending = judged.where(status == "pending").select("seq", *catalog.ENTRY)
     refused = judged.where(~status.isin("added", "pending")).select("seq", "argument", "name", status.alias("reason"))
+    to_install = added.selectExpr("seq", "call_id", "name", "false AS forced", "requested_at")
     return {
+        **({"awaiting_install": Append(to_install)} if install else {}),
         "catalog": Replace(catalog.insert_new(estate.packages, added)),
         "journal": journaled(estate.state, added, "add"),
         "added": Replace(added),
@@ -45,6 +47,11 @@ def _admit(estate: Estate, requests: DataFrame, revision: str | None) -> Changes
     }
 
 
+def _forget_settled(estate: Estate, verdicts: DataFrame) -> Changes:
+    settled = verdicts.where("verdict != 'waiting'").select("call_id")
+    return {"awaiting_install": Replace(lookup(estate.state.read("awaiting_install"), settled, "call_id", "left_anti"))}
+
+
 def add(
     run: Run,
     locators: Sequence[str] | DataFrame,
@@ -60,14 +67,17 @@ def add(
         approved: The answer for a list of locators. Without one, their recipes are written to
             ``pending_requests`` to be read first.
         install: Go on to build and install. The packages stay in the catalog even if that fails.
+            A call that has to wait for a build is kept, and the next add with this option takes it up.
         revision: The revision that was read. If the head has moved on since, the answer lapses.
     """
-    requests = locators if isinstance(locators, DataFrame) else add_requests(run.store.spark, locators, approved)
-    admitted = run.phase("add", lambda estate: _admit(estate, requests, revision))
+    if not isinstance(locators, DataFrame):
+        # Queued calls have positive ids, and no two direct calls may share one.
+        locators = add_requests(run.store.spark, locators, approved, call_id=-1 - run.store.latest().version)
+    admitted = run.phase("add", lambda estate: _admit(estate, locators, revision, install))
     if not install:
         return admitted
-    targets = admitted.read("added").selectExpr("seq", "call_id", "name", "false AS forced", "requested_at")
-    return build(run, Selection(targets), install=True)
+    built = build(run, Selection(admitted.read("awaiting_install")), install=True)
+    return run.phase("settle", lambda estate: _forget_settled(estate, built.read("verdicts")))
 
 
 def add_packages(spark: SparkSession, folder: str) -> DataFrame:

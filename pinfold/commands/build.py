@@ -7,15 +7,28 @@ from pinfold.commands.init import rehearsal
 from pinfold.commands.install import roll_out
 from pinfold.commands.publish import publishing
 from pinfold.commands.run import Run, Selection
-from pinfold.operators import build_logs, builds, installs
+from pinfold.operators import build_logs, builds, calls, dependencies, installs
 from pinfold.operators.catalog import queued_targets
 from pinfold.plans.estate import Estate
+from pinfold.scale.checkpoints import materialize
 from pinfold.sources.store import Changes, Replace, Snapshot
 
+WORK = "name string, forced boolean, requested_at timestamp, wave int"
 
-def work_list(estate: Estate, waiting: DataFrame) -> Replace:
-    """What the builders have to do: each waiting name once, with its pinned recipe."""
-    return Replace(estate.packages.join(installs.distinct_targets(waiting), "name"))
+
+def work_list(estate: Estate, due: DataFrame, catalog: DataFrame | None = None) -> Replace:
+    """What the builders have to do: each name once, with its pinned recipe and, if it was scheduled, its ``wave``.
+
+    ``due`` adds ``name``, ``forced`` and ``requested_at``. An earlier entry stays until a builder has reported
+    on it or its package has left the ``catalog``, by default that of the estate.
+    """
+    earlier = estate.state.read("work_list", like=WORK).select("name", "forced", "requested_at", "wave")
+    if "work_list" in estate.state.tables:
+        attempts = builds.build_steps(estate["run_results"]).groupBy("name").agg(F.max("started_at").alias("tried_at"))
+        earlier = earlier.join(attempts, "name", "left").where("(tried_at >= requested_at) IS NOT TRUE")
+    entries = earlier.unionByName(due, allowMissingColumns=True).groupBy("name")
+    merged = entries.agg(*(F.max(column).alias(column) for column in ("forced", "requested_at", "wave")))
+    return Replace((estate.packages if catalog is None else catalog).join(merged, "name"))
 
 
 def _collect(estate: Estate, selection: Selection) -> Changes:
@@ -24,6 +37,7 @@ def _collect(estate: Estate, selection: Selection) -> Changes:
     blocking = outcomes.where(F.col("outcome").isin("failed", "waiting"))
     return {
         "build_outcomes": Replace(outcomes),
+        "verdicts": Replace(calls.settle_builds(outcomes)),
         "work_list": work_list(estate, outcomes.where(F.col("outcome") == "waiting")),
         "blocked_calls": Replace(blocking.select("call_id", "name", "outcome").distinct()),
         "signature_failures": Replace(build_logs.triage(results).where("needs_key")),
@@ -53,6 +67,30 @@ def build(run: Run, selection: Selection, install: bool = False) -> Snapshot:
     return roll_out(run, lambda estate: _gated_plan(estate, built.read("build_outcomes")))
 
 
+def _scheduling(estate: Estate, selection: Selection) -> Changes:
+    listed = estate.outside_offers.select("name").union(estate.built.select("name"))
+    build_plan = selection.narrow(estate).build_plan
+    plan = materialize(dependencies.schedule(build_plan, estate.requirement_lists, listed, estate.requirements))
+    due = plan.withColumns({"forced": F.lit(False), "requested_at": F.lit(selection.since)})
+    return {
+        "build_schedule": Replace(plan.drop("is_readable")),
+        "work_list": work_list(estate, due.where("status = 'scheduled'")),
+        "held_builds": Replace(plan.where("status != 'scheduled'").select("name", "status", "blocked_by")),
+        "unresolved_recipes": Replace(plan.where("NOT is_readable AND status != 'no_recipe'").select("name")),
+    }
+
+
+def schedule(run: Run, selection: Selection) -> Snapshot:
+    """Put the selected builds that are due on the ``work_list`` in waves, unless they need what nothing supplies."""
+    return run.phase("schedule", lambda estate: _scheduling(estate, selection))
+
+
+def schedule_builds(spark: SparkSession, folder: str) -> DataFrame:
+    """Every build that is due, in waves that put its recipe's requirements first, or what holds it back."""
+    state = schedule(rehearsal(spark, folder, catalog=True, index=True), Selection(everything=True))
+    return state.read("build_schedule")
+
+
 def _rehearse(spark: SparkSession, folder: str, install: bool) -> Snapshot:
     run = rehearsal(spark, folder, catalog=True, index=True)
     return build(run, Selection(queued_targets(run.estate()["requests"], "build")), install)

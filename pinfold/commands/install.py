@@ -1,18 +1,19 @@
 """The install command, and the store's record of what the fleet holds."""
 
 from collections.abc import Callable
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinfold.commands.init import rehearsal
 from pinfold.commands.run import Run, Selection
-from pinfold.operators import installs, inventories
+from pinfold.operators import installs, inventories, listings, orders, transactions
 from pinfold.operators.catalog import queued_targets
 from pinfold.operators.common import latest
 from pinfold.plans.estate import Estate
 from pinfold.scale.checkpoints import materialize, measure
-from pinfold.sources.outputs import by_host
+from pinfold.sources.outputs import Layout, by_host, clustered_by_host
 from pinfold.sources.store import Changes, Replace, Snapshot, Upsert
 
 
@@ -33,18 +34,31 @@ def refresh_fleet(run: Run) -> Snapshot:
     return run.phase("refresh", _refreshing)
 
 
+def ordering(state: Snapshot, changes: DataFrame) -> Changes:
+    """Give orders for rows of ``host``, ``name``, ``version`` (null to remove) and ``is_explicit``.
+
+    The ``fleet`` is expected to follow them. They join the ``open_orders``, where each stays until it is confirmed
+    or replaced, so that a host which misses one command's list loses nothing.
+    """
+    earlier = state.read("open_orders", like=orders.ORDER).join(changes, orders.KEY, "left_anti")
+    standing = earlier.unionByName(orders.given_now(changes, datetime.now(UTC)))
+    held = changes.where(F.isnotnull("version")).select("host", "name", "version", "is_explicit")
+    gone = changes.where(F.isnull("version"))
+    return {"open_orders": Replace(clustered_by_host(standing)), "fleet": Upsert(held, orders.KEY, deleted=gone)}
+
+
 def roll_out(run: Run, make_plan: Callable[[Estate], DataFrame]) -> Snapshot:
-    """Commit an ``install_plan``, its ``install_list`` by host, and the ``fleet`` that results."""
+    """Commit an ``install_plan``, its ``install_list`` by host, and the orders that follow from it."""
     refresh_fleet(run)
 
     def record(estate: Estate) -> Changes:
         plan = materialize(make_plan(estate))
-        orders = installs.install_list(plan)
+        due = installs.install_list(plan)
         return {
             "install_plan": Replace(plan),
-            "install_list": Replace(by_host(orders)),
+            "install_list": Replace(by_host(due)),
             "unavailable": Replace(plan.where(F.col("action") == "unavailable").select("name").distinct()),
-            "fleet": Upsert(orders.select("host", "name", "version", "is_explicit"), ["host", "name"]),
+            **ordering(estate.state, due),
         }
 
     return run.phase("install", record)
@@ -60,6 +74,37 @@ def install(run: Run, selection: Selection) -> Snapshot:
     return roll_out(run, plan)
 
 
+def _transacting(estate: Estate, selection: Selection) -> Changes:
+    offers = listings.install_offers(estate.listing, estate.built, estate.settings.local_repository)
+    targets, hosts = selection.targets(estate), estate["fleet_hosts"]
+    plan = materialize(transactions.plan_transactions(targets, offers, estate.requirements, hosts, estate.fleet))
+    cleared = plan.where(F.isnull("blocked_by")).drop("blocked_by")
+    due = cleared.groupBy("host", "name", "version").agg(F.bool_or(F.col("role") == "target").alias("is_named"))
+    due = due.join(estate.fleet.drop("version"), orders.KEY, "left")
+    return {
+        "transaction_plan": Replace(plan),
+        "transactions": Replace(Layout(cleared, order=("host", "call_id", "wave", "name"), folders_by="host")),
+        "blocked_transactions": Replace(plan.where(F.isnull("version")).select("host", "call_id", "name")),
+        **ordering(estate.state, materialize(due.withColumn("is_explicit", F.coalesce("is_explicit", "is_named")))),
+    }
+
+
+def install_with_requirements(run: Run, selection: Selection) -> Snapshot:
+    """Install each call together with what it needs, on each host all of it or nothing.
+
+    ``transactions`` has a folder per host, requirements first; ``blocked_transactions`` names what is lacking.
+    """
+    refresh_fleet(run)
+    return run.phase("transact", lambda estate: _transacting(estate, selection))
+
+
+def install_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each queued install call on each fleet host, with its missing requirements, their order and what blocks it."""
+    run = rehearsal(spark, folder, index=True)
+    queued = Selection(queued_targets(run.estate()["requests"], "install"))
+    return install_with_requirements(run, queued).read("transaction_plan")
+
+
 def install_packages(spark: SparkSession, folder: str) -> DataFrame:
     """What the queued install requests do on each fleet host, with the versions before and after."""
     run = rehearsal(spark, folder, index=True)

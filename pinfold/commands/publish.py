@@ -1,26 +1,30 @@
 """Publishing the files of successful builds to the binary index."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pinfold.commands.init import rehearsal
 from pinfold.commands.run import Run
 from pinfold.operators import builds
 from pinfold.scale.checkpoints import materialize
-from pinfold.scale.joins import probe
+from pinfold.scale.joins import lookup, probe
 from pinfold.sources.store import Append, Changes, Replace, Snapshot, Upsert
 
 
 def publishing(state: Snapshot, results: DataFrame) -> Changes:
     """The changes that publish those of ``results`` which the store has not seen.
 
-    ``published_steps`` remembers what was taken, so that a removed package is not brought back by
-    its old builds. The index keeps each entry's rank, so that a late result cannot displace a newer one.
+    ``published_steps`` remembers what was taken, and ``removed_at`` what came before a name's removal.
+    The index keeps each entry's rank, so that a late result cannot displace a newer one.
     """
     steps = builds.successful_steps(results)
     if "published_steps" in state.tables:
         steps = probe(steps, state.read("published_steps"), builds.STEP, "left_anti")
     fresh = materialize(steps)
-    updates = materialize(builds.index_updates(state.read("index"), builds.publications(fresh)))
+    published = builds.publications(fresh)
+    removals = state.read("removed_at", like="name string, last_step struct<run_id: bigint, pos: int>")
+    standing = lookup(published, removals, "name").where("(struct(run_id, pos) <= last_step) IS NOT TRUE")
+    updates = materialize(builds.index_updates(state.read("index"), standing))
     return {
         "index": Upsert(updates.drop("replaced_version"), ["name"]),
         "published_steps": Append(fresh.select(*builds.STEP).distinct()),
@@ -29,6 +33,12 @@ def publishing(state: Snapshot, results: DataFrame) -> Changes:
     }
 
 
+def unpublishing(names: DataFrame, results: DataFrame) -> Changes:
+    """Note the last step that was known when names were removed, so that only a later build brings one back."""
+    last_step = results.agg(F.max(F.struct(*builds.STEP))).scalar()
+    return {"removed_at": Upsert(names.select("name", last_step.alias("last_step")), ["name"])}
+
+
 def publish(run: Run) -> Snapshot:
     """Publish every successful build that is new to the store. A second call changes nothing."""
     return run.phase("publish", lambda estate: publishing(estate.state, estate["run_results"]))

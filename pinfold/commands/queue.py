@@ -1,45 +1,76 @@
 """Working through the whole queue of mixed requests in one command."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pinfold.commands.build import work_list
 from pinfold.commands.init import rehearsal
-from pinfold.commands.install import refresh_fleet
+from pinfold.commands.install import ordering, refresh_fleet
+from pinfold.commands.publish import unpublishing
 from pinfold.commands.run import Run, journaled
+from pinfold.functions import package_files
 from pinfold.operators import queue
-from pinfold.operators.catalog import snapshot_changes
+from pinfold.operators.builds import STEP
 from pinfold.operators.removal import files_to_purge
 from pinfold.plans.estate import Estate
 from pinfold.scale.checkpoints import materialize
+from pinfold.scale.joins import lookup
+from pinfold.scale.ordering import numbered
+from pinfold.sources.outputs import by_host, clustered_by_host
 from pinfold.sources.store import Append, Changes, Replace, Snapshot
 
 
+def _purge_list(estate: Estate, replay: queue.Replay) -> DataFrame:
+    """The files of every name that was removed from the index, but for those that a later build put back."""
+    removals = replay.outcomes.where("kind = 'remove' AND built_version IS NOT NULL")
+    removed = removals.groupBy("name").agg(F.max("seq").alias("removed_by"))
+    files = lookup(files_to_purge(removed, removed, estate["recipe_probes"], estate["artifacts"]), removed, "name")
+    path = F.col("path")
+    described = files.withColumns({"holds": package_files.package_name(path), "version": package_files.version(path)})
+    current = replay.index.selectExpr("name AS holds", "version", "seq")
+    purged = lookup(described, current, ["holds", "version"]).where("(seq > removed_by) IS NOT TRUE")
+    return purged.select("name", "path", "size_bytes")
+
+
 def _replaying(estate: Estate) -> Changes:
-    state, probes = estate.state, estate["recipe_probes"]
-    done = state.read("queue_outcomes", like="seq bigint")
-    requests = estate["requests"].join(done, "seq", "left_anti")
+    state, results = estate.state, estate["run_results"]
+    requests = estate["requests"].join(state.read("queue_outcomes", like="seq bigint"), "seq", "left_anti")
     replay = queue.replay(
         queue.named_requests(requests, estate.resolve(requests)),
         estate.comparison,
-        probes,
-        estate.built,
-        estate["run_results"],
+        estate["recipe_probes"],
+        state.read("index"),
+        results,
         estate["fleet_hosts"],
         estate.fleet,
+        estate.requirements,
     )
-    catalog, index = materialize(replay.catalog), materialize(replay.index)
-    gone = estate.built.join(index, "name", "left_anti").select("name")
+    catalog, orders = materialize(replay.catalog), materialize(replay.orders)
+    entries = replay.locks.where(F.isnotnull("op")).select("seq", "name", "op", "lock.*")
+    steps = replay.versions.where(F.col("seq") > queue.BEGINNING).select(STEP).dropna().distinct()
+    waiting = replay.outcomes.where("outcome = 'waiting'").fillna({"forced": False})
+    uninstalled = orders.where(F.isnull("version")).selectExpr("host", "name", "action AS reason")
     return {
-        "queue_outcomes": Append(replay.outcomes),
+        "queue_outcomes": Append(replay.outcomes.select(queue.OUTCOME)),
         "catalog": Replace(catalog),
-        "journal": journaled(state, snapshot_changes(estate.packages, catalog)),
-        "index": Replace(index.join(state.read("index"), ["name", "version"], "left")),
-        "fleet": Replace(replay.fleet),
-        "purge_list": Replace(files_to_purge(gone, estate.built, probes, estate["artifacts"])),
+        "journal": journaled(state, numbered(entries, ["seq"], "place")),
+        "index": Replace(replay.index.drop("seq")),
+        "published_steps": Append(steps.join(state.read("published_steps", like=steps), STEP, "left_anti")),
+        **unpublishing(replay.outcomes.where("kind = 'remove'").select("name").distinct(), results),
+        "work_list": work_list(estate, waiting, catalog),
+        "install_list": Replace(by_host(orders.where(F.isnotnull("version")))),
+        "uninstall_list": Replace(clustered_by_host(uninstalled)),
+        "purge_list": Replace(_purge_list(estate, replay)),
+        **ordering(state, orders),
     }
 
 
 def work_queue(run: Run) -> Snapshot:
-    """Apply, in order, every request that has no row in ``queue_outcomes`` yet, as one commit."""
+    """Apply, in order, every request that has no row in ``queue_outcomes`` yet, as one commit.
+
+    The store ends up as if each had been given to its command, with a build answered by the builders' first
+    result after it. Every change of the catalog is journaled; hosts and builders are told what is left to do.
+    """
     refresh_fleet(run)
     return run.phase("queue", _replaying)
 

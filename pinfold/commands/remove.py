@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinfold.commands.init import rehearsal
-from pinfold.commands.install import refresh_fleet
+from pinfold.commands.install import ordering, refresh_fleet
+from pinfold.commands.publish import unpublishing
 from pinfold.commands.run import Run, Selection, journaled
 from pinfold.operators import removal
 from pinfold.operators.catalog import drop_names, queued_targets
 from pinfold.plans.estate import Estate
 from pinfold.scale.checkpoints import materialize
-from pinfold.sources.outputs import Layout
+from pinfold.sources.outputs import clustered_by_host
 from pinfold.sources.schemas import STORED
-from pinfold.sources.store import Changes, Replace, Snapshot, Upsert
+from pinfold.sources.store import Changes, Replace, Snapshot
 
 
 def _dropping(estate: Estate, names: DataFrame) -> Changes:
@@ -21,6 +22,7 @@ def _dropping(estate: Estate, names: DataFrame) -> Changes:
         "catalog": Replace(drop_names(estate.packages, names)),
         "index": Replace(drop_names(estate.state.read("index"), names)),
         "journal": journaled(estate.state, dropped, "remove"),
+        **unpublishing(names, estate["run_results"]),
     }
 
 
@@ -34,9 +36,8 @@ def _removing(estate: Estate, names: DataFrame) -> Changes:
         **_dropping(estate, names),
         "removals": Replace(removals.join(file_counts, "name", "left").fillna({"n_files": 0})),
         "purge_list": Replace(purged),
-        # Any machine may be on this list, which is too many for a folder each.
-        "uninstall_list": Replace(Layout(uninstalled, order=("host", "name"))),
-        "fleet": Upsert(installed.limit(0), ["host", "name"], deleted=uninstalled),
+        "uninstall_list": Replace(clustered_by_host(uninstalled)),
+        **ordering(estate.state, uninstalled.unionByName(installed.limit(0), allowMissingColumns=True)),
     }
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinfold.commands.init import rehearsal
-from pinfold.commands.run import Run, journaled
+from pinfold.commands.run import Run, first_seq, journaled
 from pinfold.operators.artifacts import plan_restore
 from pinfold.operators.catalog import ENTRY, snapshot_changes
 from pinfold.operators.journal import catalog_at
@@ -53,7 +53,7 @@ def restore(run: Run, point: int | datetime) -> Snapshot:
 def journal_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The journal entries that bring the ``packages`` table in line with the whole change feed."""
     state = sync(rehearsal(spark, folder, catalog=True))
-    batch = state.read("journal").where(F.col("seq") == state.version)
+    batch = state.read("journal").where(F.col("seq") >= first_seq(state.version))
     return batch.select("name", "op", "git_url", "pkgbuild_path", "pinned_rev")
 
 

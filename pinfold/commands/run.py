@@ -39,6 +39,12 @@ class Run:
         """The inputs, together with a version of the store; by default the newest."""
         return Estate(self.store.spark, self.folder, state or self.store.latest())
 
+    def start(self) -> Snapshot:
+        """The version before this run's first commit, which is the newest unless the run is being resumed."""
+        newest = self.store.latest()
+        own = [version for mark, version in newest.marks.items() if mark.startswith(f"{self.run_id}/")]
+        return self.store.at(min(own) - 1) if own else newest
+
     def phase(self, name: str, work: Callable[[Estate], Changes]) -> Snapshot:
         """Commit what ``work`` derives from the newest version, unless this run already has.
 
@@ -98,12 +104,21 @@ class Selection:
         return materialize(self.targets(estate).select("name").distinct())
 
 
+def first_seq(version: int) -> int:
+    """The lowest ``seq`` that the journal entries of a store's version can have."""
+    return version << 32
+
+
 def journaled(base: Snapshot | None, entries: DataFrame, op: str | None = None) -> Append:
-    """Append catalog changes to the journal. Their ``seq`` is the version that follows ``base``."""
+    """Append catalog changes to the journal, numbered for the version that follows ``base``.
+
+    If a name changes more than once, a column ``place`` must give the order.
+    """
     now = F.lit(datetime.now(UTC))
+    place = F.col("place") if "place" in entries.columns else F.lit(0)
     return Append(
         entries.select(
-            F.lit(base.version + 1 if base else 0).cast("long").alias("seq"),
+            (place.cast("long") + first_seq(base.version + 1 if base else 0)).alias("seq"),
             "name",
             (F.lit(op) if op else F.col("op")).alias("op"),
             *LOCK,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pinfold.commands.init import rehearsal
 from pinfold.commands.run import Run, Selection, journaled
-from pinfold.operators import updates, upstream
+from pinfold.operators import review, updates, upstream
 from pinfold.plans.estate import Estate
 from pinfold.scale.checkpoints import materialize
 from pinfold.sources.store import Changes, Replace, Snapshot
@@ -16,11 +16,13 @@ def _move_pins(estate: Estate, selection: Selection) -> Changes:
     plan = materialize(chosen.update_plan)
     moved = plan.where(F.col("action") == "recipe_update").withColumnRenamed("target", "pinned_rev")
     unknown = selection.targets(estate).select("name").distinct().join(estate.packages, "name", "left_anti")
+    to_read = plan.where(F.array_contains("open_offers.kind", "recipe")).select("name")
     return {
         "catalog": Replace(updates.advance_pins(estate.packages, plan)),
         "journal": journaled(estate.state, moved, "update"),
         "update_plan": Replace(plan.drop("open_offers")),
         "open_offers": Replace(updates.open_offers(plan, upstream.package_changes(chosen.comparison))),
+        "patches": Replace(review.review_patches(chosen.comparison, to_read).sortWithinPartitions("name", "path")),
         "unknown_names": Replace(unknown),
     }
 
@@ -28,8 +30,8 @@ def _move_pins(estate: Estate, selection: Selection) -> Changes:
 def update(run: Run, selection: Selection) -> Snapshot:
     """Update the selected packages. One that cannot be compared keeps its pin and stops no other.
 
-    Offers without an answer are written to ``open_offers``, and selected names that the catalog
-    lacks to ``unknown_names``.
+    Offers without an answer are written to ``open_offers`` and their diffs to ``patches``, and selected
+    names that the catalog lacks to ``unknown_names``.
     """
     return run.phase("update", lambda estate: _move_pins(estate, selection))
 

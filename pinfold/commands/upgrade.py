@@ -9,7 +9,7 @@ from pinfold.commands.install import roll_out
 from pinfold.commands.publish import publishing
 from pinfold.commands.run import Run, Selection
 from pinfold.commands.update import update
-from pinfold.operators import builds, installs, updates
+from pinfold.operators import builds, calls, installs, updates
 from pinfold.plans.estate import Estate
 from pinfold.scale.checkpoints import materialize
 from pinfold.sources.outputs import Layout
@@ -25,10 +25,12 @@ def _collect(estate: Estate, update_plan: DataFrame) -> Changes:
     plan = materialize(builds.plan_upgrade(due, results))
     waiting = plan.where(F.col("action") == "build")
     still_due = waiting.selectExpr("name", "update_kind AS action", "approved_at")
+    items = plan.selectExpr("0L AS call_id", "struct(run_id, pos) AS seq", "name", "action")
     return {
         "upgrade_plan": Replace(plan),
         "awaiting_upgrade": Replace(still_due.unionByName(earlier.join(update_plan, "name", "left_anti"))),
-        "work_list": work_list(estate, waiting.withColumn("forced", F.lit(False))),
+        "verdicts": Replace(calls.settle_upgrades(items)),
+        "work_list": work_list(estate, waiting.selectExpr("name", "false AS forced", "approved_at AS requested_at")),
         "failed_upgrades": Replace(Layout(plan.where(F.col("action") == "failed"), order=tuple(builds.STEP))),
         **publishing(estate.state, results),
     }

@@ -10,6 +10,9 @@ RECIPE_FILE = "PKGBUILD"
 # The variables that give a package its name and version.
 IDENTITY_VARIABLES = ("pkgname", "pkgbase", "pkgver", "pkgrel", "epoch")
 
+# The variables that list what a package needs to run, to be built and to be tested.
+REQUIREMENT_VARIABLES = ("depends", "makedepends", "checkdepends")
+
 # Name endings of packages whose version follows a moving source repository.
 VCS_SUFFIXES = ("bzr", "git", "hg", "svn")
 

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pinfold.operators.common import first_match
+from pinfold.operators.recipes import recipe_requirements
 from pinfold.scale.checkpoints import materialize, measure
 from pinfold.scale.components import strong_components
 from pinfold.scale.joins import lookup
@@ -53,6 +55,42 @@ def build_waves(packages: DataFrame, requirements: DataFrame) -> DataFrame:
     return lookup(groups, waves, "node").selectExpr("name", "node AS group_id", "coalesce(depth, 0) AS wave")
 
 
+def _next_due(due: DataFrame, requirements: DataFrame) -> DataFrame:
+    """Pairs of a due ``name`` and a due ``requirement`` that it reaches through names that are not due."""
+    first_steps = lookup(requirements, due, "name", "left_semi").selectExpr("name", "requirement AS node")
+    onward = _towards_requirements(lookup(requirements, due, "name", "left_anti"))
+    reached = shortest_walks(first_steps, onward, per=["name"]).selectExpr("name", "node AS requirement")
+    return lookup(reached, due.toDF("requirement"), "requirement", "left_semi")
+
+
+def schedule(build_plan: DataFrame, recipe_lists: DataFrame, listed: DataFrame, listed_needs: DataFrame) -> DataFrame:
+    """Each build that is due, with its ``wave``, its ``status`` and the first name it is ``blocked_by``.
+
+    A build comes after the due builds that it needs, through any other names. It is blocked if it needs a name
+    that no repository lists and no recipe can build.
+
+    Args:
+        build_plan: The ``action`` of the packages to consider.
+        recipe_lists: ``recipes.read_requirement_lists`` of the whole catalog.
+        listed: Every ``name`` that a repository lists.
+        listed_needs: The requirements in the listing, which count where a recipe cannot be read.
+    """
+    of_others = lookup(listed_needs, recipe_lists.where("is_readable"), "name", "left_anti")
+    needs = materialize(recipe_requirements(recipe_lists).select(of_others.columns).distinct().union(of_others))
+    due = materialize(build_plan.where("action != 'up_to_date'").select("name", "action").join(recipe_lists, "name"))
+    waves = build_waves(due, _next_due(due.select("name"), needs))
+
+    has_no_recipe = F.col("resolution") == "recipe_missing"
+    supplied = listed.select("name").union(recipe_lists.where(~has_no_recipe).select("name"))
+    lacking = needs.selectExpr("requirement AS name").distinct().join(supplied, "name", "left_anti")
+    held_back = shortest_walks(lacking.selectExpr("name", "name AS node"), _towards_dependents(needs), per=["name"])
+    blockers = held_back.where("depth > 0").groupBy("node").agg(F.min("name")).toDF("name", "blocked_by")
+    status = first_match("scheduled", no_recipe=has_no_recipe, blocked=F.isnotnull("blocked_by"))
+    return due.join(waves, "name").join(blockers, "name", "left").select(
+        "name", "action", "wave", "blocked_by", status.alias("status"), "is_readable"
+    )
+
+
 def rebuild_cascade(sources: DataFrame, packages: DataFrame, requirements: DataFrame) -> DataFrame:
     """The approved packages that are or need a source, with the ``distance`` to the nearest ``cause``."""
     reached = shortest_walks(sources.selectExpr("name AS node", "name AS cause"), _towards_dependents(requirements))

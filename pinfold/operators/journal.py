@@ -46,8 +46,8 @@ def with_lock_in_force(rows: DataFrame, journal: DataFrame, comparison: str, ins
     return dated.select(*rows.columns, "entry.lock.*")
 
 
-def _with_previous(journal: DataFrame) -> DataFrame:
-    entries = journal.select("name", "seq", "op", F.struct(*LOCK).alias("lock"), "committed_at").distinct()
+def _with_previous(journal: DataFrame, *further: str) -> DataFrame:
+    entries = journal.select("name", "seq", "op", F.struct(*LOCK).alias("lock"), "committed_at", *further).distinct()
     return running(entries, ["name"], ["seq"], previous=highest(F.struct("seq", "op", "lock", "committed_at")))
 
 
@@ -66,6 +66,14 @@ def pin_history(journal: DataFrame) -> DataFrame:
     )
 
 
+def pin_moves(journal: DataFrame) -> DataFrame:
+    """The entries that set a pin other than by admitting a name, which an add of a live name does too."""
+    differs = ~F.equal_null("lock.pinned_rev", "previous.lock.pinned_rev")
+    is_move = F.when(_was_live(), differs).otherwise(F.col("op") != "add")
+    moves = _with_previous(journal, "pushed_at").where(~_is_removal() & is_move)
+    return moves.select("seq", "name", "lock.pinned_rev", "committed_at", "pushed_at")
+
+
 def anomalies(journal: DataFrame) -> DataFrame:
     """Entries that no command could have written after the name's previous one."""
     op, live = F.col("op"), _was_live()

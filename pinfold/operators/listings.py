@@ -10,6 +10,10 @@ from pinfold.scale.joins import lookup
 ENTRY_FIELDS = ("repository", "name", "version")
 
 
+class NoRequirements(ValueError):
+    """A job needs the requirement graph, and the listing would give an empty one."""
+
+
 def listing_entries(lines: DataFrame) -> DataFrame:
     """The valid lines, as ``line_no``, ``repository``, ``name``, ``version`` and ``requires``."""
     split = lines.select("line_no", "requires", once(fields(F.col("line"))).alias("fields"))
@@ -34,14 +38,28 @@ def outside_offers(entries: DataFrame, local_repository: str) -> DataFrame:
     return latest(outside, ["name", "repository"], ["line_no"], ["version"]).drop("line_no")
 
 
-def requirement_edges(entries: DataFrame, local_repository: str) -> DataFrame:
-    """Distinct ``name`` and ``requirement`` pairs, without version constraints.
-
-    A name's requirements are those of the entry that an install would pick: the local one if there
-    is any, and the last listed.
-    """
+def _picked(entries: DataFrame, local_repository: str, *columns: str) -> DataFrame:
+    """For each name, the entry that an install would pick: the local one if there is any, and the last listed."""
     ranked = entries.withColumn("is_local", F.col("repository") == local_repository)
-    chosen = latest(ranked, ["name"], ["is_local", "line_no"], ["requires"])
+    return latest(ranked, ["name"], ["is_local", "line_no"], columns).drop("line_no")
+
+
+def install_offers(entries: DataFrame, built: DataFrame, local_repository: str) -> DataFrame:
+    """The ``repository`` and ``version`` that an install picks for each ``name``; ``built`` is the local one."""
+    own = built.select("name", "version", F.lit(local_repository).alias("repository"))
+    outside = entries.where(F.col("repository") != local_repository)
+    return _picked(outside.unionByName(own, allowMissingColumns=True), local_repository, "repository", "version")
+
+
+def check_has_requirements(lines: DataFrame) -> None:
+    """Raise :class:`NoRequirements` for a listing that has entries but no line that says what it requires."""
+    if lines.where(F.isnotnull("requires")).isEmpty() and not listing_entries(lines).isEmpty():
+        raise NoRequirements("the listing was read without its requirements, so the requirement graph is unknown")
+
+
+def requirement_edges(entries: DataFrame, local_repository: str) -> DataFrame:
+    """Distinct ``name`` and ``requirement`` pairs of the entries that installs pick, without version constraints."""
+    chosen = _picked(entries, local_repository, "requires")
     names = F.transform("requires", lambda requirement: F.regexp_extract(requirement, r"\A[^<>=]*", 0))
     edges = chosen.select("name", F.explode(F.array_distinct(names)).alias("requirement"))
     return edges.where(F.col("requirement") != "")

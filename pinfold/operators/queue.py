@@ -1,8 +1,8 @@
 """A mixed queue of requests, each judged on the state that the ones before it leave.
 
-Nothing here loops over requests. The catalog does not depend on builds, and the index does not
-depend on installs, so each of the three gets its whole history in turn: a table of what every name
-was set to at every ``seq``. A request then finds its state with an as-of join.
+The catalog does not depend on builds, and the index does not depend on installs, so each of the
+three gets its whole history in turn: a table of what every name was set to at every ``seq``. A
+request then finds its state with an as-of join.
 """
 
 from dataclasses import dataclass
@@ -10,18 +10,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pinfold.functions import package_files
-from pinfold.operators.builds import STEP
+from pinfold.operators.builds import PUBLICATION_RANK, STEP, publications
 from pinfold.operators.catalog import LOCK
 from pinfold.operators.common import first_match, latest
 from pinfold.operators.recipes import with_wanted_version
+from pinfold.operators.rollouts import changes_in_order
 from pinfold.operators.upstream import Comparison
 from pinfold.scale.checkpoints import materialize, measure, stage
-from pinfold.scale.joins import for_each_host, lookup
+from pinfold.scale.joins import lookup
 from pinfold.scale.ordering import as_of, highest, lowest, running
 
 # The ``seq`` of the state that the queue starts from.
 BEGINNING = -(2**63)
+OUTCOME = ["seq", "call_id", "kind", "name", "outcome", "pinned_rev", "built_version", "n_hosts"]
 
 
 def _at_beginning() -> Column:
@@ -38,11 +39,6 @@ def _with_state(rows: DataFrame, history: DataFrame, *columns: str) -> DataFrame
     return dated.select(*rows.columns, *(f"state.{column}" for column in columns))
 
 
-def final_state(history: DataFrame, column: str) -> DataFrame:
-    """Each name's last value in a history; null if it ended with a removal."""
-    return latest(history, ["name"], ["seq"], [column]).drop("seq")
-
-
 def named_requests(requests: DataFrame, resolved: DataFrame) -> DataFrame:
     """Every request with the ``name`` it is about; an add also has its ``error`` and ``proposal`` for a lock."""
     proposals = resolved.selectExpr(
@@ -55,6 +51,7 @@ def named_requests(requests: DataFrame, resolved: DataFrame) -> DataFrame:
 def catalog_history(requests: DataFrame, comparison: Comparison, probes: DataFrame) -> DataFrame:
     """Each ``lock`` that a name is given (null once removed), its ``wanted`` version and open ``offer``.
 
+    A lock holds ``until`` the next one's ``seq``, and ``op`` is its journal entry if it changes the catalog.
     An added or updated package is pinned at the head, so only a package of the starting catalog can
     have a recipe offer, and only until it is first accepted or removed.
     """
@@ -75,17 +72,19 @@ def catalog_history(requests: DataFrame, comparison: Comparison, probes: DataFra
         attempts, ["name"], ["seq"], before=highest(is_present), removed_at=lowest(F.when(_is("remove"), F.col("seq")))
     )
     is_void = (_is("add") & F.col("before.is_present")) | (_is("recipe") & F.isnotnull("removed_at"))
-    history = judged.where(~is_void.eqNullSafe(True)).select("name", "seq", "offer", "lock", "lock.*")
-    versions = with_wanted_version(history, comparison.tree_files, probes)
-    return materialize(versions.selectExpr("name", "seq", "lock", "offer", "is_vcs", "version AS wanted"))
+    op = first_match(add=_is("add"), update=_is("recipe"), remove=_is("remove") & F.col("before.is_present"))
+    history = judged.where(~is_void.eqNullSafe(True)).select("name", "seq", op.alias("op"), "offer", "lock", "lock.*")
+    versions = with_wanted_version(history, comparison.tree_files, probes).withColumnRenamed("version", "wanted")
+    locks = materialize(versions.drop(*LOCK))
+    return materialize(running(locks, ["name"], [F.desc("seq")], until=lowest(F.col("seq"))))
 
 
 def attempted_builds(requests: DataFrame, results: DataFrame) -> DataFrame:
     """The build requests for approved packages, each with the builders' first ``step`` after it."""
     approved = requests.where(_is("build") & F.isnotnull("lock"))
-    wanted = approved.select("name", "seq", "forced", "wanted", "requested_at")
+    wanted = approved.select("name", "seq", "forced", "wanted", "until", "requested_at")
     steps = results.where(F.col("command") == "build")
-    step = lowest(F.struct("started_at", *STEP, "exit_code", "files"))
+    step = lowest(F.struct("started_at", *STEP, "exit_code"))
     return materialize(as_of(wanted, steps, ["name"], ("started_at", ">=", "requested_at"), step=step))
 
 
@@ -93,55 +92,35 @@ def _is_needed() -> Column:
     return F.col("forced").eqNullSafe(True) | ~(F.col("wanted") == F.col("version")).eqNullSafe(True)
 
 
-def index_history(requests: DataFrame, attempts: DataFrame, built: DataFrame) -> DataFrame:
-    """Each ``version`` that the index holds for a name (null once removed).
+def index_history(requests: DataFrame, attempts: DataFrame, index: DataFrame, results: DataFrame) -> DataFrame:
+    """Each ``version`` that the index holds for a name (null once removed), with the step that made it.
 
-    A successful build publishes its recipe's version, or that of its files if the recipe's is
-    unknown. Its own name ends at that version whether the build ran or was skipped as up to date,
-    but its split siblings are published only if it ran, and that in turn depends on what siblings
-    published earlier. Which builds ran is therefore iterated until it stops changing; each pass
-    settles at least the earliest open case.
+    A successful build publishes its files unless it is skipped as up to date, which depends on what
+    earlier builds published. Which builds ran is therefore iterated until it stops changing. Two facts
+    keep a name's own builds from needing a pass each. One that makes the wanted version leaves that
+    version whether it runs or not. One that makes another runs only when the wanted one is missing,
+    and so makes no difference to the builds after it until the lock changes.
     """
-    successes = attempts.where(F.col("step.exit_code") == 0)
-    path = F.col("path")
-    files = successes.withColumn("path", F.explode("step.files")).where(package_files.is_well_formed(path))
-    made = materialize(
-        files.groupBy("seq", package_files.package_name(path).alias("name"), F.col("name").alias("built_as")).agg(
-            F.max(F.coalesce("wanted", package_files.version(path))).alias("version")
-        )
+    successes = attempts.where("step.exit_code = 0")
+    files = latest(publications(results), [*STEP, "name"], ["place"], ["version", "built_as"])
+    made = materialize(lookup(successes.drop("name").select("*", "step.run_id", "step.pos"), files, STEP, "inner"))
+    given = index.select("*", _at_beginning()).unionByName(
+        requests.where(_is("remove")).select("name", "seq"), allowMissingColumns=True
     )
-    siblings = made.where("name != built_as").drop("built_as")
-    certain = materialize(
-        built.select("name", _at_beginning(), "version")
-        .unionByName(requests.where(_is("remove")).select("name", "seq"), allowMissingColumns=True)
-        .unionByName(successes.where(F.isnotnull("wanted")).selectExpr("name", "seq", "wanted AS version"))
-        .unionByName(made.where("name = built_as").drop("built_as"))
-    )
-    splits = successes.join(siblings, "seq", "left_semi").selectExpr("name", "seq", "forced", "wanted", "false AS ran")
+    is_settled = F.expr("forced IS TRUE OR wanted IS NULL OR name = built_as AND version = wanted")
+    settled = given.union(made.where(is_settled).select(given.columns))
+    settled = materialize(settled.selectExpr("*", "seq AS counts_from"))
+    unsettled = made.where(~is_settled).selectExpr("*", "if(name = built_as, until, seq) AS counts_from")
+    builds = successes.selectExpr("name", "seq", "forced", "wanted", "true AS ran")
     while True:
-        history = certain.unionByName(siblings.join(splits.where("ran"), "seq", "left_semi"))
-        rejudged = _with_state(splits, history, "version").withColumn("runs", _is_needed())
+        published = unsettled.where(F.isnotnull("counts_from")).join(builds.where("ran"), "seq", "left_semi")
+        history = settled.union(published.select(settled.columns))
+        found = as_of(builds, history, ["name"], ("counts_from", "<", "seq"), entry=highest(F.struct("seq", "version")))
+        rejudged = found.select(*builds.columns, "entry.version").withColumn("runs", _is_needed())
         step = measure(rejudged, n_changed=F.count_if(F.col("runs") != F.col("ran")))
         if not step.figures["n_changed"]:
-            return materialize(history)
-        splits = stage(step.frame.drop("version", "ran").withColumnRenamed("runs", "ran"))
-
-
-def _with_fleet_before(requests: DataFrame, history: DataFrame, installed: DataFrame, n_hosts: int) -> DataFrame:
-    """Add how many fleet hosts have the name (``n_holding``) and have it at ``version`` (``n_current``)."""
-    per_version = materialize(installed.groupBy("name", "version").agg(F.count("*").alias("n_current")))
-    per_name = per_version.groupBy("name").agg(F.sum("n_current").alias("n_holding"))
-    dated = _with_state(requests, history.withColumn("is_touched", F.lit(True)), "is_touched", "rolled_out")
-
-    def count(column: str, holds: Column) -> Column:
-        return F.when(F.isnull("is_touched"), F.zeroifnull(column)).when(holds, n_hosts).otherwise(0)
-
-    return lookup(lookup(dated, per_version, ["name", "version"]), per_name, "name").withColumns(
-        {
-            "n_holding": count("n_holding", F.isnotnull("rolled_out")),
-            "n_current": count("n_current", F.col("rolled_out") == F.col("version")),
-        }
-    )
+            return materialize(given.union(made.join(builds.where("ran"), "seq", "left_semi").select(given.columns)))
+        builds = stage(step.frame.drop("version", "ran").withColumnRenamed("runs", "ran"))
 
 
 def _outcome() -> Column:
@@ -175,75 +154,60 @@ def _outcome() -> Column:
 
 @dataclass(frozen=True)
 class Replay:
-    """What became of each request, and the state after the last."""
+    """What became of each request, and the histories of the catalog, the index and the machines."""
 
     outcomes: DataFrame
-    catalog: DataFrame
-    index: DataFrame
-    fleet: DataFrame
+    locks: DataFrame
+    versions: DataFrame
+    host_changes: DataFrame
+
+    @property
+    def catalog(self) -> DataFrame:
+        """The catalog after the last request."""
+        return latest(self.locks, ["name"], ["seq"], ["lock"]).where(F.isnotnull("lock")).select("name", "lock.*")
+
+    @property
+    def index(self) -> DataFrame:
+        """The index after the last request, with the ``seq`` that set each row."""
+        return latest(self.versions, ["name"], ["seq"], ["version", *PUBLICATION_RANK]).where(F.isnotnull("version"))
+
+    @property
+    def orders(self) -> DataFrame:
+        """The last change of each name on each host, which is all that the host has to carry out."""
+        return latest(self.host_changes, ["host", "name"], ["seq"], ["version", "action", "is_explicit"]).drop("seq")
 
 
 def replay(
     requests: DataFrame,
     comparison: Comparison,
     probes: DataFrame,
-    built: DataFrame,
+    index: DataFrame,
     results: DataFrame,
     hosts: DataFrame,
     installed: DataFrame,
+    requirements: DataFrame,
 ) -> Replay:
     """Run :func:`named_requests` in ``seq`` order.
 
     Each outcome shows the ``pinned_rev`` and ``built_version`` that the request found, and on how
-    many fleet hosts it installed or uninstalled (``n_hosts``). Only named packages are installed
-    and uninstalled; their requirements and dependents are not followed.
+    many machines it installed or uninstalled the package that it names (``n_hosts``).
     """
     requests = materialize(requests)
     locks = catalog_history(requests, comparison, probes)
-    requests = materialize(_with_state(requests.drop("proposal"), locks, "lock", "offer", "is_vcs", "wanted"))
+    requests = materialize(_with_state(requests.drop("proposal"), locks, "lock", "offer", "is_vcs", "wanted", "until"))
     attempts = attempted_builds(requests, results)
-    versions = index_history(requests, attempts, built)
+    versions = index_history(requests, attempts, index, results)
     requests = materialize(_with_state(requests, versions, "version"))
 
     rollouts = requests.where(_is("remove") | (_is("install") & F.isnotnull("version"))).select(
-        "name", "seq", F.when(_is("install"), F.col("version")).alias("rolled_out")
-    )
-    n_hosts = hosts.count()
-    installed = lookup(installed, hosts.selectExpr("host", "true AS in_fleet"), "host")
-    counted = _with_fleet_before(requests, rollouts, installed.where("in_fleet"), n_hosts)
-    n_reached = (
-        F.when(_is("remove"), F.col("n_holding"))
-        .when(~_is("install") | F.isnull("version"), 0)
-        .when(F.col("forced"), n_hosts)
-        .otherwise(n_hosts - F.col("n_current"))
+        "name", "seq", "forced", F.when(_is("install"), F.col("version")).alias("version")
     )
+    host_changes = materialize(changes_in_order(rollouts, hosts, installed, requirements))
+    named = host_changes.where("action NOT IN ('dependent', 'orphan')")
     outcomes = (
-        counted.join(attempts.select("seq", "step.exit_code"), "seq", "left")
-        .withColumn("n_hosts", n_reached)
-        .withColumn("outcome", _outcome())
-        .selectExpr(
-            "seq", "call_id", "kind", "name", "outcome", "lock.pinned_rev", "version AS built_version", "n_hosts"
-        )
-    )
-    return Replay(
-        outcomes,
-        catalog=final_state(locks, "lock").where(F.isnotnull("lock")).select("name", "lock.*"),
-        index=final_state(versions, "version").where(F.isnotnull("version")),
-        fleet=_final_fleet(rollouts, hosts, installed),
-    )
-
-
-def _final_fleet(rollouts: DataFrame, hosts: DataFrame, installed: DataFrame) -> DataFrame:
-    """The inventories with each touched name as its last request left it on the fleet hosts."""
-    ends = rollouts.groupBy("name").agg(
-        F.max_by("rolled_out", "seq").alias("rolled_out"), F.bool_or(F.isnull("rolled_out")).alias("was_removed")
-    )
-    marked = lookup(installed, ends, "name")
-    is_touched = F.isnotnull("in_fleet") & F.isnotnull("was_removed")
-    standing = marked.where(is_touched & ~F.col("was_removed")).select("host", "name", "is_explicit")
-    rolled_out = (
-        for_each_host(ends.where(F.isnotnull("rolled_out")), hosts)
-        .join(standing, ["host", "name"], "left")
-        .selectExpr("host", "name", "rolled_out AS version", "is_explicit IS NOT FALSE AS is_explicit")
+        requests.join(attempts.select("seq", "step.exit_code"), "seq", "left")
+        .join(named.groupBy("seq").agg(F.count("*").alias("n_hosts")), "seq", "left")
+        .fillna({"n_hosts": 0})
+        .select("*", _outcome().alias("outcome"), "lock.pinned_rev", F.col("version").alias("built_version"))
     )
-    return marked.where(~is_touched).select(*rolled_out.columns).unionByName(rolled_out)
+    return Replay(materialize(outcomes.select(*OUTCOME, "forced", "requested_at")), locks, versions, host_changes)

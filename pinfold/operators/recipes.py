@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pinfold.functions import shell
 from pinfold.functions.recipes import (
     IDENTITY_VARIABLES,
+    REQUIREMENT_VARIABLES,
     assigned_text,
     full_version,
     is_recipe,
@@ -72,15 +73,16 @@ def audit_static_versions(packages: DataFrame, tree_files: DataFrame, probes: Da
     )
 
 
-def resolve_computed(packages: DataFrame, tree_files: DataFrame) -> DataFrame:
+def resolve_computed(packages: DataFrame, tree_files: DataFrame, lists: Sequence[str] = ()) -> DataFrame:
     """The base, split outputs and version of each pinned recipe, following its shell variables.
 
     ``resolution`` is ``literal`` if the plain text already gives the version, ``computed`` if it
     took expansion, ``dynamic`` if a ``pkgver`` function replaces it at build time, ``unresolved``
     if it depends on running a command, or ``recipe_missing``. A shared recipe is resolved once.
+    Each variable in ``lists`` adds a column with its elements, null if they are unknown.
     """
     recipes = across_all_tasks(pinned_files(packages, recipe_files(tree_files)).dropDuplicates(FILE), *FILE)
-    variables = shell.final_variables(as_text(F.col("content")), IDENTITY_VARIABLES)
+    variables = shell.final_variables(as_text(F.col("content")), [*IDENTITY_VARIABLES, *lists])
     evaluated = recipes.withColumn("variables", once(variables))
 
     def value(variable: str) -> Column:
@@ -96,6 +98,7 @@ def resolve_computed(packages: DataFrame, tree_files: DataFrame) -> DataFrame:
         version=full_version(epoch != "", epoch, non_empty(pkgver), non_empty(pkgrel)),
         static_version=static_version(F.col("text")),
         is_dynamic=shell.defines_function(F.col("text"), "pkgver"),
+        **{variable: shell.elements(F.col("variables"), F.lit(variable)) for variable in lists},
     )
     resolution = first_match(
         "computed",
@@ -111,9 +114,26 @@ def resolve_computed(packages: DataFrame, tree_files: DataFrame) -> DataFrame:
         F.array_contains("outputs", F.col("name")).alias("builds_name"),
         "version",
         resolution.alias("resolution"),
+        *lists,
     )
 
 
+def read_requirement_lists(packages: DataFrame, tree_files: DataFrame) -> DataFrame:
+    """Each package's ``resolution``, its recipe's lists of requirements, and whether it ``is_readable``."""
+    resolved = resolve_computed(packages, tree_files, REQUIREMENT_VARIABLES)
+    all_known = F.isnotnull(F.concat(*REQUIREMENT_VARIABLES))
+    is_readable = ~F.col("resolution").isin("recipe_missing", "unresolved") & all_known
+    return resolved.select("name", "resolution", is_readable.alias("is_readable"), *REQUIREMENT_VARIABLES)
+
+
+def recipe_requirements(lists: DataFrame) -> DataFrame:
+    """Each readable package's distinct ``kind``, ``requirement`` and ``version_constraint``."""
+    by_kind = lists.where("is_readable").unpivot("name", list(REQUIREMENT_VARIABLES), "kind", "elements")
+    requirement, constraint = (F.regexp_extract("element", r"(?s)([^<>=]*)(.*)", group) for group in (1, 2))
+    elements = by_kind.withColumn("element", F.explode(F.array_distinct("elements"))).where(requirement != "")
+    return elements.select("name", "kind", requirement.alias("requirement"), constraint.alias("version_constraint"))
+
+
 def split_pin_conflicts(packages: DataFrame, tree_files: DataFrame) -> DataFrame:
     """Recipes whose packages are pinned at different revisions, and how many texts those pins have."""
     recipe = ["git_url", "pkgbuild_path"]

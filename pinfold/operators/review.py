@@ -45,11 +45,12 @@ def review_lines(comparison: Comparison) -> DataFrame:
     return comparison.per_target(line_changes(comparison)).select("name", "path", "side", "line", "n")
 
 
-def review_patches(comparison: Comparison) -> DataFrame:
-    """Per package and changed file, a minimal unified diff and its size; nulls for a binary file."""
+def review_patches(comparison: Comparison, names: DataFrame | None = None) -> DataFrame:
+    """Per package, or each of ``names``, and changed file, a minimal unified diff and its size; nulls if binary."""
     diff = unified_diff(lines(F.col("old_text")), lines(F.col("new_text")))
-    patches = comparison.changed_texts().select(*CHANGED_FILE, "change", diff.alias("diff"))
-    return comparison.per_target(patches).select("name", "path", "change", "diff.*")
+    patches = comparison.changed_texts(names).select(*CHANGED_FILE, "change", diff.alias("diff"))
+    patches = comparison.per_target(patches).select("name", "path", "change", "diff.*")
+    return patches if names is None else patches.join(names, "name", "left_semi")
 
 
 def review_queue(update_plan: DataFrame, comparison: Comparison, installed: DataFrame) -> DataFrame:

@@ -5,41 +5,81 @@ from pyspark.sql import functions as F
 
 from pinfold.operators.catalog import ENTRY
 from pinfold.operators.common import first_match, latest
+from pinfold.operators.journal import pin_moves
 from pinfold.operators.upstream import Comparison
 from pinfold.scale.joins import lookup
+from pinfold.scale.ordering import as_of, highest, lowest
 
+OFFER_KINDS = ("recipe", "vcs")
 ACCEPTED = ("recipe_update", "vcs_update")
 
 
+def answers_in_force(requests: DataFrame) -> DataFrame:
+    """The last yes or no for each ``kind``, ``argument`` and thing ``offered``."""
+    answered = requests.where(F.col("kind").isin(*OFFER_KINDS) & F.isnotnull("approved"))
+    return latest(answered, ["kind", "argument", "offered"], ["seq", "requested_at"], ["approved"])
+
+
 def _with_answer(offers: DataFrame, requests: DataFrame, kind: str) -> DataFrame:
     """Add the last answer to exactly the offer in ``<kind>_offer``. Other answers have lapsed."""
-    answered = requests.where((F.col("kind") == kind) & F.isnotnull("approved"))
-    answers = latest(answered, ["argument", "offered"], ["seq"], ["approved", "requested_at"]).selectExpr(
+    answers = answers_in_force(requests.where(F.col("kind") == kind)).selectExpr(
         "argument AS name", f"offered AS {kind}_offer", f"approved AS {kind}_approved", f"requested_at AS {kind}_at"
     )
     return offers.join(answers, ["name", f"{kind}_offer"], "left")
 
 
-def plan_updates(comparison: Comparison, build_plan: DataFrame, requests: DataFrame) -> DataFrame:
-    """One ``action`` per package, with the ``target`` and ``approved_at`` of an accepted offer.
+def current_offers(comparison: Comparison, build_plan: DataFrame) -> DataFrame:
+    """Each package with its ``recipe_offer`` and ``vcs_offer``, or nulls.
 
     A changed recipe folder offers the head revision; a VCS package that is not built at its wanted
-    version offers that version. A declined recipe offer does not stand in the way of the other.
-    ``open_offers`` lists the ``kind`` and ``offered`` value of those that await an answer.
+    version offers that version.
     """
     recipe_offer = F.when(F.col("n_files") > 0, F.col("head_rev"))
     vcs_offer = F.when(F.col("is_vcs") & ~F.equal_null("wanted", "built_version"), F.col("wanted"))
-    offers = (
+    return (
         comparison.file_counts()
         .select(*ENTRY, "obstacle", recipe_offer.alias("recipe_offer"))
         .join(build_plan.select("name", "is_vcs", "wanted", vcs_offer.alias("vcs_offer")), "name")
     )
+
+
+def judge_answers(requests: DataFrame, offers: DataFrame, patches: DataFrame) -> DataFrame:
+    """Add to each answer the ``target`` that is on offer, its ``status``, and the size of the diff it was for."""
+    sizes = patches.groupBy("name").agg(
+        F.count("*").alias("n_files"), *(F.sum(F.zeroifnull(count)).alias(count) for count in ("n_added", "n_removed"))
+    )
+    known = offers.join(sizes, "name", "left").withColumn("argument", F.col("name"))
+    last = answers_in_force(requests).selectExpr("kind", "argument", "offered", "struct(seq, requested_at) AS last")
+    answers = lookup(requests.where(F.col("kind").isin(*OFFER_KINDS)), known, "argument")
+    answers = lookup(answers, last, ["kind", "argument", "offered"])
+    is_current = F.col("offered") == F.col("target")
+    status = first_match(
+        "declined",
+        not_found=F.isnull("name"),
+        no_offer=F.isnull("target"),
+        lapsed=~is_current.eqNullSafe(True),
+        unanswered=F.isnull("approved"),
+        superseded=F.struct("seq", "requested_at") != F.col("last"),
+        approved=F.col("approved"),
+    )
+    shown = (F.when((F.col("kind") == "recipe") & is_current, F.col(size)).alias(size) for size in sizes.columns[1:])
+    targeted = answers.withColumn("target", F.expr("if(kind = 'recipe', recipe_offer, vcs_offer)"))
+    return targeted.select(*requests.columns, "target", status.alias("status"), *shown)
+
+
+def plan_updates(comparison: Comparison, build_plan: DataFrame, requests: DataFrame) -> DataFrame:
+    """One ``action`` per package, with the ``target`` and ``approved_at`` of an accepted offer.
+
+    A declined recipe offer does not stand in the way of a VCS offer. ``open_offers`` lists the ``kind``
+    and ``offered`` value of those that await an answer.
+    """
+    offers = current_offers(comparison, build_plan)
     unanswered = (
         F.when(
             F.isnotnull(f"{kind}_offer") & F.isnull(f"{kind}_approved"),
             F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_offer").alias("offered")),
         )
-        for kind in ("recipe", "vcs")
+        for kind in OFFER_KINDS
     )
     answered = _with_answer(_with_answer(offers, requests, "recipe"), requests, "vcs")
     action = first_match(
@@ -88,21 +128,26 @@ def open_offers(update_plan: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def audit_pin_moves(journal: DataFrame, requests: DataFrame) -> DataFrame:
-    """For each update in the change feed, whether anyone approved exactly that revision, and when first.
+    """For each pin move in the change feed, whether exactly that revision was approved when it was made.
 
-    The ``status`` is ``approved``, ``withdrawn`` if the last answer took an approval back,
-    ``declined`` if every answer was no, or ``unanswered``.
+    Machines' clocks may be slow, so a move is taken to be as late as its first arrival. The ``status``
+    is ``approved`` if the last answer until then was yes, and ``approved_late`` if a yes came only
+    afterwards. Otherwise it is ``withdrawn`` if an earlier yes had been taken back, ``declined`` or
+    ``unanswered``. ``approved_at`` is the time of the yes that decides the status.
     """
-    answers = (
-        requests.where((F.col("kind") == "recipe") & F.isnotnull("approved"))
-        .groupBy(F.col("argument").alias("name"), F.col("offered").alias("pinned_rev"))
-        .agg(
-            F.min(F.when(F.col("approved"), F.col("requested_at"))).alias("approved_at"),
-            F.max_by("approved", "seq").alias("last_answer"),
-        )
-    )
+    answers = requests.where((F.col("kind") == "recipe") & F.isnotnull("approved") & F.isnotnull("offered"))
+    answers = answers.selectExpr("argument AS name", "offered AS pinned_rev", "seq", "approved", "requested_at")
+    revision, yes_at = ["name", "pinned_rev"], F.when(F.col("approved"), F.col("requested_at"))
+    moves = pin_moves(journal).withColumn("made_by", F.greatest("committed_at", "pushed_at"))
+    last = highest(F.struct("seq", "approved", "requested_at"))
+    moves = as_of(moves, answers, revision, ("requested_at", "<=", "made_by"), last=last, earlier_yes=highest(yes_at))
+    moves = as_of(moves, answers, revision, ("requested_at", ">", "made_by"), later_yes=lowest(yes_at))
     status = first_match(
-        "withdrawn", unanswered=F.isnull("last_answer"), approved=F.col("last_answer"), declined=F.isnull("approved_at")
+        "declined",
+        approved=F.col("last.approved"),
+        approved_late=F.isnotnull("later_yes"),
+        withdrawn=F.isnotnull("earlier_yes"),
+        unanswered=F.isnull("last"),
     )
-    moves = journal.where(F.col("op") == "update").select("seq", "name", "pinned_rev", "committed_at").distinct()
-    return lookup(moves, answers, ["name", "pinned_rev"]).select(*moves.columns, "approved_at", status.alias("status"))
+    approved_at = F.expr("if(last.approved, last.requested_at, coalesce(later_yes, earlier_yes)) AS approved_at")
+    return moves.select("seq", *revision, "committed_at", approved_at, status.alias("status"))

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pinfold.operators import artifacts, build_logs, builds
+from pinfold.operators import artifacts, build_logs, builds, calls
+from pinfold.operators.catalog import queued_targets
 from pinfold.plans.estate import Estate
 from pinfold.scale.checkpoints import materialize
 from pinfold.sources.outputs import export
@@ -13,6 +14,17 @@ def plan_builds(spark: SparkSession, folder: str) -> DataFrame:
     return Estate(spark, folder).build_plan.select("name", "wanted", "built_version", "action")
 
 
+def settle_calls(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Whether each queued build or upgrade call has finished, waits or failed. Writes ``verdicts``."""
+    estate = Estate(spark, folder)
+    requests, results = estate["requests"], estate["run_results"]
+    estate.build_plan = materialize(estate.build_plan)
+    update_plan = materialize(estate.update_plan)
+    built = calls.settle_builds(builds.build_outcomes(queued_targets(requests, "build"), estate.build_plan, results))
+    items = calls.upgrade_items(requests, update_plan, builds.plan_upgrade(update_plan, results))
+    return export(spark, output, verdicts=built.union(calls.settle_upgrades(items)))
+
+
 def summarize_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The outcome of each command run, and whether it may go on to install."""
     return builds.summarize_runs(Estate(spark, folder)["run_results"])

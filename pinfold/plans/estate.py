@@ -5,6 +5,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from pinfold.operators import admission, builds, fetches, inventories, listings, recipes, registry, updates, upstream
+from pinfold.operators.trees import FILE, PINNED_FILE
+from pinfold.scale.checkpoints import materialize
+from pinfold.scale.joins import pruned
 from pinfold.settings import Settings
 from pinfold.sources.store import Snapshot, Store
 from pinfold.sources.tables import read_table
@@ -26,6 +29,7 @@ class Estate:
         if state is None and self.settings.store:
             self.state = Store(spark, self.settings.store).latest()
         self._tables: dict[str, DataFrame] = {}
+        self._is_narrowed = False
 
     def __getitem__(self, name: str) -> DataFrame:
         """An input table."""
@@ -57,9 +61,15 @@ class Estate:
 
     @cached_property
     def requirements(self) -> DataFrame:
-        """The edges of the requirement graph."""
+        """The edges of the requirement graph. A listing that lacks them is refused."""
+        listings.check_has_requirements(self["repo_lines"])
         return listings.requirement_edges(self.listing, self.settings.local_repository)
 
+    @cached_property
+    def requirement_lists(self) -> DataFrame:
+        """What each pinned recipe says that it needs."""
+        return materialize(recipes.read_requirement_lists(self.packages, self["tree_files"]))
+
     def with_supply(self, needs: DataFrame) -> DataFrame:
         """Add where each ``requirement`` can be had."""
         return listings.with_supply(needs, self.listing, self.settings.local_repository)
@@ -98,20 +108,30 @@ class Estate:
     @cached_property
     def versions(self) -> DataFrame:
         """The catalog with the version that each pin should build."""
-        return recipes.with_wanted_version(self.packages, self["tree_files"], self["recipe_probes"])
+        files = self["tree_files"]
+        if self._is_narrowed:
+            files = pruned(files, self.packages.select(PINNED_FILE).toDF(*FILE))
+        return recipes.with_wanted_version(self.packages, files, self["recipe_probes"])
 
     @cached_property
     def build_plan(self) -> DataFrame:
         """Wanted against built versions."""
         return builds.plan_builds(self.versions, self.built)
 
+    @cached_property
+    def answers(self) -> DataFrame:
+        """The requests, together with the answers that a review has stored."""
+        requests = self["requests"]
+        return requests.unionByName(self.state.read("answers", like=requests)) if self.state else requests
+
     @cached_property
     def update_plan(self) -> DataFrame:
         """What an update of the whole catalog would do."""
-        return updates.plan_updates(self.comparison, self.build_plan, self["requests"])
+        return updates.plan_updates(self.comparison, self.build_plan, self.answers)
 
     def narrowed(self, names: DataFrame) -> "Estate":
         """The same estate with only the named packages in its catalog, so that no others are worked on."""
         narrow = Estate(self.spark, self.folder, self.state)
         narrow.packages = self.packages.join(names.select("name").distinct(), "name", "left_semi")
+        narrow._is_narrowed = True
         return narrow

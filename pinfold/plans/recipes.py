@@ -1,9 +1,11 @@
-"""What recipes say about names and versions."""
+"""What recipes say about names, versions and requirements."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pinfold.operators import recipes
 from pinfold.plans.estate import Estate
+from pinfold.scale.joins import lookup
+from pinfold.sources.outputs import export
 
 
 def extract_recipe_meta(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,6 +24,23 @@ def resolve_computed_recipes(spark: SparkSession, folder: str) -> DataFrame:
     return recipes.resolve_computed(estate.packages, estate["tree_files"])
 
 
+def recipe_depends(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """What each pinned recipe needs to build and run, also for packages that no repository lists yet.
+
+    Writes ``requirements`` and the packages whose recipe is ``unreadable``, as opposed to needing nothing.
+    """
+    estate = Estate(spark, folder)
+    needs = estate.with_supply(recipes.recipe_requirements(estate.requirement_lists))
+    needs = lookup(needs, estate.packages.selectExpr("name AS requirement", "true AS approved"), "requirement")
+    flags = ["approved IS TRUE AS approved", "supply != 'unlisted' AS is_listed"]
+    return export(
+        spark,
+        output,
+        requirements=needs.selectExpr("name", "kind", "requirement", "version_constraint", *flags),
+        unreadable=estate.requirement_lists.where("NOT is_readable").select("name", "resolution"),
+    )
+
+
 def static_version_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Versions read from recipe text against those the builders saw, to learn which must be evaluated."""
     estate = Estate(spark, folder)

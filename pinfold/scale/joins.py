@@ -39,6 +39,14 @@ def probe(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str
     return lookup(measured.frame, table, keys, how)
 
 
+def pruned(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a table that match ``keys``, if those prove few enough to filter its scan; otherwise all rows."""
+    measured = measure(keys.distinct())
+    if not measured.is_small:
+        return table
+    return table.join(measured.join_side, keys.columns, "left_semi").select(table.columns)
+
+
 def join_sides(left: Measured, right: Measured) -> tuple[DataFrame, DataFrame]:
     """Both sides of an inner join, with the smaller one marked for broadcast if it is small enough."""
     return (left.join_side, right.frame) if left.size_bytes < right.size_bytes else (left.frame, right.join_side)

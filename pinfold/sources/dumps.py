@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pinfold.functions.text import fields
 from pinfold.scale.joins import across_all_tasks
 from pinfold.scale.ordering import numbered
-from pinfold.sources.schemas import INPUTS, LONG, TEXT, TEXTS, table
+from pinfold.sources.schemas import INPUTS, LONG, TEXT, table
 
 HOST_FOLDER = "host="
 DUMP_NAME_FORMAT = "yyyyMMdd'T'HHmmssX"
@@ -22,7 +23,10 @@ FILES_PER_BATCH = 64
 
 
 def read_listing(spark: SparkSession, path: str) -> DataFrame:
-    """Text files of ``repository name version`` lines as ``repo_lines``, numbered in file name order."""
+    """Text files of ``repository name version`` lines as ``repo_lines``, numbered in file name order.
+
+    A line may end in ``requires:`` and what the entry needs, separated by blanks. Without that it is unknown.
+    """
     located = spark.read.text(path, lineSep="\n").select(
         F.col("value").alias("line"),
         "_metadata.file_path",
@@ -30,7 +34,8 @@ def read_listing(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("place_in_block"),
     )
     ordered = numbered(located, ["file_path", "file_block_start", "place_in_block"], "line_no")
-    return ordered.select("line_no", "line", F.lit(None).cast(TEXTS).alias("requires"))
+    parts = F.split("line", r"[ \t]requires:", 2)
+    return ordered.select("line_no", parts[0].alias("line"), fields(F.get(parts, 1)).alias("requires"))
 
 
 def _locate(root: str) -> str:

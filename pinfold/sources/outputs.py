@@ -50,6 +50,11 @@ def by_host(rows: DataFrame) -> Layout:
     return Layout(rows, folders_by="host")
 
 
+def clustered_by_host(rows: DataFrame) -> DataFrame:
+    """Each host's rows side by side, for lists that can name too many machines for a folder each."""
+    return rows.hint("rebalance", "host").sortWithinPartitions("host", "name")
+
+
 def write_together(spark: SparkSession, layouts: Mapping[str, Layout]) -> None:
     """Write independent tables, keyed by path, as concurrent jobs."""
     with ThreadPoolExecutor(max(len(layouts), 1)) as pool:

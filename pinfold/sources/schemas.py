@@ -71,7 +71,7 @@ INPUTS = {
     ),
 }
 
-# The three tables that every store has. The journal can be read by any job that reads the feed.
+# The three tables that every store has. Unlike in the feed, journal entries of different names may share a seq.
 STORED = {
     "catalog": INPUTS["packages"],
     "journal": INPUTS["catalog_journal"],

@@ -78,6 +78,7 @@ class Draw(random.Random):
             self.choice(["pkgrel=1", "pkgrel=1", "pkgrel=2\t"]),
             self.choice(["", "", "epoch=", "epoch=0", "epoch=$e"]),
             f"source=(https://{self.choice(['a.test', 'A.test', 'b.test', ''])}/x) # ftp://c.test",
+            f"depends=('{NAMES[len(name) % len(NAMES)]}>=1' {name} {name} '')",
             f"validpgpkeys=('{'ab' * len(name)}00112233aabbccdd' # {'f' * 16}\n {'e' * 4 * len(name)})",
         ]
         return "\n".join(lines).encode() if self.random() < 0.95 else b"pkgname=\x00"

@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pinfold.cli import main
+from tests import test_commands as zoo
 from tests.support import bag, june
 
 
@@ -62,3 +63,25 @@ def test_an_ingested_listing_serves_as_input(call, tmp_path):
     assert call("ingest", "listing", tmp_path / "listing.txt", "--output", tmp_path / "in")[0] == 0
     assert call("report", "ingest_built", "--input", tmp_path / "in", "--output", tmp_path / "out")[0] == 0
     assert bag(pq.read_table(tmp_path / "out/built")) == bag([("ant", "2-1", 2)])
+
+
+def test_the_exit_status_tells_a_finished_call_from_one_that_failed_or_waits(call, inputs, tmp_path):
+    results = [zoo.step(1, "build", "bee", "1-1"), zoo.step(2, "build", "cat")]
+    where = "--store", tmp_path / "store", "--input", inputs(**zoo.TABLES, run_results=results)
+    call("init", *where)
+    status, printed = call("build", "--all", "--since", "2025-06-01", *where)
+    assert status == 1 and "verdict: partial\nfailed: cat\n" in printed
+    assert call("build", "--all", "--run", printed.split()[1], *where)[0] == 1
+    assert call("build", "bee", *where)[0] == 0
+    status, printed = call("upgrade", "ant", "--approve", "r2", *where)
+    assert status == 75 and "verdict: waiting" in printed
+    status, printed = call("install", "cat", "--requirements", *where)
+    assert status == 1 and "blocked by: cat" in printed
+
+
+def test_a_text_listing_gives_a_graph_only_if_it_names_requirements(call, tmp_path):
+    for name, text, status in (("bare", "local ant 1-1\n", 1), ("full", "local ant 1-1 [x] requires: bee>=2 lib\n", 0)):
+        (tmp_path / f"{name}.txt").write_text(text)
+        call("ingest", "listing", tmp_path / f"{name}.txt", "--output", tmp_path / name)
+        assert call("report", "ingest_depends", "--input", tmp_path / name, "--output", tmp_path / "out")[0] == status
+    assert bag(pq.read_table(tmp_path / "out/ingest_depends")) == bag([("ant", "bee", False), ("ant", "lib", False)])

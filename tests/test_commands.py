@@ -1,19 +1,26 @@
 """What each command commits, and that stopping or repeating it does no harm."""
 
+from datetime import UTC, datetime
+
+import pyarrow.parquet as pq
 import pytest
 
 from pinfold.commands.add import add
-from pinfold.commands.build import build
+from pinfold.commands.build import build, schedule
+from pinfold.commands.bundle import DamagedBundle, read_bundle, write_bundle
+from pinfold.commands.confirm import confirm
 from pinfold.commands.init import InvalidCatalog, init, rehearsal
-from pinfold.commands.install import install
+from pinfold.commands.install import install, install_with_requirements
 from pinfold.commands.merge import merge, unmerged_days
 from pinfold.commands.publish import publish
 from pinfold.commands.remove import drop, remove
 from pinfold.commands.restore import restore, sync
+from pinfold.commands.review import Answer, review
 from pinfold.commands.run import Run, Selection, UsageError
 from pinfold.commands.update import update
 from pinfold.commands.upgrade import upgrade
 from pinfold.operators.journal import catalog_at
+from pinfold.operators.listings import NoRequirements
 from pinfold.operators.upstream import package_changes
 from pinfold.sources.store import Replace, Store, StoreError
 from tests.support import bag, frame, june
@@ -153,7 +160,7 @@ def test_adding_resumes_with_the_build_and_keeps_what_has_not_built(start):
     stop_after(1, lambda: add(run, [f"{URL}#owl"], approved=True, install=True))
     state = add(run, [f"{URL}#owl"], approved=True, install=True)
     assert changes_since_init(state) == bag([("add", "owl", "r2")])
-    assert bag(state.read("work_list")) == bag([(*entry("owl", "r2"), False)])
+    assert bag(state.read("work_list").drop("requested_at")) == bag([(*entry("owl", "r2"), False, None)])
     assert bag(state.read("install_plan"), "host", "action") == bag([("one", "blocked"), ("two", "blocked")])
 
 
@@ -162,6 +169,7 @@ def test_updating_moves_only_selected_approved_pins_and_only_once(start, later):
     run, selection = start(requests=requests), Selection(["ant", "cat", "nobody"])
     state = update(run, selection)
     assert bag(state.read("open_offers"), "name", "offered", "path") == bag([("cat", "r2", "cat/PKGBUILD")])
+    assert bag(state.read("patches"), "name", "n_added", "n_removed") == bag([("cat", 1, 1)])
     assert bag(state.read("unknown_names")) == bag([("nobody",)])
     assert bag(package_changes(run.estate().comparison), "name") == bag([("bee",), ("cat",)])
     again = update(later(run, requests=requests), selection)
@@ -285,3 +293,84 @@ def test_merging_resumes_and_a_late_lower_entry_revives_nothing(start, later):
     assert merge(run).version == state.version
     state = merge(later(run, catalog_journal=[*feed, feed_entry(10, "bee", "remove", 3)]))
     assert changes_since_init(state) == bag([("remove", "ant", None), ("add", "owl", "r2"), ("remove", "bee", None)])
+
+
+def test_a_removed_name_comes_back_only_by_a_later_build(start, later):
+    results = [step(5, "build", "bee", "1-5")]
+    run = start(run_results=results)
+    remove(run, Selection(["bee"]))
+    results.append(step(4, "build", "bee", "1-4"))
+    assert bag(build(later(run, run_results=results), Selection(["ant"])).read("index"), "name") == bag([("ant",)])
+    state = publish(later(run, run_results=[*results, step(6, "build", "bee", "1-6")]))
+    assert bag(state.read("index"), "name", "version") == bag([("ant", "1-1"), ("bee", "1-6")])
+
+
+def test_an_add_that_had_to_wait_installs_once_its_build_is_reported(start, later):
+    run = start()
+    assert add(run, [f"{URL}#owl"], approved=True, install=True).read("install_list").isEmpty()
+    reported = [(*step(1, "build", "owl", "2-1")[:8], datetime.now(UTC))]
+    state = add(later(run, run_results=reported), [f"{URL}#owl", f"{URL}#owl!chick"], approved=True, install=True)
+    assert bag(state.read("install_list"), "host", "name") == bag([("one", "owl"), ("two", "owl")])
+    assert bag(state.read("awaiting_install"), "name") == bag(state.read("work_list"), "name") == bag([("chick",)])
+
+
+def test_orders_stay_open_until_a_dump_confirms_or_an_order_replaces_them(start, later):
+    def open_orders(state):
+        return bag(state.read("open_orders").where("host = 'two'"), "name", "kind")
+
+    run = start()
+    install(run, Selection(["ant"]))
+    assert open_orders(install(later(run), Selection(["bee"]))) == bag([("ant", "install"), ("bee", "install")])
+    lines = [("two", datetime.now(UTC), "ant 1-1", True, datetime.now(UTC))]
+    assert open_orders(confirm(later(run, inventory_lines=lines))) == bag([("bee", "install")])
+    requests = [(1, 1, "remove", "bee", None, None, None, datetime.now(UTC))]
+    for _ in range(2):
+        assert open_orders(confirm(later(run, requests=requests), queued=True)) == bag([("bee", "remove")])
+
+
+def test_work_for_the_builders_outlasts_other_commands_until_it_is_reported(start, later):
+    recipe = (URL, "r1", "cat/PKGBUILD", b"pkgver=1\npkgrel=1\ndepends=(bee)\n")
+    run = start(tree_files=[*(row for row in TABLES["tree_files"] if row[:3] != recipe[:3]), recipe])
+    assert bag(schedule(run, ALL).read("work_list"), "name", "wave") == bag([("bee", 0), ("cat", 1)])
+    state = upgrade(later(run, requests=[approval(1, "ant")], run_results=[step(1, "build", "bee", "1-1")]), ALL)
+    assert bag(state.read("work_list"), "name", "wave") == bag([("ant", None), ("cat", 1)])
+
+
+def test_a_reviewed_answer_is_stored_once_and_moves_the_pin_in_the_next_update(start, later):
+    run, selection = start(requests=[approval(1, "bee")]), Selection(["ant", "bee"])
+    answers = [Answer("recipe", *said) for said in [("ant", "r2", True), ("ant", "r0", False), ("bee", "r2", False)]]
+    state = review(run, selection, answers)
+    assert bag(state.read("patches"), "name") == bag([("ant",), ("bee",)]) and not changes_since_init(state)
+    assert bag(state.read("refused_answers"), "argument", "reason") == bag([("ant", "lapsed")])
+    assert bag(review(later(run), selection).read("answers")) == bag(state.read("answers"))
+    assert changes_since_init(update(run, ALL)) == bag([("update", "ant", "r2")])
+
+
+def test_a_transaction_brings_requirements_first_or_nothing(start, later):
+    run = start()
+    state = install_with_requirements(run, Selection(["ant"]))
+    assert bag(state.read("blocked_transactions"), "host", "name") == bag([("two", "lib")])
+    assert state.read("open_orders").isEmpty()
+    supplied = later(run, repo_lines=[*TABLES["repo_lines"], (3, "core lib 1-1")])
+    state = install_with_requirements(supplied, Selection(["ant"]))
+    (folder,) = state.locations("transactions")
+    assert pq.read_table(f"{folder}/for_host=two".removeprefix("file:"))["name"].to_pylist() == ["lib", "bee", "ant"]
+    assert bag(state.read("fleet").where("host = 'two' AND is_explicit"), "name") == bag([("ant",)])
+
+
+@pytest.mark.parametrize("command", [install_with_requirements, remove])
+def test_a_listing_without_requirements_is_not_taken_for_an_empty_graph(start, command):
+    with pytest.raises(NoRequirements):
+        command(start(repo_lines=[(1, "local ant 1-1")]), Selection(["ant"]))
+
+
+def test_a_bundle_reports_what_it_lacks_and_notices_a_missing_or_altered_file(spark, start, tmp_path):
+    write_bundle(start().estate(), Selection(["ant", "bee", "nobody"]), str(tmp_path))
+    bundle = Store(spark, str(tmp_path))
+    files = bundle.latest().read("files")
+    assert bag(files, "rev", "path") == bag([("r1", "ant/PKGBUILD"), ("r1", "bee/PKGBUILD")])
+    assert bag(bundle.latest().read("not_exported")) == bag([("nobody", "not_found")])
+    for damaged in (files.where("path != 'ant/PKGBUILD'"), files.withColumn("content", files.path.cast("binary"))):
+        bundle.commit(bundle.latest(), {"files": Replace(damaged)})
+        with pytest.raises(DamagedBundle, match="ant"):
+            read_bundle(spark, str(tmp_path))

@@ -1,13 +1,20 @@
-"""The set-based queue against a loop that applies one request at a time."""
+"""The set-based queue against the real commands, and against a loop that applies one request at a time."""
 
 import random
 
 import pytest
 
+from pinfold.commands.add import add
+from pinfold.commands.build import build
 from pinfold.commands.init import rehearsal
+from pinfold.commands.install import install
+from pinfold.commands.publish import publish
 from pinfold.commands.queue import work_queue
-from pinfold.commands.run import Run
-from tests.support import bag, june
+from pinfold.commands.remove import remove
+from pinfold.commands.run import Run, Selection
+from pinfold.commands.update import update
+from tests import test_commands as zoo
+from tests.support import bag, june, records
 
 URL = "https://forge.test/zoo/all.git"
 HOSTS = ["one", "two", "three"]
@@ -18,6 +25,8 @@ OBSERVED = {("cat-git", "r1"): "7-1", ("cat-git", "r2"): "8-1"}
 PINS = {"ant": "r1", "ant-docs": "r2", "ant-gui": "r1", "bee": "r1", "cat-git": "r1", "eel-git": None}
 INDEX = {"ant": "1-1", "ant-docs": "2-1", "cat-git": "6-1"}
 FLEET = {("one", "ant"): "1-1", ("two", "ant"): "0-1", ("two", "owl"): "2-1", ("guest", "ant"): "0-1"}
+FLEET |= {(host, name): "0-1" for host in ("two", "guest") for name in ("app", "lib", "libc")}
+REQUIRES = {"app": ["ant"], "ant-gui": ["ant", "bee"], "ant": ["lib", "ant"], "lib": ["libc"], "owl": ["libc"]}
 
 
 def text_version(folder, rev):
@@ -29,6 +38,7 @@ class Machine:
 
     def __init__(self, steps):
         self.pins, self.index, self.fleet, self.steps = dict(PINS), dict(INDEX), dict(FLEET), steps
+        self.explicit = set()
 
     def wanted(self, name):
         if name.endswith("-git"):
@@ -63,13 +73,14 @@ class Machine:
         step = next((s for s in self.steps if s["name"] == name and s["started_at"] >= request["requested_at"]), None)
         if step is None or step["exit_code"]:
             return "failed" if step else "waiting", 0
-        self.index |= dict.fromkeys(siblings(name), self.wanted(name) or f"{step['run_id']}-9")
+        self.index |= dict.fromkeys(siblings(name), step["version"])
         return "built", 0
 
     def install(self, name, request):
         if name not in self.index:
             return "unavailable", 0
         due = [host for host in HOSTS if request["forced"] or self.fleet.get((host, name)) != self.index[name]]
+        self.explicit |= {(host, name) for host in due if (host, name) not in self.fleet}
         self.fleet |= {(host, name): self.index[name] for host in due}
         return "installed" if due else "skipped", len(due)
 
@@ -77,7 +88,24 @@ class Machine:
         outcome = "removed" if name in self.pins or name in self.index else "not_found"
         self.pins.pop(name, None)
         self.index.pop(name, None)
-        return outcome, sum(self.fleet.pop((host, name), None) is not None for host in HOSTS)
+        holders = [host for host, held in self.fleet if held == name]
+        for host in holders:
+            self.cascade(host, {name})
+        return outcome, len(holders)
+
+    def cascade(self, host, gone):
+        def required_by(names):
+            return {required for name in names for required in REQUIRES.get(name, []) if required != name}
+
+        held = {name for holder, name in self.fleet if holder == host}
+        while more := {name for name in held - gone if required_by([name]) & gone}:
+            gone |= more
+        expendable = {name for name in held if (host, name) not in self.explicit}
+        while more := (expendable - gone - required_by(held - gone)) & required_by(gone):
+            gone |= more
+        for name in gone:
+            del self.fleet[host, name]
+            self.explicit.discard((host, name))
 
     @staticmethod
     def answer(request, accepted):
@@ -110,14 +138,15 @@ def random_request(draw, seq):
 
 
 def random_step(draw, run_id):
-    name = draw.choice(list(FOLDERS))
+    name, version = draw.choice(list(FOLDERS)), draw.choice(["1-1", "2-1", f"{run_id}-9"])
     return {
+        "version": version,
         "run_id": run_id,
         "pos": 0,
         "command": "build",
         "name": name,
         "exit_code": draw.choice([0, 0, 0, 1]),
-        "files": [f"/p/{sibling}-{run_id}-9-any.pkg.tar.zst" for sibling in siblings(name)] + [None, "junk"],
+        "files": [f"/p/{sibling}-{version}-any.pkg.tar.zst" for sibling in siblings(name)] + [None, "junk"],
         "started_at": june(minutes=4 * run_id),
     }
 
@@ -135,7 +164,10 @@ def test_each_request_sees_the_state_left_by_those_before(spark, inputs, seed):
         ],
         "head_fetches": [(1, URL, "r2", june())],
         "recipe_probes": [(place, *key, version) for place, (key, version) in enumerate(OBSERVED.items())],
-        "repo_lines": [(place, f"local {name} {version}") for place, (name, version) in enumerate(INDEX.items())],
+        "repo_lines": [
+            (place, f"local {name} {INDEX[name]}" if name in INDEX else f"core {name} 0-1", REQUIRES.get(name))
+            for place, name in enumerate({**INDEX, **REQUIRES})
+        ],
         "fleet_hosts": [(host,) for host in HOSTS],
         "inventory_lines": [(host, june(), f"{name} {version}") for (host, name), version in FLEET.items()],
         "run_results": steps + steps[:9],
@@ -149,3 +181,40 @@ def test_each_request_sees_the_state_left_by_those_before(spark, inputs, seed):
     assert bag(state.read("catalog"), "name", "pinned_rev") == bag(list(machine.pins.items()))
     assert bag(state.read("index"), "name", "version") == bag(list(machine.index.items()))
     assert bag(state.read("fleet"), "host", "name", "version") == bag([(*key, v) for key, v in machine.fleet.items()])
+
+
+def test_the_queue_leaves_what_the_commands_leave_when_called_one_by_one(spark, inputs):
+    calls = [
+        ("add", f"{zoo.URL}#owl", None),
+        ("build", "owl", "7-7"),
+        ("recipe", "cat", None),
+        ("build", "cat", "7-7"),
+        ("install", "cat", None),
+        ("remove", "bee", None),
+        ("remove", "owl", None),
+        ("build", "cat", None),
+    ]
+    requests = [(at, at, *call[:2], "r2", True, None, june(2, hours=at)) for at, call in enumerate(calls)]
+    steps = [(*zoo.step(at, *call)[:8], june(2, hours=at)) for at, call in enumerate(calls) if call[2]]
+    owl = zoo.package_file("owl", "7-7")
+    tables = {**zoo.TABLES, "artifacts": [*zoo.TABLES["artifacts"], (owl, 1)]}
+    tables["recipe_probes"] = [*tables["recipe_probes"], (2, "owl", "r2", None, [owl], june())]
+
+    folder = inputs(**tables, requests=requests, run_results=steps)
+    run = rehearsal(spark, folder, catalog=True, index=True)
+    queued = work_queue(run)
+    store, listed = rehearsal(spark, folder, catalog=True, index=True).store, {}
+    for at, (kind, argument, _) in enumerate(calls):
+        one = Run(store, inputs(**tables, requests=requests, run_results=[step for step in steps if step[0] <= at]))
+        command = {"recipe": update, "build": build, "install": install, "remove": remove}.get(kind)
+        state = command(one, Selection([argument], since=june(2, hours=at))) if command else add(one, [argument], True)
+        for table in {"install": ["install_list"], "remove": ["uninstall_list", "purge_list"]}.get(kind, []):
+            listed[table] = listed.get(table, bag([])) + bag(state.read(table))
+
+    for table in ("catalog", "index", "fleet", "published_steps", "work_list"):
+        assert bag(queued.read(table)) == bag(state.read(table)), table
+    assert {table: bag(queued.read(table)) for table in listed} == listed
+    assert bag(queued.read("open_orders").drop("ordered_at")) == bag(state.read("open_orders").drop("ordered_at"))
+    first, second = (end.read("journal").where("seq > 0").orderBy("seq").select("op", "name") for end in (queued, state))
+    assert records(first) == records(second) and zoo.changes_since_init(queued) == zoo.changes_since_init(state)
+    assert bag(publish(run).read("index"), "name", "version") == bag([("ant", "1-1"), ("cat", "7-7")])

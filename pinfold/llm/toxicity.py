@@ -42,7 +42,7 @@ class ToxicityModel:
 
     def judge(self, text: Column) -> Column:
         """A struct of a text's ``score`` and the first word of its ``worst_window``."""
-        return text_function(self._judge, "score double, worst_window long")(text.cast("string"))
+        return text_function(self._judge, "score double, worst_window long")(F.make_valid_utf8(text.cast("string")))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, ``score`` from 0 to 1 and ``worst_window``, from nothing but its text.
@@ -79,7 +79,9 @@ def _sample(texts: DataFrame, labels: DataFrame, sample_rows: int, seed: int) ->
     """Labelled texts with words. Near copies are thinned out, or all the words of a large group would look guilty."""
     drawn = labels.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
     chosen = _first_drawn(drawn, sample_rows // 4, sample_rows - sample_rows // 4).drop("draw")
-    sample = texts.join(F.broadcast(chosen), "doc_id").selectExpr("label", f"xxhash64({seed}, text) AS draw", "text")
+    row = F.expr(f"struct(label, xxhash64({seed}, text) AS draw, make_valid_utf8(text) AS text)")
+    # One text per id, or the sample would have no bound.
+    sample = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min(row).alias("row")).select("row.*")
     schema = "label int, draw long, text string, " + ", ".join(f"{name} long" for name in MIN_HASHES)
     sample = store(map_chunks(sample, _with_min_hashes, schema))
     distinct = sample.select(F.struct("draw", "label", *MIN_HASHES).alias("row"))
@@ -138,8 +140,9 @@ def train_toxicity(
     """Fit a model on at most ``sample_rows`` labelled documents, of which at most a quarter are toxic.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Null labels and ids, labels without a document and texts
-    without words are left out, and a document with both labels is toxic. Without examples of both kinds there
-    is nothing to learn, and every text scores the toxic share of the labels, or 0 if there are none.
+    without words are left out. An id with both labels is toxic, and one with several texts lends one of them.
+    Without examples of both kinds there is nothing to learn, and every text scores the toxic share of the labels,
+    or 0 if there are none.
     """
     texts = texts_of(documents)
     labels = store(

@@ -88,18 +88,16 @@ def _unescape(layer: Layer, _: int, name: str, escapes: re.Pattern, read: Callab
     """Each line that has escapes, with all of them replaced in place, so that a partly escaped secret is whole."""
     text, line_end = layer.text, 0
     while first := escapes.search(text, line_end):
-        done = text.rfind("\n", 0, first.start()) + 1
+        line_start = done = text.rfind("\n", 0, first.start()) + 1
         line_end = text.find("\n", first.end()) % (len(text) + 1)
-        pieces, firsts, lasts = [], [], []
+        pieces, yields, ends = [], np.ones(line_end - line_start, np.int32), layer.ends[line_start:line_end].copy()
         for escape in escapes.finditer(text, first.start(), line_end):
-            plain, decoded = range(done, escape.start()), read(escape[0])
-            pieces += [text[done : escape.start()], decoded]
-            firsts += [*plain, *[escape.start()] * len(decoded)]
-            lasts += [*plain, *[escape.end() - 1] * len(decoded)]
-            done = escape.end()
-        rest = range(done, line_end)
-        decoded_line = "".join(pieces) + text[done:line_end]
-        yield Layer(decoded_line, layer.starts[[*firsts, *rest]], layer.ends[[*lasts, *rest]], (*layer.path, name))
+            pieces += [text[done : escape.start()], read(escape[0])]
+            head, tail, done = escape.start() - line_start, escape.end() - line_start, escape.end()
+            yields[head:tail] = 0
+            yields[head], ends[head] = len(pieces[-1]), ends[tail - 1]
+        origins = (np.repeat(edges, yields) for edges in (layer.starts[line_start:line_end], ends))
+        yield Layer("".join(pieces) + text[done:line_end], *origins, (*layer.path, name))
 
 
 def _read_unicode_escape(escape: str) -> str:

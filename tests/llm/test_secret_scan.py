@@ -118,3 +118,12 @@ def test_redaction_masks_overlapping_spans_once_and_leaves_the_rest(session):
     result = redact_secrets(given, mask="#")
     assert result.columns == given.columns and bag(result) == bag(table(session, [*untouched, (20, "é # and #.")]))
     assert find_secrets(table(session, [])).isEmpty() and redact_secrets(table(session, [])).isEmpty()
+
+
+@given(st.lists(st.sampled_from(["%", "25", "3D", "%1f%8b", "\\", "u0025", "&#37;", "H4sIAAAAAAAA", "=", "\n", "é"])))
+@settings(deadline=None)
+def test_any_jumble_of_escapes_maps_every_layer_back_into_the_text(pieces):
+    text = "".join(pieces)
+    for layer in unwrap(text, LIMIT):
+        assert len(layer.starts) == len(layer.ends) == len(layer.text)
+        assert ((0 <= layer.starts) & (layer.starts < layer.ends) & (layer.ends <= len(text))).all()

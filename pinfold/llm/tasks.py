@@ -70,12 +70,13 @@ def text_function(work: Callable[..., Columns], schema: str) -> Callable[..., Co
 def store(frame: DataFrame) -> DataFrame:
     """Write a frame to the shared folder and read it back. Spark may then drop the shuffles that led to it."""
     settings = frame.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP)
+    if settings.get(SHUFFLE_CLEANUP) == "true":
+        return stage(frame)
     settings.set(SHUFFLE_CLEANUP, "true")
     try:
         return stage(frame)
     finally:
-        settings.set(SHUFFLE_CLEANUP, before)
+        settings.set(SHUFFLE_CLEANUP, "false")
 
 
 def texts_of(documents: DataFrame) -> DataFrame:

@@ -69,17 +69,16 @@ def _collapse_copies(members: DataFrame) -> DataFrame:
 def _ordered_sets(sets: ShingleSets, threshold: Threshold) -> DataFrame:
     """For each set that shares enough to have a partner, the sorted ``places`` of the shingles that it shares."""
     hopeful = (
-        sets.shared.groupBy("node")
-        .agg(F.sum(F.size("shingles")).alias("n_shared"))
-        .join(sets.members.where("is_first"), "node")
-        .where(threshold.is_within_reach(F.col("n_shared"), F.col("size")))
+        sets.shared.join(sets.members.where("is_first"), "node")
+        .where(threshold.is_within_reach(F.size("shingles").cast("long"), F.col("size")))
+        .select("node", "size", "shingles")
     )
-    postings = store(sets.shared.join(hopeful.select("node", "size"), "node"))
-    postings = postings.select("node", "size", F.explode("shingles").alias("shingle"))
+    postings = store(hopeful).select("node", "size", F.explode("shingles").alias("shingle"))
     frequencies = postings.groupBy("shingle").count().where("count > 1")
     place = f"shiftleft(least(floor(log2(count)), 31), {HASH_BITS}) | shiftrightunsigned(shingle, {64 - HASH_BITS})"
     return (
         lookup(postings, frequencies, "shingle", "inner")
+        .repartition("node")
         .groupBy("node", "size")
         .agg(F.sort_array(F.collect_list(F.expr(place))).alias("places"))
         .where(threshold.is_within_reach(F.size("places").cast("long"), F.col("size")))

@@ -2,8 +2,8 @@
 
 Most shingles of a corpus occur once. They count towards a set's size but never towards an overlap, so they
 are sieved out before any is made a row of its own: each chunk of texts sends its distinct shingles, packed, to
-the range of hashes they fall in, and each range reports those that came from more than one place. However common
-a shingle is, its range hears of it once per chunk.
+the range of hashes they fall in, and each range sends back, packed again, those that came from more than one
+place. However common a shingle is, its range hears of it once per chunk.
 """
 
 import math
@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pinfold.llm.arrays import bounds_of, changes, lists, mix, owners_of, ranges, span_fingerprints
+from pinfold.llm.arrays import bounds_of, changes, list_sizes, lists, mix, owners_of, ranges, span_fingerprints
 from pinfold.llm.tasks import Columns, map_partitions, store
 from pinfold.llm.words import Words
 
@@ -26,13 +26,13 @@ TEXT_BYTES_PER_RANGE = 6 << 20
 SEVERAL = np.iinfo(np.uint16).max
 
 SIEVED = "node long, doc_id long, variant long, size long, digest array<long>, shingles array<long>"
-MESSAGE = f"hash_range long, packed binary, rows binary, {SIEVED}"
+MESSAGE = f"address long, packed binary, holders binary, {SIEVED}"
 
 
 class ShingleSets(NamedTuple):
     """``members`` numbers every row as a ``node`` and gives its set's ``size`` and 128-bit ``digest``.
 
-    ``shared`` lists, over any number of rows per node, those of its ``shingles`` that another row has too.
+    ``shared`` lists for each node those of its ``shingles`` that another row has too.
     """
 
     members: DataFrame
@@ -57,6 +57,19 @@ def _pack(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
 
+def _unpack(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def _homes(nodes: np.ndarray, n_ranges: int) -> np.ndarray:
+    """The address at which each node's row and the answers for it meet."""
+    return (mix(nodes.view(np.uint64)) % np.uint64(n_ranges)).view(np.int64)
+
+
+def _texts_and_packs(messages: pa.Table) -> tuple[pa.Table, pa.Table]:
+    return messages.filter(messages["packed"].is_null()), messages.filter(messages["packed"].is_valid())
+
+
 def _messages(chunks: Iterator[pa.RecordBatch], shingle_words: int, n_ranges: int) -> Iterator[Columns]:
     """A row for each text, with the shingles that it shares within its chunk, and a row for each range of hashes."""
     for chunk in chunks:
@@ -70,7 +83,7 @@ def _messages(chunks: Iterator[pa.RecordBatch], shingle_words: int, n_ranges: in
         common, holders = shingles[~alone].view(np.int64), rows[~alone].astype(np.uint16)
         yield {
             **{column: chunk[column] for column in ("node", "doc_id", "variant")},
-            "hash_range": nodes % n_ranges,
+            "address": _homes(nodes, n_ranges),
             "size": np.bincount(rows, minlength=len(nodes)),
             "digest": lists(digests.T.ravel().view(np.int64), np.full(len(nodes), 2)),
             "shingles": lists(common[np.argsort(holders, kind="stable")], np.bincount(holders, minlength=len(nodes))),
@@ -78,29 +91,41 @@ def _messages(chunks: Iterator[pa.RecordBatch], shingle_words: int, n_ranges: in
         distinct = shingles[opens]
         hash_ranges, sizes = np.unique((distinct >> np.uint64(33)).view(np.int64) * n_ranges >> 31, return_counts=True)
         yield {
-            "hash_range": hash_ranges,
+            "address": hash_ranges,
             "node": np.full(len(sizes), nodes[0]),
             "packed": _pack(distinct, sizes),
-            "rows": _pack(np.where(alone, rows, SEVERAL)[opens].astype(np.uint16), sizes),
+            "holders": _pack(np.where(alone, rows, SEVERAL)[opens].astype(np.uint16), sizes),
         }
 
 
-def _sieve(messages: pa.Table) -> pa.Table:
-    """Pass the rows of texts on, and tell each text which of its shingles in this range another chunk has."""
-    is_text = messages["packed"].is_null()
-    texts = messages.drop_columns(["hash_range", "packed", "rows"]).filter(is_text)
-    packs = messages.filter(pc.invert(is_text))
-    shingles = np.frombuffer(b"".join(packs["packed"].to_pylist()), np.int64)
-    rows = np.frombuffer(b"".join(packs["rows"].to_pylist()), np.uint16)
-    nodes = np.repeat(packs["node"].to_numpy(), pc.binary_length(packs["rows"]).to_numpy() // rows.itemsize) + rows
+def _sieve(messages: pa.Table, n_ranges: int) -> pa.Table:
+    """Pass the rows of texts on, and answer with the shingles in this range that several chunks have."""
+    texts, packs = _texts_and_packs(messages)
+    shingles, rows = _unpack(packs["packed"], np.int64), _unpack(packs["holders"], np.uint16)
+    nodes = np.repeat(packs["node"].to_numpy(), pc.binary_length(packs["holders"]).to_numpy() // rows.itemsize) + rows
     order = np.argsort(shingles)
     opens = changes(shingles[order])
     repeated = order[~(opens & np.roll(opens, -1))]
     repeated = repeated[rows[repeated] != SEVERAL]
-    repeated = repeated[np.argsort(nodes[repeated])]
-    holders, sizes = np.unique(nodes[repeated], return_counts=True)
-    found = pa.table({"node": holders, "shingles": lists(shingles[repeated], sizes).cast(texts["shingles"].type)})
-    return pa.concat_tables([texts, found], promote_options="default")
+    homes = _homes(nodes[repeated], n_ranges)
+    repeated = repeated[np.lexsort([nodes[repeated], homes])]
+    addresses, sizes = np.unique(homes, return_counts=True)
+    packed, holders = (_pack(values[repeated], sizes).cast(texts["packed"].type) for values in (shingles, nodes))
+    answers = pa.table({"address": addresses, "packed": packed, "holders": holders})
+    return pa.concat_tables([texts, answers], promote_options="default")
+
+
+def _deliver(messages: pa.Table) -> pa.Table:
+    """Add the answers to the rows of the texts that they are for."""
+    texts, packs = _texts_and_packs(messages)
+    texts = texts.sort_by("node")
+    local = texts["shingles"].combine_chunks()
+    answered = np.searchsorted(texts["node"].to_numpy(), _unpack(packs["holders"], np.int64))
+    rows = np.concatenate([owners_of(list_sizes(local)), answered])
+    shingles = np.concatenate([local.flatten().to_numpy(), _unpack(packs["packed"], np.int64)])
+    shared = lists(shingles[np.argsort(rows, kind="stable")], np.bincount(rows, minlength=len(texts)))
+    described = texts.drop_columns(["address", "packed", "holders", "shingles"])
+    return described.append_column("shingles", shared.cast(local.type))
 
 
 def shingle_sets(texts: DataFrame, shingle_words: int) -> ShingleSets:
@@ -110,5 +135,6 @@ def shingle_sets(texts: DataFrame, shingle_words: int) -> ShingleSets:
     # Sorted, a task that is run again numbers its rows and cuts its chunks as it did the first time.
     numbered = texts.sortWithinPartitions("doc_id", "variant").withColumn("node", F.monotonically_increasing_id())
     messages = map_partitions(numbered, partial(_messages, shingle_words=shingle_words, n_ranges=n_ranges), MESSAGE)
-    sieved = store(messages.groupBy("hash_range").applyInArrow(_sieve, SIEVED))
-    return ShingleSets(sieved.where("size IS NOT NULL").drop("shingles"), sieved.select("node", "shingles"))
+    answers = store(messages.groupBy("address").applyInArrow(lambda group: _sieve(group, n_ranges), MESSAGE))
+    sieved = store(answers.groupBy("address").applyInArrow(_deliver, SIEVED))
+    return ShingleSets(sieved.drop("shingles"), sieved.select("node", "shingles"))

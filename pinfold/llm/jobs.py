@@ -87,6 +87,11 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select("doc_id", is_held_out(10).alias("held_out"), *scores.columns[1:])
 
 
+def chat_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All conversations as token sequences in which shared turns appear once."""
+    return format_chat_trees(read_table(spark, folder, "conversations"), ChatTokenizer()).sequences
+
+
 def audit_chat_trees(conversations: DataFrame, tokenizer: ChatTokenizer | None = None) -> DataFrame:
     """Digests of each conversation and of its trained text, as read back from its prefix tree."""
     tokenizer = tokenizer or ChatTokenizer()

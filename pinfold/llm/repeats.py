@@ -1,7 +1,7 @@
 """Removing long passages that an earlier document already has.
 
 Recompression gives every window of words a high-level symbol, its anchor, that all equal windows share.
-Consecutive windows with one anchor form a *stretch*, so there is one row for some fifteen words rather than one
+Consecutive windows with one anchor form a *stretch*, so there is one row for some ten words rather than one
 for each. Three global groupings then narrow the search, each a partial aggregate and a join that Spark can split
 when a passage is very common:
 

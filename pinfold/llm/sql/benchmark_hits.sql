@@ -6,8 +6,8 @@ WITH split AS (
     FROM (SELECT doc_id, text, true AS is_document FROM documents UNION ALL BY NAME SELECT item_id, text FROM benchmark)
 ), windows AS (
     SELECT item_id, words[start:start + 9] AS passage
-    FROM (SELECT *, unnest(generate_series(1, greatest(len(words) - 9, 1))) AS start FROM split WHERE is_document IS NULL)
-    WHERE len(words) > 0
+    FROM (SELECT *, unnest(generate_series(1, greatest(len(words) - 9, 1))) AS start FROM split)
+    WHERE is_document IS NULL AND len(words) > 0
 ), following AS (
     SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
     FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split WHERE is_document)

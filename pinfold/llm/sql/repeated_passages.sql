@@ -10,7 +10,8 @@ WITH split AS (
 ), judged AS (
     SELECT *, passage IS NOT NULL AND min(doc_id) OVER (PARTITION BY passage) < doc_id AS opens_repeat FROM windows
 ), covered AS (
-    SELECT *, bool_or(opens_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS is_removed FROM judged
+    SELECT *, bool_or(opens_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS is_removed
+    FROM judged
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (is_removed) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_removed), '')) AS kept_sha256

@@ -20,6 +20,6 @@ WITH split AS (
     SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token
 )
 SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, (SELECT sum(c)::BIGINT FROM counts) AS train_tokens,
-    sum(log10((coalesce(c, 0) + 0.1::DOUBLE) / (SELECT sum(c) + 0.1::DOUBLE * (count(*) + 1) FROM counts))) AS base_score
+    sum(log10((coalesce(c, 0) + 0.1) / (SELECT sum(c) + 0.1::DOUBLE * (count(*) + 1) FROM counts))) AS base_score
 FROM tokens LEFT JOIN counts USING (token)
 GROUP BY doc_id, held_out

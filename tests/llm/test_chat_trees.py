@@ -12,7 +12,8 @@ from tests.llm.corpus import ODD_TEXTS, prose, table
 from tests.support import records
 
 CONVERSATIONS = "conv_id long, turn long, role string, text string"
-TRICKY = st.lists(st.sampled_from([*CONTROLS, "<", "[", "\\", "/s>", "INST]", " ", "\n", "é😀"]), max_size=12).map("".join)
+PIECES = [*CONTROLS, "<", "[", "\\", "/s>", "INST]", " ", "\n", "é😀"]
+TRICKY = st.lists(st.sampled_from(PIECES), max_size=12).map("".join)
 
 
 @pytest.fixture(scope="module")

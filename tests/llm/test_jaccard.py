@@ -25,8 +25,8 @@ def roots_of(nodes, links):
 
 
 def links_of(sets, percent):
-    pairs = combinations(sets.items(), 2)
-    return {(a, b): len(x & y) / len(x | y) for (a, x), (b, y) in pairs if x and 100 * len(x & y) >= percent * len(x | y)}
+    sizes = {(a, b): (len(x & y), len(x | y)) for (a, x), (b, y) in combinations(sets.items(), 2) if x & y}
+    return {pair: shared / union for pair, (shared, union) in sizes.items() if 100 * shared >= percent * union}
 
 
 @pytest.fixture(scope="module")
@@ -67,7 +67,8 @@ def test_every_link_between_different_sets_is_found(session, rows):
     links = links_of({doc_id: shingled for shingled, doc_id in set_ids.items()}, 50)
     pairs, members = similar_pairs(table(session, list(named.items())), shingle_words=2, similarity=0.5, fragments=3)
     assert bag(pairs) == bag([(*sorted(pair), float(f"{similarity:.9g}")) for pair, similarity in links.items()])
-    assert bag(members) == bag([(at, set_ids[shingles(text, 2)] if words_of(text) else at) for at, text in named.items()])
+    expected = [(at, set_ids[shingles(text, 2)] if words_of(text) else at) for at, text in named.items()]
+    assert bag(members) == bag(expected)
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(session):

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from pinfold.llm import jobs
+from pinfold.llm.__main__ import main
 from pinfold.llm.quality import MEASURES
 from pinfold.statements import statement
 from tests.llm.test_quality import measures_of
@@ -82,8 +83,9 @@ def test_quality_verdicts_agree_with_the_labels(result, given):
     documents = given("documents")
     expected = [(doc_id, *measures_of(text)) for doc_id, text in zip(documents.doc_id, documents.text)]
     assert bag(result("quality_verdicts"), "doc_id", *MEASURES, "base_failed") == bag(expected)
-    kept = result("quality_verdicts").to_pandas().query("not base_failed").merge(given("labels")).groupby("quality").kept
-    assert kept.mean()[1] >= 0.97 and kept.mean()[0] <= 0.3
+    judged = result("quality_verdicts").to_pandas().query("not base_failed").merge(given("labels"))
+    kept = judged.groupby("quality").kept.mean()
+    assert kept[1] >= 0.97 and kept[0] <= 0.3
 
 
 def test_secret_digests_are_those_of_the_plain_matches(result, given):
@@ -114,3 +116,8 @@ def test_conversations_read_back_from_their_trees(spark, sample_folder, given):
         expected.append((conv_id, len(turns), sha256(whole), len(answers), sha256(answers)))
     audit = jobs.audit_chat_trees(jobs.read_table(spark, sample_folder, "conversations"))
     assert bag(audit.drop("formatted_chars")) == bag(expected)
+
+
+def test_the_command_line_writes_a_jobs_result(spark, sample_folder, given, tmp_path):
+    main(["chat_sequences", "--input", sample_folder, "--output", str(tmp_path / "out")])
+    assert 0 < pd.read_parquet(tmp_path / "out").endings.map(len).sum() <= given("conversations").conv_id.nunique()

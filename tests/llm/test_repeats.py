@@ -21,9 +21,10 @@ def brute_force(rows, size):
             first.setdefault(window, doc_id)
     for doc_id, text in rows:
         words = words_of(text)
-        late = [at for at, window in enumerate(windows_of(words, size)) if doc_id is not None and first[window] < doc_id]
-        gone = {at + step for at in late for step in range(size)}
-        yield doc_id, len(words), len(gone), tuple(sorted(gone)), tuple(w for at, w in enumerate(words) if at not in gone)
+        windows = windows_of(words, size) if doc_id is not None else []
+        gone = {at + step for at, window in enumerate(windows) if first[window] < doc_id for step in range(size)}
+        kept = tuple(word for at, word in enumerate(words) if at not in gone)
+        yield doc_id, len(words), len(gone), tuple(sorted(gone)), kept
 
 
 @given(st.lists(st.text("abc", max_size=80), max_size=4), st.integers(2, 30), st.integers(0, 8))
@@ -49,7 +50,7 @@ def test_prose_has_far_fewer_anchors_than_words_and_hardly_any_twice():
 def test_exactly_the_words_in_windows_of_earlier_documents_go(session, size):
     draw = random.Random(size)
     source, common, long_text = prose(draw, 400), prose(draw, 70), prose(draw, 350_000)
-    excerpts = [" ".join(source.split()[start : start + n]) for start in (0, 33, 349) for n in (size - 1, size, size + 1)]
+    excerpts = [" ".join(source.split()[at : at + n]) for at in (0, 33, 349) for n in (size - 1, size, size + 1)]
     texts = [
         source,
         *(f"{prose(draw, 60)}\n{excerpt}\t{prose(draw, 5)}" for excerpt in excerpts),

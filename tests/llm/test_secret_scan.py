@@ -101,7 +101,8 @@ def test_harmless_and_broken_encodings_are_no_findings():
 
 def test_plain_findings_are_exactly_the_matches_of_the_patterns(session):
     draw = random.Random(5)
-    parts = ["token", "PassWd", "api_key", "ſecret", "=", ": ", '"', " ", "\n", "😀", "AKIA", "ABC123", "0123abcd" * 2]
+    parts = ["token", "PassWd", "api_key", "ſecret", "=", ": ", '"', " ", "\n", "😀"]
+    parts += ["AKIA", "ABC123", "0123abcd" * 2]
     texts = ["".join(draw.choices(parts, k=30)) for _ in range(400)]
     texts += [*ODD_TEXTS, f"{prose(draw, 350_000)} {SECRET}"]
     rows = [*enumerate(texts), (None, SECRET), (0, texts[0])]

@@ -45,7 +45,8 @@ def matches(pattern, url):
 
 def test_verdicts_are_those_of_trying_every_rule(session):
     draw = random.Random(7)
-    labels, pieces = ["ad", "ads", "Bad", "example", "net", "com", "org"], ["ad", "en", "de", "fr", "/", "/", ".", "?", "+"]
+    labels = ["ad", "ads", "Bad", "example", "net", "com", "org"]
+    pieces = ["ad", "en", "de", "fr", "/", "/", ".", "?", "+"]
 
     def some(parts, most, separator=""):
         return separator.join(draw.choices(parts, k=draw.randint(1, most)))

@@ -6,6 +6,8 @@ stage. All but the last return the columns of their input. For nulls, repeated r
 follows the operator that it calls.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from pinfold.llm.jobs import MIXTURE, read_table, spread, toxicity_model
 from pinfold.llm.mixing import mix
 from pinfold.llm.secret_scan import redact_secrets
 from pinfold.llm.tasks import store
+from pinfold.session import start_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +64,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply_stage in STAGES:
         docs = store(apply_stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mixture.")
+    parser.add_argument("input", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the mixture")
+    arguments = parser.parse_args()
+    run(start_session(), arguments.input).write.parquet(arguments.output)

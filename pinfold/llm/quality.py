@@ -48,7 +48,8 @@ SIGNALS = {
     "capitals": Signal("n_capitals / word_chars", 0.05),
     "digits": Signal("n_digits / word_chars", 0.05),
     "punctuation": Signal("n_punctuation / word_chars", 0.025),
-    "duplicate_lines": Signal("n_dup_lines / n_lines", 0.1),
+    # The five extra lines keep a short text whose header returns as a footer from looking repetitive.
+    "duplicate_lines": Signal("n_dup_lines / (n_lines + 5)", 0.1),
     "repeated_words": Signal("n_repeat_words / n_words", 0.1),
 }
 

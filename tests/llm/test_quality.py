@@ -65,6 +65,7 @@ def test_a_document_is_held_to_the_norm_of_its_language_and_source(session):
         (6, plain().upper(), None, None): "capitals",
         (7, plain(), None, None): None,
         (8, plain() + "\nmenu" * 9, "en", "news"): "duplicate_lines",
+        (9, f"menu\nhome\n{plain()}\nmenu\nhome", "en", "news"): None,
     }
     judged = records(judge_quality(table(session, [*usual, *cases]), min_documents=30))
     reasons = {row[0]: reason for row, reason in cases.items()}

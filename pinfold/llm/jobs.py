@@ -39,11 +39,11 @@ PATTERN_RULES = [
     ("allow", "||ads.*/policy^"),
 ]
 
-DOMAIN_WEIGHTS = {"web": 5, "books": 2, "reference": 2, "forums": 1}
+DOMAIN_WEIGHTS = {"web": 5, "books": 2, "papers": 2, "forums": 1}
 LANGUAGE_WEIGHTS = {"en": 5, "de": 2, "fr": 2, "es": 2}
 DOMAIN_SOURCES = {
     "books": ["src1", "src2", "src3"],
-    "reference": ["src4", "src5"],
+    "papers": ["src4", "src5"],
     "forums": ["src6", "src7", "src8", "src9"],
 }
 MIXTURE = Mixture(

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from numpy.typing import ArrayLike
 
 from pinfold.llm import gru
-from pinfold.llm.arrays import bounds_of, changes, combine, owners_of, ranges
+from pinfold.llm.arrays import bounds_of, combine, owners_of, ranges
 from pinfold.llm.words import ALPHANUMERIC, LOW_BYTES, Words
 
 WINDOW_WORDS = 32

@@ -11,7 +11,6 @@ from dataclasses import replace
 from urllib.parse import quote
 
 import pyarrow.compute as pc
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 

@@ -35,12 +35,13 @@ def _collect(estate: Estate, selection: Selection) -> Changes:
     results = estate["run_results"]
     outcomes = builds.build_outcomes(selection.targets(estate), selection.narrow(estate).build_plan, results)
     blocking = outcomes.where(F.col("outcome").isin("failed", "waiting"))
+    recent = results.where(F.col("started_at") >= outcomes.agg(F.min("requested_at")).scalar())
     return {
         "build_outcomes": Replace(outcomes),
         "verdicts": Replace(calls.settle_builds(outcomes)),
         "work_list": work_list(estate, outcomes.where(F.col("outcome") == "waiting")),
         "blocked_calls": Replace(blocking.select("call_id", "name", "outcome").distinct()),
-        "signature_failures": Replace(build_logs.triage(results).where("needs_key")),
+        "signature_failures": Replace(build_logs.triage(recent).where("needs_key")),
         **publishing(estate.state, results),
     }
 

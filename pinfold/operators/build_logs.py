@@ -9,7 +9,7 @@ from pinfold.operators.builds import STEP, build_steps
 from pinfold.operators.recipes import recipe_files
 from pinfold.operators.trees import with_pinned_file
 from pinfold.scale.checkpoints import measure
-from pinfold.scale.joins import lookup
+from pinfold.scale.joins import lookup, without_copies
 
 
 def triage(results: DataFrame) -> DataFrame:
@@ -59,8 +59,8 @@ def frequent_messages(results: DataFrame, min_share: float = 0.005) -> DataFrame
 
     Counts combine inside each task, so the exact answer costs no more than a sketch would.
     """
-    failures = build_steps(results).where(F.col("failed") & F.isnotnull("log")).select(*STEP, "log").distinct()
-    occurrences = failures.select(F.explode(logs.messages(F.col("log"))).alias("message"))
+    failures = build_steps(results).where(F.col("failed") & F.isnotnull("log")).select(*STEP, "log")
+    occurrences = without_copies(failures, STEP).select(F.explode(logs.messages(F.col("log"))).alias("message"))
     counted = occurrences.groupBy("message").agg(F.count("*").alias("approx_count"))
     counts = measure(counted, lines=F.sum("approx_count"))
     return counts.frame.where(F.col("approx_count") / (counts.figures["lines"] or 1) >= min_share)

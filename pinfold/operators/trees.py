@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pinfold.functions.text import as_text, digest, line_count
 from pinfold.scale.checkpoints import measure
-from pinfold.scale.joins import lookup
+from pinfold.scale.joins import lookup, without_copies
 
 FILE = ["git_url", "rev", "path"]
 
@@ -19,7 +19,7 @@ PINNED_FILE = ["git_url", "pinned_rev", "pkgbuild_path"]
 
 def corpus(tree_files: DataFrame) -> DataFrame:
     """Each file once, with its size, digest and line count, and its ``text`` unless it is binary."""
-    described = tree_files.withColumn("text", as_text(F.col("content"))).select(
+    return without_copies(tree_files, FILE).withColumn("text", as_text(F.col("content"))).select(
         *FILE,
         F.length("content").cast("long").alias("size_bytes"),
         digest(F.col("content")).alias("digest"),
@@ -27,7 +27,6 @@ def corpus(tree_files: DataFrame) -> DataFrame:
         line_count(F.col("text")).alias("n_lines"),
         "text",
     )
-    return described.dropDuplicates(FILE)
 
 
 def file_digests(tree_files: DataFrame) -> DataFrame:

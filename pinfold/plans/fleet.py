@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pinfold.operators import builds, fleet, installs, inventories, listings, similarity
 from pinfold.plans.estate import Estate
+from pinfold.scale.checkpoints import materialize
 from pinfold.scale.joins import lookup
 from pinfold.sources.outputs import Layout, export
 
@@ -11,9 +12,9 @@ from pinfold.sources.outputs import Layout, export
 def list_packages(estate: Estate, output: str | None = None) -> DataFrame:
     """Write the ``report``, a folder per host sorted by name, and the raw lines that were rejected."""
     known_hosts = estate.settings.registry_host, estate.settings.forge_host
-    report = installs.inventory_report(
-        estate.packages, estate.built, estate["fleet_hosts"], estate.installed, *known_hosts
-    )
+    tables = estate.packages, estate.built, estate["fleet_hosts"], estate.installed
+    # Sorting samples its input first, which would otherwise run the largest join twice.
+    report = materialize(installs.inventory_report(*tables, *known_hosts))
     return export(
         estate.spark,
         output,

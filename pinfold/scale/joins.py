@@ -47,6 +47,15 @@ def pruned(table: DataFrame, keys: DataFrame) -> DataFrame:
     return table.join(measured.join_side, keys.columns, "left_semi").select(table.columns)
 
 
+def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, for wide rows of which few are copies. If they prove few, only those are shuffled."""
+    repeated = measure(rows.groupBy(*keys).count().where("count > 1").select(*keys))
+    if not repeated.is_small:
+        return rows.dropDuplicates(list(keys))
+    single, copied = (rows.join(repeated.join_side, list(keys), how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(copied.dropDuplicates(list(keys))).select(rows.columns)
+
+
 def join_sides(left: Measured, right: Measured) -> tuple[DataFrame, DataFrame]:
     """Both sides of an inner join, with the smaller one marked for broadcast if it is small enough."""
     return (left.join_side, right.frame) if left.size_bytes < right.size_bytes else (left.frame, right.join_side)

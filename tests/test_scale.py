@@ -93,6 +93,14 @@ def test_every_row_reaches_every_host_without_a_cross_join(spark, monkeypatch, p
     assert not re.search("Cartesian|NestedLoop", plan_of(result))
 
 
+@pytest.mark.parametrize("session", ["spark", "cluster_like"], ids=["the keys are few", "the keys are many"])
+def test_copies_go_and_wanted_rows_stay_on_both_sides_of_the_size_check(request, session):
+    spark = request.getfixturevalue(session)
+    rows = frame(spark, "text string, key int", [("a", 1), ("b", 2), ("b", 2)])
+    assert bag(joins.without_copies(rows, ["key"])) == bag([("a", 1), ("b", 2)])
+    assert bag([("b", 2)] * 2) <= bag(joins.pruned(rows, frame(spark, "key int", [(2,), (2,)]))) <= bag(rows)
+
+
 def test_only_a_frame_that_proved_small_is_broadcast(spark, plan_of):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1KB")

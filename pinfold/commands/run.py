@@ -25,7 +25,8 @@ class Run:
     Attributes:
         store: What the command changes.
         folder: Where the input tables lie.
-        run_id: Calling a command again with the same id skips the phases that it has committed.
+        run_id: Calling a command again with the same id skips the phases that it has committed, as long
+            as they are among the store's last thousand.
     """
 
     store: Store

@@ -27,6 +27,10 @@ from pinfold.sources.tables import check_schema, empty_table
 MAX_UPSERT_FOLDERS = 8
 MAX_APPEND_FOLDERS = 64
 
+# A stream's progress is kept for good. Of the other marks, only so many recent ones are.
+STREAM_MARK = "stream/"
+MAX_OTHER_MARKS = 1_000
+
 DELETED = StructField("_deleted", BooleanType())
 
 
@@ -241,6 +245,8 @@ def _write(base: Snapshot, changes: Changes) -> dict[str, _Table]:
 def _publish(files: Files, parent: Snapshot, written: Mapping[str, _Table], new_marks: Marks) -> Snapshot:
     version, tables = parent.version + 1, {**parent.tables, **written}
     marks = {**parent.marks, **{name: version if value is None else value for name, value in new_marks.items()}}
+    for expired in [name for name in marks if not name.startswith(STREAM_MARK)][:-MAX_OTHER_MARKS]:
+        del marks[expired]
     manifest = {"tables": {name: asdict(table) for name, table in tables.items()}, "marks": marks}
     files.publish_text(_manifest_path(parent.root, version), json.dumps(manifest))
     return Snapshot(parent.spark, parent.root, version, tables, marks)

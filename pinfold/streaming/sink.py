@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from pinfold.scale.checkpoints import measure
-from pinfold.sources.store import Changes, Snapshot, Store
+from pinfold.sources.store import STREAM_MARK, Changes, Snapshot, Store
 
 MIN_BYTES_PER_TASK = 2 * 1024 * 1024
 
@@ -22,7 +22,7 @@ def apply_batch(store: Store, name: str, merge: Merge, batch: DataFrame, batch_i
     measured = measure(batch)
     # A small batch of a stream with many state partitions would otherwise become as many files.
     rows = measured.frame.coalesce(measured.size_bytes // MIN_BYTES_PER_TASK + 1)
-    state, mark = store.latest(), f"stream/{name}"
+    state, mark = store.latest(), STREAM_MARK + name
     if batch_id > state.marks.get(mark, -1):
         store.commit(state, merge(rows, state), {mark: batch_id})
 

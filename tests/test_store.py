@@ -90,3 +90,10 @@ def test_every_version_stays_readable(spark, store, pairs, monkeypatch, max_fold
 def test_rows_of_another_shape_are_refused(store, pairs):
     with pytest.raises(SchemaMismatch, match="name should be string but is missing"):
         store.commit(store.latest(), {"catalog": Replace(pairs(("a", 1)))})
+
+
+def test_old_marks_expire_unless_they_are_a_streams(store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_OTHER_MARKS", 2)
+    for mark in ("stream/idle", "a", "b", "c"):
+        store.commit(store.latest(), {}, {mark: None})
+    assert store.latest().marks == {"stream/idle": 1, "b": 3, "c": 4}

@@ -14,7 +14,8 @@ WITH RECURSIVE named AS (
     FROM pulled p JOIN ingest_depends d ON d.name = p.name
     WHERE NOT EXISTS (FROM ingest_installed i WHERE i.host = p.host AND i.name = d.requirement)
 ), picked AS (
-    FROM listing_entries QUALIFY row_number() OVER (PARTITION BY name ORDER BY repository = 'local' DESC, line_no DESC) = 1
+    FROM listing_entries
+    QUALIFY row_number() OVER (PARTITION BY name ORDER BY repository = 'local' DESC, line_no DESC) = 1
 ), members AS MATERIALIZED (
     SELECT host, call_id, name, if(is_built IS NULL, 'requirement', 'target') AS role,
         if(NOT is_built, NULL, repository) AS repository, if(NOT is_built, NULL, version) AS version
@@ -39,4 +40,5 @@ WITH RECURSIVE named AS (
     FROM heights h JOIN weighted e ON e.host = h.host AND e.call_id = h.call_id AND e.requirement = h.name
 )
 SELECT *, min(name) FILTER (version IS NULL) OVER (PARTITION BY host, call_id) AS blocked_by
-FROM members JOIN (SELECT host, call_id, name, max(height) AS wave FROM heights GROUP BY ALL) USING (host, call_id, name)
+FROM members
+JOIN (SELECT host, call_id, name, max(height) AS wave FROM heights GROUP BY ALL) USING (host, call_id, name)

@@ -67,7 +67,8 @@ def group_failures(results: DataFrame, max_groups: int = MAX_GROUPS) -> DataFram
         KMeans(k=n_groups, maxIter=MAX_ITERATIONS, seed=SEED, predictionCol="cluster_id"),
     ]
     clustered = Pipeline(stages=stages).fit(failures.frame).transform(failures.frame)
-    return _divide_majority(materialize(clustered.select(*columns, "min_hash")), failures.rows, n_groups).select(columns)
+    clustered = materialize(clustered.select(*columns, "min_hash"))
+    return _divide_majority(clustered, failures.rows, n_groups).select(columns)
 
 
 def describe_groups(grouped: DataFrame, results: DataFrame) -> DataFrame:

@@ -215,6 +215,6 @@ def test_the_queue_leaves_what_the_commands_leave_when_called_one_by_one(spark,
         assert bag(queued.read(table)) == bag(state.read(table)), table
     assert {table: bag(queued.read(table)) for table in listed} == listed
     assert bag(queued.read("open_orders").drop("ordered_at")) == bag(state.read("open_orders").drop("ordered_at"))
-    first, second = (end.read("journal").where("seq > 0").orderBy("seq").select("op", "name") for end in (queued, state))
+    first, second = (end.read("journal").where("seq > 0").sort("seq").select("op", "name") for end in (queued, state))
     assert records(first) == records(second) and zoo.changes_since_init(queued) == zoo.changes_since_init(state)
     assert bag(publish(run).read("index"), "name", "version") == bag([("ant", "1-1"), ("cat", "7-7")])

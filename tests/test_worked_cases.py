@@ -153,7 +153,7 @@ case(
 case(
     "version_spread",
     [("ant", 2, 2, "10", 0.5, 1), ("bee", 1, 1, "1", 1.0, 0)],
-    inventory_lines=dump("one", "ant 9", explicit=True) + dump("two", "ant 10", "bee 1") + dump("two", "x 1", at=june(0)),
+    inventory_lines=dump("a", "ant 9", explicit=True) + dump("b", "ant 10", "bee 1") + dump("b", "old 1", at=june(0)),
 )
 case(
     "rollout_lag",
@@ -206,7 +206,8 @@ case(
     ],
     catalog_journal=[
         *(entry(1, "ant", "add"), entry(1, "ant", "add"), entry(2, "ant", "add"), entry(3, "ant", "update", day=1)),
-        *(entry(4, "ant", "remove"), entry(5, "ant", "remove"), entry(6, "bee", "update", None), entry(7, "bee", "Add")),
+        *(entry(4, "ant", "remove"), entry(5, "ant", "remove")),
+        *(entry(6, "bee", "update", None), entry(7, "bee", "Add")),
     ],
 )
 case(
@@ -246,8 +247,8 @@ ON_OFFER = {
     "packages": pinned("ant", "bee", "cat", "dog", "still", "eel-git"),
     "head_fetches": HEAD,
     "tree_files": [
-        *recipes("r1", ant=version(1), bee=version(1), cat=version(1), dog=version(1), still=version(1), eel_git=""),
-        *recipes("r2", ant=version(2, "a"), bee=version(2), cat=version(2), dog=version(2), still=version(1), eel_git=""),
+        *recipes("r1", ant=version(1), bee=version(1), cat=version(1), dog=version(1), still="", eel_git=""),
+        *recipes("r2", ant=version(2, "a"), bee=version(2), cat=version(2), dog=version(2), still="", eel_git=""),
         ("u", "r2", "ant/icon", b"\0"),
     ],
     "recipe_probes": [(1, "eel-git", "r1", "7-1", None, june())],

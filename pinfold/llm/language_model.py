@@ -13,6 +13,7 @@ keeps every token. Tasks know the counts of the commonest tokens, and the rest a
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -172,6 +173,19 @@ class LanguageModel:
         )
 
 
+def _commonest(vocabulary: DataFrame, most: int) -> pa.Table:
+    """Up to ``most`` tokens with the highest counts, in order.
+
+    A sort with a limit would send that many from every partition to one task. A histogram of some hundred rows
+    gives the count to filter by instead.
+    """
+    level = F.floor(8 * F.log2("n"))
+    histogram = sorted(vocabulary.groupBy(level).count().collect(), reverse=True)
+    totals = accumulate(count for _, count in histogram)
+    too_low = next((value for (value, _), total in zip(histogram, totals) if total > most), -1)
+    return vocabulary.where(level > too_low).toArrow().sort_by([("n", "descending"), ("token", "ascending")])
+
+
 def _symbol_statistics(vocabulary: DataFrame, own_symbols: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """How often each symbol occurs, and how many distinct tokens it stands for."""
     symbol = text_function(lambda tokens: {"symbol": symbols_of(tokens, own_symbols)}, "symbol long")("token").symbol
@@ -208,8 +222,7 @@ def train_language_model(
     texts = documents.select(F.col("text").cast("string"))
     counted = map_chunks(texts, _token_counts, "token string, n long")
     vocabulary = store(counted.groupBy("token").agg(F.sum("n").alias("n")))
-    commonest = vocabulary.where("octet_length(token) <= 64").orderBy(F.desc("n"), "token")
-    common = commonest.limit(max(common_tokens, own_symbols)).toArrow()
+    common = _commonest(vocabulary.where("octet_length(token) <= 64"), max(common_tokens, own_symbols))
     tokens, counts = pa.array(common["token"].to_pylist(), pa.large_string()), common["n"].to_numpy()
     own = tokens.take(np.flatnonzero(counts[:own_symbols] >= OWN_SYMBOL_COUNT))
 

@@ -8,11 +8,11 @@ changes, and removing one backslash from each such place undoes it.
 import base64
 import os
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import cached_property
-from itertools import groupby
 from pathlib import Path
 
+import numpy as np
 import tiktoken
 
 # The opening and closing marker of each role. Any other role is spelled out, between NAMED and SAYS.
@@ -31,6 +31,7 @@ def _spelled(backslashes: str) -> re.Pattern:
 
 
 TO_ESCAPE, ESCAPED = _spelled(r"\\*"), _spelled(r"\\+")
+CONTROL = re.compile(f"({_spelled('').pattern})")
 
 
 def escape(text: str) -> str:
@@ -43,6 +44,18 @@ def unescape(text: str) -> str:
     return ESCAPED.sub(lambda found: found[0][0] + found[0][2:], text)
 
 
+def parse_turns(formatted: str) -> Iterator[tuple[str, str]]:
+    """The role and text of each turn of a formatted conversation."""
+    roles = {opening: role for role, (opening, _) in MARKERS.items()}
+    _, *pieces = CONTROL.split(formatted)
+    role = ""
+    for marker, text in zip(pieces[::2], map(unescape, pieces[1::2])):
+        if marker == NAMED:
+            role = text
+        elif marker == SAYS or marker in roles:
+            yield roles.get(marker, role), text
+
+
 class ChatTokenizer:
     """A byte-level BPE vocabulary in tiktoken's format, with the control tokens numbered after it.
 
@@ -63,32 +76,27 @@ class ChatTokenizer:
         controls = {control: token for token, control in enumerate(CONTROLS, max(ranks.values()) + 1)}
         return tiktoken.Encoding("chat", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=controls)
 
-    def _text_tokens(self, text: str) -> list[int]:
+    def _text_tokens(self, text: str) -> list[np.ndarray]:
         """Merging is quadratic in an unbroken run, so a text is encoded in parts, cut between words if possible."""
         parts = re.findall(r"(?s).{1,4096}(?= \S|\Z)|.{1,4096}", escape(text))
-        return [token for part in parts for token in self.encoding.encode_ordinary(part)]
+        return [self.encoding.encode_to_numpy(part, disallowed_special=()) for part in parts]
 
-    def encode_turn(self, role: str, text: str, train_on_end: bool = False) -> tuple[list[int], list[bool]]:
+    def encode_turn(self, role: str, text: str, train_on_end: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """A turn's tokens, and which are under the loss: the assistant's text and, on request, its closing marker."""
-        control = self.encoding.encode_single_token
-        opening, closing = MARKERS.get(role, (NAMED, DONE))
-        head = [control(opening)] if role in MARKERS else [control(NAMED), *self._text_tokens(role), control(SAYS)]
-        body, is_trained = self._text_tokens(text), role == TRAINED_ROLE
-        loss = [False] * len(head) + [is_trained] * len(body) + [is_trained and train_on_end]
-        return [*head, *body, control(closing)], loss
-
-    def decode_turns(self, tokens: Sequence[int]) -> Iterator[tuple[str, str]]:
-        """The role and text of each turn."""
-        roles = {opening: role for role, (opening, _) in MARKERS.items()}
-        _, *pieces = re.split(f"({_spelled('').pattern})", self.encoding.decode(tokens))
-        role = ""
-        for marker, text in zip(pieces[::2], map(unescape, pieces[1::2])):
-            if marker == NAMED:
-                role = text
-            elif marker == SAYS or marker in roles:
-                yield roles.get(marker, role), text
-
-    def decode_masked(self, tokens: Sequence[int], mask: Sequence[bool]) -> str:
+        markers = (*MARKERS.get(role, (NAMED, DONE)), SAYS)
+        opening, closing, says = ([self.encoding.encode_single_token(marker)] for marker in markers)
+        head = [opening] if role in MARKERS else [opening, *self._text_tokens(role), says]
+        tokens = np.concatenate([*head, *self._text_tokens(text), closing], dtype=np.int32)
+        loss = np.full(len(tokens), role == TRAINED_ROLE)
+        loss[0] = False
+        loss[-1] &= train_on_end
+        return tokens, loss
+
+    def decode(self, tokens: np.ndarray) -> str:
+        """The formatted text, with its markers and escapes."""
+        return self.encoding.decode(tokens.tolist())
+
+    def decode_masked(self, tokens: np.ndarray, mask: np.ndarray) -> str:
         """The text under a mask, with each stretch unescaped."""
-        stretches = groupby(zip(mask, tokens), key=lambda pair: pair[0])
-        return "".join(unescape(self.encoding.decode([token for _, token in run])) for on, run in stretches if on)
+        edges = np.flatnonzero(np.diff(mask, prepend=False, append=False)).tolist()
+        return "".join(unescape(self.decode(tokens[start:end])) for start, end in zip(edges[::2], edges[1::2]))

@@ -11,17 +11,17 @@ running total. Each part is a sequence of its own, which repeats only the path t
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import takewhile
+from itertools import chain, takewhile
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from pinfold.llm.chat_template import ChatTokenizer
-from pinfold.llm.tasks import store
+from pinfold.llm.arrays import lists
+from pinfold.llm.chat_template import ChatTokenizer, parse_turns
+from pinfold.llm.tasks import Columns, map_slices, store
 from pinfold.scale.joins import across_all_tasks, lookup
 from pinfold.scale.ordering import running, total
 
@@ -30,7 +30,8 @@ SEQUENCE = f"""tree string, part long, token_ids array<int>, position_ids array<
     nodes array<struct<start: int, end: int, ancestors: {INTERVALS}>>,
     endings array<struct<dialogue: string, node: int>>"""
 DIALOGUE = "dialogue string, turns array<struct<role: string, text: string>>, loss_text string, formatted string"
-ROWS_AT_ONCE = 32
+PER_TOKEN = ["token_ids", "loss_mask", "position_ids"]
+ROWS_AT_ONCE = 64
 
 
 class ChatTrees(NamedTuple):
@@ -53,50 +54,44 @@ def _path_intervals(node: dict) -> list[dict]:
     return [*earlier, last, {"start": node["start"], "end": node["end"]}]
 
 
-def _lay_out(part: dict, tokenizer: ChatTokenizer, train_on_end: bool) -> Iterator[dict]:
-    """Walk sorted dialogues, and write for each only the turns that it does not share with the one before."""
-    tokens, positions, loss, nodes, endings = [], [], [], [], []
-    previous, path = [], []
-    for dialogue in part["dialogues"]:
+def _lay_out(dialogues: list[dict], tokenizer: ChatTokenizer, train_on_end: bool) -> tuple[list, list, list]:
+    """Walk sorted dialogues, and write for each only the turns that it does not share with the one before.
+
+    Returns the nodes, the endings, and the ``PER_TOKEN`` arrays of each node.
+    """
+    nodes, endings, written, previous, path = [], [], [], [], []
+    for dialogue in dialogues:
         shared = sum(1 for _ in takewhile(lambda pair: pair[0] == pair[1], zip(previous, dialogue["turns"])))
         del path[shared:]
         for turn in dialogue["turns"][shared:]:
-            new_tokens, new_loss = tokenizer.encode_turn(turn["role"], turn["text"], train_on_end)
+            tokens, loss = tokenizer.encode_turn(turn["role"], turn["text"], train_on_end)
             ancestors = _path_intervals(nodes[path[-1]]) if path else []
-            depth = sum(interval["end"] - interval["start"] for interval in ancestors)
+            start, depth = nodes[-1]["end"] if nodes else 0, sum(span["end"] - span["start"] for span in ancestors)
             path.append(len(nodes))
-            nodes.append({"start": len(tokens), "end": len(tokens) + len(new_tokens), "ancestors": ancestors})
-            tokens += new_tokens
-            positions += range(depth, depth + len(new_tokens))
-            loss += new_loss
+            nodes.append({"start": start, "end": start + len(tokens), "ancestors": ancestors})
+            written.append((tokens, loss, np.arange(depth, depth + len(tokens), dtype=np.int32)))
         endings.append({"dialogue": dialogue["dialogue"], "node": path[-1]})
         previous = dialogue["turns"]
-    arrays = {"token_ids": tokens, "position_ids": positions, "loss_mask": loss, "nodes": nodes, "endings": endings}
-    yield {"tree": part["tree"], "part": part["part"], **arrays}
-
-
-def _read_sequence(sequence: dict, tokenizer: ChatTokenizer) -> Iterator[dict]:
-    for ending in sequence["endings"]:
-        path = [slice(span["start"], span["end"]) for span in _path_intervals(sequence["nodes"][ending["node"]])]
-        tokens, loss = ([item for span in path for item in sequence[name][span]] for name in ("token_ids", "loss_mask"))
-        yield {
-            "dialogue": ending["dialogue"],
-            "turns": list(tokenizer.decode_turns(tokens)),
-            "loss_text": tokenizer.decode_masked(tokens, loss),
-            "formatted": tokenizer.encoding.decode(tokens),
-        }
+    return nodes, endings, written
 
 
-def _expand_rows(rows: DataFrame, expand, schema: str) -> DataFrame:
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+def _write_sequences(parts: pa.RecordBatch, tokenizer: ChatTokenizer, train_on_end: bool) -> Columns:
+    nodes, endings, written = zip(*(_lay_out(part, tokenizer, train_on_end) for part in parts["dialogues"].to_pylist()))
+    sizes, columns = [of_part[-1]["end"] for of_part in nodes], zip(*chain.from_iterable(written))
+    per_token = {name: lists(np.concatenate(arrays), sizes) for name, arrays in zip(PER_TOKEN, columns)}
+    return {"tree": parts["tree"], "part": parts["part"], "nodes": nodes, "endings": endings, **per_token}
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, len(batch), ROWS_AT_ONCE):
-                made = [new for row in batch.slice(first, ROWS_AT_ONCE).to_pylist() for new in expand(row)]
-                yield pa.RecordBatch.from_pylist(made, arrow_schema)
 
-    return rows.mapInArrow(run, schema)
+def _read_sequences(sequences: pa.RecordBatch, tokenizer: ChatTokenizer) -> Columns:
+    read = []
+    for row, (nodes, endings) in enumerate(zip(sequences["nodes"].to_pylist(), sequences["endings"].to_pylist())):
+        tokens, loss = (np.asarray(sequences[name][row].values) for name in ("token_ids", "loss_mask"))
+        for ending in endings:
+            path = _path_intervals(nodes[ending["node"]])
+            seen = np.concatenate([np.arange(span["start"], span["end"]) for span in path])
+            formatted, trained = tokenizer.decode(tokens[seen]), tokenizer.decode_masked(tokens[seen], loss[seen])
+            read.append((ending["dialogue"], list(parse_turns(formatted)), trained, formatted))
+    return dict(zip(["dialogue", "turns", "loss_text", "formatted"], zip(*read)))
 
 
 def _dialogues(conversations: DataFrame) -> DataFrame:
@@ -119,17 +114,22 @@ def format_chat_trees(
     said twice. Rows with a null id are one conversation. Other columns are ignored, and an empty table gives no rows.
     """
     dialogues = store(_dialogues(conversations))
+    # Sorting by the digests of the turns is a depth-first order, and leaves the texts out of the sort.
+    outlines = dialogues.selectExpr(
+        "dialogue",
+        "transform(turns, turn -> md5(to_json(turn))) AS path",
+        "aggregate(turns, 0L, (chars, turn) -> chars + length(turn.role) + length(turn.text) + 8) AS size",
+    ).distinct()
+    placed = running(outlines.selectExpr("*", "path[0] AS tree"), ["tree"], ["path"], before=total(F.col("size")))
+    placed = placed.selectExpr("dialogue", "tree", f"before div {part_chars} AS part")
     distinct = dialogues.drop("conv_id").dropDuplicates(["dialogue"])
-    # Sorting by the digests of the turns is a depth-first order, with keys far shorter than the turns.
-    paths = distinct.withColumn("path", F.expr("transform(turns, turn -> md5(to_json(turn)))"))
-    size = F.expr("aggregate(turns, 0L, (chars, turn) -> chars + length(turn.role) + length(turn.text) + 8)")
-    placed = running(paths.withColumn("tree", F.col("path")[0]), ["tree"], ["path"], before=total(size))
     parts = (
-        across_all_tasks(placed.withColumn("part", F.expr(f"before div {part_chars}")), "tree", "part")
+        across_all_tasks(distinct.join(placed, "dialogue"), "tree", "part")
         .groupBy("tree", "part")
         .agg(F.sort_array(F.collect_list(F.struct("turns", "dialogue"))).alias("dialogues"))
     )
-    sequences = _expand_rows(parts, partial(_lay_out, tokenizer=tokenizer, train_on_end=train_on_end), SEQUENCE)
+    write = partial(_write_sequences, tokenizer=tokenizer, train_on_end=train_on_end)
+    sequences = map_slices(parts, write, SEQUENCE, ROWS_AT_ONCE)
     return ChatTrees(store(sequences), dialogues.select("conv_id", "dialogue"))
 
 
@@ -138,5 +138,6 @@ def read_chat_trees(trees: ChatTrees, tokenizer: ChatTokenizer) -> DataFrame:
 
     Returns its ``turns``, the ``loss_text`` under the mask, unescaped, and the ``formatted`` text.
     """
-    read = _expand_rows(trees.sequences.drop("position_ids"), partial(_read_sequence, tokenizer=tokenizer), DIALOGUE)
+    sequences = trees.sequences.drop("position_ids")
+    read = map_slices(sequences, partial(_read_sequences, tokenizer=tokenizer), DIALOGUE, ROWS_AT_ONCE)
     return lookup(trees.members, read, "dialogue").drop("dialogue")

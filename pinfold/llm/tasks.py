@@ -54,6 +54,17 @@ def map_chunks(frame: DataFrame, work: Callable[[pa.RecordBatch], Columns], sche
     return map_partitions(frame, lambda chunks: map(work, chunks), schema)
 
 
+def map_slices(frame: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str, n_rows: int) -> DataFrame:
+    """Like :func:`map_chunks`, for rows without a ``text``, of which ``work`` gets ``n_rows`` at a time."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slices = (batch.slice(first, n_rows) for batch in batches for first in range(0, len(batch), n_rows))
+        return (_as_batch(work(rows), arrow_schema) for rows in slices)
+
+    return frame.mapInArrow(run, schema)
+
+
 def text_function(work: Callable[..., Columns], schema: str) -> Callable[..., Column]:
     """A column function that gives a struct for each row. ``work`` gets chunks of its arguments, the texts first."""
     struct = StructType.fromDDL(schema)

@@ -2,11 +2,12 @@
 
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pinfold.llm.chat_template import CONTROLS, ChatTokenizer, escape, unescape
+from pinfold.llm.chat_template import CONTROLS, ChatTokenizer, escape, parse_turns, unescape
 from pinfold.llm.chat_trees import format_chat_trees, read_chat_trees
 from tests.llm.corpus import ODD_TEXTS, prose, table
 from tests.support import records
@@ -25,9 +26,9 @@ def tokenizer():
 @settings(deadline=None)
 def test_no_text_or_role_can_forge_a_marker(tokenizer, text, role):
     assert unescape(escape(text)) == text and not any(control in escape(text) for control in CONTROLS)
-    tokens, loss = tokenizer.encode_turn(role, text)
-    assert list(tokenizer.decode_turns(tokens * 2)) == [(role, text)] * 2
-    assert tokenizer.decode_masked(tokens * 2, loss * 2) == text * 2 * (role == "assistant")
+    tokens, loss = (np.tile(values, 2) for values in tokenizer.encode_turn(role, text))
+    assert list(parse_turns(tokenizer.decode(tokens))) == [(role, text)] * 2
+    assert tokenizer.decode_masked(tokens, loss) == text * 2 * (role == "assistant")
 
 
 def test_the_closing_marker_is_trained_on_request(tokenizer):

@@ -235,10 +235,9 @@ def drop_near_copies(
     The smallest id stays, a null id last. A hash of the row breaks ties, and of equal rows one stays.
     """
     hashable = [documents[f"`{name}`"] for name, kind in documents.dtypes if "map<" not in kind]
-    rows = documents.select(
-        F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(*hashable).alias("variant")).alias("key"),
-        F.struct("*").alias("row"),
-    )
+    # With the very type that a stored key has, the last join can reuse the shuffle that drops equal rows.
+    key = F.struct("doc_id", F.xxhash64(*hashable)).cast("struct<doc_id: long, variant: long>")
+    rows = documents.select(key.alias("key"), F.struct("*").alias("row"))
     texts = rows.select("key.*", F.col("row.text").cast("string").alias("text"))
     members = _grouped_members(_fragment(texts, shingle_words, similarity, fragments))
     firsts = members.where("doc_id <=> first.doc_id AND variant = first.variant")

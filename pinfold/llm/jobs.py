@@ -12,6 +12,7 @@ from pinfold.llm.mixing import Mixture, mix
 from pinfold.llm.quality import judge_quality
 from pinfold.llm.repeats import remove_repeats
 from pinfold.llm.secret_scan import find_secrets
+from pinfold.llm.tasks import spread
 from pinfold.llm.toxicity import ToxicityModel, train_toxicity
 from pinfold.llm.url_filter import judge_urls, pattern_rules, site_rules
 from pinfold.sources.tables import table_path
@@ -64,12 +65,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread(documents: DataFrame) -> DataFrame:
-    """Deal out a stored table that has too few splits to occupy more than half of the cores."""
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    return documents if 2 * documents.rdd.getNumPartitions() > cores else documents.repartition(cores)
-
-
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus, ready for work on its texts."""
     return spread(read_table(spark, folder, "documents"))

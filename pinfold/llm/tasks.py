@@ -16,6 +16,7 @@ from pinfold.scale.checkpoints import stage
 # Array code needs some tens of bytes for each byte of text, so it sees this much text at a time.
 CHUNK_BYTES = 2 << 20
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 SPANS = "array<struct<start: long, end: long>>"
 
 Columns = Mapping[str, Any]
@@ -90,6 +91,18 @@ def store(frame: DataFrame) -> DataFrame:
         settings.set(SHUFFLE_CLEANUP, "false")
 
 
+def spread(documents: DataFrame) -> DataFrame:
+    """Make a stored table of texts reach Python in small batches, and on most of the cores.
+
+    Unless the session has its own limit on the bytes of an Arrow batch, this sets one.
+    """
+    spark = documents.sparkSession
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, 2 * CHUNK_BYTES)
+    cores = spark.sparkContext.defaultParallelism
+    return documents if 2 * documents.rdd.getNumPartitions() > cores else documents.repartition(cores)
+
+
 def texts_of(documents: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, so that no other column can clash with an operator's own."""
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

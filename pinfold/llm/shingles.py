@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pinfold.llm.arrays import bounds_of, changes, list_sizes, lists, mix, owners_of, ranges, span_fingerprints
-from pinfold.llm.tasks import Columns, map_partitions, store
+from pinfold.llm.tasks import ROW_BYTES, Columns, map_partitions, store
 from pinfold.llm.words import Words
 
 TEXT_BYTES_PER_RANGE = 6 << 20
@@ -130,7 +130,7 @@ def _deliver(messages: pa.Table) -> pa.Table:
 
 def shingle_sets(texts: DataFrame, shingle_words: int) -> ShingleSets:
     """Shingle rows of ``doc_id``, ``variant`` and ``text``; a shingle is a 64-bit hash of its lower-cased words."""
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    text_bytes = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + ROW_BYTES)).first()[0] or 0
     n_ranges = max(math.ceil(text_bytes / TEXT_BYTES_PER_RANGE), texts.sparkSession.sparkContext.defaultParallelism)
     # Sorted, a task that is run again numbers its rows and cuts its chunks as it did the first time.
     numbered = texts.sortWithinPartitions("doc_id", "variant").withColumn("node", F.monotonically_increasing_id())

@@ -15,6 +15,8 @@ from pinfold.scale.checkpoints import stage
 
 # Array code needs some tens of bytes for each byte of text, so it sees this much text at a time.
 CHUNK_BYTES = 2 << 20
+# What a row counts besides its text. It keeps the rows of a chunk few enough to number in 16 bits.
+ROW_BYTES = 64
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 SPANS = "array<struct<start: long, end: long>>"
@@ -23,7 +25,7 @@ Columns = Mapping[str, Any]
 
 
 def _chunk_rows(texts: pa.Array) -> list[slice]:
-    return slabs(pc.binary_length(texts).fill_null(0).to_numpy() + 64, CHUNK_BYTES)
+    return slabs(pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES, CHUNK_BYTES)
 
 
 def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:

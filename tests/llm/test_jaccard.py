@@ -7,6 +7,7 @@ import pytest
 
 from pinfold.llm.components import connected_components
 from pinfold.llm.jaccard import drop_near_copies, similar_groups, similar_pairs
+from pinfold.llm.shingles import shingle_sets
 from tests.llm.corpus import ODD_TEXTS, edited, prose, table, windows_of, words_of
 from tests.support import bag, frame
 
@@ -92,3 +93,12 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(session):
     links += [(draw.randrange(200, 400), draw.randrange(200, 400)) for _ in range(150)]
     expected = [(node, root) for node, root in roots_of(range(400), links).items() if node != root]
     assert bag(connected_components(frame(session, "a long, b long", links))) == bag(expected)
+
+
+def test_a_task_that_is_run_again_sends_the_same_whatever_the_order_of_its_rows(session, rows):
+    def sieved(ordered):
+        texts = frame(session, "doc_id long, text string", ordered).selectExpr("*", "xxhash64(text) AS variant")
+        sets = shingle_sets(texts.repartition(3, "variant"), 4)
+        return bag(sets.members), bag(sets.shared.selectExpr("node", "sort_array(shingles)"))
+
+    assert sieved(rows) == sieved(rows[::-1])

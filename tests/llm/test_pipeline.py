@@ -29,7 +29,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(session, tmp_path):
     examples, original, question = labelled_texts(draw, 300), prose(draw, 300), prose(draw, 15)
     rows = [(at, text, "en", f"src{at % 3}", len(text)) for at, (text, _) in enumerate(examples)]
     rows += [(400, original), (401, edited(draw, original, 2)), (402, original)]
-    rows += [(403, insulting(draw, prose(draw, 90)))]
+    rows += [(403, insulting(draw, prose(draw, 90))), (406, prose(draw, 100_000))]
     rows += [(404, f"{prose(draw, 80)} {question}"), (405, "log in with password=made.up.1234 today", "en", "a", 39)]
     rows += [*enumerate(ODD_TEXTS, 500), (None, "ka lo mi"), rows[1]]
     labels = [(at, label) for at, (_, label) in enumerate(examples)]

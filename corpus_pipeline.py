@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from pinfold.llm.contamination import drop_contaminated
 from pinfold.llm.jaccard import drop_near_copies
-from pinfold.llm.jobs import MIXTURE, read_table, spread, toxicity_model
+from pinfold.llm.jobs import MIXTURE, read_table, toxicity_model
 from pinfold.llm.mixing import mix
 from pinfold.llm.secret_scan import redact_secrets
-from pinfold.llm.tasks import store
+from pinfold.llm.tasks import spread, store
 from pinfold.session import start_session
 
 

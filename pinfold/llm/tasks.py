@@ -25,7 +25,9 @@ Columns = Mapping[str, Any]
 
 
 def _chunk_rows(texts: pa.Array) -> list[slice]:
-    return slabs(pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES, CHUNK_BYTES)
+    """Even parts, since a small remainder would cost some operators as much as a whole chunk."""
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES
+    return slabs(sizes, sizes.sum() // max(round(sizes.sum() / CHUNK_BYTES), 1) + 1)
 
 
 def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:

@@ -9,7 +9,6 @@ conversations are first merged. Spark then sorts the others depth-first and cuts
 running total. Each part is a sequence of its own, which repeats only the path that leads to it.
 """
 
-from collections.abc import Iterator
 from functools import partial
 from itertools import chain, takewhile
 from typing import NamedTuple

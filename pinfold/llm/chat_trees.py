@@ -6,7 +6,8 @@ attends to those, and causally within the turn, sees every conversation exactly
 
 A tree is never gathered whole, since one system prompt may open a third of all conversations. Equal
 conversations are first merged. Spark then sorts the others depth-first and cuts a large tree into *parts* by a
-running total. Each part is a sequence of its own, which repeats only the path that leads to it.
+running total. Each part is a sequence of its own, which repeats only the path that leads to it. All of that is
+decided on digests of the turns; texts move only afterwards, and only those of one of each set of equal conversations.
 """
 
 from functools import partial
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pinfold.llm.arrays import lists
 from pinfold.llm.chat_template import ChatTokenizer, parse_turns
 from pinfold.llm.tasks import Columns, map_slices, store
+from pinfold.scale.checkpoints import measure
 from pinfold.scale.joins import across_all_tasks, lookup
 from pinfold.scale.ordering import running, total
 
@@ -31,6 +33,7 @@ SEQUENCE = f"""tree string, part long, token_ids array<int>, position_ids array<
 DIALOGUE = "dialogue string, turns array<struct<role: string, text: string>>, loss_text string, formatted string"
 PER_TOKEN = ["token_ids", "loss_mask", "position_ids"]
 ROWS_AT_ONCE = 64
+DIGEST_BYTES = 16
 
 
 class ChatTrees(NamedTuple):
@@ -38,7 +41,8 @@ class ChatTrees(NamedTuple):
 
     ``sequences`` has a row for each ``tree`` and ``part``, with ``token_ids``, ``position_ids``, ``loss_mask``,
     its turns as ``nodes``, and ``endings``: the node at which each ``dialogue`` ends. ``members`` gives each
-    ``conv_id`` its ``dialogue``, a digest of its turns.
+    ``conv_id`` its ``dialogue``, a digest of its turns. The sequences are tokenized whenever they are read, so
+    write them out before using them more than once.
     """
 
     sequences: DataFrame
@@ -93,12 +97,39 @@ def _read_sequences(sequences: pa.RecordBatch, tokenizer: ChatTokenizer) -> Colu
     return dict(zip(["dialogue", "turns", "loss_text", "formatted"], zip(*read)))
 
 
-def _dialogues(conversations: DataFrame) -> DataFrame:
-    """Each ``conv_id`` with its ordered ``turns`` and their digest."""
-    said = [F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")]
-    placed = F.struct(F.isnull("turn").alias("is_last"), F.col("turn").cast("long"), F.struct(*said).alias("said"))
-    gathered = conversations.groupBy("conv_id").agg(F.sort_array(F.collect_list(placed)).said.alias("turns"))
-    return gathered.withColumn("dialogue", F.sha2(F.to_json("turns"), 256))
+def _turns(conversations: DataFrame) -> DataFrame:
+    """What is ``said`` at each ``place`` of each ``conversation``. The keys are structs, so that nulls join too."""
+    said = [F.expr(f"make_valid_utf8(coalesce(string({name}), '')) AS {name}") for name in ("role", "text")]
+    return conversations.select(
+        F.struct("conv_id").alias("conversation"),
+        F.expr("struct(turn IS NULL AS is_last, bigint(turn) AS turn) AS place"),
+        F.struct(*said).alias("said"),
+    )
+
+
+def _outlines(turns: DataFrame) -> DataFrame:
+    """Each ``conversation`` with its ``size`` and its ``path``: the digests of its turns in order, end to end.
+
+    Sorting by path is a depth-first order. A text is carried along only where it has to break a tie.
+    """
+    ties = measure(turns.groupBy("conversation", "place").count().where("count > 1"))
+    digest = f"substring(unhex(sha2(concat(length(said.role), ':', said.role, said.text), 256)), 1, {DIGEST_BYTES})"
+    steps = lookup(turns, ties.join_side, ["conversation", "place"]).selectExpr(
+        "conversation",
+        f"struct(place, if(count > 1, said, NULL) AS tiebreak, {digest} AS digest) AS step",
+        "length(said.role) + length(said.text) + 8 AS size",
+    )
+    path = "unhex(array_join(transform(sort_array(collect_list(step)), it -> hex(it.digest)), '')) AS path"
+    return steps.groupBy("conversation").agg(F.expr(path), F.sum("size").alias("size"))
+
+
+def _placements(outlines: DataFrame, part_chars: int) -> DataFrame:
+    """For each ``dialogue``, its ``tree``, its ``part`` and the one ``conversation`` that lends it the texts."""
+    distinct = outlines.groupBy("path", "size").agg(F.min("conversation").alias("conversation"))
+    rooted = distinct.withColumn("root", F.substring("path", 1, DIGEST_BYTES))
+    return running(rooted, ["root"], ["path"], before=total(F.col("size"))).selectExpr(
+        "conversation", "md5(path) AS dialogue", "lower(hex(root)) AS tree", f"before div {part_chars} AS part"
+    )
 
 
 def format_chat_trees(
@@ -110,33 +141,33 @@ def format_chat_trees(
     is never cut, however long. The loss covers the assistant's texts, and their closing markers if ``train_on_end``.
 
     A null role or text is empty. Rows are ordered by turn, nulls last, and ties by role and text; a repeated row is
-    said twice. Rows with a null id are one conversation. Other columns are ignored, and an empty table gives no rows.
+    said twice. Rows with a null id are one conversation. Bytes that are not UTF-8 become U+FFFD. Other columns are
+    ignored, and an empty table gives no rows.
     """
-    dialogues = store(_dialogues(conversations))
-    # Sorting by the digests of the turns is a depth-first order, and leaves the texts out of the sort.
-    outlines = dialogues.selectExpr(
-        "dialogue",
-        "transform(turns, turn -> md5(to_json(turn))) AS path",
-        "aggregate(turns, 0L, (chars, turn) -> chars + length(turn.role) + length(turn.text) + 8) AS size",
-    ).distinct()
-    placed = running(outlines.selectExpr("*", "path[0] AS tree"), ["tree"], ["path"], before=total(F.col("size")))
-    placed = placed.selectExpr("dialogue", "tree", f"before div {part_chars} AS part")
-    distinct = dialogues.drop("conv_id").dropDuplicates(["dialogue"])
+    turns = _turns(conversations)
+    outlines = store(_outlines(turns))
+    placements = measure(_placements(outlines, part_chars))
     parts = (
-        across_all_tasks(distinct.join(placed, "dialogue"), "tree", "part")
+        across_all_tasks(lookup(turns, placements.join_side, "conversation", "inner"), "tree", "part")
+        .groupBy("tree", "part", "dialogue")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "said"))).said.alias("turns"))
         .groupBy("tree", "part")
         .agg(F.sort_array(F.collect_list(F.struct("turns", "dialogue"))).alias("dialogues"))
     )
     write = partial(_write_sequences, tokenizer=tokenizer, train_on_end=train_on_end)
-    sequences = map_slices(parts, write, SEQUENCE, ROWS_AT_ONCE)
-    return ChatTrees(store(sequences), dialogues.select("conv_id", "dialogue"))
+    members = outlines.selectExpr("conversation.conv_id", "md5(path) AS dialogue")
+    return ChatTrees(map_slices(parts, write, SEQUENCE, ROWS_AT_ONCE), members)
 
 
-def read_chat_trees(trees: ChatTrees, tokenizer: ChatTokenizer) -> DataFrame:
-    """Each ``conv_id`` as a model would see it, by following the attention intervals through the tokens.
+def read_dialogues(sequences: DataFrame, tokenizer: ChatTokenizer) -> DataFrame:
+    """Each ``dialogue`` as a model would see it, by following the attention intervals through the tokens.
 
     Returns its ``turns``, the ``loss_text`` under the mask, unescaped, and the ``formatted`` text.
     """
-    sequences = trees.sequences.drop("position_ids")
-    read = map_slices(sequences, partial(_read_sequences, tokenizer=tokenizer), DIALOGUE, ROWS_AT_ONCE)
-    return lookup(trees.members, read, "dialogue").drop("dialogue")
+    needed = sequences.select("token_ids", "loss_mask", "nodes", "endings")
+    return map_slices(needed, partial(_read_sequences, tokenizer=tokenizer), DIALOGUE, ROWS_AT_ONCE)
+
+
+def read_chat_trees(trees: ChatTrees, tokenizer: ChatTokenizer) -> DataFrame:
+    """The columns of :func:`read_dialogues` for each ``conv_id``."""
+    return lookup(trees.members, read_dialogues(trees.sequences, tokenizer), "dialogue").drop("dialogue")

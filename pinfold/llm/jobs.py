@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinfold.llm.chat_template import ChatTokenizer
-from pinfold.llm.chat_trees import format_chat_trees, read_chat_trees
+from pinfold.llm.chat_trees import format_chat_trees, read_dialogues
 from pinfold.llm.contamination import Matching, find_contamination
 from pinfold.llm.jaccard import similar_groups
 from pinfold.llm.language_model import train_language_model
@@ -15,6 +15,7 @@ from pinfold.llm.secret_scan import find_secrets
 from pinfold.llm.tasks import spread
 from pinfold.llm.toxicity import ToxicityModel, train_toxicity
 from pinfold.llm.url_filter import judge_urls, pattern_rules, site_rules
+from pinfold.scale.joins import lookup
 from pinfold.sources.tables import table_path
 
 # Action, host and path of the rules for whole sites and their sections.
@@ -90,14 +91,16 @@ def chat_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def audit_chat_trees(conversations: DataFrame, tokenizer: ChatTokenizer | None = None) -> DataFrame:
     """Digests of each conversation and of its trained text, as read back from its prefix tree."""
     tokenizer = tokenizer or ChatTokenizer()
-    return read_chat_trees(format_chat_trees(conversations, tokenizer), tokenizer).selectExpr(
-        "conv_id",
+    trees = format_chat_trees(conversations, tokenizer)
+    digests = read_dialogues(trees.sequences, tokenizer).selectExpr(
+        "dialogue",
         "bigint(size(turns)) AS n_turns",
         r"sha2(array_join(transform(turns, it -> concat(it.role, '\n', it.text, '\n')), ''), 256) AS turns_sha256",
         "bigint(length(loss_text)) AS loss_chars",
         "sha2(loss_text, 256) AS loss_sha256",
         "bigint(length(formatted)) AS formatted_chars",
     )
+    return lookup(trees.members, digests, "dialogue").drop("dialogue")
 
 
 def toxicity_model(documents: DataFrame, folder: str) -> ToxicityModel:

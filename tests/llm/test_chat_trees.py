@@ -86,6 +86,27 @@ def test_odd_conversations_read_back_as_defined(session, tokenizer):
         assert row["loss_text"] == "".join(text for role, text in turns if role == "assistant")
 
 
+@pytest.mark.parametrize("name", ["session", "cluster_like"])
+def test_tied_turns_merge_with_the_conversation_that_has_them_in_order(request, tokenizer, name):
+    texts = ["a", "b", "c", "d", "e"]
+    rows = [(None, 7, "user", text) for text in texts]
+    rows += as_rows({1: [("user", text) for text in texts], 2: [("user", text) for text in reversed(texts)]})
+    rows += [(3, 0, "ab", "c"), (4, 0, "a", "bc")]
+    given = table(request.getfixturevalue(name), rows, CONVERSATIONS).selectExpr("*", "1 AS said", "2 AS count")
+    trees = format_chat_trees(given, tokenizer)
+    dialogues = {row["conv_id"]: row["dialogue"] for row in records(trees.members)}
+    assert dialogues[None] == dialogues[1] and len(set(dialogues.values())) == 4
+    read = {row["conv_id"]: [it["text"] for it in row["turns"]] for row in records(read_chat_trees(trees, tokenizer))}
+    assert read == {None: texts, 1: texts, 2: texts[::-1], 3: ["c"], 4: ["bc"]}
+
+
+def test_broken_bytes_are_replaced(session, tokenizer):
+    # The corrupted text is made up for the test.
+    given = session.sql("SELECT 1 AS conv_id, 1 AS turn, 'assistant' AS role, string(X'61FF62') AS text")
+    (row,) = records(read_chat_trees(format_chat_trees(given, tokenizer), tokenizer))
+    assert row["loss_text"] == "a\ufffdb"
+
+
 def test_an_empty_table_has_no_trees(session, tokenizer):
     trees = format_chat_trees(table(session, [], CONVERSATIONS), tokenizer)
     assert trees.sequences.isEmpty() and read_chat_trees(trees, tokenizer).isEmpty()

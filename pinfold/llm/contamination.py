@@ -9,8 +9,9 @@ is an exact occurrence. A stretch that lacks at most ``k`` of them must have one
 3. A pair is dropped if the document is too short, or if the shingle lies too near either end of it.
 4. What is left is verified word by word.
 
-The benchmark is the small side and goes to the tasks, so the corpus is never shuffled. A benchmark of more than
-``block_bytes`` is dealt into blocks of about that size, which are joined one after another.
+A benchmark that proves small goes to the tasks, so the corpus is never shuffled. One of more than ``block_bytes``
+is dealt into blocks of about that size, which are joined one after another. Each block reads the corpus anew, so
+beyond ``max_blocks`` the same steps run as Spark joins (:mod:`pinfold.llm.containment`), with the same result.
 """
 
 import math
@@ -22,38 +23,38 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pinfold.llm import arrays
+from pinfold.llm.containment import SHINGLE_WORDS, contained_windows, item_windows, plain_words, shingles_needed
 from pinfold.llm.tasks import SPANS, Columns, map_partitions, store, text_function
-from pinfold.llm.words import ALPHANUMERIC, Words
+from pinfold.llm.words import Words
+from pinfold.scale.checkpoints import measure
 from pinfold.scale.joins import lookup
 
-SHINGLE_WORDS = 4
 CANDIDATES_AT_ONCE = 1 << 18
 HITS = f"n_words long, n_hit long, spans {SPANS}, items array<string>"
 
 
 @dataclass(frozen=True)
 class Matching:
-    """A window has ``window`` words, and is found where ``containment`` of its shingles are."""
+    """A window has ``window`` words, and is found where ``containment`` of its shingles are.
+
+    ``block_bytes`` and ``max_blocks`` affect only the cost.
+    """
 
     window: int = 10
     containment: float = 1.0
     block_bytes: int = 4 << 20
+    max_blocks: int = 8
 
     def __post_init__(self):
         if self.window < 1 or not 0 < self.containment <= 1:
             raise ValueError("a window needs a word, and containment must be above 0 and at most 1")
 
 
-def _words(texts: pa.Array) -> Words:
-    return Words.split(pc.ascii_lower(texts), ALPHANUMERIC)
-
-
 class Postings(NamedTuple):
     """Values filed under the keys 0, 1, 2 and so on."""
 
@@ -84,7 +85,7 @@ class WindowSet:
         self.items = Postings.of(uses >> 32, uses & 0xFFFFFFFF, len(firsts))
         self.shingle_words = min(size, SHINGLE_WORDS)
         self.n_shingles = size - self.shingle_words + 1
-        self.needed = max(math.ceil(round(containment * self.n_shingles, 9)), 1)
+        self.needed = shingles_needed(self.n_shingles, containment)
         self.shingles = np.unique(self._window_shingles())
 
     def _window_shingles(self) -> np.ndarray:
@@ -124,10 +125,8 @@ class WindowSet:
 
 
 def _window_sets(texts: pa.Array, matching: Matching) -> list[WindowSet]:
-    words = _words(texts)
-    counts = np.maximum(words.counts - matching.window + 1, words.counts > 0)
-    starts, items = arrays.ranges(words.bounds[:-1], counts), arrays.owners_of(counts)
-    hashes, sizes = words.fingerprints(), np.minimum(words.counts, matching.window)[items]
+    words = plain_words(texts)
+    hashes, (starts, items, sizes) = words.fingerprints(), item_windows(words, matching.window)
     return [
         WindowSet(hashes, starts[sizes == size], items[sizes == size], size, matching.containment)
         for size in np.unique(sizes).tolist()
@@ -136,7 +135,7 @@ def _window_sets(texts: pa.Array, matching: Matching) -> list[WindowSet]:
 
 def _shingle_counts(chunks: Iterator[pa.RecordBatch], sets: list[WindowSet]) -> Iterator[Columns]:
     for chunk in chunks:
-        hashes = _words(chunk["text"]).fingerprints()
+        hashes = plain_words(chunk["text"]).fingerprints()
         for number, windows in enumerate(sets):
             shingles, counts = np.unique(windows.occurrences(hashes)[1], return_counts=True)
             yield {"set": np.full(len(counts), number), "shingle": shingles, "n": counts}
@@ -164,7 +163,7 @@ def _summary(words: Words, is_hit: np.ndarray, items: pa.ListArray) -> Columns:
 
 
 def _block_hits(texts: pa.Array, indexes: list[tuple[WindowSet, Postings]], item_ids: pa.Array) -> Columns:
-    words = _words(texts)
+    words = plain_words(texts)
     hashes, owners = words.fingerprints(), words.owners()
     is_hit, pairs = np.zeros(len(words), bool), np.zeros(0, np.int64)
     for windows, prefixes in indexes:
@@ -178,7 +177,7 @@ def _block_hits(texts: pa.Array, indexes: list[tuple[WindowSet, Postings]], item
 
 
 def _merged_hits(texts: pa.Array, spans: pa.ListArray, items: pa.ListArray) -> Columns:
-    words = _words(texts)
+    words = plain_words(texts)
     shift = words.bounds[arrays.owners_of(arrays.list_sizes(spans))]
     is_hit = arrays.covered(len(words), *(edge.to_numpy() + shift for edge in spans.flatten().flatten()))
     return _summary(words, is_hit, arrays.lists(items.flatten(), arrays.list_sizes(items)))
@@ -191,6 +190,15 @@ def _with_block_hits(rows: DataFrame, block: DataFrame, matching: Matching) -> D
     return rows.withColumn("hits", search("text"))
 
 
+def _hits_by_blocks(texts: DataFrame, items: DataFrame, matching: Matching, n_blocks: int) -> DataFrame:
+    found = []
+    for number in range(n_blocks):
+        hits = _with_block_hits(texts, items.where(F.pmod(F.xxhash64("*"), n_blocks) == number), matching)
+        found.append(store(hits.where("hits.n_hit > 0").select("digest", "hits.spans", "hits.items")))
+    gathered = [F.flatten(F.collect_set(column)).alias(column) for column in ("spans", "items")]
+    return reduce(DataFrame.union, found).groupBy("digest").agg(*gathered)
+
+
 def _with_hits(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """Each input ``row`` with its ``hits``."""
     rows = documents.select(F.struct("*").alias("row"), F.col("text").cast("string"))
@@ -199,13 +207,12 @@ def _with_hits(documents: DataFrame, benchmark: DataFrame, matching: Matching) -
     n_blocks = math.ceil(size / matching.block_bytes)
     if n_blocks <= 1:
         return _with_block_hits(rows, items, matching)
-    rows = rows.withColumn("digest", F.md5("text"))
-    found = []
-    for number in range(n_blocks):
-        hits = _with_block_hits(rows.drop("row"), items.where(F.pmod(F.xxhash64("*"), n_blocks) == number), matching)
-        found.append(store(hits.where("hits.n_hit > 0").select("digest", "hits.spans", "hits.items")))
-    gathered = [F.flatten(F.collect_set(column)).alias(column) for column in ("spans", "items")]
-    merged = lookup(rows, reduce(DataFrame.union, found).groupBy("digest").agg(*gathered), "digest")
+    rows = rows.withColumn("digest", F.unhex(F.md5("text")))
+    if n_blocks <= matching.max_blocks:
+        hits = _hits_by_blocks(rows.drop("row"), items, matching, n_blocks)
+    else:
+        hits = contained_windows(rows.drop("row"), items, matching.window, matching.containment)
+    merged = lookup(rows, measure(hits).join_side, "digest")
     return merged.withColumn("hits", text_function(_merged_hits, HITS)("text", "spans", "items"))
 
 

@@ -35,9 +35,16 @@ def brute_force(rows, items, containment):
         yield doc_id, len(words), len(hit), tuple(sorted(hit)), tuple(sorted(map(str, found - {None})))
 
 
-@pytest.mark.parametrize(
-    "matching", [Matching(), Matching(containment=0.4), Matching(block_bytes=400)], ids=["exact", "loose", "blocks"]
-)
+MATCHINGS = {
+    "exact": Matching(),
+    "loose": Matching(containment=0.4),
+    "blocks": Matching(block_bytes=400),
+    "joined": Matching(block_bytes=1),
+    "joined loosely": Matching(containment=0.4, block_bytes=1),
+}
+
+
+@pytest.mark.parametrize("matching", MATCHINGS.values(), ids=MATCHINGS)
 def test_hits_are_those_of_a_search_everywhere(session, matching):
     draw = random.Random(9)
     question, other = prose(draw, 25), prose(draw, 12)
@@ -62,12 +69,13 @@ def test_hits_are_those_of_a_search_everywhere(session, matching):
     assert bag(found) == bag(list(brute_force(rows, items, matching.containment)))
 
 
-def test_a_hit_at_the_end_of_a_long_text_drops_it_and_other_rows_stay_whole(session):
+@pytest.mark.parametrize("way", ["exact", "joined"])
+def test_a_hit_at_the_end_of_a_long_text_drops_it_and_other_rows_stay_whole(session, way):
     draw = random.Random(1)
     question, long_text = prose(draw, 10), prose(draw, 400_000)
     clean = [(1, long_text, "en", None), (2, None, None, "a"), (2, None, None, "a"), (None, "")]
     given = table(session, [*clean, (3, f"{long_text} {question}")])
-    result = drop_contaminated(given, table(session, [(1, question)], BENCHMARK))
+    result = drop_contaminated(given, table(session, [(1, question)], BENCHMARK), MATCHINGS[way])
     assert result.columns == given.columns and bag(result) == bag(table(session, clean))
 
 
@@ -75,3 +83,10 @@ def test_empty_tables_have_no_hits(session):
     assert find_contamination(table(session, []), table(session, [(1, "a b")], BENCHMARK)).isEmpty()
     unhit = find_contamination(table(session, [(1, "a b")]), table(session, [], BENCHMARK))
     assert bag(unhit) == bag([(1, 2, 0, (), ())])
+
+
+def test_the_joins_take_a_side_without_words(session):
+    joined = MATCHINGS["joined"]
+    assert find_contamination(table(session, []), table(session, [(1, "a b")], BENCHMARK), joined).isEmpty()
+    unhit = find_contamination(table(session, [(1, "a b")]), table(session, [(1, "?"), (2, None)], BENCHMARK), joined)
+    assert bag(unhit) == bag([(1, 2, 0, (), ())])

@@ -100,7 +100,8 @@ def _walk(starts: DataFrame, edges: DataFrame, per: Sequence[str], pick: Pick) -
 
     A stride covers everything short of its end, so a walk is continued only where one used its
     full reach or met a hub. ``continued`` is the best walk that has been continued from a node. A
-    search with nothing due stays behind in the checkpoint where it ended, and is not written again.
+    search with nothing due stays behind in the checkpoint where it ended, and is not written again,
+    unless the whole state is so small that finding such searches would cost more than carrying them.
     """
     key = [*per, "node"]
     carried = [column for column in starts.columns if column not in key]
@@ -119,7 +120,7 @@ def _walk(starts: DataFrame, edges: DataFrame, per: Sequence[str], pick: Pick) -
             .select(*key, walk.alias("best"), F.when(is_cut_short, walk).alias("cut_short"))
         )
         going_on = state.frame
-        if per and state.figures["n_due"] < state.rows:
+        if per and not state.is_small and state.figures["n_due"] < state.rows:
             searches = measure(state.frame.where("is_due").select(*per).distinct()).join_side
             going_on = lookup(state.frame, searches, per, "left_semi")
             ended.append(lookup(state.frame, searches, per, "left_anti"))

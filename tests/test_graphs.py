@@ -54,7 +54,9 @@ def test_shortest_walks_pick_the_nearest_and_then_the_smallest_start(spark, any_
     )
 
 
-def test_searches_that_end_at_different_depths_are_all_returned(spark, any_budget):
+@pytest.mark.parametrize("session", ["spark", "cluster_like"], ids=["carried along", "left behind"])
+def test_searches_that_end_at_different_depths_are_all_returned(request, session, any_budget):
+    spark = request.getfixturevalue(session)
     edges, starts = chain("c", 9) + [("c9", "c7")], ["c0", "c4", "c8", "alone"]
     searches = frame(spark, "search string, node string", [*zip(starts, starts)])
     expected = [(start, *item) for start in starts for item in distances(edges, [start]).items()]

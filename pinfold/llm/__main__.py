@@ -19,6 +19,9 @@ JOBS = {
         jobs.near_copy_groups,
         jobs.benchmark_hits,
         jobs.training_mixture,
+        jobs.repaired_conversations,
+        jobs.filter_interactions,
+        jobs.embedding_groups,
     )
 }
 

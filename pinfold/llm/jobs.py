@@ -1,15 +1,20 @@
 """The corpus operators applied to a folder of Parquet tables, with production settings."""
 
+from itertools import permutations
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinfold.llm.chat_template import ChatTokenizer
 from pinfold.llm.chat_trees import format_chat_trees, read_dialogues
 from pinfold.llm.contamination import Matching, find_contamination
+from pinfold.llm.embedding_dedup import near_embedding_groups
+from pinfold.llm.filter_audit import audit_filters, judge_with_copies
 from pinfold.llm.jaccard import similar_groups
 from pinfold.llm.language_model import train_language_model
 from pinfold.llm.mixing import Mixture, mix
 from pinfold.llm.quality import judge_quality
+from pinfold.llm.repair import COUNTS, repair_conversations
 from pinfold.llm.repeats import remove_repeats
 from pinfold.llm.secret_scan import find_secrets
 from pinfold.llm.tasks import spread
@@ -62,7 +67,7 @@ PLAIN_SECRETS = ["assign", "access", "hex"]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``benchmark``, ``pages`` and ``conversations``."""
+    """One of ``documents``, ``labels``, ``benchmark``, ``pages``, ``conversations`` and ``embeddings``."""
     return spark.read.parquet(table_path(folder, name))
 
 
@@ -174,3 +179,56 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
 def training_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that fill the target weights, once for each epoch in which they are drawn."""
     return mix(read_documents(spark, folder), MIXTURE)
+
+
+def repaired_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """All conversations with alternating roles and without blank or repeated turns, by the cheapest edits."""
+    return repair_conversations(read_table(spark, folder, "conversations")).turns()
+
+
+def audit_repairs(conversations: DataFrame, expected: DataFrame) -> DataFrame:
+    """The faults, edits and repaired digest of each ``expected`` id. One that has lost all its rows is empty."""
+    digests = repair_conversations(conversations).digests()
+    ids = expected.select(F.col("conv_id").alias("expected")).distinct()
+    return ids.join(digests, F.expr("expected <=> conv_id"), "left").selectExpr(
+        "expected AS conv_id",
+        *(f"zeroifnull({name}) AS {name}" for name in COUNTS),
+        "coalesce(audit, '') AS audit",
+        "coalesce(repaired_sha256, sha2('', 256)) AS repaired_sha256",
+    )
+
+
+def audit_text_filters(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every step of every order of five filters, per source, with the good and the toxic documents that it removes.
+
+    A fails short texts, B repetitive ones, C shouting ones, D those with markup, and E later copies. A null text or
+    source is empty, and a document has a label if any of its rows in ``labels`` does.
+    """
+    texts = documents.selectExpr("doc_id", "coalesce(string(source), '') AS part", "coalesce(string(text), '') AS text")
+    split = texts.withColumn("words", F.array_remove(F.split("text", r"[\x20\x09-\x0D]"), ""))
+    fails = {
+        "A": F.size("words") < 200,
+        "B": 2 * F.size(F.array_distinct("words")).cast("long") < F.size("words"),
+        "C": 50 * F.regexp_count("text", F.lit("[A-Z]")).cast("long") > F.length("text"),
+        "D": F.col("text").rlike("[#$%&*|]"),
+    }
+    marks = labels.groupBy("doc_id").agg(F.expr("any(quality = 1) AS is_good"), F.expr("any(toxic = 1) AS is_toxic"))
+    judged = lookup(judge_with_copies(split, {"part": F.col("part"), **fails}), marks, "doc_id")
+    audit = audit_filters(
+        judged,
+        fails={**{name: F.col(name) for name in fails}, "E": F.col("is_copy")},
+        part=F.col("part"),
+        losses={"good_lost": F.col("is_good"), "toxic_lost": F.col("is_toxic")},
+    )
+    return audit.steps(permutations(audit.filters)).drop("filter")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five quality filters removes from each source, in every order of applying them."""
+    return audit_text_filters(read_documents(spark, folder), read_table(spark, folder, "labels"))
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings of one label that a cosine of at least 0.93 links, and the one that each keeps."""
+    groups = near_embedding_groups(read_table(spark, folder, "embeddings"), cosine=0.93, within="label")
+    return groups.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

@@ -1,14 +1,15 @@
 """Running array code in Spark tasks within bounded memory, and storing what it makes."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import cache
 from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType, StructType
 
 from pinfold.llm.arrays import slabs
 from pinfold.scale.checkpoints import stage
@@ -83,6 +84,17 @@ def text_function(work: Callable[..., Columns], schema: str) -> Callable[..., Co
     return F.arrow_udf(run, struct).asNondeterministic()
 
 
+def row_function(work: Callable[..., Any], kind: str, remember: bool = False) -> Callable[..., Column]:
+    """A column function for small values. To ``remember`` calls ``work`` once for equal arguments within a batch."""
+    arrow_type = to_arrow_type(DataType.fromDDL(kind))
+
+    def run(*columns: pa.Array) -> pa.Array:
+        values = (column.to_pylist() for column in columns)
+        return pa.array(list(map(cache(work) if remember else work, *values)), arrow_type)
+
+    return F.arrow_udf(run, kind)
+
+
 def store(frame: DataFrame) -> DataFrame:
     """Write a frame to the shared folder and read it back. Spark may then drop the shuffles that led to it."""
     settings = frame.sparkSession.conf

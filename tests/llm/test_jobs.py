@@ -17,7 +17,7 @@ from tests.llm.test_secret_scan import plain_findings
 from tests.llm.test_url_filter import site_verdict
 from tests.support import bag
 
-STATED = ["repeated_passages", "near_copy_groups", "benchmark_hits"]
+STATED = ["repeated_passages", "near_copy_groups", "benchmark_hits", "filter_interactions", "embedding_groups"]
 OTHERS = [
     "language_model_scores",
     "toxicity_scores",
@@ -46,7 +46,7 @@ def given(sample_folder):
 
 def stated(folder, name):
     with duckdb.connect() as connection:
-        for table in ("documents", "benchmark"):
+        for table in ("documents", "benchmark", "labels", "embeddings"):
             connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
         return connection.sql(statement(name)).to_arrow_table()
 

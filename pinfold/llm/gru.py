@@ -10,11 +10,15 @@ import numpy as np
 
 Weights = dict[str, np.ndarray]
 
+FIRST_OUTPUT_NORM = 3.0
+FIRST_UPDATE_BIAS = -2.0
+
 
 class Trace(NamedTuple):
     """What the backward pass needs from the forward pass."""
 
     inputs: np.ndarray
+    inside: np.ndarray
     states: np.ndarray
     steps: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
     outputs: np.ndarray
@@ -32,26 +36,31 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def initial_weights(n_inputs: int, n_hidden: int, n_keys: int, random: np.random.Generator) -> Weights:
-    """Small random weights. Gate rows are the reset gate, the update gate and the candidate state, in that order."""
+    """Random weights. Gate rows are the reset gate, the update gate and the candidate state, in that order.
+
+    States begin with a short memory, and attention on the steps that vote highest, so that one telling word among
+    many is felt from the first step of training.
+    """
     shapes = {
         "input": (2, 3 * n_hidden, n_inputs),
         "recurrent": (2, 3 * n_hidden, n_hidden),
         "key": (n_keys, 2 * n_hidden),
         "query": (n_keys,),
-        "output": (2 * n_hidden,),
     }
     weights = {name: random.normal(0, shape[-1] ** -0.5, shape) for name, shape in shapes.items()}
-    weights |= {"gate_bias": np.zeros((2, 3 * n_hidden, 1)), "bias": np.zeros(1)}
+    weights["query"] *= FIRST_OUTPUT_NORM / np.linalg.norm(weights["query"] @ weights["key"])
+    gate_bias = np.tile(np.repeat([0, FIRST_UPDATE_BIAS, 0], n_hidden)[:, None], (2, 1, 1))
+    weights |= {"output": weights["query"] @ weights["key"], "gate_bias": gate_bias, "bias": np.zeros(1)}
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 
 def forward(weights: Weights, vectors: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, Trace]:
-    """The logit of each window. Steps beyond its length hold zeros and get no attention."""
+    """The logit of each window. Steps beyond its length have no effect."""
     n_steps, _, n_windows = vectors.shape
     size = weights["recurrent"].shape[-1]
     inputs = np.stack([vectors, vectors[::-1]], axis=1)
     states = np.zeros((n_steps + 1, 2, size, n_windows), vectors.dtype)
-    steps = []
+    inside, steps = np.arange(n_steps)[:, None] < lengths, []
     for step in range(n_steps):
         fed = weights["input"] @ inputs[step]
         fed += weights["gate_bias"]
@@ -59,15 +68,16 @@ def forward(weights: Weights, vectors: np.ndarray, lengths: np.ndarray) -> tuple
         gates = sigmoid(fed[:, : 2 * size] + recalled[:, : 2 * size])
         candidate = np.tanh(fed[:, 2 * size :] + gates[:, :size] * recalled[:, 2 * size :])
         np.add(candidate, gates[:, size:] * (states[step] - candidate), out=states[step + 1])
+        states[step + 1, 1][:, ~inside[~step]] = 0
         steps.append((gates, candidate, recalled[:, 2 * size :]))
     outputs = np.concatenate([states[1:, 0], states[:0:-1, 1]], axis=1)
     keys = np.tanh(weights["key"] @ outputs)
-    relevance = np.where(np.arange(n_steps)[:, None] < lengths, weights["query"] @ keys, -np.inf)
+    relevance = np.where(inside, weights["query"] @ keys, -np.inf)
     attention = np.exp(relevance - relevance.max(axis=0))
     attention /= attention.sum(axis=0)
     votes = weights["output"] @ outputs
     logits = (attention * votes).sum(axis=0) + weights["bias"]
-    return logits, Trace(inputs, states, steps, outputs, keys, attention, votes)
+    return logits, Trace(inputs, inside, states, steps, outputs, keys, attention, votes)
 
 
 def backward(weights: Weights, trace: Trace, d_logits: np.ndarray) -> tuple[Weights, np.ndarray]:
@@ -85,6 +95,7 @@ def backward(weights: Weights, trace: Trace, d_logits: np.ndarray) -> tuple[Weig
     for step, (gates, candidate, recalled) in reversed(list(enumerate(trace.steps))):
         reset, update = gates[:, :size], gates[:, size:]
         d_state = d_states[step] + carried
+        d_state[1][:, ~trace.inside[~step]] = 0
         d_candidate = d_state * (1 - update) * (1 - candidate**2)
         d_gates = np.concatenate([d_candidate * recalled, d_state * (trace.states[step] - candidate)], axis=1)
         d_fed[step, :, : 2 * size] = d_recalled[step, :, : 2 * size] = d_gates * gates * (1 - gates)
@@ -103,21 +114,3 @@ def backward(weights: Weights, trace: Trace, d_logits: np.ndarray) -> tuple[Weig
     }
     d_inputs = weights["input"].swapaxes(1, 2) @ d_fed
     return gradients, d_inputs[:, 0] + d_inputs[::-1, 1]
-
-
-class Adam:
-    """The Adam optimizer (Kingma and Ba, 2015), which changes the given weights in place."""
-
-    def __init__(self, weights: Weights):
-        self.weights = weights
-        self.means = {name: np.zeros_like(values) for name, values in weights.items()}
-        self.squares = {name: np.zeros_like(values) for name, values in weights.items()}
-        self.steps = 0
-
-    def step(self, gradients: Weights, rates: dict[str, float]) -> None:
-        self.steps += 1
-        correction = (1 - 0.99**self.steps) ** 0.5 / (1 - 0.9**self.steps)
-        for name, gradient in gradients.items():
-            self.means[name] += 0.1 * (gradient - self.means[name])
-            self.squares[name] += 0.01 * (gradient * gradient - self.squares[name])
-            self.weights[name] -= rates[name] * correction * self.means[name] / (np.sqrt(self.squares[name]) + 1e-6)

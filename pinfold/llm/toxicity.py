@@ -1,10 +1,12 @@
 """Toxicity scores from a bidirectional GRU with attention, trained here on labelled documents.
 
-Spark draws a bounded sample of the labelled documents, counts features over it and cuts out training windows.
-The small network is fitted on those with NumPy. Scoring is one pass over all windows of all texts, without a
-shuffle.
+Spark draws a bounded sample of the labelled documents and deals it into shards. In each step of training, every
+shard backpropagates through all windows of its part of the batch, and the gradients are summed. Scoring is one pass
+over all windows of all texts, without a shuffle.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,31 +15,38 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pinfold.llm import window_classifier as classifier
 from pinfold.llm.arrays import combine, gram_fingerprints
-from pinfold.llm.gru import Weights
-from pinfold.llm.tasks import Columns, map_chunks, store, text_function, texts_of
+from pinfold.llm.gru import Weights, sigmoid
+from pinfold.llm.optimizers import Adam, DualAveraging
+from pinfold.llm.tasks import Columns, map_chunks, map_partitions, store, text_function, texts_of
+from pinfold.llm.window_classifier import Reading, initial_weights
 from pinfold.llm.words import ALPHANUMERIC, Words
 
 MIN_HASHES = ["min_hash_1", "min_hash_2"]
 MIN_HASH_WORDS = 8
-# The size of the model: how many features may have a leaning.
-LEANING_FEATURES = 1 << 16
-EXAMPLE_FIELDS = {"lengths": np.int64, "buckets": np.int16, "leanings": np.float32}
+# Each shard returns one gradient a step, of under 3 MB.
+MAX_SHARDS = 16
+NETWORK_RATE = 0.05
+# So short a training leaves the logits timid. They are stretched by this much before they meet the prior odds.
+CONFIDENCE = 3.0
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted network, or without one the ``base_rate`` that every text with words gets."""
+    """A fitted network, or without one the ``base_rate`` that every text with words gets.
+
+    ``prior`` is the log odds of a toxic text in the corpus against those in a training batch.
+    """
 
     base_rate: float
     weights: Weights | None = None
-    leanings: classifier.Leanings | None = None
+    prior: float = 0.0
 
     def _judge(self, texts: pa.Array) -> Columns:
         if self.weights is None:
             return {"score": self.base_rate * (Words.split(texts, ALPHANUMERIC).counts > 0)}
-        scores, starts = classifier.classify(texts, self.weights, self.leanings)
+        logits, starts = Reading(texts, self.weights).classify()
+        scores = sigmoid(CONFIDENCE * logits + self.prior) * (starts >= 0)
         return {"score": scores, "worst_window": pa.array(starts, mask=starts < 0)}
 
     def judge(self, text: Column) -> Column:
@@ -47,8 +56,9 @@ class ToxicityModel:
     def score(self, documents: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, ``score`` from 0 to 1 and ``worst_window``, from nothing but its text.
 
-        A null or wordless text scores 0. A text of any length is read whole. Repeated rows and null ids are
-        scored like any other, other columns are ignored, and an empty table gives no rows.
+        A null or wordless text scores 0. A text of any length is read whole, and of windows that tie, the first is
+        the worst. Repeated rows and null ids are scored like any other, other columns are ignored, and an empty
+        table gives no rows.
         """
         return documents.select("doc_id", self.judge(F.col("text")).alias("judged")).select("doc_id", "judged.*")
 
@@ -87,57 +97,55 @@ def _sample(texts: DataFrame, labels: DataFrame, sample_rows: int, seed: int) ->
     distinct = sample.select(F.struct("draw", "label", *MIN_HASHES).alias("row"))
     for name in MIN_HASHES:
         distinct = distinct.groupBy(f"row.{name}").agg(F.min("row").alias("row"))
-    cores = texts.sparkSession.sparkContext.defaultParallelism
+    n_shards = min(texts.sparkSession.sparkContext.defaultParallelism, MAX_SHARDS)
     thinned = sample.join(F.broadcast(distinct.select("row.draw", "row.label")), ["draw", "label"], "left_semi")
-    return store(thinned.drop(*MIN_HASHES).repartition(cores, "draw").dropDuplicates(["draw"]))
-
-
-def _feature_counts(chunk: pa.RecordBatch) -> Columns:
-    features, toxic, clean = classifier.count_features(classifier.parse(chunk["text"]), chunk["label"].to_numpy())
-    return {"feature": features.view(np.int64), "toxic": toxic, "clean": clean}
-
-
-def _leanings(sample: DataFrame, share: float) -> classifier.Leanings:
-    """The features that toxic texts favour most."""
-    toxic, clean = F.col("toxic"), F.col("clean")
-    rate = (toxic + classifier.PRIOR_VOTES * share) / (toxic + clean + classifier.PRIOR_VOTES)
-    counts = (
-        map_chunks(sample, _feature_counts, "feature long, toxic int, clean int")
-        .groupBy("feature")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where((toxic > 1) & (rate > share))
-        .orderBy(rate.desc(), "feature")
-        .limit(LEANING_FEATURES)
-        .toArrow()
-    )
-    features, positive, negative = (column.to_numpy() for column in counts.columns)
-    return classifier.Leanings(features.view(np.uint64), positive, negative, share)
+    return store(thinned.drop(*MIN_HASHES).repartition(n_shards, "draw").dropDuplicates(["draw"]))
 
 
-def _example_rows(chunk: pa.RecordBatch, leanings: classifier.Leanings) -> Columns:
-    examples = classifier.examples_of(chunk["text"], chunk["label"].to_numpy(), leanings)
-    packed = {name: [row.tobytes() for row in getattr(examples, name)] for name in EXAMPLE_FIELDS}
-    return {"label": chunk["label"], "draw": chunk["draw"], **packed}
+def _shard_gradients(chunks: Iterator[pa.RecordBatch], weights: Weights) -> Iterator[Columns]:
+    total = {}
+    for chunk in chunks:
+        for name, gradient in Reading(chunk["text"], weights).gradients(chunk["label"].to_numpy()).items():
+            total[name] = total.get(name, 0) + gradient
+    yield {"name": list(total), "gradient": [gradient.tobytes() for gradient in total.values()]}
 
 
-def _examples(sample: DataFrame, leanings: classifier.Leanings, per_label: int) -> classifier.Examples:
-    """Training windows of a fixed size for at most ``per_label`` texts of each label."""
-    chosen = sample.join(F.broadcast(_first_drawn(sample, per_label, per_label).select("draw")), "draw", "left_semi")
-    schema = "label int, draw long, " + ", ".join(f"{name} binary" for name in EXAMPLE_FIELDS)
-    rows = map_chunks(chosen, partial(_example_rows, leanings=leanings), schema).toArrow().sort_by("draw")
-    lengths, buckets, seen = (
-        np.frombuffer(b"".join(rows[name].to_pylist()), kind) for name, kind in EXAMPLE_FIELDS.items()
-    )
-    shape = (len(rows), classifier.BEST_WINDOWS, classifier.WINDOW_WORDS, -1)
-    return classifier.Examples(
-        rows["label"].to_numpy(), lengths.reshape(shape[:2]), buckets.reshape(shape), seen.reshape(shape)
-    )
+def batch_gradients(batch: DataFrame, weights: Weights) -> Weights:
+    """The gradients of rows of ``text`` and ``label``, summed within each partition and then across them."""
+    work = partial(_shard_gradients, weights=weights)
+    parts = map_partitions(batch.select("text", "label").coalesce(MAX_SHARDS), work, "name string, gradient binary")
+    total = {name: np.zeros_like(values) for name, values in (weights | {"noise": weights["table"][:, 0]}).items()}
+    for name, gradient in zip(*parts.toArrow().columns):
+        summed = total[name.as_py()]
+        summed += np.frombuffer(gradient.as_buffer(), summed.dtype).reshape(summed.shape)
+    return total
+
+
+def _fit(sample: DataFrame, n_batches: list[int], steps: int, seed: int) -> Weights:
+    """Cycle through the batches of the clean and of the toxic texts side by side."""
+    weights = initial_weights(seed)
+    network, table = Adam(weights), DualAveraging(weights["table"])
+    for step in range(steps):
+        is_due = F.pmod(F.shiftright("draw", 1) - step, F.lit(n_batches)[F.col("label")]) == 0
+        gradients = batch_gradients(sample.where(is_due), weights)
+        if gradients["noise"].any():
+            table.step(gradients.pop("table"), gradients.pop("noise"))
+            network.step(gradients, NETWORK_RATE * (1 - step / steps))
+    return weights
 
 
 def train_toxicity(
-    documents: DataFrame, labels: DataFrame, sample_rows: int = 16_000, steps: int = 150, seed: int = 0
+    documents: DataFrame,
+    labels: DataFrame,
+    sample_rows: int = 16_000,
+    batch_rows: int = 1024,
+    steps: int = 20,
+    seed: int = 0,
 ) -> ToxicityModel:
-    """Fit a model on at most ``sample_rows`` labelled documents, of which at most a quarter are toxic.
+    """Fit a model on the whole texts of at most ``sample_rows`` labelled documents, at most a quarter of them toxic.
+
+    A batch has up to about ``batch_rows`` texts, half of each kind. Training takes ``steps`` batches, or as many as
+    it needs to see the whole sample.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Null labels and ids, labels without a document and texts
     without words are left out. An id with both labels is toxic, and one with several texts lends one of them.
@@ -153,9 +161,10 @@ def train_toxicity(
     )
     base_rate = labels.agg(F.avg("label")).first()[0] or 0.0
     sample = _sample(texts, labels, sample_rows, seed)
-    share = sample.agg(F.avg("label")).first()[0]
-    if share in (None, 0, 1):
+    sizes = [count for _, count in sorted(sample.groupBy("label").count().collect())]
+    if len(sizes) < 2:
         return ToxicityModel(base_rate)
-    leanings = _leanings(sample, share)
-    examples = _examples(sample, leanings, per_label=steps * classifier.BATCH_TEXTS // 2)
-    return ToxicityModel(base_rate, classifier.train(examples, base_rate, steps, seed), leanings)
+    n_batches = [math.ceil(2 * size / batch_rows) for size in sizes]
+    clean, toxic = np.divide(sizes, n_batches)
+    prior = math.log(base_rate / (1 - base_rate) * clean / toxic)
+    return ToxicityModel(base_rate, _fit(sample, n_batches, max(steps, *n_batches), seed), prior)

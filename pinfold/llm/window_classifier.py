@@ -1,74 +1,64 @@
-"""A text classifier that runs a recurrent network over overlapping windows of words.
+"""A text classifier that runs a recurrent network over all overlapping windows of a text, and its gradients.
 
-A word enters the network as an embedding of the word, the mean embedding of its character n-grams, and two
-numbers that say how strongly the word and its most telling n-gram lean towards the positive class in the
-training sample. With those two, a few hundred steps suffice to find cues that are a word in a thousand.
+A word enters the network as two learned vectors: an embedding of the word, and an encoding of its characters that
+sums the embeddings of all its n-grams and squashes the sum (Wieting, Bansal, Gimpel and Livescu, 2016). Words and
+n-grams are hashed into one table, so none is unknown.
 
-Labels are per text, not per window. A text's logit is therefore the soft maximum of its best windows.
+Labels are per text, not per window. A text's logit grows with a norm of the evidence of all its windows: several
+suspicious windows count for more than one, while any number of harmless ones add next to nothing.
 """
 
-from dataclasses import dataclass
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.typing import ArrayLike
 
 from pinfold.llm import gru
-from pinfold.llm.arrays import bounds_of, combine, owners_of, ranges
+from pinfold.llm.arrays import GAMMA, bounds_of, owners_of, ranges, slabs, sum_by
 from pinfold.llm.words import ALPHANUMERIC, LOW_BYTES, Words
 
 WINDOW_WORDS = 32
 STRIDE_WORDS = 24
-BEST_WINDOWS = 4
-# How soft the maximum over windows is. The higher, the more a second suspicious window adds to the first.
-SOFTNESS = 2.0
 WINDOWS_AT_ONCE = 512
+# The norm that pools a text's windows. The higher it is, the less a second suspicious window adds to the first.
+POOLING_NORM = 4
+# The first logit of a text without evidence. It is not very low, so training never stops pushing harmless windows down.
+FIRST_OFFSET = -1.5
 
-# Character n-grams as (size in bytes, place from the word's start at 0 to its end at 3).
-GRAMS = [(3, 0), (4, 0), (5, 0), (6, 0), (7, 0), (8, 0), (4, 1), (4, 2), (3, 3), (5, 3)]
-N_FEATURES = 1 + len(GRAMS)
-BUCKETS = 1 << 15
-EMBEDDING = 6
-HIDDEN = 12
-ATTENTION_KEYS = 8
-
-# One text gives a feature at most so many votes, and every feature starts with so many neutral ones.
-VOTES_PER_TEXT = 5
-PRIOR_VOTES = 24
-
-BATCH_TEXTS = 32
-NETWORK_RATE = 0.02
-EMBEDDING_RATE = 0.002
+# The sizes in bytes of the character n-grams, in which a space marks either end of the word.
+GRAM_SIZES = (3, 4, 5, 6)
+TABLE_BITS = 17
+EMBEDDING = 4
+HIDDEN = 8
+ATTENTION_KEYS = 4
 
 
 class Parsed(NamedTuple):
-    """Texts as words, each pointing at the row of ``features`` for its spelling: its own hash, then its n-grams'."""
+    """Texts as ``counts`` of words, each word being the number of its spelling.
+
+    A spelling has one of the ``word_rows`` of the table, and ``n_grams`` of the ``gram_rows`` for each size.
+    """
 
-    words: Words
+    counts: np.ndarray
     spellings: np.ndarray
-    features: np.ndarray
+    word_rows: np.ndarray
+    gram_rows: list[np.ndarray]
+    n_grams: list[np.ndarray]
 
 
 class Windows(NamedTuple):
-    """Windows in order of text and place. ``spellings`` is (step, window), with -1 beyond a short text."""
+    """Windows in order of text and place. ``words`` is (step, window); a short text repeats its last word."""
 
-    texts: np.ndarray
+    counts: np.ndarray
     starts: np.ndarray
     lengths: np.ndarray
-    spellings: np.ndarray
+    words: np.ndarray
 
 
-class Examples(NamedTuple):
-    """``BEST_WINDOWS`` windows of each labelled text, indexed by (text, window, step); missing ones are empty."""
-
-    labels: np.ndarray
-    lengths: np.ndarray
-    buckets: np.ndarray
-    leanings: np.ndarray
+def _table_rows(values: np.ndarray) -> np.ndarray:
+    return (values * GAMMA >> np.uint64(64 - TABLE_BITS)).view(np.int64)
 
 
 def parse(texts: pa.Array) -> Parsed:
@@ -77,163 +67,114 @@ def parse(texts: pa.Array) -> Parsed:
     spellings, hashes = pd.factorize(words.fingerprints())
     instance = np.empty(len(hashes), np.int64)
     instance[spellings] = np.arange(len(words))
-    starts, sizes, octets = words.starts[instance], (words.ends - words.starts)[instance], words.octets()
-    features = [hashes]
-    for size, place in GRAMS:
-        taken = np.minimum(sizes, size)
-        gram = octets[starts + (sizes - taken) * place // 3] & LOW_BYTES[taken]
-        features.append(combine(gram, 4 * size + (place + 1) // 2))
-    return Parsed(words, spellings, np.column_stack(features))
+    sizes = (words.ends - words.starts)[instance]
+    starts = bounds_of(sizes + 1)
+    spaced = np.full(starts[-1] + 9, ord(" "), np.uint8)
+    spaced[ranges(starts[:-1] + 1, sizes)] = np.frombuffer(words.data, np.uint8)[ranges(words.starts[instance], sizes)]
+    octets = np.ndarray(starts[-1] + 1, "<u8", spaced, strides=1).copy()
+    n_grams = [np.maximum(sizes + 3 - size, 0) for size in GRAM_SIZES]
+    grams = (octets[ranges(starts[:-1], counts)] & LOW_BYTES[size] for size, counts in zip(GRAM_SIZES, n_grams))
+    return Parsed(words.counts, spellings, _table_rows(hashes), list(map(_table_rows, grams)), n_grams)
 
 
 def windows_of(parsed: Parsed) -> Windows:
     """Overlapping windows that cover every word; a text's last window ends with the text."""
-    spare = np.maximum(parsed.words.counts - WINDOW_WORDS, 0)
-    counts = -(-spare // STRIDE_WORDS) + (parsed.words.counts > 0)
+    spare = np.maximum(parsed.counts - WINDOW_WORDS, 0)
+    counts = -(-spare // STRIDE_WORDS) + (parsed.counts > 0)
     texts = owners_of(counts)
     starts = np.minimum(ranges(0, counts) * STRIDE_WORDS, spare[texts])
-    lengths = np.minimum(parsed.words.counts, WINDOW_WORDS)[texts]
-    steps = np.arange(WINDOW_WORDS)[:, None]
-    spellings = parsed.spellings[parsed.words.bounds[texts] + starts + np.minimum(steps, lengths - 1)]
-    return Windows(texts, starts, lengths, np.where(steps < lengths, spellings, -1))
+    lengths = np.minimum(parsed.counts, WINDOW_WORDS)[texts]
+    steps = np.minimum(np.arange(WINDOW_WORDS)[:, None], lengths - 1)
+    return Windows(counts, starts, lengths, bounds_of(parsed.counts)[texts] + starts + steps)
+
+
+def initial_weights(seed: int) -> gru.Weights:
+    """A random network, and a table in which no word or n-gram means anything yet."""
+    network = gru.initial_weights(2 * EMBEDDING, HIDDEN, ATTENTION_KEYS, np.random.default_rng(seed))
+    return network | {"offset": np.float32([FIRST_OFFSET]), "table": np.zeros((1 << TABLE_BITS, EMBEDDING), np.float32)}
+
 
+def _encode(table: np.ndarray, parsed: Parsed) -> np.ndarray:
+    """The input vector of each spelling: its word's embedding, then the encoding of its characters."""
+    characters = np.zeros((len(parsed.word_rows), EMBEDDING), table.dtype)
+    for rows, counts in zip(parsed.gram_rows, parsed.n_grams):
+        characters[counts > 0] += np.add.reduceat(table.take(rows, axis=0), bounds_of(counts)[:-1][counts > 0])
+    return np.concatenate([table.take(parsed.word_rows, axis=0), np.tanh(characters)], axis=1)
 
-def best_windows(texts: np.ndarray, merit: np.ndarray, n_texts: int) -> np.ndarray:
-    """For each text, the numbers of its ``BEST_WINDOWS`` windows of highest merit, filled up with -1."""
-    counts = np.bincount(texts, minlength=n_texts)
-    ranks = np.arange(BEST_WINDOWS)
-    order = np.append(np.lexsort([-merit, texts]), -1)
-    return order[np.where(ranks < counts[:, None], bounds_of(counts)[:-1, None] + ranks, -1)]
 
+def _pool(logits: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The norm of each text's evidence, and its derivative by each window's logit."""
+    evidence = np.logaddexp(logits, 0)
+    norms = sum_by(evidence**POOLING_NORM, bounds_of(counts)) ** (1 / POOLING_NORM)
+    shares = evidence / np.maximum(np.repeat(norms, counts), evidence + np.finfo(float).tiny)
+    return norms, shares ** (POOLING_NORM - 1) * gru.sigmoid(logits)
 
-def _by_text(parsed: Parsed) -> tuple[Parsed, np.ndarray, np.ndarray]:
-    """Give each text spellings of its own. Also returns each one's text, and how many there have each feature."""
-    spellings, keys = pd.factorize(parsed.words.owners() << 32 | parsed.spellings)
-    features, texts = parsed.features[keys & 0xFFFFFFFF], keys >> 32
-    codes, _ = pd.factorize(combine(features, texts[:, None]).ravel())
-    return Parsed(parsed.words, spellings, features), texts, np.bincount(codes)[codes].reshape(features.shape)
 
+def _blocks(start: int, stop: int) -> list[slice]:
+    return [slice(first, min(first + WINDOWS_AT_ONCE, stop)) for first in range(start, stop, WINDOWS_AT_ONCE)]
 
-def count_features(parsed: Parsed, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each distinct feature with its positive and negative votes: one for each spelling of a text that has it."""
-    parsed, texts, alike = _by_text(parsed)
-    codes, features = pd.factorize(parsed.features.ravel())
-    votes = np.minimum(VOTES_PER_TEXT / alike.ravel(), 1)
-    counts = np.bincount(2 * codes + np.repeat(labels[texts], N_FEATURES), votes, 2 * len(features))
-    counts = np.rint(counts).astype(np.int64)
-    return features, counts[1::2], counts[::2]
 
+class Reading:
+    """Some texts as the network with the given weights sees them."""
 
-@dataclass(frozen=True)
-class Leanings:
-    """The ``positive`` and ``negative`` votes of some features, where positive texts are a ``share`` of all."""
+    def __init__(self, texts: pa.Array, weights: gru.Weights):
+        self.weights, self.parsed = weights, parse(texts)
+        self.windows, self.vectors = windows_of(self.parsed), _encode(weights["table"], self.parsed)
+        self.window_logits = np.empty(len(self.windows.starts))
 
-    features: np.ndarray
-    positive: np.ndarray
-    negative: np.ndarray
-    share: float
+    def _forward(self, some: slice) -> gru.Trace:
+        inputs = self.vectors.take(self.parsed.spellings[self.windows.words[:, some]], axis=0).swapaxes(1, 2)
+        self.window_logits[some], trace = gru.forward(self.weights, inputs.copy(), self.windows.lengths[some])
+        return trace
 
-    @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.features)
+    def classify(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's logit, and the first word of the first of its most positive windows; -1 without words."""
+        counts, starts = self.windows.counts, self.windows.starts
+        for some in _blocks(0, len(starts)):
+            self._forward(some)
+        # Equal windows may round differently in different blocks.
+        ranked = np.append(starts[np.lexsort([-self.window_logits.round(3), owners_of(counts)])], -1)
+        best = np.where(counts > 0, ranked[bounds_of(counts)[:-1]], -1)
+        return _pool(self.window_logits, counts)[0] + self.weights["offset"], best
 
-    def of(self, features: np.ndarray, own_positive: ArrayLike = 0, own_negative: ArrayLike = 0) -> np.ndarray:
-        """For each spelling, the gain in log odds from the word and from its best n-gram; then a row of zeros.
+    def gradients(self, labels: np.ndarray) -> gru.Weights:
+        """The gradient of the texts' summed cross-entropy through all their windows, and the table's ``noise``.
 
-        The own votes of a text that was counted are taken out again, so that in training the network sees the
-        leanings as it will see them for a new text.
+        One block's trace is held at a time, so all but the last block of a long text run forward twice.
         """
-        rows = self._index.get_indexer(features.ravel()).reshape(features.shape)
-        known = rows >= 0
-
-        def support(votes: np.ndarray, own: ArrayLike, share: float) -> np.ndarray:
-            return np.log1p((votes[rows[known]] - np.broadcast_to(own, rows.shape)[known]) / (PRIOR_VOTES * share))
-
-        gains = np.zeros((len(rows) + 1, N_FEATURES), np.float32)
-        gains[:-1][known] = support(self.positive, own_positive, self.share)
-        gains[:-1][known] -= support(self.negative, own_negative, 1 - self.share)
-        return np.maximum(np.column_stack([gains[:, 0], gains[:, 1:].max(axis=1)]), 0)
-
-
-def _buckets(features: np.ndarray) -> np.ndarray:
-    """The embedding rows of each spelling's features; then a row for the steps beyond a text."""
-    return np.pad((features % BUCKETS).astype(np.int16), [(0, 1), (0, 0)])
-
-
-def examples_of(texts: pa.Array, labels: np.ndarray, leanings: Leanings) -> Examples:
-    """The most suspicious windows of labelled texts. In a negative text they are the ones to learn most from."""
-    parsed, owners, alike = _by_text(parse(texts))
-    windows, votes, own_label = windows_of(parsed), np.minimum(alike, VOTES_PER_TEXT), labels[owners, None]
-    seen = leanings.of(parsed.features, votes * own_label, votes * (1 - own_label))
-    chosen = best_windows(windows.texts, np.exp(seen.sum(axis=1))[windows.spellings].sum(axis=0), len(texts))
-    spellings = np.pad(windows.spellings.T, [(0, 1), (0, 0)], constant_values=-1)[chosen]
-    lengths = np.append(windows.lengths, 0)[chosen]
-    return Examples(labels, lengths, _buckets(parsed.features)[spellings], seen[spellings])
-
-
-def _embed(weights: gru.Weights, buckets: np.ndarray, leanings: np.ndarray) -> np.ndarray:
-    characters = sum(weights["characters"].take(buckets[..., gram], axis=0) for gram in range(1, N_FEATURES))
-    return np.concatenate([weights["words"].take(buckets[..., 0], axis=0), characters / len(GRAMS), leanings], axis=-1)
-
-
-def _scatter(buckets: np.ndarray, gradients: np.ndarray) -> np.ndarray:
-    """Sum each word's gradient into the embedding rows of its ``buckets``."""
-    rows, repeats = buckets.ravel().astype(np.intp), buckets.shape[1]
-    sums = [np.bincount(rows, np.repeat(column, repeats), BUCKETS) for column in gradients.T]
-    return np.stack(sums, axis=1, dtype=np.float32)
-
-
-def _soft_maximum(logits: np.ndarray) -> np.ndarray:
-    return SOFTNESS * np.logaddexp.reduce(logits / SOFTNESS, axis=1)
-
-
-def _gradients(weights: gru.Weights, batch: Examples) -> gru.Weights:
-    """The gradient of the mean cross-entropy of a batch of texts."""
-    exists = batch.lengths > 0
-    lengths, buckets = batch.lengths[exists], batch.buckets[exists]
-    inside = np.arange(WINDOW_WORDS) < lengths[:, None]
-    vectors = _embed(weights, buckets, batch.leanings[exists]) * inside[..., None]
-    logits = np.full(exists.shape, -np.inf, np.float32)
-    logits[exists], trace = gru.forward(weights, np.ascontiguousarray(vectors.transpose(1, 2, 0)), lengths)
-    pooled = _soft_maximum(logits)[:, None]
-    errors = (gru.sigmoid(pooled) - batch.labels[:, None]).astype(np.float32) / len(pooled)
-    gradients, d_vectors = gru.backward(weights, trace, (errors * np.exp((logits - pooled) / SOFTNESS))[exists])
-    d_words, used = d_vectors.transpose(2, 0, 1)[inside], buckets[inside]
-    gradients["words"] = _scatter(used[:, :1], d_words[:, :EMBEDDING])
-    gradients["characters"] = _scatter(used[:, 1:], d_words[:, EMBEDDING : 2 * EMBEDDING] / len(GRAMS))
-    return gradients
-
-
-def train(examples: Examples, base_rate: float, steps: int, seed: int) -> gru.Weights:
-    """Fit all weights on batches that are half positive, then shift the bias to the true ``base_rate``."""
-    random = np.random.default_rng(seed)
-    weights = gru.initial_weights(2 * EMBEDDING + 2, HIDDEN, ATTENTION_KEYS, random)
-    rates = dict.fromkeys(weights, NETWORK_RATE)
-    for table in ("words", "characters"):
-        weights[table], rates[table] = np.zeros((BUCKETS, EMBEDDING), np.float32), EMBEDDING_RATE
-    optimizer = gru.Adam(weights)
-    classes = [np.flatnonzero(examples.labels == label) for label in (0, 1)]
-    for step in range(steps):
-        chosen = np.concatenate([random.choice(members, BATCH_TEXTS // 2) for members in classes])
-        gradients = _gradients(weights, Examples(*(column[chosen] for column in examples)))
-        # Embeddings would learn a text by heart on seeing it again, so they stop after one pass over either class.
-        if step * BATCH_TEXTS // 2 > min(map(len, classes)):
-            del gradients["words"], gradients["characters"]
-        optimizer.step(gradients, {name: rate * (1 - step / steps) for name, rate in rates.items()})
-    weights["bias"] += np.log(base_rate / (1 - base_rate))
-    return weights
-
-
-def classify(texts: pa.Array, weights: gru.Weights, leanings: Leanings) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's probability of being positive and the first word of its best window; 0 and -1 without words."""
-    parsed = parse(texts)
-    windows = windows_of(parsed)
-    vectors = _embed(weights, _buckets(parsed.features), leanings.of(parsed.features))
-    vectors[-1] = 0
-    logits = np.full(len(windows.texts) + 1, -np.inf)
-    for first in range(0, len(windows.texts), WINDOWS_AT_ONCE):
-        some = slice(first, min(first + WINDOWS_AT_ONCE, len(windows.texts)))
-        inputs = np.ascontiguousarray(vectors.take(windows.spellings[:, some], axis=0).swapaxes(1, 2))
-        logits[some] = gru.forward(weights, inputs, windows.lengths[some])[0]
-    best = best_windows(windows.texts, logits[:-1], len(texts))
-    return gru.sigmoid(_soft_maximum(logits[best])), np.append(windows.starts, -1)[best[:, 0]]
+        total = {name: np.zeros_like(values) for name, values in self.weights.items()}
+        bounds = bounds_of(self.windows.counts)
+        d_inputs = np.zeros((2 * EMBEDDING, *self.windows.words.shape), self.vectors.dtype)
+        d_logits = np.empty(bounds[-1], self.vectors.dtype)
+        for texts in slabs(self.windows.counts, WINDOWS_AT_ONCE // 2):
+            first, stop, counts = bounds[texts.start], bounds[texts.stop], self.windows.counts[texts]
+            for some in _blocks(first, stop):
+                trace = self._forward(some)
+            norms, slopes = _pool(self.window_logits[first:stop], counts)
+            errors = (gru.sigmoid(norms + self.weights["offset"]) - labels[texts]) * (counts > 0)
+            total["offset"] += errors.sum()
+            d_logits[first:stop] = slopes * np.repeat(errors, counts)
+            for some in reversed(_blocks(first, stop)):
+                found, d_vectors = gru.backward(self.weights, trace or self._forward(some), d_logits[some])
+                d_inputs[:, :, some], trace = d_vectors.swapaxes(0, 1), None
+                for name, gradient in found.items():
+                    total[name] += gradient
+        return total | self._table_gradients(d_inputs)
+
+    def _table_gradients(self, d_inputs: np.ndarray) -> gru.Weights:
+        """A row's ``noise`` is the sum of the squares of what each spelling of each text adds to its gradient."""
+        parsed = self.parsed
+        uses, keys = pd.factorize(owners_of(parsed.counts) << 32 | parsed.spellings)
+        spellings, places = keys & 0xFFFFFFFF, uses[self.windows.words].ravel()
+        d_uses = np.array([np.bincount(places, feature.ravel(), len(keys)) for feature in d_inputs], np.float64)
+        d_uses[EMBEDDING:] *= 1 - self.vectors[spellings, EMBEDDING:].T ** 2
+        d_uses = d_uses.reshape(2, EMBEDDING, len(keys))
+
+        def by_row(values: np.ndarray) -> np.ndarray:
+            of_words, of_grams = (np.bincount(spellings, half, len(self.vectors)) for half in values)
+            rows = [parsed.word_rows, *parsed.gram_rows]
+            parts = [of_words, *(np.repeat(of_grams, counts) for counts in parsed.n_grams)]
+            return sum(np.bincount(*pair, 1 << TABLE_BITS) for pair in zip(rows, parts)).astype(self.vectors.dtype)
+
+        table = np.column_stack([by_row(d_uses[:, feature]) for feature in range(EMBEDDING)])
+        return {"table": table, "noise": by_row((d_uses**2).sum(axis=1))}

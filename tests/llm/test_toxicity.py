@@ -1,12 +1,18 @@
 """The recurrent classifier: its gradients, its windows and its accuracy on texts that it has not seen."""
 
+import os
 import random
+import re
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from pinfold.llm import gru, window_classifier
-from pinfold.llm.toxicity import train_toxicity
+from pinfold.llm import gru, jobs, window_classifier
+from pinfold.llm.arrays import GAMMA
+from pinfold.llm.toxicity import batch_gradients, train_toxicity
+from pinfold.llm.window_classifier import Reading
+from pinfold.llm.words import Words
 from tests.llm.corpus import ODD_TEXTS, edited, prose, strings, table
 from tests.support import bag
 
@@ -32,10 +38,80 @@ def test_gradients_match_finite_differences():
 def test_windows_overlap_and_cover_every_word(n_words):
     windows = window_classifier.windows_of(window_classifier.parse(strings([None, "word " * n_words, ""])))
     ends = windows.starts + windows.lengths
-    assert set(windows.texts) == {1} and windows.starts[0] == 0 and ends[-1] == n_words
+    assert windows.counts.tolist() == [0, len(ends), 0] and windows.starts[0] == 0 and ends[-1] == n_words
     assert (windows.starts[1:] < ends[:-1]).all()
 
 
+@pytest.fixture(scope="module")
+def random_weights():
+    draw = np.random.default_rng(1)
+    return {name: draw.normal(0, 0.4, values.shape) for name, values in window_classifier.initial_weights(0).items()}
+
+
+def plain_input(word, embeddings):
+    def row(value):
+        return embeddings[value * int(GAMMA) % 2**64 * len(embeddings) // 2**64]
+
+    spaced = f" {word} ".encode()
+    grams = [spaced[at : at + size] for size in (3, 4, 5, 6) for at in range(len(spaced) - size + 1)]
+    characters = np.tanh(sum(row(int.from_bytes(gram, "little")) for gram in grams))
+    return np.concatenate([row(int(Words.split(strings([word])).fingerprints()[0])), characters])
+
+
+def plain_states(vectors, weights, direction):
+    state = np.zeros(window_classifier.HIDDEN)
+    for vector in vectors:
+        fed = np.split(weights["input"][direction] @ vector + weights["gate_bias"][direction, :, 0], 3)
+        recalled = np.split(weights["recurrent"][direction] @ state, 3)
+        reset, update = (1 / (1 + np.exp(-fed[gate] - recalled[gate])) for gate in (0, 1))
+        state = update * state + (1 - update) * np.tanh(fed[2] + reset * recalled[2])
+        yield state
+
+
+def plain_logit(text, weights):
+    vectors, total = [plain_input(word, weights["table"]) for word in re.findall(r"\w+", text.lower())], 0
+    last = max(len(vectors) - 32, 0)
+    for start in {*range(0, last, 24), last}:
+        window = vectors[start : start + 32]
+        backward = list(plain_states(window[::-1], weights, 1))[::-1]
+        states = np.hstack([list(plain_states(window, weights, 0)), backward])
+        attention = np.exp([weights["query"] @ np.tanh(weights["key"] @ state) for state in states])
+        total += np.log1p(np.exp(weights["output"] @ (attention @ states / attention.sum()) + weights["bias"][0])) ** 4
+    return total**0.25 + weights["offset"][0]
+
+
+def test_the_forward_pass_and_the_pooling_match_plain_loops(random_weights, monkeypatch):
+    monkeypatch.setattr(window_classifier, "WINDOWS_AT_ONCE", 4)
+    texts = ["A", "Ünï, CÖDÉ!", *(prose(random.Random(size), size) for size in (31, 32, 33, 300))]
+    logits, _ = Reading(strings(texts), random_weights).classify()
+    assert logits == pytest.approx([plain_logit(text, random_weights) for text in texts])
+
+
+def test_gradients_reach_every_window_word_and_character(random_weights, monkeypatch):
+    monkeypatch.setattr(window_classifier, "WINDOWS_AT_ONCE", 4)
+    draw, labels = np.random.default_rng(2), np.array([1, 0, 1, 0])
+    texts = strings([prose(random.Random(0), 400), "ka lo ka", None, prose(random.Random(1), 60)])
+    reading = Reading(texts, random_weights)
+    gradients = reading.gradients(labels)
+
+    def loss(name, change):
+        logits, starts = Reading(texts, random_weights | {name: random_weights[name] + change}).classify()
+        return (np.logaddexp(logits, 0) - labels * logits)[starts >= 0].sum()
+
+    for name, values in random_weights.items():
+        nudge = 1e-6 * draw.normal(size=values.shape)
+        assert 2 * (gradients[name] * nudge).sum() == pytest.approx(loss(name, nudge) - loss(name, -nudge), rel=1e-4)
+    used = np.unique(np.concatenate([reading.parsed.word_rows, *reading.parsed.gram_rows]))
+    assert np.array_equal(np.flatnonzero(gradients["noise"]), used)
+
+
+def test_gradients_summed_across_partitions_are_those_of_the_whole_batch(session, random_weights):
+    texts, labels = [*ODD_TEXTS, *(prose(random.Random(size), size) for size in range(80))], np.arange(87) % 2
+    summed = batch_gradients(table(session, list(zip(texts, labels)), "text string, label int"), random_weights)
+    for name, gradient in Reading(strings(texts), random_weights).gradients(labels).items():
+        np.testing.assert_allclose(summed[name], gradient, atol=1e-9)
+
+
 def insulting(draw, text):
     # The insults are made up for the test: one fixed word, and any word that begins with a certain stem.
     words = text.split()
@@ -74,6 +150,25 @@ def test_the_end_of_a_long_text_is_read_and_length_alone_is_no_offence(session,
     assert clean.score < 0.5 <= toxic.score and toxic.worst_window >= 350_000 - window_classifier.WINDOW_WORDS
 
 
+def test_of_windows_that_tie_the_first_is_the_worst(session, model):
+    text = "ka " * 48 + ("ka " * 12 + "grumbo " + "ka " * 35) * 3 + "ka " * 48
+    assert model.score(table(session, [(1, text)])).first().worst_window == 48
+
+
+def test_held_out_documents_are_ranked_by_what_the_embeddings_have_learned(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    documents = jobs.read_documents(spark, folder)
+    held_out = documents.join(jobs.read_table(spark, folder, "labels"), "doc_id").where(jobs.is_held_out(5))
+    trained = jobs.toxicity_model(documents, folder)
+
+    def area_under_roc(fitted):
+        scored = held_out.select("toxic", fitted.judge(held_out.text).score.alias("score")).toPandas()
+        return (scored.score.rank()[scored.toxic == 1].mean() - (scored.toxic.sum() + 1) / 2) / sum(scored.toxic == 0)
+
+    assert area_under_roc(trained) > 0.95
+    assert area_under_roc(replace(trained, weights=trained.weights | {"table": 0 * trained.weights["table"]})) < 0.6
+
+
 def test_odd_rows_get_a_score_and_stay_whole(session, model):
     clean = [*enumerate(ODD_TEXTS), (None, "ka lo", "en", "a"), (None, "ka lo", "en", "a")]
     scores = model.score(table(session, clean)).toPandas().sort_values("doc_id").score

@@ -2,19 +2,25 @@
 
 A worklist applies every decoder to every layer until no new layer appears. A layer that has been seen before at
 the same place is not opened again, which ends cycles, such as an archive that contains itself.
+
+Nothing limits the depth or the decoded size, yet memory stays bounded. An escape opens only the stretch around it,
+and an archive is read in overlapping pieces, each of which is finished before the next is inflated.
 """
 
 import binascii
 import bz2
+import codecs
+import hashlib
 import html
 import lzma
 import re
 import unicodedata
 import zlib
 from collections import deque
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
+from itertools import chain, islice, pairwise
 from urllib.parse import unquote
 
 import numpy as np
@@ -36,12 +42,21 @@ PLAIN_WORDS = re.compile(r"[A-Za-z][a-z]*(?:[-_/][a-z]+)*")
 URL_SAFE = str.maketrans("-_", "+/")
 UNREADABLE = re.compile("[\x00-\x08\x0e-\x1f\udc80-\udcff]")
 MIN_READABLE = 9
-# The first bytes of gzip, zlib, bzip2 and xz streams.
+# What credentials and their encodings are made of, apart from the blanks and commas between their parts.
+MEMBER = rf"""[A-Za-z0-9+/_.=~"':%\\&#;{{}}!*()\-{DISGUISED[1:-1]}]"""
+# How far a credential can reach from one of its characters: over a dozen parts, and any number of lines of base64.
+REACH = re.compile(rf"{MEMBER}*+(?:[\s,]++(?:{MEMBER}{{40,}}+\s++)*+{MEMBER}*+){{0,12}}")
+# How gzip, bzip2, xz and zlib streams begin, and their readers by the first byte.
+ARCHIVE = re.compile("\x1f\udc8b\x08|BZh[1-9]1AY|\udcfd7zXZ\x00|x[\x01\udc9c\udcdaڀ-ڿ]|\\Ax\\^")
 DECOMPRESSORS = {
-    (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"): lambda: zlib.decompressobj(32 + zlib.MAX_WBITS),
-    (b"BZh",): bz2.BZ2Decompressor,
-    (b"\xfd7zXZ\x00",): lambda: lzma.LZMADecompressor(memlimit=1 << 27),
+    b"\x1f": partial(zlib.decompressobj, 16 + zlib.MAX_WBITS),
+    b"B": bz2.BZ2Decompressor,
+    b"\xfd": partial(lzma.LZMADecompressor, memlimit=1 << 27),
+    b"x": zlib.decompressobj,
 }
+# An archive's content comes in pieces of this many bytes, each with this many characters of what came before.
+PIECE_BYTES = 1 << 19
+OVERLAP = 1 << 16
 # Every text that a decoder can open matches this, and it suits linear-time regular expression engines.
 MAY_BE_ENCODED = "|".join(
     [
@@ -56,21 +71,32 @@ MAY_BE_ENCODED = "|".join(
 class Layer:
     """Text whose character ``i`` came from ``starts[i]:ends[i]`` of the original, through the decoders in ``path``.
 
-    Bytes that are not UTF-8 are held as lone surrogates. A layer that ``is_whole`` was not cut short.
+    Bytes that are not UTF-8 are held as lone surrogates. A layer that a piece's end may have cut short can be read
+    ``onward``, from its start into the following pieces.
     """
 
     text: str
     starts: np.ndarray
     ends: np.ndarray
     path: tuple[str, ...] = ()
-    is_whole: bool = True
+    onward: Callable[[], Iterable[str]] | None = None
 
     def origin(self, start: int, end: int) -> tuple[int, int]:
         """The span of the original that a span of this layer was decoded from."""
         return int(self.starts[start]), int(self.ends[end - 1])
 
+    def read_from(self, start: int) -> Iterator[str]:
+        """All that follows a place, in parts."""
+        for text in self.onward() if self.onward else [self.text]:
+            yield from (text[at : at + PIECE_BYTES] for at in range(start, len(text), PIECE_BYTES))
+            start = max(start - len(text), 0)
+
+    def continued(self, start: int, decode: Callable[[Iterable[str]], Iterable[str]]) -> Callable | None:
+        """The ``onward`` of an inner layer that ``decode`` makes from a place on."""
+        return self.onward and (lambda: decode(self.read_from(start)))
+
 
-Decoder = Callable[[Layer, int], Iterator[Layer]]
+Decoder = Callable[[Layer], Iterator[Layer]]
 
 
 def _from_bytes(data: bytes, starts: np.ndarray, ends: np.ndarray, path: tuple[str, ...]) -> Layer:
@@ -84,31 +110,77 @@ def _from_bytes(data: bytes, starts: np.ndarray, ends: np.ndarray, path: tuple[s
     return Layer(text, starts, ends, path)
 
 
-def _unescape(layer: Layer, _: int, name: str, escapes: re.Pattern, read: Callable[[str], str]) -> Iterator[Layer]:
-    """Each line that has escapes, with all of them replaced in place, so that a partly escaped secret is whole."""
-    text, line_end = layer.text, 0
-    while first := escapes.search(text, line_end):
-        line_start = done = text.rfind("\n", 0, first.start()) + 1
-        line_end = text.find("\n", first.end()) % (len(text) + 1)
-        pieces, yields, ends = [], np.ones(line_end - line_start, np.int32), layer.ends[line_start:line_end].copy()
-        for escape in escapes.finditer(text, first.start(), line_end):
-            pieces += [text[done : escape.start()], read(escape[0])]
-            head, tail, done = escape.start() - line_start, escape.end() - line_start, escape.end()
-            yields[head:tail] = 0
-            yields[head], ends[head] = len(pieces[-1]), ends[tail - 1]
-        origins = (np.repeat(edges, yields) for edges in (layer.starts[line_start:line_end], ends))
-        yield Layer("".join(pieces) + text[done:line_end], *origins, (*layer.path, name))
+@dataclass(frozen=True)
+class Escapes:
+    """A decoder that replaces each match of the ``pattern`` by what ``read`` makes of it."""
+
+    name: str
+    pattern: re.Pattern
+    read: Callable[[str], str]
+
+    def _stretches(self, text: str) -> Iterator[tuple[int, int]]:
+        """The parts of a text that a credential with an escape in it could cover. Those that touch are joined."""
+        backward, start, end = None, 0, 0
+        while first := self.pattern.search(text, end):
+            backward = backward or text[::-1]
+            reached = len(text) - REACH.match(backward, len(text) - first.start(), len(text) - end).end()
+            if reached > end:
+                yield from [(start, end)] if end else []
+                start = reached
+            done, end = first.start(), first.end()
+            while last := deque(self.pattern.finditer(text, done, end), maxlen=1):
+                done, end = end, max(REACH.match(text, last[0].end()).end(), end)
+        yield from [(start, end)] if end else []
+
+    def _replaced(self, parts: Iterable[str]) -> Iterator[str]:
+        """Replace the escapes of a text that comes in parts, holding back what may be the start of one."""
+        whole_or_begun, held = re.compile(rf"({self.pattern.pattern})|([%\\&][^%\\&]{{0,9}}\Z)"), ""
+        for part in parts:
+            fields = whole_or_begun.split(held + part)
+            held = "".join(filter(None, fields[2::3]))
+            decoded = [self.read(escape) if escape else "" for escape in fields[1::3]]
+            yield "".join(chain.from_iterable(zip(fields[::3], [*decoded, ""])))
+        yield held
+
+    def __call__(self, layer: Layer) -> Iterator[Layer]:
+        """Each stretch with its escapes replaced in place, so that a partly escaped secret is whole."""
+        for start, end in self._stretches(layer.text):
+            pieces, done, yields, ends = [], start, np.ones(end - start, np.int32), layer.ends[start:end].copy()
+            for escape in self.pattern.finditer(layer.text, start, end):
+                pieces += [layer.text[done : escape.start()], self.read(escape[0])]
+                head, tail, done = escape.start() - start, escape.end() - start, escape.end()
+                yields[head:tail] = 0
+                yields[head], ends[head] = len(pieces[-1]), ends[tail - 1]
+            origins = (np.repeat(edges, yields) for edges in (layer.starts[start:end], ends))
+            text, onward = "".join(pieces) + layer.text[done:end], layer.continued(start, self._replaced)
+            yield Layer(text, *origins, (*layer.path, self.name), onward)
 
 
 def _read_unicode_escape(escape: str) -> str:
     if escape.startswith("&"):
         return html.unescape(escape)
     if escape.startswith("\\"):
-        return chr(int(escape[2:].strip("{}"), 16)) if len(escape) > 2 else escape[1]
+        point = int(escape[2:].strip("{}"), 16) if len(escape) > 2 else ord(escape[1])
+        return "�" if 0xD800 <= point <= 0xDFFF else chr(point)
     return "" if escape in INVISIBLE else unicodedata.normalize("NFKC", escape)
 
 
-def _decode_base64(layer: Layer, _: int) -> Iterator[Layer]:
+def _base64_content(parts: Iterable[str]) -> Iterator[str]:
+    """Decode the run with which a text begins that comes in parts."""
+    digits = ""
+    for part in parts:
+        run = re.match(rf"(?:{DIGIT}++|[\r\n])*+", part)[0]
+        digits += "".join(run.translate(URL_SAFE).split())
+        whole = len(digits) // 4 * 4
+        yield binascii.a2b_base64(digits[:whole]).decode(errors="surrogateescape")
+        digits = digits[whole:]
+        if len(run) < len(part):
+            break
+    if len(digits) > 1:
+        yield binascii.a2b_base64(digits + "==").decode(errors="surrogateescape")
+
+
+def _decode_base64(layer: Layer) -> Iterator[Layer]:
     """Each run that decodes to some readable text or to an archive. Other letters may precede the encoding."""
     for run in BASE64_RUN.finditer(layer.text):
         if PLAIN_WORDS.fullmatch(run[0]):
@@ -118,58 +190,84 @@ def _decode_base64(layer: Layer, _: int) -> Iterator[Layer]:
         for skipped in range(4):
             used = digits[skipped : len(digits) - ((len(digits) - skipped) % 4 == 1)]
             data = binascii.a2b_base64(letters[used].tobytes() + b"==")
-            is_archive = any(data.startswith(magic) for magic in DECOMPRESSORS)
-            readable = UNREADABLE.split(data.decode(errors="surrogateescape"))
+            text = data.decode(errors="surrogateescape")
+            is_archive, readable = ARCHIVE.match(text), UNREADABLE.split(text)
             if is_archive or max(map(len, readable)) >= MIN_READABLE:
                 first = np.arange(len(data)) * 4 // 3
                 ends = layer.ends[run.start() + np.append(used[first[:-1] + 1], len(letters) - 1)]
-                yield _from_bytes(data, layer.starts[run.start() + used[first]], ends, (*layer.path, "base64"))
+                inner = _from_bytes(data, layer.starts[run.start() + used[first]], ends, (*layer.path, "base64"))
+                yield replace(inner, onward=layer.continued(run.start() + skipped, _base64_content))
             if is_archive or len(readable) == 1:
                 break
 
 
-def _decompress(layer: Layer, limit: int) -> Iterator[Layer]:
-    """Up to ``limit`` bytes of a layer that is an archive, and what follows it. Each maps to the whole archive."""
-    if not layer.text.startswith(("\x1f", "x", "BZh", "\udcfd")):
-        return
-    try:
-        data = layer.text.encode(errors="surrogateescape")
-        reader = next((make() for magic, make in DECOMPRESSORS.items() if data.startswith(magic)), None)
-        parts = [reader.decompress(data, limit), reader.unused_data] if reader else []
-    except (UnicodeEncodeError, zlib.error, lzma.LZMAError, OSError):
-        return
-    for part in parts:
-        text = part.decode(errors="surrogateescape")
-        starts, ends = (np.broadcast_to(edge, len(text)) for edge in layer.origin(0, len(layer.text)))
-        yield Layer(text, starts, ends, (*layer.path, "compressed"), is_whole=len(part) < limit)
+def _inflate(layer: Layer, start: int) -> Iterator[tuple[bytes, int]]:
+    """The content of the archive at a place, as far as it is sound, with the bytes of the archive used so far."""
+    reader, fed = None, 0
+    for part in filter(None, layer.read_from(start)):
+        data = part.encode(errors="surrogateescape")
+        reader, fed, is_drained = reader or DECOMPRESSORS[data[:1]](), fed + len(data), False
+        while not is_drained:
+            try:
+                content = reader.decompress(data, PIECE_BYTES)
+            except (zlib.error, lzma.LZMAError, OSError):
+                return
+            yield content, fed - len(reader.unused_data)
+            if reader.eof:
+                return
+            data, is_drained = getattr(reader, "unconsumed_tail", b""), len(content) < PIECE_BYTES
+
+
+def _archive_pieces(layer: Layer, start: int) -> Iterator[Layer]:
+    """An archive's content in overlapping pieces. Each maps to the whole archive, whose end a first reading finds."""
+    size = max((used for _, used in deque(_inflate(layer, start), maxlen=1)), default=1)
+    archive = layer.text[start : start + size].encode(errors="surrogateescape")[:size].decode(errors="surrogateescape")
+    span, path = layer.origin(start, min(start + len(archive), len(layer.text))), (*layer.path, "compressed")
+
+    def content() -> Iterator[str]:
+        return codecs.iterdecode((data for data, _ in _inflate(layer, start)), "utf-8", "surrogateescape")
+
+    def onward(n_read: int, *at_hand: str) -> Iterator[str]:
+        yield from at_hand
+        yield from islice(content(), n_read, None)
+
+    text = ""
+    for n_read, (part, following) in enumerate(pairwise(chain(content(), [""])), 2):
+        text = text[-OVERLAP:] + part
+        origins = (np.broadcast_to(edge, len(text)) for edge in span)
+        yield Layer(text, *origins, path, partial(onward, n_read, text, following) if following else None)
 
 
 DECODERS: list[Decoder] = [
-    partial(_unescape, name="url", escapes=PERCENT_ESCAPES, read=partial(unquote, errors="surrogateescape")),
-    partial(_unescape, name="unicode", escapes=UNICODE_ESCAPES, read=_read_unicode_escape),
+    Escapes("url", PERCENT_ESCAPES, partial(unquote, errors="surrogateescape")),
+    Escapes("unicode", UNICODE_ESCAPES, _read_unicode_escape),
     _decode_base64,
-    _decompress,
 ]
 
 
-def unwrap(text: str, allowance: int, decoders: Sequence[Decoder] = DECODERS) -> Iterator[Layer]:
-    """The text and every layer within it, outer ones first.
+def unwrap(text: str, decoders: Sequence[Decoder] = DECODERS) -> Iterator[Layer]:
+    """The text and every layer within it, each before its inner ones.
 
-    Once the layers add up to ``allowance`` characters, those still waiting are not opened and come marked as not
-    whole, so that a decompression bomb can neither exhaust memory nor slip through as clean.
+    ``sources`` is a stack of the archives being read, each with the layers that its current piece has shown.
     """
     places = np.arange(len(text) + 1, dtype=np.int32)
-    waiting, seen = deque([Layer(text, places[:-1], places[1:])]), {(text, 0, len(text))}
-    while waiting:
-        layer = waiting.popleft()
-        if allowance <= 0:
-            yield Layer(layer.text, layer.starts, layer.ends, layer.path, is_whole=False)
-            continue
-        yield layer
-        for decode in decoders:
-            for inner in decode(layer, max(allowance, 1)):
-                identity = inner.text and (inner.text, *inner.origin(0, len(inner.text)))
-                if identity and identity not in seen:
-                    seen.add(identity)
-                    waiting.append(inner)
-                    allowance -= len(inner.text)
+    sources = [(iter([Layer(text, places[:-1], places[1:])]), set())]
+    while sources:
+        pieces, shown = sources[-1]
+        waiting, archives = deque(islice(pieces, 1)), []
+        shown.clear()
+        if not waiting:
+            sources.pop()
+        while waiting:
+            layer = waiting.popleft()
+            if not layer.text:
+                continue
+            digest = hashlib.blake2b(layer.text.encode(errors="surrogatepass"), digest_size=16).digest()
+            identity = (digest, *layer.origin(0, len(layer.text)))
+            if not any(identity in seen for _, seen in sources):
+                shown.add(identity)
+                yield layer
+                waiting.extend(inner for decode in decoders for inner in decode(layer))
+                archives += [_archive_pieces(layer, found.start()) for found in ARCHIVE.finditer(layer.text)]
+        if archives:
+            sources.append((chain.from_iterable(archives), set()))

@@ -32,6 +32,16 @@ def _rule(pattern: str, min_length: int = 0, group: int = 0) -> Rule:
     return Rule(re.compile(pattern, re.ASCII), min_length, group)
 
 
+# An armoured private key: a marker, any headers, lines of base64 and, unless it was cut off, the closing marker.
+# Its lines may have been joined by blanks, or by the escapes of a string literal.
+ARMOUR = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+BREAK, KEY_DIGIT = r"(?:\s|\\+[rn])", "[A-Za-z0-9+/=]"
+KEY_HEADER = r"(?:Proc-Type|DEK-Info): [^\s\\]+|(?:Version|Comment|Hash|Charset|MessageID): [^\r\n\\]{0,200}"
+PRIVATE_KEY = (
+    f"-----BEGIN {ARMOUR}(?:{BREAK}+(?:{KEY_HEADER})){{0,4}}"
+    f"{BREAK}*{KEY_DIGIT}{{24,}}(?:{BREAK}+{KEY_DIGIT}{{24,}})*"
+    f"(?:(?:{BREAK}+{KEY_DIGIT}+){{0,2}}{BREAK}*-----END {ARMOUR})?"
+)
 # The formats of credentials, by kind. Findings that start at one place are listed in this order.
 RULES = {
     "assign": _rule(
@@ -39,16 +49,12 @@ RULES = {
     ),
     "access": _rule(r"AKIA[A-Z0-9]+", 16),
     "hex": _rule(r"[0-9a-f]{32,}"),
-    "private_key": _rule(r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]*(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?"),
+    "private_key": _rule(PRIVATE_KEY),
     "bearer": _rule(r"Bearer [A-Za-z0-9._~+/=-]{20,}"),
 }
-# The kind of an encoded stretch that was too large to unwrap to the end.
-UNSCANNED = "unscanned"
-KINDS = [*RULES, UNSCANNED]
+KINDS = list(RULES)
 WORTH_SCANNING = "|".join([MAY_BE_ENCODED, *(rule.pattern.pattern for rule in RULES.values())])
 FINDINGS = "array<struct<kind: string, start: long, end: long, layers: array<string>>>"
-# Beyond ``max_decoded``, a text may unwrap to this many times its own length.
-GROWTH_ALLOWED = 8
 
 
 class Finding(NamedTuple):
@@ -65,23 +71,21 @@ def _findings_in(layer: Layer) -> Iterator[Finding]:
         for match in rule.pattern.finditer(layer.text):
             if len(match[rule.group]) >= rule.min_length:
                 yield Finding(kind, *layer.origin(*match.span()), layer.path)
-    if not layer.is_whole:
-        yield Finding(UNSCANNED, *layer.origin(0, len(layer.text)), layer.path)
 
 
-def scan_text(text: str, max_decoded: int) -> list[Finding]:
+def scan_text(text: str) -> list[Finding]:
     """All findings by start and kind. One that several layers show is credited to the outermost."""
     outermost = {}
-    for layer in unwrap(text, max_decoded + GROWTH_ALLOWED * len(text)):
+    for layer in unwrap(text):
         for finding in _findings_in(layer):
             outermost.setdefault((finding.start, KINDS.index(finding.kind), finding.end), finding)
     return [outermost[place] for place in sorted(outermost)]
 
 
-def _scan(texts: pa.Array, max_decoded: int) -> Columns:
+def _scan(texts: pa.Array) -> Columns:
     findings = [[]] * len(texts)
     for row in np.flatnonzero(pc.match_substring_regex(texts, WORTH_SCANNING).fill_null(False)):
-        findings[row] = scan_text(texts[row].as_py(), max_decoded)
+        findings[row] = scan_text(texts[row].as_py())
     return {"findings": findings}
 
 
@@ -94,30 +98,30 @@ def _masked(text: str, findings: list[Finding], mask: str) -> str:
     return "".join(pieces) + text[done:]
 
 
-def _redact(texts: pa.Array, max_decoded: int, mask: str) -> Columns:
-    found = enumerate(_scan(texts, max_decoded)["findings"])
+def _redact(texts: pa.Array, mask: str) -> Columns:
+    found = enumerate(_scan(texts)["findings"])
     return {"text": [_masked(texts[row].as_py(), findings, mask) if findings else None for row, findings in found]}
 
 
-def find_secrets(documents: DataFrame, max_decoded: int = 1 << 24) -> DataFrame:
+def find_secrets(documents: DataFrame) -> DataFrame:
     """Each row's ``doc_id`` and ``findings``: the ``kind``, ``start``, ``end`` and enclosing ``layers`` of each.
 
     Within a layer, matches of one kind are leftmost and do not overlap; different kinds may. Encodings are
-    unwrapped to any depth. If a text unwraps to more than ``max_decoded`` characters beyond eight times its
-    length, the encoded stretches that remain are themselves reported, as ``unscanned``.
+    unwrapped to any depth and size, in bounded memory, so the time grows with what a text decodes to. A secret in
+    an archive is reported as the span of that archive.
 
     A null or empty text has no findings, and a text of any length is scanned whole. Repeated rows and null ids
     are scanned like any other, other columns are ignored, and an empty table gives no rows.
     """
-    scan = text_function(partial(_scan, max_decoded=max_decoded), f"findings {FINDINGS}")
+    scan = text_function(_scan, f"findings {FINDINGS}")
     return documents.select("doc_id", scan(F.make_valid_utf8(F.col("text").cast("string"))).findings.alias("findings"))
 
 
-def redact_secrets(documents: DataFrame, mask: str = "[REDACTED]", max_decoded: int = 1 << 24) -> DataFrame:
+def redact_secrets(documents: DataFrame, mask: str = "[REDACTED]") -> DataFrame:
     """Every row with all its columns, and with the spans of :func:`find_secrets` replaced in ``text``.
 
     Spans that overlap share one mask. A text without findings, a null one included, stays as it is.
     """
     text = F.col("text").cast("string")
-    redact = text_function(partial(_redact, max_decoded=max_decoded, mask=mask), "text string")
+    redact = text_function(partial(_redact, mask=mask), "text string")
     return documents.withColumn("text", F.coalesce(redact(F.make_valid_utf8(text)).text, text))

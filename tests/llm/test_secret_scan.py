@@ -3,24 +3,27 @@
 import base64
 import bz2
 import gzip
+import json
 import lzma
 import random
 import re
+import tracemalloc
 import zlib
 from dataclasses import replace
 from urllib.parse import quote
 
 import pyarrow.compute as pc
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pinfold.llm import decoding
 from pinfold.llm.decoding import unwrap
 from pinfold.llm.secret_scan import WORTH_SCANNING, find_secrets, redact_secrets, scan_text
 from tests.llm.corpus import ODD_TEXTS, prose, strings, table
 from tests.support import bag, records
 
 SECRET = "password=made.up.1234"
-LIMIT = 1 << 20
 
 
 def packed(compress):
@@ -59,43 +62,98 @@ def test_a_secret_is_found_under_any_nesting_and_mapped_to_its_place(layers):
     for layer in layers:
         hidden = WRAPPERS[layer](hidden)
     text = f"é😀 {hidden} and so on\nnext line"
-    assert ("assign", 3, 3 + len(hidden)) in [finding[:3] for finding in scan_text(text, 1 << 24)]
+    assert ("assign", 3, 3 + len(hidden)) in [finding[:3] for finding in scan_text(text)]
     assert pc.match_substring_regex(strings([text]), WORTH_SCANNING)[0].as_py()
 
 
 def test_a_span_within_base64_covers_just_the_secret():
     encoded = base64.encodebytes(f"{'é' * 59} ({SECRET}) {'tail ' * 20}".encode()).decode()
-    (finding,) = scan_text(f"data/{encoded}", LIMIT)
+    (finding,) = scan_text(f"data/{encoded}")
     assert finding.layers == ("base64",)
     assert base64.b64decode(f"data/{encoded}"[finding.start : finding.end] + "=").decode() == SECRET
 
 
 def test_a_secret_that_straddles_lines_of_base64_is_found():
     encoded = base64.encodebytes(f"{'x' * 50} {SECRET}".encode()).decode()
-    assert [finding.kind for finding in scan_text(encoded, LIMIT)] == ["assign"]
+    assert [finding.kind for finding in scan_text(encoded)] == ["assign"]
 
 
 def test_nesting_has_no_depth_limit():
-    finding = scan_text("token%" + "25" * 200 + "3Dmade.up.1234", LIMIT)[0]
+    finding = scan_text("token%" + "25" * 200 + "3Dmade.up.1234")[0]
     assert (finding.kind, finding.layers) == ("assign", ("url",) * 201)
 
 
 def test_a_cycle_of_decodings_ends():
-    def mirror(layer, _):
+    def mirror(layer):
         yield replace(layer, text=layer.text[::-1])
 
-    assert [layer.text for layer in unwrap("abc", LIMIT, [mirror])] == ["abc", "cba"]
+    assert [layer.text for layer in unwrap("abc", [mirror])] == ["abc", "cba"]
 
 
-def test_a_bomb_is_reported_rather_than_passed_as_clean():
-    bomb = WRAPPERS["gzip"](" " * 50_000_000 + SECRET)
-    assert [finding[:3] for finding in scan_text(f"see {bomb}", LIMIT)] == [("unscanned", 4, 4 + len(bomb))]
+def test_a_secret_behind_twenty_megabytes_of_an_archive_is_found_in_bounded_memory():
+    bomb = WRAPPERS["gzip"](" " * 20_000_000 + SECRET)
+    tracemalloc.start()
+    findings = scan_text(f"see {bomb} there")
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert [finding[:3] for finding in findings] == [("assign", 4, 4 + len(bomb))] and peak < 8_000_000
+
+
+@pytest.fixture
+def small_pieces(monkeypatch):
+    monkeypatch.setattr(decoding, "PIECE_BYTES", 401)
+    monkeypatch.setattr(decoding, "OVERLAP", 200)
+
+
+@pytest.mark.parametrize("archive", ["gzip", "zlib", "bz2", "lzma"])
+def test_a_secret_is_found_wherever_the_pieces_of_an_archive_end(small_pieces, archive):
+    for padding in range(300, 410):
+        for hidden in (SECRET, WRAPPERS["url"](SECRET), WRAPPERS["gzip"](SECRET)):
+            assert [it.kind for it in scan_text(WRAPPERS[archive](f"{'.' * padding} {hidden} {'é' * 300}"))] == ["assign"]
+
+
+@pytest.mark.parametrize("between", ["light url", "url", "unicode", "entities", "base64", "bz2"])
+def test_an_inner_archive_that_spans_many_pieces_is_read_to_its_end(small_pieces, between):
+    inner = WRAPPERS["gzip"](f"{prose(random.Random(0), 2000)} {SECRET}")
+    text = WRAPPERS["zlib"](f"first {WRAPPERS[between](inner)} last")
+    assert len(inner) > 10 * decoding.PIECE_BYTES and [it[:3] for it in scan_text(text)] == [("assign", 0, len(text))]
+
+
+def test_an_archive_is_found_among_other_text_and_after_another():
+    harmless, guilty = (quote(gzip.compress(text.encode(), mtime=0)) for text in ("Nothing to see here.", SECRET))
+    before = f"see ?data={harmless}"
+    assert [it[:3] for it in scan_text(f"{before}{guilty} and so on")] == [("assign", len(before), len(before + guilty))]
+
+
+def test_harmless_escapes_in_a_very_long_line_open_only_their_surroundings(session):
+    link, nested, filler = "https://site.test/a b?c=d", "say hello", prose(random.Random(1), 70_000)
+    for _ in range(8):
+        link, nested = quote(link, safe=""), json.dumps({"it": nested})
+    line = f"{filler} {link} {filler} {nested} {filler}"
+    assert sum(len(layer.text) for layer in unwrap(line)) < 1.02 * len(line) and not scan_text(line)
+    assert redact_secrets(table(session, [(1, line)])).first().text == line
+
+
+@pytest.mark.parametrize("line_break", ["\n", "\r\n", " ", "\\n"])
+@pytest.mark.parametrize("headers", [[], ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0A1B2C3D", ""]])
+def test_a_private_key_is_one_span_that_spares_the_prose_around_it(line_break, headers):
+    body = base64.encodebytes(random.Random(2).randbytes(575)).decode().split()
+    lines = ["-----BEGIN RSA PRIVATE KEY-----", *headers, *body, "-----END RSA PRIVATE KEY-----"]
+    for key in (line_break.join(lines), line_break.join(lines[:-2]), line_break.join(lines).replace("+", "%2B")):
+        findings = scan_text(f"It is {key}\nand a well-known story goes on.")
+        assert max(finding[:3] for finding in findings) == ("private_key", 6, 6 + len(key))
+
+
+def test_a_mention_of_the_key_markers_is_no_finding():
+    story = prose(random.Random(3), 2000)
+    assert not scan_text(f"Look for -----BEGIN PRIVATE KEY----- and -----END PRIVATE KEY----- in {story}")
+    assert not scan_text(f"-----BEGIN PRIVATE KEY-----\n{story}\n-----END PRIVATE KEY-----")
 
 
 def test_harmless_and_broken_encodings_are_no_findings():
     harmless = [wrap("Nothing to see here, move along.") for wrap in WRAPPERS.values()]
     broken = ["%zz %E9%80 \\ud800x \\u{fffff} &#9999999; 100%", WRAPPERS["gzip"](SECRET)[:20], "x%9C\\ud800%00"]
-    assert not [text for text in harmless + broken if scan_text(text, LIMIT)]
+    assert not [text for text in harmless + broken if scan_text(text)]
 
 
 def test_plain_findings_are_exactly_the_matches_of_the_patterns(session):
@@ -124,6 +182,6 @@ def test_redaction_masks_overlapping_spans_once_and_leaves_the_rest(session):
 @settings(deadline=None)
 def test_any_jumble_of_escapes_maps_every_layer_back_into_the_text(pieces):
     text = "".join(pieces)
-    for layer in unwrap(text, LIMIT):
+    for layer in unwrap(text):
         assert len(layer.starts) == len(layer.ends) == len(layer.text)
         assert ((0 <= layer.starts) & (layer.starts < layer.ends) & (layer.ends <= len(text))).all()

@@ -10,6 +10,7 @@ from pinfold.scale.checkpoints import Measured, measure
 
 MAX_INLINE_HOSTS = 1_000
 TILE_ROWS = 512
+GRID = ("_rows", "_columns")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -67,21 +68,26 @@ def across_all_tasks(frame: DataFrame, *keys: str) -> DataFrame:
 
 
 def _join_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Deal the right rows of a key into ``_tiles`` tiles, and send each left row to all of them."""
-    copied = left.withColumn("_tile", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_tiles") - 1)))
-    dealt = right.withColumn("_tile", F.pmod(F.xxhash64(*right.columns), F.col("_tiles")))
-    on = [*keys, "_tile"]
-    copied, dealt = (across_all_tasks(side.drop("_tiles"), *on) for side in (copied, dealt))
-    return copied.join(dealt, on).drop("_tile")
+    """Lay a grid of ``_rows`` by ``_columns`` over each key. A left row fills a row of it, and a right row a column."""
+    cell = [*keys, *GRID]
+
+    def placed(side: DataFrame, dealt: str, copied: str) -> DataFrame:
+        own = side.withColumn(dealt, F.pmod(F.xxhash64(*side.columns), F.col(dealt)))
+        return across_all_tasks(own.withColumn(copied, F.expr(f"explode(sequence(0L, {copied} - 1))")), *cell)
+
+    return placed(left, *GRID).join(placed(right, *reversed(GRID)), cell).drop(*GRID)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join for keys with many rows on both sides, whose output dwarfs its input.
 
-    Adaptive execution only sees input sizes, so such a key is cut into tiles here.
+    Adaptive execution only sees input sizes, so such a key is cut into a grid here. Each cell gets about
+    ``TILE_ROWS`` distinct rows of either side, however many the key has.
     """
-    tiles = right.groupBy(*keys).agg(F.ceil(F.count("*") / TILE_ROWS).alias("_tiles"))
-    return _join_tiles(lookup(left, tiles, keys, "inner"), lookup(right, tiles, keys, "inner"), keys)
+    sides = (side.select(*keys, F.lit(1).alias(name)) for side, name in zip((left, right), GRID))
+    counted = DataFrame.unionByName(*sides, allowMissingColumns=True).groupBy(*keys)
+    grids = counted.agg(*(F.ceil(F.sum(name) / TILE_ROWS).alias(name) for name in GRID)).dropna()
+    return _join_tiles(lookup(left, grids, keys, "inner"), lookup(right, grids, keys, "inner"), keys)
 
 
 def for_each_host(rows: DataFrame, hosts: DataFrame) -> DataFrame:
@@ -92,5 +98,5 @@ def for_each_host(rows: DataFrame, hosts: DataFrame) -> DataFrame:
     names = [row.host for row in hosts.select("host").take(MAX_INLINE_HOSTS + 1)]
     if len(names) <= MAX_INLINE_HOSTS:
         return rows.select(F.explode(F.lit(names).cast("array<string>")).alias("host"), "*")
-    tiles = F.lit(max(math.ceil(rows.count() / TILE_ROWS), 1)).alias("_tiles")
-    return _join_tiles(hosts.select("host", tiles), rows.select("*", tiles), [])
+    grid = {name: F.lit(max(math.ceil(side.count() / TILE_ROWS), 1)) for side, name in zip((hosts, rows), GRID)}
+    return _join_tiles(hosts.select("host").withColumns(grid), rows.withColumns(grid), [])

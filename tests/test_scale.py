@@ -93,6 +93,17 @@ def test_every_row_reaches_every_host_without_a_cross_join(spark, monkeypatch, p
     assert not re.search("Cartesian|NestedLoop", plan_of(result))
 
 
+def test_a_key_that_is_hot_on_both_sides_meets_in_cells_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TILE_ROWS", 50)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "101")
+    left = session.range(1000).selectExpr("id div 990 AS key", "id AS a")
+    right = session.range(100).selectExpr("0L AS key", "id AS b")
+    joined = joins.tiled_join(left, right, ["key"]).selectExpr("*", "spark_partition_id() AS task").toPandas()
+    assert len(joined) == len(joined[["a", "b"]].drop_duplicates()) == 990 * 100
+    assert joined.groupby("task").a.nunique().max() <= 4 * 50
+
+
 @pytest.mark.parametrize("session", ["spark", "cluster_like"], ids=["the keys are few", "the keys are many"])
 def test_copies_go_and_wanted_rows_stay_on_both_sides_of_the_size_check(request, session):
     spark = request.getfixturevalue(session)

@@ -1,5 +1,6 @@
-"""Strongly connected components of a graph given as ``src`` and ``dst`` columns."""
+"""Strongly connected components of a graph given as ``src`` and ``dst`` columns, and connected ones."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -89,3 +90,31 @@ def strong_components(edges: DataFrame) -> DataFrame:
     members = stage(reduce(DataFrame.unionByName, found))
     groups = members.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(members, groups.where("size > 1"), "label", "inner").drop("label")
+
+
+def _neighbourhoods(edges: DataFrame) -> DataFrame:
+    """For each node with a smaller neighbour, the ``least`` of them, and whether it ``is_leaf`` of a star."""
+    ends = edges.selectExpr("inline(array(struct(high AS node, low AS other), struct(low AS node, high AS other)))")
+    return (
+        ends.groupBy("node")
+        .agg(F.min("other").alias("least"), (F.min("other") == F.max("other")).alias("is_leaf"))
+        .where("least < node")
+    )
+
+
+def connected_components(links: DataFrame, keep: Callable[[DataFrame], DataFrame] = stage) -> DataFrame:
+    """The ``root`` (smallest member) of each ``node`` that is not one itself, given links from ``a`` to ``b``.
+
+    Large-star and small-star steps alternate (Kiveris and others, 2014), and ``keep`` stores each. Their number grows
+    with the logarithm of a component's size, and no neighbourhood is ever gathered.
+    """
+    edges = keep(links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low"))
+    while True:
+        nodes = keep(_neighbourhoods(edges))
+        if nodes.where("NOT is_leaf").isEmpty():
+            return nodes.selectExpr("node", "least AS root")
+        lowered = lookup(edges, nodes.selectExpr("node AS low", "least"), "low")
+        lowered = lowered.selectExpr("high", "coalesce(least, low) AS low")
+        least = lowered.groupBy("high").agg(F.min("low").alias("least"))
+        moved = lookup(lowered, least, "high", "inner").selectExpr("if(low = least, high, low) AS high", "least AS low")
+        edges = keep(moved.distinct())

@@ -128,15 +128,27 @@ def spread(seeds: DataFrame, edges: DataFrame, needs: Needs) -> DataFrame:
     return _spread_by_batches(links.frame, links.rows, needs)
 
 
+def passable_edges(seeds: DataFrame, shared_edges: DataFrame, barriers: DataFrame) -> DataFrame:
+    """Each host's copy of the edges that end at none of its barriers.
+
+    Unless all copies together would fit one batch, the graph is first cut to what any seed reaches.
+    """
+    hosts, edges = measure(seeds.select("host").distinct()), measure(shared_edges)
+    relevant = edges.frame
+    if hosts.rows * edges.rows > BATCH_ROWS:
+        reached = shortest_walks(seeds.selectExpr("name AS node").distinct(), edges.frame)
+        relevant = lookup(edges.frame, reached.selectExpr("node AS src"), "src", "left_semi")
+    copies = for_each_host(relevant, hosts.frame)
+    return copies.join(barriers.selectExpr("host", "name AS dst"), ["host", "dst"], "left_anti")
+
+
 def spread_up_to(seeds: DataFrame, shared_edges: DataFrame, barriers: DataFrame) -> DataFrame:
     """Like :func:`spread` by any edge, where hosts share one graph and differ in what they may not enter.
 
     Args:
         seeds: ``host`` and ``name`` of the nodes marked at the start.
-        shared_edges: Distinct ``src`` and ``dst``. Each host gets those that end at none of its barriers.
+        shared_edges: Distinct ``src`` and ``dst``.
         barriers: ``host`` and ``name`` of the nodes that the mark never reaches. They are read once.
     """
-    seeds = materialize(seeds.select(NODE))
-    copies = for_each_host(shared_edges, seeds.select("host").distinct())
-    passable = copies.join(barriers.selectExpr("host", "name AS dst"), ["host", "dst"], "left_anti")
-    return spread(seeds, passable, Needs.ANY)
+    seeds = materialize(seeds.select(NODE).distinct())
+    return spread(seeds, passable_edges(seeds, shared_edges, barriers), Needs.ANY)

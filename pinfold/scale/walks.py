@@ -95,7 +95,7 @@ def growing_strides(edges: DataFrame, pick: Pick = F.min) -> Iterator[Stride]:
         stride = _doubled(stride, pick, budget) if stride.can_grow else None
 
 
-def _walk(starts: DataFrame, edges: DataFrame, per: Sequence[str], pick: Pick) -> DataFrame:
+def _walk(starts: DataFrame, edges: DataFrame, per: Sequence[str], pick: Pick, by_depth: bool = True) -> DataFrame:
     """Improve each node's ``best`` walk until none ``is_due`` to be continued.
 
     A stride covers everything short of its end, so a walk is continued only where one used its
@@ -105,7 +105,8 @@ def _walk(starts: DataFrame, edges: DataFrame, per: Sequence[str], pick: Pick) -
     """
     key = [*per, "node"]
     carried = [column for column in starts.columns if column not in key]
-    walk = F.struct("depth", *carried) if carried else F.col("depth")
+    ranked = ["depth", *carried] if by_depth else [*carried, "depth"]
+    walk = F.struct(*ranked) if carried else F.col("depth")
     unpacked = ["best.*"] if carried else [F.col("best").alias("depth")]
     begun = starts.withColumn("depth", F.lit(0)).select(*key, walk.alias("best"), walk.alias("continued"))
     state = measure(begun.withColumn("is_due", F.lit(True)), n_due=F.count("*"))
@@ -148,6 +149,15 @@ def shortest_walks(starts: DataFrame, edges: DataFrame, per: Sequence[str] = ())
     return _walk(starts, edges, per, F.min)
 
 
+def lowest_labels(starts: DataFrame, edges: DataFrame) -> DataFrame:
+    """Every ``node`` reachable from the starts, with the smallest ``label`` among those that reach it.
+
+    Only the best label so far travels, so there is one row for a node however many starts lead to it.
+    """
+    lowest = starts.groupBy("node").agg(F.min("label").alias("label"))
+    return _walk(lowest, edges, (), F.min, by_depth=False).select("node", "label")
+
+
 def longest_walks(edges: DataFrame) -> DataFrame:
     """Each ``node`` of an acyclic graph, with the most edges on any walk that ends there as ``depth``."""
     return _walk(edges.select(F.col("src").alias("node")).distinct(), edges, (), F.max)

@@ -5,8 +5,8 @@ from collections import Counter
 
 import pytest
 
-from pinfold.scale import spreading, walks
-from pinfold.scale.components import strong_components
+from pinfold.scale import spreading, walks, waves
+from pinfold.scale.components import connected_components, strong_components
 from pinfold.scale.pagerank import pagerank
 from pinfold.scale.spreading import Needs, spread, spread_up_to
 from tests.support import bag, frame, records
@@ -129,3 +129,45 @@ def test_each_host_stops_at_its_own_barriers(spark, monkeypatch, batch_rows):
     )
     expected = [(host, *item) for host in barred for item in distances(edges, ["c0"], barred[host]).items()]
     assert bag(result) == bag(expected)
+
+
+def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
+    draw = random.Random(2)
+    line = draw.sample(range(60), 60)
+    links = [*zip(line, line[1:]), *((150, leaf) for leaf in range(100, 200))]
+    links += [(draw.randrange(200, 400), draw.randrange(200, 400)) for _ in range(150)]
+    roots = {node: min(distances([*links, *(link[::-1] for link in links)], [node])) for node in range(400)}
+    expected = [(node, root) for node, root in roots.items() if node != root]
+    assert bag(connected_components(frame(spark, "a long, b long", links))) == bag(expected)
+
+
+def test_the_lowest_label_wins_however_far_it_comes_from(spark, any_budget):
+    edges, starts = random_edges(5, 30, 45), [("n1", "c"), ("n2", "b"), ("n2", "d"), ("n3", "a"), ("alone", "e")]
+    offers = sorted(((label, node) for start, label in starts for node in distances(edges, [start])), reverse=True)
+    result = walks.lowest_labels(frame(spark, "node string, label string", starts), frame(spark, EDGES, edges))
+    assert bag(result) == bag(list({node: label for label, node in offers}.items()))
+
+
+def test_hosts_get_only_the_edges_that_their_seeds_reach(spark, monkeypatch):
+    monkeypatch.setattr(spreading, "BATCH_ROWS", 1000)
+    edges = chain("c", 3) + [(f"other{place}", "c3") for place in range(2000)]
+    seeds = frame(spark, "host string, name string", [(f"h{host}", "c0") for host in range(24)])
+    assert spreading.passable_edges(seeds, frame(spark, EDGES, edges), seeds.limit(0)).count() == 24 * 3
+
+
+def plain_waves(edges, nodes):
+    """One more than the highest wave among the nodes that a node reaches and that do not reach it."""
+    reach, found = {node: distances(edges, [node]) for node in nodes}, {}
+    for node in sorted(nodes, key=lambda node: len(reach[node])):
+        earlier = [other for other in reach[node] if other in reach and node not in reach[other]]
+        found[node] = 1 + max((found[other] for other in earlier), default=-1)
+    return found
+
+
+@pytest.mark.parametrize("batch_edges", [100_000, 25], ids=["in batches", "the large ones by joins"])
+def test_each_graph_has_waves_of_its_own(spark, monkeypatch, batch_edges):
+    monkeypatch.setattr(waves, "BATCH_EDGES", batch_edges)
+    graphs = {f"g{size}": [edge for edge in random_edges(size, 25, size) if len(set(edge)) > 1] for size in range(40)}
+    rows = [(graph, *edge) for graph, edges in graphs.items() for edge in edges]
+    expected = [(graph, *it) for graph, edges in graphs.items() for it in plain_waves(edges, set(sum(edges, ()))).items()]
+    assert bag(waves.waves_of_each(frame(spark, f"graph string, {EDGES}", rows))) == bag(expected)

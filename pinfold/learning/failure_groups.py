@@ -2,7 +2,7 @@
 
 import numpy as np
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import BisectingKMeans, KMeans
 from pyspark.ml.feature import IDF, ElementwiseProduct, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +12,14 @@ from pinfold.learning.models import hash_tokens
 from pinfold.operators.builds import STEP, build_steps
 from pinfold.scale.checkpoints import materialize, measure
 from pinfold.scale.joins import lookup
-from pinfold.scale.ordering import running, total
 
 MAX_GROUPS = 12
 MAX_ITERATIONS = 20
 SEED = 17
 
-# So many of the groups are held back, to divide one that takes most of the logs.
+# So many of the groups are held back, to divide one that takes more than this share of the logs.
 SPARE_GROUPS = 2
+MAX_SHARE = 0.6
 
 
 def _term_weights(vectors: DataFrame, n_logs: int) -> ElementwiseProduct:
@@ -29,19 +29,22 @@ def _term_weights(vectors: DataFrame, n_logs: int) -> ElementwiseProduct:
     return ElementwiseProduct(scalingVec=rarity * recurrence**2, inputCol="present", outputCol="weighted")
 
 
-def _divide_majority(grouped: DataFrame, n_logs: int, first_spare: int) -> DataFrame:
-    """With more causes than groups, k-means lumps the long tail together. Such a lump is cut into even parts.
+def _bisect_lumps(grouped: DataFrame, n_logs: int, spare_ids: range) -> DataFrame:
+    """With more causes than groups, k-means lumps the long tail together. Such a lump is bisected by its content.
 
-    Its looks are lined up by their MinHash, which tends to keep similar ones side by side.
+    The halves start on either side of the lump's centre, so they come out of like size, and each log then moves to
+    the half that it resembles more, so a cause stays together.
     """
-    largest = grouped.groupBy("cluster_id").count().orderBy(F.desc("count")).first()
-    if 2 * largest["count"] <= n_logs:
-        return grouped
-    looks = grouped.where(F.col("cluster_id") == largest.cluster_id).groupBy("min_hash", "look").count()
-    part = F.expr(f"int(before * {SPARE_GROUPS + 1} div {largest['count']})")
-    lined_up = running(looks, [], ["min_hash", "look"], before=total(F.col("count")))
-    moved = lined_up.where(part > 0).select("look", (part + (first_spare - 1)).alias("spare"))
-    return lookup(grouped, moved, "look").withColumn("cluster_id", F.coalesce("spare", "cluster_id"))
+    for spare_id in spare_ids:
+        largest = grouped.groupBy("cluster_id").count().orderBy(F.desc("count")).first()
+        if largest["count"] <= MAX_SHARE * n_logs:
+            break
+        in_lump = F.col("cluster_id") == largest.cluster_id
+        bisection = BisectingKMeans(k=2, maxIter=MAX_ITERATIONS, seed=SEED, predictionCol="half")
+        halved = bisection.fit(grouped.where(in_lump)).transform(grouped)
+        moved = F.when(in_lump & (F.col("half") == 1), spare_id).otherwise(F.col("cluster_id"))
+        grouped = materialize(halved.withColumn("cluster_id", moved).drop("half"))
+    return grouped
 
 
 def group_failures(results: DataFrame, max_groups: int = MAX_GROUPS) -> DataFrame:
@@ -54,8 +57,7 @@ def group_failures(results: DataFrame, max_groups: int = MAX_GROUPS) -> DataFram
     described = failed.select(
         *STEP, "name", logs.needs_key(F.col("log")).alias("needs_key"), logs.terms(F.col("log")).alias("tokens")
     )
-    min_hash = F.array_min(F.transform("tokens", lambda token: F.xxhash64(token)))
-    hashed = hash_tokens(described.distinct()).withColumns({"look": F.xxhash64("present"), "min_hash": min_hash})
+    hashed = hash_tokens(described.distinct()).withColumn("look", F.xxhash64("present"))
     failures = measure(hashed.drop("tokens"))
     columns = [*STEP, "name", "needs_key", "cluster_id", "look"]
     n_groups = failures.frame.select("look").distinct().limit(max(max_groups - SPARE_GROUPS, 1)).count()
@@ -67,8 +69,9 @@ def group_failures(results: DataFrame, max_groups: int = MAX_GROUPS) -> DataFram
         KMeans(k=n_groups, maxIter=MAX_ITERATIONS, seed=SEED, predictionCol="cluster_id"),
     ]
     clustered = Pipeline(stages=stages).fit(failures.frame).transform(failures.frame)
-    clustered = materialize(clustered.select(*columns, "min_hash"))
-    return _divide_majority(clustered, failures.rows, n_groups).select(columns)
+    clustered = materialize(clustered.select(*columns, "features"))
+    spare_ids = range(n_groups, min(n_groups + SPARE_GROUPS, max_groups))
+    return _bisect_lumps(clustered, failures.rows, spare_ids).select(columns)
 
 
 def describe_groups(grouped: DataFrame, results: DataFrame) -> DataFrame:

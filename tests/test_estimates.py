@@ -172,6 +172,18 @@ def test_a_long_tail_of_rare_causes_is_not_lumped_into_one_group(spark, inputs):
     assert (failures.groupby("name").cluster_id.nunique() == 1).all()
 
 
+def test_a_cause_behind_most_failures_stays_one_group(spark, inputs):
+    def word(number):
+        return "".join(chr(ord("a") + int(digit)) for digit in f"{number:03d}")
+
+    # The logs are made up for the test.
+    causes = [0] * 550 + list(range(1, 16)) * 30
+    logs = [f"building {word(run)}pkg\n{word(it)}lib lacks {word(it)}header\nit stopped" for run, it in enumerate(causes)]
+    steps = [(run, 0, "build", f"c{causes[run]}", 1, log, None, None, june()) for run, log in enumerate(logs)]
+    failures = predictions.cluster_build_failures(spark, inputs(run_results=steps)).toPandas()
+    assert (failures.groupby("name").cluster_id.nunique() == 1).all() and failures.cluster_id.value_counts().max() == 550
+
+
 def test_a_rare_token_that_decides_the_label_is_learned_among_many_common_ones(spark):
     draw, common = random.Random(0), [f"common {number}" for number in range(300)]
     labels = [float(draw.random() < 0.05) for _ in range(1_500)]

@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinfold.llm.arrays import bounds_of, changes, list_sizes, lists, owners_of, slabs
-from pinfold.llm.components import connected_components
 from pinfold.llm.cross_polytope import KEY_BITS, CrossPolytopeIndex, padded_width
 from pinfold.llm.tasks import store
 from pinfold.scale.checkpoints import measure
+from pinfold.scale.components import connected_components
 from pinfold.scale.joins import across_all_tasks, lookup
 
 # Buckets with more nodes than this are searched for cliques, and again if that settles this share of their nodes.
@@ -272,7 +272,7 @@ def near_embedding_groups(
     counted = counted.selectExpr(*PRINTS, "vec_id AS root", "weight - 1 + zeroifnull(n_links) AS n_links")
     members = store(lookup(rows.select("vec_id", *prints), counted, PRINTS).drop(*PRINTS))
     edges = links.select("vec_id", "root").union(members.select("vec_id", "root")).toDF("a", "b")
-    roots = connected_components(edges).toDF("vec_id", "component_id")
+    roots = connected_components(edges, store).toDF("vec_id", "component_id")
     return lookup(members, roots, "vec_id").selectExpr(
         "vec_id", "zeroifnull(n_links) AS n_links", "coalesce(component_id, vec_id) AS component_id"
     )

@@ -18,9 +18,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pinfold.llm.components import connected_components
 from pinfold.llm.shingles import ShingleSets, shingle_sets
 from pinfold.llm.tasks import store, texts_of
+from pinfold.scale.components import connected_components
 from pinfold.scale.joins import lookup, tiled_join
 
 # A shingle's place in the order is the logarithm of its frequency, followed by this many bits of its hash.
@@ -180,10 +180,10 @@ def _relabel(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _grouped_members(sets: FragmentedSets) -> DataFrame:
     """Every row with the ``first`` row of its group, by id with nulls last, and then by variant."""
-    near = connected_components(_links(_meet_leaders(sets.prefixes), sets))
+    near = connected_components(_links(_meet_leaders(sets.prefixes), sets), store)
     placed = _relabel(sets.prefixes.withColumn("root", F.col("entry.node")), near)
     bridges = store(_links(_meet_strangers(placed, sets.threshold), sets).select("a", "b"))
-    roots = near if bridges.isEmpty() else connected_components(bridges.union(near))
+    roots = near if bridges.isEmpty() else connected_components(bridges.union(near), store)
     members = _relabel(sets.members.withColumnRenamed("node", "root"), roots)
     rank = F.struct(F.isnull("doc_id").alias("is_unnamed"), "doc_id", "variant")
     return lookup(members, members.groupBy("root").agg(F.min(rank).alias("first")), "root")

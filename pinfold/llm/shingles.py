@@ -7,7 +7,7 @@ place. However common a shingle is, its range hears of it once per chunk.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -26,7 +26,7 @@ TEXT_BYTES_PER_RANGE = 6 << 20
 SEVERAL = np.iinfo(np.uint16).max
 
 SIEVED = "node long, doc_id long, variant long, size long, digest array<long>, shingles array<long>"
-MESSAGE = f"address long, packed binary, holders binary, {SIEVED}"
+MESSAGE = f"address int, packed binary, holders binary, {SIEVED}"
 
 
 class ShingleSets(NamedTuple):
@@ -63,7 +63,7 @@ def _unpack(column: pa.ChunkedArray, kind: type) -> np.ndarray:
 
 def _homes(nodes: np.ndarray, n_ranges: int) -> np.ndarray:
     """The address at which each node's row and the answers for it meet."""
-    return (mix(nodes.view(np.uint64)) % np.uint64(n_ranges)).view(np.int64)
+    return (mix(nodes.view(np.uint64)) % np.uint64(n_ranges)).astype(np.int32)
 
 
 def _texts_and_packs(messages: pa.Table) -> tuple[pa.Table, pa.Table]:
@@ -135,6 +135,11 @@ def shingle_sets(texts: DataFrame, shingle_words: int) -> ShingleSets:
     # Sorted, a task that is run again numbers its rows and cuts its chunks as it did the first time.
     numbered = texts.sortWithinPartitions("doc_id", "variant").withColumn("node", F.monotonically_increasing_id())
     messages = map_partitions(numbered, partial(_messages, shingle_words=shingle_words, n_ranges=n_ranges), MESSAGE)
-    answers = store(messages.groupBy("address").applyInArrow(lambda group: _sieve(group, n_ranges), MESSAGE))
-    sieved = store(answers.groupBy("address").applyInArrow(_deliver, SIEVED))
+
+    def at_each_address(sent: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        """One task for each address, so that a task's input stays the same as the corpus grows."""
+        return store(sent.repartitionById(n_ranges, "address").groupBy("address").applyInArrow(work, schema))
+
+    answers = at_each_address(messages, lambda group: _sieve(group, n_ranges), MESSAGE)
+    sieved = at_each_address(answers, _deliver, SIEVED)
     return ShingleSets(sieved.drop("shingles"), sieved.select("node", "shingles"))

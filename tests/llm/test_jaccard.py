@@ -5,7 +5,6 @@ from itertools import combinations
 
 import pytest
 
-from pinfold.llm.components import connected_components
 from pinfold.llm.jaccard import drop_near_copies, similar_groups, similar_pairs
 from pinfold.llm.shingles import shingle_sets
 from tests.llm.corpus import ODD_TEXTS, edited, prose, table, windows_of, words_of
@@ -86,15 +85,6 @@ def test_an_empty_table_has_no_groups(session):
     assert similar_groups(table(session, [])).isEmpty()
 
 
-def test_components_of_a_long_chain_a_star_and_a_random_graph(session):
-    draw = random.Random(2)
-    chain = draw.sample(range(60), 60)
-    links = [*zip(chain, chain[1:]), *((150, leaf) for leaf in range(100, 200))]
-    links += [(draw.randrange(200, 400), draw.randrange(200, 400)) for _ in range(150)]
-    expected = [(node, root) for node, root in roots_of(range(400), links).items() if node != root]
-    assert bag(connected_components(frame(session, "a long, b long", links))) == bag(expected)
-
-
 def test_a_task_that_is_run_again_sends_the_same_whatever_the_order_of_its_rows(session, rows):
     def sieved(ordered):
         texts = frame(session, "doc_id long, text string", ordered).selectExpr("*", "xxhash64(text) AS variant")

@@ -13,7 +13,6 @@ from functools import cached_property
 from pathlib import Path
 
 import numpy as np
-import tiktoken
 
 # The opening and closing marker of each role. Any other role is spelled out, between NAMED and SAYS.
 MARKERS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assistant": ("<s>", "</s>")}
@@ -22,8 +21,9 @@ CONTROLS = [*(marker for pair in MARKERS.values() for marker in pair), NAMED, SA
 TRAINED_ROLE = "assistant"
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
-# How byte-level BPE vocabularies of this kind split text before merging.
-PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE vocabularies of this kind split text before merging. Taking long white space in blocks gives
+# the same pieces, and keeps the matcher's stack small.
+PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{512}(?=\s\s))*\s+(?!\S)|\s+"""
 
 
 def _spelled(backslashes: str) -> re.Pattern:
@@ -64,29 +64,32 @@ class ChatTokenizer:
     """
 
     def __init__(self, path: str | None = None):
+        if not path and "TOKENIZER_DIR" not in os.environ:
+            raise ValueError(f"give a vocabulary file, or set TOKENIZER_DIR to a folder that has {DEFAULT_VOCABULARY}")
         self.vocabulary = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes()
 
     def __getstate__(self) -> dict:
         return {"vocabulary": self.vocabulary}
 
     @cached_property
-    def encoding(self) -> tiktoken.Encoding:
+    def encoding(self):
+        """The ``tiktoken`` encoding. That package is optional, and no other operator needs it."""
+        import tiktoken
+
         fields = self.vocabulary.split()
         ranks = dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2])))
         controls = {control: token for token, control in enumerate(CONTROLS, max(ranks.values()) + 1)}
         return tiktoken.Encoding("chat", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=controls)
 
-    def _text_tokens(self, text: str) -> list[np.ndarray]:
-        """Merging is quadratic in an unbroken run, so a text is encoded in parts, cut between words if possible."""
-        parts = re.findall(r"(?s).{1,4096}(?= \S|\Z)|.{1,4096}", escape(text))
-        return [self.encoding.encode_to_numpy(part, disallowed_special=()) for part in parts]
+    def _text_tokens(self, text: str) -> np.ndarray:
+        return self.encoding.encode_to_numpy(escape(text), disallowed_special=())
 
     def encode_turn(self, role: str, text: str, train_on_end: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """A turn's tokens, and which are under the loss: the assistant's text and, on request, its closing marker."""
         markers = (*MARKERS.get(role, (NAMED, DONE)), SAYS)
         opening, closing, says = ([self.encoding.encode_single_token(marker)] for marker in markers)
-        head = [opening] if role in MARKERS else [opening, *self._text_tokens(role), says]
-        tokens = np.concatenate([*head, *self._text_tokens(text), closing], dtype=np.int32)
+        head = [opening] if role in MARKERS else [opening, self._text_tokens(role), says]
+        tokens = np.concatenate([*head, self._text_tokens(text), closing], dtype=np.int32)
         loss = np.full(len(tokens), role == TRAINED_ROLE)
         loss[0] = False
         loss[-1] &= train_on_end

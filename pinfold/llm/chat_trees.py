@@ -6,8 +6,9 @@ attends to those, and causally within the turn, sees every conversation exactly
 
 A tree is never gathered whole, since one system prompt may open a third of all conversations. Equal
 conversations are first merged. Spark then sorts the others depth-first and cuts a large tree into *parts* by a
-running total. Each part is a sequence of its own, which repeats only the path that leads to it. All of that is
-decided on digests of the turns; texts move only afterwards, and only those of one of each set of equal conversations.
+running total of what each adds to the one before. Each part is a sequence of its own. It has to repeat the path that
+leads to it, but only as context: a turn is under the loss in the first part that has it, and nowhere else. All of
+that is decided on digests of the turns; texts move only afterwards, for one of each set of equal conversations.
 """
 
 from functools import partial
@@ -19,30 +20,34 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pinfold.llm.arrays import lists
+from pinfold.llm.arrays import bounds_of, lists, ranges
 from pinfold.llm.chat_template import ChatTokenizer, parse_turns
 from pinfold.llm.tasks import Columns, map_slices, store
 from pinfold.scale.checkpoints import measure
 from pinfold.scale.joins import across_all_tasks, lookup
-from pinfold.scale.ordering import running, total
+from pinfold.scale.ordering import highest, running, total
 
 INTERVALS = "array<struct<start: int, end: int>>"
 SEQUENCE = f"""tree string, part long, token_ids array<int>, position_ids array<int>, loss_mask array<boolean>,
-    nodes array<struct<start: int, end: int, ancestors: {INTERVALS}>>,
+    inherited_mask array<boolean>, nodes array<struct<start: int, end: int, ancestors: {INTERVALS}>>,
     endings array<struct<dialogue: string, node: int>>"""
 DIALOGUE = "dialogue string, turns array<struct<role: string, text: string>>, loss_text string, formatted string"
 PER_TOKEN = ["token_ids", "loss_mask", "position_ids"]
+MASKED_TOKENS = ["token_ids", "loss_mask", "inherited_mask"]
 ROWS_AT_ONCE = 64
 DIGEST_BYTES = 16
+# What a turn's markers count for in the size of a part.
+MARKER_CHARS = 8
 
 
 class ChatTrees(NamedTuple):
     """Formatted conversations.
 
     ``sequences`` has a row for each ``tree`` and ``part``, with ``token_ids``, ``position_ids``, ``loss_mask``,
-    its turns as ``nodes``, and ``endings``: the node at which each ``dialogue`` ends. ``members`` gives each
-    ``conv_id`` its ``dialogue``, a digest of its turns. The sequences are tokenized whenever they are read, so
-    write them out before using them more than once.
+    its turns as ``nodes``, and ``endings``: the node at which each ``dialogue`` ends. Its first tokens may be those
+    of earlier parts, and ``inherited_mask`` is the loss mask that they have there. ``members`` gives each ``conv_id``
+    its ``dialogue``, a digest of its turns. The sequences are tokenized whenever they are read, so write them out
+    before using them more than once.
     """
 
     sequences: DataFrame
@@ -81,14 +86,24 @@ def _lay_out(dialogues: list[dict], tokenizer: ChatTokenizer, train_on_end: bool
 def _write_sequences(parts: pa.RecordBatch, tokenizer: ChatTokenizer, train_on_end: bool) -> Columns:
     nodes, endings, written = zip(*(_lay_out(part, tokenizer, train_on_end) for part in parts["dialogues"].to_pylist()))
     sizes, columns = [of_part[-1]["end"] for of_part in nodes], zip(*chain.from_iterable(written))
-    per_token = {name: lists(np.concatenate(arrays), sizes) for name, arrays in zip(PER_TOKEN, columns)}
-    return {"tree": parts["tree"], "part": parts["part"], "nodes": nodes, "endings": endings, **per_token}
+    per_token = dict(zip(PER_TOKEN, map(np.concatenate, columns)))
+    n_inherited = np.array([of_part[first]["start"] for of_part, first in zip(nodes, parts["n_shared"].to_pylist())])
+    inherited = ranges(bounds_of(sizes)[:-1], n_inherited)
+    inherited_mask, per_token["loss_mask"][inherited] = lists(per_token["loss_mask"][inherited], n_inherited), False
+    return {
+        **{name: lists(values, sizes) for name, values in per_token.items()},
+        **{name: parts[name] for name in ("tree", "part")},
+        "inherited_mask": inherited_mask,
+        "nodes": nodes,
+        "endings": endings,
+    }
 
 
 def _read_sequences(sequences: pa.RecordBatch, tokenizer: ChatTokenizer) -> Columns:
     read = []
     for row, (nodes, endings) in enumerate(zip(sequences["nodes"].to_pylist(), sequences["endings"].to_pylist())):
-        tokens, loss = (np.asarray(sequences[name][row].values) for name in ("token_ids", "loss_mask"))
+        tokens, own, inherited = (np.asarray(sequences[name][row].values) for name in MASKED_TOKENS)
+        loss = np.append(inherited, own[len(inherited) :])
         for ending in endings:
             path = _path_intervals(nodes[ending["node"]])
             seen = np.concatenate([np.arange(span["start"], span["end"]) for span in path])
@@ -108,27 +123,42 @@ def _turns(conversations: DataFrame) -> DataFrame:
 
 
 def _outlines(turns: DataFrame) -> DataFrame:
-    """Each ``conversation`` with its ``size`` and its ``path``: the digests of its turns in order, end to end.
+    """Each ``conversation`` with the ``sizes`` of its turns and its ``path``: their digests in order, end to end.
 
     Sorting by path is a depth-first order. A text is carried along only where it has to break a tie.
     """
     ties = measure(turns.groupBy("conversation", "place").count().where("count > 1"))
     digest = f"substring(unhex(sha2(concat(length(said.role), ':', said.role, said.text), 256)), 1, {DIGEST_BYTES})"
+    size = f"length(said.role) + length(said.text) + {MARKER_CHARS}"
     steps = lookup(turns, ties.join_side, ["conversation", "place"]).selectExpr(
-        "conversation",
-        f"struct(place, if(count > 1, said, NULL) AS tiebreak, {digest} AS digest) AS step",
-        "length(said.role) + length(said.text) + 8 AS size",
+        "conversation", f"struct(place, if(count > 1, said, NULL) AS tiebreak, {digest} AS digest, {size} AS size) AS it"
     )
-    path = "unhex(array_join(transform(sort_array(collect_list(step)), it -> hex(it.digest)), '')) AS path"
-    return steps.groupBy("conversation").agg(F.expr(path), F.sum("size").alias("size"))
+    ordered = steps.groupBy("conversation").agg(F.sort_array(F.collect_list("it")).alias("steps"))
+    path = "unhex(array_join(transform(steps, it -> hex(it.digest)), '')) AS path"
+    return ordered.selectExpr("conversation", path, "steps.size AS sizes")
 
 
 def _placements(outlines: DataFrame, part_chars: int) -> DataFrame:
-    """For each ``dialogue``, its ``tree``, its ``part`` and the one ``conversation`` that lends it the texts."""
-    distinct = outlines.groupBy("path", "size").agg(F.min("conversation").alias("conversation"))
+    """For each ``dialogue``, its ``tree``, its ``part`` and the one ``conversation`` that lends it the texts.
+
+    It owns all but the ``n_shared`` turns that it has in common with the dialogue before it, and its ``offset`` is
+    the size of what the earlier ones own.
+    """
+    distinct = outlines.groupBy("path", "sizes").agg(F.min("conversation").alias("conversation"))
     rooted = distinct.withColumn("root", F.substring("path", 1, DIGEST_BYTES))
-    return running(rooted, ["root"], ["path"], before=total(F.col("size"))).selectExpr(
-        "conversation", "md5(path) AS dialogue", "lower(hex(root)) AS tree", f"before div {part_chars} AS part"
+    step = f"1 + {DIGEST_BYTES} * depth, {DIGEST_BYTES}"
+    agreed = f"transform(sizes, (size, depth) -> substring(path, {step}) <=> substring(previous, {step}))"
+    compared = running(rooted, ["root"], ["path"], previous=highest(F.col("path"))).selectExpr(
+        "* EXCEPT (previous)", f"int(array_position({agreed}, false)) - 1 AS n_shared"
+    )
+    owned = F.expr("aggregate(slice(sizes, n_shared + 1, size(sizes)), 0L, (total, size) -> total + size)")
+    return running(compared, ["root"], ["path"], offset=total(owned)).selectExpr(
+        "conversation",
+        "md5(path) AS dialogue",
+        "lower(hex(root)) AS tree",
+        f"offset div {part_chars} AS part",
+        "offset",
+        "n_shared",
     )
 
 
@@ -137,8 +167,9 @@ def format_chat_trees(
 ) -> ChatTrees:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    A part takes conversations until they add up to ``part_chars`` characters, shared ones included. A conversation
-    is never cut, however long. The loss covers the assistant's texts, and their closing markers if ``train_on_end``.
+    A part takes conversations until their new turns add up to ``part_chars`` characters, so a tree of that size is
+    one sequence however many conversations share it. A conversation is never cut, however long. The loss covers each
+    of the assistant's texts in a tree once, whatever ``part_chars``, and their closing markers if ``train_on_end``.
 
     A null role or text is empty. Rows are ordered by turn, nulls last, and ties by role and text; a repeated row is
     said twice. Rows with a null id are one conversation. Bytes that are not UTF-8 become U+FFFD. Other columns are
@@ -149,10 +180,13 @@ def format_chat_trees(
     placements = measure(_placements(outlines, part_chars))
     parts = (
         across_all_tasks(lookup(turns, placements.join_side, "conversation", "inner"), "tree", "part")
-        .groupBy("tree", "part", "dialogue")
+        .groupBy("tree", "part", "offset", "n_shared", "dialogue")
         .agg(F.sort_array(F.collect_list(F.struct("place", "said"))).said.alias("turns"))
         .groupBy("tree", "part")
-        .agg(F.sort_array(F.collect_list(F.struct("turns", "dialogue"))).alias("dialogues"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("offset", "turns", "dialogue"))).alias("dialogues"),
+            F.min_by("n_shared", "offset").alias("n_shared"),
+        )
     )
     write = partial(_write_sequences, tokenizer=tokenizer, train_on_end=train_on_end)
     members = outlines.selectExpr("conversation.conv_id", "md5(path) AS dialogue")
@@ -162,9 +196,9 @@ def format_chat_trees(
 def read_dialogues(sequences: DataFrame, tokenizer: ChatTokenizer) -> DataFrame:
     """Each ``dialogue`` as a model would see it, by following the attention intervals through the tokens.
 
-    Returns its ``turns``, the ``loss_text`` under the mask, unescaped, and the ``formatted`` text.
+    Returns its ``turns``, the ``loss_text`` under the mask of any part, unescaped, and the ``formatted`` text.
     """
-    needed = sequences.select("token_ids", "loss_mask", "nodes", "endings")
+    needed = sequences.select(*MASKED_TOKENS, "nodes", "endings")
     return map_slices(needed, partial(_read_sequences, tokenizer=tokenizer), DIALOGUE, ROWS_AT_ONCE)
 
 

@@ -1,6 +1,9 @@
 """Prefix trees must show a model each conversation as if it stood alone. All turns are made up for the tests."""
 
 import random
+import subprocess
+import sys
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -46,31 +49,70 @@ def as_rows(conversations):
     return [(conv_id, 3 * at, *turn) for conv_id, turns in conversations.items() for at, turn in enumerate(turns)]
 
 
-@pytest.mark.parametrize("part_chars", [1 << 17, 600], ids=["whole", "cut"])
+@pytest.mark.parametrize("part_chars", [1 << 17, 250], ids=["whole", "cut"])
 def test_each_path_has_the_tokens_and_positions_of_its_conversation(session, tokenizer, part_chars):
     conversations = branching_conversations(random.Random(2))
     trees = format_chat_trees(table(session, as_rows(conversations), CONVERSATIONS), tokenizer, part_chars)
-    sequences, seen = records(trees.sequences), {}
+    sequences, seen, trained = records(trees.sequences), {}, []
     for sequence in sequences:
+        mask = sequence["inherited_mask"] + sequence["loss_mask"][len(sequence["inherited_mask"]) :]
         for node in sequence["nodes"]:
             assert all(span["end"] <= node["start"] for span in node["ancestors"])
+            context = [token for span in node["ancestors"] for token in sequence["token_ids"][slice(*span.values())]]
+            under_loss = [at for at in range(node["start"], node["end"]) if sequence["loss_mask"][at]]
+            own = sequence["token_ids"][node["start"] : node["end"]]
+            trained += [(*context, *own, at - node["start"]) for at in under_loss]
         for ending in sequence["endings"]:
             node = sequence["nodes"][ending["node"]]
             places = [at for span in [*node["ancestors"], node] for at in range(span["start"], span["end"])]
             assert [sequence["position_ids"][at] for at in places] == list(range(len(places)))
-            seen[ending["dialogue"]] = [(sequence["token_ids"][at], sequence["loss_mask"][at]) for at in places]
+            seen[ending["dialogue"]] = [(sequence["token_ids"][at], mask[at]) for at in places]
     for member in records(trees.members):
         alone = [pair for turn in conversations[member["conv_id"]] for pair in zip(*tokenizer.encode_turn(*turn))]
         assert seen[member["dialogue"]] == alone
 
     prefixes = {tuple(turns[: at + 1]) for turns in conversations.values() for at in range(len(turns))}
+    once = sum(tokenizer.encode_turn(*prefix[-1])[1].sum() for prefix in prefixes)
+    assert len(trained) == len(set(trained)) == once
     sizes = [len(sequence["token_ids"]) for sequence in sequences]
-    if part_chars > 600:
+    if part_chars > 250:
         assert len(sizes) == 2 and sum(sizes) == sum(len(tokenizer.encode_turn(*prefix[-1])[0]) for prefix in prefixes)
     else:
         assert len(sizes) > 10 and max(sizes) < 300
 
 
+def test_a_long_shared_opening_counts_once_towards_a_part_and_is_trained_once(session, tokenizer):
+    opening = [("user", prose(random.Random(3), 400)), ("assistant", prose(random.Random(4), 800))]
+    conversations = {at: [*opening, ("user", f"And {at}?"), ("assistant", f"Then {at}.")] for at in range(200)}
+    nodes = [*opening, *(turn for turns in conversations.values() for turn in turns[2:])]
+    once = np.concatenate([tokenizer.encode_turn(*turn)[1] for turn in nodes])
+    given = table(session, as_rows(conversations), CONVERSATIONS)
+    (whole,) = records(format_chat_trees(given, tokenizer).sequences)
+    assert (len(whole["token_ids"]), sum(whole["loss_mask"])) == (len(once), once.sum())
+    cut = format_chat_trees(given, tokenizer, part_chars=1000)
+    losses = [sum(part["loss_mask"]) for part in records(cut.sequences)]
+    assert len(losses) > 5 and sum(losses) == once.sum()
+    read = {row["conv_id"]: row["loss_text"] for row in records(read_chat_trees(cut, tokenizer))}
+    assert read == {at: f"{opening[1][1]}Then {at}." for at in conversations}
+
+
+def test_unbroken_runs_are_tokenized_whole(tokenizer):
+    run = "x" + "international" * 2000
+    assert tokenizer.encode_turn("user", run)[0][1:-1].tolist() == tokenizer.encoding.encode(run)
+    assert tokenizer.decode(tokenizer.encode_turn("user", "\n" * 1_200_001 + "a")[0][-4:-1]) == "\n\n\na"
+
+
+def test_a_missing_vocabulary_is_explained(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        ChatTokenizer()
+
+
+def test_the_other_operators_import_without_the_tokenizer_package():
+    code = "import sys; sys.modules['tiktoken'] = None; import pinfold.llm.jobs"
+    subprocess.run([sys.executable, "-c", code], check=True, cwd=Path(__file__).parents[2])
+
+
 def test_odd_conversations_read_back_as_defined(session, tokenizer):
     long_text = prose(random.Random(1), 100_000) + "w" * 100_000
     conversations = {at: [("user", text), ("assistant", text)] for at, text in enumerate([*ODD_TEXTS, long_text])}

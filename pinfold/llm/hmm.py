@@ -2,6 +2,10 @@
 
 Many sequences advance together. They are sorted by length and stored step by step, so each step works on one
 contiguous block that holds the sequences still running.
+
+A long sequence would run on alone, so it is cut into pieces that advance side by side too. Nothing is lost at the
+cuts: a piece's *transfer matrix* holds the probability of its symbols between any two states, and chaining those
+tells each piece exactly what the rest of its sequence implies at both its ends.
 """
 
 from typing import NamedTuple
@@ -10,6 +14,8 @@ import numpy as np
 
 from pinfold.llm.arrays import bounds_of, owners_of, ranges, sum_by
 
+PIECE_LENGTH = 1024
+
 
 class Counts(NamedTuple):
     """Expected counts of first states, of moves between states and of (symbol, state). They add up over data."""
@@ -19,12 +25,33 @@ class Counts(NamedTuple):
     emissions: np.ndarray
 
 
-def _by_step(lengths: np.ndarray) -> tuple[np.ndarray, list[int]]:
-    """The order that groups elements by their step, and the bounds of each step's block."""
-    longest_first = np.argsort(-lengths, kind="stable")
-    running = np.cumsum(np.bincount(lengths)[::-1])[::-1][1:]
-    order = bounds_of(lengths)[longest_first][ranges(0, running)] + owners_of(running)
-    return order, bounds_of(running).tolist()
+class Schedule(NamedTuple):
+    """The ``order`` that groups elements by their step, the bounds of each of the ``steps``, and who runs in them."""
+
+    order: np.ndarray
+    steps: list[int]
+    longest_first: np.ndarray
+
+    @classmethod
+    def of(cls, starts: np.ndarray, lengths: np.ndarray) -> "Schedule":
+        longest_first = np.argsort(-lengths, kind="stable")
+        running = np.cumsum(np.bincount(lengths)[::-1])[::-1][1:]
+        order = starts[longest_first][ranges(0, running)] + owners_of(running)
+        return cls(order, bounds_of(running).tolist(), longest_first)
+
+
+class Pieces(NamedTuple):
+    """Pieces of sequences. Each has the distribution of its first state given all before it, as ``entering``.
+
+    Those in ``unfinished`` are followed by another piece. What is ``ahead`` of one is in proportion to the
+    probability of the rest of its sequence, given the next state.
+    """
+
+    bounds: np.ndarray
+    unfinished: np.ndarray
+    entering: np.ndarray
+    ahead: np.ndarray
+    schedule: Schedule
 
 
 class HiddenMarkovModel(NamedTuple):
@@ -43,37 +70,67 @@ class HiddenMarkovModel(NamedTuple):
             counts.emissions / counts.emissions.sum(axis=0),
         )
 
-    def _forward(self, emitted: np.ndarray, steps: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    def _transfers(self, symbols: np.ndarray, schedule: Schedule) -> np.ndarray:
+        """For each piece, in proportion, the probability of its symbols and the next state, given its first state."""
+        n_states, emitted = len(self.initial), self.emissions.take(symbols[schedule.order], axis=0)
+        matrices = np.tile(np.eye(n_states), (len(schedule.longest_first), 1, 1))
+        for start, end in zip(schedule.steps, schedule.steps[1:]):
+            running = matrices[: end - start]
+            running *= (emitted[start:end] / running.reshape(len(running), -1).sum(axis=1, keepdims=True))[:, None]
+            running[:] = (running.reshape(-1, n_states) @ self.transitions).reshape(running.shape)
+        return matrices[np.argsort(schedule.longest_first)]
+
+    def _cut(self, symbols: np.ndarray, lengths: np.ndarray, piece_length: int) -> Pieces:
+        n_pieces = -(-lengths // piece_length)
+        sequences, numbers = owners_of(n_pieces), ranges(0, n_pieces)
+        sizes = (lengths[sequences] + numbers) // n_pieces[sequences]
+        bounds, unfinished = bounds_of(sizes), np.flatnonzero(numbers < n_pieces[sequences] - 1)
+        joined = np.flatnonzero(n_pieces[sequences] > 1)
+        transfers = dict(zip(joined.tolist(), self._transfers(symbols, Schedule.of(bounds[joined], sizes[joined]))))
+        entering = np.tile(self.initial, (len(sizes), 1))
+        ahead = np.ones_like(entering)
+        for early, late in zip(unfinished.tolist(), unfinished[::-1].tolist()):
+            onward, back = entering[early] @ transfers[early], transfers[late + 1] @ ahead[late + 1]
+            entering[early + 1], ahead[late] = onward / onward.sum(), back / back.sum()
+        return Pieces(bounds, unfinished, entering, ahead[unfinished], Schedule.of(bounds[:-1], sizes))
+
+    def _forward(self, emitted: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
         """Each element's state distribution given what came up to it, and its probability given what came before."""
-        beliefs, scales = np.empty_like(emitted), np.empty((len(emitted), 1))
-        expected, ones = self.initial[None], np.ones((len(self.initial), 1))
+        beliefs, scales, steps = np.empty_like(emitted), np.empty((len(emitted), 1)), pieces.schedule.steps
+        expected, ones = pieces.entering[pieces.schedule.longest_first], np.ones((len(self.initial), 1))
         for start, end in zip(steps, steps[1:]):
             belief = np.multiply(emitted[start:end], expected[: end - start], out=beliefs[start:end])
             belief /= np.dot(belief, ones, out=scales[start:end])
             expected = np.dot(belief, self.transitions)
         return beliefs, scales
 
-    def log10_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def log10_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray, piece_length: int = PIECE_LENGTH):
         """The exact probability of each sequence, summed over all paths of states."""
-        order, steps = _by_step(lengths)
-        logs = np.empty(len(symbols))
-        logs[order] = np.log10(self._forward(self.emissions.take(symbols[order], axis=0), steps)[1][:, 0])
+        pieces, logs = self._cut(symbols, lengths, piece_length), np.empty(len(symbols))
+        order = pieces.schedule.order
+        logs[order] = np.log10(self._forward(self.emissions.take(symbols[order], axis=0), pieces)[1][:, 0])
         return sum_by(logs, bounds_of(lengths))
 
-    def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray) -> Counts:
-        """The expectation step of Baum-Welch over one or more sequences."""
-        order, steps = _by_step(lengths)
-        symbols = symbols[order]
+    def expected_counts(self, symbols: np.ndarray, lengths: np.ndarray, piece_length: int = PIECE_LENGTH) -> Counts:
+        """The expectation step of Baum-Welch over one or more whole sequences."""
+        pieces, places = self._cut(symbols, lengths, piece_length), np.empty(len(symbols), np.intp)
+        order, steps, _ = pieces.schedule
+        symbols, places[order] = symbols[order], np.arange(len(order))
         emitted = self.emissions.take(symbols, axis=0)
-        beliefs, scales = self._forward(emitted, steps)
+        beliefs, scales = self._forward(emitted, pieces)
         emitted /= scales
         moves = np.zeros_like(self.transitions)
-        # Going back, ``beliefs`` turn into posteriors and ``emitted`` takes in the backward variable.
-        for before, start, end in reversed(list(zip(steps, steps[1:], steps[2:]))):
-            going_on = slice(before, before + end - start)
-            moves += beliefs[going_on].T @ emitted[start:end]
-            future = emitted[start:end] @ self.transitions.T
+
+        def step_back(going_on: slice | np.ndarray, following: np.ndarray) -> None:
+            """Turn ``beliefs`` into posteriors, and let ``emitted`` take in the backward variable."""
+            moves[:] += beliefs[going_on].T @ following
+            future = following @ self.transitions.T
             beliefs[going_on] *= future
             emitted[going_on] *= future
+
+        cuts = places[pieces.bounds[pieces.unfinished + 1] - 1]
+        step_back(cuts, pieces.ahead / (beliefs[cuts] @ self.transitions * pieces.ahead).sum(axis=1, keepdims=True))
+        for before, start, end in reversed(list(zip(steps, steps[1:], steps[2:]))):
+            step_back(slice(before, before + end - start), emitted[start:end])
         emissions = np.column_stack([np.bincount(symbols, state, len(self.emissions)) for state in beliefs.T])
-        return Counts(beliefs[: steps[1]].sum(axis=0), moves * self.transitions, emissions)
+        return Counts(beliefs[places[bounds_of(lengths)[:-1]]].sum(axis=0), moves * self.transitions, emissions)

@@ -8,6 +8,7 @@ then yields its token by the token's count, with a reserve for one unknown token
 
 So the part that tasks hold has a fixed size, while the vocabulary stays a table that grows with the corpus and
 keeps every token. Tasks know the counts of the commonest tokens, and the rest are found by a join.
+:mod:`pinfold.llm.untied_model` shares no symbols, at the price of a join in every pass.
 """
 
 from collections.abc import Iterator
@@ -22,8 +23,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pinfold.llm.arrays import bounds_of, combine, lists, owners_of, ranges, sum_by
-from pinfold.llm.hmm import Counts, HiddenMarkovModel
+from pinfold.llm.arrays import bounds_of, combine, lists, sum_by
+from pinfold.llm.hmm import PIECE_LENGTH, Counts, HiddenMarkovModel
 from pinfold.llm.tasks import Columns, map_chunks, map_partitions, store, text_function, texts_of
 from pinfold.llm.words import LOW_BYTES, Words
 from pinfold.scale.joins import lookup
@@ -79,6 +80,11 @@ def _token_counts(chunk: pa.RecordBatch) -> Columns:
     return {"token": tokens.distinct, "n": np.bincount(tokens.codes)}
 
 
+def valid_texts(documents: DataFrame) -> DataFrame:
+    """The rows, with any bytes of their ``text`` that are not UTF-8 replaced by U+FFFD."""
+    return documents.withColumn("text", F.make_valid_utf8(F.col("text").cast("string")))
+
+
 def _expectation(
     chunks: Iterator[pa.RecordBatch], hmm: HiddenMarkovModel, own_symbols: pa.Array, piece_tokens: int
 ) -> Iterator[Columns]:
@@ -86,9 +92,8 @@ def _expectation(
     total = None
     for chunk in chunks:
         tokens = Tokens.of(chunk["text"])
-        n_pieces = -(-tokens.lengths // piece_tokens)
-        lengths = np.minimum(tokens.lengths[owners_of(n_pieces)] - ranges(0, n_pieces) * piece_tokens, piece_tokens)
-        counts = hmm.expected_counts(symbols_of(tokens.distinct, own_symbols)[tokens.codes], lengths)
+        symbols = symbols_of(tokens.distinct, own_symbols)[tokens.codes]
+        counts = hmm.expected_counts(symbols, tokens.lengths, piece_tokens)
         flat = np.concatenate([part.ravel() for part in counts])
         total = flat if total is None else total + flat
     if total is not None:
@@ -153,7 +158,7 @@ class LanguageModel:
         and null ids are scored like any other, other columns are ignored, and an empty table gives no rows.
         """
         schema = "doc_id long, n_tokens long, common_logs double, path_log double, rare array<string>"
-        partial_scores = map_chunks(texts_of(documents), self.task_model.partial_scores, schema)
+        partial_scores = map_chunks(valid_texts(texts_of(documents)), self.task_model.partial_scores, schema)
         rows = store(partial_scores.withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")}))
         known = (
             lookup(rows.select("row", F.explode("rare").alias("token")), self.vocabulary, "token", "inner")
@@ -196,7 +201,7 @@ def _symbol_statistics(vocabulary: DataFrame, own_symbols: pa.Array) -> tuple[np
     return statistics[0], statistics[1]
 
 
-def _first_guess(frequencies: np.ndarray, states: int, seed: int) -> HiddenMarkovModel:
+def first_guess(frequencies: np.ndarray, states: int, seed: int) -> HiddenMarkovModel:
     """States that each favour random symbols and last long, so that they part by language and topic quickly."""
     likings = np.random.default_rng(seed).lognormal(size=(len(frequencies), states))
     transitions = np.ones((states, states)) + 10 * states * np.eye(states)
@@ -209,17 +214,17 @@ def train_language_model(
     iterations: int = 4,
     own_symbols: int = 8192,
     common_tokens: int = 1 << 18,
-    piece_tokens: int = 1024,
+    piece_tokens: int = PIECE_LENGTH,
     seed: int = 0,
 ) -> LanguageModel:
     """Fit a model to all tokens of all documents, with one pass over them for each of the ``iterations``.
 
     At most ``own_symbols`` tokens are symbols of their own. Tasks get the counts of at most ``common_tokens``
-    tokens of up to 64 bytes, which affects only the cost. Training, unlike scoring, starts the chain of states
-    afresh every ``piece_tokens`` tokens. A null text counts as empty and repeated rows count each time. From an
+    tokens of up to 64 bytes, and long texts advance in exactly joined pieces of ``piece_tokens``; both affect only
+    the cost. A null text counts as empty, bytes that are not UTF-8 as U+FFFD, and repeated rows each time. From an
     empty table comes a model to which every token is unknown.
     """
-    texts = documents.select(F.col("text").cast("string"))
+    texts = valid_texts(documents.select("text"))
     counted = map_chunks(texts, _token_counts, "token string, n long")
     vocabulary = store(counted.groupBy("token").agg(F.sum("n").alias("n")))
     common = _commonest(vocabulary.where("octet_length(token) <= 64"), max(common_tokens, own_symbols))
@@ -231,7 +236,7 @@ def train_language_model(
     frequencies = totals / totals.sum()
     prior_emissions = np.outer(frequencies, np.full(states, PRIOR_EMISSIONS * len(totals)))
     prior = Counts(np.ones(states), np.ones((states, states)), prior_emissions)
-    hmm = _first_guess(frequencies, states, seed)
+    hmm = first_guess(frequencies, states, seed)
     for _ in range(iterations):
         work = partial(_expectation, hmm=hmm, own_symbols=own, piece_tokens=piece_tokens)
         expected = _summed_counts(map_partitions(texts, work, "offset long, counts array<double>"), prior)

@@ -10,6 +10,7 @@ import pytest
 
 from pinfold.llm.hmm import Counts, HiddenMarkovModel
 from pinfold.llm.language_model import SHAPES, symbols_of, train_language_model
+from pinfold.llm.untied_model import PRIOR_TOKENS, train_untied_model
 from tests.llm.corpus import ODD_TEXTS, prose, strings, table, words_of
 from tests.support import records
 
@@ -32,7 +33,8 @@ def flat(sequences):
     return np.concatenate(sequences), np.array([len(sequence) for sequence in sequences])
 
 
-def test_likelihoods_and_expected_counts_are_sums_over_all_paths(small_model):
+@pytest.mark.parametrize("piece_length", [1, 2, 3, 1024])
+def test_likelihoods_and_expected_counts_are_sums_over_all_paths(small_model, piece_length):
     expected, likelihoods = Counts(*map(np.zeros_like, small_model)), []
     for symbols in SEQUENCES:
         likelihoods.append(sum(chance for _, chance in paths_of(small_model, symbols)))
@@ -41,11 +43,19 @@ def test_likelihoods_and_expected_counts_are_sums_over_all_paths(small_model):
             for move in zip(path, path[1:]):
                 expected.transitions[move] += chance / likelihoods[-1]
             np.add.at(expected.emissions, (symbols, path), chance / likelihoods[-1])
-    assert small_model.log10_likelihoods(*flat(SEQUENCES)) == pytest.approx(np.log10(likelihoods))
-    for found, summed in zip(small_model.expected_counts(*flat(SEQUENCES)), expected):
+    assert small_model.log10_likelihoods(*flat(SEQUENCES), piece_length) == pytest.approx(np.log10(likelihoods))
+    for found, summed in zip(small_model.expected_counts(*flat(SEQUENCES), piece_length), expected):
         assert found == pytest.approx(summed)
 
 
+@pytest.mark.parametrize("piece_length", [7, 1024])
+def test_pieces_of_long_sequences_join_up_exactly(small_model, piece_length):
+    sticky = small_model._replace(transitions=np.full((3, 3), 1e-6) + (1 - 3e-6) * np.eye(3))
+    sequences = flat([np.random.default_rng(size).integers(0, 4, size) for size in (5000, 1, 1025, 30)])
+    for cut, whole in zip(*(sticky.expected_counts(*sequences, length) for length in (piece_length, 5000))):
+        assert cut == pytest.approx(whole)
+
+
 def test_no_iteration_lowers_the_likelihood(small_model):
     history = []
     for _ in range(8):
@@ -108,8 +118,48 @@ def test_hidden_states_beat_plain_counts_on_new_text_and_notice_a_jumble(session
     assert gain[:30].mean() > 0.15 and gain[:30].min() > gain[30:].max()
 
 
-def test_empty_tables(session):
-    blank = train_language_model(table(session, []), iterations=1)
+def test_the_size_of_pieces_does_not_change_what_is_learned(session, model, training_texts):
+    documents = table(session, list(enumerate(training_texts)))
+    whole = train_language_model(documents, states=4, common_tokens=30, piece_tokens=10_000)
+    for learned, expected in zip(model.task_model.hmm, whole.task_model.hmm):
+        np.testing.assert_allclose(learned, expected, rtol=1e-8)
+
+
+def test_the_untied_model_is_plain_baum_welch_over_all_tokens(session, training_texts):
+    documents = table(session, list(enumerate(training_texts)))
+    before, after = (train_untied_model(documents, states=3, iterations=iterations) for iterations in (0, 2))
+    vocabulary = before.vocabulary.toPandas()
+    codes = {token: code for code, token in enumerate(vocabulary.token)}
+    prior = np.append(vocabulary.n, 0)[:, None] + 0.1
+
+    def encoded(texts):
+        return flat([[codes.get(token, len(codes)) for token in [*words_of(text, lower=True), ""]] for text in texts])
+
+    def smoothed(initial, transitions, emissions):
+        return HiddenMarkovModel.from_counts(Counts(initial, transitions, emissions + PRIOR_TOKENS * prior / prior.sum()))
+
+    plain = smoothed(before.chain.initial, before.chain.transitions, np.vstack([*vocabulary.counts, np.zeros(3)]))
+    for _ in range(2):
+        initial, transitions, emissions = plain.expected_counts(*encoded(training_texts))
+        plain = smoothed(initial + 1, transitions + 1, emissions)
+    texts = [*bilingual(random.Random(1), 5), *ODD_TEXTS, prose(random.Random(2), 30_000)]
+    scored = after.score(table(session, list(enumerate(texts)))).toPandas().sort_values("doc_id")
+    assert scored.score.tolist() == pytest.approx(plain.log10_likelihoods(*encoded(texts)))
+    assert scored.n_known.tolist() == [1 + sum(word in codes for word in words_of(text, lower=True)) for text in texts]
+
+
+@pytest.mark.parametrize("train", [train_language_model, train_untied_model])
+def test_broken_bytes_are_one_replacement_character(session, train):
+    # The corrupted text is made up for the test.
+    given = session.sql("SELECT 1 AS doc_id, string(X'61FF2061FE20C3') AS text")
+    (row,) = records(train(given, iterations=0).score(table(session, [(1, "a\ufffd b")])))
+    assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (3, 2, 4)
+
+
+@pytest.mark.parametrize("train", [train_language_model, train_untied_model])
+def test_empty_tables(session, train):
+    blank = train(table(session, []), iterations=1)
     assert blank.score(table(session, [])).isEmpty()
     (row,) = records(blank.score(table(session, [(1, "a b")])))
-    assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (3, 0, 0) and -math.inf < row["score"] < 0
+    assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (3, 0, 0)
+    assert -math.inf < row["score"] < 0 if train is train_language_model else row["score"] == pytest.approx(0)

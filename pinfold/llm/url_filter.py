@@ -2,6 +2,8 @@
 
 A rule is filed under one literal token that any URL it matches must have: the one that the fewest of the URLs
 have. Each URL's tokens then fetch its few candidate rules by a join, and only those run as regular expressions.
+A keyword such as ``casino`` may sit inside a longer token, so it is filed under its rarest character n-gram instead.
+URLs are cut into n-grams only if there are such rules.
 
 Patterns use the syntax that ad-blocking lists have made common. They are matched against the URL's host, path and
 query, without scheme and fragment:
@@ -15,16 +17,18 @@ query, without scheme and fragment:
 """
 
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinfold.llm.tasks import store
 from pinfold.scale.checkpoints import measure
-from pinfold.scale.joins import lookup
+from pinfold.scale.joins import lookup, pruned
 
-# Every URL has this token. It files the rules that have no literal token of their own.
+# Every URL has this token. It files the few possible rules that have no literal character at all.
 ANY_URL = ""
+LONGEST_GRAM = 5
 TOKEN = "[A-Za-z0-9]+"
 # A token of a pattern is certain only if no wildcard or open end can lengthen it.
 WHOLE_TOKEN = f"(?<=[^A-Za-z0-9*]){TOKEN}(?=[^A-Za-z0-9*])"
@@ -40,27 +44,43 @@ def _quoted(text: Column, special: str = r"[\\.\[\]{}()*+?^$|]") -> Column:
     return F.regexp_replace(text, special, r"\\$0")
 
 
-def _compiled(rules: DataFrame, name: Column, regex: Column, tokens: Column, tier: int) -> DataFrame:
-    """Of the rules that match, the higher ``tier`` wins, then the longer rule, then a block, then the later name."""
+def _grams(text: Column, size: Column) -> Column:
+    """Every run of so many characters. A lookahead finds them in one pass, however long the text."""
+    return F.regexp_extract_all(text, F.concat(F.lit("(?s)(?=(.{"), size.cast("string"), F.lit("}))")), 1)
+
+
+def _compiled(rules: DataFrame, name: Column, regex: Column, outline: Column, literals: Column, tier: int) -> DataFrame:
+    """Of the rules that match, the higher ``tier`` wins, then the longer rule, then a block, then the later name.
+
+    A rule's ``tokens`` are the whole ones of its outline, or else the n-grams of its literal parts.
+    """
+    whole = F.regexp_extract_all(outline, F.lit(WHOLE_TOKEN), 0)
+    longest = F.least(F.array_max(F.transform(literals, lambda part: F.length(part))), F.lit(LONGEST_GRAM))
+    gram_size = F.when((F.size(whole) == 0) & (longest > 0), longest)
+    tokens = F.coalesce(F.flatten(F.transform(literals, lambda part: _grams(part, gram_size))), whole)
     blocks = F.col("action") == "block"
     rank = F.struct(
         F.lit(tier).alias("tier"), F.length(name).alias("length"), blocks.alias("blocks"), name.alias("rule")
     )
     return rules.where(F.col("action").isin("allow", "block") & name.isNotNull()).select(
-        rank.alias("rank"), F.concat(F.lit("(?s)"), regex).alias("regex"), tokens.alias("tokens")
+        rank.alias("rank"),
+        F.concat(F.lit("(?s)"), regex).alias("regex"),
+        tokens.alias("tokens"),
+        gram_size.alias("gram_size"),
     )
 
 
 def pattern_rules(rules: DataFrame) -> DataFrame:
     """Compile rows of ``action`` (allow or block) and ``pattern``. Rows that lack either are left out."""
     pattern = F.col("pattern").cast("string")
-    body = _quoted(F.regexp_replace(pattern, r"\A\|\|?|\|\z", ""), r"[\\.\[\]{}()+?$|]")
+    unanchored = F.regexp_replace(pattern, r"\A\|\|?|\|\z", "")
+    body = _quoted(unanchored, r"[\\.\[\]{}()+?$|]")
     regex = F.concat(
         F.when(pattern.startswith("||"), LABEL_START).when(pattern.startswith("|"), r"\A").otherwise(""),
         F.replace(F.replace(body, F.lit("*"), F.lit(".*")), F.lit("^"), F.lit(SEPARATOR)),
         F.when(pattern.rlike(r"[^|]\|\z"), r"\z").otherwise(""),
     )
-    return _compiled(rules, pattern, regex, F.regexp_extract_all(pattern, F.lit(WHOLE_TOKEN), 0), tier=0)
+    return _compiled(rules, pattern, regex, pattern, F.split(unanchored, r"[*^]"), tier=0)
 
 
 def site_rules(rules: DataFrame) -> DataFrame:
@@ -70,21 +90,30 @@ def site_rules(rules: DataFrame) -> DataFrame:
     """
     host, path = _lower_ascii(F.col("host").cast("string")), F.coalesce(F.col("path").cast("string"), F.lit(""))
     regex = F.concat(F.lit(LABEL_START), _quoted(host), F.lit(r"(?![^/?])"), _quoted(path))
-    tokens = F.regexp_extract_all(F.concat(F.lit("|"), host, F.lit("|"), path), F.lit(WHOLE_TOKEN), 0)
-    return _compiled(rules, F.concat(host, path), regex, tokens, tier=1)
+    name, outline = F.concat(host, path), F.concat(F.lit("|"), host, F.lit("|"), path)
+    return _compiled(rules, name, regex, outline, F.array(name), tier=1)
 
 
-def _with_tokens(addresses: DataFrame) -> DataFrame:
-    tokens = F.array_append(F.array_distinct(F.regexp_extract_all("address", F.lit(TOKEN), 0)), ANY_URL)
-    return addresses.withColumn("token", F.explode(tokens))
+def _with_tokens(addresses: DataFrame, gram_sizes: Sequence[int]) -> DataFrame:
+    whole = F.regexp_extract_all("address", F.lit(TOKEN), 0)
+    tokens = F.concat(whole, *(_grams(F.col("address"), F.lit(size)) for size in gram_sizes), F.lit([ANY_URL]))
+    return addresses.withColumn("token", F.explode(F.array_distinct(tokens)))
 
 
 def index_rules(rules: DataFrame, addresses: DataFrame) -> DataFrame:
     """File each compiled rule under the ``token`` of its own that the fewest addresses have."""
-    frequencies = _with_tokens(addresses.select("address")).groupBy("token").count()
-    options = rules.select("rank", "regex", F.explode_outer("tokens").alias("token")).fillna({"token": ANY_URL})
-    rarest = F.min_by("token", F.struct(F.zeroifnull("count"), "token"))
-    return lookup(options, frequencies, "token").groupBy("rank", "regex").agg(rarest.alias("token"))
+    gram_sizes = rules.agg(F.collect_set("gram_size")).first()[0]
+    options = rules.select("rank", "regex", "gram_size", F.explode_outer("tokens").alias("token"))
+    options = options.fillna({"token": ANY_URL})
+    wanted = pruned(_with_tokens(addresses.select("address"), gram_sizes), options.select("token"))
+    rarest = F.min_by("token", F.struct(F.zeroifnull("count"), "token")).alias("token")
+    return lookup(options, wanted.groupBy("token").count(), "token").groupBy("rank", "regex", "gram_size").agg(rarest)
+
+
+def candidate_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each row of ``addresses`` with the ``rank`` and ``regex`` of every rule that one of its tokens fetches."""
+    index = measure(index_rules(rules, addresses), gram_sizes=F.collect_set("gram_size"))
+    return lookup(_with_tokens(addresses, index.figures["gram_sizes"]), index.join_side, "token", "inner")
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
@@ -102,9 +131,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
     parts = pages.select("page_id", _lower_ascii(host).alias("host"), path.alias("path"), query.alias("query"))
     rows = store(parts.withColumn("row", F.monotonically_increasing_id()))
     addresses = rows.select("row", F.concat("host", "path", "query").alias("address"))
-    index = measure(index_rules(rules, addresses))
     winners = (
-        lookup(_with_tokens(addresses), index.join_side, "token", "inner")
+        candidate_rules(addresses, rules)
         .where(F.regexp_like("address", "regex"))
         .groupBy("row")
         .agg(F.max("rank").alias("winner"))

@@ -4,8 +4,8 @@ import random
 import re
 
 from pinfold.llm.jobs import SITE_RULES
-from pinfold.llm.url_filter import index_rules, judge_urls, pattern_rules, site_rules
-from tests.llm.corpus import ASCII_LOWER, table
+from pinfold.llm.url_filter import candidate_rules, index_rules, judge_urls, pattern_rules, site_rules
+from tests.llm.corpus import ASCII_LOWER, prose, table
 from tests.support import bag, frame
 
 PAGES = "page_id long, url string"
@@ -72,14 +72,26 @@ def test_verdicts_are_those_of_trying_every_rule(session):
     assert bag(judge_urls(table(session, rows, PAGES), rules)) == bag([(at, *expected(url)) for at, url in rows])
 
 
-def test_a_rule_is_filed_under_its_rarest_whole_token(session):
+def test_a_rule_is_filed_under_its_rarest_whole_token_or_else_its_rarest_n_gram(session):
     addresses = frame(session, "address string", [("shop.test/news/",), ("shop.test/cart/news",), ("a.test/",)])
     filed = {"||shop.test/cart/": "cart", "||shop.test/car": "shop", "||shop.test/x*/": "shop", "/unseen/": "unseen"}
-    filed["banner"] = ""
+    filed |= {"test/car": "est/c", "/ne*ca^": "/ne", "*^": ""}
     rules = pattern_rules(frame(session, PATTERNS, [("block", pattern) for pattern in filed]))
     assert bag(index_rules(rules, addresses).select("rank.rule", "token")) == bag(list(filed.items()))
 
 
+def test_a_list_of_keywords_gives_unrelated_urls_no_candidates(session):
+    draw = random.Random(8)
+    keywords = ["".join(draw.choices("bcdfgjpqwxyz😀", k=draw.randint(4, 9))) for _ in range(500)]
+    rules = pattern_rules(frame(session, PATTERNS, [("block", draw.choice(["", "/"]) + word) for word in keywords]))
+    unrelated = [f"{prose(draw, 1)}.test/{prose(draw, 6).replace(' ', '/')}" for _ in range(1000)]
+    guilty = [f"a.test/{word}s" for word in keywords[:20]]
+    candidates = candidate_rules(frame(session, "address string", zip(unrelated + guilty)), rules)
+    assert set(bag(candidates, "address")) == set(zip(guilty)) and candidates.count() < 30
+    pages = table(session, [(at, f"http://{address}") for at, address in enumerate(guilty + unrelated)], PAGES)
+    assert bag(judge_urls(pages, rules).where("verdict = 'block'"), "page_id") == bag(list(zip(range(20))))
+
+
 def test_long_urls_and_empty_tables(session):
     rules = pattern_rules(frame(session, PATTERNS, [("block", ".exe|")]))
     pages = table(session, [(1, f"http://a.test/{'part/' * 100_000}run.exe")], PAGES)

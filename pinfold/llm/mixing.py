@@ -114,6 +114,15 @@ def _draw(epoch: Column, mixture: Mixture) -> Column:
     return F.xxhash64(F.lit(mixture.seed), epoch.cast("long"), "identity")
 
 
+def _break_last_ties(reached: DataFrame) -> DataFrame:
+    """Of the rows that tie at a leaf's ``stop``, keep those that begin within its ``room``, by a hash of the row."""
+    is_tied = F.expr("epoch = whole AND draw = stop.draw AND stop.n_rows > 1")
+    order = {"luck": F.xxhash64(F.col("row").cast("string")), "copy": F.monotonically_increasing_id()}
+    tied = store(reached.where(is_tied).withColumns(order))
+    needed = running(tied, ["leaf"], list(order), before=total(F.col("n_tokens"))).where("before < stop.room")
+    return reached.where(~is_tied).unionByName(needed.select(reached.columns))
+
+
 def plan_mixture(documents: DataFrame, mixture: Mixture, tokens: Column | None = None) -> DataFrame:
     """For each ``domain``, ``lang`` and ``source``, its ``tokens`` and the ``budget`` that :func:`mix` gives it."""
     return _budgets(_in_leaves(documents, mixture, tokens), mixture).select(*LEVELS, "tokens", "budget")
@@ -124,27 +133,30 @@ def mix(documents: DataFrame, mixture: Mixture, tokens: Column | None = None) ->
 
     The last four replace input columns of those names. Sorting a leaf by ``epoch`` and ``draw`` gives its reading
     order. ``tokens`` is a document's size, by default its words. Documents are never cut, so a leaf exceeds its
-    budget by less than its last document; rows with equal id and text tie, and are drawn together. If all leaves
-    run full, the result falls short of the budget. It does not depend on the order or partitioning of the input.
+    budget by less than its last document. Rows with equal id and text tie, and where the budget ends among them,
+    only as many are drawn as it needs. If all leaves run full, the result falls short of the budget. It does not
+    depend on the order or partitioning of the input.
 
     A document without tokens, such as a null or empty text, is never drawn. A null ``lang`` or ``source`` is a
     node like any other, with the default weight, and a null id is an id. An empty table gives no rows.
     """
     rows = _in_leaves(documents, mixture, tokens)
-    sizes = store(rows.groupBy("leaf", "identity").agg(F.sum("n_tokens").alias("n_tokens")))
+    sizes = store(rows.groupBy("leaf", "identity").agg(F.sum("n_tokens").alias("n_tokens"), F.count("*").alias("n_rows")))
     epochs = _budgets(sizes, mixture).selectExpr("leaf", "budget div tokens AS whole", "budget % tokens AS remainder")
     epochs = measure(epochs)
     last_epoch = lookup(sizes, epochs.join_side, "leaf", "inner").where("remainder > 0")
     last_epoch = last_epoch.withColumn("draw", _draw(F.col("whole"), mixture))
     started = running(last_epoch, ["leaf"], ["draw"], before=total(F.col("n_tokens"))).where("before < remainder")
-    stops = measure(epochs.frame.join(started.groupBy("leaf").agg(F.max("draw").alias("stop")), "leaf", "left"))
+    last = started.groupBy("leaf").agg(F.expr("max(struct(draw, n_rows, remainder - before AS room)) AS stop"))
+    stops = measure(epochs.frame.join(last, "leaf", "left"), has_ties=F.expr("any(stop.n_rows > 1)"))
 
-    drawn = (
+    reached = (
         lookup(rows, stops.join_side, "leaf", "inner")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("whole").cast("int"))))
         .withColumn("draw", _draw(F.col("epoch"), mixture))
-        .where("epoch < whole OR draw <= stop")
+        .where("epoch < whole OR draw <= stop.draw")
     )
+    drawn = _break_last_ties(reached) if stops.figures["has_ties"] else reached
     added = ["domain", "n_tokens", "epoch", "draw"]
     kept = [F.col("row")[name].alias(name) for name in documents.columns if name.lower() not in added]
     return drawn.withColumn("domain", F.col("leaf.domain")).select(*kept, *added)

@@ -1,7 +1,9 @@
 """Budgets worked out by hand, and draws that fill them."""
 
 import random
+from collections import Counter
 from dataclasses import replace
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,6 +63,51 @@ def test_each_leaf_reads_whole_epochs_and_then_a_prefix_that_just_fills_its_budg
     assert picks != drawn(corpus(session), seed=1)[1]
 
 
+def poured(budget, capacities, weights, path=()):
+    """Pour a budget down the tree, and pour again among the siblings whatever a node cannot hold."""
+    if len(path) == 3:
+        return {path: budget}
+    room = Counter()
+    for leaf, capacity in capacities.items():
+        room[leaf[: len(path) + 1]] += capacity * (leaf[: len(path)] == path)
+    given = dict.fromkeys(+room, Fraction())
+    while (left := budget - sum(given.values())) and (unfilled := [it for it in given if given[it] < room[it]]):
+        for node in unfilled:
+            share = left * Fraction(weights.get(node, 1), sum(weights.get(other, 1) for other in unfilled))
+            given[node] = min(given[node] + share, room[node])
+    return {leaf: share for node in given for leaf, share in poured(given[node], capacities, weights, node).items()}
+
+
+@pytest.mark.parametrize("share", [0.6, 2.2])
+def test_a_random_tree_gets_what_pouring_and_reading_one_by_one_give(session, share):
+    draw, domains = random.Random(1), {"a": "web", "b": "web", "c": "books", "d": "books", "e": "code"}
+    leaves = [(domain, lang, source) for source, domain in domains.items() for lang in ("en", "de", "fr")]
+    homes = draw.choices(leaves, [draw.random() ** 2 for _ in leaves], k=400)
+    sizes = [draw.randint(1, 30) for _ in homes]
+    weights = {leaf[:depth]: draw.randint(1, 6) for leaf in leaves for depth in (1, 2, 3)}
+    mixture = Mixture(weights, domains, share=share, max_epochs=3)
+    given = table(session, [(at, "w " * size, *leaf[1:]) for at, (size, leaf) in enumerate(zip(sizes, homes))])
+
+    capacities = {leaf: 3 * sum(size for size, home in zip(sizes, homes) if home == leaf) for leaf in set(homes)}
+    planned = {row[:3]: row[4] for row in bag(plan_mixture(given, mixture))}
+    assert planned == pytest.approx(poured(round(share * sum(sizes)), capacities, weights), abs=3)
+    assert sum(planned.values()) == round(share * sum(sizes))
+    expected = []
+    for epoch, _, at in sorted(bag(mix(given, replace(mixture, share=3)), "epoch", "draw", "doc_id")):
+        expected += [(at, epoch)] * (planned[homes[at]] > 0)
+        planned[homes[at]] -= sizes[at]
+    assert bag(mix(given, mixture), "doc_id", "epoch") == bag(expected)
+
+
+def test_equal_rows_stop_at_the_budget_and_added_columns_replace_their_namesakes(session):
+    equal = table(session, [(1, "a b c d e", None, "a")] * 1000)
+    given = equal.selectExpr("*", "map('a', 1) AS tags", "0 AS Domain", "'many' AS n_tokens", "'' AS draw")
+    for tokens, epochs in ((10, [0, 0]), (5011, [0] * 1000 + [1] * 3)):
+        drawn = mix(given, Mixture(tokens=tokens))
+        assert bag(drawn, "domain", "n_tokens", "epoch") == bag([("other", 5, epoch) for epoch in epochs])
+    assert drawn.columns == [*equal.drop("epoch").columns, "tags", "domain", "n_tokens", "epoch", "draw"]
+
+
 def test_odd_rows_and_clashing_columns(session):
     drawable = [(1, "a b", None, None), (1, "a b", None, None), (None, "w " * 1_500_000, "en", None)]
     given = table(session, [*drawable, (2, None, "en", "a"), (3, " ", None, "a")])

@@ -2,13 +2,15 @@
 
 import random
 import re
+import string
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
 
 from pinfold.llm import sketches
-from pinfold.llm.quality import MEASURES, judge_quality
+from pinfold.llm.quality import MEASURES, SIGNALS, judge_quality
 from tests.llm.corpus import ODD_TEXTS, prose, table, windows_of, words_of
 from tests.support import bag, frame, records
 
@@ -74,5 +76,42 @@ def test_a_document_is_held_to_the_norm_of_its_language_and_source(session):
         assert row["kept"] if reason is None else reason in row["outliers"] and not row["kept"]
 
 
+def signals_of(text):
+    n_words, n_chars, n_symbols, n_dup_lines, n_repeated, _ = measures_of(text)
+    n_lines = sum(bool(words_of(line)) for line in text.split("\n"))
+    kinds = (string.ascii_uppercase, string.digits, string.punctuation)
+    shares = [sum(letter in kind for letter in text) / n_chars for kind in kinds]
+    return n_chars / n_words, n_symbols / n_words, *shares, n_dup_lines / (n_lines + 5), n_repeated / n_words
+
+
+def test_verdicts_are_those_of_fences_around_each_groups_sorted_values(session):
+    draw, rows = random.Random(6), []
+    for doc_id in range(300):
+        junk = draw.choice([" # ", " LOUD ", " 2025 ", ", ", "\nmenu\n", "x" * 9, " y "])
+        text = "".join(f" {word}" + junk * (draw.random() < (doc_id % 10 / 10) ** 4) for word in prose(draw, 70).split())
+        rows.append((doc_id, text, draw.choice(["en"] * 12 + ["de"] * 4 + [None]), draw.choice(["a"] * 8 + ["b", None])))
+    sound = [row for row in rows if not measures_of(row[1])[-1]]
+    signals = {row[0]: signals_of(row[1]) for row in sound}
+
+    def is_kept(row):
+        groups = ([signals[it[0]] for it in sound if it[2:end] == row[2:end]] for end in (4, 3, 2))
+        quartiles = np.quantile(next(it for it in groups if len(it) >= 30), [0.25, 0.75], 0, method="inverted_cdf")
+        buckets = np.ceil(np.log(np.maximum(quartiles, 1e-300)) / np.log(sketches.GROWTH))
+        lower, upper = 2 * sketches.GROWTH**buckets / (sketches.GROWTH + 1)
+        margin = 2 * np.maximum(upper - lower, [signal.noise for signal in SIGNALS.values()])
+        return (signals[row[0]] <= upper + margin).all() and signals[row[0]][0] >= (lower - margin)[0]
+
+    expected = [(row[0], row in sound and is_kept(row)) for row in rows]
+    assert 30 < sum(not kept for _, kept in expected) < 150
+    assert bag(judge_quality(table(session, rows), reach=2, min_documents=30), "doc_id", "kept") == bag(expected)
+
+
+def test_a_value_exactly_on_a_fence_passes(session):
+    words = ["".join(letters) for letters in product("abcde", "fghij", "klmn")]
+    rows = [(n_symbols, "#" * n_symbols + " ".join(words)) for n_symbols in [0] * 20 + [4, 5]]
+    judged = judge_quality(table(session, rows), reach=2).where("doc_id > 0")
+    assert bag(judged, "doc_id", "outliers") == bag([(4, ()), (5, ("symbols",))])
+
+
 def test_an_empty_table_has_no_verdicts(session):
     assert judge_quality(table(session, [])).isEmpty()

@@ -3,8 +3,9 @@
 The statements outside functions are folded into a map from name to list of words; a scalar is a
 list of one. Assignments, ``+=``, arrays, parameter expansion, string tests, ``&&``, ``||`` and
 ``if`` are followed. Whatever would take running a command is unknown, which is null, and so is
-everything computed from it or assigned under a condition on it. A recipe in which the end of a
-function cannot be told, or which gives a variable an attribute, is unknown as a whole.
+everything computed from it or assigned under a condition on it. In an array, a null stands for any
+number of unknown words, so the others stay known. A recipe in which the end of a function cannot
+be told, or which gives a variable an attribute, is unknown as a whole.
 """
 
 from collections.abc import Sequence
@@ -26,19 +27,14 @@ STATEMENT = rf"(?s){COMMENT}|(&&|\|\||{KEYWORD}|(?=\S){COMMAND})"
 FUNCTION_HEAD = r"(?:^|(?<=;))[ \t]*(?:function[ \t]+{name}(?:[ \t]*\([ \t]*\)|(?=\s))|{name}[ \t]*\([ \t]*\))"
 ANY_FUNCTION_HEAD = "(?msd)" + FUNCTION_HEAD.format(name=r"[\w@.+-]++")
 HERE_DOCUMENT = r"""(?msd)^([^#\n]*?(?<!<)<<-?[ \t]*['"\\]?(\w++)[^\n]*+)\n.*?^\t*\2$"""
-OPENING_BRACE, CLOSING_BRACE = r"(?<![^\s;&|()])\{(?=\s)", r"[;&\n)][ \t]*+\}(?![^\s;&|<>)])"
-MAX_BRACE_DEPTH = 4
-
-
-def _brace_group(depth: int) -> str:
-    inner = f"{_brace_group(depth - 1)}|" if depth > 1 else ""
-    plain = rf"\w++|(?!{OPENING_BRACE}|{CLOSING_BRACE})[^'\"]"
-    return rf"{OPENING_BRACE}(?:{NESTED}|{COMMENT}|{inner}{plain})*+{CLOSING_BRACE}"
-
+OPENING_BRACE = r"(?<![^\s;&|()])\{(?=\s)"
+CLOSING_BRACE = r"(?:[;&\n)]|(?<=[\s;]\})[ \t])[ \t]*+\}(?![^\s;&|<>)])"
 
 # The patterns of a case statement have unmatched parentheses, so a subshell with one has no sure end.
 SUBSHELL = rf"\((?:{NESTED}|{COMMENT}|\([^()]*+\)|(?!\bcase\s)[^()])*+\)"
-FUNCTION = rf"{ANY_FUNCTION_HEAD}\s*+(?:{_brace_group(MAX_BRACE_DEPTH)}|{SUBSHELL})"
+# A script falls into the braces and function heads that shape it, the stretches between them, and stray quotes.
+LANDMARK = rf"{ANY_FUNCTION_HEAD}\s*+(?:{OPENING_BRACE}|{SUBSHELL})|{OPENING_BRACE}|{CLOSING_BRACE}"
+SCRIPT_PIECE = rf"""{LANDMARK}|(?:(?!{LANDMARK})(?:{NESTED}|{COMMENT}|\w++|[^'"]))++|."""
 
 # After a function whose end was not found, or an attribute that alters what is assigned, no value is certain.
 SPOILS_EVERYTHING = rf"{ANY_FUNCTION_HEAD}|^[^#\n]*?\b(?:declare|typeset)(?:[ \t]+[-+]\w+)*[ \t]+-\w*[Acilnu]"
@@ -62,10 +58,19 @@ def _concatenated(pieces: Column) -> Column:
     return F.aggregate(pieces, F.lit(""), lambda text, piece: F.concat(text, piece))
 
 
-def elements(variables: Column, name: Column) -> Column:
-    """The words of a variable. One in capitals that is never assigned is the builder's, so unknown."""
+def _or_unknown(words: Column) -> Column:
+    return F.coalesce(words, F.array(F.lit(None)))
+
+
+def known_elements(variables: Column, name: Column) -> Column:
+    """A variable's words, with nulls for unknown ones. One in capitals that is never assigned is the builder's."""
     unset = F.when(~name.rlike(r"\A[A-Z][A-Z0-9_]*\z"), variables[UNSET])
-    return F.when(F.map_contains_key(variables, name), variables[name]).otherwise(unset)
+    return _or_unknown(F.when(F.map_contains_key(variables, name), variables[name]).otherwise(unset))
+
+
+def elements(variables: Column, name: Column) -> Column:
+    """The words of a variable, if all of them are known."""
+    return let(known_elements(variables, name), lambda words: F.when(F.array_compact(words) == words, words))
 
 
 def scalar(variables: Column, name: Column) -> Column:
@@ -144,7 +149,7 @@ def _array_items(variables: Column, word: Column, value: Column) -> Column:
     before, choices, after = (F.regexp_extract(value, r"\A([^{}]*)\{([^{}]*,[^{}]*)\}([^{}]*)\z", g) for g in (1, 2, 3))
     alternatives = F.transform(F.split(choices, ","), lambda choice: F.concat(before, choice, after))
     return (
-        F.when(spliced != "", elements(variables, spliced))
+        F.when(spliced != "", known_elements(variables, spliced))
         .when(word.contains("[@]"), None)
         .when(unquoted.contains("{"), F.when(choices != "", alternatives))
         .when(word.rlike("['\"]"), F.when(value.isNotNull(), F.array(value)))
@@ -152,17 +157,18 @@ def _array_items(variables: Column, word: Column, value: Column) -> Column:
     )
 
 
-def _assigned(variables: Column, statement: Column, words: Column, values: Column) -> Column:
-    """The words that an assignment leaves in its variable."""
-    old = elements(variables, F.regexp_extract(statement, ASSIGNMENT, 1))
+def _assigned(variables: Column, statement: Column, words: Column, values: Column, reached: Column) -> Column:
+    """The words that an assignment leaves in its variable. An append that may not be ``reached`` spares the old."""
+    old = known_elements(variables, F.regexp_extract(statement, ASSIGNMENT, 1))
     appends = F.regexp_extract(statement, ASSIGNMENT, 2) == "+"
-    items = F.flatten(F.zip_with(words, values, lambda word, value: _array_items(variables, word, value)))
-    first = F.concat(F.when(appends, F.array_join(F.slice(old, 1, 1), "")).otherwise(""), values[0])
-    others = F.coalesce(F.filter(old, lambda _, place: place > 0), F.array())
-    return F.when(
-        F.regexp_extract(statement, ASSIGNMENT, 3).startswith("("),
-        F.when(appends, F.concat(old, items)).otherwise(items),
-    ).when(first.isNotNull(), F.concat(F.array(first), others))
+    is_array = F.regexp_extract(statement, ASSIGNMENT, 3).startswith("(")
+    items = F.flatten(F.zip_with(words, values, lambda word, value: _or_unknown(_array_items(variables, word, value))))
+    first = F.concat(F.when(appends, _concatenated(F.slice(old, 1, 1))).otherwise(""), values[0])
+    others = F.filter(old, lambda _, place: place > 0)
+    kept = F.when(appends, old).otherwise(F.array())
+    return F.when(is_array, F.concat(kept, _or_unknown(F.when(reached, items)))).when(
+        reached, F.concat(F.array(first), others)
+    )
 
 
 def _succeeds(statement: Column, values: Column) -> Column:
@@ -193,7 +199,7 @@ def _execute(state: Column, statement: Column, words: Column, values: Column) ->
     touched = F.when(statement.rlike(r"\A(?:unset|for)\s"), matches(statement, rf"\s({NAME})", 1)).otherwise(
         matches(statement, rf"({NAME})(?:\[[^\]]*\])?[+:]?=", 1)
     )
-    assigned = F.when(reached, _assigned(variables, statement, words, values))
+    assigned = _assigned(variables, statement, words, values, reached)
     updated = (
         F.when(~reached, variables)
         .when(statement.rlike(ASSIGNMENT), _with_values(variables, F.slice(touched, 1, 1), assigned))
@@ -260,13 +266,28 @@ def _relevant_statements(facts: Column) -> Column:
     return F.transform(F.filter(statements, matters), with_calls_hidden)
 
 
+def _top_level(script: Column) -> Column:
+    """A script without its functions, whose ends a running depth of braces finds; null if one has no sure end."""
+
+    def read(state: Column, piece: Column) -> Column:
+        text, depth = state["text"], state["depth"]
+        is_function = piece.rlike(rf"\A{ANY_FUNCTION_HEAD}\s*+(?:\{{|{SUBSHELL})\z")
+        opens = F.when(is_function, piece.endswith("{")).otherwise((depth > 0) & (piece == "{"))
+        closes = (depth > 0) & piece.rlike(r"\A[;&\s)][ \t]*\}\z")
+        kept = F.when((depth == 0) & ~is_function, F.concat(text, piece)).when(~piece.isin("'", '"'), text)
+        return F.struct(kept.alias("text"), (depth + opens.cast("int") - closes.cast("int")).alias("depth"))
+
+    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("depth"))
+    return F.aggregate(matches(script, SCRIPT_PIECE), start, read, lambda end: F.when(end["depth"] == 0, end["text"]))
+
+
 def defines_function(text: Column, name: str) -> Column:
     """Whether a recipe defines the named shell function."""
     return text.rlike("(?md)" + FUNCTION_HEAD.format(name=name))
 
 
 def final_variables(text: Column, wanted: Sequence[str]) -> Column:
-    """The ``wanted`` variables after a recipe's top level, for :func:`scalar` and :func:`elements`.
+    """The ``wanted`` variables after a recipe's top level, for :func:`scalar`, :func:`elements` and the like.
 
     Most of a recipe assigns variables that nothing reads, such as its checksums. Those statements
     are left out before the fold.
@@ -281,8 +302,7 @@ def final_variables(text: Column, wanted: Sequence[str]) -> Column:
         return F.aggregate(let(facts, _relevant_statements), start, _step)["variables"]
 
     def fold_if_certain(script: Column) -> Column:
-        top_level = F.regexp_replace(script, FUNCTION, "")
-        return let(top_level, lambda top: F.when(~top.rlike(SPOILS_EVERYTHING), fold(script, top)))
+        return let(_top_level(script), lambda top: F.when(~top.rlike(SPOILS_EVERYTHING), fold(script, top)))
 
     unwrapped = F.regexp_replace(text, r"\r|\\\r?\n", "")
     return let(F.regexp_replace(unwrapped, HERE_DOCUMENT, "$1"), fold_if_certain)

@@ -79,7 +79,7 @@ def resolve_computed(packages: DataFrame, tree_files: DataFrame, lists: Sequence
     ``resolution`` is ``literal`` if the plain text already gives the version, ``computed`` if it
     took expansion, ``dynamic`` if a ``pkgver`` function replaces it at build time, ``unresolved``
     if it depends on running a command, or ``recipe_missing``. A shared recipe is resolved once.
-    Each variable in ``lists`` adds a column with its elements, null if they are unknown.
+    Each variable in ``lists`` adds a column with its elements, among them a null for any that are unknown.
     """
     recipes = across_all_tasks(pinned_files(packages, recipe_files(tree_files)).dropDuplicates(FILE), *FILE)
     variables = shell.final_variables(as_text(F.col("content")), [*IDENTITY_VARIABLES, *lists])
@@ -98,7 +98,7 @@ def resolve_computed(packages: DataFrame, tree_files: DataFrame, lists: Sequence
         version=full_version(epoch != "", epoch, non_empty(pkgver), non_empty(pkgrel)),
         static_version=static_version(F.col("text")),
         is_dynamic=shell.defines_function(F.col("text"), "pkgver"),
-        **{variable: shell.elements(F.col("variables"), F.lit(variable)) for variable in lists},
+        **{variable: shell.known_elements(F.col("variables"), F.lit(variable)) for variable in lists},
     )
     resolution = first_match(
         "computed",
@@ -119,16 +119,20 @@ def resolve_computed(packages: DataFrame, tree_files: DataFrame, lists: Sequence
 
 
 def read_requirement_lists(packages: DataFrame, tree_files: DataFrame) -> DataFrame:
-    """Each package's ``resolution``, its recipe's lists of requirements, and whether it ``is_readable``."""
+    """Each package's ``resolution`` and its recipe's lists of requirements.
+
+    The lists count if the recipe ``is_resolved``. It ``is_readable`` if none of their elements is unknown either.
+    """
     resolved = resolve_computed(packages, tree_files, REQUIREMENT_VARIABLES)
-    all_known = F.isnotnull(F.concat(*REQUIREMENT_VARIABLES))
-    is_readable = ~F.col("resolution").isin("recipe_missing", "unresolved") & all_known
-    return resolved.select("name", "resolution", is_readable.alias("is_readable"), *REQUIREMENT_VARIABLES)
+    is_resolved = ~F.col("resolution").isin("recipe_missing", "unresolved")
+    all_known = F.forall(F.concat(*REQUIREMENT_VARIABLES), lambda element: element.isNotNull())
+    flags = is_resolved.alias("is_resolved"), (is_resolved & all_known).alias("is_readable")
+    return resolved.select("name", "resolution", *flags, *REQUIREMENT_VARIABLES)
 
 
 def recipe_requirements(lists: DataFrame) -> DataFrame:
-    """Each readable package's distinct ``kind``, ``requirement`` and ``version_constraint``."""
-    by_kind = lists.where("is_readable").unpivot("name", list(REQUIREMENT_VARIABLES), "kind", "elements")
+    """Each resolved package's distinct and known ``kind``, ``requirement`` and ``version_constraint``."""
+    by_kind = lists.where("is_resolved").unpivot("name", list(REQUIREMENT_VARIABLES), "kind", "elements")
     requirement, constraint = (F.regexp_extract("element", r"(?s)([^<>=]*)(.*)", group) for group in (1, 2))
     elements = by_kind.withColumn("element", F.explode(F.array_distinct("elements"))).where(requirement != "")
     return elements.select("name", "kind", requirement.alias("requirement"), constraint.alias("version_constraint"))

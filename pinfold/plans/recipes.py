@@ -27,7 +27,8 @@ def resolve_computed_recipes(spark: SparkSession, folder: str) -> DataFrame:
 def recipe_depends(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """What each pinned recipe needs to build and run, also for packages that no repository lists yet.
 
-    Writes ``requirements`` and the packages whose recipe is ``unreadable``, as opposed to needing nothing.
+    Writes ``requirements`` and the packages whose recipe is ``unreadable``, as opposed to needing nothing. A recipe
+    of which only some requirements take a command or a condition to know is in both.
     """
     estate = Estate(spark, folder)
     needs = estate.with_supply(recipes.recipe_requirements(estate.requirement_lists))

@@ -5,8 +5,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from pinfold.commands.build import schedule_builds
 from pinfold.functions import shell
-from pinfold.plans.recipes import resolve_computed_recipes
+from pinfold.plans.recipes import recipe_depends, resolve_computed_recipes
 from tests.support import bag, evaluate, records, stated
 
 # Each script, with the words that a shell leaves in x.
@@ -38,6 +39,8 @@ KNOWN = {
     "x=1\nbuild() {\n  make\n  }\nx=2\npackage() {\n  :\n}": ["2"],
     "x=1\nbuild() {\n  cat <<'END' > conf\nit's {\n}\nx=9\nEND\n}": ["1"],
     "x=1\nbuild() {\n  make || {\n    echo '\n}' {a,b} # it's }\n}\n  x=9\n}": ["1"],
+    "x=1\nbuild() {\n" + "a || {\n" * 40 + "x=9\n" + "}\n" * 41 + "x+=2": ["12"],
+    "x=1\nbuild() {\n  inner() { { x=8; } }\n  x=9\n}\nx+=2": ["12"],
     "x=1\nbuild() (\n  x=$(date)\n)\nx+=2": ["12"],
     "y=$(date)\nx=1": ["1"],
     "x=$(date)\nx=1": ["1"],
@@ -68,6 +71,16 @@ UNKNOWABLE = [
     "x=1\nbump() {\n  x=2\n}\nbump",
 ]
 
+# Scripts that leave some words unknown.
+PARTLY_KNOWN = {
+    "x=(a $(date) b)": ["a", None, "b"],
+    "x=(a)\n[[ $CARCH == arm ]] && x+=(b)\nx+=(c)": ["a", None, "c"],
+    "x=(a)\nfor i in 1 2; do x+=($i); done": ["a", None],
+    'y=("p=$(date)" q)\nx=("${y[@]}" r)': [None, "q", "r"],
+    "x=(a)\n[ -e /etc ] && x=(b)": [None],
+    "x=(a)\nsource ./more\nx+=(b)": [None, "b"],
+}
+
 
 def words_of(script):
     return shell.elements(shell.final_variables(script, ["x"]), F.lit("x"))
@@ -89,6 +102,30 @@ def test_what_takes_a_command_stays_unknown(words_of_x, script):
     assert words_of_x[script] is None
 
 
+def test_an_unknown_word_leaves_the_others_of_its_array_known(spark):
+    def known_words(script):
+        return shell.known_elements(shell.final_variables(script, ["x"]), F.lit("x"))
+
+    assert evaluate(spark, known_words, list(PARTLY_KNOWN)) == list(PARTLY_KNOWN.values())
+
+
+def test_a_condition_or_deep_braces_cost_a_recipe_none_of_its_literal_requirements(spark, inputs, tmp_path):
+    plain = "pkgver=1\npkgrel=1\ndepends=(ghost zlib)\n"
+    texts = {
+        "picky": plain + "[[ $CARCH == x86_64 ]] && makedepends+=(nasm)",
+        "deep": plain + "build() {\n" + "{\n" * 4 + "make\n" + "}\n" * 5,
+    }
+    folder = inputs(
+        packages=[(name, "u", f"{name}/PKGBUILD", "r") for name in texts],
+        tree_files=[("u", "r", f"{name}/PKGBUILD", text.encode()) for name, text in texts.items()],
+        repo_lines=[(1, "core zlib 1-1", [])],
+    )
+    needs = recipe_depends(spark, folder, str(tmp_path))
+    assert bag(needs, "name", "requirement") == bag([(name, need) for name in texts for need in ("ghost", "zlib")])
+    assert bag(spark.read.parquet(str(tmp_path / "unreadable"))) == bag([("picky", "literal")])
+    assert bag(schedule_builds(spark, folder)) == bag([(name, "unbuilt", 0, "ghost", "blocked") for name in texts])
+
+
 def test_each_package_gets_its_recipes_outputs_and_version(spark, inputs):
     texts = {
         "split": "_v=2\npkgbase=zoo\npkgname=(split $pkgbase-doc)\nepoch=1\npkgver=$_v.0\npkgrel=3",

@@ -8,21 +8,29 @@ from pinfold.operators import orders
 from pinfold.plans.estate import Estate
 from pinfold.scale.checkpoints import materialize
 from pinfold.sources.outputs import clustered_by_host
-from pinfold.sources.store import Changes, Replace, Snapshot
+from pinfold.sources.store import Changes, Replace, Snapshot, Upsert
 
 
 def _confirming(estate: Estate, queued: bool) -> Changes:
     standing = estate.state.read("open_orders", like=orders.ORDER)
     if queued:
         requested = orders.queued_orders(estate["requests"], estate.built, estate["fleet_hosts"])
-        standing = orders.newest(standing, requested)
+        closed = estate.state.read("closed_orders", like=orders.ORDER)
+        standing = orders.newest(standing, orders.not_settled(requested, closed))
     tracked = materialize(orders.track(standing, estate["inventory_lines"]))
     still_open = tracked.where("status != 'confirmed'").select(standing.columns)
-    return {"order_status": Replace(tracked), "open_orders": Replace(clustered_by_host(still_open))}
+    return {
+        "order_status": Replace(tracked),
+        "open_orders": Replace(clustered_by_host(still_open)),
+        "closed_orders": Upsert(tracked.where("status = 'confirmed'").select(standing.columns), orders.KEY),
+    }
 
 
 def confirm(run: Run, queued: bool = False) -> Snapshot:
-    """Hold ``open_orders`` against the dumps; with ``queued``, first take in the queue's installs and removals."""
+    """Hold ``open_orders`` against the dumps; with ``queued``, first take in the queue's installs and removals.
+
+    ``closed_orders`` keeps the last confirmed order of each host and name, so that no older request is taken in again.
+    """
     return run.phase("confirm", lambda estate: _confirming(estate, queued))
 
 

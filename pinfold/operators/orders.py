@@ -44,6 +44,13 @@ def newest(stored: DataFrame, queued: DataFrame) -> DataFrame:
     return old.join(new, KEY, "full").selectExpr(f"if({keeps_old}, old, new) AS standing").select("standing.*")
 
 
+def not_settled(queued: DataFrame, closed: DataFrame) -> DataFrame:
+    """The queued orders that are newer than the last one that was confirmed for their host and name."""
+    last = closed.selectExpr(*KEY, "seq AS closed_seq", "ordered_at AS closed_at")
+    is_new = "coalesce(seq > closed_seq, ordered_at > closed_at, true)"
+    return queued.join(last, KEY, "left").where(is_new).select(queued.columns)
+
+
 def track(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Add when a dump first fulfilled each order, as ``confirmed_at``, and its ``status``.
 

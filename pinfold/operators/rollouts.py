@@ -1,13 +1,16 @@
 """What a sequence of installs and cascading removals does on each host.
 
-Each removal depends on what the earlier ones left, so a host's requests have to be taken in order. Hosts are
-independent, and Spark deals them out and sorts their rows; a task holds one host's inventory at a time.
+Each removal depends on what the earlier ones left, but only a few of a host's packages are *at risk* of being taken
+by any removal at all. Those are found first, for all removals at once. Installs of the others affect nothing but
+their own name, and are judged by a running scan. The packages at risk fall into *groups* that no requirement
+connects. Spark deals the groups out and sorts their rows, and a task takes one group's requests in order.
 """
 
 import sys
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -16,17 +19,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pinfold.operators.common import first_match
+from pinfold.scale.checkpoints import materialize, measure
+from pinfold.scale.components import connected_components
 from pinfold.scale.joins import across_all_tasks, for_each_host, lookup
+from pinfold.scale.ordering import highest, running
+from pinfold.scale.spreading import NODE, Needs, spread
 
 # Ship this module with its tasks, so that executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CHANGE = "host string, seq bigint, name string, action string, version string, is_explicit boolean"
 ROWS_PER_BATCH = 10_000
+# A host with no more packages at risk than this is one group, since splitting it would cost more than it saves.
+UNSPLIT_PACKAGES = 2_000
 
 
 class _Inventory:
-    """One host's packages, and which of them use each name."""
+    """One group's packages, and which of them use each name."""
 
     def __init__(self):
         self.held, self.users = {}, defaultdict(set)
@@ -42,6 +52,10 @@ class _Inventory:
             self.users[required].discard(name)
         return requires
 
+    def _is_needed(self, package: dict, seq: int) -> bool:
+        is_kept = package["kept_from"] is not None and package["kept_from"] < seq
+        return bool(package["is_explicit"] or is_kept or self.users[package["name"]])
+
     def install(self, request: dict) -> Iterator[dict]:
         old = self.held.get(request["name"])
         if not old or old["version"] != request["version"] or request["forced"]:
@@ -57,13 +71,13 @@ class _Inventory:
                 broken += self.users[name]
                 yield {**request, "name": name, "action": "target" if name == request["name"] else "dependent"}
         for name in released:
-            if name in self.held and not self.held[name]["is_explicit"] and not self.users[name]:
+            if name in self.held and not self._is_needed(self.held[name], request["seq"]):
                 released += self._take(name)
                 yield {**request, "name": name, "action": "orphan"}
 
 
 def _changes(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for _, rows in groupby((row for batch in batches for row in batch.to_pylist()), key=lambda row: row["host"]):
+    for _, rows in groupby((row for batch in batches for row in batch.to_pylist()), key=itemgetter("host", "group")):
         inventory = _Inventory()
         for row in rows:
             if row["seq"] is None:
@@ -72,22 +86,60 @@ def _changes(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
                 yield from inventory.remove(row) if row["version"] is None else inventory.install(row)
 
 
-def changes_in_order(requests: DataFrame, hosts: DataFrame, installed: DataFrame, requirements: DataFrame) -> DataFrame:
-    """Every change on every host, with the ``seq`` that caused it and its ``action``.
+def _ever_present(installs: DataFrame, hosts: DataFrame, installed: DataFrame) -> DataFrame:
+    """What each host has or gets, with the ``seq`` that it ``arrives_at`` and whether it ``is_expendable``.
 
-    ``requests`` has ``seq``, ``name``, ``forced`` and the ``version`` to install, or null to remove. Installs reach
-    the fleet's ``hosts``, by the rules of ``installs.plan_installs``. Removals reach every machine, by those of
-    ``removal.removal_impact``, whose reason is their action.
+    What was there from the start has no arrival. What arrives is explicit, and so is never an orphan.
     """
-    hosts = hosts.select("host")
-    first_removals = requests.where(F.isnull("version")).groupBy("name").agg(F.min("seq").alias("seq"))
-    outside = lookup(installed.select("host", "name"), hosts, "host", "left_anti")
-    events = for_each_host(requests, hosts).unionByName(
-        lookup(outside, first_removals, "name", "inner"), allowMissingColumns=True
+    arrivals = for_each_host(installs.groupBy("name").agg(F.min("seq").alias("seq")), hosts)
+    held = installed.selectExpr(*NODE, "is_explicit IS NOT TRUE AS is_loose")
+    return held.join(arrivals, NODE, "full").selectExpr(
+        *NODE, "if(is_loose IS NULL, seq, NULL) AS arrives_at", "is_loose IS TRUE AS is_expendable"
     )
-    on_others = requirements.where("name != requirement")
-    lists = on_others.groupBy("name").agg(F.collect_list("requirement").alias("requires"))
-    rows = lookup(installed.unionByName(events, allowMissingColumns=True), lists, "name")
+
+
+def _at_risk(targets: DataFrame, uses: DataFrame) -> DataFrame:
+    """Whatever needs a target at any depth, and then each expendable package whose users could all be gone.
+
+    A user that arrives later and is never taken does not count, since the package may be gone by then.
+    """
+    broken = materialize(spread(targets, uses.selectExpr("host", "requirement AS src", "name AS dst"), Needs.ANY))
+    users = uses.where("is_expendable").join(broken, NODE, "left").where("arrives_at IS NULL OR depth IS NOT NULL")
+    return spread(broken, users.selectExpr("host", "name AS src", "requirement AS dst"), Needs.ALL).select(NODE)
+
+
+def _in_groups(at_risk: DataFrame, uses: DataFrame) -> DataFrame:
+    """Add each package's ``group``, what it ``requires`` there, and the seq that a safe user has ``kept_from``."""
+    of_risky = lookup(uses, at_risk.toDF("host", "requirement"), ["host", "requirement"], "left_semi")
+    of_risky = materialize(of_risky.join(at_risk.withColumn("is_inner", F.lit(True)), NODE, "left"))
+    inner, outer = of_risky.where("is_inner"), of_risky.where("is_inner IS NULL")
+    requires = inner.groupBy(*NODE).agg(F.collect_list("requirement").alias("requires"))
+    kept = outer.groupBy("host", F.col("requirement").alias("name")).agg(F.min("arrives_at").alias("kept_from"))
+    packages = at_risk.join(requires, NODE, "left").join(kept, NODE, "left")
+    large = measure(at_risk.groupBy("host").count().where(F.col("count") > UNSPLIT_PACKAGES))
+    if not large.rows:
+        return packages.withColumn("group", F.lit(0))
+    # Two packages that hash alike would only make their groups share a task.
+    node, required = F.xxhash64(*NODE), F.xxhash64("host", "requirement")
+    links = lookup(inner, large.join_side, "host", "left_semi").select(node.alias("a"), required.alias("b"))
+    rooted = lookup(packages, large.join_side, "host").withColumn("node", node)
+    rooted = rooted.join(connected_components(links), "node", "left")
+    return rooted.selectExpr(*packages.columns, "if(count IS NULL, 0, coalesce(root, node)) AS group")
+
+
+def _safe_installs(installs: DataFrame, hosts: DataFrame, installed: DataFrame, at_risk: DataFrame) -> DataFrame:
+    """What installs do to packages that nothing removes. After the first, that is the same on every host."""
+    compared = running(installs, ["name"], ["seq"], before=highest(F.struct("seq", "version")))
+    telling = for_each_host(compared.where("forced OR NOT version <=> before.version"), hosts)
+    held = installed.selectExpr(*NODE, "version AS held_version", "is_explicit")
+    judged = lookup(lookup(telling, at_risk, NODE, "left_anti"), held, NODE)
+    found = F.coalesce("before.version", "held_version")
+    action = first_match(install=found.isNull(), replace=found != F.col("version"), reinstall=F.col("forced"))
+    is_explicit = F.expr("held_version IS NULL OR is_explicit AS is_explicit")
+    return judged.select("host", "seq", "name", action.alias("action"), "version", is_explicit).dropna(subset="action")
+
+
+def _replay(rows: DataFrame) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(CHANGE))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,4 +147,30 @@ def changes_in_order(requests: DataFrame, hosts: DataFrame, installed: DataFrame
         while some := list(islice(changes, ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, schema)
 
-    return across_all_tasks(rows, "host").sortWithinPartitions("host", "seq").mapInArrow(run, CHANGE)
+    return across_all_tasks(rows, "host", "group").sortWithinPartitions("host", "group", "seq").mapInArrow(run, CHANGE)
+
+
+def changes_in_order(requests: DataFrame, hosts: DataFrame, installed: DataFrame, requirements: DataFrame) -> DataFrame:
+    """Every change on every host, with the ``seq`` that caused it and its ``action``.
+
+    ``requests`` has ``seq``, ``name``, ``forced`` and the ``version`` to install, or null to remove. Installs reach
+    the fleet's ``hosts``, by the rules of ``installs.plan_installs``. Removals reach every machine, by those of
+    ``removal.removal_impact``, whose reason is their action.
+    """
+    hosts, requests = hosts.select("host"), requests.select("seq", "name", "forced", "version")
+    installs = requests.where(F.isnotnull("version"))
+    removals = measure(requests.where(F.isnull("version")).groupBy("name").agg(F.min("seq").alias("seq"))).join_side
+    present = materialize(_ever_present(installs, hosts, installed))
+    needs = lookup(present.drop("is_expendable"), requirements.where("name != requirement"), "name", "inner")
+    required = present.selectExpr("host", "name AS requirement", "is_expendable")
+    uses = materialize(lookup(needs, required, ["host", "requirement"], "inner"))
+    at_risk = materialize(_at_risk(lookup(present, removals, "name", "left_semi"), uses))
+
+    packages = materialize(_in_groups(at_risk, uses))
+    on_fleet, outside = (lookup(packages, hosts, "host", how) for how in ("left_semi", "left_anti"))
+    rows = (
+        packages.join(installed.select(*NODE, "version", "is_explicit"), NODE)
+        .unionByName(lookup(requests, on_fleet, "name", "inner"), allowMissingColumns=True)
+        .unionByName(lookup(outside, removals, "name", "inner"), allowMissingColumns=True)
+    )
+    return _replay(rows).unionByName(_safe_installs(installs, hosts, installed, at_risk))

@@ -13,8 +13,9 @@ from pinfold.commands.queue import work_queue
 from pinfold.commands.remove import remove
 from pinfold.commands.run import Run, Selection
 from pinfold.commands.update import update
+from pinfold.operators import rollouts
 from tests import test_commands as zoo
-from tests.support import bag, june, records
+from tests.support import bag, frame, june, records
 
 URL = "https://forge.test/zoo/all.git"
 HOSTS = ["one", "two", "three"]
@@ -218,3 +219,66 @@ def test_the_queue_leaves_what_the_commands_leave_when_called_one_by_one(spark,
     first, second = (end.read("journal").where("seq > 0").sort("seq").select("op", "name") for end in (queued, state))
     assert records(first) == records(second) and zoo.changes_since_init(queued) == zoo.changes_since_init(state)
     assert bag(publish(run).read("index"), "name", "version") == bag([("ant", "1-1"), ("cat", "7-7")])
+
+
+HELD = "host string, name string, version string, is_explicit boolean"
+
+
+def host_changes(spark, requests, held, needs):
+    return rollouts.changes_in_order(
+        frame(spark, "seq long, name string, version string, forced boolean", requests),
+        frame(spark, "fleet_hosts", zip(HOSTS)),
+        frame(spark, HELD, held),
+        frame(spark, "name string, requirement string", needs),
+    )
+
+
+def changes_one_by_one(host, requests, held, needs):
+    state = {name: rest for owner, name, *rest in held if owner == host}
+    for seq, name, version, forced in requests:
+        if version and host in HOSTS:
+            old, is_explicit = state.get(name, (None, True))
+            if old != version or forced:
+                state[name] = version, is_explicit
+                yield host, seq, name, {None: "install", version: "reinstall"}.get(old, "replace"), *state[name]
+        elif not version and name in state:
+            gone = {name: "target"}
+            while more := {user for user, need in needs if need in gone and user in state} - gone.keys():
+                gone |= dict.fromkeys(more, "dependent")
+            while more := {
+                need
+                for user, need in needs
+                if user in gone and need in state.keys() - gone.keys() and not state[need][1]
+                if all(other in gone or other not in state for other, wanted in needs if wanted == need != other)
+            }:
+                gone |= dict.fromkeys(more, "orphan")
+            yield from ((host, seq, taken, reason, None, None) for taken, reason in gone.items())
+            state = {kept: it for kept, it in state.items() if kept not in gone}
+
+
+def test_groups_and_safe_installs_change_what_whole_hosts_would(spark, monkeypatch):
+    monkeypatch.setattr(rollouts, "UNSPLIT_PACKAGES", 12)
+    draw, names, machines = random.Random(3), [f"p{number}" for number in range(60)], [*HOSTS, "guest", "visitor"]
+    needs = sorted({(draw.choice(names), draw.choice(names)) for _ in range(70)})
+    held = [(host, name, "1", draw.choice([True, False, None])) for host in machines for name in draw.sample(names, 35)]
+    requests = [
+        (seq, draw.choice(names[:9]), None, None)
+        if seq % 6 == 0
+        else (seq, draw.choice(names), draw.choice("112"), draw.choice([True, False, None]))
+        for seq in range(1, 200)
+    ]
+    expected = [change for host in machines for change in changes_one_by_one(host, requests, held, needs)]
+    assert len({change[3] for change in expected}) == 6
+    assert bag(host_changes(spark, requests, held, needs)) == bag(expected)
+
+
+def test_a_large_host_is_replayed_in_small_groups_and_its_safe_installs_not_at_all(spark, monkeypatch):
+    replayed, replay = [], rollouts._replay
+    monkeypatch.setattr(rollouts, "UNSPLIT_PACKAGES", 50)
+    monkeypatch.setattr(rollouts, "_replay", lambda rows: replayed.append(rows.toPandas()) or replay(rows))
+    needs = [(f"app{at}", need) for at in range(1000) for need in (f"lib{at}", "libc")]
+    held = [("one", name, "1", name.startswith("app")) for name in set(sum(needs, ()))]
+    requests = [(at, f"app{at}", None if at < 100 else "2", None) for at in range(1000)]
+    actions = bag(host_changes(spark, requests, held, needs).where("host = 'one'"), "action")
+    assert actions == {("target",): 100, ("orphan",): 100, ("replace",): 900}
+    assert len(replayed[0]) == 300 and replayed[0].groupby(["host", "group"]).size().max() == 3

@@ -2,7 +2,7 @@
 
 import argparse
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +23,7 @@ from pinfold.commands import (
     update,
     upgrade,
 )
+from pinfold.commands.failures import failures_between
 from pinfold.commands.run import Run, Selection, UsageError
 from pinfold.jobs import all_jobs, summary, writes_own_output
 from pinfold.operators.catalog import queued_targets
@@ -51,7 +52,16 @@ EXPECTED_ERRORS = (UsageError, StoreError, *BAD_INPUT, FileExistsError, FileNotF
 
 # Exit statuses other than success. The second is the customary one for "try again later".
 FAILED, WAITING = 1, 75
-ROWS_TO_PRINT = 20
+
+KEY_HINT = "; import the signing key and build again"
+FAILURE_LINE = f"printf('failed: %s (%s%s)', argument, reason, if(needs_key, '{KEY_HINT}', ''))"
+# What is printed for the rows of a table, if a command writes it.
+NOTE_LINES = {
+    "blocked_transactions": "'blocked by: ' || name",
+    "unsupplied": "'nothing supplies: ' || name",
+    "doubtful_builds": "printf('doubtful: %s (%s)', name, concat_ws(' ', problem, requirement))",
+    "held_builds": "printf('held back: %s (%s)', name, concat_ws(' by ', status, blocked_by))",
+}
 
 # Each stream by the table that it keeps: its function, its feeds, and whether it needs the other inputs.
 STREAMS = {
@@ -76,6 +86,7 @@ OPTIONS = {
     "--queued": {"action": "store_true", "help": "this command's rows of the requests table"},
     "--force": {"action": "store_true", "help": "also what is up to date"},
     "--install": {"action": "store_true", "help": "go on to install each call of which all packages built"},
+    "--bare": {"action": "store_true", "help": "leave out the requirements that builders and hosts would need first"},
     "--since": {"type": parse_instant, "help": "count build results from this time on (default: now)"},
     "--approve": {"metavar": "OFFER", "help": "first record a yes to this revision of the named packages"},
     "--decline": {"metavar": "OFFER", "help": "first record a no to this revision of the named packages"},
@@ -97,15 +108,27 @@ def _add(run: Run, args: Arguments) -> Snapshot:
     if args.queued and args.locators:
         raise UsageError("give either locators or --queued")
     locators = run.estate()["requests"] if args.queued else args.locators
-    return add.add(run, locators, args.approve or None, args.install, args.rev)
+    return add.add(run, locators, args.approve or None, args.install, args.rev, requirements=not args.bare)
 
 
 def _build(run: Run, args: Arguments) -> Snapshot:
-    return build.build(run, _selection(run, args), args.install)
+    return build.build(run, _selection(run, args), args.install, requirements=not args.bare)
 
 
 def _install(run: Run, args: Arguments) -> Snapshot:
-    return (install.install_with_requirements if args.requirements else install.install)(run, _selection(run, args))
+    if not args.requirements:
+        return install.install(run, _selection(run, args), requirements=not args.bare)
+    if args.bare:
+        raise UsageError("give either --requirements or --bare")
+    return install.install_with_requirements(run, _selection(run, args))
+
+
+def _update(run: Run, args: Arguments) -> Snapshot:
+    return update.update(run, _selection(run, args))
+
+
+def _upgrade(run: Run, args: Arguments) -> Snapshot:
+    return upgrade.upgrade(run, _selection(run, args), requirements=not args.bare)
 
 
 def _answers(args: Arguments) -> list[review.Answer]:
@@ -120,11 +143,11 @@ def _review(run: Run, args: Arguments) -> Snapshot:
     return review.review(run, _selection(run, args), _answers(args))
 
 
-def _after_answers(command: Callable[[Run, Selection], Snapshot]) -> Handler:
+def _after_answers(command: Callable[[Run, Arguments], Snapshot]) -> Handler:
     def answer_and_go_on(run: Run, args: Arguments) -> Snapshot:
         if _answers(args):
             _review(run, args)
-        return command(run, _selection(run, args))
+        return command(run, args)
 
     return _on_store(answer_and_go_on)
 
@@ -133,32 +156,37 @@ def _restore(run: Run, args: Arguments) -> Snapshot:
     return restore.restore(run, args.point)
 
 
-def _print_tables(state: Snapshot, unless_as_in: Snapshot | None = None) -> None:
+def _print_tables(state: Snapshot, names: Iterable[str] | None = None) -> None:
     print(f"version {state.version}")
-    for name, table in sorted(state.tables.items()):
-        if unless_as_in is None or unless_as_in.tables.get(name) != table:
-            folders = state.locations(name)
-            print(f"  {name}: {folders[0] if len(folders) == 1 else f'{len(folders)} folders'}")
+    for name in sorted(state.tables if names is None else names):
+        folders = state.locations(name)
+        print(f"  {name}: {folders[0] if len(folders) == 1 else f'{len(folders)} folders'}")
+
+
+def _print_lines(rows: DataFrame, line: str) -> int:
+    """Print and count every distinct value of a SQL expression. They arrive one partition at a time."""
+    n_lines = 0
+    for n_lines, (text,) in enumerate(rows.selectExpr(f"{line} AS line").distinct().sort("line").toLocalIterator(), 1):
+        print(text)
+    return n_lines
 
 
 def _report_verdicts(verdicts: DataFrame) -> int:
     counts = dict(verdicts.groupBy("verdict").count().collect()) or {"no_updates": 1}
     for verdict, calls in sorted(counts.items()):
         print(f"verdict: {verdict}" + f" ({calls} calls)" * (calls > 1))
-    for row in verdicts.selectExpr("explode(failed) AS name").take(ROWS_TO_PRINT):
-        print(f"failed: {row.name}")
     return FAILED if counts.keys() & {"partial", "none"} else WAITING if "waiting" in counts else 0
 
 
-def _report_blockers(blockers: DataFrame) -> int:
-    lacking = blockers.select("name").distinct().take(ROWS_TO_PRINT)
-    for row in lacking:
-        print(f"blocked by: {row.name}")
-    return FAILED if lacking else 0
-
-
-# The tables that decide a command's exit status, if it writes them.
-REPORTS = {"verdicts": _report_verdicts, "blocked_transactions": _report_blockers}
+def _report_run(run: Run, before: Snapshot, after: Snapshot) -> int:
+    """Tell all that went wrong. A command that builds exits by its verdicts, and any other by its failures."""
+    written = after.changed_since(before)
+    _print_tables(after, written)
+    status = _report_verdicts(after.read("verdicts")) if "verdicts" in written else None
+    failures = failures_between(before, after, run.estate())
+    n_failures = 0 if failures is None else _print_lines(failures, FAILURE_LINE)
+    n_notes = {table: _print_lines(after.read(table), line) for table, line in NOTE_LINES.items() if table in written}
+    return FAILED * bool(n_failures or n_notes.get("blocked_transactions")) if status is None else status
 
 
 def _on_store(command: Callable[[Run, Arguments], Snapshot]) -> Handler:
@@ -167,10 +195,7 @@ def _on_store(command: Callable[[Run, Arguments], Snapshot]) -> Handler:
         run = Run(store, args.input, args.run) if args.run else Run(store, args.input)
         before = run.start()
         print(f"run {run.run_id}", flush=True)
-        after = command(run, args)
-        _print_tables(after, unless_as_in=before)
-        written = [table for table in REPORTS if after.tables.get(table) != before.tables.get(table)]
-        return max((REPORTS[table](after.read(table)) for table in written), default=0)
+        return _report_run(run, before, command(run, args))
 
     return handle
 
@@ -192,8 +217,8 @@ def _list(spark: SparkSession, args: Arguments) -> None:
 def _export(spark: SparkSession, args: Arguments) -> None:
     estate = Estate(spark, args.input, Store(spark, args.store).latest())
     bundle.write_bundle(estate, Selection(args.names, args.all), args.bundle)
-    for row in Store(spark, args.bundle).latest().read("not_exported").take(ROWS_TO_PRINT):
-        print(f"not exported: {row.name} ({row.status})")
+    left_out = Store(spark, args.bundle).latest().read("not_exported")
+    _print_lines(left_out, "printf('not exported: %s (%s)', name, status)")
 
 
 def _verify(spark: SparkSession, args: Arguments) -> None:
@@ -270,19 +295,20 @@ def make_parser() -> argparse.ArgumentParser:
     initing = command("init", "set up a store", _init, "--store")
     initing.add_argument("--input", help="load the catalog and the binary index from these tables")
     command("list", "list every approved package on every host", _list, "--store", "--input", "--output")
-    adding = command("add", "admit packages to the catalog", _on_store(_add), "--queued", "--install", *on_store)
+    with_install = ("--install", "--bare")
+    adding = command("add", "admit packages to the catalog", _on_store(_add), "--queued", *with_install, *on_store)
     adding.add_argument("locators", nargs="*", metavar="SOURCE[#FOLDER][!NAME]")
     adding.add_argument("--approve", action="store_true", help="the recipes have been read and are accepted")
     adding.add_argument("--rev", help="the revision that was read; a head that has moved on stays pending")
     with_answers = ("--approve", "--decline", "--vcs", *on_packages)
     with_force = ("--queued", "--force", *on_packages)
     command("review", "write the diffs on offer and record answers", _on_store(_review), *with_answers)
-    command("update", "move the pins whose changes were approved", _after_answers(update.update), *with_answers)
+    command("update", "move the pins whose changes were approved", _after_answers(_update), *with_answers)
     command("schedule", "order the due builds into waves", _on_selection(build.schedule), "--since", *on_packages)
-    command("build", "plan, collect and publish builds", _on_store(_build), "--install", "--since", *with_force)
-    installing = command("install", "roll packages out", _on_store(_install), *with_force)
-    installing.add_argument("--requirements", action="store_true", help="with what they need, all or nothing per host")
-    command("upgrade", "update, rebuild and install", _after_answers(upgrade.upgrade), *with_answers)
+    command("build", "plan, collect and publish builds", _on_store(_build), *with_install, "--since", *with_force)
+    installing = command("install", "roll packages out", _on_store(_install), "--bare", *with_force)
+    installing.add_argument("--requirements", action="store_true", help="on each host, all that they need or nothing")
+    command("upgrade", "update, rebuild and install", _after_answers(_upgrade), "--bare", *with_answers)
     confirming = _on_store(lambda run, args: confirm.confirm(run, args.queued))
     command("confirm", "close the orders that dumps show as carried out", confirming, "--queued", *on_store)
     command("export", "bundle pinned recipe folders", _export, "names", "--all", "--store", "--input", "--bundle")
@@ -293,12 +319,13 @@ def make_parser() -> argparse.ArgumentParser:
     point = restoring.add_mutually_exclusive_group(required=True)
     point.add_argument("--before", dest="point", type=parse_instant, metavar="TIME", help="the lock just before then")
     point.add_argument("--seq", dest="point", type=int, metavar="SEQ", help="the lock after this entry of the feed")
+    working = _on_store(lambda run, args: queue.work_queue(run, requirements=not args.bare))
+    command("queue", "apply all queued requests in order", working, "--bare", *on_store)
     for name, purpose, action in (
         ("publish", "publish new build results to the index", publish.publish),
         ("refresh", "take new dumps into the fleet's stored state", install.refresh_fleet),
         ("merge", "merge newly arrived changes into the catalog", merge.merge),
         ("sync", "make the catalog what the whole change feed says", restore.sync),
-        ("queue", "apply all queued requests in order", queue.work_queue),
     ):
         command(name, purpose, _on_store(lambda run, _, action=action: action(run)), *on_store)
 

@@ -58,6 +58,7 @@ def add(
     approved: bool | None = None,
     install: bool = False,
     revision: str | None = None,
+    requirements: bool = True,
 ) -> Snapshot:
     """Add packages; with ``install``, also build them and roll out each call of which all have built.
 
@@ -69,6 +70,7 @@ def add(
         install: Go on to build and install. The packages stay in the catalog even if that fails.
             A call that has to wait for a build is kept, and the next add with this option takes it up.
         revision: The revision that was read. If the head has moved on since, the answer lapses.
+        requirements: With ``install``, tell builders and hosts what the new recipes need.
     """
     if not isinstance(locators, DataFrame):
         # Queued calls have positive ids, and no two direct calls may share one.
@@ -76,7 +78,7 @@ def add(
     admitted = run.phase("add", lambda estate: _admit(estate, locators, revision, install))
     if not install:
         return admitted
-    built = build(run, Selection(admitted.read("awaiting_install")), install=True)
+    built = build(run, Selection(admitted.read("awaiting_install")), install=True, requirements=requirements)
     return run.phase("settle", lambda estate: _forget_settled(estate, built.read("verdicts")))
 
 
@@ -90,7 +92,7 @@ def add_packages(spark: SparkSession, folder: str) -> DataFrame:
 def add_and_install(spark: SparkSession, folder: str) -> DataFrame:
     """How each package from the queued add requests built, and what each fleet host does about it."""
     run = rehearsal(spark, folder, catalog=True, index=True)
-    state = add(run, run.estate()["requests"], install=True)
+    state = add(run, run.estate()["requests"], install=True, requirements=False)
     outcomes = state.read("build_outcomes").replace("skipped", "up_to_date", "outcome")
     return lookup(state.read("install_plan"), outcomes.select("name", "call_id", "outcome"), "name").selectExpr(
         "host", "name", "call_id", "outcome", "built_version AS version", "installed_version", "action"

@@ -4,42 +4,65 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinfold.commands.init import rehearsal
-from pinfold.commands.install import roll_out
+from pinfold.commands.install import by_recipes, roll_out
 from pinfold.commands.publish import publishing
 from pinfold.commands.run import Run, Selection
-from pinfold.operators import build_logs, builds, calls, dependencies, installs
+from pinfold.operators import build_logs, builds, calls, dependencies, installs, listings, provisioning
 from pinfold.operators.catalog import queued_targets
 from pinfold.plans.estate import Estate
 from pinfold.scale.checkpoints import materialize
+from pinfold.scale.joins import lookup
+from pinfold.sources.outputs import clustered_by_host
 from pinfold.sources.store import Changes, Replace, Snapshot
 
 WORK = "name string, forced boolean, requested_at timestamp, wave int"
 
 
-def work_list(estate: Estate, due: DataFrame, catalog: DataFrame | None = None) -> Replace:
-    """What the builders have to do: each name once, with its pinned recipe and, if it was scheduled, its ``wave``.
+def work_list(estate: Estate, due: DataFrame) -> Replace:
+    """What the builders have to do: each name once, with its pinned recipe and its ``wave`` in the call that listed it.
 
     ``due`` adds ``name``, ``forced`` and ``requested_at``. An earlier entry stays until a builder has reported
-    on it or its package has left the ``catalog``, by default that of the estate.
+    on it or its package has left the catalog.
     """
     earlier = estate.state.read("work_list", like=WORK).select("name", "forced", "requested_at", "wave")
     if "work_list" in estate.state.tables:
         attempts = builds.build_steps(estate["run_results"]).groupBy("name").agg(F.max("started_at").alias("tried_at"))
         earlier = earlier.join(attempts, "name", "left").where("(tried_at >= requested_at) IS NOT TRUE")
     entries = earlier.unionByName(due, allowMissingColumns=True).groupBy("name")
-    merged = entries.agg(*(F.max(column).alias(column) for column in ("forced", "requested_at", "wave")))
-    return Replace((estate.packages if catalog is None else catalog).join(merged, "name"))
+    newest_wave = F.expr("max(struct(wave IS NOT NULL, requested_at, wave)).wave AS wave")
+    merged = entries.agg(*(F.max(column).alias(column) for column in ("forced", "requested_at")), newest_wave)
+    return Replace(estate.packages.join(merged, "name"))
 
 
-def _collect(estate: Estate, selection: Selection) -> Changes:
+def commissioning(estate: Estate, planned: DataFrame, waiting: DataFrame, requirements: bool) -> Changes:
+    """Put the builds that are ``waiting`` on the ``work_list``.
+
+    With ``requirements``, all ``planned`` builds are first ordered in waves. ``provisions`` then tells each builder
+    what to install before each and to remove after it, and ``doubtful_builds`` has those that may not work out.
+    """
+    if not requirements:
+        return {"work_list": work_list(estate, waiting)}
+    names, needs = materialize(planned.select("name").distinct()), estate.needs
+    ordered = materialize(dependencies.waves_through_others(names, needs.to_build))
+    builders = materialize(estate["run_results"].select("host").dropna().distinct())
+    provisions = materialize(provisioning.provisions(ordered, needs, builders, estate.installed_on(builders)))
+    return {
+        "work_list": work_list(estate, lookup(waiting, ordered, "name")),
+        "provisions": Replace(clustered_by_host(provisions)),
+        "doubtful_builds": Replace(provisioning.doubtful_builds(names, needs, provisions)),
+    }
+
+
+def _collect(estate: Estate, selection: Selection, requirements: bool) -> Changes:
     results = estate["run_results"]
     outcomes = builds.build_outcomes(selection.targets(estate), selection.narrow(estate).build_plan, results)
+    planned = outcomes.where(~F.col("action").isin("not_found", "up_to_date"))
     blocking = outcomes.where(F.col("outcome").isin("failed", "waiting"))
     recent = results.where(F.col("started_at") >= outcomes.agg(F.min("requested_at")).scalar())
     return {
         "build_outcomes": Replace(outcomes),
         "verdicts": Replace(calls.settle_builds(outcomes)),
-        "work_list": work_list(estate, outcomes.where(F.col("outcome") == "waiting")),
+        **commissioning(estate, planned, outcomes.where(F.col("outcome") == "waiting"), requirements),
         "blocked_calls": Replace(blocking.select("call_id", "name", "outcome").distinct()),
         "signature_failures": Replace(build_logs.triage(recent).where("needs_key")),
         **publishing(estate.state, results),
@@ -56,28 +79,38 @@ def _gated_plan(estate: Estate, outcomes: DataFrame) -> DataFrame:
     )
 
 
-def build(run: Run, selection: Selection, install: bool = False) -> Snapshot:
+def collect_builds(run: Run, selection: Selection, requirements: bool = True) -> Snapshot:
+    """The first phase of :func:`build`."""
+    return run.phase("build", lambda estate: _collect(estate, selection, requirements))
+
+
+def install_builds(run: Run, built: Snapshot, requirements: bool = True) -> Snapshot:
+    """The last phase of :func:`build`, given the store as the first left it."""
+    outcomes = built.read("build_outcomes")
+    return roll_out(run, lambda estate: _gated_plan(estate, outcomes), by_recipes if requirements else None)
+
+
+def build(run: Run, selection: Selection, install: bool = False, requirements: bool = True) -> Snapshot:
     """Build the selected packages; with ``install``, roll out each call of which all have built.
 
     Builds without a result go on the ``work_list``. Calling again once the builders have reported,
-    with the same ``since``, collects their outcomes. Successful builds are published either way.
+    with the same ``since``, collects their outcomes. Successful builds are published either way. By
+    default, builders and hosts are also told the ``requirements`` that they have to install first.
     """
-    built = run.phase("build", lambda estate: _collect(estate, selection))
-    if not install:
-        return built
-    return roll_out(run, lambda estate: _gated_plan(estate, built.read("build_outcomes")))
+    built = collect_builds(run, selection, requirements)
+    return install_builds(run, built, requirements) if install else built
 
 
 def _scheduling(estate: Estate, selection: Selection) -> Changes:
-    listed = estate.outside_offers.select("name").union(estate.built.select("name"))
-    build_plan = selection.narrow(estate).build_plan
-    plan = materialize(dependencies.schedule(build_plan, estate.requirement_lists, listed, estate.requirements))
+    listings.check_has_requirements(estate["repo_lines"])
+    plan = materialize(provisioning.schedule(selection.narrow(estate).build_plan, estate.needs))
     due = plan.withColumns({"forced": F.lit(False), "requested_at": F.lit(selection.since)})
     return {
         "build_schedule": Replace(plan.drop("is_readable")),
         "work_list": work_list(estate, due.where("status = 'scheduled'")),
         "held_builds": Replace(plan.where("status != 'scheduled'").select("name", "status", "blocked_by")),
         "unresolved_recipes": Replace(plan.where("NOT is_readable AND status != 'no_recipe'").select("name")),
+        "unknown_names": Replace(selection.unknown(estate)),
     }
 
 
@@ -94,7 +127,7 @@ def schedule_builds(spark: SparkSession, folder: str) -> DataFrame:
 
 def _rehearse(spark: SparkSession, folder: str, install: bool) -> Snapshot:
     run = rehearsal(spark, folder, catalog=True, index=True)
-    return build(run, Selection(queued_targets(run.estate()["requests"], "build")), install)
+    return build(run, Selection(queued_targets(run.estate()["requests"], "build")), install, requirements=False)
 
 
 def build_packages(spark: SparkSession, folder: str) -> DataFrame:

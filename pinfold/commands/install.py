@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pinfold.commands.init import rehearsal
 from pinfold.commands.run import Run, Selection
-from pinfold.operators import installs, inventories, listings, orders, transactions
+from pinfold.operators import installs, inventories, orders, transactions
 from pinfold.operators.catalog import queued_targets
 from pinfold.operators.common import latest
 from pinfold.plans.estate import Estate
@@ -16,6 +16,8 @@ from pinfold.scale.checkpoints import materialize, measure
 from pinfold.sources.outputs import Layout, by_host, clustered_by_host
 from pinfold.sources.store import Changes, Replace, Snapshot, Upsert
 
+Derived = Callable[[Estate], DataFrame]
+
 
 def _refreshing(estate: Estate) -> Changes:
     """A dump that has grown counts as news too, because dumps may arrive in pieces."""
@@ -47,36 +49,65 @@ def ordering(state: Snapshot, changes: DataFrame) -> Changes:
     return {"open_orders": Replace(clustered_by_host(standing)), "fleet": Upsert(held, orders.KEY, deleted=gone)}
 
 
-def roll_out(run: Run, make_plan: Callable[[Estate], DataFrame]) -> Snapshot:
-    """Commit an ``install_plan``, its ``install_list`` by host, and the orders that follow from it."""
+def requiring(estate: Estate, targets: DataFrame, held: DataFrame, needs: DataFrame) -> tuple[Changes, DataFrame]:
+    """The tables on what ``targets`` pull onto hosts that have what is ``held``, and the rows to order for that.
+
+    ``rollout_plan`` has the targets and their requirements by host in waves, and ``unsupplied`` each requirement
+    that nothing offers.
+    """
+    plan = materialize(transactions.plan_rollout(targets.select(orders.KEY), estate.offers, needs, held))
+    pulled = plan.where("role = 'requirement'")
+    tables = {
+        "rollout_plan": Replace(Layout(plan, order=("host", "wave", "name"), folders_by="host")),
+        "unsupplied": Replace(pulled.where(F.isnull("version")).select(orders.KEY)),
+    }
+    return tables, pulled.where(F.isnotnull("version")).selectExpr(*orders.KEY, "version", "false AS is_explicit")
+
+
+def roll_out(run: Run, make_plan: Derived, needs: Derived | None) -> Snapshot:
+    """Commit an ``install_plan``, its ``install_list`` by host, and the orders that follow from it.
+
+    Given the ``needs`` of all names, what the targets pull in is ordered in the same commit; see :func:`requiring`.
+    """
     refresh_fleet(run)
 
     def record(estate: Estate) -> Changes:
         plan = materialize(make_plan(estate))
-        due = installs.install_list(plan)
-        return {
+        due = ordered = installs.install_list(plan)
+        changes = {
             "install_plan": Replace(plan),
             "install_list": Replace(by_host(due)),
             "unavailable": Replace(plan.where(F.col("action") == "unavailable").select("name").distinct()),
-            **ordering(estate.state, due),
         }
+        if needs:
+            targets = plan.where(F.col("action").isin(*installs.INSTALLING))
+            tables, pulled = requiring(estate, targets, estate.fleet, needs(estate))
+            changes, ordered = changes | tables, due.unionByName(pulled, allowMissingColumns=True)
+        return changes | ordering(estate.state, ordered)
 
     return run.phase("install", record)
 
 
-def install(run: Run, selection: Selection) -> Snapshot:
-    """Install the selected names on every fleet host. They need to be built, not approved."""
+def by_recipes(estate: Estate) -> DataFrame:
+    """What packages need to run that were just built, and which the listing may therefore not know yet."""
+    return estate.needs.to_run
+
+
+def install(run: Run, selection: Selection, requirements: bool = True) -> Snapshot:
+    """Install the selected names on every fleet host, by default with the ``requirements`` that the listing gives.
+
+    They need to be built, not approved.
+    """
 
     def plan(estate: Estate) -> DataFrame:
         targets = installs.distinct_targets(selection.targets(estate))
         return installs.plan_installs(targets, estate.built, estate["fleet_hosts"], estate.fleet, F.col("forced"))
 
-    return roll_out(run, plan)
+    return roll_out(run, plan, (lambda estate: estate.known_requirements) if requirements else None)
 
 
 def _transacting(estate: Estate, selection: Selection) -> Changes:
-    offers = listings.install_offers(estate.listing, estate.built, estate.settings.local_repository)
-    targets, hosts = selection.targets(estate), estate["fleet_hosts"]
+    targets, offers, hosts = selection.targets(estate), estate.offers, estate["fleet_hosts"]
     plan = materialize(transactions.plan_transactions(targets, offers, estate.requirements, hosts, estate.fleet))
     cleared = plan.where(F.isnull("blocked_by")).drop("blocked_by")
     due = cleared.groupBy("host", "name", "version").agg(F.bool_or(F.col("role") == "target").alias("is_named"))
@@ -108,7 +139,7 @@ def install_transactions(spark: SparkSession, folder: str) -> DataFrame:
 def install_packages(spark: SparkSession, folder: str) -> DataFrame:
     """What the queued install requests do on each fleet host, with the versions before and after."""
     run = rehearsal(spark, folder, index=True)
-    state = install(run, Selection(queued_targets(run.estate()["requests"], "install")))
+    state = install(run, Selection(queued_targets(run.estate()["requests"], "install")), requirements=False)
     return state.read("install_plan").selectExpr(
         "host",
         "name",

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pinfold.commands.build import work_list
+from pinfold.commands.build import commissioning
 from pinfold.commands.init import rehearsal
-from pinfold.commands.install import ordering, refresh_fleet
+from pinfold.commands.install import ordering, refresh_fleet, requiring
 from pinfold.commands.publish import unpublishing
 from pinfold.commands.run import Run, journaled
 from pinfold.functions import package_files
@@ -32,7 +32,7 @@ def _purge_list(estate: Estate, replay: queue.Replay) -> DataFrame:
     return purged.select("name", "path", "size_bytes")
 
 
-def _replaying(estate: Estate) -> Changes:
+def _replaying(estate: Estate, requirements: bool) -> Changes:
     state, results = estate.state, estate["run_results"]
     requests = estate["requests"].join(state.read("queue_outcomes", like="seq bigint"), "seq", "left_anti")
     replay = queue.replay(
@@ -50,31 +50,40 @@ def _replaying(estate: Estate) -> Changes:
     steps = replay.versions.where(F.col("seq") > queue.BEGINNING).select(STEP).dropna().distinct()
     waiting = replay.outcomes.where("outcome = 'waiting'").fillna({"forced": False})
     uninstalled = orders.where(F.isnull("version")).selectExpr("host", "name", "action AS reason")
+    ahead = estate.about_to_hold(catalog, replay.index)
+    installed, side_tables = orders.where(F.isnotnull("version")), {}
+    if requirements:
+        remaining = estate.fleet.join(uninstalled, ["host", "name"], "left_anti")
+        side_tables, pulled = requiring(ahead, installed, remaining, estate.requirements)
+        orders = orders.join(pulled, ["host", "name"], "left_anti").unionByName(pulled, allowMissingColumns=True)
     return {
+        **side_tables,
         "queue_outcomes": Append(replay.outcomes.select(queue.OUTCOME)),
         "catalog": Replace(catalog),
         "journal": journaled(state, numbered(entries, ["seq"], "place")),
         "index": Replace(replay.index.drop("seq")),
         "published_steps": Append(steps.join(state.read("published_steps", like=steps), STEP, "left_anti")),
         **unpublishing(replay.outcomes.where("kind = 'remove'").select("name").distinct(), results),
-        "work_list": work_list(estate, waiting, catalog),
-        "install_list": Replace(by_host(orders.where(F.isnotnull("version")))),
+        **commissioning(ahead, waiting, waiting, requirements),
+        "install_list": Replace(by_host(installed)),
         "uninstall_list": Replace(clustered_by_host(uninstalled)),
         "purge_list": Replace(_purge_list(estate, replay)),
         **ordering(state, orders),
     }
 
 
-def work_queue(run: Run) -> Snapshot:
+def work_queue(run: Run, requirements: bool = True) -> Snapshot:
     """Apply, in order, every request that has no row in ``queue_outcomes`` yet, as one commit.
 
     The store ends up as if each had been given to its command, with a build answered by the builders' first
     result after it. Every change of the catalog is journaled; hosts and builders are told what is left to do.
+    Only ``requirements`` are not pulled in one by one: they are worked out once, for what is left to build and to
+    install at the end, and a host installs them after its removals.
     """
     refresh_fleet(run)
-    return run.phase("queue", _replaying)
+    return run.phase("queue", lambda estate: _replaying(estate, requirements))
 
 
 def replay_command_queue(spark: SparkSession, folder: str) -> DataFrame:
     """What becomes of each queued request when every one runs on the state left by those before it."""
-    return work_queue(rehearsal(spark, folder, catalog=True, index=True)).read("queue_outcomes")
+    return work_queue(rehearsal(spark, folder, catalog=True, index=True), requirements=False).read("queue_outcomes")

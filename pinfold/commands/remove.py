@@ -43,7 +43,13 @@ def _removing(estate: Estate, names: DataFrame) -> Changes:
 
 def drop(run: Run, selection: Selection) -> Snapshot:
     """Take the selected names out of the catalog and the index, leaving files and machines alone."""
-    return run.phase("drop", lambda estate: _dropping(estate, selection.distinct_names(estate)))
+
+    def work(estate: Estate) -> Changes:
+        names = selection.distinct_names(estate)
+        unknown = drop_names(drop_names(names, estate.packages), estate.built)
+        return {**_dropping(estate, names), "unknown_names": Replace(unknown)}
+
+    return run.phase("drop", work)
 
 
 def remove(run: Run, selection: Selection) -> Snapshot:

@@ -100,6 +100,11 @@ class Selection:
         """The estate with only the selected packages in its catalog."""
         return estate if self.everything else estate.narrowed(self.targets(estate))
 
+    def unknown(self, estate: Estate) -> DataFrame:
+        """Each selected ``name`` that the catalog lacks."""
+        names = self.targets(estate).select("name")
+        return names.limit(0) if self.everything else names.distinct().join(estate.packages, "name", "left_anti")
+
     def distinct_names(self, estate: Estate) -> DataFrame:
         """Each selected ``name`` once."""
         return materialize(self.targets(estate).select("name").distinct())

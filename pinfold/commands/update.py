@@ -15,7 +15,6 @@ def _move_pins(estate: Estate, selection: Selection) -> Changes:
     chosen = selection.narrow(estate)
     plan = materialize(chosen.update_plan)
     moved = plan.where(F.col("action") == "recipe_update").withColumnRenamed("target", "pinned_rev")
-    unknown = selection.targets(estate).select("name").distinct().join(estate.packages, "name", "left_anti")
     to_read = plan.where(F.array_contains("open_offers.kind", "recipe")).select("name")
     return {
         "catalog": Replace(updates.advance_pins(estate.packages, plan)),
@@ -23,7 +22,7 @@ def _move_pins(estate: Estate, selection: Selection) -> Changes:
         "update_plan": Replace(plan.drop("open_offers")),
         "open_offers": Replace(updates.open_offers(plan, upstream.package_changes(chosen.comparison))),
         "patches": Replace(review.review_patches(chosen.comparison, to_read).sortWithinPartitions("name", "path")),
-        "unknown_names": Replace(unknown),
+        "unknown_names": Replace(selection.unknown(estate)),
     }
 
 

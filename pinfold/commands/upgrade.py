@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pinfold.commands.build import work_list
+from pinfold.commands.build import commissioning
 from pinfold.commands.init import rehearsal
-from pinfold.commands.install import roll_out
+from pinfold.commands.install import by_recipes, roll_out
 from pinfold.commands.publish import publishing
 from pinfold.commands.run import Run, Selection
 from pinfold.commands.update import update
@@ -16,7 +16,7 @@ from pinfold.sources.outputs import Layout
 from pinfold.sources.store import Changes, Replace, Snapshot
 
 
-def _collect(estate: Estate, update_plan: DataFrame) -> Changes:
+def _collect(estate: Estate, update_plan: DataFrame, requirements: bool) -> Changes:
     """A pin moves only once, so updates that still await their build are kept for the next upgrade."""
     results = estate["run_results"]
     accepted = updates.accepted(update_plan).select("name", "action", "approved_at")
@@ -25,37 +25,47 @@ def _collect(estate: Estate, update_plan: DataFrame) -> Changes:
     plan = materialize(builds.plan_upgrade(due, results))
     waiting = plan.where(F.col("action") == "build")
     still_due = waiting.selectExpr("name", "update_kind AS action", "approved_at")
+    to_build = waiting.selectExpr("name", "false AS forced", "approved_at AS requested_at")
     items = plan.selectExpr("0L AS call_id", "struct(run_id, pos) AS seq", "name", "action")
     return {
         "upgrade_plan": Replace(plan),
         "awaiting_upgrade": Replace(still_due.unionByName(earlier.join(update_plan, "name", "left_anti"))),
         "verdicts": Replace(calls.settle_upgrades(items)),
-        "work_list": work_list(estate, waiting.selectExpr("name", "false AS forced", "approved_at AS requested_at")),
+        **commissioning(estate, plan, to_build, requirements),
         "failed_upgrades": Replace(Layout(plan.where(F.col("action") == "failed"), order=tuple(builds.STEP))),
         **publishing(estate.state, results),
     }
 
 
-def upgrade(run: Run, selection: Selection) -> Snapshot:
-    """Upgrade the selected packages in separate commits: pins, then builds, then installs.
-
-    Unlike a build, a failure holds back only its own package; ``failed_upgrades`` lists those in
-    build order.
-    """
+def collect_upgrades(run: Run, selection: Selection, requirements: bool = True) -> Snapshot:
+    """The first two phases of :func:`upgrade`."""
     updated = update(run, selection)
-    built = run.phase("rebuild", lambda estate: _collect(estate, updated.read("update_plan")))
+    return run.phase("rebuild", lambda estate: _collect(estate, updated.read("update_plan"), requirements))
+
+
+def install_upgrades(run: Run, built: Snapshot, requirements: bool = True) -> Snapshot:
+    """The last phase of :func:`upgrade`, given the store as the others left it."""
 
     def forced_plan(estate: Estate) -> DataFrame:
         decided = built.read("upgrade_plan").select("name", "update_kind", "action")
         targets = installs.with_built_version(decided, estate.built)
         return installs.on_every_host(targets, estate["fleet_hosts"], estate.fleet)
 
-    return roll_out(run, forced_plan)
+    return roll_out(run, forced_plan, by_recipes if requirements else None)
+
+
+def upgrade(run: Run, selection: Selection, requirements: bool = True) -> Snapshot:
+    """Upgrade the selected packages in separate commits: pins, then builds, then installs.
+
+    Unlike a build, a failure holds back only its own package; ``failed_upgrades`` lists those in
+    build order. By default, builders and hosts are also told the ``requirements`` of the new recipes.
+    """
+    return install_upgrades(run, collect_upgrades(run, selection, requirements), requirements)
 
 
 def upgrade_packages(spark: SparkSession, folder: str) -> DataFrame:
     """What upgrading the whole catalog does on each fleet host, with the versions before and after."""
-    state = upgrade(rehearsal(spark, folder, catalog=True, index=True), Selection(everything=True))
+    state = upgrade(rehearsal(spark, folder, catalog=True, index=True), Selection(everything=True), requirements=False)
     new_version = F.when(F.col("action") == "force_install", F.col("built_version"))
     return state.read("install_plan").select(
         "host",

@@ -45,7 +45,7 @@ def _with_last_step(rows: DataFrame, results: DataFrame, command: str, since: st
 
 
 def build_outcomes(targets: DataFrame, build_plan: DataFrame, results: DataFrame) -> DataFrame:
-    """Add to each requested build its ``action``, ``outcome``, ``run_id`` and ``may_install``.
+    """Add to each requested build its ``action``, ``outcome``, ``run_id``, ``pos`` and ``may_install``.
 
     A call may install only if every one of its packages is built or was up to date.
     """
@@ -58,9 +58,9 @@ def build_outcomes(targets: DataFrame, build_plan: DataFrame, results: DataFrame
         failed=(F.col("action") == "not_found") | (F.col("step.exit_code") != 0),
         waiting=F.isnull("step"),
     )
-    run_id = F.when(~F.col("action").isin("not_found", "up_to_date"), F.col("step.run_id"))
+    taken = {part: F.when(~F.col("action").isin("not_found", "up_to_date"), F.col("step")[part]) for part in STEP}
     attempted = _with_last_step(planned, results, "build", "requested_at")
-    outcomes = materialize(attempted.withColumns({"outcome": outcome, "run_id": run_id}).drop("step"))
+    outcomes = materialize(attempted.withColumns({"outcome": outcome, **taken}).drop("step"))
     gates = outcomes.groupBy("call_id").agg(F.bool_and(F.col("outcome").isin("built", "skipped")).alias("may_install"))
     return lookup(outcomes, gates, "call_id")
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pinfold.operators.builds import STEP
 from pinfold.operators.common import first_match
 from pinfold.operators.updates import OFFER_KINDS, answers_in_force
 
@@ -39,10 +40,10 @@ def settle_upgrades(items: DataFrame) -> DataFrame:
 
 
 def upgrade_items(requests: DataFrame, update_plan: DataFrame, upgrade_plan: DataFrame) -> DataFrame:
-    """Every answer to an offer, with its package's upgrade ``action`` if it is the answer that won."""
+    """Every answer to an offer, with its package's upgrade ``action`` and step if it is the answer that won."""
     winners = upgrade_plan.join(update_plan.selectExpr("name", "target AS offered"), "name").selectExpr(
-        "name AS argument", "substring_index(update_kind, '_', 1) AS kind", "offered", "action"
+        "name AS argument", "substring_index(update_kind, '_', 1) AS kind", "offered", "action", *STEP
     )
-    deciding = answers_in_force(requests).join(winners, ["kind", "argument", "offered"]).select("seq", "action")
+    deciding = answers_in_force(requests).join(winners, ["kind", "argument", "offered"]).select("seq", "action", *STEP)
     answers = requests.where(F.col("kind").isin(*OFFER_KINDS)).selectExpr("call_id", "seq", "argument AS name")
     return answers.join(deciding, "seq", "left")

@@ -1,16 +1,17 @@
 """Questions about the requirement graph, given as distinct ``name`` and ``requirement`` pairs."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pinfold.operators.common import first_match
-from pinfold.operators.recipes import recipe_requirements
 from pinfold.scale.checkpoints import materialize, measure
 from pinfold.scale.components import strong_components
 from pinfold.scale.joins import lookup
 from pinfold.scale.pagerank import pagerank
 from pinfold.scale.spreading import Needs, spread, spread_up_to
-from pinfold.scale.walks import longest_walks, shortest_walks
+from pinfold.scale.walks import lowest_labels, shortest_walks
+from pinfold.scale.waves import waves, waves_of_each
 
 CRITICALITY_ITERATIONS = 20
 CRITICALITY_DAMPING = 0.85
@@ -46,49 +47,37 @@ def build_waves(packages: DataFrame, requirements: DataFrame) -> DataFrame:
     """The ``wave`` in which each package can be built, after all that it needs. A cycle shares one."""
     names = packages.select("name")
     of_approved = lookup(requirements, names, "name", "left_semi")
-    inside = materialize(lookup(of_approved, names.toDF("requirement"), "requirement", "left_semi"))
-    cyclic = strong_components(_towards_requirements(inside)).selectExpr("node AS name", "component")
-    groups = materialize(names.join(cyclic, "name", "left").selectExpr("name", "coalesce(component, name) AS node"))
-    grouped = lookup(lookup(inside, groups, "name"), groups.toDF("requirement", "required_node"), "requirement")
-    between_groups = grouped.selectExpr("node AS name", "required_node AS requirement").distinct()
-    waves = longest_walks(materialize(_towards_dependents(between_groups)))
-    return lookup(groups, waves, "node").selectExpr("name", "node AS group_id", "coalesce(depth, 0) AS wave")
+    inside = lookup(of_approved, names.toDF("requirement"), "requirement", "left_semi")
+    ordered = names.join(waves(_towards_requirements(inside)).withColumnRenamed("node", "name"), "name", "left")
+    return ordered.selectExpr("name", "coalesce(component, name) AS group_id", "coalesce(wave, 0) AS wave")
 
 
-def _next_due(due: DataFrame, requirements: DataFrame) -> DataFrame:
-    """Pairs of a due ``name`` and a due ``requirement`` that it reaches through names that are not due."""
+def waves_through_others(due: DataFrame, requirements: DataFrame) -> DataFrame:
+    """The ``wave`` of each due ``name``, after the due names that it needs, through any that are not due."""
+    due = due.select("name")
     first_steps = lookup(requirements, due, "name", "left_semi").selectExpr("name", "requirement AS node")
     onward = _towards_requirements(lookup(requirements, due, "name", "left_anti"))
     reached = shortest_walks(first_steps, onward, per=["name"]).selectExpr("name", "node AS requirement")
-    return lookup(reached, due.toDF("requirement"), "requirement", "left_semi")
+    return build_waves(due, reached).drop("group_id")
 
 
-def schedule(build_plan: DataFrame, recipe_lists: DataFrame, listed: DataFrame, listed_needs: DataFrame) -> DataFrame:
-    """Each build that is due, with its ``wave``, its ``status`` and the first name it is ``blocked_by``.
+def with_waves(members: DataFrame, scope: Sequence[str], requirements: DataFrame) -> DataFrame:
+    """Add each name's ``wave`` among the names of its ``scope``. Scopes with the same names are ordered once."""
+    digests = (F.bit_xor(F.xxhash64("name", F.lit(seed))) for seed in range(2))
+    sets = materialize(members.groupBy(*scope).agg(F.concat_ws(":", F.count("*"), *digests).alias("graph")))
+    examples = sets.groupBy("graph").agg(F.min(F.struct(*scope)).alias("first")).select("graph", "first.*")
+    nodes = lookup(members, examples, scope, "inner").select("graph", "name")
+    needs = lookup(nodes, requirements, "name", "inner").selectExpr("graph", "name AS src", "requirement AS dst")
+    ordered = waves_of_each(lookup(needs, nodes.toDF("graph", "dst"), ["graph", "dst"], "left_semi"))
+    placed = lookup(lookup(members, sets, scope, "inner"), ordered.toDF("graph", "name", "wave"), ["graph", "name"])
+    return placed.select(*members.columns, F.zeroifnull("wave").alias("wave"))
 
-    A build comes after the due builds that it needs, through any other names. It is blocked if it needs a name
-    that no repository lists and no recipe can build.
 
-    Args:
-        build_plan: The ``action`` of the packages to consider.
-        recipe_lists: ``recipes.read_requirement_lists`` of the whole catalog.
-        listed: Every ``name`` that a repository lists.
-        listed_needs: The requirements in the listing, which count where a recipe cannot be read.
-    """
-    of_others = lookup(listed_needs, recipe_lists.where("is_readable"), "name", "left_anti")
-    needs = materialize(recipe_requirements(recipe_lists).select(of_others.columns).distinct().union(of_others))
-    due = materialize(build_plan.where("action != 'up_to_date'").select("name", "action").join(recipe_lists, "name"))
-    waves = build_waves(due, _next_due(due.select("name"), needs))
-
-    has_no_recipe = F.col("resolution") == "recipe_missing"
-    supplied = listed.select("name").union(recipe_lists.where(~has_no_recipe).select("name"))
-    lacking = needs.selectExpr("requirement AS name").distinct().join(supplied, "name", "left_anti")
-    held_back = shortest_walks(lacking.selectExpr("name", "name AS node"), _towards_dependents(needs), per=["name"])
-    blockers = held_back.where("depth > 0").groupBy("node").agg(F.min("name")).toDF("name", "blocked_by")
-    status = first_match("scheduled", no_recipe=has_no_recipe, blocked=F.isnotnull("blocked_by"))
-    return due.join(waves, "name").join(blockers, "name", "left").select(
-        "name", "action", "wave", "blocked_by", status.alias("status"), "is_readable"
-    )
+def first_needed(wanted: DataFrame, requirements: DataFrame) -> DataFrame:
+    """For each ``name`` that needs any of the ``wanted`` names at any depth, the ``first`` of those."""
+    direct = lookup(requirements, wanted.selectExpr("name AS requirement"), "requirement", "left_semi")
+    starts = direct.selectExpr("name AS node", "requirement AS label")
+    return lowest_labels(starts, _towards_dependents(requirements)).toDF("name", "first")
 
 
 def rebuild_cascade(sources: DataFrame, packages: DataFrame, requirements: DataFrame) -> DataFrame:
@@ -114,6 +103,23 @@ def missing_requirements(targets: DataFrame, installed: DataFrame, requirements:
     return reached.where("depth > 0").withColumnRenamed("name", "requirement")
 
 
+def pulled_in(targets: DataFrame, per: str, installed: DataFrame, requirements: DataFrame) -> DataFrame:
+    """The targets of each ``host`` and ``per``, and each ``name`` that they alone would pull in.
+
+    What a host lacks is found once for all its targets, and the separate searches run on that small graph only.
+    """
+
+    def node(name: str) -> Column:
+        return F.struct("host", F.col(name).alias("name"))
+
+    lacking = missing_requirements(targets, installed, requirements).selectExpr("host", "requirement AS name")
+    needs = needs_on_hosts(lacking.union(targets.select("host", "name").distinct()), requirements)
+    unmet = needs.join(installed.selectExpr("host", "name AS requirement"), ["host", "requirement"], "left_anti")
+    edges = unmet.select(node("name").alias("src"), node("requirement").alias("dst"))
+    starts = targets.select("host", per, node("name").alias("node"))
+    return shortest_walks(starts, edges, per=["host", per]).select("host", per, "node.name")
+
+
 def needs_on_hosts(installed: DataFrame, requirements: DataFrame) -> DataFrame:
     """Each installed package with each other package that it requires, whether the host has that or not."""
     return lookup(installed.select("host", "name"), requirements.where("name != requirement"), "name", "inner")

@@ -1,36 +1,31 @@
-"""Install calls as all-or-nothing transactions per host, with the requirements that they pull in."""
+"""Installs per host together with the requirements that they pull in, in an order that the host can follow."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pinfold.operators import dependencies, installs
 from pinfold.scale.checkpoints import materialize, measure
 from pinfold.scale.joins import lookup
-from pinfold.scale.walks import shortest_walks
 
 TRANSACTION = ["host", "call_id"]
 
 
-def _node(name: str, *scope: str) -> Column:
-    return F.struct(*scope, F.col(name).alias("name"))
+def plan_rollout(targets: DataFrame, offers: DataFrame, requirements: DataFrame, installed: DataFrame) -> DataFrame:
+    """Each host's targets and what they pull in, with ``role``, ``repository``, ``version`` and ``wave``.
 
-
-def _pulled_in(targets: DataFrame, installed: DataFrame, requirements: DataFrame) -> DataFrame:
-    """The names that each transaction reaches. What a host lacks is found once, for all of its calls."""
-    lacking = materialize(dependencies.missing_requirements(targets, installed, requirements))
-    visited = lacking.selectExpr("host", "requirement AS name").union(targets.select("host", "name").distinct())
-    needs = dependencies.needs_on_hosts(visited, requirements)
-    unmet = needs.join(installed.selectExpr("host", "name AS requirement"), ["host", "requirement"], "left_anti")
-    edges = unmet.select(_node("name", "host").alias("src"), _node("requirement", "host").alias("dst"))
-    starts = targets.select("call_id", "host", _node("name", "host").alias("node"))
-    return shortest_walks(starts, edges, per=TRANSACTION).select(*TRANSACTION, "node.name")
-
-
-def _waves(members: DataFrame, requirements: DataFrame) -> DataFrame:
-    """All transactions are ordered at once, as one graph in which each has nodes of its own."""
-    node, needed = (_node(end, *TRANSACTION).alias(end) for end in ("name", "requirement"))
-    edges = lookup(members.select(*TRANSACTION, "name"), requirements, "name", "inner").select(node, needed)
-    return dependencies.build_waves(members.select(node), edges).select("name.*", "wave")
+    Args:
+        targets: Distinct ``host`` and ``name`` of what is to be installed.
+        offers: The ``repository`` and ``version`` that an install picks for each ``name``; others get nulls.
+        requirements: What each name needs to run.
+        installed: What machines have. It is satisfied at any version and is not followed further.
+    """
+    requirements = measure(requirements).join_side
+    pulled = dependencies.missing_requirements(targets, installed, requirements)
+    members = targets.selectExpr("host", "name", "'target' AS role").union(
+        pulled.selectExpr("host", "requirement", "'requirement'")
+    )
+    ordered = dependencies.with_waves(materialize(members), ["host"], requirements)
+    return lookup(ordered, offers, "name").select("host", "name", "role", "repository", "version", "wave")
 
 
 def plan_transactions(
@@ -53,7 +48,7 @@ def plan_transactions(
     named = requests.groupBy("call_id", "name").agg(F.bool_or("forced").alias("forced"))
     plan = installs.plan_installs(named, offers.frame.where("is_local"), hosts, installed, F.col("forced"))
     targets = materialize(plan.where("action != 'skip'").select(*TRANSACTION, "name", "action"))
-    reached = _pulled_in(targets.where("action != 'unavailable'"), installed, requirements)
+    reached = dependencies.pulled_in(targets.where("action != 'unavailable'"), "call_id", installed, requirements)
     names = (
         targets.unionByName(reached, allowMissingColumns=True)
         .groupBy(*TRANSACTION, "name")
@@ -62,4 +57,4 @@ def plan_transactions(
     supplied = (f"if(role = 'requirement' OR is_local, {part}, NULL) AS {part}" for part in ("repository", "version"))
     members = materialize(lookup(names, offers.join_side, "name").selectExpr(*names.columns, *supplied))
     blockers = members.where(F.isnull("version")).groupBy(*TRANSACTION).agg(F.min("name").alias("blocked_by"))
-    return lookup(members.join(_waves(members, requirements), [*TRANSACTION, "name"]), blockers, TRANSACTION)
+    return lookup(dependencies.with_waves(members, TRANSACTION, requirements), blockers, TRANSACTION)

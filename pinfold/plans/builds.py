@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pinfold.operators import artifacts, build_logs, builds, calls
+from pinfold.operators import admission, artifacts, build_logs, builds, calls, failures
 from pinfold.operators.catalog import queued_targets
 from pinfold.plans.estate import Estate
 from pinfold.scale.checkpoints import materialize
@@ -14,15 +14,33 @@ def plan_builds(spark: SparkSession, folder: str) -> DataFrame:
     return Estate(spark, folder).build_plan.select("name", "wanted", "built_version", "action")
 
 
-def settle_calls(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Whether each queued build or upgrade call has finished, waits or failed. Writes ``verdicts``."""
-    estate = Estate(spark, folder)
+def _queued_builds(estate: Estate) -> tuple[DataFrame, DataFrame]:
+    """What became of the queued build requests, and of the queued answers to update offers."""
     requests, results = estate["requests"], estate["run_results"]
     estate.build_plan = materialize(estate.build_plan)
     update_plan = materialize(estate.update_plan)
-    built = calls.settle_builds(builds.build_outcomes(queued_targets(requests, "build"), estate.build_plan, results))
-    items = calls.upgrade_items(requests, update_plan, builds.plan_upgrade(update_plan, results))
-    return export(spark, output, verdicts=built.union(calls.settle_upgrades(items)))
+    outcomes = builds.build_outcomes(queued_targets(requests, "build"), estate.build_plan, results)
+    return outcomes, calls.upgrade_items(requests, update_plan, builds.plan_upgrade(update_plan, results))
+
+
+def settle_calls(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Whether each queued build or upgrade call has finished, waits or failed. Writes ``verdicts``."""
+    outcomes, items = _queued_builds(Estate(spark, folder))
+    return export(spark, output, verdicts=calls.settle_builds(outcomes).union(calls.settle_upgrades(items)))
+
+
+def report_failed_requests(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Every queued request that its command does not know or fails on, and why. Writes ``failures``.
+
+    Each command is judged on the tables as they are, not on what the others would leave.
+    """
+    estate = Estate(spark, folder)
+    requests, (outcomes, items) = estate["requests"], _queued_builds(estate)
+    attempts = outcomes.select("seq", "outcome", *builds.STEP).union(items.select("seq", "action", *builds.STEP))
+    unknown = failures.unknown_arguments(requests, estate.packages, estate.built)
+    admitted = admission.admit(materialize(estate.resolve(requests)), estate.packages)
+    found = failures.failed_requests(requests, unknown, admitted, attempts, estate["run_results"])
+    return export(spark, output, failures=found)
 
 
 def summarize_runs(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,16 +1,18 @@
 """The input tables of one deployment, and the derived tables that many jobs share."""
 
+import warnings
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pinfold.operators import admission, builds, fetches, inventories, listings, recipes, registry, updates, upstream
+from pinfold.operators.provisioning import Needs
 from pinfold.operators.trees import FILE, PINNED_FILE
-from pinfold.scale.checkpoints import materialize
-from pinfold.scale.joins import pruned
+from pinfold.scale.checkpoints import materialize, measure
+from pinfold.scale.joins import lookup, pruned
 from pinfold.settings import Settings
 from pinfold.sources.store import Snapshot, Store
-from pinfold.sources.tables import read_table
+from pinfold.sources.tables import empty_table, read_table
 
 
 class Estate:
@@ -65,11 +67,31 @@ class Estate:
         listings.check_has_requirements(self["repo_lines"])
         return listings.requirement_edges(self.listing, self.settings.local_repository)
 
+    @cached_property
+    def known_requirements(self) -> DataFrame:
+        """Like :attr:`requirements`, for work that can go on without them. Such a listing only draws a warning."""
+        try:
+            return self.requirements
+        except listings.NoRequirements as lack:
+            warnings.warn(str(lack), stacklevel=1)
+            return empty_table(self.spark, "name string, requirement string")
+
     @cached_property
     def requirement_lists(self) -> DataFrame:
         """What each pinned recipe says that it needs."""
         return materialize(recipes.read_requirement_lists(self.packages, self["tree_files"]))
 
+    @cached_property
+    def needs(self) -> Needs:
+        """What each name needs, by its pinned recipe if that is resolved and otherwise by the listing."""
+        listed = self.outside_offers.select("name").union(self.built.select("name"))
+        return Needs.of(self.requirement_lists, self.known_requirements, listed)
+
+    @cached_property
+    def offers(self) -> DataFrame:
+        """The repository and version that an install picks for each name."""
+        return listings.install_offers(self.listing, self.built, self.settings.local_repository)
+
     def with_supply(self, needs: DataFrame) -> DataFrame:
         """Add where each ``requirement`` can be had."""
         return listings.with_supply(needs, self.listing, self.settings.local_repository)
@@ -79,6 +101,10 @@ class Estate:
         """What each machine reported last."""
         return inventories.installed_now(self["inventory_lines"])
 
+    def installed_on(self, hosts: DataFrame) -> DataFrame:
+        """What each of some hosts reported last. The dumps of others are not parsed."""
+        return inventories.installed_now(lookup(self["inventory_lines"], measure(hosts).join_side, "host", "left_semi"))
+
     @cached_property
     def fleet(self) -> DataFrame:
         """What the store expects each machine to have: its last report, plus the orders given since."""
@@ -129,6 +155,12 @@ class Estate:
         """What an update of the whole catalog would do."""
         return updates.plan_updates(self.comparison, self.build_plan, self.answers)
 
+    def about_to_hold(self, catalog: DataFrame, index: DataFrame) -> "Estate":
+        """The same estate with the catalog and the binary index that are about to be committed."""
+        ahead = Estate(self.spark, self.folder, self.state)
+        ahead.packages, ahead.built = catalog, index.select("name", "version")
+        return ahead
+
     def narrowed(self, names: DataFrame) -> "Estate":
         """The same estate with only the named packages in its catalog, so that no others are worked on."""
         narrow = Estate(self.spark, self.folder, self.state)

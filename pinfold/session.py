@@ -18,7 +18,11 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 SQL_DEFAULTS = {
+    # Long texts reach Python in small batches, which keeps its workers small.
+    ARROW_BATCH_BYTES: "4m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     # No stream drops late rows, so state only grows and belongs on disk rather than on the heap.

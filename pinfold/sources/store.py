@@ -104,6 +104,10 @@ class Snapshot:
         table = self.tables[name]
         return [f"{self.root}/{folder}" for folder in (*table.folders, *table.upserts)]
 
+    def changed_since(self, earlier: "Snapshot") -> set[str]:
+        """The tables that were written after an earlier version."""
+        return {name for name, table in self.tables.items() if earlier.tables.get(name) != table}
+
     def read(self, name: str, like: DataFrame | str | None = None) -> DataFrame:
         """A table's rows. One that was never written is an error, or empty with the schema of ``like``."""
         self.tables_read.add(name)

@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pinfold.cli import main
+from pinfold.functions.logs import SIGNATURE_FAILURE
 from tests import test_commands as zoo
 from tests.support import bag, june
 
@@ -66,11 +67,11 @@ def test_an_ingested_listing_serves_as_input(call, tmp_path):
 
 
 def test_the_exit_status_tells_a_finished_call_from_one_that_failed_or_waits(call, inputs, tmp_path):
-    results = [zoo.step(1, "build", "bee", "1-1"), zoo.step(2, "build", "cat")]
+    results = [zoo.step(1, "build", "bee", "1-1"), zoo.step(2, "build", "cat", log=SIGNATURE_FAILURE)]
     where = "--store", tmp_path / "store", "--input", inputs(**zoo.TABLES, run_results=results)
     call("init", *where)
     status, printed = call("build", "--all", "--since", "2025-06-01", *where)
-    assert status == 1 and "verdict: partial\nfailed: cat\n" in printed
+    assert status == 1 and "verdict: partial\nfailed: cat (build_failed; import the signing key" in printed
     assert call("build", "--all", "--run", printed.split()[1], *where)[0] == 1
     assert call("build", "bee", *where)[0] == 0
     status, printed = call("upgrade", "ant", "--approve", "r2", *where)
@@ -79,6 +80,17 @@ def test_the_exit_status_tells_a_finished_call_from_one_that_failed_or_waits(cal
     assert status == 1 and "blocked by: cat" in printed
 
 
+def test_every_unknown_name_is_told_with_its_reason(call, inputs, tmp_path):
+    where = "--store", tmp_path / "store", "--input", inputs(**zoo.TABLES)
+    call("init", *where)
+    typos = [f"typo{number:02d}" for number in range(30)]
+    reasons = {"add": "registry_error", "install": "unavailable"} | dict.fromkeys(["update", "remove", "drop"], "not_found")
+    for command, reason in reasons.items():
+        status, printed = call(command, *typos, *["ant"] * (command == "install"), *where)
+        assert status == 1 and "".join(f"failed: {typo} ({reason})\n" for typo in typos) in printed
+        assert ("nothing supplies: lib" in printed) == (command == "install")
+
+
 def test_a_text_listing_gives_a_graph_only_if_it_names_requirements(call, tmp_path):
     for name, text, status in (("bare", "local ant 1-1\n", 1), ("full", "local ant 1-1 [x] requires: bee>=2 lib\n", 0)):
         (tmp_path / f"{name}.txt").write_text(text)

@@ -160,7 +160,7 @@ def test_adding_resumes_with_the_build_and_keeps_what_has_not_built(start):
     stop_after(1, lambda: add(run, [f"{URL}#owl"], approved=True, install=True))
     state = add(run, [f"{URL}#owl"], approved=True, install=True)
     assert changes_since_init(state) == bag([("add", "owl", "r2")])
-    assert bag(state.read("work_list").drop("requested_at")) == bag([(*entry("owl", "r2"), False, None)])
+    assert bag(state.read("work_list").drop("requested_at")) == bag([(*entry("owl", "r2"), False, 0)])
     assert bag(state.read("install_plan"), "host", "action") == bag([("one", "blocked"), ("two", "blocked")])
 
 
@@ -240,7 +240,7 @@ def test_upgrading_installs_what_built_and_remembers_what_has_not(start, later):
 
 def test_removing_lists_files_and_cascades_and_is_journaled_once(start, later):
     run = start()
-    install(run, Selection(["ant"]))
+    install(run, Selection(["ant"]), requirements=False)
     state = remove(run, Selection(["bee", "bee", "nobody"]))
     assert bag(state.read("removals"), "name", "status", "n_hosts") == bag(
         [("bee", "removed", 2), ("nobody", "not_found", 0)]
@@ -319,7 +319,7 @@ def test_orders_stay_open_until_a_dump_confirms_or_an_order_replaces_them(start,
         return bag(state.read("open_orders").where("host = 'two'"), "name", "kind")
 
     run = start()
-    install(run, Selection(["ant"]))
+    install(run, Selection(["ant"]), requirements=False)
     assert open_orders(install(later(run), Selection(["bee"]))) == bag([("ant", "install"), ("bee", "install")])
     lines = [("two", datetime.now(UTC), "ant 1-1", True, datetime.now(UTC))]
     assert open_orders(confirm(later(run, inventory_lines=lines))) == bag([("bee", "install")])
@@ -328,12 +328,23 @@ def test_orders_stay_open_until_a_dump_confirms_or_an_order_replaces_them(start,
         assert open_orders(confirm(later(run, requests=requests), queued=True)) == bag([("bee", "remove")])
 
 
+def test_a_queued_order_that_was_confirmed_and_then_replaced_stays_closed(start, later):
+    def confirm_with(line):
+        lines = [(host, datetime.now(UTC), line, True, datetime.now(UTC)) for host in ("one", "two")]
+        return confirm(later(run, requests=requests, inventory_lines=lines), queued=True).read("open_orders")
+
+    run, requests = start(), [(1, 1, "remove", "ant", None, None, None, june())]
+    assert confirm_with("lib 1-1").isEmpty()
+    assert install(later(run), Selection(["ant"], force=True), requirements=False).read("open_orders").count() == 2
+    assert confirm_with("ant 1-1").isEmpty() and confirm_with("ant 1-1").isEmpty()
+
+
 def test_work_for_the_builders_outlasts_other_commands_until_it_is_reported(start, later):
     recipe = (URL, "r1", "cat/PKGBUILD", b"pkgver=1\npkgrel=1\ndepends=(bee)\n")
     run = start(tree_files=[*(row for row in TABLES["tree_files"] if row[:3] != recipe[:3]), recipe])
     assert bag(schedule(run, ALL).read("work_list"), "name", "wave") == bag([("bee", 0), ("cat", 1)])
     state = upgrade(later(run, requests=[approval(1, "ant")], run_results=[step(1, "build", "bee", "1-1")]), ALL)
-    assert bag(state.read("work_list"), "name", "wave") == bag([("ant", None), ("cat", 1)])
+    assert bag(state.read("work_list"), "name", "wave") == bag([("ant", 0), ("cat", 1)])
 
 
 def test_a_reviewed_answer_is_stored_once_and_moves_the_pin_in_the_next_update(start, later):

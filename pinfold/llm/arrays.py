@@ -103,6 +103,12 @@ def lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds_of(sizes).astype(np.int32), values)
 
 
+def packed(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The bytes of each sequence."""
+    offsets = bounds_of(sizes) * values.itemsize
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
 def span_lists(starts: np.ndarray, ends: np.ndarray, owners: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
     """Ordered spans of the flat array as one list per sequence, counted from that sequence's start."""
     rows = owners[starts]

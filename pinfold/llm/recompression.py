@@ -2,22 +2,25 @@
 
 Each round first replaces every run of one symbol by a symbol for the run. It then divides the alphabet into
 left and right symbols and replaces every left symbol that is followed by a right one by a symbol for the
-pair. A new symbol's name is a fingerprint of its parts and its side is a bit of that name, so all tasks agree
-on one global alphabet without exchanging a dictionary.
+pair. A symbol's side is a bit of its name, and a *namer* names the new symbols by their two parts. By default
+it takes a fingerprint of them, so that all tasks agree on one global alphabet without exchanging a dictionary.
 
 Only the ends of a passage can merge with what surrounds it. Dropping the ends at risk in each step leaves the
 passage's *interior*, whose symbols depend on nothing but the passage.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-from pinfold.llm.arrays import changes, combine
+from pinfold.llm.arrays import changes, combine, ranges
 
 PLACE_BITS = 32
 
+Namer = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Level:
@@ -56,24 +59,24 @@ def _merge_neighbours(first: np.ndarray, last: np.ndarray, *values: np.ndarray)
     return [first[heads], last[np.roll(heads, -1) - 1], *(column[heads] for column in values)]
 
 
-def name_runs(level: Level, interiors: Interiors) -> tuple[Level, Interiors]:
+def name_runs(level: Level, interiors: Interiors, namer: Namer) -> tuple[Level, Interiors]:
     """Replace runs. The first and the last run of an interior might go on outside it, so they leave it."""
     opens = changes(level.names)
     edges = np.append(np.flatnonzero(opens), len(opens))
     names, repeats = level.names[edges[:-1]], np.diff(edges)
     runs = np.flatnonzero(repeats > 1)
-    names[runs] = combine(~names[runs], repeats[runs])
+    names[runs] = namer(~names[runs], repeats[runs])
     run_after = np.cumsum(opens)
     inner = interiors._replace(low=run_after[interiors.low], high=run_after[interiors.high - 1] - 1)
     return Level(names, level.bounds[edges]), inner
 
 
-def name_pairs(level: Level, interiors: Interiors, side_bit: int) -> tuple[Level, Interiors]:
+def name_pairs(level: Level, interiors: Interiors, side_bit: int, namer: Namer) -> tuple[Level, Interiors]:
     """Replace pairs. A right symbol at the start of an interior and a left one at its end leave it."""
     is_left = (level.names & np.uint64(1 << side_bit % 64)) != 0
     pairs = np.flatnonzero(is_left[:-1] > is_left[1:])
     names = level.names.copy()
-    names[pairs] = combine(names[pairs], names[pairs + 1])
+    names[pairs] = namer(names[pairs], names[pairs + 1])
     stays = np.ones(len(level.bounds), bool)
     stays[pairs + 1] = False
     kept, moved_to = np.flatnonzero(stays), np.cumsum(stays) - 1
@@ -84,6 +87,50 @@ def name_pairs(level: Level, interiors: Interiors, side_bit: int) -> tuple[Level
     return Level(names[kept[:-1]], level.bounds[kept]), inner
 
 
+def _next_level(level: Level, interiors: Interiors, step: int, namer: Namer) -> tuple[Level, Interiors]:
+    return name_pairs(level, interiors, step, namer) if step % 2 else name_runs(level, interiors, namer)
+
+
+def keys_of_step(words: np.ndarray, namer: Namer, step: int) -> np.ndarray:
+    """The two parts of each symbol that a step makes, given the namer of the earlier steps."""
+    level, no_windows, keys = Level(words, np.arange(len(words) + 1)), Interiors(*np.zeros((4, 0), int)), []
+
+    def note(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        keys.extend([first, second.astype(np.uint64)])
+        return first
+
+    for done in range(step + 1):
+        level, _ = _next_level(level, no_windows, done, namer if done < step else note)
+    return np.column_stack(keys)
+
+
+def signatures(
+    words: np.ndarray, starts: np.ndarray, ends: np.ndarray, depth: int, namer: Namer = combine
+) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols that make up each passage, in order, and how many each has.
+
+    They are its highest interior and whatever left the interior on the way up. The passage's words alone decide
+    them, and they spell those words, so two passages are equal exactly if their signatures are.
+    """
+    level, numbers, parts = Level(words, np.arange(len(words) + 1)), np.arange(len(starts)), []
+    passages = Interiors(numbers, numbers, starts, ends)
+
+    def take(low: np.ndarray, high: np.ndarray) -> None:
+        symbols = ranges(low, high - low)
+        parts.append((level.names[symbols], np.repeat(passages.first, high - low) << PLACE_BITS | level.bounds[symbols]))
+
+    for step in range(2 * depth):
+        above, inner = _next_level(level, passages, step, namer)
+        goes_on = inner.high > inner.low
+        low, high = np.where(goes_on, np.searchsorted(level.bounds, above.bounds[[inner.low, inner.high]]), passages.high)
+        take(passages.low, low)
+        take(high, passages.high)
+        level, passages = above, inner.where(goes_on)
+    take(passages.low, passages.high)
+    names, places = map(np.concatenate, zip(*parts))
+    return names[np.argsort(places)], np.bincount(places >> PLACE_BITS, minlength=len(starts))
+
+
 def _widest_pairs(level: Level, interiors: Interiors) -> Stretches:
     """Name the two neighbouring symbols of each interior that cover the most words; the first of equals."""
     if not len(interiors.low):
@@ -95,7 +142,7 @@ def _widest_pairs(level: Level, interiors: Interiors) -> Stretches:
     return Stretches(first, last, level.bounds[at], combine(level.names[at], level.names[at + 1]))
 
 
-def anchor_windows(words: np.ndarray, starts: np.ndarray, window: int, depth: int) -> Stretches:
+def anchor_windows(words: np.ndarray, starts: np.ndarray, window: int, depth: int, namer: Namer = combine) -> Stretches:
     """Give each window of ``window`` words, at the ascending ``starts``, a symbol that its words alone decide.
 
     The *anchor* is the widest pair in the window's interior after ``depth`` steps of each kind, or at the last
@@ -106,7 +153,7 @@ def anchor_windows(words: np.ndarray, starts: np.ndarray, window: int, depth: in
     interiors = Interiors(starts, starts, starts, starts + window)
     found = []
     for step in range(2 * depth):
-        above, inner = name_pairs(level, interiors, step) if step % 2 else name_runs(level, interiors)
+        above, inner = _next_level(level, interiors, step, namer)
         spent = inner.high - inner.low < 2
         if spent.any():
             found.append(_widest_pairs(level, interiors.where(spent)))

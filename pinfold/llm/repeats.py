@@ -10,9 +10,11 @@ when a passage is very common:
    inside of long repeats.
 3. Different stretches around one anchor, as at the ends of a repeat, are compared window by window.
 
-No repeat can be missed. Two passages count as equal when both their anchors and their own 64-bit names agree.
+No repeat can be missed. By default, two passages count as equal when both their anchors and 64-bit fingerprints of
+their words agree. With a dictionary, see :mod:`pinfold.llm.symbol_dictionary`, their very symbols have to.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 
 from pinfold.llm.arrays import covered, list_sizes, owners_of, ranges, span_fingerprints, span_lists, sum_by, true_runs
 from pinfold.llm.recompression import anchor_windows
+from pinfold.llm.symbol_dictionary import DictionaryParse
 from pinfold.llm.tasks import SPANS, Columns, map_chunks, store, text_function, texts_of
 from pinfold.llm.words import Words, strings_from
 from pinfold.scale.joins import lookup
@@ -83,9 +86,8 @@ def _first_holders(passages: DataFrame) -> DataFrame:
     return holders.where("first < last").drop("last")
 
 
-def repeated_spans(texts: DataFrame, window: int, depth: int) -> DataFrame:
+def _late_spans(stretches: DataFrame, windows_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Word spans, possibly overlapping, that together cover the windows which a smaller ``doc_id`` also has."""
-    stretches = store(map_chunks(texts, partial(_stretches, window=window, depth=depth), PASSAGE))
     anchors = stretches.groupBy("anchor").agg(
         (F.min("doc_id") < F.max("doc_id")).alias("is_shared"), (F.min("name") < F.max("name")).alias("is_varied")
     )
@@ -93,24 +95,42 @@ def repeated_spans(texts: DataFrame, window: int, depth: int) -> DataFrame:
     judged = lookup(shared, _first_holders(shared), ["anchor", "name"])
     judged = store(judged.withColumn("is_repeat", F.expr("coalesce(first < doc_id, false)")).drop("name", "first"))
 
-    undecided = (
-        judged.where("is_varied AND NOT is_repeat")
-        .groupBy(*DOCUMENT)
-        .agg(F.collect_set(F.struct("start", "end", "anchor")).alias("stretches"))
-    )
-    windows = store(map_chunks(lookup(texts, undecided, DOCUMENT, "inner"), partial(_windows, window=window), PASSAGE))
+    windows = store(windows_of(judged.where("is_varied AND NOT is_repeat")))
     late_windows = lookup(windows, _first_holders(windows), ["anchor", "name"], "inner").where("first < doc_id")
     columns = [*DOCUMENT, "start", "end"]
     return judged.where("is_repeat").select(columns).unionByName(late_windows.select(columns))
 
 
-def remove_repeats(documents: DataFrame, window: int = 50, depth: int = 4) -> DataFrame:
+def _spans_by_fingerprints(texts: DataFrame, window: int, depth: int) -> DataFrame:
+    def windows_of(stretches: DataFrame) -> DataFrame:
+        listed = stretches.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("start", "end", "anchor")).alias("stretches"))
+        return map_chunks(lookup(texts, listed, DOCUMENT, "inner"), partial(_windows, window=window), PASSAGE)
+
+    return _late_spans(store(map_chunks(texts, partial(_stretches, window=window, depth=depth), PASSAGE)), windows_of)
+
+
+def _spans_by_dictionary(texts: DataFrame, window: int, depth: int) -> DataFrame:
+    """A passage's symbols are many times a fingerprint in size, so only stretches with a shared anchor get them."""
+    parse = DictionaryParse.of(texts, depth)
+
+    def windows_of(stretches: DataFrame) -> DataFrame:
+        starts = stretches.withColumn("start", F.explode(F.sequence("start", F.col("end") - window)))
+        return parse.named(starts.withColumn("end", F.col("start") + window))
+
+    anchored = store(parse.stretches(window))
+    anchors = anchored.groupBy("anchor").agg((F.min("doc_id") < F.max("doc_id")).alias("is_shared"))
+    shared = lookup(anchored, anchors.where("is_shared"), "anchor", "left_semi")
+    return _late_spans(store(parse.named(shared)), windows_of)
+
+
+def remove_repeats(documents: DataFrame, window: int = 50, depth: int = 4, dictionary: bool = False) -> DataFrame:
     """Remove each word within ``window`` consecutive words that a document with a smaller id also has.
 
     Returns one row per input row: ``doc_id``, ``n_words``, ``n_removed``, the ``removed`` spans of word numbers
     (end exclusive) and the remaining ``text``, with its own spacing. Words are separated by ASCII white space and
     compared as they are. Windows are judged on the input, so a removed passage still counts as a source. ``depth``
-    is how often runs and pairs are renamed; it affects only the cost.
+    is how often runs and pairs are renamed; it affects only the cost. A ``dictionary`` names the symbols in Spark
+    rounds, which rules out the remote chance of equal fingerprints and costs several times as much.
 
     A null or empty text has no words and is returned as it is. Repeats within one document stay. Rows with equal
     ids take nothing from each other, and a row with a null id neither loses words nor causes a loss. A text of
@@ -119,7 +139,8 @@ def remove_repeats(documents: DataFrame, window: int = 50, depth: int = 4) -> Da
     if window < 2:
         raise ValueError("a window needs at least two words")
     texts = texts_of(documents).withColumn("variant", F.xxhash64("text"))
-    spans = repeated_spans(texts.where("doc_id IS NOT NULL"), window, depth)
+    find_spans = _spans_by_dictionary if dictionary else _spans_by_fingerprints
+    spans = find_spans(texts.where("doc_id IS NOT NULL"), window, depth)
     by_document = store(spans.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("start", "end")).alias("spans")))
     cut = lookup(texts, by_document, DOCUMENT).withColumn("cut", text_function(_cut, RESULT)("text", "spans"))
     return cut.selectExpr(

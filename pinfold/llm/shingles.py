@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pinfold.llm.arrays import bounds_of, changes, list_sizes, lists, mix, owners_of, ranges, span_fingerprints
+from pinfold.llm.arrays import changes, list_sizes, lists, mix, owners_of, packed, ranges, span_fingerprints
 from pinfold.llm.tasks import ROW_BYTES, Columns, map_partitions, store
 from pinfold.llm.words import Words
 
@@ -52,11 +52,6 @@ def _postings(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarr
     return shingles[distinct], pairs[distinct] & 0xFFFF
 
 
-def _pack(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    offsets = bounds_of(sizes) * values.itemsize
-    return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
-
-
 def _unpack(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
@@ -93,8 +88,8 @@ def _messages(chunks: Iterator[pa.RecordBatch], shingle_words: int, n_ranges: in
         yield {
             "address": hash_ranges,
             "node": np.full(len(sizes), nodes[0]),
-            "packed": _pack(distinct, sizes),
-            "holders": _pack(np.where(alone, rows, SEVERAL)[opens].astype(np.uint16), sizes),
+            "packed": packed(distinct, sizes),
+            "holders": packed(np.where(alone, rows, SEVERAL)[opens].astype(np.uint16), sizes),
         }
 
 
@@ -110,8 +105,8 @@ def _sieve(messages: pa.Table, n_ranges: int) -> pa.Table:
     homes = _homes(nodes[repeated], n_ranges)
     repeated = repeated[np.lexsort([nodes[repeated], homes])]
     addresses, sizes = np.unique(homes, return_counts=True)
-    packed, holders = (_pack(values[repeated], sizes).cast(texts["packed"].type) for values in (shingles, nodes))
-    answers = pa.table({"address": addresses, "packed": packed, "holders": holders})
+    found, holders = (packed(values[repeated], sizes).cast(texts["packed"].type) for values in (shingles, nodes))
+    answers = pa.table({"address": addresses, "packed": found, "holders": holders})
     return pa.concat_tables([texts, answers], promote_options="default")
 
 

@@ -2,12 +2,13 @@
 
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pinfold.llm.arrays import ranges
-from pinfold.llm.recompression import anchor_windows
+from pinfold.llm.recompression import anchor_windows, signatures
 from pinfold.llm.repeats import remove_repeats
 from pinfold.llm.words import Words
 from tests.llm.corpus import ODD_TEXTS, edited, prose, strings, table, windows_of, words_of
@@ -40,14 +41,25 @@ def test_every_window_gets_one_anchor_that_its_words_alone_decide(texts, size, d
             assert anchors.setdefault(letters[start : start + size], (place - start, anchor)) == (place - start, anchor)
 
 
+@given(st.text("abc", min_size=1, max_size=25), st.integers(0, 8))
+@settings(deadline=None)
+def test_passages_have_the_same_symbols_exactly_if_they_have_the_same_words(text, depth):
+    text = f"{text}a{text[1:]}"
+    starts, ends = np.triu_indices(len(text) + 1, 1)
+    symbols, sizes = signatures(Words.split(strings([" ".join(text)])).fingerprints(), starts, ends, depth)
+    names = [part.tobytes() for part in np.split(symbols, np.cumsum(sizes)[:-1])]
+    passages = [text[start:end] for start, end in zip(starts, ends)]
+    assert len(set(zip(passages, names))) == len(set(passages)) == len(set(names))
+
+
 def test_prose_has_far_fewer_anchors_than_words_and_hardly_any_twice():
     words = Words.split(strings([prose(random.Random(0), 20_000)]))
     anchors = anchor_windows(words.fingerprints(), words.window_starts(50), 50, 4).anchor
     assert len(anchors) < len(words) / 12 and len(set(anchors.tolist())) > 0.98 * len(anchors)
 
 
-@pytest.mark.parametrize("size", [50, 4])
-def test_exactly_the_words_in_windows_of_earlier_documents_go(session, size):
+@pytest.mark.parametrize(("size", "dictionary"), [(50, False), (4, False), (50, True), (4, True)])
+def test_exactly_the_words_in_windows_of_earlier_documents_go(session, size, dictionary):
     draw = random.Random(size)
     source, common, long_text = prose(draw, 400), prose(draw, 70), prose(draw, 350_000)
     excerpts = [" ".join(source.split()[at : at + n]) for at in (0, 33, 349) for n in (size - 1, size, size + 1)]
@@ -75,7 +87,7 @@ def test_exactly_the_words_in_windows_of_earlier_documents_go(session, size):
             tuple(at for span in row["removed"] for at in range(span["start"], span["end"])),
             tuple(words_of(row["text"])),
         )
-        for row in records(remove_repeats(table(session, rows), window=size))
+        for row in records(remove_repeats(table(session, rows), window=size, dictionary=dictionary))
     ]
     assert bag(found) == bag(list(brute_force(rows, size)))
 
@@ -87,5 +99,8 @@ def test_what_remains_keeps_its_spacing(session):
     )
 
 
-def test_an_empty_table_has_no_repeats(session):
-    assert remove_repeats(table(session, [])).isEmpty()
+@pytest.mark.parametrize("dictionary", [False, True])
+@pytest.mark.parametrize("rows", [[], [(1, None)]], ids=["no rows", "no words"])
+def test_an_empty_table_has_no_repeats(session, rows, dictionary):
+    found = remove_repeats(table(session, rows), depth=1, dictionary=dictionary)
+    assert bag(found, "doc_id", "text") == bag(rows)

@@ -2,8 +2,9 @@
 
 Each stage takes a session, the documents that the stage before it kept and the folder of input tables. Its result
 is written as Parquet under ``spark.checkpoint.dir`` and read again, so a lost executor never costs more than one
-stage. All but the last return the columns of their input. For nulls, repeated rows and empty tables, each stage
-follows the operator that it calls.
+stage. For nulls, ties, repeated rows and empty tables, each stage follows the operator that it calls. Every stage
+reads a text of any length whole. Columns of any name pass through unchanged, except that the last stage adds or
+replaces ``domain``, ``n_tokens``, ``epoch`` and ``draw``.
 """
 
 import argparse
@@ -17,28 +18,35 @@ from pinfold.llm.jobs import MIXTURE, read_table, toxicity_model
 from pinfold.llm.mixing import mix
 from pinfold.llm.secret_scan import redact_secrets
 from pinfold.llm.tasks import spread, store
-from pinfold.session import start_session
+from pinfold.session import ARROW_BATCH_BYTES, SQL_DEFAULTS, start_session
+
+
+def _prepared(docs: DataFrame) -> DataFrame:
+    """A stage's input. The stages' Python workers add up, so a session without a limit on their batches gets one."""
+    settings = docs.sparkSession.conf
+    settings.set(ARROW_BATCH_BYTES, settings.get(ARROW_BATCH_BYTES, None) or SQL_DEFAULTS[ARROW_BATCH_BYTES])
+    return spread(docs)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the labelled documents and drop all that score 0.5 or more. Texts without words stay."""
-    docs = spread(docs)
+    docs = _prepared(docs)
     return toxicity_model(docs, sf_dir).drop_toxic(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group whose five-word shingles are 80% alike. Of equal rows, one stays."""
-    return drop_near_copies(spread(docs), shingle_words=5, similarity=0.8)
+    return drop_near_copies(_prepared(docs), shingle_words=5, similarity=0.8)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have ten consecutive words of a benchmark item. Texts without words stay."""
-    return drop_contaminated(spread(docs), read_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(_prepared(docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Redact credentials and bring ``n_chars`` up to date. Every row stays, and a null text keeps its count."""
-    redacted = redact_secrets(spread(docs))
+    redacted = redact_secrets(_prepared(docs))
     if "n_chars" not in docs.columns:
         return redacted
     return redacted.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
@@ -46,7 +54,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw documents to the target weights of domains and languages. Texts without words are never drawn."""
-    return mix(spread(docs), MIXTURE)
+    return mix(_prepared(docs), MIXTURE)
 
 
 STAGES = [
@@ -59,10 +67,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of a folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, apply_stage in STAGES:
-        docs = store(apply_stage(spark, docs, sf_dir))
+    """Apply all stages to the ``documents`` table of a folder, and leave the session's settings as they were."""
+    docs, own_limit = read_table(spark, sf_dir, "documents"), spark.conf.get(ARROW_BATCH_BYTES, None)
+    try:
+        for _, apply_stage in STAGES:
+            docs = store(apply_stage(spark, docs, sf_dir))
+    finally:
+        if own_limit is None:
+            spark.conf.unset(ARROW_BATCH_BYTES)
     return docs
 
 

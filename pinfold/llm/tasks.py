@@ -19,7 +19,6 @@ CHUNK_BYTES = 2 << 20
 # What a row counts besides its text. It keeps the rows of a chunk few enough to number in 16 bits.
 ROW_BYTES = 64
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 SPANS = "array<struct<start: long, end: long>>"
 
 Columns = Mapping[str, Any]
@@ -108,14 +107,8 @@ def store(frame: DataFrame) -> DataFrame:
 
 
 def spread(documents: DataFrame) -> DataFrame:
-    """Make a stored table of texts reach Python in small batches, and on most of the cores.
-
-    Unless the session has its own limit on the bytes of an Arrow batch, this sets one.
-    """
-    spark = documents.sparkSession
-    if spark.conf.get(BATCH_BYTES, None) is None:
-        spark.conf.set(BATCH_BYTES, 2 * CHUNK_BYTES)
-    cores = spark.sparkContext.defaultParallelism
+    """Make a stored table of texts reach most of the cores."""
+    cores = documents.sparkSession.sparkContext.defaultParallelism
     return documents if 2 * documents.rdd.getNumPartitions() > cores else documents.repartition(cores)
 
 

@@ -10,12 +10,15 @@ from pinfold.scale.components import strong_components
 from pinfold.scale.joins import lookup
 from pinfold.scale.pagerank import pagerank
 from pinfold.scale.spreading import Needs, spread, spread_up_to
-from pinfold.scale.walks import lowest_labels, shortest_walks
+from pinfold.scale.walks import lowest_labels, reachable_edges, shortest_walks
 from pinfold.scale.waves import waves, waves_of_each
 
 CRITICALITY_ITERATIONS = 20
 CRITICALITY_DAMPING = 0.85
 
+# A graph this small is ordered whole, since cutting it to what the due names reach would take longer.
+UNCUT_EDGES = 200_000
+
 
 def _towards_requirements(requirements: DataFrame) -> DataFrame:
     return requirements.where("name != requirement").selectExpr("name AS src", "requirement AS dst")
@@ -54,11 +57,9 @@ def build_waves(packages: DataFrame, requirements: DataFrame) -> DataFrame:
 
 def waves_through_others(due: DataFrame, requirements: DataFrame) -> DataFrame:
     """The ``wave`` of each due ``name``, after the due names that it needs, through any that are not due."""
-    due = due.select("name")
-    first_steps = lookup(requirements, due, "name", "left_semi").selectExpr("name", "requirement AS node")
-    onward = _towards_requirements(lookup(requirements, due, "name", "left_anti"))
-    reached = shortest_walks(first_steps, onward, per=["name"]).selectExpr("name", "node AS requirement")
-    return build_waves(due, reached).drop("group_id")
+    nodes, graph = due.selectExpr("name AS node"), measure(_towards_requirements(requirements))
+    edges = reachable_edges(nodes, graph.frame) if graph.rows > UNCUT_EDGES else graph.frame
+    return nodes.join(waves(edges, counted=nodes), "node", "left").selectExpr("node AS name", "nvl(wave, 0) AS wave")
 
 
 def with_waves(members: DataFrame, scope: Sequence[str], requirements: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pinfold.scale.checkpoints import materialize, measure
 from pinfold.scale.joins import across_all_tasks, for_each_host, join_sides, lookup
-from pinfold.scale.walks import shortest_walks
+from pinfold.scale.walks import reachable_edges, shortest_walks
 
 # Ship this module with its tasks, so that executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -136,8 +136,7 @@ def passable_edges(seeds: DataFrame, shared_edges: DataFrame, barriers: DataFram
     hosts, edges = measure(seeds.select("host").distinct()), measure(shared_edges)
     relevant = edges.frame
     if hosts.rows * edges.rows > BATCH_ROWS:
-        reached = shortest_walks(seeds.selectExpr("name AS node").distinct(), edges.frame)
-        relevant = lookup(edges.frame, reached.selectExpr("node AS src"), "src", "left_semi")
+        relevant = reachable_edges(seeds.selectExpr("name AS node"), edges.frame)
     copies = for_each_host(relevant, hosts.frame)
     return copies.join(barriers.selectExpr("host", "name AS dst"), ["host", "dst"], "left_anti")
 

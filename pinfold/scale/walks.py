@@ -28,7 +28,8 @@ Pick = Callable[[Column | str], Column]
 class Stride(NamedTuple):
     """The pairs joined by a walk of at most ``reach`` edges that passes through no hub.
 
-    ``pairs`` has ``node``, ``dst``, the best ``length`` and whether ``dst`` ``is_hub``.
+    ``pairs`` has ``node``, ``dst``, the best ``length`` and whether ``dst`` ``is_hub``. If edges have a
+    ``gain``, it also has the best sum of those, which need not belong to the same walk.
     """
 
     pairs: Measured
@@ -39,6 +40,11 @@ class Stride(NamedTuple):
         """Materialize the pairs."""
         return cls(measure(pairs, longest=F.max("length"), has_hubs=F.bool_or("is_hub")), reach)
 
+    @property
+    def sums(self) -> list[str]:
+        """The columns that add up along a walk. The last one is its depth."""
+        return [name for name in ("length", "gain") if name in self.pairs.frame.columns]
+
     @property
     def can_grow(self) -> bool:
         """Whether any pair needs the full reach."""
@@ -75,11 +81,13 @@ def _doubled(stride: Stride, pick: Pick, budget: int) -> Stride | None:
         flagged = lookup(pairs.frame, hubs, "dst").withColumn("is_hub", F.col("is_hub") | F.isnotnull("rows"))
         pairs = measure(flagged.drop("rows"))
     first_legs = pairs.frame.where((F.col("length") == stride.reach) & ~F.col("is_hub"))
-    longer = lookup(first_legs.selectExpr("node AS start", "dst AS node"), pairs.join_side, "node", "inner").select(
-        F.col("start").alias("node"), "dst", (F.col("length") + stride.reach).alias("length"), "is_hub"
+    so_far = first_legs.select(F.struct("node", *stride.sums).alias("first"), F.col("dst").alias("node"))
+    longer = lookup(so_far, pairs.join_side, "node", "inner").selectExpr(
+        "first.node", "dst", *(f"first.{name} + {name} AS {name}" for name in stride.sums), "is_hub"
     )
     merged = pairs.frame.unionByName(longer).groupBy("node", "dst")
-    return Stride.of(merged.agg(pick("length").alias("length"), F.bool_or("is_hub").alias("is_hub")), 2 * stride.reach)
+    best = (pick(name).alias(name) for name in stride.sums)
+    return Stride.of(merged.agg(*best, F.bool_or("is_hub").alias("is_hub")), 2 * stride.reach)
 
 
 def growing_strides(edges: DataFrame, pick: Pick = F.min) -> Iterator[Stride]:
@@ -88,7 +96,8 @@ def growing_strides(edges: DataFrame, pick: Pick = F.min) -> Iterator[Stride]:
     Long thin chains thus take a logarithmic number of jobs. A hub, through which the pairs would
     be quadratic, is never jumped over; a walk stops there and goes on in its next step.
     """
-    stride = Stride.of(edges.selectExpr("src AS node", "dst", "1 AS length", "false AS is_hub"), 1)
+    gain = {"gain"} & set(edges.columns)
+    stride = Stride.of(edges.selectExpr("src AS node", "dst", "1 AS length", *gain, "false AS is_hub"), 1)
     budget = max(MAX_ROWS_PER_EDGE * stride.pairs.rows, ALWAYS_AFFORDABLE_ROWS)
     while stride:
         yield stride
@@ -117,7 +126,7 @@ def _walk(starts: DataFrame, edges: DataFrame, per: Sequence[str], pick: Pick, b
         is_cut_short = (F.col("length") == stride.reach) | F.col("is_hub")
         stepped = (
             lookup(reached.where("is_due").select(*key, *unpacked), pairs, "node", "inner")
-            .withColumns({"node": F.col("dst"), "depth": F.col("depth") + F.col("length")})
+            .withColumns({"node": F.col("dst"), "depth": F.col("depth") + F.col(stride.sums[-1])})
             .select(*key, walk.alias("best"), F.when(is_cut_short, walk).alias("cut_short"))
         )
         going_on = state.frame
@@ -149,6 +158,12 @@ def shortest_walks(starts: DataFrame, edges: DataFrame, per: Sequence[str] = ())
     return _walk(starts, edges, per, F.min)
 
 
+def reachable_edges(starts: DataFrame, edges: DataFrame) -> DataFrame:
+    """The edges that some walk from a ``node`` of the starts can take."""
+    reached = shortest_walks(starts.select("node").distinct(), edges)
+    return lookup(edges, reached.selectExpr("node AS src"), "src", "left_semi")
+
+
 def lowest_labels(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """Every ``node`` reachable from the starts, with the smallest ``label`` among those that reach it.
 
@@ -159,5 +174,8 @@ def lowest_labels(starts: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def longest_walks(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of an acyclic graph, with the most edges on any walk that ends there as ``depth``."""
+    """Each ``node`` of an acyclic graph, with the most edges on any walk that ends there as ``depth``.
+
+    If the edges have a ``gain``, which may not be negative, the depth is the highest sum of that instead.
+    """
     return _walk(edges.select(F.col("src").alias("node")).distinct(), edges, (), F.max)

@@ -26,14 +26,22 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BATCH_EDGES = 100_000
 
 
-def waves(edges: DataFrame) -> DataFrame:
-    """The ``wave`` and ``component`` (its cycle's smallest member, or itself) of each ``node`` with an edge."""
-    edges = materialize(edges.where("src != dst"))
-    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+def waves(edges: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+    """The ``wave`` and ``component`` (its cycle's smallest member, or itself) of each ``node`` with an edge.
+
+    If only some nodes are ``counted``, the others pass the order on but take no wave of their own.
+    """
+    measured = measure(edges.where("src != dst"))
+    edges, nodes = measured.frame, measured.frame.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    if not measured.rows:
+        return nodes.selectExpr("node", "node AS component", "0 AS wave").limit(0)
     cyclic = nodes.join(strong_components(edges), "node", "left")
     groups = materialize(cyclic.selectExpr("node", "coalesce(component, node) AS component"))
     grouped = lookup(lookup(edges, groups.toDF("src", "later"), "src"), groups.toDF("dst", "earlier"), "dst")
     between = grouped.where("earlier != later").selectExpr("earlier AS src", "later AS dst").distinct()
+    if counted is not None:
+        gains = groups.join(counted, "node", "left_semi").selectExpr("component AS src", "1 AS gain").distinct()
+        between = lookup(between, gains, "src").fillna({"gain": 0})
     depths = longest_walks(materialize(between)).withColumnRenamed("node", "component")
     return lookup(groups, depths, "component").selectExpr("node", "component", "coalesce(depth, 0) AS wave")
 

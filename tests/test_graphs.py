@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from pinfold.operators import dependencies
 from pinfold.scale import spreading, walks, waves
 from pinfold.scale.components import connected_components, strong_components
 from pinfold.scale.pagerank import pagerank
@@ -155,11 +156,11 @@ def test_hosts_get_only_the_edges_that_their_seeds_reach(spark, monkeypatch):
     assert spreading.passable_edges(seeds, frame(spark, EDGES, edges), seeds.limit(0)).count() == 24 * 3
 
 
-def plain_waves(edges, nodes):
+def plain_waves(edges, counts=lambda node: True):
     """One more than the highest wave among the nodes that a node reaches and that do not reach it."""
-    reach, found = {node: distances(edges, [node]) for node in nodes}, {}
-    for node in sorted(nodes, key=lambda node: len(reach[node])):
-        earlier = [other for other in reach[node] if other in reach and node not in reach[other]]
+    reach, found = {node: distances(edges, [node]) for edge in edges for node in edge if counts(node)}, {}
+    for node in sorted(reach, key=lambda node: len(reach[node])):
+        earlier = [other for other in reach[node] if counts(other) and node not in reach[other]]
         found[node] = 1 + max((found[other] for other in earlier), default=-1)
     return found
 
@@ -169,5 +170,13 @@ def test_each_graph_has_waves_of_its_own(spark, monkeypatch, batch_edges):
     monkeypatch.setattr(waves, "BATCH_EDGES", batch_edges)
     graphs = {f"g{size}": [edge for edge in random_edges(size, 25, size) if len(set(edge)) > 1] for size in range(40)}
     rows = [(graph, *edge) for graph, edges in graphs.items() for edge in edges]
-    expected = [(graph, *it) for graph, edges in graphs.items() for it in plain_waves(edges, set(sum(edges, ()))).items()]
+    expected = [(graph, *it) for graph, edges in graphs.items() for it in plain_waves(edges).items()]
     assert bag(waves.waves_of_each(frame(spark, f"graph string, {EDGES}", rows))) == bag(expected)
+
+
+def test_names_that_are_not_due_pass_the_order_on_and_take_no_wave(spark, monkeypatch, any_budget):
+    monkeypatch.setattr(dependencies, "UNCUT_EDGES", 0)
+    edges = [(src, dst) for src, dst in random_edges(7, 24, 130) if src < dst] + [("n12", "n11"), ("n3", "n23")]
+    expected = plain_waves(edges, counts=lambda node: int(node[1:]) % 2)
+    due, needs = frame(spark, "name string", zip(expected)), frame(spark, "name string, requirement string", edges)
+    assert max(expected.values()) > 2 and bag(dependencies.waves_through_others(due, needs)) == bag([*expected.items()])

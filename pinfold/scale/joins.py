@@ -3,7 +3,8 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pinfold.scale.checkpoints import Measured, measure
@@ -48,13 +49,31 @@ def pruned(table: DataFrame, keys: DataFrame) -> DataFrame:
     return table.join(measured.join_side, keys.columns, "left_semi").select(table.columns)
 
 
+def _stored_at(rows: DataFrame) -> Column | None:
+    """A hash of where each row lies, if the rows come straight from Parquet files."""
+    try:
+        origin = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return None
+    return F.xxhash64(origin["file_path"], origin["row_index"])
+
+
 def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key, for wide rows of which few are copies. If they prove few, only those are shuffled."""
-    repeated = measure(rows.groupBy(*keys).count().where("count > 1").select(*keys))
+    """One row per key, for wide rows of which few are copies.
+
+    If they prove few, stored rows are told apart by where they lie, in one scan and without a shuffle. Of other
+    rows, only the copies are shuffled.
+    """
+    keys, place = list(keys), _stored_at(rows)
+    placed = rows.withColumn("_place", F.lit(0) if place is None else place)
+    counted = placed.groupBy(*keys).agg(F.count("*").alias("_n"), F.min("_place").alias("_first"))
+    repeated = measure(counted.where("_n > 1"))
     if not repeated.is_small:
-        return rows.dropDuplicates(list(keys))
-    single, copied = (rows.join(repeated.join_side, list(keys), how) for how in ("left_anti", "left_semi"))
-    return single.unionByName(copied.dropDuplicates(list(keys))).select(rows.columns)
+        return rows.dropDuplicates(keys)
+    if place is not None:
+        return placed.join(repeated.join_side, keys, "left").where("_n IS NULL OR _place = _first").select(rows.columns)
+    single, copied = (rows.join(repeated.join_side, keys, how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(copied.dropDuplicates(keys)).select(rows.columns)
 
 
 def join_sides(left: Measured, right: Measured) -> tuple[DataFrame, DataFrame]:

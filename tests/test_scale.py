@@ -93,6 +93,14 @@ def test_every_row_reaches_every_host_without_a_cross_join(spark, monkeypatch, p
     assert not re.search("Cartesian|NestedLoop", plan_of(result))
 
 
+def test_copies_among_stored_rows_go_in_one_scan_without_a_shuffle(spark, tmp_path, plan_of):
+    path = str(tmp_path / "rows")
+    spark.range(12, numPartitions=2).selectExpr("id % 3 AS key", "'wide' AS text").write.parquet(path)
+    result = joins.without_copies(spark.read.parquet(path).where("key > 0").select("text", "key"), ["key"])
+    assert plan_of(result).count("ReadSchema") == 1 and not re.search(r"\bExchange", plan_of(result))
+    assert bag(result) == bag([("wide", 1), ("wide", 2)])
+
+
 def test_a_key_that_is_hot_on_both_sides_meets_in_cells_of_bounded_size(spark, monkeypatch):
     monkeypatch.setattr(joins, "TILE_ROWS", 50)
     session = spark.newSession()

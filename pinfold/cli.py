@@ -179,14 +179,14 @@ def _report_verdicts(verdicts: DataFrame) -> int:
 
 
 def _report_run(run: Run, before: Snapshot, after: Snapshot) -> int:
-    """Tell all that went wrong. A command that builds exits by its verdicts, and any other by its failures."""
+    """Tell all that went wrong. Only a verdict or a blocked transaction decides the exit status."""
     written = after.changed_since(before)
     _print_tables(after, written)
-    status = _report_verdicts(after.read("verdicts")) if "verdicts" in written else None
-    failures = failures_between(before, after, run.estate())
-    n_failures = 0 if failures is None else _print_lines(failures, FAILURE_LINE)
+    status = _report_verdicts(after.read("verdicts")) if "verdicts" in written else 0
+    if (failures := failures_between(before, after, run.estate())) is not None:
+        _print_lines(failures, FAILURE_LINE)
     n_notes = {table: _print_lines(after.read(table), line) for table, line in NOTE_LINES.items() if table in written}
-    return FAILED * bool(n_failures or n_notes.get("blocked_transactions")) if status is None else status
+    return FAILED if n_notes.get("blocked_transactions") else status
 
 
 def _on_store(command: Callable[[Run, Arguments], Snapshot]) -> Handler:

@@ -13,20 +13,9 @@ from pinfold.scale.checkpoints import materialize
 from pinfold.scale.joins import lookup, pruned
 
 REQUEST = ["seq", "call_id", "kind", "argument"]
-# The outcomes of a request that are a success, or a person's or a builder's turn.
-NO_FAILURES = [
-    "added",
-    "declined",
-    "pending",
-    "lapsed",
-    "recipe_update",
-    "vcs_update",
-    "built",
-    "skipped",
-    "waiting",
-    "installed",
-    "removed",
-]
+SUCCESSES = ["added", "recipe_update", "vcs_update", "built", "skipped", "installed", "removed"]
+# A request that waits for a person or a builder, or that a person or a newer offer has settled, has not failed either.
+NO_FAILURES = [*SUCCESSES, "pending", "unanswered", "waiting", "declined", "superseded", "lapsed", "no_offer"]
 
 
 def unknown_arguments(requests: DataFrame, packages: DataFrame, built: DataFrame) -> DataFrame:
@@ -62,10 +51,11 @@ def failed_requests(
         attempts: The ``outcome``, ``run_id`` and ``pos`` of each ``seq`` that led to a build.
         results: The builders' results.
     """
+    failed_builds = attempts.where("outcome = 'failed' AND run_id IS NOT NULL")
     parts = [
         unknown,
         admitted.where(~F.col("status").isin(NO_FAILURES)).selectExpr("seq", "status AS reason"),
-        attempts.where("outcome = 'failed' AND run_id IS NOT NULL").selectExpr("seq", "'build_failed' AS reason", *STEP),
+        failed_builds.selectExpr("seq", "'build_failed' AS reason", *STEP),
     ]
     reasons = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
     return with_key_flag(requests.select(REQUEST).join(reasons, "seq"), results)

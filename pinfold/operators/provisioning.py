@@ -29,7 +29,8 @@ class Needs(NamedTuple):
     def of(cls, recipes: DataFrame, listed_edges: DataFrame, listed: DataFrame) -> "Needs":
         own = recipe_requirements(recipes).groupBy("name", "requirement").agg(F.expr("any(kind = 'depends')"))
         others = lookup(listed_edges, recipes.where("is_resolved"), "name", "left_anti")
-        return cls(recipes, materialize(others.selectExpr("name", "requirement", "true AS is_to_run").union(own)), listed)
+        edges = others.selectExpr("name", "requirement", "true AS is_to_run").union(own)
+        return cls(recipes, materialize(edges), listed)
 
     @property
     def to_build(self) -> DataFrame:
@@ -56,14 +57,15 @@ def schedule(build_plan: DataFrame, needs: Needs) -> DataFrame:
     due = materialize(build_plan.where("action != 'up_to_date'").select("name", "action").join(needs.recipes, "name"))
     waves = dependencies.waves_through_others(due, needs.to_build)
     blockers = dependencies.first_needed(needs.lacking, needs.to_build).toDF("name", "blocked_by")
-    status = first_match("scheduled", no_recipe=F.col("resolution") == "recipe_missing", blocked=F.isnotnull("blocked_by"))
+    has_no_recipe = F.col("resolution") == "recipe_missing"
+    status = first_match("scheduled", no_recipe=has_no_recipe, blocked=F.isnotnull("blocked_by"))
     return due.join(waves, "name").join(blockers, "name", "left").select(
         "name", "action", "wave", "blocked_by", status.alias("status"), "is_readable"
     )
 
 
 def provisions(builds: DataFrame, needs: Needs, builders: DataFrame, installed: DataFrame) -> DataFrame:
-    """Each build on each builder's ``host``, with the names ``to_install`` first and those of them that are ``lacking``.
+    """Each build on each builder's ``host``, with the names ``to_install`` first and the ``lacking`` among them.
 
     A build needs all that its recipe lists, and those names need what it takes to run them. Whatever the builder
     has is not followed further, and every build starts from the same inventory. So ``to_remove``, what was put there

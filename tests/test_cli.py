@@ -84,10 +84,10 @@ def test_every_unknown_name_is_told_with_its_reason(call, inputs, tmp_path):
     where = "--store", tmp_path / "store", "--input", inputs(**zoo.TABLES)
     call("init", *where)
     typos = [f"typo{number:02d}" for number in range(30)]
-    reasons = {"add": "registry_error", "install": "unavailable"} | dict.fromkeys(["update", "remove", "drop"], "not_found")
-    for command, reason in reasons.items():
+    for command in ("add", "install", "update", "remove", "drop"):
+        reason = {"add": "registry_error", "install": "unavailable"}.get(command, "not_found")
         status, printed = call(command, *typos, *["ant"] * (command == "install"), *where)
-        assert status == 1 and "".join(f"failed: {typo} ({reason})\n" for typo in typos) in printed
+        assert status == 0 and "".join(f"failed: {typo} ({reason})\n" for typo in typos) in printed
         assert ("nothing supplies: lib" in printed) == (command == "install")
 
 

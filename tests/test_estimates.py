@@ -178,10 +178,11 @@ def test_a_cause_behind_most_failures_stays_one_group(spark, inputs):
 
     # The logs are made up for the test.
     causes = [0] * 550 + list(range(1, 16)) * 30
-    logs = [f"building {word(run)}pkg\n{word(it)}lib lacks {word(it)}header\nit stopped" for run, it in enumerate(causes)]
+    logs = [f"making {word(run)}pkg\n{word(it)}lib lacks {word(it)}file\nit stopped" for run, it in enumerate(causes)]
     steps = [(run, 0, "build", f"c{causes[run]}", 1, log, None, None, june()) for run, log in enumerate(logs)]
     failures = predictions.cluster_build_failures(spark, inputs(run_results=steps)).toPandas()
-    assert (failures.groupby("name").cluster_id.nunique() == 1).all() and failures.cluster_id.value_counts().max() == 550
+    assert (failures.groupby("name").cluster_id.nunique() == 1).all()
+    assert failures.cluster_id.value_counts().max() == 550
 
 
 def test_a_rare_token_that_decides_the_label_is_learned_among_many_common_ones(spark):

@@ -70,7 +70,8 @@ def test_the_schedule_is_that_of_searching_from_every_due_build(spark, sample):
     due = {row["name"]: row["action"] for row in sample.rows("plan_builds") if row["action"] != "up_to_date"}
     needs, _, supplied = sample.graph("catalog_scan")
     waves = waves_of(due.keys(), needs)
-    expected = [(name, due[name], waves[name], min(reached(needs[name], needs) - supplied, default=None)) for name in due]
+    lacking = {name: reached(needs[name], needs) - supplied for name in due}
+    expected = [(name, due[name], waves[name], min(lacking[name], default=None)) for name in due]
     assert bag(schedule_builds(spark, sample.folder).drop("status")) == bag(expected)
 
 
@@ -120,7 +121,7 @@ def run(spark, inputs):
     tables = {
         **zoo.TABLES,
         "tree_files": [(*file[:3], file[3] + more.get(file[1:3], b"")) for file in zoo.TABLES["tree_files"]],
-        "repo_lines": [*zoo.TABLES["repo_lines"], (3, "core lib 1-1"), (4, "core make 4-1", ["sh"]), (5, "core sh 5-1")],
+        "repo_lines": [*zoo.TABLES["repo_lines"], (3, "core lib 1-1"), (4, "core make 4", ["sh"]), (5, "core sh 5")],
         "inventory_lines": [*zoo.TABLES["inventory_lines"], ("builder", june(), "lib 1-1", True, june())],
         "requests": [zoo.approval(1, "ant"), (2, 2, "add", f"{zoo.URL}#owl", None, True, None, june())],
         "run_results": [zoo.step(1, "upgrade", "ant", "2-1"), zoo.step(2, "build", "owl", "2-1")],
@@ -144,7 +145,7 @@ def test_a_moved_or_a_new_pin_brings_what_its_recipe_needs_by_default(run, name)
     assert bag(state.read("fleet").where("host = 'two'").drop("host")) == bag(on_two)
 
 
-@pytest.mark.parametrize("command", [lambda run: install(run, Selection(["ant"])), work_queue], ids=["called", "queued"])
+@pytest.mark.parametrize("command", [lambda run: install(run, Selection(["ant"])), work_queue], ids=["call", "queue"])
 def test_a_plain_install_orders_what_the_listing_says_it_needs(run, command):
     state = command(run)
     assert bag(state.read("install_list"), "host", "name") == bag([("two", "ant")])

@@ -130,9 +130,8 @@ def _outlines(turns: DataFrame) -> DataFrame:
     ties = measure(turns.groupBy("conversation", "place").count().where("count > 1"))
     digest = f"substring(unhex(sha2(concat(length(said.role), ':', said.role, said.text), 256)), 1, {DIGEST_BYTES})"
     size = f"length(said.role) + length(said.text) + {MARKER_CHARS}"
-    steps = lookup(turns, ties.join_side, ["conversation", "place"]).selectExpr(
-        "conversation", f"struct(place, if(count > 1, said, NULL) AS tiebreak, {digest} AS digest, {size} AS size) AS it"
-    )
+    step = f"struct(place, if(count > 1, said, NULL) AS tiebreak, {digest} AS digest, {size} AS size) AS it"
+    steps = lookup(turns, ties.join_side, ["conversation", "place"]).selectExpr("conversation", step)
     ordered = steps.groupBy("conversation").agg(F.sort_array(F.collect_list("it")).alias("steps"))
     path = "unhex(array_join(transform(steps, it -> hex(it.digest)), '')) AS path"
     return ordered.selectExpr("conversation", path, "steps.size AS sizes")

@@ -57,6 +57,7 @@ DECOMPRESSORS = {
 # An archive's content comes in pieces of this many bytes, each with this many characters of what came before.
 PIECE_BYTES = 1 << 19
 OVERLAP = 1 << 16
+FIRST_LOOK = 1 << 10
 # Every text that a decoder can open matches this, and it suits linear-time regular expression engines.
 MAY_BE_ENCODED = "|".join(
     [
@@ -86,9 +87,10 @@ class Layer:
         return int(self.starts[start]), int(self.ends[end - 1])
 
     def read_from(self, start: int) -> Iterator[str]:
-        """All that follows a place, in parts."""
+        """All that follows a place, in parts. The first is short, since most that looks like an archive is none."""
         for text in self.onward() if self.onward else [self.text]:
-            yield from (text[at : at + PIECE_BYTES] for at in range(start, len(text), PIECE_BYTES))
+            edges = chain([start], range(start + FIRST_LOOK, len(text), PIECE_BYTES), [len(text)])
+            yield from (text[low:high] for low, high in pairwise(edges) if low < high)
             start = max(start - len(text), 0)
 
     def continued(self, start: int, decode: Callable[[Iterable[str]], Iterable[str]]) -> Callable | None:
@@ -204,7 +206,7 @@ def _decode_base64(layer: Layer) -> Iterator[Layer]:
 def _inflate(layer: Layer, start: int) -> Iterator[tuple[bytes, int]]:
     """The content of the archive at a place, as far as it is sound, with the bytes of the archive used so far."""
     reader, fed = None, 0
-    for part in filter(None, layer.read_from(start)):
+    for part in layer.read_from(start):
         data = part.encode(errors="surrogateescape")
         reader, fed, is_drained = reader or DECOMPRESSORS[data[:1]](), fed + len(data), False
         while not is_drained:

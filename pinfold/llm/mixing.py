@@ -141,7 +141,8 @@ def mix(documents: DataFrame, mixture: Mixture, tokens: Column | None = None) ->
     node like any other, with the default weight, and a null id is an id. An empty table gives no rows.
     """
     rows = _in_leaves(documents, mixture, tokens)
-    sizes = store(rows.groupBy("leaf", "identity").agg(F.sum("n_tokens").alias("n_tokens"), F.count("*").alias("n_rows")))
+    alike = rows.groupBy("leaf", "identity")
+    sizes = store(alike.agg(F.sum("n_tokens").alias("n_tokens"), F.count("*").alias("n_rows")))
     epochs = _budgets(sizes, mixture).selectExpr("leaf", "budget div tokens AS whole", "budget % tokens AS remainder")
     epochs = measure(epochs)
     last_epoch = lookup(sizes, epochs.join_side, "leaf", "inner").where("remainder > 0")

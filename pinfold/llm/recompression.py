@@ -116,13 +116,13 @@ def signatures(
     passages = Interiors(numbers, numbers, starts, ends)
 
     def take(low: np.ndarray, high: np.ndarray) -> None:
-        symbols = ranges(low, high - low)
-        parts.append((level.names[symbols], np.repeat(passages.first, high - low) << PLACE_BITS | level.bounds[symbols]))
+        symbols, owners = ranges(low, high - low), np.repeat(passages.first, high - low)
+        parts.append((level.names[symbols], owners << PLACE_BITS | level.bounds[symbols]))
 
     for step in range(2 * depth):
         above, inner = _next_level(level, passages, step, namer)
-        goes_on = inner.high > inner.low
-        low, high = np.where(goes_on, np.searchsorted(level.bounds, above.bounds[[inner.low, inner.high]]), passages.high)
+        goes_on, inner_words = inner.high > inner.low, above.bounds[[inner.low, inner.high]]
+        low, high = np.where(goes_on, np.searchsorted(level.bounds, inner_words), passages.high)
         take(passages.low, low)
         take(high, passages.high)
         level, passages = above, inner.where(goes_on)

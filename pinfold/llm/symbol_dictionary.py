@@ -9,13 +9,14 @@ for certain. The price is that the whole corpus is shuffled in every round.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pinfold.llm.arrays import bounds_of, lists, mix, packed, ranges
 from pinfold.llm.recompression import Namer, anchor_windows, keys_of_step, signatures
@@ -81,37 +82,42 @@ class DictionaryParse:
     """Texts parsed to a ``depth``: the ``members`` of each block, and the question and the answer of each round."""
 
     members: DataFrame
-    rounds: list[DataFrame]
     depth: int
+    questions: tuple[DataFrame, ...] = ()
+    answers: tuple[DataFrame, ...] = ()
 
     @classmethod
     def of(cls, texts: DataFrame, depth: int) -> "DictionaryParse":
         """Parse rows of ``doc_id``, ``variant`` and ``text``."""
         blocks = map_chunks(texts, _ask_for_words, f"{QUESTION}, {MEMBERS}")
         blocks = store(blocks.withColumn("block", F.monotonically_increasing_id()))
-        parse = cls(blocks.drop("codes", "keys"), [], depth)
-        parse._answer(blocks, number=0)
+        parse = cls(blocks.drop("codes", "keys"), depth)._answered(blocks)
         for step in range(2 * depth):
-            parse._answer(store(parse._on_blocks(partial(_ask_for_step, step=step), f"block long, {QUESTION}")), step + 1)
+            question = parse._on_blocks(partial(_ask_for_step, step=step), f"block long, {QUESTION}")
+            parse = parse._answered(store(question))
         return parse
 
-    def _answer(self, questions: DataFrame, number: int) -> None:
-        asked = questions.selectExpr("block", "posexplode(keys) AS (code, key)")
+    def _answered(self, question: DataFrame) -> "DictionaryParse":
+        """The parse with one more round. No name of that round can be one of another."""
+        asked, number = question.selectExpr("block", "posexplode(keys) AS (code, key)"), F.lit(len(self.answers))
         name = F.monotonically_increasing_id() * (2 * self.depth + 1) + number
         dictionary = store(asked.select("key").distinct().withColumn("name", name))
         names = F.expr("sort_array(collect_list(struct(code, name))).name AS names")
-        answers = store(lookup(asked, dictionary, "key", "inner").groupBy("block").agg(names))
-        self.rounds.append(questions.selectExpr("block", f"{number} AS round", "codes"))
-        self.rounds.append(answers.selectExpr("block", f"{number} AS round", "names"))
-
-    def _on_blocks(self, work: Callable[[pa.RecordBatch], Columns], schema: str, *given: DataFrame) -> DataFrame:
-        """Give ``work`` each block with all its rounds so far, and its row of any ``given`` table."""
-        history = across_all_tasks(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), self.rounds), "block")
+        answer = store(lookup(asked, dictionary, "key", "inner").groupBy("block").agg(names))
+        return replace(
+            self,
+            questions=(*self.questions, question.select("block", "codes", number.alias("round"))),
+            answers=(*self.answers, answer.withColumn("round", number)),
+        )
+
+    def _on_blocks(self, work: Callable[[pa.RecordBatch], Columns], schema: str, given: DataFrame | None = None):
+        """Give ``work`` each block with all its rounds so far, and with its row of a ``given`` table."""
+        history = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), self.questions + self.answers)
         said = F.expr("struct(round, any_value(codes, true) AS codes, nvl(any_value(names, true), array()) AS names)")
-        rounds = history.groupBy("block", "round").agg(said.alias("it"))
-        blocks = rounds.groupBy("block").agg(F.sort_array(F.collect_list("it")).alias("it"))
-        joined = reduce(lambda rows, more: rows.join(more, "block"), given, blocks.select("block", "it.codes", "it.names"))
-        return map_slices(joined, work, schema, n_rows=1)
+        rounds = across_all_tasks(history, "block").groupBy("block", "round").agg(said.alias("it"))
+        gathered = rounds.groupBy("block").agg(F.sort_array(F.collect_list("it")).alias("it"))
+        blocks = gathered.select("block", "it.codes", "it.names")
+        return map_slices(blocks if given is None else blocks.join(given, "block"), work, schema, n_rows=1)
 
     def stretches(self, window: int) -> DataFrame:
         """A passage for every run of consecutive windows that share their ``anchor``."""
@@ -119,6 +125,6 @@ class DictionaryParse:
 
     def named(self, passages: DataFrame) -> DataFrame:
         """The passages, each with the symbols that make it up as its ``name``."""
-        columns = [field.split()[0] for field in PASSAGE.split(", ")]
-        listed = passages.groupBy("block").agg(F.collect_list(F.struct(*columns)).alias("passages"))
+        passage = F.struct(*StructType.fromDDL(PASSAGE).names)
+        listed = passages.groupBy("block").agg(F.collect_list(passage).alias("passages"))
         return self._on_blocks(partial(_with_signatures, depth=self.depth), f"{PASSAGE}, name binary", listed)

@@ -122,7 +122,9 @@ def _state_counts(vocabulary: DataFrame, states: int) -> np.ndarray:
     return np.array(vocabulary.agg(_summed("counts", states)).first().counts)
 
 
-def train_untied_model(documents: DataFrame, states: int = 8, iterations: int = 4, seed: int = 0) -> UntiedLanguageModel:
+def train_untied_model(
+    documents: DataFrame, states: int = 8, iterations: int = 4, seed: int = 0
+) -> UntiedLanguageModel:
     """Fit a model to all tokens of all documents by Baum-Welch, with no limit on the vocabulary.
 
     A null text counts as empty, bytes that are not UTF-8 as U+FFFD, and repeated rows each time. From an empty

@@ -136,7 +136,8 @@ def test_the_untied_model_is_plain_baum_welch_over_all_tokens(session, training_
         return flat([[codes.get(token, len(codes)) for token in [*words_of(text, lower=True), ""]] for text in texts])
 
     def smoothed(initial, transitions, emissions):
-        return HiddenMarkovModel.from_counts(Counts(initial, transitions, emissions + PRIOR_TOKENS * prior / prior.sum()))
+        emissions = emissions + PRIOR_TOKENS * prior / prior.sum()
+        return HiddenMarkovModel.from_counts(Counts(initial, transitions, emissions))
 
     plain = smoothed(before.chain.initial, before.chain.transitions, np.vstack([*vocabulary.counts, np.zeros(3)]))
     for _ in range(2):

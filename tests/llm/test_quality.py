@@ -88,8 +88,10 @@ def test_verdicts_are_those_of_fences_around_each_groups_sorted_values(session):
     draw, rows = random.Random(6), []
     for doc_id in range(300):
         junk = draw.choice([" # ", " LOUD ", " 2025 ", ", ", "\nmenu\n", "x" * 9, " y "])
-        text = "".join(f" {word}" + junk * (draw.random() < (doc_id % 10 / 10) ** 4) for word in prose(draw, 70).split())
-        rows.append((doc_id, text, draw.choice(["en"] * 12 + ["de"] * 4 + [None]), draw.choice(["a"] * 8 + ["b", None])))
+        rate = (doc_id % 10 / 10) ** 4
+        text = "".join(f" {word}" + junk * (draw.random() < rate) for word in prose(draw, 70).split())
+        lang, source = draw.choice(["en"] * 12 + ["de"] * 4 + [None]), draw.choice(["a"] * 8 + ["b", None])
+        rows.append((doc_id, text, lang, source))
     sound = [row for row in rows if not measures_of(row[1])[-1]]
     signals = {row[0]: signals_of(row[1]) for row in sound}
 

@@ -10,6 +10,7 @@ import re
 import tracemalloc
 import zlib
 from dataclasses import replace
+from types import SimpleNamespace
 from urllib.parse import quote
 
 import pyarrow.compute as pc
@@ -90,6 +91,12 @@ def test_a_cycle_of_decodings_ends():
     assert [layer.text for layer in unwrap("abc", [mirror])] == ["abc", "cba"]
 
 
+def test_an_archive_that_contains_itself_is_opened_once(monkeypatch):
+    echo = SimpleNamespace(decompress=lambda data, _: data, unused_data=b"", eof=True)
+    monkeypatch.setitem(decoding.DECOMPRESSORS, b"\x1f", lambda: echo)
+    assert [layer.path for layer in unwrap("%1f%8b%08")] == [(), ("url",)]
+
+
 def test_a_secret_behind_twenty_megabytes_of_an_archive_is_found_in_bounded_memory():
     bomb = WRAPPERS["gzip"](" " * 20_000_000 + SECRET)
     tracemalloc.start()
@@ -109,7 +116,8 @@ def small_pieces(monkeypatch):
 def test_a_secret_is_found_wherever_the_pieces_of_an_archive_end(small_pieces, archive):
     for padding in range(300, 410):
         for hidden in (SECRET, WRAPPERS["url"](SECRET), WRAPPERS["gzip"](SECRET)):
-            assert [it.kind for it in scan_text(WRAPPERS[archive](f"{'.' * padding} {hidden} {'é' * 300}"))] == ["assign"]
+            text = WRAPPERS[archive](f"{'.' * padding} {hidden} {'é' * 300}")
+            assert [finding.kind for finding in scan_text(text)] == ["assign"]
 
 
 @pytest.mark.parametrize("between", ["light url", "url", "unicode", "entities", "base64", "bz2"])
@@ -122,7 +130,8 @@ def test_an_inner_archive_that_spans_many_pieces_is_read_to_its_end(small_pieces
 def test_an_archive_is_found_among_other_text_and_after_another():
     harmless, guilty = (quote(gzip.compress(text.encode(), mtime=0)) for text in ("Nothing to see here.", SECRET))
     before = f"see ?data={harmless}"
-    assert [it[:3] for it in scan_text(f"{before}{guilty} and so on")] == [("assign", len(before), len(before + guilty))]
+    (finding,) = scan_text(f"{before}{guilty} and so on")
+    assert finding[:3] == ("assign", len(before), len(before + guilty))
 
 
 def test_harmless_escapes_in_a_very_long_line_open_only_their_surroundings(session):

@@ -48,6 +48,7 @@ def commissioning(estate: Estate, planned: DataFrame, waiting: DataFrame, requir
     provisions = materialize(provisioning.provisions(ordered, needs, builders, estate.installed_on(builders)))
     return {
         "work_list": work_list(estate, lookup(waiting, ordered, "name")),
+        "needed_to_run": Replace(needs.to_run),
         "provisions": Replace(clustered_by_host(provisions)),
         "doubtful_builds": Replace(provisioning.doubtful_builds(names, needs, provisions)),
     }
@@ -87,7 +88,7 @@ def collect_builds(run: Run, selection: Selection, requirements: bool = True) ->
 def install_builds(run: Run, built: Snapshot, requirements: bool = True) -> Snapshot:
     """The last phase of :func:`build`, given the store as the first left it."""
     outcomes = built.read("build_outcomes")
-    return roll_out(run, lambda estate: _gated_plan(estate, outcomes), by_recipes if requirements else None)
+    return roll_out(run, lambda estate: _gated_plan(estate, outcomes), by_recipes(run, built) if requirements else None)
 
 
 def build(run: Run, selection: Selection, install: bool = False, requirements: bool = True) -> Snapshot:

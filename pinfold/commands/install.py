@@ -88,9 +88,11 @@ def roll_out(run: Run, make_plan: Derived, needs: Derived | None) -> Snapshot:
     return run.phase("install", record)
 
 
-def by_recipes(estate: Estate) -> DataFrame:
-    """What packages need to run that were just built, and which the listing may therefore not know yet."""
-    return estate.needs.to_run
+def by_recipes(run: Run, built: Snapshot) -> Derived:
+    """What freshly built packages need to run, which the listing may not know yet. A run reads the recipes once."""
+    if "needed_to_run" in built.changed_since(run.start()):
+        return lambda _: built.read("needed_to_run")
+    return lambda estate: estate.needs.to_run
 
 
 def install(run: Run, selection: Selection, requirements: bool = True) -> Snapshot:

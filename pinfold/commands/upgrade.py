@@ -51,7 +51,7 @@ def install_upgrades(run: Run, built: Snapshot, requirements: bool = True) -> Sn
         targets = installs.with_built_version(decided, estate.built)
         return installs.on_every_host(targets, estate["fleet_hosts"], estate.fleet)
 
-    return roll_out(run, forced_plan, by_recipes if requirements else None)
+    return roll_out(run, forced_plan, by_recipes(run, built) if requirements else None)
 
 
 def upgrade(run: Run, selection: Selection, requirements: bool = True) -> Snapshot:

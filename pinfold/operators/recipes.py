@@ -1,7 +1,9 @@
 """Names and versions of recipes, from their text and from what the builders observed."""
 
 from collections.abc import Sequence
+from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,6 +75,12 @@ def audit_static_versions(packages: DataFrame, tree_files: DataFrame, probes: Da
     )
 
 
+@cache
+def _variables_of_content(context: SparkContext, wanted: tuple[str, ...]) -> Column:
+    """This expression takes seconds to put together, so it is kept for as long as its context."""
+    return once(shell.final_variables(as_text(F.col("content")), wanted))
+
+
 def resolve_computed(packages: DataFrame, tree_files: DataFrame, lists: Sequence[str] = ()) -> DataFrame:
     """The base, split outputs and version of each pinned recipe, following its shell variables.
 
@@ -82,8 +90,8 @@ def resolve_computed(packages: DataFrame, tree_files: DataFrame, lists: Sequence
     Each variable in ``lists`` adds a column with its elements, among them a null for any that are unknown.
     """
     recipes = across_all_tasks(pinned_files(packages, recipe_files(tree_files)).dropDuplicates(FILE), *FILE)
-    variables = shell.final_variables(as_text(F.col("content")), [*IDENTITY_VARIABLES, *lists])
-    evaluated = recipes.withColumn("variables", once(variables))
+    variables = _variables_of_content(packages.sparkSession.sparkContext, (*IDENTITY_VARIABLES, *lists))
+    evaluated = recipes.withColumn("variables", variables)
 
     def value(variable: str) -> Column:
         return shell.scalar(F.col("variables"), F.lit(variable))

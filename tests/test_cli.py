@@ -73,7 +73,7 @@ def test_the_exit_status_tells_a_finished_call_from_one_that_failed_or_waits(cal
     status, printed = call("build", "--all", "--since", "2025-06-01", *where)
     assert status == 1 and "verdict: partial\nfailed: cat (build_failed; import the signing key" in printed
     assert call("build", "--all", "--run", printed.split()[1], *where)[0] == 1
-    assert call("build", "bee", *where)[0] == 0
+    assert call("build", "bee", "--bare", *where)[0] == 0
     status, printed = call("upgrade", "ant", "--approve", "r2", *where)
     assert status == 75 and "verdict: waiting" in printed
     status, printed = call("install", "cat", "--requirements", *where)

@@ -27,6 +27,7 @@ from tests.support import bag, frame, june
 
 URL = "https://forge.test/zoo/all.git"
 ALL = Selection(everything=True, since=june())
+BARE = {"requirements": False}
 
 
 def entry(name, rev="r1"):
@@ -157,7 +158,7 @@ def test_adding_again_adds_nothing(start, later):
 
 def test_adding_resumes_with_the_build_and_keeps_what_has_not_built(start):
     run = start()
-    stop_after(1, lambda: add(run, [f"{URL}#owl"], approved=True, install=True))
+    stop_after(1, lambda: add(run, [f"{URL}#owl"], approved=True, install=True, **BARE))
     state = add(run, [f"{URL}#owl"], approved=True, install=True)
     assert changes_since_init(state) == bag([("add", "owl", "r2")])
     assert bag(state.read("work_list").drop("requested_at")) == bag([(*entry("owl", "r2"), False, 0)])
@@ -181,7 +182,7 @@ def test_a_call_installs_only_once_all_of_it_has_built(start, later):
         step(1, "build", "bee", "1-1"), step(2, "build", "cat", log="One or more PGP signatures could not be verified")
     ]
     run = start(run_results=results)
-    state = build(run, ALL, install=True)
+    state = build(run, ALL, install=True, **BARE)
     assert bag(state.read("build_outcomes"), "name", "outcome") == bag(
         [("ant", "skipped"), ("bee", "built"), ("cat", "failed")]
     )
@@ -190,8 +191,8 @@ def test_a_call_installs_only_once_all_of_it_has_built(start, later):
     assert state.read("install_list").isEmpty()
 
     retry = later(run, run_results=[*results, step(3, "build", "cat", "1-1")])
-    stop_after(1, lambda: build(retry, ALL, install=True))
-    state = build(retry, ALL, install=True)
+    stop_after(1, lambda: build(retry, ALL, install=True, **BARE))
+    state = build(retry, ALL, install=True, **BARE)
     assert bag(state.read("published_steps"), "run_id") == bag([(1,), (3,)])
     assert bag(state.read("install_list").where("host = 'one'"), "name", "action") == bag(
         [("bee", "replace"), ("cat", "install")]
@@ -226,21 +227,22 @@ def test_upgrading_installs_what_built_and_remembers_what_has_not(start, later):
     requests = [approval(seq, name) for seq, name in enumerate(["ant", "bee", "cat"])]
     results = [step(1, "upgrade", "ant"), step(2, "upgrade", "bee", "2-1")]
     run = start(requests=requests, run_results=results)
-    stop_after(1, lambda: upgrade(run, ALL))
-    state = upgrade(run, ALL)
+    stop_after(1, lambda: upgrade(run, ALL, **BARE))
+    state = upgrade(run, ALL, **BARE)
     assert changes_since_init(state) == bag([("update", name, "r2") for name in ("ant", "bee", "cat")])
     assert bag(state.read("failed_upgrades"), "name") == bag([("ant",)])
     assert bag(state.read("work_list"), "name", "pinned_rev") == bag([("cat", "r2")])
     assert bag(state.read("install_list"), "name", "version") == bag([("bee", "2-1")] * 2)
 
-    state = upgrade(later(run, requests=requests, run_results=[*results, step(3, "upgrade", "cat", "2-1")]), ALL)
+    results.append(step(3, "upgrade", "cat", "2-1"))
+    state = upgrade(later(run, requests=requests, run_results=results), ALL, **BARE)
     assert bag(state.read("install_list"), "name", "version") == bag([("cat", "2-1")] * 2)
     assert state.read("awaiting_upgrade").isEmpty()
 
 
 def test_removing_lists_files_and_cascades_and_is_journaled_once(start, later):
     run = start()
-    install(run, Selection(["ant"]), requirements=False)
+    install(run, Selection(["ant"]), **BARE)
     state = remove(run, Selection(["bee", "bee", "nobody"]))
     assert bag(state.read("removals"), "name", "status", "n_hosts") == bag(
         [("bee", "removed", 2), ("nobody", "not_found", 0)]
@@ -300,14 +302,15 @@ def test_a_removed_name_comes_back_only_by_a_later_build(start, later):
     run = start(run_results=results)
     remove(run, Selection(["bee"]))
     results.append(step(4, "build", "bee", "1-4"))
-    assert bag(build(later(run, run_results=results), Selection(["ant"])).read("index"), "name") == bag([("ant",)])
+    built = build(later(run, run_results=results), Selection(["ant"]), **BARE)
+    assert bag(built.read("index"), "name") == bag([("ant",)])
     state = publish(later(run, run_results=[*results, step(6, "build", "bee", "1-6")]))
     assert bag(state.read("index"), "name", "version") == bag([("ant", "1-1"), ("bee", "1-6")])
 
 
 def test_an_add_that_had_to_wait_installs_once_its_build_is_reported(start, later):
     run = start()
-    assert add(run, [f"{URL}#owl"], approved=True, install=True).read("install_list").isEmpty()
+    assert add(run, [f"{URL}#owl"], approved=True, install=True, **BARE).read("install_list").isEmpty()
     reported = [(*step(1, "build", "owl", "2-1")[:8], datetime.now(UTC))]
     state = add(later(run, run_results=reported), [f"{URL}#owl", f"{URL}#owl!chick"], approved=True, install=True)
     assert bag(state.read("install_list"), "host", "name") == bag([("one", "owl"), ("two", "owl")])
@@ -319,7 +322,7 @@ def test_orders_stay_open_until_a_dump_confirms_or_an_order_replaces_them(start,
         return bag(state.read("open_orders").where("host = 'two'"), "name", "kind")
 
     run = start()
-    install(run, Selection(["ant"]), requirements=False)
+    install(run, Selection(["ant"]), **BARE)
     assert open_orders(install(later(run), Selection(["bee"]))) == bag([("ant", "install"), ("bee", "install")])
     lines = [("two", datetime.now(UTC), "ant 1-1", True, datetime.now(UTC))]
     assert open_orders(confirm(later(run, inventory_lines=lines))) == bag([("bee", "install")])
@@ -335,7 +338,7 @@ def test_a_queued_order_that_was_confirmed_and_then_replaced_stays_closed(start,
 
     run, requests = start(), [(1, 1, "remove", "ant", None, None, None, june())]
     assert confirm_with("lib 1-1").isEmpty()
-    assert install(later(run), Selection(["ant"], force=True), requirements=False).read("open_orders").count() == 2
+    assert install(later(run), Selection(["ant"], force=True), **BARE).read("open_orders").count() == 2
     assert confirm_with("ant 1-1").isEmpty() and confirm_with("ant 1-1").isEmpty()
 
 

@@ -174,8 +174,8 @@ def test_each_request_sees_the_state_left_by_those_before(spark, inputs, seed):
         "run_results": steps + steps[:9],
     }
     run = rehearsal(spark, inputs(requests=requests[:150], **tables), catalog=True, index=True)
-    work_queue(run)
-    state = work_queue(Run(run.store, inputs(requests=requests, **tables)))
+    work_queue(run, **zoo.BARE)
+    state = work_queue(Run(run.store, inputs(requests=requests, **tables)), **zoo.BARE)
 
     machine = Machine(steps)
     assert bag(state.read("queue_outcomes")) == bag([machine.apply(request) for request in requests])

@@ -1,6 +1,7 @@
 """What builds and installs bring along, worked by hand and against plain searches of the requirement graph."""
 
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
 import pyarrow.parquet as pq
@@ -66,16 +67,25 @@ def sample(spark, sample_folder):
     return Sample(spark, sample_folder)
 
 
-def test_the_schedule_is_that_of_searching_from_every_due_build(spark, sample):
+@pytest.fixture(scope="module")
+def result(spark, sample_folder):
+    """Gives a job's result. Small jobs mostly wait, so they run side by side."""
+    with ThreadPoolExecutor() as pool:
+        jobs = schedule_builds, provision_builds, roll_out_with_requirements
+        started = {job: pool.submit(job, spark, sample_folder) for job in jobs}
+        yield lambda job: started[job].result()
+
+
+def test_the_schedule_is_that_of_searching_from_every_due_build(result, sample):
     due = {row["name"]: row["action"] for row in sample.rows("plan_builds") if row["action"] != "up_to_date"}
     needs, _, supplied = sample.graph("catalog_scan")
     waves = waves_of(due.keys(), needs)
     lacking = {name: reached(needs[name], needs) - supplied for name in due}
     expected = [(name, due[name], waves[name], min(lacking[name], default=None)) for name in due]
-    assert bag(schedule_builds(spark, sample.folder).drop("status")) == bag(expected)
+    assert bag(result(schedule_builds).drop("status")) == bag(expected)
 
 
-def test_provisions_are_those_of_searching_from_every_build_on_every_builder(spark, sample):
+def test_provisions_are_those_of_searching_from_every_build_on_every_builder(result, sample):
     builds = {row["name"] for row in sample.rows("build_packages") if row["action"] not in ("not_found", "up_to_date")}
     upgrades = {row["name"] for row in sample.rows("plan_upgrade")}
     builders = set(pq.read_table(f"{sample.folder}/run_results.parquet")["host"].drop_null().to_pylist())
@@ -88,10 +98,10 @@ def test_provisions_are_those_of_searching_from_every_build_on_every_builder(spa
                 wanted = reached(to_build[name] - barred, to_run, barred)
                 expected.append((command, host, name, wave, tuple(sorted(wanted)), tuple(sorted(wanted - supplied))))
     assert any(row[3] > 1 for row in expected) and any(row[5] for row in expected)
-    assert bag(provision_builds(spark, sample.folder)) == bag(expected)
+    assert bag(result(provision_builds)) == bag(expected)
 
 
-def test_a_roll_out_is_that_of_searching_from_every_hosts_targets(spark, sample):
+def test_a_roll_out_is_that_of_searching_from_every_hosts_targets(result, sample):
     entries = sorted(sample.rows("listing_entries"), key=lambda row: (row["repository"] == "local", row["line_no"]))
     offers = {row["name"]: (row["repository"], row["version"]) for row in entries}
     offers |= {row["name"]: ("local", row["version"]) for row in sample.rows("publish_builds")}
@@ -110,7 +120,7 @@ def test_a_roll_out_is_that_of_searching_from_every_hosts_targets(spark, sample)
                 role = "target" if name in targets else "requirement"
                 expected.append((command, host, name, role, *offers.get(name, (None, None)), wave))
     assert {row[0] for row in expected if row[3] == "requirement"} == commands.keys()
-    assert bag(roll_out_with_requirements(spark, sample.folder)) == bag(expected)
+    assert bag(result(roll_out_with_requirements)) == bag(expected)
 
 
 @pytest.fixture

@@ -3,7 +3,7 @@
 A rule is filed under one literal token that any URL it matches must have: the one that the fewest of the URLs
 have. Each URL's tokens then fetch its few candidate rules by a join, and only those run as regular expressions.
 A keyword such as ``casino`` may sit inside a longer token, so it is filed under its rarest character n-gram instead.
-URLs are cut into n-grams only if there are such rules.
+So are rules whose only whole tokens are common, if there are many. Otherwise URLs are not cut into n-grams at all.
 
 Patterns use the syntax that ad-blocking lists have made common. They are matched against the URL's host, path and
 query, without scheme and fragment:
@@ -29,6 +29,9 @@ from pinfold.scale.joins import lookup, pruned
 # Every URL has this token. It files the few possible rules that have no literal character at all.
 ANY_URL = ""
 LONGEST_GRAM = 5
+# A token is common if this share of the URLs has it. N-grams pay once such tokens fetch so many rules per URL.
+COMMON_SHARE = 0.001
+WORTH_GRAMS = 20
 TOKEN = "[A-Za-z0-9]+"
 # A token of a pattern is certain only if no wildcard or open end can lengthen it.
 WHOLE_TOKEN = f"(?<=[^A-Za-z0-9*]){TOKEN}(?=[^A-Za-z0-9*])"
@@ -52,12 +55,10 @@ def _grams(text: Column, size: Column) -> Column:
 def _compiled(rules: DataFrame, name: Column, regex: Column, outline: Column, literals: Column, tier: int) -> DataFrame:
     """Of the rules that match, the higher ``tier`` wins, then the longer rule, then a block, then the later name.
 
-    A rule's ``tokens`` are the whole ones of its outline, or else the n-grams of its literal parts.
+    A rule's ``tokens`` are the whole ones of its outline, and its ``grams`` those of its literal parts.
     """
-    whole = F.regexp_extract_all(outline, F.lit(WHOLE_TOKEN), 0)
     longest = F.least(F.array_max(F.transform(literals, lambda part: F.length(part))), F.lit(LONGEST_GRAM))
-    gram_size = F.when((F.size(whole) == 0) & (longest > 0), longest)
-    tokens = F.coalesce(F.flatten(F.transform(literals, lambda part: _grams(part, gram_size))), whole)
+    gram_size = F.when(longest > 0, longest)
     blocks = F.col("action") == "block"
     rank = F.struct(
         F.lit(tier).alias("tier"), F.length(name).alias("length"), blocks.alias("blocks"), name.alias("rule")
@@ -65,7 +66,8 @@ def _compiled(rules: DataFrame, name: Column, regex: Column, outline: Column, li
     return rules.where(F.col("action").isin("allow", "block") & name.isNotNull()).select(
         rank.alias("rank"),
         F.concat(F.lit("(?s)"), regex).alias("regex"),
-        tokens.alias("tokens"),
+        F.regexp_extract_all(outline, F.lit(WHOLE_TOKEN), 0).alias("tokens"),
+        F.flatten(F.transform(literals, lambda part: _grams(part, gram_size))).alias("grams"),
         gram_size.alias("gram_size"),
     )
 
@@ -100,14 +102,32 @@ def _with_tokens(addresses: DataFrame, gram_sizes: Sequence[int]) -> DataFrame:
     return addresses.withColumn("token", F.explode(F.array_distinct(tokens)))
 
 
+def _under_rarest(rules: DataFrame, choices: Column, tokens: DataFrame) -> DataFrame:
+    """Add to each rule the ``token`` among its choices that the fewest addresses have, and their ``count``."""
+    options = rules.withColumn("token", F.explode_outer(choices)).fillna({"token": ANY_URL})
+    counts = pruned(tokens.select("token"), options.select("token")).groupBy("token").count()
+    rarest = F.min(F.struct(F.zeroifnull("count").alias("count"), "token")).alias("rarest")
+    return lookup(options, counts, "token").groupBy(rules.columns).agg(rarest).select(*rules.columns, "rarest.*")
+
+
 def index_rules(rules: DataFrame, addresses: DataFrame) -> DataFrame:
-    """File each compiled rule under the ``token`` of its own that the fewest addresses have."""
-    gram_sizes = rules.agg(F.collect_set("gram_size")).first()[0]
-    options = rules.select("rank", "regex", "gram_size", F.explode_outer("tokens").alias("token"))
-    options = options.fillna({"token": ANY_URL})
-    wanted = pruned(_with_tokens(addresses.select("address"), gram_sizes), options.select("token"))
-    rarest = F.min_by("token", F.struct(F.zeroifnull("count"), "token")).alias("token")
-    return lookup(options, wanted.groupBy("token").count(), "token").groupBy("rank", "regex", "gram_size").agg(rarest)
+    """File each compiled rule under its rarest ``token``. If that may be an n-gram, it keeps its ``gram_size``."""
+    n_addresses, columns = addresses.count(), ["rank", "regex", "token"]
+    is_keyword = F.isnotnull("gram_size") & (F.col("token") == ANY_URL)
+    is_vague = is_keyword | F.isnotnull("gram_size") & (F.col("count") > COMMON_SHARE * n_addresses)
+    filed = measure(
+        _under_rarest(rules, F.col("tokens"), _with_tokens(addresses, [])),
+        n_keywords=F.count_if(is_keyword),
+        fetched=F.zeroifnull(F.sum(F.when(is_vague, F.col("count")))),
+    )
+    are_many_vague = filed.figures["fetched"] > WORTH_GRAMS * n_addresses
+    is_moved = is_vague if are_many_vague else is_keyword
+    index = filed.frame.where(~is_moved).selectExpr(*columns, "int(NULL) AS gram_size")
+    if not (are_many_vague or filed.figures["n_keywords"]):
+        return index
+    moved = filed.frame.where(is_moved).select(rules.columns)
+    with_grams = _with_tokens(addresses, moved.agg(F.collect_set("gram_size")).first()[0])
+    return index.union(_under_rarest(moved, F.concat("tokens", "grams"), with_grams).select(index.columns))
 
 
 def candidate_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:

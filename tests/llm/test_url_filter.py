@@ -3,6 +3,8 @@
 import random
 import re
 
+import pytest
+
 from pinfold.llm.jobs import SITE_RULES
 from pinfold.llm.url_filter import candidate_rules, index_rules, judge_urls, pattern_rules, site_rules
 from tests.llm.corpus import ASCII_LOWER, prose, table
@@ -80,10 +82,11 @@ def test_a_rule_is_filed_under_its_rarest_whole_token_or_else_its_rarest_n_gram(
     assert bag(index_rules(rules, addresses).select("rank.rule", "token")) == bag(list(filed.items()))
 
 
-def test_a_list_of_keywords_gives_unrelated_urls_no_candidates(session):
+@pytest.mark.parametrize("openings", [["", "/"], [".test/"]], ids=["no whole token", "only a common one"])
+def test_a_list_of_keywords_gives_unrelated_urls_no_candidates(session, openings):
     draw = random.Random(8)
     keywords = ["".join(draw.choices("bcdfgjpqwxyz😀", k=draw.randint(4, 9))) for _ in range(500)]
-    rules = pattern_rules(frame(session, PATTERNS, [("block", draw.choice(["", "/"]) + word) for word in keywords]))
+    rules = pattern_rules(frame(session, PATTERNS, [("block", draw.choice(openings) + word) for word in keywords]))
     unrelated = [f"{prose(draw, 1)}.test/{prose(draw, 6).replace(' ', '/')}" for _ in range(1000)]
     guilty = [f"a.test/{word}s" for word in keywords[:20]]
     candidates = candidate_rules(frame(session, "address string", zip(unrelated + guilty)), rules)

@@ -1,6 +1,7 @@
 """The corpus jobs on the sample tables, against SQL, plain Python or held-out labels."""
 
 import hashlib
+import re
 import zlib
 from concurrent.futures import ThreadPoolExecutor
 
@@ -11,6 +12,7 @@ import pytest
 from pinfold.llm import jobs
 from pinfold.llm.__main__ import main
 from pinfold.llm.quality import MEASURES
+from pinfold.llm.untied_model import train_untied_model
 from pinfold.statements import statement
 from tests.llm.test_quality import measures_of
 from tests.llm.test_secret_scan import plain_findings
@@ -71,6 +73,13 @@ def test_the_language_model_has_exact_counts_and_beats_them_on_held_out_document
     assert (held_out.score - held_out.base_score).sum() / held_out.n_tokens.sum() > 0.2
 
 
+def test_sharing_symbols_among_rare_tokens_costs_no_held_out_likelihood(result, spark, sample_folder):
+    documents = jobs.read_documents(spark, sample_folder)
+    untied = train_untied_model(documents.where(~jobs.is_held_out(10))).score(documents.where(jobs.is_held_out(10)))
+    untied, shared = untied.toPandas().sum(), result("language_model_scores").to_pandas().query("held_out").sum()
+    assert shared.base_score == pytest.approx(untied.base_score) and untied.base_score < untied.score < shared.score
+
+
 def test_held_out_toxic_documents_are_recognized(result, given):
     scores = result("toxicity_scores").to_pandas()
     assert len(scores) == len(given("documents")) and (scores.predicted == (scores.score >= 0.5)).all()
@@ -121,3 +130,10 @@ def test_conversations_read_back_from_their_trees(spark, sample_folder, given):
 def test_the_command_line_writes_a_jobs_result(spark, sample_folder, given, tmp_path):
     main(["chat_sequences", "--input", sample_folder, "--output", str(tmp_path / "out")])
     assert 0 < pd.read_parquet(tmp_path / "out").endings.map(len).sum() <= given("conversations").conv_id.nunique()
+
+
+def test_repaired_conversations_alternate_and_are_numbered_without_gaps(spark, sample_folder, given):
+    repaired = jobs.repaired_conversations(spark, sample_folder).toPandas().sort_values("turn")
+    assert set(repaired.text) <= {"", *given("conversations").text} and repaired.conv_id.nunique() > 50
+    for _, turns in repaired.groupby("conv_id"):
+        assert re.fullmatch("s?(ua)+", "".join(turns.role.str[0])) and turns.turn.tolist() == list(range(len(turns)))

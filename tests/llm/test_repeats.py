@@ -58,8 +58,8 @@ def test_prose_has_far_fewer_anchors_than_words_and_hardly_any_twice():
     assert len(anchors) < len(words) / 12 and len(set(anchors.tolist())) > 0.98 * len(anchors)
 
 
-@pytest.mark.parametrize(("size", "dictionary"), [(50, False), (4, False), (50, True), (4, True)])
-def test_exactly_the_words_in_windows_of_earlier_documents_go(session, size, dictionary):
+@pytest.mark.parametrize(("size", "depth", "dictionary"), [(50, 4, False), (4, 4, False), (50, 2, True), (4, 1, True)])
+def test_exactly_the_words_in_windows_of_earlier_documents_go(session, size, depth, dictionary):
     draw = random.Random(size)
     source, common, long_text = prose(draw, 400), prose(draw, 70), prose(draw, 350_000)
     excerpts = [" ".join(source.split()[at : at + n]) for at in (0, 33, 349) for n in (size - 1, size, size + 1)]
@@ -87,7 +87,7 @@ def test_exactly_the_words_in_windows_of_earlier_documents_go(session, size, dic
             tuple(at for span in row["removed"] for at in range(span["start"], span["end"])),
             tuple(words_of(row["text"])),
         )
-        for row in records(remove_repeats(table(session, rows), window=size, dictionary=dictionary))
+        for row in records(remove_repeats(table(session, rows), size, depth, dictionary))
     ]
     assert bag(found) == bag(list(brute_force(rows, size)))
 

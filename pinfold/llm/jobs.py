@@ -17,7 +17,7 @@ from pinfold.llm.quality import judge_quality
 from pinfold.llm.repair import COUNTS, repair_conversations
 from pinfold.llm.repeats import remove_repeats
 from pinfold.llm.secret_scan import find_secrets
-from pinfold.llm.tasks import spread
+from pinfold.llm.tasks import in_small_batches, spread
 from pinfold.llm.toxicity import ToxicityModel, train_toxicity
 from pinfold.llm.url_filter import judge_urls, pattern_rules, site_rules
 from pinfold.scale.joins import lookup
@@ -81,6 +81,7 @@ def is_held_out(folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(True))
 
 
+@in_small_batches
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is under a hidden Markov model that has learned from nine tenths of them."""
     documents = read_documents(spark, folder)
@@ -113,6 +114,7 @@ def toxicity_model(documents: DataFrame, folder: str) -> ToxicityModel:
     return train_toxicity(documents, read_table(documents.sparkSession, folder, "labels").where(~is_held_out(5)))
 
 
+@in_small_batches
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is to be toxic."""
     documents = read_documents(spark, folder)
@@ -120,11 +122,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select("doc_id", is_held_out(5).alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted"))
 
 
+@in_small_batches
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's measures, and whether it is normal for its language and source."""
     return judge_quality(read_documents(spark, folder)).withColumn("outliers", F.array_join("outliers", ","))
 
 
+@in_small_batches
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """The spans of credentials in each document, with counts and a digest of the common kinds in plain sight."""
 
@@ -142,6 +146,7 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@in_small_batches
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of each document without the passages of 50 words that an earlier one has."""
     kept_words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
@@ -158,11 +163,13 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.selectExpr("page_id", "host", "path", "site_rule AS rule", "verdict", "pattern_rule")
 
 
+@in_small_batches
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose four-word shingles are at least 85% alike."""
     return similar_groups(read_documents(spark, folder), shingle_words=4, similarity=0.85)
 
 
+@in_small_batches
 def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in ten consecutive words of a benchmark item."""
     benchmark = read_table(spark, folder, "benchmark")
@@ -176,6 +183,7 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@in_small_batches
 def training_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that fill the target weights, once for each epoch in which they are drawn."""
     return mix(read_documents(spark, folder), MIXTURE)

@@ -1,18 +1,20 @@
 """Running array code in Spark tasks within bounded memory, and storing what it makes."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from functools import cache
+from contextlib import AbstractContextManager, contextmanager
+from functools import cache, wraps
 from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from pinfold.llm.arrays import slabs
 from pinfold.scale.checkpoints import stage
+from pinfold.session import ARROW_BATCH_BYTES, SQL_DEFAULTS
 
 # Array code needs some tens of bytes for each byte of text, so it sees this much text at a time.
 CHUNK_BYTES = 2 << 20
@@ -22,6 +24,7 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SPANS = "array<struct<start: long, end: long>>"
 
 Columns = Mapping[str, Any]
+Job = Callable[[SparkSession, str], DataFrame]
 
 
 def _chunk_rows(texts: pa.Array) -> list[slice]:
@@ -94,16 +97,39 @@ def row_function(work: Callable[..., Any], kind: str, remember: bool = False) ->
     return F.arrow_udf(run, kind)
 
 
+@contextmanager
+def lent_setting(spark: SparkSession, key: str, value: str) -> Iterator[bool]:
+    """Give a session a setting for a while unless it has its own, and say whether that was needed."""
+    if spark.conf.get(key, None) is not None:
+        yield False
+        return
+    spark.conf.set(key, value)
+    try:
+        yield True
+    finally:
+        spark.conf.unset(key)
+
+
 def store(frame: DataFrame) -> DataFrame:
     """Write a frame to the shared folder and read it back. Spark may then drop the shuffles that led to it."""
-    settings = frame.sparkSession.conf
-    if settings.get(SHUFFLE_CLEANUP) == "true":
+    with lent_setting(frame.sparkSession, SHUFFLE_CLEANUP, "true"):
         return stage(frame)
-    settings.set(SHUFFLE_CLEANUP, "true")
-    try:
-        return stage(frame)
-    finally:
-        settings.set(SHUFFLE_CLEANUP, "false")
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[bool]:
+    """Lend a limit on the bytes of an Arrow batch, which keeps Python workers small."""
+    return lent_setting(spark, ARROW_BATCH_BYTES, SQL_DEFAULTS[ARROW_BATCH_BYTES])
+
+
+def in_small_batches(job: Job) -> Job:
+    """Run a job under :func:`small_batches`. If the limit was lent, the result is stored before it is taken back."""
+
+    @wraps(job)
+    def run(spark: SparkSession, folder: str) -> DataFrame:
+        with small_batches(spark) as is_lent:
+            return store(job(spark, folder)) if is_lent else job(spark, folder)
+
+    return run
 
 
 def spread(documents: DataFrame) -> DataFrame:

@@ -137,3 +137,10 @@ def test_repaired_conversations_alternate_and_are_numbered_without_gaps(spark, s
     assert set(repaired.text) <= {"", *given("conversations").text} and repaired.conv_id.nunique() > 50
     for _, turns in repaired.groupby("conv_id"):
         assert re.fullmatch("s?(ua)+", "".join(turns.role.str[0])) and turns.turn.tolist() == list(range(len(turns)))
+
+
+def test_a_job_leaves_the_settings_of_its_session_as_they_were(result, spark, sample_folder):
+    foreign = spark.newSession()
+    before = foreign.conf.getAll
+    assert bag(jobs.training_mixture(foreign, sample_folder)) == bag(result("training_mixture"))
+    assert foreign.conf.getAll == before

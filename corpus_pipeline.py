@@ -17,7 +17,7 @@ from pinfold.llm.jaccard import drop_near_copies
 from pinfold.llm.jobs import MIXTURE, read_table, toxicity_model
 from pinfold.llm.mixing import mix
 from pinfold.llm.secret_scan import redact_secrets
-from pinfold.llm.tasks import spread, store
+from pinfold.llm.tasks import small_batches, spread, store
 from pinfold.session import ARROW_BATCH_BYTES, SQL_DEFAULTS, start_session
 
 
@@ -68,13 +68,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of a folder, and leave the session's settings as they were."""
-    docs, own_limit = read_table(spark, sf_dir, "documents"), spark.conf.get(ARROW_BATCH_BYTES, None)
-    try:
+    docs = read_table(spark, sf_dir, "documents")
+    with small_batches(spark):
         for _, apply_stage in STAGES:
             docs = store(apply_stage(spark, docs, sf_dir))
-    finally:
-        if own_limit is None:
-            spark.conf.unset(ARROW_BATCH_BYTES)
     return docs
 
 

@@ -6,7 +6,7 @@ only, and adds the expected counts up by token. A state emits a token with the p
 
     (expected count + PRIOR_TOKENS * the token's smoothed frequency) / (state's count + PRIOR_TOKENS)
 
-This costs several times as much as :mod:`pinfold.llm.language_model`, whose tokens and results it shares.
+This is slower than :mod:`pinfold.llm.language_model`, whose tokens and results it shares.
 """
 
 from collections.abc import Callable

@@ -49,7 +49,7 @@ def as_rows(conversations):
     return [(conv_id, 3 * at, *turn) for conv_id, turns in conversations.items() for at, turn in enumerate(turns)]
 
 
-@pytest.mark.parametrize("part_chars", [1 << 17, 250], ids=["whole", "cut"])
+@pytest.mark.parametrize("part_chars", [1 << 17, 150], ids=["whole", "cut"])
 def test_each_path_has_the_tokens_and_positions_of_its_conversation(session, tokenizer, part_chars):
     conversations = branching_conversations(random.Random(2))
     trees = format_chat_trees(table(session, as_rows(conversations), CONVERSATIONS), tokenizer, part_chars)
@@ -75,7 +75,7 @@ def test_each_path_has_the_tokens_and_positions_of_its_conversation(session, tok
     once = sum(tokenizer.encode_turn(*prefix[-1])[1].sum() for prefix in prefixes)
     assert len(trained) == len(set(trained)) == once
     sizes = [len(sequence["token_ids"]) for sequence in sequences]
-    if part_chars > 250:
+    if part_chars > 150:
         assert len(sizes) == 2 and sum(sizes) == sum(len(tokenizer.encode_turn(*prefix[-1])[0]) for prefix in prefixes)
     else:
         assert len(sizes) > 10 and max(sizes) < 300

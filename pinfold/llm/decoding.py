@@ -47,7 +47,7 @@ MEMBER = rf"""[A-Za-z0-9+/_.=~"':%\\&#;{{}}!*()\-{DISGUISED[1:-1]}]"""
 # How far a credential can reach from one of its characters: over a dozen parts, and any number of lines of base64.
 REACH = re.compile(rf"{MEMBER}*+(?:[\s,]++(?:{MEMBER}{{40,}}+\s++)*+{MEMBER}*+){{0,12}}")
 # How gzip, bzip2, xz and zlib streams begin, and their readers by the first byte.
-ARCHIVE = re.compile("\x1f\udc8b\x08|BZh[1-9]1AY|\udcfd7zXZ\x00|x[\x01\udc9c\udcdaڀ-ڿ]|\\Ax\\^")
+ARCHIVE = re.compile("\x1f\udc8b\x08|BZh[1-9]1AY|\udcfd7zXZ\x00|x[\x01\udc9c\udcda\u0680-\u06bf]|\\Ax\\^")
 DECOMPRESSORS = {
     b"\x1f": partial(zlib.decompressobj, 16 + zlib.MAX_WBITS),
     b"B": bz2.BZ2Decompressor,
@@ -163,7 +163,7 @@ def _read_unicode_escape(escape: str) -> str:
         return html.unescape(escape)
     if escape.startswith("\\"):
         point = int(escape[2:].strip("{}"), 16) if len(escape) > 2 else ord(escape[1])
-        return "�" if 0xD800 <= point <= 0xDFFF else chr(point)
+        return "\ufffd" if 0xD800 <= point <= 0xDFFF else chr(point)
     return "" if escape in INVISIBLE else unicodedata.normalize("NFKC", escape)
 
 

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pinfold.scale.checkpoints import materialize, measure
 from pinfold.scale.components import strong_components
 from pinfold.scale.joins import lookup
 from pinfold.scale.pagerank import pagerank
-from pinfold.scale.spreading import Needs, spread, spread_up_to
+from pinfold.scale.spreading import Needs, spread, spread_each_up_to, spread_up_to
 from pinfold.scale.walks import lowest_labels, reachable_edges, shortest_walks
 from pinfold.scale.waves import waves, waves_of_each
 
@@ -107,18 +107,9 @@ def missing_requirements(targets: DataFrame, installed: DataFrame, requirements:
 def pulled_in(targets: DataFrame, per: str, installed: DataFrame, requirements: DataFrame) -> DataFrame:
     """The targets of each ``host`` and ``per``, and each ``name`` that they alone would pull in.
 
-    What a host lacks is found once for all its targets, and the separate searches run on that small graph only.
+    Whatever the host already has is satisfied at any version and is not followed further.
     """
-
-    def node(name: str) -> Column:
-        return F.struct("host", F.col(name).alias("name"))
-
-    lacking = missing_requirements(targets, installed, requirements).selectExpr("host", "requirement AS name")
-    needs = needs_on_hosts(lacking.union(targets.select("host", "name").distinct()), requirements)
-    unmet = needs.join(installed.selectExpr("host", "name AS requirement"), ["host", "requirement"], "left_anti")
-    edges = unmet.select(node("name").alias("src"), node("requirement").alias("dst"))
-    starts = targets.select("host", per, node("name").alias("node"))
-    return shortest_walks(starts, edges, per=["host", per]).select("host", per, "node.name")
+    return spread_each_up_to(targets, per, _towards_requirements(requirements), barriers=installed)
 
 
 def needs_on_hosts(installed: DataFrame, requirements: DataFrame) -> DataFrame:

@@ -73,7 +73,7 @@ def provisions(builds: DataFrame, needs: Needs, builders: DataFrame, installed:
     """
     held = materialize(installed.select("host", "name"))
     direct = lookup(needs.to_build.where("name != requirement"), builds, "name", "left_semi").toDF("build", "name")
-    absent = materialize(lookup(for_each_host(direct, builders), held, ["host", "name"], "left_anti"))
+    absent = lookup(for_each_host(direct, builders), held, ["host", "name"], "left_anti")
     reached = dependencies.pulled_in(absent, "build", held, needs.to_run).where("name != build")
     lists = (
         lookup(reached, needs.lacking.selectExpr("name", "name AS lacking"), "name")

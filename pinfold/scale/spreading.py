@@ -7,13 +7,14 @@ pass. Only a graph too large for that is searched with joins.
 
 import math
 import sys
+from collections.abc import Iterator
 from enum import Enum
 from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pinfold.scale.checkpoints import materialize, measure
@@ -25,6 +26,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The most edges that one host may bring to a task, and about how many a batch holds.
 BATCH_ROWS = 250_000
+# A host's separate searches are dealt to tasks in shares of about this many seeds.
+SHARE_SEEDS = 16_384
+# How many searches advance together, each on one bit of a word.
+LANES = 64
 
 NODE = ["host", "name"]
 
@@ -36,53 +41,104 @@ class Needs(Enum):
     ALL = "all"
 
 
+class _Batch:
+    """The links of a batch as arrays, in which each (host, name) is a number. ``ends`` has that of every link."""
+
+    def __init__(self, links: pd.DataFrame):
+        host_codes, _ = pd.factorize(links["host"])
+        name_codes, names = pd.factorize(pd.concat([links["src"], links["name"]]), use_na_sentinel=False)
+        node_codes, nodes = pd.factorize(np.tile(host_codes, 2) * len(names) + name_codes)
+        src, self.ends = np.split(node_codes, 2)
+        self.is_seed, self.n_nodes = links["src"].isna().to_numpy(), len(nodes)
+        by_src = np.flatnonzero(~self.is_seed)[np.argsort(src[~self.is_seed])]
+        self.dst = self.ends[by_src]
+        self._offsets = np.searchsorted(src[by_src], np.arange(self.n_nodes + 1))
+
+    def step(self, frontier: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the edges of each node of the frontier lead, and how many each has."""
+        stops = self._offsets[frontier + 1]
+        degrees = stops - self._offsets[frontier]
+        return self.dst[np.repeat(stops - degrees.cumsum(), degrees) + np.arange(degrees.sum())], degrees
+
+
 def _spread_in_batch(links: pd.DataFrame, needs_all: bool) -> pd.DataFrame:
-    is_seed = links["src"].isna().to_numpy()
-    host_codes, _ = pd.factorize(links["host"])
-    name_codes, names = pd.factorize(pd.concat([links["src"], links["name"]]), use_na_sentinel=False)
-    node_codes, nodes = pd.factorize(np.tile(host_codes, 2) * len(names) + name_codes)
-    all_src, all_dst = np.split(node_codes, 2)
-    by_src = np.flatnonzero(~is_seed)[np.argsort(all_src[~is_seed])]
-    dst = all_dst[by_src]
-    offsets = np.searchsorted(all_src[by_src], np.arange(len(nodes) + 1))
-
-    missing = np.bincount(dst, minlength=len(nodes)) if needs_all else np.ones(len(nodes), dtype=np.int64)
-    depths = np.full(len(nodes), -1, dtype=np.int32)
-    frontier, depth = np.unique(all_dst[is_seed]), 0
+    batch = _Batch(links)
+    missing = np.bincount(batch.dst, minlength=batch.n_nodes) if needs_all else np.ones(batch.n_nodes, dtype=np.int64)
+    depths = np.full(batch.n_nodes, -1, dtype=np.int32)
+    frontier, depth = np.unique(batch.ends[batch.is_seed]), 0
     while frontier.size:
         depths[frontier] = depth
-        degrees = offsets[frontier + 1] - offsets[frontier]
-        hit = dst[np.repeat(offsets[frontier + 1] - degrees.cumsum(), degrees) + np.arange(degrees.sum())]
+        hit, _ = batch.step(frontier)
         np.subtract.at(missing, hit, 1)
         frontier, depth = np.unique(hit[(missing[hit] <= 0) & (depths[hit] < 0)]), depth + 1
 
-    targets, first_rows = np.unique(all_dst, return_index=True)
+    targets, first_rows = np.unique(batch.ends, return_index=True)
     outcomes = links.iloc[first_rows][NODE].assign(depth=depths[targets])
     return outcomes[outcomes["depth"] >= 0]
 
 
+def _flood(batch: _Batch, hit: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """For each node, the ``bits`` of all the nodes that are ``hit`` and reach it. A bit crosses an edge only once."""
+    marks = np.zeros(batch.n_nodes, dtype="<u8")
+    while hit.size:
+        touched = np.unique(hit)
+        before = marks[touched]
+        np.bitwise_or.at(marks, hit, bits)
+        gained = marks[touched] ^ before
+        hit, degrees = batch.step(touched[gained > 0])
+        bits = np.repeat(gained[gained > 0], degrees)
+    return marks
+
+
+def _search_in_batch(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Multi-source breadth-first search (Then and others, 2014). Results leave as they come, in bounded frames."""
+    links = pd.concat(parts, ignore_index=True)
+    batch = _Batch(links)
+    seeds = links[batch.is_seed]
+    search_codes, searches = pd.MultiIndex.from_frame(seeds[["host", "search"]]).factorize(sort=True)
+    hosts, labels = (searches.get_level_values(level) for level in range(2))
+    first_searches = hosts.searchsorted(links["host"])
+    passes, lanes = np.divmod(search_codes - first_searches[batch.is_seed], LANES)
+    starts, bits = batch.ends[batch.is_seed], np.uint64(1) << lanes.astype(np.uint64)
+    targets, first_rows = np.unique(batch.ends, return_index=True)
+    for number in np.unique(passes):
+        marks = _flood(batch, starts[passes == number], bits[passes == number])[targets]
+        reached = np.flatnonzero(marks)
+        for part in np.array_split(reached, math.ceil(len(reached) / math.ceil(BATCH_ROWS / LANES))):
+            node, lane = np.divmod(np.flatnonzero(np.unpackbits(marks[part].view(np.uint8), bitorder="little")), LANES)
+            rows = first_rows[part[node]]
+            yield links.iloc[rows][NODE].assign(search=labels[first_searches[rows] + number * LANES + lane])
+
+
 def _links(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """Edges from ``src`` to ``name``, with each seed as an edge from nowhere."""
     return edges.selectExpr("host", "src", "dst AS name").unionByName(seeds.select(NODE), allowMissingColumns=True)
 
 
-def _spread_by_batches(links: DataFrame, rows: int, needs: Needs) -> DataFrame:
+def _in_batches(links: DataFrame, rows: int, *together: str) -> GroupedData:
     batches = max(math.ceil(rows / BATCH_ROWS), 4 * links.sparkSession.sparkContext.defaultParallelism)
+    batched = links.withColumn("batch", F.pmod(F.xxhash64(*together), F.lit(batches)))
+    return across_all_tasks(batched, "batch").groupBy("batch")
+
+
+def _spread_by_batches(links: DataFrame, rows: int, needs: Needs) -> DataFrame:
     needs_all = needs is Needs.ALL
 
     def finish(batch: pd.DataFrame) -> pd.DataFrame:
         return _spread_in_batch(batch, needs_all)
 
-    batched = across_all_tasks(links.withColumn("batch", F.pmod(F.xxhash64("host"), F.lit(batches))), "batch")
-    return batched.groupBy("batch").applyInPandas(finish, "host string, name string, depth int")
+    return _in_batches(links, rows, "host").applyInPandas(finish, "host string, name string, depth int")
+
+
+def _on_host(end: str) -> Column:
+    return F.struct("host", F.col(end).alias("name"))
 
 
-def _spread_by_any(links: DataFrame) -> DataFrame:
+def _spread_by_any(links: DataFrame, *per: str) -> DataFrame:
     """All large hosts form one graph of (host, name) nodes, which is walked in doubling strides."""
-    src, dst = (F.struct("host", F.col(end).alias("name")) for end in ("src", "name"))
-    starts = links.where(F.isnull("src")).select(dst.alias("node")).distinct()
-    edges = links.where(F.isnotnull("src")).select(src.alias("src"), dst.alias("dst"))
-    return shortest_walks(starts, edges).select("node.*", "depth")
+    starts = links.where(F.isnull("src")).select(*per, _on_host("name").alias("node")).distinct()
+    edges = links.where(F.isnotnull("src")).select(_on_host("src").alias("src"), _on_host("name").alias("dst"))
+    return shortest_walks(starts, edges, per).select("node.*", *per, "depth")
 
 
 def _spread_by_all(links: DataFrame) -> DataFrame:
@@ -151,3 +207,37 @@ def spread_up_to(seeds: DataFrame, shared_edges: DataFrame, barriers: DataFrame)
     """
     seeds = materialize(seeds.select(NODE).distinct())
     return spread(seeds, passable_edges(seeds, shared_edges, barriers), Needs.ANY)
+
+
+def _dealt(links: DataFrame) -> DataFrame:
+    """Put each ``search`` into one ``share`` of its host, and the host's edges into all ``n_shares``."""
+    own = F.array(F.pmod(F.xxhash64("search"), F.col("n_shares")))
+    shares = F.when(F.isnull("src"), own).otherwise(F.expr("sequence(0L, n_shares - 1)"))
+    return links.select(*NODE, "src", "search", F.explode(shares).alias("share"))
+
+
+def spread_each_up_to(seeds: DataFrame, per: str, shared_edges: DataFrame, barriers: DataFrame) -> DataFrame:
+    """Like :func:`spread_up_to` with a mark for each value of ``per``: distinct ``host``, ``per`` and ``name``.
+
+    All marks spread in one search. Seeds that lead nowhere stay out of it, and a host with many others is shared
+    among tasks. The column ``per`` holds text or whole numbers, and no null.
+    """
+    seeds = materialize(seeds.select("host", per, "name").distinct())
+    edges = materialize(passable_edges(seeds, shared_edges, barriers).selectExpr("host", "dst AS name", "src"))
+    starts = lookup(seeds, edges.selectExpr("host", "src AS name"), NODE, "left_semi")
+    # Edges have a null here, and beside a null pandas would round a large number.
+    starts = starts.select(*NODE, F.col(per).cast("string").alias("search"))
+    links = edges.unionByName(materialize(starts), allowMissingColumns=True)
+    sizes = links.groupBy("host").agg(F.count("src").alias("n_edges"), F.count("search").alias("n_seeds"))
+    is_large = F.col("n_edges") > BATCH_ROWS
+    hosts = measure(
+        sizes.where("n_seeds > 0").withColumn("n_shares", F.ceil(F.col("n_seeds") / SHARE_SEEDS)),
+        n_large=F.count_if(is_large),
+        n_dealt=F.zeroifnull(F.sum(F.when(~is_large, F.expr("n_edges * n_shares + n_seeds")))),
+    )
+    sized = lookup(links, hosts.join_side, "host", "inner")
+    batches = _in_batches(_dealt(sized.where(~is_large)), hosts.figures["n_dealt"], "host", "share")
+    reached = batches.applyInPandas(_search_in_batch, "host string, name string, search string")
+    if hosts.figures["n_large"]:
+        reached = reached.unionByName(_spread_by_any(materialize(sized.where(is_large)), "search").drop("depth"))
+    return seeds.union(reached.select("host", F.col("search").cast(seeds.schema[per].dataType), "name")).distinct()

@@ -3,13 +3,14 @@
 import random
 from collections import Counter
 
+import pandas as pd
 import pytest
 
 from pinfold.operators import dependencies
 from pinfold.scale import spreading, walks, waves
 from pinfold.scale.components import connected_components, strong_components
 from pinfold.scale.pagerank import pagerank
-from pinfold.scale.spreading import Needs, spread, spread_up_to
+from pinfold.scale.spreading import Needs, spread, spread_each_up_to, spread_up_to
 from tests.support import bag, frame, records
 
 EDGES = "src string, dst string"
@@ -132,6 +133,49 @@ def test_each_host_stops_at_its_own_barriers(spark, monkeypatch, batch_rows):
     assert bag(result) == bag(expected)
 
 
+@pytest.mark.parametrize(
+    ("batch_rows", "share_seeds"),
+    [(10_000, 10_000), (10_000, 40), (25, 10_000)],
+    ids=["several passes in a task", "a host in several tasks", "one host is too large"],
+)
+def test_each_search_of_a_host_reaches_what_it_would_alone(spark, monkeypatch, batch_rows, share_seeds):
+    monkeypatch.setattr(spreading, "BATCH_ROWS", batch_rows)
+    monkeypatch.setattr(spreading, "SHARE_SEEDS", share_seeds)
+    draw, edges, names = random.Random(3), random_edges(8, 30, 40), [f"n{number}" for number in range(32)]
+    barred = {"empty": [], "half": names[::2], "full": names}
+    calls = {(host, 2**60 + number): draw.choices(names, k=3) for host in barred for number in range(150)}
+    result = spread_each_up_to(
+        frame(spark, "host string, call long, name string", [(*call, name) for call in calls for name in calls[call]]),
+        "call",
+        frame(spark, EDGES, edges),
+        frame(spark, "host string, name string", [(host, name) for host in barred for name in barred[host]]),
+    )
+    expected = [(*call, name) for call, seeds in calls.items() for name in distances(edges, seeds, barred[call[0]])]
+    assert bag(result) == bag(expected)
+
+
+def test_the_searches_of_a_batch_keep_to_their_hosts_and_leave_in_bounded_frames(monkeypatch):
+    monkeypatch.setattr(spreading, "BATCH_ROWS", 640)
+    graphs = {"b": chain("n", 40), "\u00e4": random_edges(9, 20, 30), "A": chain("n", 1), "": chain("n", 3)}
+    seeds = [(host, f"n{number % 7}", str(number)) for host in graphs for number in range(3 * len(graphs[host]) + 9)]
+    rows = [(host, dst, None, src) for host, edges in graphs.items() for src, dst in edges]
+    links = pd.DataFrame(rows + [(*seed, None) for seed in seeds], columns=["host", "name", "search", "src"])
+    parts = list(spreading._search_in_batch(iter([links[::2], links[1::2]])))
+    expected = [(host, name, search) for host, seed, search in seeds for name in distances(graphs[host], [seed])]
+    assert Counter(pd.concat(parts).itertuples(index=False, name=None)) == bag(expected)
+    assert max(map(len, parts)) <= 640 < len(expected)
+
+
+def test_a_host_with_many_searches_is_dealt_evenly_and_no_search_is_torn(spark):
+    rows = [("hot", dst, src, None, 8) for src, dst in chain("c", 5)]
+    rows += [("hot", seed, None, str(number), 8) for number in range(2000) for seed in ("c0", "c1")]
+    links = frame(spark, "host string, name string, src string, search string, n_shares long", rows)
+    dealt = records(spreading._dealt(links))
+    assert max(Counter(row["share"] for row in dealt).values()) < len(rows) / 6
+    assert len({(row["search"], row["share"]) for row in dealt if row["search"]}) == 2000
+    assert Counter(row["share"] for row in dealt if row["src"]) == dict.fromkeys(range(8), 5)
+
+
 def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
     draw = random.Random(2)
     line = draw.sample(range(60), 60)

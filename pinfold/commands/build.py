@@ -48,6 +48,7 @@ def commissioning(estate: Estate, planned: DataFrame, waiting: DataFrame, requir
     provisions = materialize(provisioning.provisions(ordered, needs, builders, estate.installed_on(builders)))
     return {
         "work_list": work_list(estate, lookup(waiting, ordered, "name")),
+        "recipe_lists": Replace(estate.requirement_lists),
         "needed_to_run": Replace(needs.to_run),
         "provisions": Replace(clustered_by_host(provisions)),
         "doubtful_builds": Replace(provisioning.doubtful_builds(names, needs, provisions)),
@@ -109,6 +110,7 @@ def _scheduling(estate: Estate, selection: Selection) -> Changes:
     return {
         "build_schedule": Replace(plan.drop("is_readable")),
         "work_list": work_list(estate, due.where("status = 'scheduled'")),
+        "recipe_lists": Replace(estate.requirement_lists),
         "held_builds": Replace(plan.where("status != 'scheduled'").select("name", "status", "blocked_by")),
         "unresolved_recipes": Replace(plan.where("NOT is_readable AND status != 'no_recipe'").select("name")),
         "unknown_names": Replace(selection.unknown(estate)),

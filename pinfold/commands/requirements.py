@@ -1,6 +1,7 @@
 """What the commands that build and install would tell builders and hosts about requirements.
 
-Each command runs on a scratch store of its own, and only as far as the result needs.
+Each command runs on a scratch store of its own, and only as far as the result needs. The catalog's recipes are read
+once for all of them, so a command reads only those that it pins itself.
 """
 
 from collections.abc import Callable
@@ -17,7 +18,8 @@ from pinfold.commands.init import rehearsal
 from pinfold.commands.run import Run, Selection
 from pinfold.commands.upgrade import collect_upgrades, install_upgrades
 from pinfold.operators.catalog import queued_targets
-from pinfold.sources.store import Snapshot
+from pinfold.plans.estate import Estate
+from pinfold.sources.store import Replace, Snapshot
 
 
 def _queued_builds(run: Run) -> Selection:
@@ -30,10 +32,12 @@ def _newly_added(run: Run) -> Selection:
 
 def _side_by_side(spark: SparkSession, folder: str, table: str, **commands: Callable[[Run], Snapshot]) -> DataFrame:
     """One table as each ``command`` leaves it. They are independent and made of small steps, so they run at once."""
-    runs = {name: rehearsal(spark, folder, catalog=True, index=True) for name in commands}
+    lists = Estate(spark, folder).requirement_lists
 
     def result(name: str) -> DataFrame:
-        return commands[name](runs[name]).read(table).select(F.lit(name).alias("command"), "*")
+        run = rehearsal(spark, folder, catalog=True, index=True)
+        run.phase("recipes", lambda _: {"recipe_lists": Replace(lists)})
+        return commands[name](run).read(table).select(F.lit(name).alias("command"), "*")
 
     with ThreadPoolExecutor(len(commands)) as pool:
         results = [pool.submit(inheritable_thread_target(spark)(result), name) for name in commands]

@@ -21,8 +21,12 @@ from pinfold.functions.recipes import (
 from pinfold.functions.text import as_text, digest, non_empty, once
 from pinfold.operators.common import first_match, latest
 from pinfold.operators.trees import FILE, PINNED_FILE, pinned_files, with_pinned_file
+from pinfold.scale.checkpoints import materialize
 from pinfold.scale.joins import across_all_tasks, lookup
 
+# Stored requirement lists carry this number. Raise it with any change in how recipes are read, and they are read anew.
+READER_VERSION = 1
+
 
 def recipe_files(tree_files: DataFrame) -> DataFrame:
     """The rows of the corpus that are recipes."""
@@ -138,6 +142,21 @@ def read_requirement_lists(packages: DataFrame, tree_files: DataFrame) -> DataFr
     return resolved.select("name", "resolution", *flags, *REQUIREMENT_VARIABLES)
 
 
+def refresh_requirement_lists(packages: DataFrame, tree_files: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """:func:`read_requirement_lists` with the pins that they hold for, reusing an ``earlier`` result of this function.
+
+    A revision's files never change, so only new and moved pins are read. A recipe that was missing is looked for
+    again, since its revision may have been exported since. Packages that have left the catalog are dropped.
+    """
+    unread, kept = packages.select("name", *PINNED_FILE, F.lit(READER_VERSION).alias("reader_version")), None
+    if earlier is not None:
+        found = earlier.where("resolution != 'recipe_missing'")
+        kept = found.join(unread, unread.columns, "left_semi")
+        unread = materialize(unread.join(found, unread.columns, "left_anti"))
+    fresh = unread.join(read_requirement_lists(unread, tree_files), "name")
+    return fresh if kept is None else fresh.unionByName(kept)
+
+
 def recipe_requirements(lists: DataFrame) -> DataFrame:
     """Each resolved package's distinct and known ``kind``, ``requirement`` and ``version_constraint``."""
     by_kind = lists.where("is_resolved").unpivot("name", list(REQUIREMENT_VARIABLES), "kind", "elements")

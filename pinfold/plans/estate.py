@@ -78,8 +78,9 @@ class Estate:
 
     @cached_property
     def requirement_lists(self) -> DataFrame:
-        """What each pinned recipe says that it needs."""
-        return materialize(recipes.read_requirement_lists(self.packages, self["tree_files"]))
+        """What each pinned recipe says that it needs. Pins among the store's ``recipe_lists`` are not read again."""
+        earlier = self.state.read("recipe_lists") if self.state and "recipe_lists" in self.state.tables else None
+        return materialize(recipes.refresh_requirement_lists(self.packages, self["tree_files"], earlier))
 
     @cached_property
     def needs(self) -> Needs:

@@ -8,18 +8,18 @@ import pyarrow.parquet as pq
 import pytest
 
 from pinfold.commands.add import add
-from pinfold.commands.build import schedule_builds
+from pinfold.commands.build import schedule, schedule_builds
 from pinfold.commands.init import rehearsal
 from pinfold.commands.install import install
 from pinfold.commands.queue import work_queue
 from pinfold.commands.requirements import provision_builds, roll_out_with_requirements
-from pinfold.commands.run import Selection
+from pinfold.commands.run import Run, Selection
 from pinfold.commands.upgrade import upgrade
 from pinfold.operators import recipes
 from pinfold.operators.installs import INSTALLING
 from pinfold.sources.tables import read_table
 from tests import test_commands as zoo
-from tests.support import bag, june, records, stated
+from tests.support import bag, frame, june, records, stated
 
 
 def reached(starts, needs, barred=()):
@@ -160,3 +160,31 @@ def test_a_plain_install_orders_what_the_listing_says_it_needs(run, command):
     state = command(run)
     assert bag(state.read("install_list"), "host", "name") == bag([("two", "ant")])
     assert bag(state.read("open_orders"), "name", "wanted") == bag([("ant", "1-1"), ("bee", "0-1"), ("lib", "1-1")])
+
+
+def test_only_new_moved_and_missing_pins_are_read_again(spark, monkeypatch):
+    def lists(pins, exported, need, earlier=None):
+        """Every recipe needs only ``need``, which thus tells in which call it was read."""
+        text = f"pkgver=1\npkgrel=1\ndepends=({need})\n".encode()
+        packages = frame(spark, "packages", [(name, zoo.URL, "PKGBUILD", rev) for name, rev in pins.items()])
+        files = frame(spark, "tree_files", [(zoo.URL, rev, "PKGBUILD", text) for rev in exported])
+        return spark.createDataFrame(recipes.refresh_requirement_lists(packages, files, earlier).toArrow())
+
+    def needs(lists):
+        return {row["name"]: row["depends"] for row in records(lists)}
+
+    pins = {"same": "r1", "moved": "r1", "late": "r2", "unpinned": None}
+    first = lists(pins | {"removed": "r1"}, ["r1"], "first")
+    pins |= {"moved": "r2", "added": "r1"}
+    anew = dict.fromkeys(pins, ["second"]) | {"unpinned": None}
+    second = lists(pins, ["r1", "r2"], "second", first)
+    assert needs(second) == anew | {"same": ["first"]} and second.count() == len(pins)
+    monkeypatch.setattr(recipes, "READER_VERSION", recipes.READER_VERSION + 1)
+    assert needs(lists(pins, ["r1", "r2"], "second", first)) == anew
+
+
+def test_a_store_remembers_the_recipes_that_a_command_has_read(run, inputs):
+    expected = bag(run.estate().requirement_lists)
+    schedule(run, zoo.ALL)
+    without_files = Run(run.store, inputs()).estate().requirement_lists
+    assert bag(without_files) == expected and ("bee", ("lib",)) in bag(without_files, "name", "depends")

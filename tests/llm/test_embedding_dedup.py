@@ -119,5 +119,13 @@ def test_odd_rows_have_a_defined_result(session):
     assert bag(kept, "vec_id") == bag([row[:1] for row in alone] + [(30,), (40,), (50,)])
 
 
+def test_single_precision_vectors_are_sound_or_not_whatever_their_signs(session):
+    unusable = [[-0.0, -0.0], [None, None], [None, math.nan], [-1.0, None], [math.nan, -1.0], [-math.inf, -1.0]]
+    usable = [[-1.0, 0.0], [-1.0, -0.0], [-1.0, 0.0], [-1e-40, 0.0], [-3e38, -1e30]]
+    rows = [(vec_id, vector, 1) for vec_id, vector in enumerate(usable + 2 * unusable)]
+    found = near_embedding_groups(table(session, rows, EMBEDDINGS.replace("double", "float")), within="label")
+    assert bag(found) == bag([(at, 4, 0) if at < len(usable) else (at, 0, at) for at in range(len(rows))])
+
+
 def test_an_empty_table_gives_no_rows(session):
     assert near_embedding_groups(table(session, [], EMBEDDINGS), within="label").isEmpty()

@@ -3,7 +3,8 @@
 Each removal depends on what the earlier ones left, but only a few of a host's packages are *at risk* of being taken
 by any removal at all. Those are found first, for all removals at once. Installs of the others affect nothing but
 their own name, and are judged by a running scan. The packages at risk fall into *groups* that no requirement
-connects. Spark deals the groups out and sorts their rows, and a task takes one group's requests in order.
+connects. Spark deals the groups out and sorts their rows, and a task takes one group's requests in order. A group
+too large for a task, as when a library goes that everything needs, is left to :mod:`pinfold.operators.cascades`.
 """
 
 import sys
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pinfold.operators.cascades import changes_by_joins
 from pinfold.operators.common import first_match
 from pinfold.scale.checkpoints import materialize, measure
 from pinfold.scale.components import connected_components
@@ -33,6 +35,8 @@ CHANGE = "host string, seq bigint, name string, action string, version string, i
 ROWS_PER_BATCH = 10_000
 # A host with no more packages at risk than this is one group, since splitting it would cost more than it saves.
 UNSPLIT_PACKAGES = 2_000
+# The most packages and requests that one group may bring to a task.
+GROUP_ROWS = 250_000
 
 
 class _Inventory:
@@ -150,6 +154,17 @@ def _replay(rows: DataFrame) -> DataFrame:
     return across_all_tasks(rows, "host", "group").sortWithinPartitions("host", "group", "seq").mapInArrow(run, CHANGE)
 
 
+def _risky_changes(rows: DataFrame) -> DataFrame:
+    """Replay each group that fits a task, and work out the others with joins."""
+    measured, group = measure(rows), ["host", "group"]
+    if measured.rows > GROUP_ROWS:
+        large = measure(measured.frame.groupBy(*group).count().where(F.col("count") > GROUP_ROWS))
+        if large.rows:
+            of_large, of_small = (lookup(measured.frame, large.join_side, group, how) for how in ("semi", "anti"))
+            return _replay(of_small).unionByName(changes_by_joins(of_large))
+    return _replay(measured.frame)
+
+
 def changes_in_order(requests: DataFrame, hosts: DataFrame, installed: DataFrame, requirements: DataFrame) -> DataFrame:
     """Every change on every host, with the ``seq`` that caused it and its ``action``.
 
@@ -173,4 +188,4 @@ def changes_in_order(requests: DataFrame, hosts: DataFrame, installed: DataFrame
         .unionByName(lookup(requests, on_fleet, "name", "inner"), allowMissingColumns=True)
         .unionByName(lookup(outside, removals, "name", "inner"), allowMissingColumns=True)
     )
-    return _replay(rows).unionByName(_safe_installs(installs, hosts, installed, at_risk))
+    return _risky_changes(rows).unionByName(_safe_installs(installs, hosts, installed, at_risk))

@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
 
@@ -87,8 +88,8 @@ def _field_bytes(field: StructField) -> str:
     return f"{BYTES_PER_FIELD} + coalesce(octet_length(string(`{field.name}`)), 0)"
 
 
-def measure(frame: DataFrame, **aggregates: Column) -> Measured:
-    """Materialize a frame and take its size and any further aggregates in the same pass."""
+def measure(frame: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize, **aggregates: Column) -> Measured:
+    """Store a frame through ``keep``, and take its size and any further aggregates in the same pass."""
     row_bytes = " + ".join(_field_bytes(field) for field in frame.schema)
     observation = Observation()
     observed = frame.observe(
@@ -97,6 +98,6 @@ def measure(frame: DataFrame, **aggregates: Column) -> Measured:
         F.expr(f"coalesce(sum({row_bytes}), 0) AS size_bytes"),
         *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
-    stored = materialize(observed)
+    stored = keep(observed)
     figures = dict(observation.get)
     return Measured(stored, figures.pop("rows"), figures.pop("size_bytes"), figures)

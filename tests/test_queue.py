@@ -13,7 +13,7 @@ from pinfold.commands.queue import work_queue
 from pinfold.commands.remove import remove
 from pinfold.commands.run import Run, Selection
 from pinfold.commands.update import update
-from pinfold.operators import rollouts
+from pinfold.operators import cascades, rollouts
 from tests import test_commands as zoo
 from tests.support import bag, frame, june, records
 
@@ -282,3 +282,44 @@ def test_a_large_host_is_replayed_in_small_groups_and_its_safe_installs_not_at_a
     actions = bag(host_changes(spark, requests, held, needs).where("host = 'one'"), "action")
     assert actions == {("target",): 100, ("orphan",): 100, ("replace",): 900}
     assert len(replayed[0]) == 300 and replayed[0].groupby(["host", "group"]).size().max() == 3
+
+
+def test_groups_too_large_for_a_task_change_what_single_requests_would(spark, monkeypatch):
+    replayed, replay = [], rollouts._replay
+    monkeypatch.setattr(rollouts, "GROUP_ROWS", 100)
+    monkeypatch.setattr(rollouts, "_replay", lambda rows: replayed.append(rows.toPandas()) or replay(rows))
+    # Many small, dense families of names, so that cycles, orphans and installs after removals meet in every way.
+    draw, families = random.Random(4), [[f"{letter}{number}" for letter in "abcde"] for number in range(400)]
+    names = [name for family in families for name in family]
+    needs = sorted({(draw.choice(family), draw.choice(family)) for family in families for _ in range(7)})
+    sizes = {"one": 1800, "two": 1000, "three": 0, "guest": 1600, "visitor": 50}
+    held = [
+        (host, name, "1", draw.choice([True, False, False, None]))
+        for host, size in sizes.items()
+        for name in draw.sample(names, size)
+    ]
+    requests = [
+        (seq, draw.choice(names), draw.choice(["1", "2", None]), draw.choice([True, False, None]))
+        for seq in range(-5, 4000)
+    ]
+    expected = []
+    for family in map(set, families):
+        own = [[row for row in rows if row[1] in family] for rows in (requests, held, needs)]
+        expected += [change for host in sizes for change in changes_one_by_one(host, *own)]
+    assert len({change[3] for change in expected}) == 6
+    assert bag(host_changes(spark, requests, held, needs)) == bag(expected)
+    assert set(replayed[0].host) == {"visitor"}
+
+
+def test_a_library_that_everything_needs_is_scanned_in_even_slices_and_few_steps(cluster_like, monkeypatch):
+    scans, timelines = [], cascades._timelines
+    monkeypatch.setattr(cascades, "_timelines", lambda stays: scans.append(timelines(stays)) or scans[-1])
+    apps = [("one", f"app{at}", None, "1", True, ["libc"]) for at in range(3000)]
+    library = [("one", "libc", None, "1"), *(("one", "libc", seq, "1" if seq % 2 else None) for seq in range(3000))]
+    columns = "host string, name string, seq long, version string, is_explicit boolean, requires array<string>"
+    rows = frame(cluster_like, f"{columns}, forced boolean, kept_from long", apps + library)
+    actions = bag(cascades.changes_by_joins(rows), "action")
+    assert actions == {("target",): 1500, ("install",): 1500, ("dependent",): 3000}
+    # Each app comes, goes and is lost once, and the library is lost 1,500 times: the sum of the two, not the product.
+    assert len(scans) == 2 and scans[-1].count() == 3 * 3000 + 1500
+    assert all(scans[-1].where(f"_slice = {number}").count() < 4500 for number in range(3))

@@ -4,7 +4,9 @@
 2. Buckets are counted without the vectors. Those with one node go, and of those with the same nodes one stays.
 3. A crowded bucket usually holds a cloud of near copies. Nodes within half the angle of its centre all link with
    each other, so they form a *clique* whose pairs are counted and never compared.
-4. What is left of a bucket is cut into tiles, and a task multiplies two tiles at a time. A pair counts only in the
+4. A cloud too wide for that would be compared anew in each of its many buckets. Its nodes form a *crowd* instead,
+   which is compared once, as a bucket of its own, and passed over in all others.
+5. What is left of a bucket is cut into tiles, and a task multiplies two tiles at a time. A pair counts only in the
    first bucket that it shares, so tasks return link counts and spanning trees instead of pairs.
 """
 
@@ -34,6 +36,8 @@ SLAB_ROWS = 128
 # Rounding in a sum of products stays far below this.
 MARGIN = 1e-9
 PRINTS = ["print_1", "print_2"]
+# Two seats that agree in one of these are not compared.
+PARTIES = ["clique", "crowd"]
 LINKS = "node long, vec_id long, n_links long, root long"
 
 
@@ -105,36 +109,62 @@ def _central(rallied: DataFrame, cosine: float) -> DataFrame:
     return lookup(rallied, centres, "clique", "inner").where(F.arrow_udf(is_central, "boolean")("vector", "centre"))
 
 
-def _cliques(nodes: DataFrame, seats: DataFrame, cosine: float) -> DataFrame:
-    """The nodes that have a ``clique``. A cloud can hide a smaller one, so the search goes on while it pays."""
+def _cliques(nodes: DataFrame, seats: DataFrame, cosine: float) -> tuple[DataFrame, bool]:
+    """The nodes that have a ``clique``, and whether buckets may be crowded even without them.
+
+    A cloud can hide a smaller one, so the search goes on while it pays.
+    """
     cliques, free = nodes.selectExpr("node", "vec_id", "weight", "0L AS clique").limit(0), seats
     while True:
         crowded = measure(free.where(F.col("size") > CROWD), n_nodes=F.approx_count_distinct("node"))
         if not crowded.rows:
-            return cliques
+            return cliques, False
         rallied = nodes.join(_rallied(crowded.frame), "node").withColumn("clique", F.xxhash64("key", "peers"))
         found = store(_central(store(rallied.select(*cliques.columns, "vector")), cosine).select(cliques.columns))
         cliques = cliques.union(found)
         if found.count() < WORTHWHILE_SHARE * crowded.figures["n_nodes"]:
-            return cliques
+            return cliques, True
         left = seats.where(F.col("size") > CROWD).drop("size").join(cliques, "node", "left_anti")
         free = lookup(left, left.groupBy("key").agg(F.count("*").alias("size")), "key", "inner")
 
 
+def _crowds(crowded: DataFrame) -> DataFrame:
+    """The nodes that have a ``crowd``, which is a negative key.
+
+    A node joins only if its buckets would cost it more meetings with those nodes than meeting each of them once.
+    """
+    rallied = store(_rallied(crowded).selectExpr("node", "-1 - key AS crowd"))
+    seated, party = crowded.join(rallied, "node"), ["key", "crowd"]
+    meetings = lookup(seated, seated.groupBy(party).count(), party).groupBy("node", "crowd")
+    sizes = rallied.groupBy("crowd").count()
+    compared = lookup(meetings.agg(F.sum("count").alias("n_meetings")), sizes, "crowd")
+    return store(compared.where("n_meetings > count").select("node", "crowd"))
+
+
+def _with_crowds(seats: DataFrame) -> DataFrame:
+    """Add each node's ``crowd``, and a seat for it in the crowd's own bucket."""
+    crowds = _crowds(seats.where(F.col("size") > CROWD))
+    own_seats = lookup(crowds, crowds.groupBy("crowd").agg(F.count("*").alias("size")), "crowd")
+    return seats.join(crowds, "node", "left").unionByName(
+        own_seats.withColumnRenamed("crowd", "key"), allowMissingColumns=True
+    )
+
+
 def _tiles(seats: DataFrame, tile_rows: int) -> DataFrame:
     """Each node's ``tile`` in each bucket, and how many of the bucket's first tiles it has to meet.
 
-    The bucket's largest clique fills the last tiles, and those do not meet each other.
+    The bucket's largest crowd or clique fills the last tiles, and those do not meet each other.
     """
-    parties = seats.groupBy("key", "clique").count().where("clique IS NOT NULL")
-    largest = parties.groupBy("key").agg(F.max(F.struct("count", "clique")).alias("largest"))
-    n_settled, is_settled = F.zeroifnull("largest.count"), F.col("clique") == F.col("largest.clique")
+    party = F.coalesce("crowd", "clique")
+    parties = seats.groupBy("key", party.alias("party")).count().where("party IS NOT NULL")
+    largest = parties.groupBy("key").agg(F.max(F.struct("count", "party")).alias("largest"))
+    n_settled, is_settled = F.zeroifnull("largest.count"), party == F.col("largest.party")
     open_tiles, settled_tiles = F.ceil((F.col("size") - n_settled) / tile_rows), F.ceil(n_settled / tile_rows)
     draw = F.xxhash64("node")
     tile = F.when(is_settled, open_tiles + F.pmod(draw, settled_tiles)).otherwise(F.pmod(draw, open_tiles))
     n_partners = F.when(is_settled, open_tiles).otherwise(open_tiles + settled_tiles)
     unsettled = lookup(seats, largest, "key").where(open_tiles > 0)
-    return unsettled.select("node", "clique", "key", tile.alias("tile"), n_partners.alias("n_partners"))
+    return unsettled.select("node", *PARTIES, "key", tile.alias("tile"), n_partners.alias("n_partners"))
 
 
 def _first_met_here(keys: np.ndarray, here: np.ndarray, first: np.ndarray, second: np.ndarray) -> tuple:
@@ -149,12 +179,13 @@ def _first_met_here(keys: np.ndarray, here: np.ndarray, first: np.ndarray, secon
 def _links(rows: pa.RecordBatch, cells: np.ndarray, n_probes: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """The linked pairs of rows that their cell answers for."""
     peers, tiles, partners, here = (rows[name].to_numpy() for name in ("peers", "tile", "partner", "key"))
-    cliques, is_free = rows["clique"].fill_null(0).to_numpy(), rows["clique"].is_null().to_numpy(zero_copy_only=False)
     matrix = _matrix(rows["vector"])
     units = _units(matrix)
     products = units @ units.T
     candidates = (cells[:, None] == cells) & (partners[:, None] == tiles) & (peers[:, None] == peers)
-    candidates &= (cliques[:, None] != cliques) | is_free
+    for name in PARTIES:
+        parties, is_free = rows[name].fill_null(0).to_numpy(), rows[name].is_null().to_numpy(zero_copy_only=False)
+        candidates &= (parties[:, None] != parties) | is_free
     first, second = np.nonzero(np.triu(candidates & (products >= cosine - MARGIN), 1))
     # A matrix product rounds as its size dictates, so a close call is decided by the plain formula.
     is_link = products[first, second] >= cosine + MARGIN
@@ -200,13 +231,13 @@ def _verify(batch: pa.Table, n_probes: int, cosine: float) -> pa.Table:
 def _verified(nodes: DataFrame, tiles: DataFrame, n_probes: int, cosine: float, width: float) -> DataFrame:
     """Bring the vectors to the cells in which two tiles meet, and compare them there."""
     seat = F.struct("key", "tile", "n_partners")
-    by_node = tiles.groupBy("node", "clique").agg(F.collect_list(seat).alias("seats"), F.sum("n_partners").alias("n"))
+    by_node = tiles.groupBy("node", *PARTIES).agg(F.collect_list(seat).alias("seats"), F.sum("n_partners").alias("n"))
     invited = measure(by_node, n_copies=F.zeroifnull(F.sum("n")))
     cores = nodes.sparkSession.sparkContext.defaultParallelism
     n_batches = max(math.ceil(invited.figures["n_copies"] * width / BATCH_COMPONENTS), 4 * cores)
     cells = (
         nodes.join(invited.join_side, "node")
-        .selectExpr("node", "vec_id", "weight", "peers", "vector", "keys", "clique", "inline(seats)")
+        .selectExpr("node", "vec_id", "weight", "peers", "vector", "keys", *PARTIES, "inline(seats)")
         .selectExpr("* EXCEPT (n_partners)", "explode(sequence(0, n_partners - 1)) AS partner")
         .withColumn("cell", F.expr("shiftleft(least(tile, partner), 32) + greatest(tile, partner)"))
         .withColumn("batch", F.pmod(F.xxhash64("key", "cell"), F.lit(n_batches)))
@@ -261,7 +292,8 @@ def near_embedding_groups(
     nodes = store(distinct.withColumns({"node": F.monotonically_increasing_id(), "keys": _keys(index)}))
 
     seats = store(_shared_buckets(nodes))
-    cliques = _cliques(nodes, seats, cosine)
+    cliques, is_crowded = _cliques(nodes, seats, cosine)
+    seats = _with_crowds(seats) if is_crowded else seats.withColumn("crowd", F.lit(None).cast("long"))
     tiles = _tiles(seats.join(cliques.select("node", "clique"), "node", "left"), tile_rows)
     totals = cliques.groupBy("clique").agg(F.sum("weight").alias("total"), F.min("vec_id").alias("root"))
     settled = lookup(cliques, totals, "clique").selectExpr("node", "vec_id", "total - weight AS n_links", "root")

@@ -91,14 +91,28 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(session):
     assert n_links[:, 0].mean() >= 0.97 and n_links.max() == 1 and not n_links[:, 1].any()
 
 
-def test_a_large_cloud_of_near_copies_is_counted_without_comparing_its_pairs(session, monkeypatch):
-    copies, verified = [], embedding_dedup._verified
+@pytest.fixture
+def copies(monkeypatch):
+    """How many copies of vectors each run sends to be compared."""
+    counts, verified = [], embedding_dedup._verified
 
     def watched(nodes, tiles, *settings):
-        copies.append(tiles.groupBy().sum("n_partners").first()[0] or 0)
+        counts.append(tiles.groupBy().sum("n_partners").first()[0] or 0)
         return verified(nodes, tiles, *settings)
 
     monkeypatch.setattr(embedding_dedup, "_verified", watched)
+    return counts
+
+
+def test_a_cloud_too_wide_for_a_clique_is_compared_once_and_not_in_every_bucket(session, copies):
+    draw, labels = np.random.default_rng(5), np.zeros(1500)
+    vectors = np.concatenate([cloud(draw, 1200, 0.967), draw.normal(size=(300, 64))])
+    found = near_embedding_groups(table(session, as_rows(vectors, labels), EMBEDDINGS), tile_rows=100)
+    assert bag(found) == bag(brute_force(vectors, labels))
+    assert copies[0] < 2 * 1200 * (1200 // 100)
+
+
+def test_a_large_cloud_of_near_copies_is_counted_without_comparing_its_pairs(session, copies):
     rows = as_rows(cloud(np.random.default_rng(4), 3000, 0.995), np.zeros(3000))
     found = near_embedding_groups(table(session, rows, EMBEDDINGS), tile_rows=32)
     assert bag(found) == bag([(vec_id, 2999, 0) for vec_id in range(3000)]) and copies == [0]

@@ -50,19 +50,20 @@ def pruned(table: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _stored_at(rows: DataFrame) -> Column | None:
-    """A hash of where each row lies, if the rows come straight from Parquet files."""
+    """A hash of the stored row that each row comes from, if Spark can trace it to a Parquet file."""
     try:
         origin = rows.metadataColumn("_metadata")
+        facts = rows.select(origin).schema[0].dataType.names
     except AnalysisException:
         return None
-    return F.xxhash64(origin["file_path"], origin["row_index"])
+    return F.xxhash64(origin["file_path"], origin["row_index"]) if "row_index" in facts else None
 
 
 def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, for wide rows of which few are copies.
 
     If they prove few, stored rows are told apart by where they lie, in one scan and without a shuffle. Of other
-    rows, only the copies are shuffled.
+    rows, or if a join has made several of one stored row, only the copies are shuffled.
     """
     keys, place = list(keys), _stored_at(rows)
     placed = rows.withColumn("_place", F.lit(0) if place is None else place)
@@ -71,7 +72,9 @@ def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     if not repeated.is_small:
         return rows.dropDuplicates(keys)
     if place is not None:
-        return placed.join(repeated.join_side, keys, "left").where("_n IS NULL OR _place = _first").select(rows.columns)
+        marked = placed.join(repeated.join_side, keys, "left")
+        if marked.where("_place = _first").groupBy(*keys).count().where("count > 1").isEmpty():
+            return marked.where("_n IS NULL OR _place = _first").select(rows.columns)
     single, copied = (rows.join(repeated.join_side, keys, how) for how in ("left_anti", "left_semi"))
     return single.unionByName(copied.dropDuplicates(keys)).select(rows.columns)
 

@@ -101,6 +101,17 @@ def test_copies_among_stored_rows_go_in_one_scan_without_a_shuffle(spark, tmp_pa
     assert bag(result) == bag([("wide", 1), ("wide", 2)])
 
 
+@pytest.mark.parametrize("kind", ["parquet", "json"])
+def test_copies_go_even_if_they_were_made_of_one_stored_row(spark, tmp_path, kind):
+    path = str(tmp_path / "rows")
+    spark.range(3).selectExpr("id AS key").write.format(kind).save(path)
+    stored = spark.read.format(kind).load(path)
+    joined = stored.join(frame(spark, "key long", [(0,), (1,), (1,), (2,)]), "key")
+    mapped = stored.mapInArrow(lambda batches: (batch for batch in batches for _ in range(2)), "key long")
+    for rows in (joined, mapped):
+        assert bag(joins.without_copies(rows, ["key"])) == bag([(0,), (1,), (2,)])
+
+
 def test_a_key_that_is_hot_on_both_sides_meets_in_cells_of_bounded_size(spark, monkeypatch):
     monkeypatch.setattr(joins, "TILE_ROWS", 50)
     session = spark.newSession()

@@ -24,20 +24,21 @@ def lookalikes(normalized: DataFrame, packages: DataFrame) -> DataFrame:
     """Every unknown registry name that is ``requested`` and approved name one edit away (``similar_to``).
 
     An equi-join on gapped forms meets only true neighbours, so the work is linear in the names plus
-    the result.
+    the result. Spark would size the forms like the compressed names, of which each makes dozens, and
+    gather them on the driver, so the joins are told to shuffle.
     """
     approved = packages.select(F.col("name").alias("similar_to"))
     candidates = (
         normalized.where(F.col("is_aur") & (F.col("source") != ""))
         .groupBy(F.lower("source").alias("requested"))
         .agg(F.count("*").alias("n_requests"))
-        .join(approved.toDF("requested"), "requested", "left_anti")
+        .join(approved.toDF("requested").hint("merge"), "requested", "left_anti")
     )
     longest = approved.agg(F.max(F.length("similar_to"))).scalar()
     within_reach = candidates.where(F.length("requested") <= longest + 1)
     met = lookup(
         within_reach.withColumn("key", F.explode(_gap_keys(F.col("requested")))),
-        approved.withColumn("key", F.explode(_gap_keys(F.col("similar_to")))),
+        approved.withColumn("key", F.explode(_gap_keys(F.col("similar_to")))).hint("merge"),
         "key",
         "inner",
     )

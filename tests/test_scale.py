@@ -15,7 +15,7 @@ from pinfold.operators import similarity
 from pinfold.operators.inventories import installed_now
 from pinfold.scale import checkpoints, joins
 from pinfold.scale.ordering import numbered
-from tests.support import bag, frame
+from tests.support import bag, frame, june
 
 
 @pytest.fixture
@@ -189,3 +189,11 @@ def test_frequent_pairs_count_the_huge_hosts_that_form_no_pairs(memberships, hos
     )
     expected = [(*pair, count) for pair, count in counts.items() if count >= 3]
     assert bag(similarity.frequent_pairs(memberships), "name_a", "name_b", "n_both") == bag(expected)
+
+
+def test_the_gapped_forms_of_names_are_never_broadcast(spark, inputs, plan_of):
+    packages = [(f"package-{number:04d}", "https://forge.test/all.git", "PKGBUILD") for number in range(1000)]
+    folder = inputs(packages=packages, requests=[(1, 1, "add", "packge-0007", None, True, None, june())])
+    result = all_jobs()["lookalike_requests"](spark, folder)
+    assert "Broadcast" not in plan_of(result)
+    assert bag(result) == bag([("packge-0007", "package-0007", 1)])

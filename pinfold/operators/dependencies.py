@@ -11,13 +11,15 @@ from pinfold.scale.joins import lookup
 from pinfold.scale.pagerank import pagerank
 from pinfold.scale.spreading import Needs, spread, spread_each_up_to, spread_up_to
 from pinfold.scale.walks import lowest_labels, reachable_edges, shortest_walks
-from pinfold.scale.waves import waves, waves_of_each
+from pinfold.scale.waves import later_waves, waves, waves_of_each
 
 CRITICALITY_ITERATIONS = 20
 CRITICALITY_DAMPING = 0.85
 
 # A graph this small is ordered whole, since cutting it to what the due names reach would take longer.
 UNCUT_EDGES = 200_000
+# Sets of more names than this are ordered side by side, instead of each on its own copy of the edges.
+COPIED_NAMES = 25_000
 
 
 def _towards_requirements(requirements: DataFrame) -> DataFrame:
@@ -65,12 +67,18 @@ def waves_through_others(due: DataFrame, requirements: DataFrame) -> DataFrame:
 def with_waves(members: DataFrame, scope: Sequence[str], requirements: DataFrame) -> DataFrame:
     """Add each name's ``wave`` among the names of its ``scope``. Scopes with the same names are ordered once."""
     digests = (F.bit_xor(F.xxhash64("name", F.lit(seed))) for seed in range(2))
-    sets = materialize(members.groupBy(*scope).agg(F.concat_ws(":", F.count("*"), *digests).alias("graph")))
-    examples = sets.groupBy("graph").agg(F.min(F.struct(*scope)).alias("first")).select("graph", "first.*")
-    nodes = lookup(members, examples, scope, "inner").select("graph", "name")
+    identity = F.concat_ws(":", F.count("*"), *digests).alias("graph"), (F.count("*") > COPIED_NAMES).alias("is_large")
+    sets = measure(members.groupBy(*scope).agg(*identity), n_large=F.count_if("is_large"))
+    firsts = sets.frame.groupBy("graph", "is_large").agg(F.min(F.struct(*scope)).alias("first"))
+    examples = lookup(members, measure(firsts.select("graph", "is_large", "first.*")).join_side, scope, "inner")
+    nodes = examples.where("NOT is_large").select("graph", "name")
     needs = lookup(nodes, requirements, "name", "inner").selectExpr("graph", "name AS src", "requirement AS dst")
     ordered = waves_of_each(lookup(needs, nodes.toDF("graph", "dst"), ["graph", "dst"], "left_semi"))
-    placed = lookup(lookup(members, sets, scope, "inner"), ordered.toDF("graph", "name", "wave"), ["graph", "name"])
+    if sets.figures["n_large"]:
+        of_large = examples.where("is_large").selectExpr("graph", "name AS node")
+        ordered = ordered.union(later_waves(of_large, _towards_requirements(requirements)))
+    named = lookup(members, sets.join_side, scope, "inner")
+    placed = lookup(named, ordered.toDF("graph", "name", "wave"), ["graph", "name"])
     return placed.select(*members.columns, F.zeroifnull("wave").alias("wave"))
 
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from pinfold.functions.locators import origin_label
 from pinfold.operators.common import first_match
-from pinfold.scale.joins import for_each_host, lookup
+from pinfold.scale.checkpoints import materialize
+from pinfold.scale.joins import for_each_host, lookup, sifted
 
 # The actions that make a host fetch a package.
 INSTALLING = ("install", "replace", "reinstall", "force_install")
@@ -26,7 +27,8 @@ def on_every_host(targets: DataFrame, hosts: DataFrame, installed: DataFrame) ->
 
     Everything that depends on the name alone belongs in ``targets``, before the rows multiply.
     """
-    on_fleet = lookup(installed, hosts.select("host"), "host", "left_semi")
+    targets = materialize(targets)
+    on_fleet = sifted(lookup(installed, hosts.select("host"), "host", "left_semi"), targets.select("name"))
     versions = on_fleet.selectExpr("host", "name", "version AS installed_version", "is_explicit")
     return for_each_host(targets, hosts).join(versions, ["host", "name"], "left")
 

@@ -151,8 +151,8 @@ def refresh_requirement_lists(packages: DataFrame, tree_files: DataFrame, earlie
     unread, kept = packages.select("name", *PINNED_FILE, F.lit(READER_VERSION).alias("reader_version")), None
     if earlier is not None:
         found = earlier.where("resolution != 'recipe_missing'")
-        kept = found.join(unread, unread.columns, "left_semi")
-        unread = materialize(unread.join(found, unread.columns, "left_anti"))
+        known = materialize(unread.join(found, unread.columns, "left"))
+        kept, unread = known.where("resolution IS NOT NULL"), known.where("resolution IS NULL").select(unread.columns)
     fresh = unread.join(read_requirement_lists(unread, tree_files), "name")
     return fresh if kept is None else fresh.unionByName(kept)
 

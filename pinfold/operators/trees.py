@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pinfold.functions.text import as_text, digest, line_count
 from pinfold.scale.checkpoints import measure
-from pinfold.scale.joins import lookup, without_copies
+from pinfold.scale.joins import lookup, matching, without_copies
 
 FILE = ["git_url", "rev", "path"]
 
@@ -55,8 +55,7 @@ def with_pinned_file(entries: DataFrame, tree_files: DataFrame, **facts: Column)
 
 def pinned_files(entries: DataFrame, tree_files: DataFrame) -> DataFrame:
     """The rows of the corpus that some entry points at, for work too costly to do on every revision."""
-    pins = measure(entries.select(*PINNED_FILE).distinct().toDF(*FILE))
-    return lookup(tree_files, pins.join_side, FILE, "left_semi")
+    return matching(tree_files, measure(entries.select(*PINNED_FILE).distinct().toDF(*FILE)))
 
 
 def with_pinned_text(entries: DataFrame, tree_files: DataFrame) -> DataFrame:

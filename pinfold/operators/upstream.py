@@ -11,7 +11,7 @@ from pinfold.functions.text import as_text
 from pinfold.operators.common import first_match
 from pinfold.operators.trees import FILE, file_digests, with_exported
 from pinfold.scale.checkpoints import Measured, materialize, measure
-from pinfold.scale.joins import lookup
+from pinfold.scale.joins import lookup, sifted
 
 SCOPE = ["pinned_rev", "head_rev", "git_url", "folder"]
 CHANGED_FILE = [*SCOPE, "path"]
@@ -67,9 +67,10 @@ class Comparison:
     def _changed(self) -> Measured:
         moved = self.targets.where(F.isnull("obstacle") & (F.col("pinned_rev") != F.col("head_rev")))
         ends = measure(moved.select(*SCOPE).distinct().withColumn("rev", F.explode(F.array("pinned_rev", "head_rev"))))
-        files = self.digests
         if ends.is_small:
-            files = files.join(ends.join_side, ["git_url", "rev"], "left_semi")
+            files = self.digests.join(ends.join_side, ["git_url", "rev"], "left_semi")
+        else:
+            files = sifted(self.digests, ends.frame.select("git_url", "rev"))
         files = files.withColumn("folder", F.explode(enclosing_prefixes(F.col("path"))))
         compared = (
             lookup(files, ends.join_side, ["git_url", "rev", "folder"], "inner")
@@ -97,7 +98,8 @@ class Comparison:
         if names is not None:
             changed = measure(lookup(changed.frame, self.targets.join(names, "name", "left_semi"), SCOPE, "left_semi"))
         ends = changed.join_side.withColumn("rev", F.explode(F.array("pinned_rev", "head_rev")))
-        contents = lookup(self.tree_files, ends, FILE, "inner").withColumn("text", as_text(F.col("content")))
+        files = self.tree_files if changed.is_small else sifted(self.tree_files, ends.select(FILE))
+        contents = lookup(files, ends, FILE, "inner").withColumn("text", as_text(F.col("content")))
 
         def text_at(revision: str, absent_if: str) -> Column:
             stored = F.max(F.when(F.col("rev") == F.col(revision), F.col("text")))

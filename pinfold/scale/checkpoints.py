@@ -64,7 +64,7 @@ class Measured:
     @property
     def is_small(self) -> bool:
         """Whether the frame is within the session's limit for broadcasts."""
-        return self.size_bytes <= _broadcast_limit(self.frame.sparkSession)
+        return self.size_bytes <= broadcast_limit(self.frame.sparkSession)
 
     @property
     def join_side(self) -> DataFrame:
@@ -75,7 +75,8 @@ class Measured:
         return F.broadcast(self.frame) if self.is_small else self.frame
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session lets a join broadcast; negative if it allows none."""
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(BROADCAST_SETTING).strip().lower()).groups()
     return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 

@@ -14,14 +14,14 @@ from pinfold.scale.walks import growing_strides
 WORTHWHILE_TRIM = 0.6
 
 
-def _trim(edges: DataFrame) -> DataFrame:
+def trim(edges: DataFrame, worthwhile: float = WORTHWHILE_TRIM) -> DataFrame:
     """Shed edges that cannot be on a cycle, because nothing leads to them or on from them."""
     current = measure(edges)
     while True:
         entered = current.frame.select(F.col("dst").alias("src")).distinct()
         left = current.frame.select(F.col("src").alias("dst")).distinct()
         inner = measure(lookup(lookup(current.frame, entered, "src", "left_semi"), left, "dst", "left_semi"))
-        if not 0 < inner.rows <= WORTHWHILE_TRIM * current.rows:
+        if not 0 < inner.rows <= worthwhile * current.rows:
             return inner.frame
         current = inner
 
@@ -79,7 +79,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
     remaining = edges.where("src != dst").select("src", "dst")
     found = []
     while True:
-        *_, stride = growing_strides(_trim(remaining))
+        *_, stride = growing_strides(trim(remaining))
         shortcuts = stride.pairs.frame.selectExpr("node AS src", "dst")
         if stride.is_closure:
             found.append(_mutually_reachable(shortcuts))

@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pinfold.scale.checkpoints import Measured, measure
+from pinfold.scale.checkpoints import BYTES_PER_FIELD, Measured, broadcast_limit, measure
 
 MAX_INLINE_HOSTS = 1_000
 TILE_ROWS = 512
@@ -21,10 +21,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     shuffle and nothing downstream reuses the join's partitioning. Neither holds when ``table`` was
     just grouped by the keys, or when the result is grouped by them next. Joining on the keys' hash
     as well gives the join a partitioning of its own, so that it can always be split; it also sorts
-    faster than keys that begin alike, as URLs do. A small table is still broadcast.
+    faster than keys that begin alike, as URLs do. The hash travels with every row and does not
+    compress, so it has only 32 bits. A small table is still broadcast.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    route = F.xxhash64(*keys)
+    route = F.hash(*keys)
     routed = rows.withColumn("_route", route).join(table.withColumn("_route", route), ["_route", *keys], how)
     return routed.drop("_route")
 
@@ -41,11 +42,33 @@ def probe(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str
     return lookup(measured.frame, table, keys, how)
 
 
+def sifted(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a table that match ``keys``, and some that do not, without a shuffle of the table.
+
+    The keys set the bits of a Bloom filter that stays within the limit for broadcasts. The more keys there are, the
+    more other rows pass, so an exact join has to follow.
+    """
+    n_words = broadcast_limit(table.sparkSession) // (2 * BYTES_PER_FIELD)
+    if n_words < 1:
+        return table
+    hashed = F.xxhash64(*keys.columns)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(n_words))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    sieve = measure(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    return table.join(sieve.join_side, (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")
+
+
+def matching(table: DataFrame, keys: Measured) -> DataFrame:
+    """Exactly the rows of a table that match ``keys``. Most others are dropped before any shuffle."""
+    candidates = table if keys.is_small else sifted(table, keys.frame)
+    return lookup(candidates, keys.join_side, keys.frame.columns, "left_semi")
+
+
 def pruned(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a table that match ``keys``, if those prove few enough to filter its scan; otherwise all rows."""
+    """The rows of a table that match ``keys``, found in its scan. Unless the keys prove few, others stay too."""
     measured = measure(keys.distinct())
     if not measured.is_small:
-        return table
+        return sifted(table, measured.frame)
     return table.join(measured.join_side, keys.columns, "left_semi").select(table.columns)
 
 

@@ -2,12 +2,12 @@
 
 Nearly all of these graphs are tiny, and iterating joins over all of them would shuffle the largest
 table once per level. They are packed into batches instead, each finished by one task in a single
-pass. Only a graph too large for that is searched with joins.
+pass. Graphs too large for that advance together by joins, which shed what is decided until the rest fits.
 """
 
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from enum import Enum
 from functools import reduce
 
@@ -17,9 +17,10 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from pinfold.scale.checkpoints import materialize, measure
+from pinfold.scale.checkpoints import Measured, materialize, measure, stage
 from pinfold.scale.joins import across_all_tasks, for_each_host, join_sides, lookup
-from pinfold.scale.walks import reachable_edges, shortest_walks
+from pinfold.scale.lanes import LANES, Lanes
+from pinfold.scale.walks import longest_walks, reachable_edges, shortest_walks
 
 # Ship this module with its tasks, so that executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -28,8 +29,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BATCH_ROWS = 250_000
 # A host's separate searches are dealt to tasks in shares of about this many seeds.
 SHARE_SEEDS = 16_384
-# How many searches advance together, each on one bit of a word.
-LANES = 64
+# Large graphs are taken level by level as long as so many levels halve their edges, which keeps the total linear.
+HALVING_LEVELS = 4
 
 NODE = ["host", "name"]
 
@@ -166,6 +167,90 @@ def _spread_by_all(links: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, levels, seeds.select(*NODE, F.lit(0).alias("depth")).limit(0))
 
 
+def _spread_by_longest(links: DataFrame) -> DataFrame:
+    """Without cycles, and with every source a seed, a node's last parent is marked at the end of its longest walk."""
+    edges = links.where(F.isnotnull("src")).select(_on_host("src").alias("src"), _on_host("name").alias("dst"))
+    seeds = links.where(F.isnull("src")).select(*NODE, F.lit(0).alias("depth"))
+    return seeds.union(longest_walks(edges).where("depth > 0").select("node.*", "depth"))
+
+
+def _spread_by_size(links: DataFrame, needs: Needs, if_large: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    links = measure(links)
+    if links.rows > BATCH_ROWS:
+        large = measure(links.frame.groupBy("host").count().where(F.col("count") > BATCH_ROWS).select("host"))
+        if large.rows:
+            of_large, of_small = (lookup(links.frame, large.join_side, "host", how) for how in ("semi", "anti"))
+            return _spread_by_batches(of_small, links.rows, needs).unionByName(if_large(of_large))
+    return _spread_by_batches(links.frame, links.rows, needs)
+
+
+def _settle(links: DataFrame, needs: Needs) -> tuple[Measured, Measured]:
+    """The lanes in which each node is ``marked`` now or still ``undecided``, and the edges into undecided nodes.
+
+    Each link has the lanes in which it ``hit`` its node, is still ``pending``, or has ``missed`` it for good.
+    """
+    rule = ("hit AS marked", "pending & ~hit AS undecided")
+    if needs is Needs.ALL:
+        rule = ("hit & ~(pending | missed) AS marked", "pending & ~missed AS undecided")
+    gathered = links.groupBy("block", "name").agg(*(F.bit_or(it).alias(it) for it in ("hit", "pending", "missed")))
+    judged = gathered.selectExpr("block", "name", *rule).where("(marked | undecided) != 0")
+    nodes = measure(judged, n_marked=F.count_if(F.col("marked") != 0))
+    entering = lookup(links.where("pending != 0"), _side(nodes).where("undecided != 0"), ["block", "name"], "inner")
+    edges = entering.selectExpr("block", "src", "name AS dst", "pending & undecided AS mask").where("mask != 0")
+    return nodes, measure(edges, n_copies=F.zeroifnull(F.sum(F.bit_count("mask"))))
+
+
+def _side(nodes: Measured) -> DataFrame:
+    """Spark would size these joins by compressed files, and broadcast what has not proved small."""
+    return nodes.join_side if nodes.is_small else nodes.frame.hint("merge")
+
+
+def _advance(nodes: Measured, edges: Measured, needs: Needs) -> tuple[Measured, Measured]:
+    """Take one level. An edge is gone once its source is marked, or once nothing could mark that any more."""
+    leaving = lookup(edges.frame, _side(nodes).withColumnRenamed("name", "src"), ["block", "src"]).fillna(0)
+    outcomes = "mask & marked AS hit", "mask & undecided AS pending", "mask & ~(marked | undecided) AS missed"
+    links = leaving.selectExpr("block", "src", "dst AS name", *outcomes)
+    return _settle(stage(links if needs is Needs.ALL else links.where("(hit | pending) != 0")), needs)
+
+
+def _is_shrinking(sizes: list[int]) -> bool:
+    return len(sizes) <= HALVING_LEVELS or 2 * sizes[-1] <= sizes[-1 - HALVING_LEVELS]
+
+
+def _spread_in_lanes(
+    lanes: Lanes, links: DataFrame, needs: Needs, by_joins: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Take packed links level by level while that sheds edges, and then finish each host on what is left of them.
+
+    ``by_joins`` is for a host whose rest is still too large for a task, as that of a very long chain is.
+    """
+    outcomes = "if(src IS NULL, mask, 0) AS hit", "if(src IS NULL, 0, mask) AS pending", "0L AS missed"
+    nodes, edges = _settle(materialize(links).selectExpr("block", "src", "name", *outcomes), Needs.ANY)
+    levels, sizes = [], []
+    while True:
+        frontier = nodes.frame.where("marked != 0").selectExpr("block", "name", "marked AS mask")
+        sizes.append(edges.figures["n_copies"] if nodes.figures["n_marked"] else 0)
+        if sizes[-1] <= BATCH_ROWS or not _is_shrinking(sizes):
+            break
+        levels.append(frontier.withColumn("depth", F.lit(len(levels))))
+        nodes, edges = _advance(nodes, edges, needs)
+    rest = edges.frame if sizes[-1] else edges.frame.limit(0)
+    if sizes[-1] and edges.rows > BATCH_ROWS:
+        rest = reachable_edges(frontier.selectExpr("name AS node"), rest)
+    left = _links(lanes.unpack(frontier), lanes.unpack(rest))
+    finished = _spread_by_size(left, needs, lambda large: by_joins(materialize(large)))
+    finished = finished.withColumn("depth", F.col("depth") + len(levels))
+    return finished.unionByName(lanes.unpack(reduce(DataFrame.union, levels))) if levels else finished
+
+
+def depths_in_lanes(lanes: Lanes, edges: DataFrame) -> DataFrame:
+    """For the packed edges of acyclic graphs, each ``host`` and ``name`` with the longest walk to it as ``depth``."""
+    ends = edges.selectExpr("block", "stack(2, src, mask, 0L, dst, 0L, mask) AS (name, leaves, enters)")
+    sources = ends.groupBy("block", "name").agg(F.expr("bit_or(leaves) & ~bit_or(enters) AS mask")).where("mask != 0")
+    links = edges.withColumnRenamed("dst", "name").unionByName(sources, allowMissingColumns=True)
+    return _spread_in_lanes(lanes, links, Needs.ALL, _spread_by_longest)
+
+
 def spread(seeds: DataFrame, edges: DataFrame, needs: Needs) -> DataFrame:
     """The ``host``, ``name`` and ``depth`` of the seeds and of every node that the mark reaches.
 
@@ -174,14 +259,23 @@ def spread(seeds: DataFrame, edges: DataFrame, needs: Needs) -> DataFrame:
         edges: Distinct ``host``, ``src`` and ``dst``.
         needs: When a node gets the mark.
     """
-    links = measure(_links(seeds, edges))
-    if links.rows > BATCH_ROWS:
-        large = measure(links.frame.groupBy("host").count().where(F.col("count") > BATCH_ROWS).select("host"))
-        if large.rows:
-            of_large, of_small = (lookup(links.frame, large.join_side, "host", how) for how in ("semi", "anti"))
-            by_joins = _spread_by_all if needs is Needs.ALL else _spread_by_any
-            return _spread_by_batches(of_small, links.rows, needs).unionByName(by_joins(materialize(of_large)))
-    return _spread_by_batches(links.frame, links.rows, needs)
+    by_joins = _spread_by_all if needs is Needs.ALL else _spread_by_any
+
+    def side_by_side(links: DataFrame) -> DataFrame:
+        lanes = Lanes.of(links.select("host").distinct())
+        return _spread_in_lanes(lanes, lanes.pack(links, "src", "name"), needs, by_joins)
+
+    return _spread_by_size(_links(seeds, edges), needs, side_by_side)
+
+
+def _passable_copies(hosts: DataFrame, edges: DataFrame, barriers: DataFrame) -> DataFrame:
+    return for_each_host(edges, hosts).join(barriers.selectExpr("host", "name AS dst"), ["host", "dst"], "left_anti")
+
+
+def _passable_in_lanes(lanes: Lanes, edges: DataFrame, barriers: DataFrame) -> DataFrame:
+    barred = lanes.pack(barriers, "name").toDF("block", "dst", "barred")
+    judged = lookup(lanes.everywhere(edges), barred, ["block", "dst"])
+    return judged.withColumn("mask", F.expr("mask & ~nvl(barred, 0)")).drop("barred").where("mask != 0")
 
 
 def passable_edges(seeds: DataFrame, shared_edges: DataFrame, barriers: DataFrame) -> DataFrame:
@@ -193,8 +287,7 @@ def passable_edges(seeds: DataFrame, shared_edges: DataFrame, barriers: DataFram
     relevant = edges.frame
     if hosts.rows * edges.rows > BATCH_ROWS:
         relevant = reachable_edges(seeds.selectExpr("name AS node"), edges.frame)
-    copies = for_each_host(relevant, hosts.frame)
-    return copies.join(barriers.selectExpr("host", "name AS dst"), ["host", "dst"], "left_anti")
+    return _passable_copies(hosts.frame, relevant, barriers)
 
 
 def spread_up_to(seeds: DataFrame, shared_edges: DataFrame, barriers: DataFrame) -> DataFrame:
@@ -206,7 +299,13 @@ def spread_up_to(seeds: DataFrame, shared_edges: DataFrame, barriers: DataFrame)
         barriers: ``host`` and ``name`` of the nodes that the mark never reaches. They are read once.
     """
     seeds = materialize(seeds.select(NODE).distinct())
-    return spread(seeds, passable_edges(seeds, shared_edges, barriers), Needs.ANY)
+    hosts, edges = measure(seeds.select("host").distinct()), measure(shared_edges)
+    if hosts.rows * edges.rows <= BATCH_ROWS:
+        return spread(seeds, _passable_copies(hosts.frame, edges.frame, barriers), Needs.ANY)
+    lanes = Lanes.of(hosts.frame)
+    passable = _passable_in_lanes(lanes, edges.frame, barriers).withColumnRenamed("dst", "name")
+    links = passable.unionByName(lanes.pack(seeds, "name"), allowMissingColumns=True)
+    return _spread_in_lanes(lanes, links, Needs.ANY, _spread_by_any)
 
 
 def _dealt(links: DataFrame) -> DataFrame:

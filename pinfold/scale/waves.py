@@ -1,13 +1,13 @@
 """Waves: a node comes one wave after the latest of those that it points to, and a cycle shares one.
 
 Graphs are given as ``src`` and ``dst``. One of any size is ordered with joins. Of many separate graphs, the small
-ones are packed into batches, each finished by one task in a single pass.
+ones are packed into batches, each finished by one task in a single pass. Large parts of one graph share its edges.
 """
 
 import math
 import sys
 from collections import defaultdict
-from collections.abc import Hashable, Iterator, Mapping
+from collections.abc import Callable, Hashable, Iterator, Mapping
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pinfold.scale.checkpoints import materialize, measure
-from pinfold.scale.components import strong_components
+from pinfold.scale.components import strong_components, trim
 from pinfold.scale.joins import across_all_tasks, lookup
+from pinfold.scale.lanes import Lanes
+from pinfold.scale.spreading import depths_in_lanes
 from pinfold.scale.walks import longest_walks
 
 # Ship this module with its tasks, so that executors need no copy of the library.
@@ -24,6 +26,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The most edges that one graph may bring to a task, and about how many a batch holds.
 BATCH_EDGES = 100_000
+# An edge that graphs share stands for many, so trimming those pays even if a pass leaves this share of them.
+WORTHWHILE_SHARED_TRIM = 0.85
 
 
 def waves(edges: DataFrame, counted: DataFrame | None = None) -> DataFrame:
@@ -59,7 +63,7 @@ def _postorder(successors: Mapping[Hashable, list]) -> Iterator[Hashable]:
 
 def _waves_in_batch(edges: pd.DataFrame) -> pd.DataFrame:
     """Kosaraju's algorithm, which finds each component after all those that it points to."""
-    forward, backward, found = defaultdict(list), defaultdict(list), {}
+    forward, backward, found, rows = defaultdict(list), defaultdict(list), {}, []
     for src, dst in zip(zip(edges["graph"], edges["src"]), zip(edges["graph"], edges["dst"])):
         forward[src].append(dst)
         backward[dst].append(src)
@@ -72,11 +76,12 @@ def _waves_in_batch(edges: pd.DataFrame) -> pd.DataFrame:
                 members.add(other)
                 component.append(other)
         found.update(dict.fromkeys(component, wave))
-    return pd.DataFrame([(*node, wave) for node, wave in found.items()], columns=["graph", "node", "wave"])
+        rows += [(*node, start[1], wave) for node in component]
+    return pd.DataFrame(rows, columns=["graph", "node", "component", "wave"])
 
 
-def waves_of_each(edges: DataFrame) -> DataFrame:
-    """The ``wave`` of each ``node`` with an edge, within its ``graph``. All three input columns are strings."""
+def _of_each(edges: DataFrame, column: str, by_joins: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each ``graph`` and ``node`` with its wave or its component. Graphs too large for a task go ``by_joins``."""
     edges = measure(edges.where("src != dst").select("graph", "src", "dst"))
     of_small, results = edges.frame, []
     if edges.rows > BATCH_EDGES:
@@ -84,8 +89,50 @@ def waves_of_each(edges: DataFrame) -> DataFrame:
         if large.rows:
             of_large, of_small = (lookup(edges.frame, large.join_side, "graph", how) for how in ("semi", "anti"))
             ends = (F.struct("graph", F.col(end).alias("node")).alias(end) for end in ("src", "dst"))
-            results.append(waves(of_large.select(*ends)).select("node.*", "wave"))
+            results.append(by_joins(of_large.select(*ends)).select("node.*", column))
     n_batches = max(math.ceil(edges.rows / BATCH_EDGES), of_small.sparkSession.sparkContext.defaultParallelism)
     batched = across_all_tasks(of_small.withColumn("batch", F.pmod(F.xxhash64("graph"), F.lit(n_batches))), "batch")
-    ordered = batched.groupBy("batch").applyInPandas(_waves_in_batch, "graph string, node string, wave int")
+    schema = "graph string, node string, component string, wave int"
+    ordered = batched.groupBy("batch").applyInPandas(_waves_in_batch, schema).select("graph", "node", column)
     return ordered.union(*results) if results else ordered
+
+
+def waves_of_each(edges: DataFrame) -> DataFrame:
+    """The ``wave`` of each ``node`` with an edge, within its ``graph``. All three input columns are strings."""
+    return _of_each(edges, "wave", waves)
+
+
+def _components_by_joins(edges: DataFrame) -> DataFrame:
+    return strong_components(edges).withColumn("component", F.col("component.node"))
+
+
+def _condensed(edges: DataFrame, cyclic: DataFrame) -> DataFrame:
+    """Packed edges with each ``node`` of a cycle replaced by its ``component``, in the lanes that have the cycle."""
+    unmoved = cyclic.groupBy("block", "node").agg(F.expr("~bit_or(mask) AS mask"))
+    groups = measure(cyclic.unionByName(unmoved.withColumn("component", F.col("node")))).join_side
+    for end in ("src", "dst"):
+        joined = lookup(edges, groups.toDF("block", end, "component", "lanes"), ["block", end])
+        moved = joined.withColumns({end: F.coalesce("component", end), "mask": F.expr("mask & nvl(lanes, -1)")})
+        edges = moved.where("mask != 0").select(edges.columns)
+    return edges.where("src != dst")
+
+
+def later_waves(members: DataFrame, shared_edges: DataFrame) -> DataFrame:
+    """Each ``graph`` and ``node`` of the members whose ``wave`` is not 0, by the edges among that graph's members.
+
+    This is for large graphs that overlap. Only edges that may be on a cycle are copied for each of them.
+    """
+    members = members.selectExpr("graph AS host", "node")
+    lanes = Lanes.of(members.select("host").distinct())
+    nodes = measure(lanes.pack(members, "node")).join_side
+    leaving = lookup(shared_edges.where("src != dst"), nodes.toDF("block", "src", "leaves"), "src", "inner")
+    joined = lookup(leaving, nodes.toDF("block", "dst", "enters"), ["block", "dst"], "inner")
+    inside = materialize(joined.selectExpr("block", "src", "dst", "leaves & enters AS mask").where("mask != 0"))
+    tangled = lanes.unpack(trim(inside, WORTHWHILE_SHARED_TRIM)).withColumnRenamed("host", "graph")
+    components = _of_each(tangled, "component", _components_by_joins).withColumnRenamed("graph", "host")
+    cyclic = measure(components.where("node != component"))
+    between = _condensed(inside, lanes.pack(cyclic.frame, "node", "component"))
+    upward = materialize(between.selectExpr("block", "dst AS src", "src AS dst", "mask"))
+    depths = materialize(depths_in_lanes(lanes, upward).where("depth > 0"))
+    alike = lookup(depths, cyclic.join_side.withColumnRenamed("component", "name"), ["host", "name"], "inner")
+    return depths.union(alike.select("host", "node", "depth")).toDF("graph", "node", "wave")

@@ -6,7 +6,7 @@ from collections import Counter
 import pandas as pd
 import pytest
 
-from pinfold.operators import dependencies
+from pinfold.operators import dependencies, transactions
 from pinfold.scale import spreading, walks, waves
 from pinfold.scale.components import connected_components, strong_components
 from pinfold.scale.pagerank import pagerank
@@ -224,3 +224,60 @@ def test_names_that_are_not_due_pass_the_order_on_and_take_no_wave(spark, monkey
     expected = plain_waves(edges, counts=lambda node: int(node[1:]) % 2)
     due, needs = frame(spark, "name string", zip(expected)), frame(spark, "name string, requirement string", edges)
     assert max(expected.values()) > 2 and bag(dependencies.waves_through_others(due, needs)) == bag([*expected.items()])
+
+
+@pytest.fixture
+def stored_rows(spark, monkeypatch):
+    """How many rows each intermediate result had."""
+    counts, kind = [], type(spark.range(0))
+    checkpoint = kind.checkpoint
+
+    def counting(rows):
+        stored = checkpoint(rows)
+        counts.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(kind, "checkpoint", counting)
+    return counts
+
+
+def layered_edges(seed, layers, width):
+    """Each node points to two of the next layer, and a few of the second layer point back."""
+    draw = random.Random(seed)
+    places = [(layer, place) for layer in range(layers - 1) for place in range(width)]
+    edges = [(f"l{at}n{src}", f"l{at + 1}n{dst}") for at, src in places for dst in draw.sample(range(width), 2)]
+    return edges + [edge[::-1] for edge in edges[:3]]
+
+
+def test_large_rollouts_are_planned_without_a_copy_of_the_graph_for_each_host(spark, monkeypatch, stored_rows):
+    monkeypatch.setattr(spreading, "BATCH_ROWS", 100)
+    monkeypatch.setattr(waves, "BATCH_EDGES", 100)
+    monkeypatch.setattr(dependencies, "COPIED_NAMES", 50, raising=False)
+    draw, edges = random.Random(1), layered_edges(1, 4, 40)
+    names = sorted(set(sum(edges, ())))
+    targets = {f"h{number}": draw.sample(names[:40], 30 if number else 2) for number in range(70)}
+    held = {host: draw.sample(names, 10) for host in targets}
+    expected = []
+    for host in targets:
+        members = distances(edges, targets[host], held[host])
+        order = plain_waves([edge for edge in edges if set(edge) <= members.keys()])
+        expected += [(host, it, "requirement" if far else "target", order.get(it, 0)) for it, far in members.items()]
+    plan = transactions.plan_rollout(
+        frame(spark, "host string, name string", [(host, name) for host in targets for name in targets[host]]),
+        frame(spark, "name string, repository string, version string", [(name, "main", "1") for name in names]),
+        frame(spark, "name string, requirement string", edges),
+        frame(spark, "host string, name string", [(host, name) for host in held for name in held[host]]),
+    )
+    assert bag(plan, "host", "name", "role", "wave") == bag(expected)
+    assert max(stored_rows) <= len(expected)
+
+
+def test_long_chains_and_rings_in_large_sets_are_ordered_in_strides(spark, monkeypatch):
+    monkeypatch.setattr(spreading, "BATCH_ROWS", 10)
+    monkeypatch.setattr(waves, "BATCH_EDGES", 5)
+    edges = [*chain("c", 24), ("c24", "c18"), ("top", "c14")]
+    sets = {"whole": set(sum(edges, ())), "open": set(sum(edges, ())) - {"c24"}}
+    orders = {graph: plain_waves([edge for edge in edges if set(edge) <= nodes]) for graph, nodes in sets.items()}
+    members = frame(spark, "graph string, node string", [(graph, node) for graph in sets for node in sets[graph]])
+    expected = [(graph, node, wave) for graph in sets for node, wave in orders[graph].items() if wave]
+    assert bag(waves.later_waves(members, frame(spark, EDGES, edges))) == bag(expected)

@@ -197,3 +197,14 @@ def test_the_gapped_forms_of_names_are_never_broadcast(spark, inputs, plan_of):
     result = all_jobs()["lookalike_requests"](spark, folder)
     assert "Broadcast" not in plan_of(result)
     assert bag(result) == bag([("packge-0007", "package-0007", 1)])
+
+
+def test_keys_too_many_to_broadcast_still_thin_out_a_scan(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    table = session.range(20_000).selectExpr("id", "sha1(string(id)) AS rev")
+    keys = table.where("id % 20 = 0").select("rev")
+    kept = joins.pruned(table, keys)
+    assert "Exchange hashpartitioning" not in plan_of(kept)
+    assert kept.where("id % 20 = 0").count() == 1000 and kept.count() < 3000
+    assert bag(joins.matching(table, checkpoints.measure(keys)), "rev") == bag(keys)

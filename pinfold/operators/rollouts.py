@@ -10,6 +10,7 @@ too large for a task, as when a library goes that everything needs, is left to :
 import sys
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import replace
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -22,9 +23,9 @@ from pyspark.sql.types import StructType
 
 from pinfold.operators.cascades import changes_by_joins
 from pinfold.operators.common import first_match
-from pinfold.scale.checkpoints import materialize, measure
+from pinfold.scale.checkpoints import Measured, materialize, measure
 from pinfold.scale.components import connected_components
-from pinfold.scale.joins import across_all_tasks, for_each_host, lookup
+from pinfold.scale.joins import across_all_tasks, for_each_host, lookup, matching, sifted
 from pinfold.scale.ordering import highest, running
 from pinfold.scale.spreading import NODE, Needs, spread
 
@@ -102,19 +103,26 @@ def _ever_present(installs: DataFrame, hosts: DataFrame, installed: DataFrame) -
     )
 
 
-def _at_risk(targets: DataFrame, uses: DataFrame) -> DataFrame:
+def _at_risk(targets: DataFrame, present: DataFrame, uses: DataFrame) -> DataFrame:
     """Whatever needs a target at any depth, and then each expendable package whose users could all be gone.
 
-    A user that arrives later and is never taken does not count, since the package may be gone by then.
+    A user that arrives later and is never taken does not count, since the package may be gone by then. The many
+    ``uses`` are not joined with what they require: a package that is not expendable gets a nameless user that never
+    goes, and a name that the host lacks leads nowhere and is dropped at the end.
     """
-    broken = materialize(spread(targets, uses.selectExpr("host", "requirement AS src", "name AS dst"), Needs.ANY))
-    users = uses.where("is_expendable").join(broken, NODE, "left").where("arrives_at IS NULL OR depth IS NOT NULL")
-    return spread(broken, users.selectExpr("host", "name AS src", "requirement AS dst"), Needs.ALL).select(NODE)
+    towards_users = uses.selectExpr("host", "requirement AS src", "name AS dst")
+    broken = measure(spread(targets, towards_users, Needs.ANY).select(NODE))
+    users = uses.where("arrives_at IS NULL").unionByName(matching(uses.where("arrives_at IS NOT NULL"), broken))
+    holds = present.where("NOT is_expendable").selectExpr("host", "'' AS src", "name AS dst")
+    edges = holds.union(users.select("host", "name", "requirement"))
+    released = materialize(spread(broken.frame, edges, Needs.ALL).select(NODE))
+    return released.join(sifted(present, released), NODE, "left_semi")
 
 
-def _in_groups(at_risk: DataFrame, uses: DataFrame) -> DataFrame:
+def _in_groups(risky: Measured, uses: DataFrame) -> DataFrame:
     """Add each package's ``group``, what it ``requires`` there, and the seq that a safe user has ``kept_from``."""
-    of_risky = lookup(uses, at_risk.toDF("host", "requirement"), ["host", "requirement"], "left_semi")
+    at_risk = risky.frame
+    of_risky = matching(uses, replace(risky, frame=at_risk.toDF("host", "requirement")))
     of_risky = materialize(of_risky.join(at_risk.withColumn("is_inner", F.lit(True)), NODE, "left"))
     inner, outer = of_risky.where("is_inner"), of_risky.where("is_inner IS NULL")
     requires = inner.groupBy(*NODE).agg(F.collect_list("requirement").alias("requires"))
@@ -135,7 +143,8 @@ def _safe_installs(installs: DataFrame, hosts: DataFrame, installed: DataFrame,
     """What installs do to packages that nothing removes. After the first, that is the same on every host."""
     compared = running(installs, ["name"], ["seq"], before=highest(F.struct("seq", "version")))
     telling = for_each_host(compared.where("forced OR NOT version <=> before.version"), hosts)
-    held = installed.selectExpr(*NODE, "version AS held_version", "is_explicit")
+    installed, at_risk = (lookup(rows, hosts, "host", "left_semi") for rows in (installed, at_risk))
+    held = sifted(installed, installs.select("name")).selectExpr(*NODE, "version AS held_version", "is_explicit")
     judged = lookup(lookup(telling, at_risk, NODE, "left_anti"), held, NODE)
     found = F.coalesce("before.version", "held_version")
     action = first_match(install=found.isNull(), replace=found != F.col("version"), reinstall=F.col("forced"))
@@ -176,16 +185,15 @@ def changes_in_order(requests: DataFrame, hosts: DataFrame, installed: DataFrame
     installs = requests.where(F.isnotnull("version"))
     removals = measure(requests.where(F.isnull("version")).groupBy("name").agg(F.min("seq").alias("seq"))).join_side
     present = materialize(_ever_present(installs, hosts, installed))
-    needs = lookup(present.drop("is_expendable"), requirements.where("name != requirement"), "name", "inner")
-    required = present.selectExpr("host", "name AS requirement", "is_expendable")
-    uses = materialize(lookup(needs, required, ["host", "requirement"], "inner"))
-    at_risk = materialize(_at_risk(lookup(present, removals, "name", "left_semi"), uses))
+    needs = measure(requirements.where("name != requirement")).join_side
+    uses = materialize(lookup(present.drop("is_expendable"), needs, "name", "inner"))
+    at_risk = measure(_at_risk(lookup(present, removals, "name", "left_semi"), present, uses))
 
     packages = materialize(_in_groups(at_risk, uses))
     on_fleet, outside = (lookup(packages, hosts, "host", how) for how in ("left_semi", "left_anti"))
     rows = (
-        packages.join(installed.select(*NODE, "version", "is_explicit"), NODE)
+        packages.join(sifted(installed, at_risk.frame).select(*NODE, "version", "is_explicit"), NODE)
         .unionByName(lookup(requests, on_fleet, "name", "inner"), allowMissingColumns=True)
         .unionByName(lookup(outside, removals, "name", "inner"), allowMissingColumns=True)
     )
-    return _risky_changes(rows).unionByName(_safe_installs(installs, hosts, installed, at_risk))
+    return _risky_changes(rows).unionByName(_safe_installs(installs, hosts, installed, at_risk.frame))

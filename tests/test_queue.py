@@ -14,6 +14,7 @@ from pinfold.commands.remove import remove
 from pinfold.commands.run import Run, Selection
 from pinfold.commands.update import update
 from pinfold.operators import cascades, rollouts
+from pinfold.scale import spreading, walks
 from tests import test_commands as zoo
 from tests.support import bag, frame, june, records
 
@@ -323,3 +324,16 @@ def test_a_library_that_everything_needs_is_scanned_in_even_slices_and_few_steps
     # Each app comes, goes and is lost once, and the library is lost 1,500 times: the sum of the two, not the product.
     assert len(scans) == 2 and scans[-1].count() == 3 * 3000 + 1500
     assert all(scans[-1].where(f"_slice = {number}").count() < 4500 for number in range(3))
+
+
+def test_what_is_at_risk_on_a_large_host_is_found_without_pairing_its_packages(spark, monkeypatch):
+    monkeypatch.setattr(spreading, "BATCH_ROWS", 100)
+    monkeypatch.setattr(walks, "growing_strides", lambda *_: pytest.fail("a whole host was walked in strides"))
+    draw, layers = random.Random(5), [[f"l{at}n{number}" for number in range(40)] for at in range(4)]
+    needs = [(name, need) for users, used in zip(layers, layers[1:]) for name in users for need in draw.sample(used, 2)]
+    names, sizes = sum(layers, []), {"one": 150, "two": 120, "three": 0, "guest": 140, "visitor": 20}
+    held = [(host, name, "1", draw.random() < 0.2) for host in sizes for name in draw.sample(names, sizes[host])]
+    requests = [(seq, draw.choice(names), draw.choice([None, "1", "2"]), None) for seq in range(60)]
+    expected = [change for host in sizes for change in changes_one_by_one(host, requests, held, needs)]
+    assert {"target", "dependent", "orphan"} <= {change[3] for change in expected}
+    assert bag(host_changes(spark, requests, held, needs)) == bag(expected)

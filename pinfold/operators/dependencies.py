@@ -9,8 +9,8 @@ from pinfold.scale.checkpoints import materialize, measure
 from pinfold.scale.components import strong_components
 from pinfold.scale.joins import lookup
 from pinfold.scale.pagerank import pagerank
-from pinfold.scale.spreading import Needs, spread, spread_each_up_to, spread_up_to
-from pinfold.scale.walks import lowest_labels, reachable_edges, shortest_walks
+from pinfold.scale.spreading import Needs, edges_in_reach, spread, spread_each_up_to, spread_up_to
+from pinfold.scale.walks import lowest_labels, shortest_walks
 from pinfold.scale.waves import later_waves, waves, waves_of_each
 
 CRITICALITY_ITERATIONS = 20
@@ -60,7 +60,9 @@ def build_waves(packages: DataFrame, requirements: DataFrame) -> DataFrame:
 def waves_through_others(due: DataFrame, requirements: DataFrame) -> DataFrame:
     """The ``wave`` of each due ``name``, after the due names that it needs, through any that are not due."""
     nodes, graph = due.selectExpr("name AS node"), measure(_towards_requirements(requirements))
-    edges = reachable_edges(nodes, graph.frame) if graph.rows > UNCUT_EDGES else graph.frame
+    edges = graph.frame
+    if graph.rows > UNCUT_EDGES:
+        edges = edges_in_reach(due.selectExpr("'due' AS part", "name"), edges).drop("part")
     return nodes.join(waves(edges, counted=nodes), "node", "left").selectExpr("node AS name", "nvl(wave, 0) AS wave")
 
 

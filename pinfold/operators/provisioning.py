@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pinfold.operators import dependencies
 from pinfold.operators.common import first_match
 from pinfold.operators.recipes import recipe_requirements
-from pinfold.scale.checkpoints import materialize
-from pinfold.scale.joins import for_each_host, lookup
+from pinfold.scale.checkpoints import materialize, measure
+from pinfold.scale.joins import for_each_host, lookup, matching, sifted
 
 
 class Needs(NamedTuple):
@@ -72,11 +72,12 @@ def provisions(builds: DataFrame, needs: Needs, builders: DataFrame, installed:
     for the build, never has a name that the builder had before.
     """
     held = materialize(installed.select("host", "name"))
-    direct = lookup(needs.to_build.where("name != requirement"), builds, "name", "left_semi").toDF("build", "name")
-    absent = lookup(for_each_host(direct, builders), held, ["host", "name"], "left_anti")
+    own = matching(needs.to_build.where("name != requirement"), measure(builds.select("name")))
+    direct = materialize(own.toDF("build", "name"))
+    absent = lookup(for_each_host(direct, builders), sifted(held, direct.select("name")), ["host", "name"], "left_anti")
     reached = dependencies.pulled_in(absent, "build", held, needs.to_run).where("name != build")
     lists = (
-        lookup(reached, needs.lacking.selectExpr("name", "name AS lacking"), "name")
+        lookup(reached, measure(needs.lacking).join_side.selectExpr("name", "name AS lacking"), "name")
         .groupBy("host", "build")
         .agg(*(F.sort_array(F.collect_list(names)) for names in ("name", "lacking")))
         .toDF("host", "name", "to_install", "lacking")

@@ -278,18 +278,6 @@ def _passable_in_lanes(lanes: Lanes, edges: DataFrame, barriers: DataFrame) -> D
     return judged.withColumn("mask", F.expr("mask & ~nvl(barred, 0)")).drop("barred").where("mask != 0")
 
 
-def passable_edges(seeds: DataFrame, shared_edges: DataFrame, barriers: DataFrame) -> DataFrame:
-    """Each host's copy of the edges that end at none of its barriers.
-
-    Unless all copies together would fit one batch, the graph is first cut to what any seed reaches.
-    """
-    hosts, edges = measure(seeds.select("host").distinct()), measure(shared_edges)
-    relevant = edges.frame
-    if hosts.rows * edges.rows > BATCH_ROWS:
-        relevant = reachable_edges(seeds.selectExpr("name AS node"), edges.frame)
-    return _passable_copies(hosts.frame, relevant, barriers)
-
-
 def spread_up_to(seeds: DataFrame, shared_edges: DataFrame, barriers: DataFrame) -> DataFrame:
     """Like :func:`spread` by any edge, where hosts share one graph and differ in what they may not enter.
 
@@ -308,6 +296,27 @@ def spread_up_to(seeds: DataFrame, shared_edges: DataFrame, barriers: DataFrame)
     return _spread_in_lanes(lanes, links, Needs.ANY, _spread_by_any)
 
 
+def edges_in_reach(starts: DataFrame, edges: DataFrame) -> DataFrame:
+    """For each ``part`` of the starts, which is a text, the edges that a walk from any ``name`` in it can take."""
+    seeds = starts.selectExpr("part AS host", "name")
+    reached = spread_up_to(seeds, edges, barriers=seeds.limit(0))
+    return lookup(edges, reached.selectExpr("host AS part", "name AS src"), "src", "inner")
+
+
+def passable_edges(seeds: DataFrame, shared_edges: DataFrame, barriers: DataFrame) -> DataFrame:
+    """Each host's copy of the edges that end at none of its barriers; one for each ``part``, if the seeds have those.
+
+    Unless all copies together would fit one batch, the graph is first cut to what any seed of the part reaches.
+    """
+    seeds = seeds if "part" in seeds.columns else seeds.withColumn("part", F.lit(""))
+    owners, edges = measure(seeds.select("host", "part").distinct()), measure(shared_edges)
+    hosts = owners.frame.select("host").distinct()
+    if owners.rows * edges.rows <= BATCH_ROWS:
+        return lookup(_passable_copies(hosts, edges.frame, barriers), owners.join_side, "host", "inner")
+    lanes = Lanes.of(hosts)
+    return lanes.unpack(_passable_in_lanes(lanes, edges_in_reach(seeds, edges.frame), barriers))
+
+
 def _dealt(links: DataFrame) -> DataFrame:
     """Put each ``search`` into one ``share`` of its host, and the host's edges into all ``n_shares``."""
     own = F.array(F.pmod(F.xxhash64("search"), F.col("n_shares")))
@@ -318,16 +327,19 @@ def _dealt(links: DataFrame) -> DataFrame:
 def spread_each_up_to(seeds: DataFrame, per: str, shared_edges: DataFrame, barriers: DataFrame) -> DataFrame:
     """Like :func:`spread_up_to` with a mark for each value of ``per``: distinct ``host``, ``per`` and ``name``.
 
-    All marks spread in one search. Seeds that lead nowhere stay out of it, and a host with many others is shared
-    among tasks. The column ``per`` holds text or whole numbers, and no null.
+    The marks are cut into parts, each of which spreads in one search through only the edges that it can reach. A host
+    with more seeds than most is shared among more tasks. The column ``per`` holds text or whole numbers, and no null.
     """
-    seeds = materialize(seeds.select("host", per, "name").distinct())
-    edges = materialize(passable_edges(seeds, shared_edges, barriers).selectExpr("host", "dst AS name", "src"))
-    starts = lookup(seeds, edges.selectExpr("host", "src AS name"), NODE, "left_semi")
+    given = measure(seeds.select("host", per, "name").distinct(), n_hosts=F.approx_count_distinct("host"))
+    n_parts = 1 + given.rows // (SHARE_SEEDS * max(given.figures["n_hosts"], 1))
+    seeds = given.frame.withColumn("part", F.pmod(F.hash(per), F.lit(n_parts)).cast("string"))
+    edges = passable_edges(seeds, shared_edges, barriers).withColumnRenamed("dst", "name")
     # Edges have a null here, and beside a null pandas would round a large number.
-    starts = starts.select(*NODE, F.col(per).cast("string").alias("search"))
-    links = edges.unionByName(materialize(starts), allowMissingColumns=True)
-    sizes = links.groupBy("host").agg(F.count("src").alias("n_edges"), F.count("search").alias("n_seeds"))
+    starts = seeds.select(*NODE, "part", F.col(per).cast("string").alias("search"))
+    # Each part of a host is searched like a host of its own.
+    links = edges.unionByName(starts, allowMissingColumns=True)
+    links = materialize(links.selectExpr("concat(part, ':', host) AS host", "name", "src", "search"))
+    sizes = links.groupBy("host").agg(F.count("src").alias("n_edges"), F.count_if(F.isnull("src")).alias("n_seeds"))
     is_large = F.col("n_edges") > BATCH_ROWS
     hosts = measure(
         sizes.where("n_seeds > 0").withColumn("n_shares", F.ceil(F.col("n_seeds") / SHARE_SEEDS)),
@@ -339,4 +351,5 @@ def spread_each_up_to(seeds: DataFrame, per: str, shared_edges: DataFrame, barri
     reached = batches.applyInPandas(_search_in_batch, "host string, name string, search string")
     if hosts.figures["n_large"]:
         reached = reached.unionByName(_spread_by_any(materialize(sized.where(is_large)), "search").drop("depth"))
-    return seeds.union(reached.select("host", F.col("search").cast(seeds.schema[per].dataType), "name")).distinct()
+    host = F.expr("substring(host, instr(host, ':') + 1) AS host")
+    return reached.select(host, F.col("search").cast(seeds.schema[per].dataType).alias(per), "name")

@@ -281,3 +281,20 @@ def test_long_chains_and_rings_in_large_sets_are_ordered_in_strides(spark, monke
     members = frame(spark, "graph string, node string", [(graph, node) for graph in sets for node in sets[graph]])
     expected = [(graph, node, wave) for graph in sets for node, wave in orders[graph].items() if wave]
     assert bag(waves.later_waves(members, frame(spark, EDGES, edges))) == bag(expected)
+
+
+def test_many_searches_of_a_large_graph_each_get_only_the_edges_in_their_reach(spark, monkeypatch):
+    monkeypatch.setattr(spreading, "BATCH_ROWS", 300)
+    monkeypatch.setattr(spreading, "SHARE_SEEDS", 20)
+    monkeypatch.setattr(walks, "growing_strides", lambda *_: pytest.fail("the whole graph was walked in strides"))
+    chains = {f"b{number}": chain(f"b{number}n", 4) for number in range(200)}
+    barred = {"new": [], "old:1": [f"b{number}n3" for number in range(0, 200, 3)]}
+    seeds = [(host, build, f"{build}n0") for host in barred for build in chains]
+    result = spread_each_up_to(
+        frame(spark, "host string, build string, name string", seeds),
+        "build",
+        frame(spark, EDGES, sum(chains.values(), [])),
+        frame(spark, "host string, name string", [(host, name) for host in barred for name in barred[host]]),
+    )
+    expected = [(host, it, name) for host, it, seed in seeds for name in distances(chains[it], [seed], barred[host])]
+    assert bag(result) == bag(expected)

@@ -298,3 +298,20 @@ def test_many_searches_of_a_large_graph_each_get_only_the_edges_in_their_reach(s
     )
     expected = [(host, it, name) for host, it, seed in seeds for name in distances(chains[it], [seed], barred[host])]
     assert bag(result) == bag(expected)
+
+
+def test_orphans_of_large_hosts_take_no_more_rows_than_the_hosts_have_links(spark, monkeypatch, stored_rows):
+    monkeypatch.setattr(spreading, "BATCH_ROWS", 200)
+    draw, edges = random.Random(2), layered_edges(2, 6, 40)
+    names = sorted(set(sum(edges, ())))
+    held = {host: draw.sample(names, size) for host, size in {"large": 230, "other": 200, "small": 30}.items()}
+    expected = []
+    for host, has in held.items():
+        inside = [edge for edge in edges if set(edge) <= set(has)]
+        unneeded = set(has) - distances(inside, has[:10]).keys()
+        expected += [(host, name, all(dst != name for _, dst in inside)) for name in unneeded]
+    rows = [(host, name, "1", name in has[:10]) for host, has in held.items() for name in has]
+    installed = frame(spark, "host string, name string, version string, is_explicit boolean", rows)
+    result = dependencies.orphans(installed, frame(spark, "name string, requirement string", edges))
+    assert bag(result, "host", "name", "is_leaf") == bag(expected)
+    assert max(stored_rows) <= sum(10 + sum(src in has for src, _ in edges) for has in held.values())

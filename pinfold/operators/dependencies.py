@@ -9,7 +9,7 @@ from pinfold.scale.checkpoints import materialize, measure
 from pinfold.scale.components import strong_components
 from pinfold.scale.joins import lookup
 from pinfold.scale.pagerank import pagerank
-from pinfold.scale.spreading import Needs, edges_in_reach, spread, spread_each_up_to, spread_up_to
+from pinfold.scale.spreading import edges_in_reach, spread_each_up_to, spread_up_to, unreached
 from pinfold.scale.walks import lowest_labels, shortest_walks
 from pinfold.scale.waves import later_waves, waves, waves_of_each
 
@@ -136,14 +136,9 @@ def unmet_requirements(installed: DataFrame, requirements: DataFrame) -> DataFra
 
 
 def orphans(installed: DataFrame, requirements: DataFrame) -> DataFrame:
-    """Installed packages that nothing explicit needs at any depth; a leaf is required by nothing at all.
-
-    Whatever requires an unneeded package is unneeded itself, so leaves are found among those alone.
-    """
-    installed = materialize(installed.select("host", "name", "version", "is_explicit"))
-    requirements = measure(requirements).join_side
-    edges = needs_on_hosts(installed, requirements).selectExpr("host", "name AS src", "requirement AS dst")
-    needed = spread(installed.where("is_explicit"), edges, Needs.ANY)
-    unneeded = materialize(installed.drop("is_explicit").join(needed, ["host", "name"], "left_anti"))
-    required = needs_on_hosts(unneeded, requirements).selectExpr("host", "requirement AS name", "false AS is_leaf")
-    return unneeded.join(required.distinct(), ["host", "name"], "left").fillna({"is_leaf": True})
+    """Installed packages that nothing explicit needs at any depth; a leaf is required by nothing at all."""
+    lists = _towards_requirements(requirements).groupBy("src").agg(F.collect_list("dst")).toDF("name", "targets")
+    packages = installed.selectExpr("host", "name", "version", "is_explicit AS is_seed")
+    # A merge leaves the copies of a list side by side, where they compress and where large hosts pack them into one.
+    nodes = lookup(packages, lists.hint("merge"), "name")
+    return unreached(nodes).selectExpr("host", "name", "version", "is_source AS is_leaf")

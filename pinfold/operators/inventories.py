@@ -11,7 +11,7 @@ from pinfold.functions.text import fields, once
 from pinfold.functions.times import utc_month
 from pinfold.operators.common import first_match
 from pinfold.scale.checkpoints import Measured, measure
-from pinfold.scale.joins import lookup
+from pinfold.scale.joins import lookup, matching_groups
 from pinfold.scale.ordering import highest, running
 
 DUMP = ["host", "captured_at"]
@@ -47,7 +47,7 @@ def merge_entries(entries: DataFrame) -> DataFrame:
 
 def contents_of(dumps: Measured, lines: DataFrame) -> DataFrame:
     """The packages in the given dumps, one per host. Other dumps are dropped before any line is parsed."""
-    return merge_entries(dump_entries(lookup(lines, dumps.join_side, DUMP, "left_semi")))
+    return merge_entries(dump_entries(matching_groups(lines, dumps, DUMP)))
 
 
 def installed_now(lines: DataFrame) -> DataFrame:

@@ -64,6 +64,22 @@ def matching(table: DataFrame, keys: Measured) -> DataFrame:
     return lookup(candidates, keys.join_side, keys.frame.columns, "left_semi")
 
 
+def matching_groups(table: DataFrame, groups: Measured, keys: Sequence[str]) -> DataFrame:
+    """Like :func:`matching`, for a table with many rows to a key, whose keys are cheap to scan once more.
+
+    Of groups too many to broadcast, the Bloom filter and the few other keys that pass it are broadcast instead, so
+    that no row is shuffled. Only if those prove too many as well do the rows that pass go through a join.
+    """
+    if groups.is_small:
+        return lookup(table, groups.join_side, keys, "left_semi")
+    wanted = groups.frame.select(*keys)
+    candidates = sifted(table.dropna(subset=keys), wanted)
+    strays = measure(candidates.select(*keys).distinct().join(wanted.hint("merge"), list(keys), "left_anti"))
+    if strays.is_small:
+        return lookup(candidates, strays.join_side, keys, "left_anti")
+    return lookup(candidates, wanted, keys, "left_semi")
+
+
 def pruned(table: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of a table that match ``keys``, found in its scan. Unless the keys prove few, others stay too."""
     measured = measure(keys.distinct())

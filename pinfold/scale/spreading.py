@@ -13,12 +13,14 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pinfold.scale.checkpoints import Measured, materialize, measure, stage
-from pinfold.scale.joins import across_all_tasks, for_each_host, join_sides, lookup
+from pinfold.scale.joins import across_all_tasks, for_each_host, join_sides, lookup, matching
 from pinfold.scale.lanes import LANES, Lanes
 from pinfold.scale.walks import longest_walks, reachable_edges, shortest_walks
 
@@ -111,6 +113,25 @@ def _search_in_batch(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield links.iloc[rows][NODE].assign(search=labels[first_searches[rows] + number * LANES + lane])
 
 
+def _codes(*columns: pa.ChunkedArray) -> np.ndarray:
+    """A number for each text of the columns, in their order. Equal texts get the same one."""
+    texts = pa.concat_arrays([chunk for column in columns for chunk in column.chunks])
+    return texts.dictionary_encode(null_encoding="encode").indices.to_numpy()
+
+
+def _unreached_in_batch(nodes: pa.Table) -> pa.Table:
+    """Every node enters the batch as an edge from nowhere, which numbers it, but only the seeds start the flood."""
+    hosts, names = _codes(nodes["host"]), _codes(nodes["name"], pc.list_flatten(nodes["targets"]))
+    owners = pc.list_parent_indices(nodes["targets"].combine_chunks()).to_numpy()
+    sources = np.append(np.full(len(nodes), np.nan), names[owners])
+    batch = _Batch(pd.DataFrame({"host": np.append(hosts, hosts[owners]), "src": sources, "name": names}))
+    own = batch.ends[: len(nodes)]
+    starts = own[nodes["is_seed"].to_numpy()]
+    marks = _flood(batch, starts, np.ones(len(starts), dtype="<u8"))
+    is_source = pa.array(np.bincount(batch.dst, minlength=batch.n_nodes)[own] == 0)
+    return nodes.drop_columns(["is_seed", "targets"]).append_column("is_source", is_source).filter(marks[own] == 0)
+
+
 def _links(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """Edges from ``src`` to ``name``, with each seed as an edge from nowhere."""
     return edges.selectExpr("host", "src", "dst AS name").unionByName(seeds.select(NODE), allowMissingColumns=True)
@@ -268,6 +289,55 @@ def spread(seeds: DataFrame, edges: DataFrame, needs: Needs) -> DataFrame:
     return _spread_by_size(_links(seeds, edges), needs, side_by_side)
 
 
+def _unreached_by_batches(nodes: DataFrame, links: int) -> DataFrame:
+    schema = nodes.drop("is_seed", "targets").withColumn("is_source", F.lit(True)).schema.toNullable()
+    batches = _in_batches(nodes, links, "host")
+    return batches.applyInArrow(lambda batch: _unreached_in_batch(batch.drop_columns("batch")), schema)
+
+
+def _unreached_in_lanes(lanes: Lanes, nodes: DataFrame) -> DataFrame:
+    """What the mark reaches is subtracted as masks, so only the rest is shuffled with a row for each host.
+
+    Depths do not matter here, so the targets of seeds start marked too, which saves the largest level. Whatever
+    points to an unreached node is unreached itself, so sources are found among those alone.
+    """
+    starts = nodes.where("is_seed").selectExpr("host", "explode(array_append(nvl(targets, array()), name)) AS name")
+    others = nodes.where("NOT is_seed").drop("is_seed")
+    links = _links(starts, others.selectExpr("host", "name AS src", "explode(targets) AS dst"))
+    reached = _spread_in_lanes(lanes, lanes.pack(links, "src", "name"), Needs.ANY, _spread_by_any)
+    marks = lanes.pack(reached, "name").withColumnRenamed("mask", "marked")
+    judged = lanes.pack(others, "name").join(marks.hint("merge"), ["block", "name"], "left")
+    missed = judged.selectExpr("block", "name", "mask & ~nvl(marked, 0) AS mask").where("mask != 0")
+    rest = materialize(matching(others, measure(lanes.unpack(missed).select(NODE))))
+    entered = rest.selectExpr("host", "explode(targets) AS name", "false AS is_source").distinct()
+    return rest.drop("targets").join(entered.hint("merge"), NODE, "left").fillna({"is_source": True})
+
+
+def unreached(nodes: DataFrame) -> DataFrame:
+    """The nodes that no seed of their host reaches. One ``is_source`` if no node of its host points to it.
+
+    A node carries its edges in a list and meets them in the task that decides it, so neither the edges nor the
+    reached nodes are shuffled for each host.
+
+    Args:
+        nodes: ``host``, ``name``, whether the node ``is_seed``, and the names of its ``targets``. Any further column
+            travels along. A node with a null host or name matches nothing, so it is an unreached source.
+    """
+    is_known = F.isnotnull("host") & F.isnotnull("name")
+    n_links = F.zeroifnull(F.sum(1 + F.zeroifnull(F.array_size("targets"))))
+    given = measure(nodes.fillna({"is_seed": False}), n_links=n_links, n_unknown=F.count_if(~is_known))
+    small, links, parts = given.frame.where(is_known), given.figures["n_links"], []
+    if given.figures["n_unknown"]:
+        parts.append(given.frame.where(~is_known).drop("is_seed", "targets").withColumn("is_source", F.lit(True)))
+    if links > BATCH_ROWS:
+        sizes = small.groupBy("host").agg(n_links.alias("n_links"))
+        large = measure(sizes.where(F.col("n_links") > BATCH_ROWS).select("host"))
+        if large.rows:
+            parts.append(_unreached_in_lanes(Lanes.of(large.frame), lookup(small, large.join_side, "host", "semi")))
+            small = lookup(small, large.join_side, "host", "anti")
+    return reduce(DataFrame.unionByName, parts, _unreached_by_batches(small, links))
+
+
 def _passable_copies(hosts: DataFrame, edges: DataFrame, barriers: DataFrame) -> DataFrame:
     return for_each_host(edges, hosts).join(barriers.selectExpr("host", "name AS dst"), ["host", "dst"], "left_anti")
 

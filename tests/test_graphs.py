@@ -315,3 +315,33 @@ def test_orphans_of_large_hosts_take_no_more_rows_than_the_hosts_have_links(spar
     result = dependencies.orphans(installed, frame(spark, "name string, requirement string", edges))
     assert bag(result, "host", "name", "is_leaf") == bag(expected)
     assert max(stored_rows) <= sum(10 + sum(src in has for src, _ in edges) for has in held.values())
+
+
+INSTALLED = "host string, name string, version string, is_explicit boolean"
+
+
+@pytest.mark.parametrize("batch_rows", [250_000, 100], ids=["in batches", "in lanes"])
+def test_orphans_are_found_without_a_row_for_each_host_and_edge(spark, monkeypatch, stored_rows, batch_rows):
+    monkeypatch.setattr(spreading, "BATCH_ROWS", batch_rows)
+    hosts, names = [f"h{number}" for number in range(70)], [f"n{number:02}" for number in range(20)]
+    edges = [(src, dst) for src in names for dst in names if src < dst]
+    rows = [(host, name, host, name == names[at % 5]) for at, host in enumerate(hosts) for name in names]
+    result = dependencies.orphans(frame(spark, INSTALLED, rows), frame(spark, "name string, requirement string", edges))
+    expected = [(host, name, host, name == "n00") for at, host in enumerate(hosts) for name in names[: at % 5]]
+    assert bag(result) == bag(expected)
+    assert max(stored_rows) <= len(rows)
+
+
+@pytest.mark.parametrize("batch_rows", [250_000, 5], ids=["in batches", "the large ones in lanes"])
+def test_orphans_among_cycles_gaps_nulls_and_repeated_rows(spark, monkeypatch, batch_rows):
+    monkeypatch.setattr(spreading, "BATCH_ROWS", batch_rows)
+    edges = [("app", "lib"), ("lib", "base"), ("app", "absent"), ("absent", "beyond"), ("app", None), (None, "self")]
+    edges += [("ring", "gnir"), ("gnir", "ring"), ("ring", "lib"), ("self", "self")]
+    needed = [("one", "app", "1", True), ("one", "app", "2", False), ("one", "lib", "1", False), ("one", "base")]
+    leaves = [("one", "beyond", None, None), ("one", "self", "1", False), ("one", "self", "1", False)]
+    leaves += [("idle", "lib", "1", False)]
+    leaves += [("one", None, "1", True), (None, "app", "1", True), (None, "lib", "1", None)]
+    held = [("one", "ring", "1", False), ("one", "gnir", "2", False), ("idle", "base", "3", False)]
+    installed = frame(spark, INSTALLED, needed + leaves + held)
+    result = dependencies.orphans(installed, frame(spark, "name string, requirement string", edges))
+    assert bag(result) == bag([(*row[:3], row in leaves) for row in leaves + held])

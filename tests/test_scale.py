@@ -208,3 +208,18 @@ def test_keys_too_many_to_broadcast_still_thin_out_a_scan(spark, plan_of):
     assert "Exchange hashpartitioning" not in plan_of(kept)
     assert kept.where("id % 20 = 0").count() == 1000 and kept.count() < 3000
     assert bag(joins.matching(table, checkpoints.measure(keys)), "rev") == bag(keys)
+
+
+@pytest.mark.parametrize(("limit", "is_shuffled"), [("8k", False), ("256b", True)])
+def test_dumps_too_many_to_broadcast_are_still_picked_in_the_scan(spark, plan_of, limit, is_shuffled):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    lines = session.range(9_000).selectExpr(
+        "string(nullif(id % 1000, 0)) AS host",
+        "timestamp_seconds(id DIV 3000) AS captured_at",
+        "concat(id, ' 1-1') AS line",
+        "true AS is_explicit",
+    )
+    installed = installed_now(lines)
+    assert ("hashpartitioning(_route" in plan_of(installed)) == is_shuffled
+    assert bag(installed, "host", "name") == bag([(str(it % 1000), str(it)) for it in range(6_000, 9_000) if it % 1000])
